@@ -1,0 +1,206 @@
+"""Checking stored and offered rows against the rules that `shelfwork.schema` declares."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfwork.operators.claims import admit_in_order
+from shelfwork.operators.counting import aggregate_each, stack
+from shelfwork.operators.joins import lookup
+from shelfwork.schema import TABLES, Table, Tables
+from shelfwork.sources.scratch import materialize
+
+RULE_KINDS = ("required", "range", "unique", "foreign_key")
+# The tables that others refer to. They refer to none themselves.
+PARENTS = [table for table in TABLES.values() if not table.foreign_keys]
+
+
+def audit_tables(db: Tables) -> DataFrame:
+    """For each table and kind of rule, how many rows there are and how many break a rule of that kind."""
+    tallies = []
+    for table in TABLES.values():
+        rows = db[table.name]
+        found = [_row_level_failures(rows, table), _shared_keys(rows, table)]
+        if table.foreign_keys:
+            found.append(_orphans(rows, table, db))
+        tallies.append((table.name, stack(found)))
+    sums = (f"coalesce(sum({name}), 0) AS {name}" for name in ("rows_checked", *RULE_KINDS))
+    totals = aggregate_each("table_name", tallies, *sums)
+    by_rule = totals.unpivot(["table_name", "rows_checked"], list(RULE_KINDS), "rule", "rows_failing")
+    return by_rule.select("table_name", "rule", "rows_checked", "rows_failing")
+
+
+def _any_of(conditions: Iterable[str]) -> str:
+    return " OR ".join(conditions) or "false"
+
+
+def _row_level_failures(rows: DataFrame, table: Table) -> DataFrame:
+    lacks_value = _any_of(f"{column} IS NULL" for column in table.required)
+    out_of_range = _any_of(f"{column} < {least}" for column, least in table.minimums.items())
+    return rows.selectExpr("1L AS rows_checked", f"bigint({lacks_value}) AS required", f"bigint({out_of_range}) AS range")
+
+
+def _shared_keys(rows: DataFrame, table: Table) -> DataFrame:
+    """Counts of the rows that hold a non-null key together with another row."""
+    groups = rows.groupBy(*table.primary_key, *table.unique).agg(F.expr("count(*) AS copies"))
+    if not table.unique:
+        return groups.dropna().where("copies > 1").selectExpr("copies AS unique")
+    flagged = groups
+    for number, key in enumerate(table.unique_keys):
+        shared = rows.groupBy(*key).agg(F.expr(f"count(*) > 1 AS shared_{number}")).where(f"shared_{number}")
+        flagged = lookup(flagged, shared, *key, how="left")
+    shares_any = _any_of(f"shared_{number}" for number in range(len(table.unique_keys)))
+    return flagged.where(shares_any).selectExpr("copies AS unique")
+
+
+def _orphans(rows: DataFrame, table: Table, db: Tables) -> DataFrame:
+    """Counts of the rows that refer to a missing parent."""
+    groups = rows.groupBy(*table.foreign_keys).agg(F.expr("count(*) AS foreign_key"))
+    for column, parent in table.foreign_keys.items():
+        groups = lookup(groups, db[parent].selectExpr(column, f"true AS {parent}_found").distinct(), column, how="left")
+    return groups.where(
+        _any_of(f"{column} IS NOT NULL AND {parent}_found IS NULL" for column, parent in table.foreign_keys.items())
+    ).select("foreign_key")
+
+
+def missing_required_values(staged: DataFrame) -> DataFrame:
+    """Each offered row and required column of its table that is null."""
+    return _checks(staged, _required_checks).where("broken").drop("broken")
+
+
+def values_out_of_range(staged: DataFrame) -> DataFrame:
+    """Each offered row and column of its table whose value is below the allowed minimum."""
+    return _checks(staged, _range_checks).where("broken").drop("broken")
+
+
+def key_clashes(staged: DataFrame, db: Tables) -> DataFrame:
+    """Each offered row and unique key whose value a stored row, or another offered row, also holds."""
+    claims = _checks(staged, _claimed_keys).where("key IS NOT NULL")
+    offers = claims.groupBy("key").agg(F.expr("count(*) AS staged_rows"))
+    stored = _stored_among(offers, db, _all_unique_keys()).selectExpr("key", "true AS in_stored")
+    clashes = offers.join(stored, "key", "left").where("in_stored OR staged_rows > 1")
+    return lookup(claims, clashes, "key").selectExpr(
+        "row_id", "table_name", "key_name", "in_stored IS NOT NULL AS in_stored", "staged_rows"
+    )
+
+
+def missing_parents(staged: DataFrame, db: Tables) -> DataFrame:
+    """Each offered row and foreign key whose parent is neither stored nor offered."""
+    wanted = _checks(staged, _parent_keys).where("key IS NOT NULL")
+    stored = _stored_among(wanted.select("key").distinct(), db, [(table, table.primary_key) for table in PARENTS])
+    offered = _checks(staged.where(_is_parent()), _claimed_keys).select("key").distinct()
+    orphans = lookup(wanted, stored.unionByName(offered), "key", how="anti")
+    return orphans.select("row_id", "table_name", "column_name", "missing_id")
+
+
+def insertion_outcomes(staged: DataFrame, db: Tables) -> DataFrame:
+    """The offered rows with the `outcome` of inserting them one at a time, parents first, in `row_id` order.
+
+    A row is 'invalid' (unknown table, missing or out-of-range value), else 'skipped' (a stored or already
+    inserted row has one of its keys), else an 'orphan' (a parent is missing), else 'inserted'.
+    `broken_rules` gives the reasons for invalid rows and orphans.
+    """
+    broken = f"concat({_broken(_required_checks, 'required')}, {_broken(_range_checks, 'range')})"
+    offers = staged.selectExpr(
+        "*", f"IF(table_name IN {tuple(TABLES)}, {broken}, array('unknown_table')) AS broken_rules"
+    )
+    valid = materialize(
+        offers.where("size(broken_rules) = 0").selectExpr(
+            "row_id",
+            f"{_is_parent()} AS is_parent",
+            f"array_compact(({_per_table(_claimed_keys)}).key) AS keys",
+            f"filter({_per_table(_parent_keys)}, parent -> parent.key IS NOT NULL) AS parents",
+        ),
+        "valid-offers",
+    )
+    claims = valid.selectExpr("row_id", "explode(keys) AS key")
+    mentioned = claims.select("key").union(valid.selectExpr("explode(parents.key)")).distinct()
+    stored = materialize(_stored_among(mentioned, db, _all_unique_keys()), "stored-keys")
+    unblocked = valid.join(lookup(claims, stored, "key", how="semi"), "row_id", "anti")
+
+    parents = admit_in_order(unblocked.where("is_parent").select("row_id", "keys"))
+    existing = stored.union(parents.selectExpr("explode(keys)"))
+    decided = stack(
+        [parents.selectExpr("row_id", "'inserted' AS outcome"), _child_outcomes(unblocked, existing)]
+    )
+    return offers.join(decided, "row_id", "left").selectExpr(
+        *staged.columns,
+        "IF(size(broken_rules) > 0, 'invalid', coalesce(outcome, 'skipped')) AS outcome",
+        "IF(outcome = 'orphan', missing, broken_rules) AS broken_rules",
+    )
+
+
+def _child_outcomes(unblocked: DataFrame, existing: DataFrame) -> DataFrame:
+    """A child table has just its primary key, so the first row with all its parents takes that key."""
+    children = unblocked.where("NOT is_parent")
+    orphans = (
+        lookup(children.selectExpr("row_id", "inline(parents)"), existing, "key", how="anti")
+        .groupBy("row_id")
+        .agg(F.expr("sort_array(collect_list(concat('foreign_key:', column_name))) AS missing"))
+    )
+    children = materialize(children.selectExpr("row_id", "keys[0] AS key").join(orphans, "row_id", "left"), "children")
+    winners = children.where("missing IS NULL").groupBy("key").agg(F.expr("min(row_id) AS winner"))
+    outcome = "CASE WHEN row_id = winner THEN 'inserted' WHEN row_id > winner THEN 'skipped' ELSE 'orphan' END"
+    return lookup(children, winners, "key", how="left").selectExpr("row_id", f"{outcome} AS outcome", "missing")
+
+
+# Offered rows for all tables lie in one DataFrame. The functions below give a table's rules as SQL structs,
+# and `_per_table` picks those of each row's own table, so that one scan checks everything.
+
+
+def _required_checks(table: Table) -> list[str]:
+    return [f"named_struct('column_name', '{name}', 'broken', {name} IS NULL)" for name in table.required]
+
+
+def _range_checks(table: Table) -> list[str]:
+    return [
+        f"named_struct('column_name', '{name}', 'bad_value', {name}, 'broken', {name} < {least})"
+        for name, least in table.minimums.items()
+    ]
+
+
+def _claimed_keys(table: Table) -> list[str]:
+    return [f"named_struct('key_name', '{','.join(key)}', 'key', {_key(table, key)})" for key in table.unique_keys]
+
+
+def _parent_keys(table: Table) -> list[str]:
+    return [
+        f"named_struct('column_name', '{name}', 'missing_id', {name}, 'key', {_key(TABLES[parent], [name])})"
+        for name, parent in table.foreign_keys.items()
+    ]
+
+
+def _key(table: Table, columns: Sequence[str]) -> str:
+    """A key's value as text that also names the key, so that one join serves all keys. Null if a part is."""
+    values = ", ',', ".join(columns)
+    return f"concat('{table.name}.{columns[0]}=', {values})"
+
+
+def _per_table(rules: Callable[[Table], list[str]]) -> str:
+    cases = (f"WHEN '{name}' THEN array({', '.join(rules(table))})" for name, table in TABLES.items() if rules(table))
+    return f"CASE table_name {' '.join(cases)} ELSE array() END"
+
+
+def _checks(staged: DataFrame, rules: Callable[[Table], list[str]]) -> DataFrame:
+    return staged.selectExpr("row_id", "table_name", f"inline({_per_table(rules)})")
+
+
+def _broken(rules: Callable[[Table], list[str]], kind: str) -> str:
+    return f"transform(filter({_per_table(rules)}, rule -> rule.broken), rule -> '{kind}:' || rule.column_name)"
+
+
+def _is_parent() -> str:
+    return f"table_name IN {tuple(table.name for table in PARENTS)}"
+
+
+def _all_unique_keys() -> list[tuple[Table, Sequence[str]]]:
+    return [(table, key) for table in TABLES.values() for key in table.unique_keys]
+
+
+def _stored_among(wanted: DataFrame, db: Tables, keys: Iterable[tuple[Table, Sequence[str]]]) -> DataFrame:
+    """Those of the distinct `wanted` keys that are stored. Few offered rows thus shuffle no stored table."""
+    stored = stack(db[table.name].selectExpr(f"{_key(table, key)} AS key") for table, key in keys)
+    return lookup(stored, wanted.select("key"), "key", how="semi").distinct()
