@@ -1,7 +1,7 @@
 """Strictly typed values out of loosely typed JSON. Each function takes and returns SQL text.
 
 JSON is held as `variant`, which tells a missing key from an explicit null and a list from a string.
-The readers take a variant and its `schema_of_variant`, and give null for any other shape than their own.
+Each `as_` function reads one key of a variant record, and gives null for any other shape than its own.
 """
 
 from __future__ import annotations
@@ -36,30 +36,43 @@ def array_at(text: str, path: str) -> str:
     return f"transform(array({parsed}), parsed -> IF({complete}, parsed.parts[0].{path}, NULL))[0]"
 
 
-def as_string(value: str, kind: str) -> str:
-    return f"IF({kind} = 'STRING', CAST({value} AS string), NULL)"
+def type_of(record: str, key: str) -> str:
+    """The Spark type of the key's value: 'VOID' for an explicit null, and null if the key is missing."""
+    return f"schema_of_variant(variant_get({record}, '$.{key}'))"
 
 
-def as_boolean(value: str, kind: str) -> str:
-    return f"IF({kind} = 'BOOLEAN', try_cast({value} AS boolean), NULL)"
+def _get(record: str, key: str, as_type: str) -> str:
+    """Spark's own conversion, which is lenient: it turns 7 into '7', and 7.5 into 7."""
+    return f"try_variant_get({record}, '$.{key}', '{as_type}')"
 
 
-def as_integer(value: str, kind: str) -> str:
+def as_string(record: str, key: str) -> str:
+    return f"IF({type_of(record, key)} = 'STRING', {_get(record, key, 'string')}, NULL)"
+
+
+def as_boolean(record: str, key: str) -> str:
+    return f"IF({type_of(record, key)} = 'BOOLEAN', {_get(record, key, 'boolean')}, NULL)"
+
+
+def as_integer(record: str, key: str) -> str:
     """A 32-bit whole number written as digits with an optional minus, with or without quotes."""
-    digits = rf"regexp_extract(CAST({value} AS string), r'\A-?[0-9]+\z', 0)"
-    return f"IF({kind} IN ('BIGINT', 'STRING'), try_cast({digits} AS int), NULL)"
+    digits = rf"nullif(regexp_extract({as_string(record, key)}, r'\A-?[0-9]+\z', 0), '')"
+    return f"IF({type_of(record, key)} = 'BIGINT', {_get(record, key, 'int')}, try_cast({digits} AS int))"
 
 
-def as_list(value: str, kind: str) -> str:
-    """A list that holds only strings. The schema of a variant overlooks nulls, so they are checked apart."""
-    items = f"try_cast({value} AS array<string>)"
-    only_strings = f"{kind} IN ('ARRAY<STRING>', 'ARRAY<VOID>') AND forall({items}, item -> item IS NOT NULL)"
-    return f"IF({only_strings}, {items}, NULL)"
+def as_list(record: str, key: str) -> str:
+    """A list that holds only strings. Its type overlooks nulls, but these sort first."""
+    items = _get(record, key, "array<string>")
+    return (
+        f"CASE {type_of(record, key)}"
+        f" WHEN 'ARRAY<STRING>' THEN IF(sort_array({items})[0] IS NULL, NULL, {items})"
+        f" WHEN 'ARRAY<VOID>' THEN IF(size({items}) = 0, array(), NULL) END"
+    )
 
 
-def as_string_or_list(value: str, kind: str) -> str:
+def as_string_or_list(record: str, key: str) -> str:
     """A list of strings, where a bare string counts as a list of one."""
-    return f"IF({kind} = 'STRING', array(CAST({value} AS string)), {as_list(value, kind)})"
+    return f"IF({type_of(record, key)} = 'STRING', array({_get(record, key, 'string')}), {as_list(record, key)})"
 
 
 def json_kind(value: str) -> str:

@@ -36,7 +36,21 @@ def tags(text: str) -> str:
     return f"array_distinct(array_remove(transform(split({text}, ','), piece -> lower(trim(piece))), ''))"
 
 
+def names(credit: str) -> str:
+    """The distinct names in a credit line. A comma separates names only if all parts have several words."""
+    by_comma = f"transform(split({credit}, '[,;]'), part -> trim(part))"
+    by_semicolon = f"transform(split({credit}, ';'), part -> trim(part))"
+    parts = f"IF(forall({by_comma}, part -> contains(part, ' ')), {by_comma}, {by_semicolon})"
+    return f"array_distinct(array_remove({parts}, ''))"
+
+
+def given_name_first(name: str) -> str:
+    """The name with "Family, Given" turned into "Given Family", and with single spaces."""
+    turned = f"regexp_replace({name}, '^([^,]*),([^,]*)$', '$2 $1')"
+    return rf"trim(regexp_replace({turned}, r'\s+', ' '))"
+
+
 def name_key(name: str) -> str:
-    """What all spellings of a name share: its tokens, with "Family, Given" turned round. Null if none."""
-    given_first = f"regexp_replace({name}, '^([^,]*),([^,]*)$', '$2 $1')"
-    return rf"nullif(array_join(regexp_extract_all(lower({given_first}), r'[\p{{L}}\p{{M}}\p{{N}}]+', 0), ' '), '')"
+    """What the spellings of a name share, whatever their order, case and punctuation. Null if nothing is left."""
+    words = rf"regexp_extract_all(lower({given_name_first(name)}), r'[\p{{L}}\p{{M}}\p{{N}}]+', 0)"
+    return f"nullif(array_join({words}, ' '), '')"

@@ -16,7 +16,7 @@ from threading import Lock
 from pyspark.sql import DataFrame
 
 from shelfwork.operators.counting import counts_by_key
-from shelfwork.operators.ordering import split_by_range
+from shelfwork.operators.ordering import highest, split_by_range
 from shelfwork.plans import loading, records
 from shelfwork.plans.records import ARCHIVE, CATALOG, Source
 from shelfwork.schema import TABLES, Tables
@@ -173,7 +173,11 @@ def pending_batches(batches: DataFrame, database: Snapshot) -> DataFrame:
     """The batches not loaded yet. Loading one twice would add its authors and editions again."""
     if "load_log" not in database:
         return batches
-    return batches.join(database["load_log"].select("batch_id"), "batch_id", "anti")
+    loaded = database["load_log"].select("batch_id")
+    is_newer = f"batch_id > {highest(loaded, 'batch_id')}L"
+    stragglers = batches.where(f"NOT {is_newer}").join(loaded, "batch_id", "anti")
+    # As a rule there are none. A plain filter then lets the scan skip the bodies that are already in.
+    return batches.where(is_newer) if stragglers.isEmpty() else batches.where(is_newer).unionByName(stragglers)
 
 
 def _commit(batches: DataFrame, database: Snapshot, credit_by_name: bool) -> Snapshot:

@@ -112,11 +112,12 @@ _MOMENTS = ((0, "books"), (1, "years"), (2, "squares"))
 
 def _authors(db: Tables, books: DataFrame, uses: DataFrame) -> DataFrame:
     """The mean year of each author's other books, weighted so that a scattered or placeholder author counts little."""
-    per_author = lookup(db["book_author"], books, "book_id").groupBy("author_id")
+    credits = db["book_author"].distinct()
+    per_author = lookup(credits, books, "book_id").groupBy("author_id")
     per_author = per_author.agg(*(F.expr(_fold_moments(*moment)) for moment in _MOMENTS))
     variance = f"(squares - years * years / books + 2 * {PRIOR_VARIANCE}) / books"
     return (
-        lookup(lookup(db["book_author"], uses, "book_id"), per_author, "author_id")
+        lookup(lookup(credits, uses, "book_id"), per_author, "author_id")
         .selectExpr(*uses.columns, *(_of_others(*moment) for moment in _MOMENTS))
         .where("books > 0")
         # Whole-number weights keep the sums independent of the order of addition.

@@ -1,11 +1,14 @@
 """Iterative graph algorithms as joins and aggregates. Lineage is cut with scratch tables as they go.
 
-`pagerank` and `distances` take *memberships*: distinct rows of `node` and `via`. Two different nodes are
+`pagerank` and `distances` take *memberships*: rows of `node` and `via`, which may repeat. Two different nodes are
 neighbours if they share a `via`, as two authors share a book.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +19,16 @@ from shelfwork.sources.scratch import materialize, materialize_measured
 
 # Iterations that run as one plan, reusing one shuffle of the edges, before the state is written.
 STRIDE = 5
+# A search that has gone this deep, and has at most so many memberships left, is finished in one task.
+TAIL_DEPTH = 20
+TAIL_ROWS = 500_000
 
 
 def pagerank(
     memberships: DataFrame, iterations: int = 20, damping: float = 0.85, hub_degree: int = HUB_DEGREE
 ) -> DataFrame:
     """`node`, `degree` and `score` of every node that has a neighbour. Scores start at 1 and average 1."""
+    memberships = materialize(memberships.distinct(), "memberships")
     reach = two_hops(
         memberships.selectExpr("node AS src", "via"), memberships.selectExpr("via", "node AS dst"), hub_degree
     )
@@ -50,7 +57,7 @@ def pagerank(
     return scores
 
 
-def distances(memberships: DataFrame, start: DataFrame) -> DataFrame:
+def distances(memberships: DataFrame, start: DataFrame, tail_depth: int = TAIL_DEPTH) -> DataFrame:
     """`node` and `hops` for every node that can be reached from the nodes of `start`, at any distance.
 
     The search alternates between nodes and what they share, so neighbours are never listed in pairs.
@@ -62,16 +69,40 @@ def distances(memberships: DataFrame, start: DataFrame) -> DataFrame:
     while True:
         reached = frontier
         for _ in range(STRIDE):
-            shared = lookup(memberships, reached, "node").groupBy("via").agg(F.expr("min(hops) AS hops"))
-            reached = lookup(memberships, shared, "via").groupBy("node").agg(F.expr("min(hops) + 1 AS hops"))
-        reached, farthest = materialize_measured(reached.join(frontier, "node", "anti"), "reached", "max(hops)")
+            shared = lookup(memberships, reached, "node").groupBy("via").agg(F.expr("min(hops) + 1 AS hops"))
+            arrivals = lookup(memberships, shared, "via").drop("via").unionByName(frontier)
+            reached = arrivals.groupBy("node").agg(F.expr("min(hops) AS hops"))
+        reached, farthest = materialize_measured(reached.where(f"hops > {depth}"), "reached", "max(hops)")
         found.append(reached)
         depth += STRIDE
         if farthest != depth:
             return stack(found)
         behind = frontier.unionByName(reached.where(f"hops < {depth}"))
-        memberships = materialize(lookup(memberships, behind, "node", how="anti"), "unvisited")
+        memberships, remaining = materialize_measured(lookup(memberships, behind, "node", how="anti"), "ahead")
         frontier = reached.where(f"hops = {depth}")
+        if depth >= tail_depth and remaining <= TAIL_ROWS:
+            return stack([*found, _walk_tail(memberships, frontier)])
+
+
+def _walk_tail(memberships: DataFrame, frontier: DataFrame) -> DataFrame:
+    """Finish the search in one task. A long thin chain would otherwise cost two shuffles for every node."""
+
+    def walk(batches):
+        vias, members, hops = defaultdict(list), defaultdict(list), {}
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            vias[row["node"]].append(row["via"])
+            members[row["via"]].append(row["node"])
+            if row["hops"] is not None:
+                hops[row["node"]] = row["hops"]
+        queue, frontier_size = list(hops), len(hops)
+        for node in queue:
+            for other in (other for via in vias[node] for other in members.pop(via, ()) if other not in hops):
+                hops[other] = hops[node] + 1
+                queue.append(other)
+        if beyond := queue[frontier_size:]:
+            yield pa.record_batch({"node": beyond, "hops": pa.array(map(hops.get, beyond), pa.int32())})
+
+    return lookup(memberships, frontier, "node", how="left").repartition(1).mapInArrow(walk, "node bigint, hops int")
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

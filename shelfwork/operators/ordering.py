@@ -50,11 +50,11 @@ def split_by_range(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
     fractions = ", ".join(f"{(number + 1) / parts}D" for number in range(parts))
     accuracy = max(10_000, 10 * parts)
     [(bounds,)] = rows.selectExpr(f"percentile_approx({column}, array({fractions}), {accuracy})").collect()
-    uppers = sorted(set(bounds or ()))
-    return [
-        rows.where(f"{column} <= {upper}L" + (f" AND {column} > {uppers[number - 1]}L" if number else ""))
-        for number, upper in enumerate(uppers)
-    ]
+    # The bounds have passed through doubles and may be rounded, so the outer runs stay open-ended.
+    cuts = sorted(set(bounds or ()))[:-1]
+    starts = ["true", *(f"{column} > {cut}L" for cut in cuts)]
+    ends = [*(f"{column} <= {cut}L" for cut in cuts), "true"]
+    return [rows.where(f"{start} AND {end}") for start, end in zip(starts, ends)] if bounds else []
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.operators.counting import stack
 from shelfwork.operators.joins import fan_out, lookup
+from shelfwork.operators.partitioning import spread
 from shelfwork.sources.scratch import materialize, materialize_measured
 
 # The chance to miss a pair that lies exactly on the threshold. It falls fast for closer pairs.
@@ -35,10 +36,8 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float, crowd: in
     Both inputs have a unique `id` and a `text`. Texts of under three characters match nothing.
     """
     sides = [left.selectExpr("id", "text", "true AS is_left"), right.selectExpr("id", "text", "false AS is_left")]
-    # Hashing costs far more than reading, so the texts are spread over all cores however few bytes they are.
-    tasks = max(left.sparkSession.sparkContext.defaultParallelism, _shuffle_partitions(left))
-    texts = materialize(stack(sides).where("length(text) >= 3").repartition(tasks, "id"), "texts")
-    entries = materialize(_bucket_entries(texts, *band_shape(threshold)), "buckets")
+    texts = materialize(stack(sides).where("length(text) >= 3"), "texts")
+    entries = materialize(_bucket_entries(spread(texts, "id"), *band_shape(threshold)), "buckets")
     shared_buckets, num_crowded = materialize_measured(
         entries.groupBy("bucket")
         .agg(F.expr("least(count_if(is_left), count_if(NOT is_left)) AS smaller_side"))
@@ -73,10 +72,6 @@ def band_shape(threshold: float) -> tuple[int, int]:
     return bands_needed(hashes), hashes
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _trigrams(text: str) -> str:
     return f"array_distinct(regexp_extract_all({text}, '(?s)(?=(...)).', 1))"
 

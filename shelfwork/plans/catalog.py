@@ -123,7 +123,7 @@ def authors_covering_titles(db: Tables) -> DataFrame:
     """For each title that several books share, the authors of all of them: one work catalogued repeatedly."""
     shared = db["book"].groupBy("title").agg(F.expr("count(*) AS num_books")).where("num_books > 1")
     written = (
-        lookup(db["book_author"], db["book"], "book_id")
+        lookup(db["book_author"].distinct(), db["book"], "book_id")
         .groupBy("title", "author_id")
         .agg(F.expr("count(*) AS num_books"))
     )
@@ -166,7 +166,7 @@ def books_at_peer_mean_year(db: Tables) -> DataFrame:
         .agg(F.expr("sum(first_publish_year) AS years"), F.expr("count(*) AS peers"))
     )
     per_book = (
-        lookup(db["book_author"], per_author, "author_id")
+        lookup(db["book_author"].distinct(), per_author, "author_id")
         .groupBy("book_id")
         .agg(F.expr("sum(years) AS years"), F.expr("sum(peers) AS peers"))
     )

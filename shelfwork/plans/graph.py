@@ -117,12 +117,7 @@ def merge_edges(db: Tables, graph: Tables, edge: EdgeKind) -> DataFrame:
 
     The nodes of `graph` must already be merged with those of `db`.
     """
-    sides = [
-        graph[edge.name].selectExpr("src", "dst", "true AS stored"),
-        _pair_rows(db, edge).selectExpr("src", "dst", "false AS stored"),
-    ]
-    pairs = stack(sides).groupBy("src", "dst")
-    pairs = pairs.agg(F.expr("bool_or(stored) AS stored"), F.expr("bool_or(NOT stored) AS offered"))
+    pairs = _all_pairs(db, graph, edge)
     for end, node in _referring_ends(edge):
         pairs = lookup(pairs, _ids(graph, node, end).selectExpr(end, "true AS found"), end, how="left")
         pairs = pairs.where("stored OR found").drop("found")
@@ -130,6 +125,16 @@ def merge_edges(db: Tables, graph: Tables, edge: EdgeKind) -> DataFrame:
     return pairs.selectExpr("src", "dst", f"{action} AS action")
 
 
+def _all_pairs(db: Tables, graph: Tables, edge: EdgeKind) -> DataFrame:
+    """Each distinct pair, with whether it is `stored` in the graph and whether the source table `offered` it."""
+    sides = [
+        graph[edge.name].selectExpr("src", "dst", "true AS stored"),
+        _pair_rows(db, edge).selectExpr("src", "dst", "false AS stored"),
+    ]
+    flags = (F.expr("bool_or(stored) AS stored"), F.expr("bool_or(NOT stored) AS offered"))
+    return stack(sides).groupBy("src", "dst").agg(*flags)
+
+
 def mark_stale_nodes(db: Tables, graph: Tables, node: NodeKind) -> DataFrame:
     """The label's stored nodes, `stale` if the source table no longer has their id."""
     current = node_rows(db, node).selectExpr(node.id_column, "false AS stale")
@@ -138,10 +143,10 @@ def mark_stale_nodes(db: Tables, graph: Tables, node: NodeKind) -> DataFrame:
 
 def mark_stale_edges(db: Tables, graph: Tables, edge: EdgeKind) -> DataFrame:
     """The type's stored edges, `stale` if the source table lacks their pair or `graph` lacks an end."""
-    edges = graph[edge.name].join(source_pairs(db, edge).selectExpr("*", "true AS has_row"), ["src", "dst"], "left")
+    edges = _all_pairs(db, graph, edge).where("stored")
     for end, node in (("src", edge.src), ("dst", edge.dst)):
         edges = lookup(edges, _ids(graph, node, end).selectExpr(end, f"true AS has_{end}"), end, how="left")
-    return edges.selectExpr("src", "dst", "(has_row AND has_src AND has_dst) IS NOT TRUE AS stale")
+    return edges.selectExpr("src", "dst", "(offered AND has_src AND has_dst) IS NOT TRUE AS stale")
 
 
 def split_export(export: Tables) -> Tables:

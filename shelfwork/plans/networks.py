@@ -14,7 +14,7 @@ from shelfwork.sources.scratch import materialize
 
 def _authorship(db: Tables) -> DataFrame:
     rows = lookup(db["book_author"], db["author"], "author_id", how="semi")
-    return materialize(rows.selectExpr("author_id AS node", "book_id AS via"), "authorship")
+    return rows.selectExpr("author_id AS node", "book_id AS via")
 
 
 def coauthor_rank(db: Tables, iterations: int = 20) -> DataFrame:
@@ -25,7 +25,7 @@ def coauthor_rank(db: Tables, iterations: int = 20) -> DataFrame:
 
 def coauthor_distance(db: Tables) -> DataFrame:
     """Each author's co-authorship steps from the one with the most books; null if there is no path."""
-    authorship = _authorship(db)
+    authorship = materialize(_authorship(db), "authorship")
     most_prolific = authorship.groupBy("node").count().orderBy(F.desc("count"), "node").limit(1)
     hops = distances(authorship, most_prolific).withColumnRenamed("node", "author_id")
     return db["author"].join(hops, "author_id", "left").select("author_id", "hops")

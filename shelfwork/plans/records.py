@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfwork.functions import json_values
 from shelfwork.operators.counting import stack
 from shelfwork.operators.ordering import first_per_key
+from shelfwork.operators.partitioning import spread
 from shelfwork.schema import ARCHIVE_DOCUMENT, BOOK, Table
 from shelfwork.session import prepare_session
 from shelfwork.sources.scratch import materialize
@@ -111,23 +112,18 @@ def typed_records(batches: DataFrame, source: Source) -> DataFrame:
     """The raw records with a column per field, null where it is ill-typed, and a flag per field for that."""
     place = ("source", "batch_id", "body_status", "pos", "record")
     fields = source.fields
-    values = (
-        raw_records(batches, source)
-        .selectExpr(*place, *(f"variant_get(record, '$.{name}') AS {name}" for name in fields))
-        .selectExpr("*", *(f"schema_of_variant({name}) AS {name}_kind" for name in fields))
-        .selectExpr(
-            *place,
-            *(f"{name}_kind" for name in fields),
-            *(f"{field.read(name, f'{name}_kind')} AS {name}" for name, field in fields.items()),
-        )
+    values = spread(raw_records(batches, source), *ARRIVAL, scan=batches).selectExpr(
+        *place,
+        *(f"{json_values.type_of('record', name)} AS {name}_type" for name in fields),
+        *(f"{field.read('record', name)} AS {name}" for name, field in fields.items()),
     )
     return values.selectExpr(
         *place,
         *(
-            f"IF({name}_kind IS NULL, {field.if_missing}, {field.finish.format(name)}) AS {name}"
+            f"IF({name}_type IS NULL, {field.if_missing}, {field.finish.format(name)}) AS {name}"
             for name, field in fields.items()
         ),
-        *(f"{name} IS NULL AND ({name}_kind != 'VOID') IS TRUE AS {name}_ill_typed" for name in fields),
+        *(f"{name} IS NULL AND ({name}_type != 'VOID') IS TRUE AS {name}_ill_typed" for name in fields),
     )
 
 
@@ -143,20 +139,20 @@ def checked_records(batches: DataFrame, source: Source) -> DataFrame:
 
     A rejected record keeps its JSON in `record` and lists each faulty field in `problems`.
     """
-    found = ", ".join(
-        f"named_struct('field', '{name}', 'problem', {_problem(name, source.table)})"
-        for name in source.stored_fields
-    )
+    problems = {name: _problem(name, source.table) for name in source.stored_fields}
     verdict = (
         f"CASE WHEN pos IS NULL THEN NULL WHEN ({source.wanted}) IS NOT TRUE THEN 'dropped'"
-        " WHEN size(problems) > 0 THEN 'rejected' ELSE 'valid' END"
+        f" WHEN coalesce({', '.join(problems.values())}) IS NULL THEN 'valid' ELSE 'rejected' END"
     )
-    kept = ("source", "body_status", *ARRIVAL, *source.fields)
-    return (
-        typed_records(batches, source)
-        .selectExpr(*kept, "record", f"filter(array({found}), found -> found.problem IS NOT NULL) AS problems")
-        .selectExpr("*", f"{verdict} AS verdict")
-        .selectExpr(*kept, "verdict", "problems", "IF(verdict = 'rejected', to_json(record), NULL) AS record")
+    listed = ", ".join(f"named_struct('field', '{name}', 'problem', {sql})" for name, sql in problems.items())
+    return typed_records(batches, source).selectExpr(
+        "source",
+        "body_status",
+        *ARRIVAL,
+        *source.fields,
+        f"{verdict} AS verdict",
+        f"IF({verdict} = 'rejected', filter(array({listed}), it -> it.problem IS NOT NULL), NULL) AS problems",
+        f"IF({verdict} = 'rejected', to_json(record), NULL) AS record",
     )
 
 
@@ -173,7 +169,7 @@ def refused(*checked: DataFrame) -> DataFrame:
     """What goes to quarantine: each rejected record, and each unreadable body as a row without `pos`."""
     return stack(
         records.where("verdict = 'rejected' OR body_status != 'ok'").selectExpr(
-            "source", *ARRIVAL, "body_status", "IF(pos IS NULL, NULL, problems) AS problems", "record"
+            "source", *ARRIVAL, "body_status", "problems", "record"
         )
         for records in checked
     )

@@ -6,3 +6,24 @@ write to a scratch folder, and returns its result from there.
 Beside each module lies one ending in `_sql`. It states the same results as plain, unoptimized SQL for DuckDB,
 in constants named after the queries. The tests hold the two against each other.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of this package's query modules, by name."""
+    names = [module.name for module in iter_modules(__path__) if not module.name.endswith("_sql")]
+    modules = [import_module(f"{__name__}.{name}") for name in names]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

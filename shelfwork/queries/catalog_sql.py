@@ -33,7 +33,7 @@ TITLES_EXCEPT = f"{_TITLE_SOURCES} HAVING bool_and(is_book)"
 TITLES_EXISTS = "SELECT title FROM book SEMI JOIN archive_document USING (title)"
 TITLES_NOT_EXISTS = "SELECT title FROM book ANTI JOIN archive_document USING (title)"
 
-_WRITTEN = "written AS (FROM book_author JOIN book USING (book_id))"
+_WRITTEN = "written AS (SELECT DISTINCT * FROM book_author JOIN book USING (book_id))"
 
 AUTHORS_OF_EVERY_BOOK = f"""
 WITH {_WRITTEN}
@@ -66,7 +66,8 @@ FROM author LEFT JOIN book_author USING (author_id) GROUP BY author_id, author_n
 
 BOOKS_AT_PEER_MEAN_YEAR = f"""
 WITH {_WRITTEN}
-SELECT own.title, own.first_publish_year FROM written own JOIN written peer USING (author_id)
+SELECT own.title, own.first_publish_year
+FROM written own JOIN (FROM book_author JOIN book USING (book_id)) peer USING (author_id)
 GROUP BY own.book_id, own.title, own.first_publish_year
 HAVING sum(peer.first_publish_year::BIGINT - own.first_publish_year) = 0"""
 

@@ -35,7 +35,7 @@ FROM linked_book JOIN (SELECT DISTINCT book_id, language FROM book_edition) USIN
 
 AUTHOR_DOWNLOAD_REACH = f"""
 WITH {LINKS},
-written AS (SELECT author_id, book_id FROM book_author SEMI JOIN book USING (book_id)),
+written AS (SELECT DISTINCT author_id, book_id FROM book_author SEMI JOIN book USING (book_id)),
 reached AS (SELECT DISTINCT author_id, doc_id FROM written JOIN links USING (book_id))
 SELECT author_id, author_name,
        (SELECT count(*) FROM written WHERE written.author_id = author.author_id) AS num_books,

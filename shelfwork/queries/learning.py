@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.jobs import learn
+from shelfwork.learning.identities import resolve_identities
+from shelfwork.learning.topics import discover_topics
+from shelfwork.plans import records
 from shelfwork.sources.scratch import scratch_path
 from shelfwork.sources.tables import open_tables
 
@@ -25,3 +28,15 @@ def estimate_missing_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_missing_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's estimated publication year, made without its own year."""
     return learn.estimate_years(spark, open_tables(spark, data_dir), scratch_path(spark, "years"))["estimates"]
+
+
+def discover_document_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's topic, learned from titles and subjects, with the terms that describe it."""
+    return discover_topics(open_tables(spark, data_dir)["archive_document"])
+
+
+def resolve_author_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author row and archive creator with the identity of the person behind it."""
+    tables = open_tables(spark, data_dir)
+    credits = records.author_credits(records.scan(tables["harvest_batch"], records.CATALOG))
+    return resolve_identities(tables, credits)

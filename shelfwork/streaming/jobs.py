@@ -43,7 +43,8 @@ def load_documents(spark: SparkSession, inbox: str, folder: str, every: str | No
         valid = checked.where("verdict = 'valid'").selectExpr(*ARRIVAL, *ARCHIVE.fields, "1L AS times_seen")
         return store.stage(append={"document": current_documents(valid), "quarantine": records.refused(checked)})
 
-    return start_stream(read_inbox(spark, inbox, "harvest_batch"), folder, "load_documents", apply, every)
+    stream = read_inbox(spark, inbox, "harvest_batch")
+    return start_stream(stream, folder, "load_documents", apply, every, {"document": current_documents})
 
 
 def current_documents(sightings: DataFrame) -> DataFrame:

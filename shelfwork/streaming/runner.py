@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwork.operators.ordering import split_by_range
 from shelfwork.schema import schema_of
 from shelfwork.sources.scratch import materialize, scratch_scope
-from shelfwork.sources.store import Snapshot, open_store
+from shelfwork.sources.store import Fold, Snapshot, open_store
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -24,12 +24,14 @@ def start_stream(
     name: str,
     apply: Callable[[Snapshot, DataFrame], Snapshot],
     every: str | None = None,
+    folds: Mapping[str, Fold] | None = None,
 ) -> StreamingQuery:
     """Commit `apply(state, delivery)` to the store in `folder` for each micro-batch.
 
     `apply` stages its changes and leaves publishing to this function, which records the micro-batch's
     number in the same commit. So one that Spark repeats after a failure is recognised and skipped.
     The query polls at the interval `every`, such as "1 minute", or else stops when it has caught up.
+    Appended parts are merged as they pile up; for `folds`, see `Snapshot.compacted`.
     """
     spark = stream.sparkSession
     progress_key = f"stream:{name}"
@@ -45,7 +47,8 @@ def start_stream(
             if last["query"] != query_id:
                 raise RuntimeError(f"{folder} was filled from a checkpoint of {name} that no longer exists")
             if epoch > last["epoch"]:
-                apply(store, delivery).stage(state={progress_key: {"query": query_id, "epoch": epoch}}).publish()
+                changed = apply(store, delivery).compacted(folds)
+                changed.stage(state={progress_key: {"query": query_id, "epoch": epoch}}).publish()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(commit).trigger(**trigger)
