@@ -23,7 +23,7 @@ from shelfwork.session import build_session
 from shelfwork.sources.cypher import CypherDatabase
 from shelfwork.sources.jdbc import JdbcDatabase
 from shelfwork.sources.responses import read_responses
-from shelfwork.sources.store import open_store
+from shelfwork.sources.store import open_store, replace_store
 from shelfwork.sources.tables import only, open_tables
 from shelfwork.streaming import jobs as streams
 
@@ -63,7 +63,7 @@ def extend_database(
 def import_tables(spark, source: str, database: str, jdbc_options: str = ""):
     """Copy the seven tables from a folder, or from a jdbc: URL with a JSON file of options, into a database."""
     tables = _jdbc(source, jdbc_options).tables(spark) if source.startswith("jdbc:") else open_tables(spark, source)
-    return _sizes(open_store(spark, database).emptied().stage(only(tables, *TABLES)).publish())
+    return _sizes(replace_store(spark, database, only(tables, *TABLES)))
 
 
 @command
@@ -125,7 +125,7 @@ def build_graph(spark, tables: str, graph: str):
 @command
 def import_graph(spark, export: str, graph: str):
     """Store a graph that was exported as graph_node.parquet and graph_edge.parquet."""
-    return _sizes(open_store(spark, graph).emptied().stage(split_export(open_tables(spark, export))).publish())
+    return _sizes(replace_store(spark, graph, split_export(open_tables(spark, export))))
 
 
 @command

@@ -1,4 +1,4 @@
-"""Text expressions. Each takes and returns SQL text, for use in `selectExpr`, `where` and `expr`.
+"""Text expressions as SQL text, for use in `selectExpr`, `where` and `expr`.
 
 Case is folded with Spark's `lower`, which is full Unicode without a locale: İ gives i and a combining
 dot, and a word-final Σ gives ς. Nothing is trimmed or normalized unless a function says so.
@@ -6,6 +6,8 @@ dot, and a word-final Σ gives ς. Nothing is trimmed or normalized unless a fun
 
 from __future__ import annotations
 
+import re
+
 # A token is a maximal run of Unicode letters and numbers.
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 
@@ -15,6 +17,11 @@ def tokens(text: str) -> str:
     return f"regexp_extract_all(lower({text}), r'{TOKEN_PATTERN}', 0)"
 
 
+def tokenize(query: str) -> list[str]:
+    """What `tokens` gives, for a Python string: `\\w` is a letter, a number or the underscore."""
+    return re.findall(r"[^\W_]+", query.lower())
+
+
 def term_counts(sorted_tokens: str) -> str:
     """`array<struct<term, tf>>` for a column of sorted, non-empty token arrays.
 

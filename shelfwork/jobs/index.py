@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwork.operators.partitioning import spread
 from shelfwork.operators.upsert import upsert
 from shelfwork.plans import search
 from shelfwork.plans.search import INDEXED_FIELDS, TextIndex
@@ -11,6 +12,7 @@ from shelfwork.schema import Tables
 from shelfwork.sources.scratch import materialize, materialize_measured, scratch_scope
 from shelfwork.sources.store import Snapshot, open_store
 
+FIRST_DECADE, LAST_DECADE = 1800, 2100
 MAX_DEFAULT_BUCKETS = 1_024
 
 
@@ -32,11 +34,13 @@ def ensure_year_layout(books: DataFrame, folder: str, source: str = "") -> Snaps
 
 def titles_of_year(layout: Tables, year: int = 1999) -> DataFrame:
     """Look a year up. Other decades are never opened, and Parquet statistics skip the other years."""
-    return layout["book"].where(f"decade = {_decade(f'{year:d}')} AND first_publish_year = {year:d}").selectExpr("title")
+    of_decade = layout["book"].where(f"decade = {_decade(f'{year:d}')}")
+    return of_decade.where(f"first_publish_year = {year:d}").selectExpr("title")
 
 
 def _decade(year: str) -> str:
-    return f"int({year} div 10 * 10)"
+    """Unknown and implausible years share the outermost decades, so dirt cannot multiply the directories."""
+    return f"int(least(greatest({year}, {FIRST_DECADE}), {LAST_DECADE}) div 10 * 10)"
 
 
 def open_text_index(spark: SparkSession, folder: str) -> TextIndex:
@@ -56,7 +60,7 @@ def build_text_index(
         return _as_index(store)
     buckets = buckets or min(spark.sparkContext.defaultParallelism, MAX_DEFAULT_BUCKETS)
     with scratch_scope(spark):
-        frequencies = materialize(search.term_frequencies(documents), "frequencies")
+        frequencies = materialize(search.term_frequencies(spread(documents, "doc_id")), "frequencies")
         return _commit(store.emptied(), documents, frequencies, {"buckets": buckets, "source": source})
 
 
@@ -81,7 +85,9 @@ def refresh_text_index(documents: DataFrame, folder: str) -> TextIndex:
         return _commit(store, merged, frequencies, {**store.state, "source": None}, **changes)
 
 
-def _commit(store: Snapshot, documents: DataFrame, frequencies: DataFrame, state: dict, **reports: DataFrame) -> TextIndex:
+def _commit(
+    store: Snapshot, documents: DataFrame, frequencies: DataFrame, state: dict, **reports: DataFrame
+) -> TextIndex:
     tables = {
         "postings": search.postings(frequencies, state["buckets"]),
         "field_statistics": search.field_statistics(frequencies),

@@ -22,7 +22,7 @@ from shelfwork.plans.records import ARCHIVE, CATALOG, Source
 from shelfwork.schema import TABLES, Tables
 from shelfwork.session import in_parallel
 from shelfwork.sources.scratch import materialize, materialize_measured, scratch_scope
-from shelfwork.sources.store import Snapshot, open_store
+from shelfwork.sources.store import Snapshot, open_store, replace_store
 from shelfwork.sources.tables import empty_tables
 
 log = logging.getLogger(__name__)
@@ -68,11 +68,13 @@ class Load:
 
     def stage_tables(self, *names: str) -> Snapshot:
         """Write the new rows of some tables, and quarantine what was refused on the way. Nothing is published."""
-        return self._database.stage(append=self._appends(names))
+        appends = self._appends(names)
+        # No log is kept here, so the same batches may come again.
+        return self._database.stage(append=appends | self._database.unseen(self._quarantine()))
 
     def stage(self) -> Snapshot:
         """Write the whole load, which readers will see once the result is published."""
-        appends = self._appends(list(LOG_COLUMNS))
+        appends = self._appends(list(LOG_COLUMNS)) | self._quarantine()
         counted = {column: self.added(name) for name, column in LOG_COLUMNS.items()}
         appends["load_log"] = counts_by_key(self._batches.select("batch_id", "subject"), "batch_id", counted)
         linked = {} if self._first_batch is None else {"linked_in_version": self._database.version + 1}
@@ -80,9 +82,11 @@ class Load:
 
     def _appends(self, names: Sequence[str]) -> dict[str, DataFrame]:
         in_parallel(self._spark, *(partial(self.added, name) for name in names))
-        appends = {name: self.added(name).selectExpr(*TABLES[name].columns) for name in names}
+        return {name: self.added(name).selectExpr(*TABLES[name].columns) for name in names}
+
+    def _quarantine(self) -> dict[str, DataFrame]:
         parsed = [self.records(source) for source in records.SOURCES if source.name in self._results]
-        return appends | self._database.unseen({"quarantine": records.refused(*parsed)})
+        return {"quarantine": records.refused(*parsed)}
 
     def _once(self, step: str, compute: Callable[[], DataFrame]) -> DataFrame:
         with self._locks.setdefault(step, Lock()):
@@ -133,7 +137,7 @@ def scan_responses(batches: DataFrame, source: Source, folder: str) -> Snapshot:
             "record": scanned.where("pos IS NOT NULL").drop("source", "body_status"),
             "unreadable": records.unreadable(scanned),
         }
-        return open_store(batches.sparkSession, folder).emptied().stage(tables).publish()
+        return replace_store(batches.sparkSession, folder, tables)
 
 
 def load_database(batches: DataFrame, folder: str, credit_by_name: bool = False) -> Snapshot:

@@ -11,7 +11,7 @@ from shelfwork.plans import catalog, graph_reports, search
 from shelfwork.plans.graph import Graph
 from shelfwork.schema import Tables
 from shelfwork.session import in_parallel
-from shelfwork.sources.store import Snapshot, open_store
+from shelfwork.sources.store import Snapshot, open_store, replace_store
 
 # The labels and edge types that the graph reports read.
 REPORTED_ELEMENTS = ("Book", "BookEdition", "ArchiveDocument", "HAS_EDITION", "LINKED_TO")
@@ -21,7 +21,7 @@ def publish_relational_reports(spark: SparkSession, db: Tables, folder: str) ->
     """Write every relational report from one state of the tables, and offer tables and views to SQL users."""
     catalog.register_sql_views(db)
     reports = {report.__name__: report(db) for report in catalog.REPORTS}
-    return open_store(spark, folder).emptied().stage(reports).publish()
+    return replace_store(spark, folder, reports)
 
 
 def publish_graph_reports(spark: SparkSession, graph_folder: str, folder: str) -> Snapshot:
@@ -49,7 +49,7 @@ def publish_graph_reports(spark: SparkSession, graph_folder: str, folder: str) -
         "search_substring": search.search_substring(documents),
         "search_ranked": ranked,
     }
-    return open_store(spark, folder).emptied().stage(reports).publish()
+    return replace_store(spark, folder, reports)
 
 
 def top_books_from_responses(batches: DataFrame, folder: str) -> DataFrame:

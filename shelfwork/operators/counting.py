@@ -21,10 +21,10 @@ def aggregate_each(label: str, parts: Sequence[tuple[str, DataFrame]], *aggregat
 
     An added row of nulls keeps the name of an empty part in the result, so count a column rather than `*`.
     """
-    names = ", ".join(f"('{name}')" for name, _ in parts)
-    padding = parts[0][1].sparkSession.sql(f"SELECT col1 AS {label} FROM VALUES {names}").coalesce(1)
-    labelled = stack([*(rows.selectExpr(f"'{name}' AS {label}", "*") for name, rows in parts), padding])
-    return labelled.groupBy(label).agg(*map(F.expr, aggregates))
+    labelled = stack(rows.selectExpr(f"'{name}' AS {label}", "*") for name, rows in parts)
+    names = ", ".join(f"'{name}'" for name, _ in parts)
+    padding = labelled.sparkSession.sql(f"SELECT explode(array({names})) AS {label}")
+    return stack([labelled, padding]).groupBy(label).agg(*map(F.expr, aggregates))
 
 
 def row_counts(label: str, **sets: Tables) -> DataFrame:

@@ -24,6 +24,15 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") ->
     return rows.join(reshuffled, list(keys), how)
 
 
+def narrowed(stored: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
+    """The part of a large table that shares a key with `rows`.
+
+    Anti and outer joins cannot broadcast the side that they keep. Narrowing the other side first lets a
+    small delivery be checked against a large table by scanning that table, instead of shuffling it.
+    """
+    return lookup(stored, rows.select(*keys).distinct(), *keys, how="semi")
+
+
 def fan_out(rows: DataFrame, members: DataFrame, *keys: str, slice_size: int = SLICE_SIZE) -> DataFrame:
     """Inner-join each of `rows` to all `members` with its key, where both sides may repeat the key.
 

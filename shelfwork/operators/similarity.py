@@ -1,10 +1,13 @@
 """A similarity join on the Jaccard index of character trigrams.
 
 MinHash bands put likely partners in the same bucket (Broder, "On the Resemblance and Containment of
-Documents", 1997). Small buckets are paired directly. A crowded bucket, such as a long series with one
-title pattern, is split further by each text's rarest trigrams, which loses no pair that qualifies
-(Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins in Data Cleaning", 2006).
-Every candidate is then measured exactly.
+Documents", 1997). That is the only step that can miss a pair. The others are exact:
+
+- A crowded bucket, such as a long series with one title pattern, is split by each text's rarest trigrams
+  (Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins in Data Cleaning", 2006).
+- The join compares 64-bit outlines of the two trigram sets, and emits no pair that they prove too far
+  apart (Sandes, Teodoro and Melo, "Bitmap Filter", 2017).
+- What remains is measured on the whole texts.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.operators.counting import stack
@@ -25,37 +28,44 @@ from shelfwork.sources.scratch import materialize, materialize_measured
 MISS_RATE = 0.005
 # Bands are made as selective as is possible with no more than this many of them.
 MAX_BANDS = 40
-# A bucket is crowded if both sides have more texts than this in it. Any other gives at most this many
-# candidates per text.
-CROWD = 32
+# A bucket is crowded if both sides have more texts than this in it. In any other, the comparisons are
+# at most this many per text.
+CROWD = 256
+
+_TEXT_KEY = ["id", "is_left"]
 
 
 def similar_texts(left: DataFrame, right: DataFrame, threshold: float, crowd: int = CROWD) -> DataFrame:
-    """Pairs whose `similarity` is at least `threshold`, with `left_id`, `left_text` and their right twins.
+    """Pairs whose `similarity` reaches `threshold`, with `left_id`, `left_text` and their right twins.
 
     Both inputs have a unique `id` and a `text`. Texts of under three characters match nothing.
     """
-    sides = [left.selectExpr("id", "text", "true AS is_left"), right.selectExpr("id", "text", "false AS is_left")]
-    texts = materialize(stack(sides).where("length(text) >= 3"), "texts")
-    entries = materialize(_bucket_entries(spread(texts, "id"), *band_shape(threshold)), "buckets")
-    shared_buckets, num_crowded = materialize_measured(
+    both = stack([left.selectExpr("*", "true AS is_left"), right.selectExpr("*", "false AS is_left")])
+    texts = materialize(both.where("length(text) >= 3"), "texts")
+    signed = spread(texts, "id").select(*_TEXT_KEY, _signature("text", *band_shape(threshold)).alias("it"))
+    signed = materialize(signed.select(*_TEXT_KEY, "it.*"), "signatures")
+    entries = signed.selectExpr(*_TEXT_KEY, "size", "outline", "explode(buckets) AS bucket")
+
+    crowded, num_crowded = materialize_measured(
         entries.groupBy("bucket")
         .agg(F.expr("least(count_if(is_left), count_if(NOT is_left)) AS smaller_side"))
-        .where("smaller_side > 0")
-        .selectExpr("bucket", f"smaller_side > {crowd:d} AS crowded"),
-        "shared-buckets",
-        "count_if(crowded)",
+        .where(f"smaller_side > {crowd:d}"),
+        "crowded",
     )
-    candidates = [_pairs(lookup(entries, shared_buckets.where("NOT crowded"), "bucket", how="semi"))]
     if num_crowded:
-        crowded = lookup(entries, shared_buckets.where("crowded"), "bucket", how="semi")
-        candidates.append(_pairs(_split_by_rare_grams(crowded, texts, threshold)))
-
-    pairs = stack(candidates).distinct()
-    for side, chosen in (("left", "is_left"), ("right", "NOT is_left")):
-        side_texts = texts.where(chosen).selectExpr(f"id AS {side}_id", f"text AS {side}_text")
-        pairs = lookup(pairs, side_texts, f"{side}_id")
-    # Exploding one value keeps the filter from being pushed into the join, where it would be computed twice.
+        split = _split_by_rare_grams(lookup(entries, crowded, "bucket", how="semi"), texts, threshold)
+        others = lookup(entries, crowded, "bucket", how="anti")
+        pairs = stack([fan_out(*_sides(split), "bucket"), lookup(*_sides(others), "bucket")])
+    else:
+        pairs = lookup(*_sides(entries), "bucket")
+
+    # Outlines differ in no more bits than the sets do in trigrams.
+    most_differences = f"(1 - {threshold}D) / (1 + {threshold}D) * (left_size + right_size) + 1e-9"
+    pairs = pairs.where(f"bit_count(left_outline ^ right_outline) <= {most_differences}")
+    pairs = pairs.select("left_id", "right_id").distinct()
+    for side, side_texts in zip(("left_id", "right_id"), _sides(texts)):
+        pairs = lookup(pairs, side_texts, side)
+    # Exploding one value keeps the filter out of the join, where the measure would be computed twice.
     measured = pairs.selectExpr("*", f"explode({_jaccard('left_text', 'right_text')}) AS similarity")
     return measured.where(f"similarity >= {threshold}D")
 
@@ -72,6 +82,15 @@ def band_shape(threshold: float) -> tuple[int, int]:
     return bands_needed(hashes), hashes
 
 
+def _sides(rows: DataFrame) -> list[DataFrame]:
+    """The left and the right rows, with the side's name put before every column but `bucket`."""
+    own = [column for column in rows.columns if column not in ("bucket", "is_left")]
+    return [
+        rows.where(chosen).drop("is_left").withColumnsRenamed({name: f"{side}_{name}" for name in own})
+        for side, chosen in (("left", "is_left"), ("right", "NOT is_left"))
+    ]
+
+
 def _trigrams(text: str) -> str:
     return f"array_distinct(regexp_extract_all({text}, '(?s)(?=(...)).', 1))"
 
@@ -82,56 +101,56 @@ def _jaccard(left: str, right: str) -> str:
     return f"transform({grams}, g -> size(array_intersect(g.a, g.b)) / size(array_union(g.a, g.b)))"
 
 
-def _bucket_entries(texts: DataFrame, bands: int, hashes: int) -> DataFrame:
-    """One row per text and band. The seed is fixed, so a retried task gives the same buckets."""
-    multipliers = np.random.default_rng(0).integers(2**64, size=(bands, hashes), dtype=np.uint64) | np.uint64(1)
+def _signature(text: str, bands: int, hashes: int) -> Column:
+    """A text's number of distinct trigrams, their outline, and its bucket in each band.
+
+    The seed is fixed, so a retried task gives the same buckets.
+    """
+    multipliers = np.random.default_rng(0).integers(2**64, size=(bands, hashes), dtype=np.uint64) | 1
 
-    @F.arrow_udf("array<bigint>")
-    def buckets(column: pa.Array) -> pa.Array:
-        def mix(values):
-            values = (values ^ (values >> np.uint64(31))) * multipliers[0, 0]
-            return values ^ (values >> np.uint64(29))
+    def mix(values: np.ndarray) -> np.ndarray:
+        values = (values ^ (values >> 31)) * multipliers[0, 0]
+        return values ^ (values >> 29)
 
+    @F.arrow_udf("size int, outline bigint, buckets array<bigint>")
+    def signature(column: pa.Array) -> pa.Array:
         strings = column.to_pylist()
         points = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32).astype(np.uint64)
-        counts = np.array([len(string) - 2 for string in strings], np.int64)
-        # Trigrams start at every code point but the last two of each text. Three fit in 63 bits.
-        at = np.arange(counts.sum()) + 2 * np.repeat(np.arange(len(strings)), counts)
-        grams = mix(mix(points[at] << np.uint64(42) | points[at + 1] << np.uint64(21) | points[at + 2]))
-        firsts = np.cumsum(counts) - counts
+        # A trigram starts at every code point but the last two of each text. Three fit in 63 bits.
+        owners = np.repeat(np.arange(len(strings)), [len(string) - 2 for string in strings])
+        at = np.arange(len(owners)) + 2 * owners
+        grams = mix(mix(points[at] << 42 | points[at + 1] << 21 | points[at + 2]))
+
+        grams = grams[np.lexsort((grams, owners))]
+        is_new = np.r_[True, (grams[1:] != grams[:-1]) | (owners[1:] != owners[:-1])]
+        grams, sizes = grams[is_new], np.bincount(owners[is_new])
+        firsts = np.cumsum(sizes) - sizes
+
+        outlines = np.bitwise_xor.reduceat(np.uint64(1) << (grams >> 58), firsts)
         keys = np.zeros((bands, len(strings)), np.uint64)
         for band, place in np.ndindex(bands, hashes):
             keys[band] = mix(keys[band]) + np.minimum.reduceat(grams * multipliers[band, place], firsts)
-        offsets = np.arange(len(strings) + 1, dtype=np.int32) * bands
-        return pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
+        buckets = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands), keys.T.ravel().view(np.int64))
+        columns = [sizes.astype(np.int32), outlines.view(np.int64), buckets]
+        return pa.StructArray.from_arrays(columns, ["size", "outline", "buckets"])
 
-    return texts.select("id", "is_left", F.explode(buckets("text")).alias("bucket"))
+    return signature(text)
 
 
 def _split_by_rare_grams(entries: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Replace each entry by one per rare trigram of its text.
 
-    Two texts that qualify share at least `threshold` of either's trigrams. So under any common order,
-    they share one among the first `1 - threshold` of each, plus one.
+    Two texts that qualify share at least `threshold` of either's trigrams. So with trigrams ordered by
+    rarity, they share one among the rarest `1 - threshold` of each, plus one.
     """
-    text = ["id", "is_left"]
-    grams = (
-        texts.join(entries.select(*text), text, "semi")
-        .selectExpr(*text, f"{_trigrams('text')} AS grams")
-        .selectExpr(*text, "grams", "size(grams) AS size")
-        .selectExpr(*text, "size", "explode(grams) AS gram")
-    )
+    grams = texts.join(entries.select(*_TEXT_KEY, "size").distinct(), _TEXT_KEY)
+    grams = grams.selectExpr(*_TEXT_KEY, "size", f"explode({_trigrams('text')}) AS gram")
     frequencies = grams.groupBy("gram").agg(F.expr("count(*) AS frequency"))
     rare_grams = (
         lookup(grams, frequencies, "gram")
         .selectExpr("*", "row_number() OVER (PARTITION BY id, is_left ORDER BY frequency, gram) AS place")
         .where(f"place <= size - ceil({threshold} * size) + 1")
+        .select(*_TEXT_KEY, "gram")
     )
-    split = entries.join(rare_grams, text).selectExpr(*text, "xxhash64(bucket, gram) AS bucket")
-    return materialize(split, "split-buckets")
-
-
-def _pairs(entries: DataFrame) -> DataFrame:
-    left = entries.where("is_left").selectExpr("bucket", "id AS left_id")
-    right = entries.where("NOT is_left").selectExpr("bucket", "id AS right_id")
-    return fan_out(left, right, "bucket").drop("bucket")
+    split = entries.join(rare_grams, _TEXT_KEY).withColumn("bucket", F.expr("xxhash64(bucket, gram)"))
+    return materialize(split.drop("gram"), "split-buckets")

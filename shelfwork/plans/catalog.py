@@ -170,8 +170,7 @@ def books_at_peer_mean_year(db: Tables) -> DataFrame:
         .groupBy("book_id")
         .agg(F.expr("sum(years) AS years"), F.expr("sum(peers) AS peers"))
     )
-    whole_means = per_book.where("years % peers = 0").selectExpr("book_id", "years div peers AS mean_year")
-    at_mean = dated.join(whole_means, "book_id").where("first_publish_year = mean_year")
+    at_mean = dated.join(per_book, "book_id").where("decimal(first_publish_year) * peers = years")
     return at_mean.select("title", "first_publish_year")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfwork.operators.counting import stack
 from shelfwork.operators.joins import lookup
 from shelfwork.operators.upsert import upsert
-from shelfwork.schema import EDGES, NODE_IDS, NODES, EdgeKind, NodeKind, Tables
+from shelfwork.schema import EDGES, ELEMENTS, FEEDS, NODE_IDS, NODES, EdgeKind, NodeKind, Tables
 from shelfwork.sources.tables import LazyTables
 
 
@@ -97,7 +97,7 @@ def graph_of(db: Tables) -> Tables:
             pairs = lookup(pairs, _ids(graph, node, end), end, how="semi")
         return pairs.selectExpr("src", "dst")
 
-    graph = LazyTables([*NODES, *EDGES], element)
+    graph = LazyTables(ELEMENTS, element)
     return graph
 
 
@@ -135,18 +135,32 @@ def _all_pairs(db: Tables, graph: Tables, edge: EdgeKind) -> DataFrame:
     return stack(sides).groupBy("src", "dst").agg(*flags)
 
 
-def mark_stale_nodes(db: Tables, graph: Tables, node: NodeKind) -> DataFrame:
-    """The label's stored nodes, `stale` if the source table no longer has their id."""
-    current = node_rows(db, node).selectExpr(node.id_column, "false AS stale")
-    return graph[node.name].join(current, node.id_column, "left").fillna({"stale": True})
+def stale_nodes(db: Tables, graph: Tables, node: NodeKind) -> DataFrame:
+    """The ids of the label's stored nodes that its source table no longer has."""
+    return graph[node.name].select(node.id_column).join(node_rows(db, node), node.id_column, "anti")
 
 
-def mark_stale_edges(db: Tables, graph: Tables, edge: EdgeKind) -> DataFrame:
-    """The type's stored edges, `stale` if the source table lacks their pair or `graph` lacks an end."""
+def stale_edges(db: Tables, graph: Tables, edge: EdgeKind) -> DataFrame:
+    """The type's stored edges whose pair the source table lacks, or one of whose ends `graph` lacks."""
     edges = _all_pairs(db, graph, edge).where("stored")
     for end, node in (("src", edge.src), ("dst", edge.dst)):
         edges = lookup(edges, _ids(graph, node, end).selectExpr(end, f"true AS has_{end}"), end, how="left")
-    return edges.selectExpr("src", "dst", "(offered AND has_src AND has_dst) IS NOT TRUE AS stale")
+    return edges.where("(offered AND has_src AND has_dst) IS NOT TRUE").select("src", "dst")
+
+
+def exported_nodes(graph: Tables) -> DataFrame:
+    """All nodes in the one table `graph_node`. Columns of other labels are null."""
+    nodes = stack(graph[label].selectExpr(f"'{label}' AS label", "*") for label in NODES)
+    return nodes.selectExpr(*FEEDS["graph_node"])
+
+
+def exported_edges(graph: Tables) -> DataFrame:
+    """All edges in the one table `graph_edge`, with each end in its label's id column."""
+    edges = stack(
+        graph[name].selectExpr(f"'{name}' AS edge_type", f"src AS {edge.src.id_column}", f"dst AS {edge.dst.id_column}")
+        for name, edge in EDGES.items()
+    )
+    return edges.selectExpr(*FEEDS["graph_edge"])
 
 
 def split_export(export: Tables) -> Tables:
@@ -164,7 +178,7 @@ def split_export(export: Tables) -> Tables:
         rows = export["graph_edge"].where(f"edge_type = '{name}' AND {_fills_exactly(edge.src, edge.dst)}")
         return rows.selectExpr(f"{edge.src.id_column} AS src", f"{edge.dst.id_column} AS dst")
 
-    return LazyTables([*NODES, *EDGES], element)
+    return LazyTables(ELEMENTS, element)
 
 
 def _fills_exactly(*nodes: NodeKind) -> str:

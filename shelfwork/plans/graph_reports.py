@@ -43,6 +43,12 @@ def graph_download_summary(graph: Graph) -> DataFrame:
     )
 
 
+def archive_copies(graph: Graph) -> DataFrame:
+    """Each book with every document that it is linked to: where it can be read, and in which language."""
+    copies = graph.expand("LINKED_TO", source=["title"], target=["identifier", "language", "downloads"])
+    return copies.select("book_id", "title", "doc_id", "identifier", "language", "downloads")
+
+
 def _linked_books(graph: Graph) -> DataFrame:
     """The books that have a link, with the `total_downloads` of their documents."""
     totals = (

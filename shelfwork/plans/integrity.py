@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.operators.claims import admit_in_order
 from shelfwork.operators.counting import aggregate_each, stack
-from shelfwork.operators.joins import lookup
+from shelfwork.operators.joins import lookup, narrowed
 from shelfwork.schema import TABLES, Table, Tables
 from shelfwork.sources.scratch import materialize
 
@@ -40,7 +40,9 @@ def _any_of(conditions: Iterable[str]) -> str:
 def _row_level_failures(rows: DataFrame, table: Table) -> DataFrame:
     lacks_value = _any_of(f"{column} IS NULL" for column in table.required)
     out_of_range = _any_of(f"{column} < {least}" for column, least in table.minimums.items())
-    return rows.selectExpr("1L AS rows_checked", f"bigint({lacks_value}) AS required", f"bigint({out_of_range}) AS range")
+    return rows.selectExpr(
+        "1L AS rows_checked", f"bigint({lacks_value}) AS required", f"bigint({out_of_range}) AS range"
+    )
 
 
 def _shared_keys(rows: DataFrame, table: Table) -> DataFrame:
@@ -90,7 +92,7 @@ def key_clashes(staged: DataFrame, db: Tables) -> DataFrame:
 def missing_parents(staged: DataFrame, db: Tables) -> DataFrame:
     """Each offered row and foreign key whose parent is neither stored nor offered."""
     wanted = _checks(staged, _parent_keys).where("key IS NOT NULL")
-    stored = _stored_among(wanted.select("key").distinct(), db, [(table, table.primary_key) for table in PARENTS])
+    stored = _stored_among(wanted, db, [(table, table.primary_key) for table in PARENTS])
     offered = _checks(staged.where(_is_parent()), _claimed_keys).select("key").distinct()
     orphans = lookup(wanted, stored.unionByName(offered), "key", how="anti")
     return orphans.select("row_id", "table_name", "column_name", "missing_id")
@@ -117,7 +119,7 @@ def insertion_outcomes(staged: DataFrame, db: Tables) -> DataFrame:
         "valid-offers",
     )
     claims = valid.selectExpr("row_id", "explode(keys) AS key")
-    mentioned = claims.select("key").union(valid.selectExpr("explode(parents.key)")).distinct()
+    mentioned = claims.select("key").union(valid.selectExpr("explode(parents.key)"))
     stored = materialize(_stored_among(mentioned, db, _all_unique_keys()), "stored-keys")
     unblocked = valid.join(lookup(claims, stored, "key", how="semi"), "row_id", "anti")
 
@@ -201,6 +203,6 @@ def _all_unique_keys() -> list[tuple[Table, Sequence[str]]]:
 
 
 def _stored_among(wanted: DataFrame, db: Tables, keys: Iterable[tuple[Table, Sequence[str]]]) -> DataFrame:
-    """Those of the distinct `wanted` keys that are stored. Few offered rows thus shuffle no stored table."""
+    """Those keys of `wanted` that the tables hold."""
     stored = stack(db[table.name].selectExpr(f"{_key(table, key)} AS key") for table, key in keys)
-    return lookup(stored, wanted.select("key"), "key", how="semi").distinct()
+    return narrowed(stored, wanted, "key").distinct()

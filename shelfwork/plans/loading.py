@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.operators.counting import stack
-from shelfwork.operators.joins import lookup
+from shelfwork.operators.joins import lookup, narrowed
 from shelfwork.operators.ordering import first_per_key, highest, number_rows, with_next
 from shelfwork.operators.upsert import rows_to_insert
 from shelfwork.plans.linking import BookTitles, lowercased, stored_pairs
@@ -30,11 +30,15 @@ def new_rows(records: DataFrame, source: Source, stored: Tables) -> DataFrame:
 
 def resolve_books(catalog_records: DataFrame, new_books: DataFrame, stored: Tables) -> DataFrame:
     """The records, valid or not, whose cover key names a book as of their own batch, with its `book_id`."""
-    stored_books = stored["book"].groupBy("cover_edition_key").agg(F.expr("min(book_id) AS book_id"))
-    books = stack([new_books.selectExpr("cover_edition_key", "book_id", "batch_id AS added_in"), stored_books])
-    keyed = catalog_records.where("cover_edition_key != ''").select(
+    keyed = catalog_records.where("cover_edition_key != ''").selectExpr(
         *ARRIVAL, "cover_edition_key", "author_key", "edition_count", "first_publish_year", "language"
     )
+    stored_books = (
+        narrowed(stored["book"], keyed, "cover_edition_key")
+        .groupBy("cover_edition_key")
+        .agg(F.expr("min(book_id) AS book_id"))
+    )
+    books = stack([new_books.selectExpr("cover_edition_key", "book_id", "batch_id AS added_in"), stored_books])
     resolved = lookup(keyed, books, "cover_edition_key")
     return resolved.where("added_in IS NULL OR added_in <= batch_id").drop("added_in")
 
@@ -55,7 +59,7 @@ def new_authors(catalog_records: DataFrame, resolved: DataFrame, stored: Tables)
     names = catalog_records.selectExpr(*ARRIVAL, "posexplode(author_name) AS (place, author_name)")
     keys = resolved.selectExpr(*ARRIVAL, "posexplode(author_key) AS (place, author_name)")
     named_since = (
-        stack([names.select("author_name", "batch_id"), stored["author"].select("author_name")])
+        stack([names, narrowed(stored["author"], keys, "author_name")])
         .groupBy("author_name")
         .agg(F.expr("min(batch_id) AS named_in"), F.expr("bool_or(batch_id IS NULL) AS is_stored"))
     )
@@ -76,17 +80,18 @@ def new_authors(catalog_records: DataFrame, resolved: DataFrame, stored: Tables)
 
 def new_authorship(resolved: DataFrame, added_authors: DataFrame, stored: Tables) -> DataFrame:
     """The missing pairs of a record's book and the lowest-numbered author named by each of its keys."""
+    keys = resolved.selectExpr("book_id", "cover_edition_key", "batch_id", "explode(author_key) AS author_name")
     authors = (
-        stack([stored["author"], added_authors])
-        .groupBy(F.expr("author_name AS author_key"))
+        stack([added_authors, narrowed(stored["author"], keys, "author_name")])
+        .groupBy("author_name")
         .agg(F.expr("min(author_id) AS author_id"))
     )
-    credits = (
-        resolved.selectExpr("book_id", "cover_edition_key", "batch_id", "explode(author_key) AS author_key")
-        .groupBy("book_id", "cover_edition_key", "author_key")
-        .agg(F.expr("min(batch_id) AS batch_id"))
+    credits = keys.groupBy("book_id", "cover_edition_key", "author_name").agg(F.expr("min(batch_id) AS batch_id"))
+    return (
+        lookup(credits, authors, "author_name")
+        .join(narrowed(stored["book_author"], resolved, "book_id"), ["book_id", "author_id"], "anti")
+        .withColumnRenamed("author_name", "author_key")
     )
-    return lookup(credits, authors, "author_key").join(stored["book_author"], ["book_id", "author_id"], "anti")
 
 
 def new_editions(resolved: DataFrame, stored: Tables) -> DataFrame:
@@ -115,35 +120,43 @@ def new_links(
     It is linked to each matching book that arrives before then. Stored rows count as arriving in
     `first_batch`; if they are `already_linked` with each other, only pairs with a new end are matched.
     """
-    arrives_first = f"{first_batch}L AS batch_id"
     added_books = new_books.selectExpr("book_id", "title", "batch_id AS book_batch")
     stored_books = stored["book"].selectExpr("book_id", "title", f"{first_batch}L AS book_batch")
-    documents = stack(
-        [
-            lowercased(new_documents, "doc_id", "batch_id", "true AS is_new"),
-            lowercased(stored["archive_document"], "doc_id", arrives_first, "false AS is_new"),
-        ]
-    )
-    last_of_batch = documents.groupBy("title_lower", "batch_id").agg(
-        F.expr("max(doc_id) AS doc_id"), F.expr("bool_or(is_new) AS is_new")
-    )
+    known_pairs = stored_pairs(stored)
+    # Each search is a set of books, and a condition on the documents to search them in.
+    searches = [(added_books.unionByName(stored_books), "true")]
     if already_linked:
         searches = [(added_books, "true"), (stored_books, "is_new")]
-    else:
-        searches = [(added_books.unionByName(stored_books), "true")]
+        # Only a dangling link can already name an id that is being given out now.
+        last_book, last_document = highest(stored["book"], "book_id"), highest(stored["archive_document"], "doc_id")
+        known_pairs = known_pairs.where(f"book_id > {last_book}L OR doc_id > {last_document}L")
 
     holders, *titles = in_parallel(
         new_books.sparkSession,
-        lambda: materialize(with_next(last_of_batch, "title_lower", "doc_id", "batch_id", "until"), "holders"),
+        partial(_title_holders, new_documents, stored["archive_document"], first_batch),
         *(partial(BookTitles, books) for books, _ in searches),
     )
     matches = stack(
-        books.match(holders.where(among), "batch_id", "until") for books, (_, among) in zip(titles, searches)
+        books.match(holders.where(condition), "batch_id", "until") for books, (_, condition) in zip(titles, searches)
     )
     links = (
         matches.where("until IS NULL OR book_batch < until")
         .selectExpr("greatest(batch_id, book_batch) AS batch_id", "book_id", "doc_id")
-        .join(stored_pairs(stored), ["book_id", "doc_id"], "anti")
+        .join(known_pairs, ["book_id", "doc_id"], "anti")
+    )
+    last_link = highest(stored["book_archive_link"], "link_id")
+    return number_rows(links, ["batch_id", "book_id", "doc_id"], "link_id", last_link)
+
+
+def _title_holders(new_documents: DataFrame, stored_documents: DataFrame, first_batch: int) -> DataFrame:
+    """Each batch's last document of every lowercased title, with the batch that displaces it in `until`."""
+    documents = stack(
+        [
+            lowercased(new_documents, "doc_id", "batch_id", "true AS is_new"),
+            lowercased(stored_documents, "doc_id", f"{first_batch}L AS batch_id", "false AS is_new"),
+        ]
+    )
+    holders = documents.groupBy("title_lower", "batch_id").agg(
+        F.expr("max(doc_id) AS doc_id"), F.expr("bool_or(is_new) AS is_new")
     )
-    last_id = highest(stored["book_archive_link"], "link_id")
-    return number_rows(links, ["batch_id", "book_id", "doc_id"], "link_id", last_id)
+    return materialize(with_next(holders, "title_lower", "doc_id", "batch_id", "until"), "title-holders")

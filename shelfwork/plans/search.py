@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfwork.functions import text
@@ -20,6 +20,8 @@ K1 = 1.2
 B = 0.75
 # Up to this many search terms or hits are fetched and pushed down to a scan as a filter.
 MAX_PUSHED_VALUES = 1_000
+# A search that cannot match more postings than this is quicker in one task than with a shuffle.
+ONE_TASK_POSTINGS = 500_000
 
 
 def search_substring(
@@ -64,14 +66,14 @@ def postings(frequencies: DataFrame, buckets: int) -> DataFrame:
     terms = frequencies.groupBy("field", "term").agg(F.expr("count(*) AS df"))
     return (
         lookup(frequencies, terms, "field", "term")
-        .selectExpr("*", _bucket(buckets))
+        .selectExpr("*", f"{_bucket('term', buckets)} AS bucket")
         .hint("rebalance", "bucket")
         .sortWithinPartitions("bucket", "term", "field", "doc_id")
     )
 
 
-def _bucket(buckets: int, term: str = "term") -> str:
-    return f"int(pmod(xxhash64({term}), {buckets:d})) AS bucket"
+def _bucket(term: str, buckets: int) -> str:
+    return f"int(pmod(xxhash64({term}), {buckets:d}))"
 
 
 def field_statistics(frequencies: DataFrame) -> DataFrame:
@@ -106,15 +108,18 @@ class TextIndex:
         """The best matches with their texts. Only the query's postings and the hits' texts are read."""
         if limit > MAX_PUSHED_VALUES:
             raise ValueError(f"use search_many for more than {MAX_PUSHED_VALUES} hits")
-        terms = f"transform(array_distinct({text.tokens('col1')}), term -> struct(term, {_bucket(self.buckets)}))"
-        [(wanted,)] = self._spark.sql(f"SELECT {terms} FROM VALUES (?)", [query]).collect()
-        scores = self._postings_of(wanted).groupBy("doc_id").agg(F.expr(self._score))
+        terms = set(text.tokenize(query))
+        candidates = self._postings_of(terms)
+        if len(terms) * sum(field.num_docs for field in self._fields) <= ONE_TASK_POSTINGS:
+            candidates = candidates.coalesce(1)
+        scores = candidates.groupBy("doc_id").agg(self._score)
         hits = scores.orderBy(F.desc("score"), "doc_id").limit(limit).collect()
+
         ids = ", ".join(f"{hit.doc_id}L" for hit in hits) or "bigint(NULL)"
-        scores = ", ".join(f"{hit.score!r}D" for hit in hits) or "double(NULL)"
+        values = ", ".join(f"{hit.score!r}D" for hit in hits) or "double(NULL)"
         rank = f"int(array_position(array({ids}), doc_id))"
         found = self._documents.where(f"doc_id IN ({ids})").selectExpr(
-            f"{rank} AS rank", "*", f"element_at(array({scores}), {rank}) AS score"
+            f"{rank} AS rank", "*", f"element_at(array({values}), {rank}) AS score"
         )
         return found.orderBy("rank").limit(limit)
 
@@ -122,25 +127,29 @@ class TextIndex:
         """The best matches for each distinct value of the column `query`, in one pass over the postings."""
         terms = queries.select("query").distinct()
         terms = terms.selectExpr("query", f"explode(array_distinct({text.tokens('query')})) AS term")
-        wanted = terms.selectExpr("term", _bucket(self.buckets)).distinct().take(MAX_PUSHED_VALUES + 1)
+        wanted = [row.term for row in terms.select("term").distinct().take(MAX_PUSHED_VALUES + 1)]
         candidates = self._postings_of(wanted) if len(wanted) <= MAX_PUSHED_VALUES else self._postings
-        scores = fan_out(candidates, terms, "term").groupBy("query", "doc_id").agg(F.expr(self._score))
+        scores = fan_out(candidates, terms, "term").groupBy("query", "doc_id").agg(self._score)
         ranked = top_per_group(scores, "query", [F.desc("score"), "doc_id"], limit)
         return ranked.select("query", "rank", "doc_id", "score")
 
-    def _postings_of(self, wanted: Sequence[Row]) -> DataFrame:
-        """Terms consist of letters and numbers, so they need no escaping."""
-        terms = ", ".join(f"'{term}'" for term, _ in wanted)
-        buckets = ", ".join(str(bucket) for _, bucket in wanted)
-        return self._postings.where(f"bucket IN ({buckets}) AND term IN ({terms})" if wanted else "false")
+    def _postings_of(self, terms: Collection[str]) -> DataFrame:
+        # Terms consist of letters and numbers, so they need no escaping.
+        quoted = [f"'{term}'" for term in sorted(terms)]
+        buckets = ", ".join(_bucket(term, self.buckets) for term in quoted)
+        wanted = f"bucket IN ({buckets}) AND term IN ({', '.join(quoted)})"
+        return self._postings.where(wanted if terms else "false")
+
+    @cached_property
+    def _fields(self) -> list[Row]:
+        """One row per indexed field."""
+        return self.tables["field_statistics"].collect()
 
     @cached_property
-    def _score(self) -> str:
-        # One row per indexed field.
-        fields = self.tables["field_statistics"].collect()
+    def _score(self) -> Column:
         cases = " ".join(
             f"WHEN '{field}' THEN ln(1 + ({num_docs} - df + 0.5D) / (df + 0.5D))"
             f" * tf / (tf + {K1}D * ({1 - B}D + {B}D * dl / {mean_length!r}D))"
-            for field, num_docs, mean_length in fields
+            for field, num_docs, mean_length in self._fields
         )
-        return f"round(sum({f'CASE field {cases} END' if fields else '0D'}), 6) AS score"
+        return F.expr(f"round(sum({f'CASE field {cases} END' if cases else '0D'}), 6) AS score")

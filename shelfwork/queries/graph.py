@@ -34,6 +34,11 @@ def graph_download_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_reports.graph_download_summary(_graph(spark, data_dir))
 
 
+def archive_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book with every archive document that it is linked to."""
+    return graph_reports.archive_copies(_graph(spark, data_dir))
+
+
 def top_books_by_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five books published after 1950 whose linked documents were downloaded most."""
     return graph_reports.top_books_by_downloads(_graph(spark, data_dir))

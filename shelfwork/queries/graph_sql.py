@@ -15,6 +15,11 @@ GRAPH_DOWNLOAD_SUMMARY = """
 SELECT year, count(*) AS num_docs, coalesce(sum(downloads), 0)::BIGINT AS total_downloads
 FROM archive_document GROUP BY ALL"""
 
+ARCHIVE_COPIES = f"""
+WITH {LINKS}
+SELECT book_id, book.title, doc_id, identifier, language, downloads
+FROM links JOIN book USING (book_id) JOIN archive_document USING (doc_id)"""
+
 _LINKED_BOOKS = f"""{LINKS},
 linked_book AS (
     SELECT book_id, book.title, first_publish_year, coalesce(sum(downloads), 0)::BIGINT AS total_downloads

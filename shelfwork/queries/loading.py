@@ -43,6 +43,12 @@ def load_authorship(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("cover_edition_key", "author_key", "batch_id", "book_id", "author_id")
 
 
+def load_authorship_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The book and author pairs of a load that credits authors' real names wherever a record gives them."""
+    loaded = Load(open_tables(spark, data_dir)["harvest_batch"], scratch_store(spark), credit_by_name=True)
+    return loaded.added("book_author").selectExpr("cover_edition_key", "author_key AS author_name", "batch_id")
+
+
 def load_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edition table of a load, with each edition's cover key."""
     return _load_table(spark, data_dir, "book_edition").added("book_edition").drop("batch_id", "pos")

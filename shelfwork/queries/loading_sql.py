@@ -100,6 +100,11 @@ LOAD_AUTHORS = f"WITH {LOAD} SELECT author_id, author_name FROM new_author"
 LOAD_AUTHORSHIP = f"WITH {LOAD} SELECT * FROM new_book_author"
 LOAD_EDITIONS = f"WITH {LOAD} SELECT * EXCLUDE (batch_id) FROM new_book_edition"
 
+LOAD_AUTHORSHIP_BY_NAME = f"""
+WITH {LOAD},
+credits AS (SELECT *, unnest(IF(len(author_key) = len(author_name), author_name, author_key)) AS name FROM resolved)
+SELECT cover_edition_key, name AS author_name, min(batch_id) AS batch_id FROM credits GROUP BY ALL"""
+
 LOAD_LINKS = f"""
 WITH {LOAD}
 SELECT cover_edition_key, identifier, link.batch_id

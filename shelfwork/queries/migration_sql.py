@@ -1,7 +1,7 @@
 """Migration to the graph in plain SQL."""
 
 from shelfwork.queries.common_sql import exported
-from shelfwork.schema import EDGES, NODES, TABLES, NodeKind
+from shelfwork.schema import EDGES, FEEDS, NODES, TABLES, NodeKind
 
 
 def _nodes(node: NodeKind, rows: str, properties) -> str:
@@ -86,3 +86,22 @@ kept_node AS (FROM stored_node SEMI JOIN source_node USING (element, id)),
 kept_edge AS ({_between("(FROM stored_edge INTERSECT FROM source_edge)", "kept_node")})
 SELECT element, id AS src, NULL::BIGINT AS dst FROM (FROM stored_node EXCEPT FROM kept_node)
 UNION ALL SELECT element, src, dst FROM (FROM stored_edge EXCEPT FROM kept_edge)"""
+
+EXPORT_GRAPH_NODES = f"""
+SELECT {", ".join(FEEDS["graph_node"])} FROM (
+    SELECT 'Author' AS label, author_id, author_name AS name FROM author
+    UNION ALL BY NAME SELECT 'Book' AS label, * FROM book
+    UNION ALL BY NAME SELECT 'BookEdition' AS label, * EXCLUDE (book_id) FROM book_edition
+    UNION ALL BY NAME SELECT 'ArchiveDocument' AS label, * FROM archive_document
+    UNION ALL BY NAME SELECT DISTINCT 'ArchiveStats' AS label, stat_id, daily_downloads,
+        strftime(last_access_date, '%Y-%m-%d') AS last_access_date FROM archive_stats
+)"""
+
+EXPORT_GRAPH_EDGES = f"""
+SELECT DISTINCT {", ".join(FEEDS["graph_edge"])} FROM (
+    SELECT 'WROTE' AS edge_type, * FROM book_author SEMI JOIN author USING (author_id) SEMI JOIN book USING (book_id)
+    UNION ALL BY NAME SELECT 'HAS_EDITION' AS edge_type, * FROM book_edition SEMI JOIN book USING (book_id)
+    UNION ALL BY NAME SELECT 'HAS_STATS' AS edge_type, * FROM archive_stats SEMI JOIN archive_document USING (doc_id)
+    UNION ALL BY NAME SELECT 'LINKED_TO' AS edge_type, * FROM book_archive_link
+        SEMI JOIN book USING (book_id) SEMI JOIN archive_document USING (doc_id)
+)"""

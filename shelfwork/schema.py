@@ -184,6 +184,7 @@ EDGES = {
         EdgeKind("LINKED_TO", BOOK_ARCHIVE_LINK, NODES["Book"], NODES["ArchiveDocument"]),
     )
 }
+ELEMENTS = (*NODES, *EDGES)
 NODE_IDS = {node.id_column: "bigint" for node in NODES.values()}
 
 # Inputs other than the seven tables.

@@ -12,12 +12,15 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# What the jobs rely on. All of these can be set on a running session.
-REQUIRED_SETTINGS = {
+# What the jobs are designed for. All of these can be set on a running session.
+JOB_SETTINGS = {
     # Split the partition of a hot join key, also where that costs a later step another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of one key compress so well that Spark's default limits, which count bytes, overlook them.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # A JSON object that repeats a key keeps the last value instead of spoiling its whole response.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A stream remembers every report id that it has seen, which is too much for the heap.
@@ -47,9 +50,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
-    """Apply `REQUIRED_SETTINGS` to a session that was started elsewhere."""
-    for name, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(name, value)
+    """Apply those of `JOB_SETTINGS` that the session's owner has not set. Opening any table does this."""
+    for name, value in JOB_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

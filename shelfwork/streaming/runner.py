@@ -13,9 +13,9 @@ from shelfwork.sources.scratch import materialize, scratch_scope
 from shelfwork.sources.store import Fold, Snapshot, open_store
 
 
-def read_inbox(spark: SparkSession, inbox: str, table: str, max_files: int | None = None) -> DataFrame:
+def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """Stream the Parquet files that appear in `inbox`, with the declared schema of `table`."""
-    return spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", max_files or 10_000).parquet(inbox)
+    return spark.readStream.schema(schema_of(table)).parquet(inbox)
 
 
 def start_stream(

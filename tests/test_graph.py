@@ -6,10 +6,9 @@ import pytest
 
 from shelfwork import open_store, open_tables
 from shelfwork.jobs import migrate
-from shelfwork.jobs.migrate import ALL_ELEMENTS
-from shelfwork.plans.graph import Graph, TableGraph, split_export
+from shelfwork.plans.graph import Graph, TableGraph, exported_edges, exported_nodes, split_export
 from shelfwork.queries import graph as queries
-from shelfwork.schema import EDGES
+from shelfwork.schema import EDGES, ELEMENTS
 from tests import one_by_one
 from tests.samples import SMALL_CATALOG
 from tests.support import bag, contents, read
@@ -17,13 +16,16 @@ from tests.support import bag, contents, read
 
 def test_tables_become_nodes_and_edges(spark, small_dir, folder):
     graph = migrate.build_graph(spark, open_tables(spark, small_dir), folder)
-    stored = contents(graph, ALL_ELEMENTS)
+    stored = contents(graph, ELEMENTS)
     assert graph["Author"].columns == ["author_id", "name"]
     assert stored["ArchiveStats"] == bag([(1, "2024-01-01", 3), (2, "2024-01-02", 0)])
     assert stored["WROTE"] == bag((author, book) for book, author in SMALL_CATALOG["book_author"])
     # The edition without a book keeps its node.
     assert (len(stored["BookEdition"]), sorted(stored["HAS_EDITION"])) == (5, [(1, 1), (1, 2), (2, 5), (3, 3)])
 
+    round_trip = split_export({"graph_node": exported_nodes(graph), "graph_edge": exported_edges(graph)})
+    assert {name: bag(rows) for name, rows in round_trip.items()} == stored
+
 
 def test_a_stored_graph_and_the_tables_traverse_alike(spark, awkward_dir, folder):
     db = open_tables(spark, awkward_dir)
@@ -39,12 +41,12 @@ def test_updating_and_pruning_converge_on_a_fresh_build(spark, awkward_dir, tmp_
     fresh = migrate.build_graph(spark, db, str(tmp_path / "fresh"))
     stale = open_store(spark, str(tmp_path / "stale")).seeded(split_export(db))
     repaired = migrate.prune_graph(migrate.update_graph(stale, db), db)
-    assert contents(repaired, ALL_ELEMENTS) == contents(fresh, ALL_ELEMENTS)
+    assert contents(repaired, ELEMENTS) == contents(fresh, ELEMENTS)
 
     again = migrate.prune_graph(migrate.update_graph(repaired, db), db)
     assert again["merge_report"].where("created + updated + graph_only > 0").isEmpty()
     assert again["pruned"].isEmpty()
-    assert contents(again, ALL_ELEMENTS) == contents(fresh, ALL_ELEMENTS)
+    assert contents(again, ELEMENTS) == contents(fresh, ELEMENTS)
 
 
 @pytest.fixture(params=["awkward", "sf0.001"])
