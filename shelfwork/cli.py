@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.jobs import index, load, maintain, migrate, reports
 from shelfwork.operators.counting import row_counts
-from shelfwork.plans import catalog, integrity
+from shelfwork.plans import catalog
+from shelfwork.plans.audit import audit_tables
 from shelfwork.plans.graph import split_export
 from shelfwork.plans.linking import BookTitles
 from shelfwork.queries import all_queries
@@ -112,7 +113,7 @@ def delete_books(spark, database: str, requests: str):
 @command
 def audit(spark, tables: str):
     """Count the rows that break each kind of rule."""
-    return integrity.audit_tables(open_tables(spark, tables))
+    return audit_tables(open_tables(spark, tables))
 
 
 @command

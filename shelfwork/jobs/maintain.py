@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shelfwork.plans import deletion, downloads, integrity, linking
+from shelfwork.plans import deletion, downloads, linking, staging
 from shelfwork.schema import ARCHIVE_DOCUMENT, ARCHIVE_STATS, AUTHOR, TABLES
 from shelfwork.sources.scratch import materialize, materialize_all, scratch_scope
 from shelfwork.sources.store import Snapshot
@@ -25,7 +25,7 @@ def insert_staged_rows(database: Snapshot, staged: DataFrame) -> Snapshot:
     orphans with the rules that they break.
     """
     with scratch_scope(database.spark):
-        decided = materialize(integrity.insertion_outcomes(staged, database), "outcomes")
+        decided = materialize(staging.insertion_outcomes(staged, database), "outcomes")
         appends = {
             name: decided.where(f"outcome = 'inserted' AND table_name = '{name}'").selectExpr(*table.columns)
             for name, table in TABLES.items()

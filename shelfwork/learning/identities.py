@@ -79,7 +79,8 @@ def _mentions(db: Tables, credits: DataFrame) -> DataFrame:
     creators = db["archive_document"].selectExpr(
         "'creator' AS kind", "doc_id AS source_id", f"explode({text.names('creator')}) AS name"
     )
-    return stack([authors, creators]).selectExpr("*", f"IF(author_key IS NULL, {text.name_key('name')}, NULL) AS name_key")
+    name_key = f"IF(author_key IS NULL, {text.name_key('name')}, NULL) AS name_key"
+    return stack([authors, creators]).selectExpr("*", name_key)
 
 
 def _books_of_mentions(db: Tables, mentions: DataFrame) -> DataFrame:

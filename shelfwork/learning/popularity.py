@@ -84,9 +84,10 @@ def fit_folds(examples: DataFrame) -> np.ndarray:
 def estimate_downloads(db: Tables) -> DataFrame:
     """Each document's estimate `log_downloads`, and whether its true count `is_missing`."""
     examples = materialize(document_features(db), "features")
-    weights = ", ".join(f"array({', '.join(f'{weight!r}D' for weight in fold)})" for fold in fit_folds(examples).tolist())
+    models = (", ".join(f"{weight!r}D" for weight in weights) for weights in fit_folds(examples).tolist())
+    own_model = f"array({', '.join(f'array({model})' for model in models)})[fold] AS weights"
     estimate = " + ".join(f"weights[{place}] * features[{place}]" for place in range(len(FEATURES)))
-    return examples.selectExpr("*", f"array({weights})[fold] AS weights").selectExpr(
+    return examples.selectExpr("*", own_model).selectExpr(
         "doc_id", "target IS NULL AS is_missing", f"greatest({estimate}, 0D) AS log_downloads"
     )
 
@@ -95,5 +96,7 @@ def held_out_error(estimates: DataFrame, documents: DataFrame) -> DataFrame:
     """The root mean squared error on known counts, beside that of always guessing their mean."""
     known = documents.where("downloads >= 0").selectExpr("doc_id", "log1p(downloads) AS target")
     return estimates.join(known, "doc_id").selectExpr(
-        "count(*) AS num_tested", "sqrt(avg(pow(log_downloads - target, 2))) AS rmse", "stddev_pop(target) AS rmse_of_mean"
+        "count(*) AS num_tested",
+        "sqrt(avg(pow(log_downloads - target, 2))) AS rmse",
+        "stddev_pop(target) AS rmse_of_mean",
     )

@@ -34,16 +34,17 @@ def term_weights(examples: DataFrame) -> DataFrame:
     With Jelinek-Mercer smoothing, a term adds the same to all labels that it was never seen with. So only
     the surplus of the others is kept (Zhai and Lafferty, 2001).
     """
-    counts = examples.selectExpr("label", _TERMS).groupBy("term", "label").agg(F.expr("count(*) AS both"))
+    counts = examples.selectExpr("label", _TERMS).groupBy("term", "label").agg(F.expr("count(*) AS of_pair"))
     counts = materialize(counts, "term-counts")
-    terms = counts.groupBy("term").agg(F.expr("sum(both) AS of_term"))
-    labels = counts.groupBy("label").agg(F.expr("sum(both) AS of_label"))
+    terms = counts.groupBy("term").agg(F.expr("sum(of_pair) AS of_term"))
+    labels = counts.groupBy("label").agg(F.expr("sum(of_pair) AS of_label"))
     # The extra count damps a term that was seen only once or twice.
-    lift = "(both / of_label) / ((of_term + 1) / total)"
+    lift = "(of_pair / of_label) / ((of_term + 1) / total)"
+    weight = f"log1p({OWN_SHARE} / (1 - {OWN_SHARE}) * {lift})"
     return (
         lookup(lookup(counts, terms, "term"), labels, "label")
-        .withColumn("total", counts.selectExpr("sum(both)").scalar())
-        .selectExpr("term", "label", f"bigint(log1p({OWN_SHARE / (1 - OWN_SHARE)}D * {lift}) / {WEIGHT_UNIT}) AS weight")
+        .withColumn("total", counts.selectExpr("sum(of_pair)").scalar())
+        .selectExpr("term", "label", f"bigint({weight} / {WEIGHT_UNIT}) AS weight")
     )
 
 

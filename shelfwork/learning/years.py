@@ -4,9 +4,9 @@ A book has up to four *clues*: its earliest edition, its earliest linked documen
 other books, and the mean year of all other books. For each kind and strength of clue, the model learns how
 far off it typically is and how often it comes close. A book then goes by its most reliable clue.
 
-Books fall into folds by their id. The model for a fold is learned from the next fold, with clues that
-are computed as if the first fold's years were unknown. So not even the model carries a book's own year
-back to it, and the share of close estimates is an honest held-out figure.
+Books fall into folds by their id. The model for a fold is learned from the next fold, with clues that are
+computed while the first fold's years are *hidden*. So not even the model carries a book's own year back
+to it, and the share of close estimates is an honest held-out figure.
 """
 
 from __future__ import annotations
@@ -27,45 +27,35 @@ LAST_YEAR = 9999
 # The variance assumed for an author's years until their books show otherwise.
 PRIOR_VARIANCE = 100
 # How often each kind of clue is taken to come close before there is data, and how many books that is worth.
-PRIOR_RELIABILITY = {"edition": 0.8, "authors": 0.6, "document": 0.5, "catalog": 0.1}
+PRIOR_RELIABILITY = "map('edition', 0.8D, 'authors', 0.6D, 'document', 0.5D, 'catalog', 0.1D)[kind]"
 PRIOR_BOOKS = 10
 
-# Each book appears once to be estimated, with no fold hidden, and once to train the fold before its own.
-_BOTH_USES = f"explode(array(-1, pmod(fold - 1, {FOLDS}))) AS hidden"
+CLUE_TYPE = ["fold", "kind", "strength"]
+# What a book with a known year adds to the sums behind a mean and a variance.
+MOMENTS = {"books": "year div year", "years": "year", "squares": "year * year"}
 
 
 def estimate_years(db: Tables) -> DataFrame:
     """Each book's `estimated_year`, and whether its true year `is_missing`. Null only without any clue."""
     books = db["book"].selectExpr(
-        "book_id", f"int(pmod(book_id, {FOLDS})) AS fold", f"{_plausible('first_publish_year')} AS year"
-    )
-    uses = books.selectExpr("*", _BOTH_USES)
-    clues = materialize(stack([_dated_copies(db, uses), _authors(db, books, uses), _catalog(books, uses)]), "clues")
-
-    clue_type = ("fold", "kind", "strength")
-    errors = (
-        clues.where("hidden >= 0 AND year IS NOT NULL")
-        .groupBy(F.expr("hidden AS fold"), "kind", "strength", F.expr("year - guess AS error"))
-        .count()
-    )
-    offsets = errors.groupBy(*clue_type).agg(F.expr("int(percentile(error, 0.5, count)) AS offset"))
-    model = (
-        errors.join(offsets, list(clue_type))
-        .groupBy(*clue_type, "offset")
-        .agg(F.expr(f"sum(IF(abs(error - offset) <= {TOLERANCE}, count, 0)) AS close"), F.expr("sum(count) AS tried"))
+        "book_id", f"int(pmod(book_id, {FOLDS})) AS fold", f"{_clamped('first_publish_year')} AS year"
     )
+    # A book is used twice: to be estimated, with no fold hidden, and to train the fold before its own.
+    uses = books.selectExpr("*", f"explode(array(NULL, pmod(fold - 1, {FOLDS}))) AS hidden")
+    clues = stack([_copy_clues(db, uses), _author_clues(db, books, uses), _catalog_clues(books, uses)])
+    clues = materialize(clues, "clues")
 
-    prior = f"map({', '.join(f'{kind!r}, {share}D' for kind, share in PRIOR_RELIABILITY.items())})[kind]"
-    reliability = f"(coalesce(close, 0) + {PRIOR_BOOKS} * {prior}) / (coalesce(tried, 0) + {PRIOR_BOOKS})"
+    model = _learn(clues.where("hidden IS NOT NULL AND year IS NOT NULL").withColumn("fold", F.col("hidden")))
+    reliability = f"(coalesce(close, 0) + {PRIOR_BOOKS} * {PRIOR_RELIABILITY}) / (coalesce(tried, 0) + {PRIOR_BOOKS})"
     best = (
-        clues.where("hidden < 0")
-        # The model has a row per fold, kind and strength: a few dozen.
-        .join(F.broadcast(model), list(clue_type), "left")
+        clues.where("hidden IS NULL")
+        # The model has one row per fold, kind and strength: a few dozen.
+        .join(F.broadcast(model), CLUE_TYPE, "left")
         .groupBy("book_id")
         .agg(F.expr(f"max(struct({reliability}, guess + coalesce(offset, 0) AS year)).year AS estimate"))
     )
     return books.join(best, "book_id", "left").selectExpr(
-        "book_id", "year IS NULL AS is_missing", f"{_plausible('estimate')} AS estimated_year"
+        "book_id", "year IS NULL AS is_missing", f"{_clamped('estimate')} AS estimated_year"
     )
 
 
@@ -76,68 +66,79 @@ def share_close(estimates: DataFrame, books: DataFrame) -> DataFrame:
     return known.selectExpr("count(*) AS num_tested", f"avg(IF({is_close}, 1, 0)) AS share_close")
 
 
-def _plausible(year: str) -> str:
-    return f"int(CASE WHEN {year} < 1 THEN 1 WHEN {year} > {LAST_YEAR} THEN {LAST_YEAR} ELSE {year} END)"
+def _learn(clues: DataFrame) -> DataFrame:
+    """For each type of clue: its median error as `offset`, and how many of those `tried` then come `close`."""
+    errors = clues.groupBy(*CLUE_TYPE, F.expr("year - guess AS error")).count()
+    offsets = errors.groupBy(*CLUE_TYPE).agg(F.expr("int(percentile(error, 0.5, count)) AS offset"))
+    return (
+        errors.join(offsets, CLUE_TYPE)
+        .groupBy(*CLUE_TYPE, "offset")
+        .agg(F.expr(f"sum(IF(abs(error - offset) <= {TOLERANCE}, count, 0)) AS close"), F.expr("sum(count) AS tried"))
+    )
 
 
-def _dated_copies(db: Tables, uses: DataFrame) -> DataFrame:
+def _copy_clues(db: Tables, uses: DataFrame) -> DataFrame:
     """Editions and archive copies come after the first publication, so the earliest of each is the clue."""
+    editions = db["book_edition"].selectExpr("book_id", "'edition' AS kind", "edition_year AS copy_year")
     documents = lookup(stored_pairs(db), db["archive_document"], "doc_id")
-    copies = db["book_edition"].selectExpr("book_id", "'edition' AS kind", "edition_year AS copy_year").unionByName(
-        documents.selectExpr("book_id", "'document' AS kind", "year AS copy_year")
-    )
+    documents = documents.selectExpr("book_id", "'document' AS kind", "year AS copy_year")
     earliest = (
-        copies.where(f"copy_year BETWEEN 1 AND {LAST_YEAR}")
+        stack([editions, documents])
+        .where(f"copy_year BETWEEN 1 AND {LAST_YEAR}")
         .groupBy("book_id", "kind")
+        # The strengths are 1, 2, up to 4, and more copies.
         .agg(F.expr("min(copy_year) AS guess"), F.expr("int(least(ceil(log2(count(*))), 3)) AS strength"))
     )
     return uses.join(earliest, "book_id")
 
 
-def _fold_moments(power: int, name: str) -> str:
-    """Per fold, the sum of the known years to a power. Exact sums let a year be taken out without a trace."""
-    term = " * ".join(["CAST(sign(year) AS decimal(28, 0))", *["year"] * power])
-    sums = (f"coalesce(sum({term}) FILTER (WHERE fold = {fold}), 0)" for fold in range(FOLDS))
-    return f"array({', '.join(sums)}) AS {name}"
-
-
-def _of_others(power: int, name: str) -> str:
-    """That sum over all folds but the hidden one, and without the book's own year."""
-    visible = " + ".join(f"IF(hidden = {fold}, 0, {name}[{fold}])" for fold in range(FOLDS))
-    return f"double({visible} - coalesce(bigint(pow(year, {power})), 0)) AS {name}"
-
-
-_MOMENTS = ((0, "books"), (1, "years"), (2, "squares"))
-
-
-def _authors(db: Tables, books: DataFrame, uses: DataFrame) -> DataFrame:
-    """The mean year of each author's other books, weighted so that a scattered or placeholder author counts little."""
+def _author_clues(db: Tables, books: DataFrame, uses: DataFrame) -> DataFrame:
+    """The mean year of each author's other books, weighted by its precision. Placeholders count for little."""
     credits = db["book_author"].distinct()
-    per_author = lookup(credits, books, "book_id").groupBy("author_id")
-    per_author = per_author.agg(*(F.expr(_fold_moments(*moment)) for moment in _MOMENTS))
+    per_author = lookup(credits, books, "book_id").groupBy("author_id").agg(*map(F.expr, _sums_per_fold()))
     variance = f"(squares - years * years / books + 2 * {PRIOR_VARIANCE}) / books"
     return (
-        lookup(lookup(credits, uses, "book_id"), per_author, "author_id")
-        .selectExpr(*uses.columns, *(_of_others(*moment) for moment in _MOMENTS))
-        .where("books > 0")
+        _other_books(lookup(lookup(credits, uses, "book_id"), per_author, "author_id"), uses.columns)
         # Whole-number weights keep the sums independent of the order of addition.
-        .selectExpr(*uses.columns, "bigint(round(years / books)) AS mean", f"ceil(1e6 / ({variance})) AS weight")
+        .selectExpr("*", f"ceil(1e6 / ({variance})) AS weight")
         .groupBy(*uses.columns)
         .agg(
             F.expr("'authors' AS kind"),
             F.expr("int(round(sum(mean * weight) / sum(weight))) AS guess"),
+            # One strength for each halving of the variance, from about 1,000 down to 15.
             F.expr("int(least(greatest(log2(sum(weight)), 10), 16)) AS strength"),
         )
     )
 
 
-def _catalog(books: DataFrame, uses: DataFrame) -> DataFrame:
-    moments = _MOMENTS[:2]
-    totals = books.selectExpr(f"struct({', '.join(_fold_moments(*moment) for moment in moments)})").scalar()
-    return (
-        uses.withColumn("totals", totals)
-        .selectExpr(*uses.columns, "totals.*")
-        .selectExpr(*uses.columns, *(_of_others(*moment) for moment in moments))
-        .where("books > 0")
-        .selectExpr(*uses.columns, "'catalog' AS kind", "int(round(years / books)) AS guess", "0 AS strength")
-    )
+def _catalog_clues(books: DataFrame, uses: DataFrame) -> DataFrame:
+    """The last resort: the mean year of all other books."""
+    sums = books.selectExpr(f"struct({', '.join(_sums_per_fold())})").scalar()
+    others = _other_books(uses.withColumn("sums", sums).select("*", "sums.*"), uses.columns)
+    return others.selectExpr(*uses.columns, "'catalog' AS kind", "mean AS guess", "0 AS strength")
+
+
+def _sums_per_fold() -> list[str]:
+    """Each moment as an array of its sums by fold. They are exact, so a year can be taken out without a trace."""
+
+    def fold_sum(term: str, fold: int) -> str:
+        return f"coalesce(sum(CAST({term} AS decimal(20, 0))) FILTER (WHERE fold = {fold}), 0)"
+
+    return [
+        f"array({', '.join(fold_sum(term, fold) for fold in range(FOLDS))}) AS {name}" for name, term in MOMENTS.items()
+    ]
+
+
+def _other_books(with_sums: DataFrame, kept: list[str]) -> DataFrame:
+    """The moments without the hidden fold and the book itself, and their `mean`, where any book is left."""
+
+    def remainder(name: str, term: str) -> str:
+        visible = " + ".join(f"IF(hidden = {fold}, 0, {name}[{fold}])" for fold in range(FOLDS))
+        return f"double({visible} - coalesce({term}, 0)) AS {name}"
+
+    others = with_sums.selectExpr(*kept, *(remainder(name, term) for name, term in MOMENTS.items()))
+    return others.where("books > 0").selectExpr("*", "int(round(years / books)) AS mean")
+
+
+def _clamped(year: str) -> str:
+    return f"int(CASE WHEN {year} < 1 THEN 1 WHEN {year} > {LAST_YEAR} THEN {LAST_YEAR} ELSE {year} END)"

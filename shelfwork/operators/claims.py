@@ -31,20 +31,22 @@ def admit_in_order(rows: DataFrame, chain_rows: int = CHAIN_ROWS) -> DataFrame:
     while True:
         winners = materialize(_earliest_in_turn(rows, chain_rows) if stalled else _unopposed(rows), "admitted")
         admitted.append(winners)
-        decided = lookup(_claims(rows), _claims(winners).select("key"), "key", how="semi")
+        decided = lookup(claims_of(rows), claims_of(winners).select("key"), "key", how="semi")
         rows, remaining = materialize_measured(rows.join(decided, "row_id", "anti"), "undecided")
         if not remaining:
             return stack(admitted)
+        # A parallel pass that leaves more than half of the rows undecided is followed by a sequential one.
         stalled = not stalled and undecided is not None and remaining > undecided // 2
         undecided = remaining
 
 
-def _claims(rows: DataFrame) -> DataFrame:
+def claims_of(rows: DataFrame) -> DataFrame:
+    """One row of `row_id` and `key` for each of a row's `keys`."""
     return rows.selectExpr("row_id", "explode(keys) AS key")
 
 
 def _unopposed(rows: DataFrame) -> DataFrame:
-    firsts = _claims(rows).groupBy("key").agg(F.expr("min(row_id) AS row_id"))
+    firsts = claims_of(rows).groupBy("key").agg(F.expr("min(row_id) AS row_id"))
     leads = firsts.groupBy("row_id").agg(F.expr("count(*) AS keys_led"))
     return rows.join(leads, "row_id").where("keys_led = size(keys)").drop("keys_led")
 

@@ -6,36 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.jobs import maintain
 from shelfwork.operators.counting import row_counts
-from shelfwork.plans import deletion, integrity
+from shelfwork.plans import audit, deletion, staging
 from shelfwork.schema import TABLES
 from shelfwork.sources.tables import only, open_tables, scratch_store
 
 
 def audit_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each table and kind of rule, the number of rows that break it."""
-    return integrity.audit_tables(open_tables(spark, data_dir))
+    return audit.audit_tables(open_tables(spark, data_dir))
+
+
+def list_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows that break a rule, by primary key, so that they can be repaired."""
+    return audit.list_violations(open_tables(spark, data_dir))
 
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offered rows that lack a key or another required value."""
-    return integrity.missing_required_values(open_tables(spark, data_dir)["staged_row"])
+    return staging.missing_required_values(open_tables(spark, data_dir)["staged_row"])
 
 
 def check_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offered rows with a year, edition number or download count out of range."""
-    return integrity.values_out_of_range(open_tables(spark, data_dir)["staged_row"])
+    return staging.values_out_of_range(open_tables(spark, data_dir)["staged_row"])
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offered rows whose keys clash with stored rows or with each other."""
     tables = open_tables(spark, data_dir)
-    return integrity.key_clashes(tables["staged_row"], tables)
+    return staging.key_clashes(tables["staged_row"], tables)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offered rows whose book, author or document is neither stored nor offered."""
     tables = open_tables(spark, data_dir)
-    return integrity.missing_parents(tables["staged_row"], tables)
+    return staging.missing_parents(tables["staged_row"], tables)
 
 
 def insert_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,26 +9,42 @@ def _same_key(key: Sequence[str]) -> str:
     return " AND ".join(f"other.{column} = checked.{column}" for column in key)
 
 
-def _failures(table: Table) -> dict[str, list[str]]:
+def _faults(table: Table) -> dict[str, dict[str, str]]:
+    """For each kind of rule, the columns that it covers and the condition under which they break it."""
     return {
-        "required": [f"{column} IS NULL" for column in table.required],
-        "range": [f"{column} < {least}" for column, least in table.minimums.items()],
-        "unique": [
-            f"(SELECT count(*) FROM {table.name} other WHERE {_same_key(key)}) > 1" for key in table.unique_keys
-        ],
-        "foreign_key": [
-            f"{column} IS NOT NULL AND {column} NOT IN (SELECT {column} FROM {parent})"
+        "required": {column: f"{column} IS NULL" for column in table.required},
+        "range": {column: f"{column} < {least}" for column, least in table.minimums.items()},
+        "unique": {
+            ",".join(key): f"(SELECT count(*) FROM {table.name} other WHERE {_same_key(key)}) > 1"
+            for key in table.unique_keys
+        },
+        "foreign_key": {
+            column: f"{column} IS NOT NULL AND {column} NOT IN (SELECT {column} FROM {parent})"
             for column, parent in table.foreign_keys.items()
-        ],
+        },
     }
 
 
+def _faulty_columns(faults: dict[str, str]) -> str:
+    names = (f"IF({condition}, '{name}', NULL)" for name, condition in faults.items())
+    return f"concat_ws(',', {', '.join(names)})"
+
+
 AUDIT_STORED_TABLES = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, '{rule}' AS rule, (SELECT count(*) FROM {name}) AS rows_checked,"
-    f" count(*) AS rows_failing FROM {name} checked WHERE {' OR '.join(conditions) or 'false'}"
+    f" count(*) AS rows_failing FROM {name} checked WHERE {' OR '.join(faults.values()) or 'false'}"
+    for name, table in TABLES.items()
+    for rule, faults in _faults(table).items()
+)
+
+_CHECKED_ROWS = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, concat_ws(',', {', '.join(table.primary_key)}) AS row_key,"
+    f" '{rule}' AS rule, {_faulty_columns(faults)} AS column_names FROM {name} checked"
     for name, table in TABLES.items()
-    for rule, conditions in _failures(table).items()
+    for rule, faults in _faults(table).items()
+    if faults
 )
+LIST_RULE_VIOLATIONS = f"SELECT *, count(*) AS num_rows FROM ({_CHECKED_ROWS}) WHERE column_names != '' GROUP BY ALL"
 
 CHECK_REQUIRED_COLUMNS = " UNION ALL ".join(
     f"SELECT row_id, table_name, '{column}' AS column_name"

@@ -135,9 +135,8 @@ class Database:
         documents = defaultdict(list)
         for doc_id, _, title, *_ in self.tables["archive_document"]:
             documents[title.lower()].append(doc_id)
-        matches = {
-            (book[0], max(ids)) for book in self.tables["book"] for text, ids in documents.items() if book[1].lower() in text
-        }
+        books = [(book_id, title.lower()) for book_id, title, *_ in self.tables["book"]]
+        matches = {(book_id, max(ids)) for text, ids in documents.items() for book_id, title in books if title in text}
         for pair in sorted(matches - {link[1:] for link in self.tables["book_archive_link"]}):
             self._add("book_archive_link", *pair)
 

@@ -79,7 +79,8 @@ def test_subjects_are_mostly_right_on_documents_not_trained_on(spark, medium_dir
         for record in json.loads(body).get("response", {}).get("docs", []):
             truths[record.get("identifier")].add(subject)
     documents = read(medium_dir, "archive_document")
-    verdicts = [predicted[row["doc_id"]] in truths[row["identifier"]] for row in documents if row["identifier"] in truths]
+    tested = [row for row in documents if row["identifier"] in truths]
+    verdicts = [predicted[row["doc_id"]] in truths[row["identifier"]] for row in tested]
     assert len(predicted) == len(documents) and all(predicted.values())
     assert store["evaluation"].first() == pytest.approx((len(verdicts), fmean(verdicts)))
     assert fmean(verdicts) >= 0.7
@@ -87,7 +88,8 @@ def test_subjects_are_mostly_right_on_documents_not_trained_on(spark, medium_dir
 
 def test_stored_documents_do_not_train_the_classifier(spark):
     documents = frame(spark, "archive_document", [(1, "stored", "Moss"), (2, "other", "Stars")])
-    examples = [("stored", "Moss", None, "botany"), ("x", "STARS", "", "astronomy"), *[("y", None, "sea", "travel")] * 2]
+    examples = [("stored", "Moss", None, "botany"), ("x", "STARS", "", "astronomy")]
+    examples += [("y", None, "sea", "travel")] * 2
     labelled = frame(spark, "identifier string, title string, subject string, label string", examples)
     assert dict(subjects.classify(labelled, documents).collect()) == {1: "travel", 2: "astronomy"}
     assert dict(subjects.classify(labelled.where("label = 'botany'"), documents).collect()) == {1: None, 2: None}
@@ -116,15 +118,16 @@ def test_year_estimates_are_mostly_close(spark, medium_dir, folder):
 
 @pytest.mark.parametrize(
     ("estimate", "table", "target"),
-    [(popularity.estimate_downloads, "archive_document", "downloads"), (years.estimate_years, "book", "first_publish_year")],
+    [
+        (popularity.estimate_downloads, "archive_document", "downloads"),
+        (years.estimate_years, "book", "first_publish_year"),
+    ],
 )
 def test_no_row_influences_its_own_estimate(spark, awkward_dir, estimate, table, target):
     db = dict(only(open_tables(spark, awkward_dir), *TABLES))
     own, *others = read(awkward_dir, table)
-    runs = [
-        {row[0]: row[2] for row in estimate(db | {table: frame(spark, table, [own | {target: value}, *others])}).collect()}
-        for value in (None, 2**31 - 1)
-    ]
+    variants = (frame(spark, table, [own | {target: value}, *others]) for value in (None, 2**31 - 1))
+    runs = [dict(estimate(db | {table: variant}).drop("is_missing").collect()) for variant in variants]
     own_id = own[TABLES[table].id_column]
     assert runs[0][own_id] == pytest.approx(runs[1][own_id], abs=1e-9)
     assert runs[0] != pytest.approx(runs[1], abs=1e-9)
@@ -153,7 +156,11 @@ def test_identities_merge_spellings_but_not_namesakes(spark, tmp_path):
         author=list(enumerate(names, 1)),
         book=[(n, f"Title {n}", None, f"K{n}", False) for n in (1, 2, 3, 4)],
         book_author=[(3, 5), (4, 7), (4, 1)],
-        archive_document=[(1, "a", "Notes", "King, Ada"), (2, "b", "Title 2", "Ben Lo"), (3, "c", "Title 4", "Ada King, Cy Oh")],
+        archive_document=[
+            (1, "a", "Notes", "King, Ada"),
+            (2, "b", "Title 2", "Ben Lo"),
+            (3, "c", "Title 4", "Ada King, Cy Oh"),
+        ],
         book_archive_link=[(1, 2, 2), (2, 4, 3)],
     )
     people = defaultdict(set)

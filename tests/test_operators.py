@@ -94,9 +94,8 @@ def test_ranges_cover_all_rows_in_order(spark, size, runs):
 def test_fan_out_equals_a_plain_join(cluster_like):
     left = [(key, n) for n, key in enumerate(["hot"] * 20 + ["cold", "unmatched", None])]
     right = [(key, n % 40) for n, key in enumerate(["hot"] * 50 + ["cold", None])]
-    joined = fan_out(
-        frame(cluster_like, "key string, a int", left), frame(cluster_like, "key string, b int", right), "key", slice_size=4
-    )
+    rows, members = frame(cluster_like, "key string, a int", left), frame(cluster_like, "key string, b int", right)
+    joined = fan_out(rows, members, "key", slice_size=4)
     assert bag(joined) == bag((key, a, b) for key, a in left for other, b in right if key and key == other)
 
 
@@ -131,9 +130,8 @@ def test_two_hops_count_each_target_once(spark, hub_degree, max_circles):
     reached = defaultdict(set)
     for src, via in first:
         reached[src] |= {dst for dst, other in second if other == via}
-    reach = two_hops(
-        frame(spark, "src bigint, via bigint", first), frame(spark, "dst bigint, via bigint", second), hub_degree, max_circles
-    )
+    edges = frame(spark, "src bigint, via bigint", first), frame(spark, "dst bigint, via bigint", second)
+    reach = two_hops(*edges, hub_degree, max_circles)
     totals = reach.totals(frame(spark, "dst bigint, bit bigint", [(dst, 2**dst) for dst in range(60)]))
     assert dict(totals.collect()) == {src: sum(2**dst for dst in targets) for src, targets in reached.items()}
 
@@ -148,7 +146,8 @@ def test_overlapping_hubs_are_not_expanded_into_pairs(spark):
 @pytest.mark.parametrize(("hub_degree", "iterations"), [(100, 7), (4, 3)])
 def test_pagerank_equals_the_pairwise_definition(spark, hub_degree, iterations):
     rows = overlapping_groups(3) + [(90, 50), (91, 51), (92, 51), (92, 51)]
-    scores = networks.pagerank(frame(spark, "node bigint, via bigint", rows), iterations, hub_degree=hub_degree).collect()
+    memberships = frame(spark, "node bigint, via bigint", rows)
+    scores = networks.pagerank(memberships, iterations, hub_degree=hub_degree).collect()
     assert {row.node: row.score for row in scores} == pytest.approx(one_by_one.pagerank(rows, iterations), rel=1e-12)
     assert all(row.degree == len(one_by_one.neighbours(rows)[row.node]) for row in scores)
 

@@ -6,6 +6,7 @@ import pytest
 import regex
 
 from shelfwork import open_store, open_tables
+from shelfwork.functions.text import tokenize
 from shelfwork.jobs import index
 from shelfwork.plans import search
 from tests.samples import TITLES
@@ -16,9 +17,11 @@ TEXTS = "doc_id bigint, title string, subject string"
 
 def test_tokens_agree_with_python_on_whole_texts(spark):
     titles = [*TITLES, "b a b " * 20_000 + "last"]
+    tokenized = [regex.findall(r"[\p{L}\p{N}]+", title.lower()) for title in titles]
+    assert [tokenize(title) for title in titles] == tokenized
     expected = [
         ("title", term, doc_id, tf, len(tokens))
-        for doc_id, tokens in enumerate(regex.findall(r"[\p{L}\p{N}]+", title.lower()) for title in titles)
+        for doc_id, tokens in enumerate(tokenized)
         for term, tf in Counter(tokens).items()
     ]
     assert bag(search.term_frequencies(frame(spark, TEXTS, enumerate(titles)))) == bag(expected)
