@@ -11,6 +11,7 @@ from pathlib import Path
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from shelfwork.jobs import index, load, maintain, migrate, reports
 from shelfwork.operators.counting import row_counts
@@ -182,22 +183,35 @@ def search(spark, text_index: str, words: str, limit: int = 10):
 
 
 @command
-def stream(spark, job: str, inbox: str, output: str, tables: str = "", every: str = ""):
-    """Run a streaming job: batches, documents, graph, or with --tables, daily-downloads or links."""
-    static = open_tables(spark, tables) if tables else {}
-    starters = {
-        "batches": lambda: streams.load_batches(spark, inbox, output, every),
-        "documents": lambda: streams.load_documents(spark, inbox, output, every),
-        "graph": lambda: streams.add_reports_to_graph(spark, inbox, output, every),
-        "daily-downloads": lambda: streams.total_daily_downloads(
-            spark, inbox, output, static["archive_document"], every
-        ),
-        "links": lambda: streams.link_documents(
-            spark, inbox, output, BookTitles(static["book"].select("book_id", "title")), every
-        ),
-    }
-    _choose(starters, job)().awaitTermination()
-    return _sizes(open_store(spark, output))
+def stream_database(spark, inbox: str, database: str, every: str = ""):
+    """Load batches as they arrive. Like all streams, it stops when caught up unless --every gives an interval."""
+    return _await(spark, streams.load_batches(spark, inbox, database, every), database)
+
+
+@command
+def stream_documents(spark, inbox: str, output: str, every: str = ""):
+    """Keep the first valid record of each archive identifier, in whatever order the batches arrive."""
+    return _await(spark, streams.load_documents(spark, inbox, output, every), output)
+
+
+@command
+def stream_daily_downloads(spark, inbox: str, tables: str, output: str, every: str = ""):
+    """Keep download totals by day and document language as reports arrive."""
+    documents = open_tables(spark, tables)["archive_document"]
+    return _await(spark, streams.total_daily_downloads(spark, inbox, output, documents, every), output)
+
+
+@command
+def stream_into_graph(spark, inbox: str, graph: str, every: str = ""):
+    """Add download reports to a stored graph as they arrive."""
+    return _await(spark, streams.add_reports_to_graph(spark, inbox, graph, every), graph)
+
+
+@command
+def stream_links(spark, inbox: str, tables: str, output: str, every: str = ""):
+    """Link documents to the books by title as they arrive."""
+    books = BookTitles(open_tables(spark, tables)["book"].select("book_id", "title"))
+    return _await(spark, streams.link_documents(spark, inbox, output, books, every), output)
 
 
 @command
@@ -210,13 +224,15 @@ def sql(spark, tables: str, statement: str, output: str = ""):
 @command
 def query(spark, name: str, tables: str, output: str = ""):
     """Run one of the ready-made queries."""
-    return _saved(_choose(all_queries(), name)(spark, tables), output)
+    queries = all_queries()
+    if name not in queries:
+        raise SystemExit(f"unknown query {name!r}; choose from: {', '.join(sorted(queries))}")
+    return _saved(queries[name](spark, tables), output)
 
 
-def _choose(choices: dict[str, Callable], name: str) -> Callable:
-    if name not in choices:
-        raise SystemExit(f"unknown name {name!r}; choose from: {', '.join(sorted(choices))}")
-    return choices[name]
+def _await(spark: SparkSession, stream: StreamingQuery, folder: str) -> DataFrame | None:
+    stream.awaitTermination()
+    return _sizes(open_store(spark, folder))
 
 
 def _read(spark: SparkSession, path: str, table: str) -> DataFrame:

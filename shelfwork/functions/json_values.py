@@ -21,6 +21,7 @@ def array_at(text: str, path: str) -> str:
     """The array under a dotted path, as `array<variant>`. Null if there is none or the JSON is incomplete.
 
     Each element becomes a variant of its own, so Spark's limit on a variant's size does not limit the text.
+    Completeness is tested as in `is_complete`, and `transform` only serves to parse the text just once.
     """
     *parents, name = path.split(".")
     fields = f"{name}: array<variant>"

@@ -9,18 +9,17 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Sequence
-from functools import cached_property, partial
-from threading import Lock
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from shelfwork.concurrency import in_parallel, once
 from shelfwork.operators.counting import counts_by_key
 from shelfwork.operators.ordering import highest, split_by_range
 from shelfwork.plans import loading, records
 from shelfwork.plans.records import ARCHIVE, CATALOG, Source
 from shelfwork.schema import TABLES, Tables
-from shelfwork.session import in_parallel
 from shelfwork.sources.scratch import materialize, materialize_measured, scratch_scope
 from shelfwork.sources.store import Snapshot, open_store, replace_store
 from shelfwork.sources.tables import empty_tables
@@ -39,7 +38,10 @@ LOG_COLUMNS = {
 
 
 class Load:
-    """What some batches add to a database. Each step runs once, when a table first needs it."""
+    """What some batches, each with its own `batch_id`, add to a database.
+
+    Each step runs once, when a table first needs it. Steps that do not depend on each other run side by side.
+    """
 
     def __init__(self, batches: DataFrame, database: Snapshot, credit_by_name: bool = False):
         self._spark = database.spark
@@ -47,76 +49,81 @@ class Load:
         self._database = database
         self._stored = database.seeded(empty_tables(self._spark))
         self._credit_by_name = credit_by_name
-        self._results: dict[str, DataFrame] = {}
-        self._locks: dict[str, Lock] = {}
+        self._parsed: list[DataFrame] = []
 
     def added(self, table: str) -> DataFrame:
         """A table's new rows, with the `batch_id` that adds each and the natural keys behind its ids."""
         steps = {
-            "archive_document": lambda: loading.new_rows(self.records(ARCHIVE), ARCHIVE, self._stored),
-            "book": lambda: loading.new_rows(self.records(CATALOG), CATALOG, self._stored),
-            "author": lambda: loading.new_authors(self.records(CATALOG), self._resolved(), self._stored),
+            "archive_document": self._documents,
+            "book": self._books,
+            "author": self._authors,
             "book_author": self._authorship,
-            "book_edition": lambda: loading.new_editions(self._resolved(), self._stored),
+            "book_edition": self._editions,
             "book_archive_link": self._links,
         }
-        return self._once(table, steps[table])
-
-    def records(self, source: Source) -> DataFrame:
-        """A source's checked records. Its JSON is parsed only here."""
-        return self._once(source.name, lambda: materialize(records.checked_records(self._batches, source), source.name))
-
-    def stage_tables(self, *names: str) -> Snapshot:
-        """Write the new rows of some tables, and quarantine what was refused on the way. Nothing is published."""
-        appends = self._appends(names)
-        # No log is kept here, so the same batches may come again.
-        return self._database.stage(append=appends | self._database.unseen(self._quarantine()))
+        return steps[table]()
 
     def stage(self) -> Snapshot:
         """Write the whole load, which readers will see once the result is published."""
-        appends = self._appends(list(LOG_COLUMNS)) | self._quarantine()
+        appends = self._new_rows(list(LOG_COLUMNS))
+        appends["quarantine"] = records.refused(*self._parsed)
         counted = {column: self.added(name) for name, column in LOG_COLUMNS.items()}
         appends["load_log"] = counts_by_key(self._batches.select("batch_id", "subject"), "batch_id", counted)
-        linked = {} if self._first_batch is None else {"linked_in_version": self._database.version + 1}
+        linked = {} if self._first_batch() is None else {"linked_in_version": self._database.version + 1}
         return self._stored.stage(append=appends, state=linked)
 
-    def _appends(self, names: Sequence[str]) -> dict[str, DataFrame]:
-        in_parallel(self._spark, *(partial(self.added, name) for name in names))
-        return {name: self.added(name).selectExpr(*TABLES[name].columns) for name in names}
+    def stage_tables(self, *names: str) -> Snapshot:
+        """Write the new rows of just some tables, and quarantine what was refused on the way."""
+        appends = self._new_rows(names)
+        # No log is kept here, so the same batches may come again.
+        appends |= self._database.unseen({"quarantine": records.refused(*self._parsed)})
+        return self._database.stage(append=appends)
+
+    def _new_rows(self, names: Sequence[str]) -> dict[str, DataFrame]:
+        added = in_parallel(self._spark, *(partial(self.added, name) for name in names))
+        return {name: rows.selectExpr(*TABLES[name].columns) for name, rows in zip(names, added)}
 
-    def _quarantine(self) -> dict[str, DataFrame]:
-        parsed = [self.records(source) for source in records.SOURCES if source.name in self._results]
-        return {"quarantine": records.refused(*parsed)}
+    @once
+    def _records(self, source: Source) -> DataFrame:
+        checked = materialize(records.checked_records(self._batches, source), source.name)
+        self._parsed.append(checked)
+        return checked
 
-    def _once(self, step: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        with self._locks.setdefault(step, Lock()):
-            if step not in self._results:
-                self._results[step] = compute()
-            return self._results[step]
+    @once
+    def _documents(self) -> DataFrame:
+        return loading.new_rows(self._records(ARCHIVE), ARCHIVE, self._stored)
 
+    @once
+    def _books(self) -> DataFrame:
+        return loading.new_rows(self._records(CATALOG), CATALOG, self._stored)
+
+    @once
     def _resolved(self) -> DataFrame:
-        def resolve() -> DataFrame:
-            catalog = self.records(CATALOG)
-            catalog = loading.credit_by_name(catalog) if self._credit_by_name else catalog
-            return materialize(loading.resolve_books(catalog, self.added("book"), self._stored), "resolved")
+        catalog = self._records(CATALOG)
+        if self._credit_by_name:
+            catalog = loading.credit_by_name(catalog)
+        return materialize(loading.resolve_books(catalog, self._books(), self._stored), "resolved")
 
-        return self._once("resolved", resolve)
+    @once
+    def _authors(self) -> DataFrame:
+        return loading.new_authors(self._records(CATALOG), self._resolved(), self._stored)
 
+    @once
     def _authorship(self) -> DataFrame:
-        return materialize(loading.new_authorship(self._resolved(), self.added("author"), self._stored), "authorship")
+        return materialize(loading.new_authorship(self._resolved(), self._authors(), self._stored), "authorship")
+
+    @once
+    def _editions(self) -> DataFrame:
+        return loading.new_editions(self._resolved(), self._stored)
 
-    @cached_property
+    @once
     def _first_batch(self) -> int | None:
         first = self._batches.select("batch_id").orderBy("batch_id").first()
-        return first and first.batch_id
+        return first.batch_id if first else None
 
+    @once
     def _links(self) -> DataFrame:
-        books, documents, first_batch = in_parallel(
-            self._spark,
-            partial(self.added, "book"),
-            partial(self.added, "archive_document"),
-            lambda: self._first_batch,
-        )
+        books, documents, first_batch = in_parallel(self._spark, self._books, self._documents, self._first_batch)
         if first_batch is None:
             # Linking follows a batch, so without any not even the stored rows are linked.
             return empty_tables(self._spark)["book_archive_link"].selectExpr("*", "0L AS batch_id")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwork.concurrency import in_parallel
 from shelfwork.jobs import index
 from shelfwork.jobs.load import load_database
 from shelfwork.jobs.migrate import build_graph
 from shelfwork.plans import catalog, graph_reports, search
 from shelfwork.plans.graph import Graph
 from shelfwork.schema import Tables
-from shelfwork.session import in_parallel
 from shelfwork.sources.store import Snapshot, open_store, replace_store
 
 # The labels and edge types that the graph reports read.

@@ -7,6 +7,7 @@ task sums its own documents' counts. Documents are never shuffled, and the model
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,7 +45,19 @@ class TopicModel:
         best = np.argsort(-telling, axis=0, kind="stable")[:DESCRIBING_TERMS]
         return [", ".join(self.vocabulary[term] for term in terms) for terms in best.T]
 
-    def scorer(self):
+    def merged(self, topics: int) -> TopicModel:
+        """The model after merging its two most alike topics until only `topics` are left."""
+        model = self
+        while model.counts.shape[1] > topics:
+            roots = np.sqrt(model.probabilities)
+            overlaps = np.triu(roots.T @ roots, 1)
+            kept, absorbed = np.unravel_index(overlaps.argmax(), overlaps.shape)
+            counts = model.counts.copy()
+            counts[:, kept] += counts[:, absorbed]
+            model = TopicModel(self.vocabulary, np.delete(counts, absorbed, axis=1))
+        return model
+
+    def scorer(self) -> Callable[[pa.ListArray], np.ndarray]:
         """A self-contained function from an Arrow column of term numbers to each row's topic probabilities."""
         weights = np.log(self.probabilities)
 
@@ -57,7 +70,7 @@ class TopicModel:
         return memberships
 
 
-def discover_topics(documents: DataFrame, topics: int = 16, iterations: int = 15, seed: int = 0) -> DataFrame:
+def discover_topics(documents: DataFrame, topics: int = 16, iterations: int = 12, seed: int = 0) -> DataFrame:
     """Each document's `topic_id`, its `probability`, and the `topic_terms` that describe it.
 
     All three are null for a document that has no term of the vocabulary.
@@ -66,8 +79,14 @@ def discover_topics(documents: DataFrame, topics: int = 16, iterations: int = 15
     # keeps those phrases out without a stop list for every language.
     vocabulary = _common_terms(documents, "subject") or _common_terms(documents, "title")
     encoded = materialize(_encode(spread(documents, "doc_id"), vocabulary), "term-numbers")
-    model = TopicModel(vocabulary, np.random.default_rng(seed).exponential(size=(len(vocabulary), topics)))
-    for _ in range(iterations if vocabulary else 0):
+    if not vocabulary:
+        return _assign(TopicModel([], np.zeros((0, topics))), encoded)
+
+    # From a random start, one topic often gets stuck on two themes. Starting with spare topics avoids that.
+    model = TopicModel(vocabulary, np.random.default_rng(seed).exponential(size=(len(vocabulary), 2 * topics)))
+    for done in range(iterations):
+        if done == iterations * 2 // 3:
+            model = model.merged(topics)
         model = _improve(model, encoded)
     return _assign(model, encoded)
 

@@ -73,8 +73,9 @@ class NeedleSet:
     def _match_shuffled(self, texts: DataFrame, widths: list[int]) -> DataFrame:
         needles, anchors = self._with_widths(widths)
         # Positions travel without their text, which would make the shuffle quadratic in its length.
+        # The hints keep Spark, which overlooks that exploding multiplies rows, from broadcasting them.
         hits = lookup(_positions(texts, widths).drop("text"), anchors.hint("merge"), "anchor")
-        hits = hits.where("size <= room").join(texts.hint("merge"), "text_id")
+        hits = texts.hint("merge").join(hits.where("size <= room"), "text_id")
         return lookup(_pieces(hits), needles, "needle", how="semi")
 
     def _with_widths(self, widths: list[int]) -> tuple[DataFrame, DataFrame]:

@@ -1,4 +1,4 @@
-"""Counting the rows of several tables in one Spark job."""
+"""Stacking tables, counting the rows of several in one Spark job, and turning counts back into rows."""
 
 from __future__ import annotations
 
@@ -51,3 +51,14 @@ def counts_by_key(keys: DataFrame, key: str, tables: Tables) -> DataFrame:
     tagged = stack(rows.selectExpr(key, f"'{name}' AS _table") for name, rows in tables.items())
     counts = tagged.groupBy(key).agg(*(F.expr(f"count_if(_table = '{name}') AS {name}") for name in tables))
     return keys.join(counts, key, "left").fillna(0, list(tables))
+
+
+def repeat_rows(rows: DataFrame, count: str, per_task: int = 100_000) -> DataFrame:
+    """Undo a grouped count: each row as often as its column `count` says. Many copies go to many tasks."""
+    columns = [column for column in rows.columns if column != count]
+    return (
+        rows.selectExpr("*", f"explode(sequence(0L, {count} - 1, {per_task}L)) AS _done")
+        .repartition(*columns, "_done")
+        .selectExpr(*columns, f"explode(sequence(1L, least({count} - _done, {per_task}L)))")
+        .select(columns)
+    )

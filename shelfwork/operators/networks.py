@@ -89,20 +89,24 @@ def _walk_tail(memberships: DataFrame, frontier: DataFrame) -> DataFrame:
 
     def walk(batches):
         vias, members, hops = defaultdict(list), defaultdict(list), {}
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            vias[row["node"]].append(row["via"])
-            members[row["via"]].append(row["node"])
-            if row["hops"] is not None:
-                hops[row["node"]] = row["hops"]
+        for batch in batches:
+            for node, via, distance in zip(*batch.to_pydict().values()):
+                vias[node].append(via)
+                members[via].append(node)
+                if distance is not None:
+                    hops[node] = distance
         queue, frontier_size = list(hops), len(hops)
         for node in queue:
-            for other in (other for via in vias[node] for other in members.pop(via, ()) if other not in hops):
-                hops[other] = hops[node] + 1
-                queue.append(other)
-        if beyond := queue[frontier_size:]:
-            yield pa.record_batch({"node": beyond, "hops": pa.array(map(hops.get, beyond), pa.int32())})
-
-    return lookup(memberships, frontier, "node", how="left").repartition(1).mapInArrow(walk, "node bigint, hops int")
+            for via in vias[node]:
+                unseen = {other for other in members.pop(via, ()) if other not in hops}
+                hops.update(dict.fromkeys(unseen, hops[node] + 1))
+                queue.extend(unseen)
+        beyond = queue[frontier_size:]
+        if beyond:
+            yield pa.record_batch({"node": beyond, "hops": pa.array([hops[node] for node in beyond], pa.int32())})
+
+    tail = lookup(memberships, frontier, "node", how="left").select("node", "via", "hops")
+    return tail.repartition(1).mapInArrow(walk, "node bigint, hops int")
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# About a quarter of a second's parsing or tokenizing, in compressed bytes. Less is not worth a task.
+BYTES_PER_TASK = 256 << 10
+# Spark's smallest file split.
+BYTES_PER_SPLIT = 4 << 20
 
-def spread(rows: DataFrame, *keys: str, scan: DataFrame | None = None) -> DataFrame:
-    """Share `rows` out over all cores if their file `scan`, by default `rows` itself, has fewer splits.
 
-    Spark sizes splits by bytes alone. Large inputs have plenty of them and are never shuffled here.
+def spread(rows: DataFrame, *keys: str, source: DataFrame | None = None) -> DataFrame:
+    """Share `rows` out over more cores than the files of `source`, by default their own, would keep busy.
+
+    A large input has plenty of splits, and is never shuffled here.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows.repartition(cores, *keys) if splits < cores else rows
+    plan = (rows if source is None else source)._jdf.queryExecution().optimizedPlan()
+    size = int(plan.stats().sizeInBytes())
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // BYTES_PER_TASK)
+    return rows.repartition(tasks, *keys) if tasks > 1 + size // BYTES_PER_SPLIT else rows

@@ -64,7 +64,8 @@ def _with_key_holders(rows: DataFrame, table: Table) -> tuple[DataFrame, dict[st
         return holders.dropna(), {",".join(table.primary_key): "copies > 1"}
     faults = {}
     for key in table.unique_keys:
-        flag = faults[",".join(key)] = f"{key[0]}_is_shared"
+        flag = f"{key[0]}_is_shared"
+        faults[",".join(key)] = flag
         shared = rows.groupBy(*key).agg(F.expr(f"count(*) > 1 AS {flag}")).where(flag)
         holders = lookup(holders, shared, *key, how="left")
     return holders, faults
@@ -74,7 +75,7 @@ def _with_parents(rows: DataFrame, table: Table, db: Tables) -> tuple[DataFrame,
     """The rows, and for each foreign key the condition that its parent is missing."""
     faults = {}
     for column, parent in table.foreign_keys.items():
-        parents = db[parent].selectExpr(column, f"true AS has_{parent}").distinct()
-        rows = lookup(rows, parents, column, how="left")
-        faults[column] = f"({column} IS NOT NULL AND has_{parent} IS NULL)"
+        faults[column] = f"lacks_{parent}"
+        missing = db[table.name].select(column).distinct().join(db[parent], column, "anti")
+        rows = lookup(rows, missing.selectExpr(column, f"true AS {faults[column]}"), column, how="left")
     return rows, faults

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.operators.counting import stack
+from shelfwork.operators.counting import repeat_rows, stack
 from shelfwork.operators.division import count_missing, divide
 from shelfwork.operators.joins import lookup
 from shelfwork.schema import TABLES, Tables
@@ -92,12 +92,18 @@ def titles_except(db: Tables) -> DataFrame:
 
 def titles_exists(db: Tables) -> DataFrame:
     """The title of each book whose title is in the archive. Unlike the intersection, it keeps repeats."""
-    return lookup(db["book"].select("title"), _titles(db["archive_document"]), "title", how="semi")
+    return _book_titles(db, "semi")
 
 
 def titles_not_exists(db: Tables) -> DataFrame:
     """The title of each book whose title is not in the archive. Unlike the difference, it keeps repeats."""
-    return lookup(db["book"].select("title"), _titles(db["archive_document"]), "title", how="anti")
+    return _book_titles(db, "anti")
+
+
+def _book_titles(db: Tables, how: str) -> DataFrame:
+    """A title is looked up once, however many books have it, and only then repeated for each of them."""
+    counted = db["book"].groupBy("title").agg(F.expr("count(*) AS books"))
+    return repeat_rows(counted.join(_titles(db["archive_document"]), "title", how), "books")
 
 
 def _titles(rows: DataFrame) -> DataFrame:

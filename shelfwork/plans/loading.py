@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwork.concurrency import in_parallel
 from shelfwork.operators.counting import stack
 from shelfwork.operators.joins import lookup, narrowed
 from shelfwork.operators.ordering import first_per_key, highest, number_rows, with_next
@@ -18,7 +19,6 @@ from shelfwork.operators.upsert import rows_to_insert
 from shelfwork.plans.linking import BookTitles, lowercased, stored_pairs
 from shelfwork.plans.records import ARRIVAL, Source
 from shelfwork.schema import Tables
-from shelfwork.session import in_parallel
 from shelfwork.sources.scratch import materialize
 
 

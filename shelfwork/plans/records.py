@@ -35,7 +35,7 @@ class Field:
     if_missing: str = "NULL"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Source:
     """One of the two search services, and the table that its records fill."""
 
@@ -112,7 +112,7 @@ def typed_records(batches: DataFrame, source: Source) -> DataFrame:
     """The raw records with a column per field, null where it is ill-typed, and a flag per field for that."""
     place = ("source", "batch_id", "body_status", "pos", "record")
     fields = source.fields
-    values = spread(raw_records(batches, source), *ARRIVAL, scan=batches).selectExpr(
+    values = spread(raw_records(batches, source), *ARRIVAL, source=batches).selectExpr(
         *place,
         *(f"{json_values.type_of('record', name)} AS {name}_type" for name in fields),
         *(f"{field.read('record', name)} AS {name}" for name, field in fields.items()),

@@ -1,17 +1,11 @@
-"""Session set-up, and running independent Spark actions side by side."""
+"""Session set-up."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
-from typing import TypeVar
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
-
 # What the jobs are designed for. All of these can be set on a running session.
 JOB_SETTINGS = {
     # Split the partition of a hot join key, also where that costs a later step another shuffle.
@@ -23,10 +17,6 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # A JSON object that repeats a key keeps the last value instead of spoiling its whole response.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # A stream remembers every report id that it has seen, which is too much for the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 # Defaults for sessions that this package starts itself.
@@ -38,8 +28,6 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-MAX_CONCURRENT_ACTIONS = 8
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to `spark-submit` applies."""
@@ -55,17 +43,3 @@ def prepare_session(spark: SparkSession) -> SparkSession:
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
-
-
-def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Run independent actions at once, so that one's last tasks do not leave the cluster idle.
-
-    The actions inherit the caller's job group. If one fails, its error is raised once all have ended.
-    """
-    if len(actions) < 2:
-        return [action() for action in actions]
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions
-        ]
-    return [future.result() for future in futures]

@@ -18,8 +18,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwork.concurrency import in_parallel
 from shelfwork.schema import Tables
-from shelfwork.session import in_parallel
 from shelfwork.sources.files import TemporaryFolder
 
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwork.jobs.load import Load, pending_batches
-from shelfwork.operators.joins import lookup
+from shelfwork.operators.joins import narrowed
 from shelfwork.plans import downloads, records
 from shelfwork.plans.graph import graph_of
 from shelfwork.plans.linking import BookTitles, lowercased
@@ -63,13 +63,13 @@ def total_daily_downloads(
     """Keep `daily_downloads`, the totals by day and document language. Each `stat_id` counts once."""
 
     def apply(store: Snapshot, reports: DataFrame) -> Snapshot:
+        reports = _first_arrivals(reports, store, "seen_report", "stat_id")
         totals = downloads.daily_totals(reports, documents)
         if "daily_downloads" in store:
             totals = downloads.add_daily_totals(totals.unionByName(store["daily_downloads"]))
-        return store.stage(replace={"daily_downloads": totals})
+        return store.stage(replace={"daily_downloads": totals}, append={"seen_report": reports.select("stat_id")})
 
-    first_copies = read_inbox(spark, inbox, "archive_stats").dropDuplicates(["stat_id"])
-    return start_stream(first_copies, folder, "total_daily_downloads", apply, every)
+    return start_stream(read_inbox(spark, inbox, "archive_stats"), folder, "total_daily_downloads", apply, every)
 
 
 def add_reports_to_graph(spark: SparkSession, inbox: str, folder: str, every: str | None = None) -> StreamingQuery:
@@ -77,8 +77,8 @@ def add_reports_to_graph(spark: SparkSession, inbox: str, folder: str, every: st
 
     def apply(graph: Snapshot, reports: DataFrame) -> Snapshot:
         # Reports with the same id are copies, so upserting one that is stored would change nothing.
-        unseen = _not_stored(reports, graph, "ArchiveStats", "stat_id")
-        additions = graph_of({"archive_stats": unseen, "archive_document": graph["ArchiveDocument"]})
+        reports = _first_arrivals(reports, graph, "ArchiveStats", "stat_id")
+        additions = graph_of({"archive_stats": reports, "archive_document": graph["ArchiveDocument"]})
         return graph.stage(append=only(additions, "ArchiveStats", "HAS_STATS"))
 
     return start_stream(read_inbox(spark, inbox, "archive_stats"), folder, "add_reports_to_graph", apply, every)
@@ -90,18 +90,22 @@ def link_documents(
     """Append to `link` every book that a new document's title contains, and its id to `seen_document`."""
 
     def apply(store: Snapshot, documents: DataFrame) -> Snapshot:
-        unseen = _not_stored(lowercased(documents, "doc_id"), store, "seen_document", "doc_id")
-        unseen = unseen.dropDuplicates(["doc_id"])
-        links = books.match(unseen).select("book_id", "doc_id")
-        return store.stage(append={"link": links, "seen_document": unseen.select("doc_id")})
+        documents = _first_arrivals(lowercased(documents, "doc_id"), store, "seen_document", "doc_id")
+        links = books.match(documents).select("book_id", "doc_id")
+        return store.stage(append={"link": links, "seen_document": documents.select("doc_id")})
 
     return start_stream(read_inbox(spark, inbox, "archive_document"), folder, "link_documents", apply, every)
 
 
-def _not_stored(delivery: DataFrame, store: Snapshot, table: str, id_column: str) -> DataFrame:
-    """The rows whose id the table lacks. Stored data outside the delivery's range of ids is skipped."""
+def _first_arrivals(delivery: DataFrame, store: Snapshot, table: str, id_column: str) -> DataFrame:
+    """One row for each id that `table` lacks. Only the ids within the delivery's range are read from it.
+
+    Streaming state could do this too. But without a watermark it would grow forever on the executors, and
+    it sends all copies of an id to one task, where a batch query drops them before the shuffle.
+    """
+    distinct = delivery.dropDuplicates([id_column])
     if table not in store:
-        return delivery
+        return distinct
     low, high = delivery.selectExpr(f"min({id_column})", f"max({id_column})").first()
-    stored = store[table].select(id_column).where(F.col(id_column).between(low, high))
-    return lookup(delivery, stored, id_column, how="anti")
+    in_range = store[table].select(id_column).where(F.col(id_column).between(low, high))
+    return distinct.join(narrowed(in_range, delivery, id_column), id_column, "anti")

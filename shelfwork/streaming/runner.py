@@ -38,17 +38,16 @@ def start_stream(
 
     def commit(delivery: DataFrame, epoch: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        store = open_store(spark, folder)
+        last = store.state.get(progress_key, {"query": query_id, "epoch": -1})
+        if last["query"] != query_id:
+            raise RuntimeError(f"{folder} was filled from a checkpoint of {name} that no longer exists")
+        if epoch <= last["epoch"]:
+            return
         with scratch_scope(spark):
-            # This also runs for a repeated micro-batch, as stateful operators must see all of it.
-            # The stream's own session has adaptive execution off, so the rows move to the caller's.
-            delivery = materialize(delivery, "delivery", spark)
-            store = open_store(spark, folder)
-            last = store.state.get(progress_key, {"query": query_id, "epoch": -1})
-            if last["query"] != query_id:
-                raise RuntimeError(f"{folder} was filled from a checkpoint of {name} that no longer exists")
-            if epoch > last["epoch"]:
-                changed = apply(store, delivery).compacted(folds)
-                changed.stage(state={progress_key: {"query": query_id, "epoch": epoch}}).publish()
+            # The jobs read a delivery several times, and need the caller's session with its adaptive execution.
+            changed = apply(store, materialize(delivery, "delivery", spark)).compacted(folds)
+            changed.stage(state={progress_key: {"query": query_id, "epoch": epoch}}).publish()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(commit).trigger(**trigger)

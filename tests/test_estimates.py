@@ -68,16 +68,22 @@ def test_similar_titles_all_qualify_and_few_are_missed(spark, data, awkward_dir,
     assert len(found) == len(set(found)) >= math.floor(0.95 * len(expected))
 
 
+def harvested_subjects(data_dir):
+    """For each identifier, the subjects of the batches that hold it."""
+    _, bodies = run_sql(data_dir, "SELECT subject, archive_body FROM harvest_batch WHERE json_valid(archive_body)")
+    found = defaultdict(set)
+    for subject, body in bodies:
+        for record in json.loads(body).get("response", {}).get("docs", []):
+            found[record.get("identifier")].add(subject)
+    return found
+
+
 def test_subjects_are_mostly_right_on_documents_not_trained_on(spark, medium_dir, folder):
     db = open_tables(spark, medium_dir)
     store = learn.classify_subjects(db["harvest_batch"], db["archive_document"], folder)
     predicted = dict(store["estimates"].collect())
 
-    _, bodies = run_sql(medium_dir, "SELECT subject, archive_body FROM harvest_batch WHERE json_valid(archive_body)")
-    truths = defaultdict(set)
-    for subject, body in bodies:
-        for record in json.loads(body).get("response", {}).get("docs", []):
-            truths[record.get("identifier")].add(subject)
+    truths = harvested_subjects(medium_dir)
     documents = read(medium_dir, "archive_document")
     tested = [row for row in documents if row["identifier"] in truths]
     verdicts = [predicted[row["doc_id"]] in truths[row["identifier"]] for row in tested]
@@ -145,6 +151,16 @@ def test_topics_recover_planted_themes(spark):
     assert all(sorted(row.topic_terms.split(", ")) == themes[row.doc_id % 3] for row in found)
 
 
+def test_topics_mostly_agree_with_the_search_subjects(spark, medium_dir):
+    truths = harvested_subjects(medium_dir)
+    subjects_of = {row["doc_id"]: truths[row["identifier"]] for row in read(medium_dir, "archive_document")}
+    votes = defaultdict(Counter)
+    for row in learning.discover_document_topics(spark, medium_dir).collect():
+        votes[row.topic_id].update(subjects_of[row.doc_id])
+    agreeing = sum(max(counts.values(), default=0) for counts in votes.values())
+    assert agreeing >= 0.7 * sum(map(bool, subjects_of.values()))
+
+
 def test_identities_merge_spellings_but_not_namesakes(spark, tmp_path):
     credits = [("K1", "AU1K", "Ada King"), ("K2", "AU2K", "Ben Lo"), ("K3", "AU3K", "Ben Lo"), ("K1", "AU1K", "AU1K")]
     names = ["Ada King", "ADA KING ", "AU1K", "AU2K", "Ben Lo", "Ben Lo", "AU4K", "AU5K", "?"]

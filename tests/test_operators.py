@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from shelfwork.operators import networks
 from shelfwork.operators.claims import admit_in_order
 from shelfwork.operators.containment import NeedleSet
+from shelfwork.operators.counting import repeat_rows
 from shelfwork.operators.division import count_missing, divide
 from shelfwork.operators.joins import fan_out
 from shelfwork.operators.ordering import first_per_key, number_rows, split_by_range, with_next
@@ -99,6 +100,12 @@ def test_fan_out_equals_a_plain_join(cluster_like):
     assert bag(joined) == bag((key, a, b) for key, a in left for other, b in right if key and key == other)
 
 
+def test_repeating_rows_undoes_a_count(spark):
+    counts = {"a": 1, "b": 4, "c": 9, None: 2}
+    repeated = repeat_rows(frame(spark, "name string, copies bigint", counts.items()), "copies", per_task=4)
+    assert bag(repeated) == {(name,): copies for name, copies in counts.items()}
+
+
 def test_upsert_overwrites_with_null_and_keeps_the_rest(spark):
     stored = frame(spark, "id int, value string", [(1, "x"), (2, None), (3, ""), (4, "old")])
     incoming = frame(spark, "id int, value string", [(1, None), (2, None), (3, None), (5, None)])
