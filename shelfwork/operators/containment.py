@@ -26,6 +26,8 @@ ANCHOR_WIDTHS = (0, 1, 3, 6, 12)
 BROADCAST_BYTES = 64 << 20
 # What a needle costs in the two broadcast tables besides its own bytes.
 ROW_OVERHEAD = 64
+# For the other needles, a filter of at most this many 64-bit words is broadcast.
+SCREEN_WORDS = 1 << 21
 
 
 class NeedleSet:
@@ -73,8 +75,9 @@ class NeedleSet:
     def _match_shuffled(self, texts: DataFrame, widths: list[int]) -> DataFrame:
         needles, anchors = self._with_widths(widths)
         # Positions travel without their text, which would make the shuffle quadratic in its length.
-        # The hints keep Spark, which overlooks that exploding multiplies rows, from broadcasting them.
-        hits = lookup(_positions(texts, widths).drop("text"), anchors.hint("merge"), "anchor")
+        positions = _screened(_positions(texts, widths).drop("text"), anchors)
+        # The hints keep Spark, which overlooks that exploding multiplies rows, from broadcasting positions.
+        hits = lookup(positions, anchors.hint("merge"), "anchor")
         hits = texts.hint("merge").join(hits.where("size <= room"), "text_id")
         return lookup(_pieces(hits), needles, "needle", how="semi")
 
@@ -100,5 +103,13 @@ def _positions(texts: DataFrame, widths: list[int]) -> DataFrame:
     )
 
 
+def _screened(positions: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Drop most positions that start no anchor before they are shuffled, using a Bloom filter of fixed size."""
+    word, bit = f"anchor & {SCREEN_WORDS - 1} AS word", "shiftleft(1L, int(anchor >>> 58))"
+    screen = anchors.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bit}) AS bits"))
+    marked = positions.selectExpr("*", word).join(F.broadcast(screen), "word")
+    return marked.where(f"bits & {bit} != 0").drop("word", "bits")
+
+
 def _pieces(hits: DataFrame) -> DataFrame:
     return hits.selectExpr("substring(text, start, size) AS needle", "text_id")

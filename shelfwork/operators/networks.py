@@ -35,24 +35,21 @@ def pagerank(
     # Every node reaches itself once. A negative edge cancels that, and hands the node its own degree.
     nodes = memberships.select("node").distinct()
     self_edges = nodes.selectExpr("node AS src", "node AS dst", "-1 AS sign")
-    edges = materialize(reach.direct.selectExpr("src", "dst", "1 AS sign").unionByName(self_edges), "edges")
+    edges = materialize(stack([reach.targets.selectExpr("*", "1 AS sign"), self_edges]), "edges")
 
     def gather(shares: DataFrame) -> DataFrame:
-        direct = lookup(edges, shares, "dst").selectExpr(
-            "src", "sign * share AS share", "IF(sign < 0, degree, NULL) AS degree"
+        messages = lookup(edges, shares, "dst").selectExpr(
+            "src", "circle", "sign * share AS received", "IF(sign < 0, degree, 0) AS degree"
         )
-        received = stack([direct, *reach.circle_sums(shares.drop("degree"))]).groupBy("src")
-        return received.agg(F.expr("sum(share) AS received"), F.expr("max(degree) AS degree"))
+        return reach.add_up(messages)
 
-    degrees = gather(nodes.selectExpr("node AS dst", "1L AS share", "0L AS degree")).where("received > 0")
-    scores = degrees.selectExpr("src AS node", "received AS degree", "1.0D AS score")
-    # With circles an iteration reads the scores twice, so a longer plan would double at every step.
-    stride = STRIDE if reach.circle_sources is None else 1
+    degrees = reach.add_up(edges.selectExpr("src", "circle", "sign AS degree")).where("degree > 0")
+    scores = degrees.selectExpr("src AS node", "degree", "1.0D AS score")
     for done in range(iterations):
-        if done % stride == 0:
+        if done % STRIDE == 0:
             scores = materialize(scores, "scores")
         scores = gather(scores.selectExpr("node AS dst", "score / degree AS share", "degree")).selectExpr(
-            "src AS node", "degree", f"CAST(1 - {damping} AS double) + {damping}D * received AS score"
+            "src AS node", "degree", f"double(1 - {damping}) + {damping}D * received AS score"
         )
     return scores
 

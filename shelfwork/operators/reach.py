@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.operators.counting import stack
@@ -30,24 +30,26 @@ MAX_CIRCLES = 64
 
 @dataclass(frozen=True)
 class Reach:
-    """Who reaches what. Each pair is either in `direct` or in exactly one circle of its source."""
+    """Who reaches what. A source reaches each of its targets either directly or through one of its circles."""
 
-    direct: DataFrame
-    # (src, circle) and (circle, dst); None if there are no hubs.
-    circle_sources: DataFrame | None = None
-    circle_targets: DataFrame | None = None
-
-    def circle_sums(self, values: DataFrame) -> list[DataFrame]:
-        """For each source, a row per circle with the sums of `values`; no table if there are no hubs."""
-        if self.circle_sources is None:
-            return []
-        sums = lookup(self.circle_targets, values, "dst").groupBy("circle").agg(*_sums(values))
-        return [lookup(self.circle_sources, sums, "circle").drop("circle")]
+    # `dst`, with either the `src` that reaches it directly or the `circle` that it belongs to.
+    targets: DataFrame
+    # Each `src` with each of its circles, and once with a null `circle`. None if there are no hubs.
+    sources: DataFrame | None = None
 
     def totals(self, values: DataFrame) -> DataFrame:
         """For each `src`, the sums of the columns of `values`, which has one row per `dst`."""
-        parts = [lookup(self.direct, values, "dst").drop("dst"), *self.circle_sums(values)]
-        return stack(parts).groupBy("src").agg(*_sums(values))
+        return self.add_up(lookup(self.targets, values, "dst").drop("dst"))
+
+    def add_up(self, rows: DataFrame) -> DataFrame:
+        """For each `src`, the sums over the rows that, like `targets`, are addressed to it or its circles."""
+        columns = [column for column in rows.columns if column not in ("src", "circle")]
+        sums = [F.expr(f"sum({column}) AS {column}") for column in columns]
+        if self.sources is not None:
+            address = F.expr("struct(IF(circle IS NULL, src, NULL) AS src, circle) AS address")
+            subtotals = rows.groupBy("src", "circle").agg(*sums).select(address, *columns)
+            rows = lookup(self.sources.select("src", address), subtotals, "address")
+        return rows.groupBy("src").agg(*sums)
 
 
 def two_hops(
@@ -62,8 +64,9 @@ def two_hops(
         "hubs",
     )
     if not num_hubs:
-        return Reach(_expand(first, second))
+        return Reach(_expand(first, second).selectExpr("*", "binary(NULL) AS circle"))
 
+    # One row per source and hub. Its `path` is the set of that hub and the source's larger ones.
     so_far = "OVER (PARTITION BY src ORDER BY rank)"
     steps = materialize(
         top_per_group(lookup(first, hubs, "via"), "src", [F.desc("targets"), "via"], max_circles)
@@ -79,7 +82,8 @@ def two_hops(
     pairs = _expand(first.join(steps, ["src", "via"], "anti"), second)
     whole_paths = steps.groupBy("src").agg(F.expr("max_by(path, rank) AS covering"))
     direct = _uncovered(lookup(pairs, whole_paths, "src", how="left"), "src", hub_edges)
-    return Reach(direct, steps.select("src", "circle"), materialize(circle_targets, "circles"))
+    sources = stack([steps.select("src", "circle"), first.select("src").distinct()])
+    return Reach(stack([direct, circle_targets]), materialize(sources, "sources"))
 
 
 def _expand(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -91,7 +95,3 @@ def _uncovered(candidates: DataFrame, owner: str, hub_edges: DataFrame) -> DataF
     checks = candidates.selectExpr(owner, "dst", "explode(covering) AS via")
     covered = lookup(checks, hub_edges, "via", "dst", how="semi")
     return candidates.select(owner, "dst").join(covered, [owner, "dst"], "anti")
-
-
-def _sums(values: DataFrame) -> list[Column]:
-    return [F.expr(f"sum({column}) AS {column}") for column in values.columns if column != "dst"]

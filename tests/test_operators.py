@@ -147,7 +147,7 @@ def test_overlapping_hubs_are_not_expanded_into_pairs(spark):
     size = 30_000
     edges = spark.range(size).selectExpr("id", "explode(array(2L, 3L, 5L, 7L)) AS via").where("id % via > 0")
     reach = two_hops(edges.withColumnRenamed("id", "src"), edges.withColumnRenamed("id", "dst"))
-    assert reach.direct.count() + reach.circle_sources.count() + reach.circle_targets.count() < 10 * size
+    assert reach.sources.count() + reach.targets.count() < 10 * size
 
 
 @pytest.mark.parametrize(("hub_degree", "iterations"), [(100, 7), (4, 3)])
