@@ -260,6 +260,9 @@ def build_parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in COMMANDS.items():
         subparser = subparsers.add_parser(name, help=function.__doc__, description=function.__doc__)
+        if function is query:
+            subparser.formatter_class = argparse.RawDescriptionHelpFormatter
+            subparser.epilog = "\n".join(f"{name:30}{call.__doc__}" for name, call in all_queries().items())
         _, *parameters = inspect.signature(function).parameters.values()
         for parameter in parameters:
             flag = "--" + parameter.name.replace("_", "-")

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.operators.counting import counts_by_key, stack
-from shelfwork.operators.joins import lookup
+from shelfwork.operators.joins import lookup, narrowed
 from shelfwork.schema import TABLES, Table, Tables
 
 
 def requested_ids(requests: DataFrame, db: Tables, table: Table) -> DataFrame:
     """The ids of `table` that some request names. An unknown id must not take dangling rows along."""
-    named = requests.select(table.id_column).distinct()
-    return db[table.name].select(table.id_column).join(named, table.id_column, "semi")
+    return narrowed(db[table.name].select(table.id_column), requests, table.id_column)
 
 
 def cascade(db: Tables, doomed: Tables) -> dict[str, DataFrame]:
@@ -37,7 +36,8 @@ def cascade(db: Tables, doomed: Tables) -> dict[str, DataFrame]:
 def named_books(requests: DataFrame, db: Tables) -> DataFrame:
     """Each request's distinct books, with whether the book `is_stored` and, if so, `is_linked`."""
     named = requests.where("book_id IS NOT NULL").select("request_id", "book_id").distinct()
-    linked = db["book_archive_link"].selectExpr("book_id", "true AS is_linked").distinct()
+    links = narrowed(db["book_archive_link"], requests, "book_id")
+    linked = links.selectExpr("book_id", "true AS is_linked").distinct()
     books = requested_ids(requests, db, TABLES["book"]).selectExpr("book_id", "true AS is_stored")
     return lookup(named, books.join(linked, "book_id", "left"), "book_id", how="left").fillna(False)
 
@@ -56,7 +56,10 @@ def deleted_books(named: DataFrame) -> DataFrame:
 
 def request_outcomes(named: DataFrame, deleted: DataFrame, db: Tables) -> DataFrame:
     """For each request, whether it is 'done' or 'refused', and the rows that it removes."""
-    dependants = {"editions": db["book_edition"], "authorship": db["book_author"]}
+    dependants = {
+        "editions": narrowed(db["book_edition"], deleted, "book_id"),
+        "authorship": narrowed(db["book_author"], deleted, "book_id"),
+    }
     events = stack([named.select("request_id", "is_linked"), counts_by_key(deleted, "book_id", dependants)])
     return events.groupBy("request_id").agg(
         F.expr("IF(bool_or(is_linked), 'refused', 'done') AS status"),

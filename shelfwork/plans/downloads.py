@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.operators.joins import lookup
+from shelfwork.operators.joins import lookup, narrowed
 from shelfwork.schema import ARCHIVE_STATS, Tables
 
 # A sketch has 2^15 registers, for a standard error of 0.6%.
@@ -22,7 +22,7 @@ def check_reports(reports: DataFrame, db: Tables) -> DataFrame:
     """
     values = [F.expr(f"first({column}) AS {column}") for column in ARCHIVE_STATS.columns if column != "stat_id"]
     complete = " AND ".join(f"{column} IS NOT NULL" for column in ARCHIVE_STATS.required)
-    stored = db["archive_stats"].selectExpr("stat_id", "true AS is_stored").distinct()
+    stored = narrowed(db["archive_stats"], reports, "stat_id").selectExpr("stat_id", "true AS is_stored").distinct()
     distinct = (
         reports.where(complete)
         .groupBy("stat_id")
@@ -56,10 +56,10 @@ def outcomes_by_month(checked: DataFrame) -> DataFrame:
 
 def daily_totals(reports: DataFrame, documents: DataFrame) -> DataFrame:
     """Reports on known documents, and their downloads, by day and document language."""
-    with_language = lookup(reports, documents.select("doc_id", "language"), "doc_id")
-    return add_daily_totals(
-        with_language.selectExpr("last_access_date", "language", "1 AS num_reports", "daily_downloads AS downloads")
+    per_document = reports.groupBy("doc_id", "last_access_date").agg(
+        F.expr("count(*) AS num_reports"), F.expr("sum(daily_downloads) AS downloads")
     )
+    return add_daily_totals(lookup(per_document, documents.select("doc_id", "language"), "doc_id"))
 
 
 def add_daily_totals(totals: DataFrame) -> DataFrame:

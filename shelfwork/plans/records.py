@@ -110,15 +110,15 @@ def raw_records(batches: DataFrame, source: Source) -> DataFrame:
 
 def typed_records(batches: DataFrame, source: Source) -> DataFrame:
     """The raw records with a column per field, null where it is ill-typed, and a flag per field for that."""
-    place = ("source", "batch_id", "body_status", "pos", "record")
+    raw_columns = ("source", "batch_id", "body_status", "pos", "record")
     fields = source.fields
     values = spread(raw_records(batches, source), *ARRIVAL, source=batches).selectExpr(
-        *place,
+        *raw_columns,
         *(f"{json_values.type_of('record', name)} AS {name}_type" for name in fields),
         *(f"{field.read('record', name)} AS {name}" for name, field in fields.items()),
     )
     return values.selectExpr(
-        *place,
+        *raw_columns,
         *(
             f"IF({name}_type IS NULL, {field.if_missing}, {field.finish.format(name)}) AS {name}"
             for name, field in fields.items()
@@ -227,14 +227,10 @@ def field_profile(batches: DataFrame) -> DataFrame:
 
 def author_credits(catalog_records: DataFrame) -> DataFrame:
     """Each author key beside the name in the same place, from records whose two lists are equally long."""
-    return (
-        catalog_records.selectExpr(
-            *ARRIVAL,
-            "nullif(cover_edition_key, '') AS cover_edition_key",
-            "posexplode(IF(size(author_key) = size(author_name), arrays_zip(author_key, author_name), NULL))"
-            " AS (place, credit)",
-        )
-    ).select(*ARRIVAL, "place", "cover_edition_key", "credit.*")
+    credits = "IF(size(author_key) = size(author_name), arrays_zip(author_key, author_name), NULL)"
+    return catalog_records.selectExpr("*", f"posexplode({credits}) AS (place, credit)").selectExpr(
+        *ARRIVAL, "place", "nullif(cover_edition_key, '') AS cover_edition_key", "credit.*"
+    )
 
 
 def names_by_author_key(credits: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     """Compute `rows` once, into a scratch table, and read that; in the session `spark` if one is given."""
     spark = spark or rows.sparkSession
     path = scratch_path(spark, label)
-    write_parquet(rows, path)
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -80,9 +80,3 @@ def materialize_measured(rows: DataFrame, label: str, measure: str = "count(*)")
     observation = Observation()
     table = materialize(rows.observe(observation, F.expr(f"{measure} AS measure")), label)
     return table, observation.get["measure"]
-
-
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write to a path that must not exist yet. Callers record success themselves, so no marker is left."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.parquet(path, partitionBy=partition_by)

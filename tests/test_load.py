@@ -8,7 +8,7 @@ import pytest
 from shelfwork import open_store, open_tables
 from shelfwork.jobs.load import Load, extend_database, load_database
 from shelfwork.schema import TABLES
-from shelfwork.sources.store import Snapshot
+from shelfwork.sources.store import Snapshot, unused_paths
 from shelfwork.sources.tables import only
 from tests.one_by_one import Database
 from tests.samples import awkward_batches, batch
@@ -117,7 +117,7 @@ def test_a_failed_load_resumes_from_its_last_commit(spark, folder, monkeypatch):
         patch.setattr(Snapshot, "publish", publish_only_once)
         extend_database(batches, folder, batches_per_commit=6)
     interrupted = open_store(spark, folder)
-    assert interrupted.unused_paths()
+    assert unused_paths(spark, folder)
     assert contents(interrupted) == as_bags(Database().load(rows[:6]))
 
     finished = extend_database(batches, folder, batches_per_commit=6)

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from shelfwork import open_store, open_tables
 from shelfwork.sources.scratch import materialize, scratch_scope, shared_folder
-from shelfwork.sources.store import ConcurrentCommit
+from shelfwork.sources.store import ConcurrentCommit, unused_paths
 
 
 def ids(rows):
@@ -25,7 +25,7 @@ def test_staged_tables_are_invisible_until_published(spark, folder):
     current = open_store(spark, folder)
     assert (ids(current["a"]), ids(current["b"]), current.state) == ([0, 1, 5], [0], {"note": "é"})
     assert (ids(first["a"]), ids(first["b"])) == ([0, 1], [])
-    assert current.unused_paths() == first.paths("b")
+    assert unused_paths(spark, folder) == first.paths("b")
 
 
 def test_a_failed_write_changes_no_table(spark, folder):
