@@ -1,7 +1,7 @@
 """Text expressions as SQL text, for use in `selectExpr`, `where` and `expr`.
 
-Case is folded with Spark's `lower`, which is full Unicode without a locale: İ gives i and a combining
-dot, and a word-final Σ gives ς. Nothing is trimmed or normalized unless a function says so.
+Case is folded with Spark's `lower`, which is full Unicode: İ gives i and a combining dot (unless the JVM's
+own locale is Turkish), and a word-final Σ gives ς. Nothing is trimmed or normalized unless a function says so.
 """
 
 from __future__ import annotations

@@ -167,16 +167,17 @@ def split_export(export: Tables) -> Tables:
     """The nine tables of a graph that was exported as `graph_node` and `graph_edge`.
 
     Only well-formed rows count: those of a known label or type that fill exactly their own id columns.
+    A row that the export repeats counts once.
     """
 
     def element(name: str) -> DataFrame:
         if name in NODES:
             node = NODES[name]
             rows = export["graph_node"].where(f"label = '{name}' AND {_fills_exactly(node)}")
-            return rows.selectExpr(*node.columns)
+            return rows.selectExpr(*node.columns).dropDuplicates([node.id_column])
         edge = EDGES[name]
         rows = export["graph_edge"].where(f"edge_type = '{name}' AND {_fills_exactly(edge.src, edge.dst)}")
-        return rows.selectExpr(f"{edge.src.id_column} AS src", f"{edge.dst.id_column} AS dst")
+        return rows.selectExpr(f"{edge.src.id_column} AS src", f"{edge.dst.id_column} AS dst").distinct()
 
     return LazyTables(ELEMENTS, element)
 

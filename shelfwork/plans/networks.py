@@ -26,7 +26,9 @@ def coauthor_rank(db: Tables, iterations: int = 20) -> DataFrame:
 def coauthor_distance(db: Tables) -> DataFrame:
     """Each author's co-authorship steps from the one with the most books; null if there is no path."""
     authorship = materialize(_authorship(db), "authorship")
-    most_prolific = authorship.groupBy("node").count().orderBy(F.desc("count"), "node").limit(1)
+    # One more row for everybody changes no order, and finds a start even if nobody has a book.
+    everybody = db["author"].selectExpr("author_id AS node").union(authorship.select("node"))
+    most_prolific = everybody.groupBy("node").count().orderBy(F.desc("count"), "node").limit(1)
     hops = distances(authorship, most_prolific).withColumnRenamed("node", "author_id")
     return db["author"].join(hops, "author_id", "left").select("author_id", "hops")
 

@@ -22,7 +22,7 @@ def exported(name: str) -> str:
         rows = f"graph_edge WHERE edge_type = '{name}'"
         own = [EDGES[name].src.id_column, EDGES[name].dst.id_column]
     filled = " AND ".join(f"({column} IS NOT NULL) = {column in own}" for column in NODE_IDS)
-    return f"(SELECT * FROM {rows} AND {filled})"
+    return f"(SELECT DISTINCT * FROM {rows} AND {filled})"
 
 
 # The distinct stored pairs whose book and document both exist.

@@ -171,6 +171,6 @@ def awkward_tables(seed):
             for number in rng.sample(range(-50, 950), 600)
         ],
         "delete_request": [row("delete_request", request_id=rng.randrange(12)) for _ in range(20)] * 2,
-        "graph_node": nodes,
+        "graph_node": nodes + nodes[::9],
         "graph_edge": edges,
     }

@@ -11,7 +11,7 @@ from shelfwork.queries import graph as queries
 from shelfwork.schema import EDGES, ELEMENTS
 from tests import one_by_one
 from tests.samples import SMALL_CATALOG
-from tests.support import bag, contents, read
+from tests.support import bag, contents, export, read
 
 
 def test_tables_become_nodes_and_edges(spark, small_dir, folder):
@@ -73,3 +73,8 @@ def test_coauthor_distance_equals_brute_force(spark, data_dir):
     books = Counter(author for author, _ in pairs)
     hops = one_by_one.distances(pairs, max(sorted(books), key=books.get))
     assert bag(queries.coauthor_distance(spark, data_dir)) == bag((author, hops.get(author)) for author in authors)
+
+
+def test_without_any_book_the_first_author_is_the_start(spark, tmp_path):
+    data_dir = export(tmp_path, author=[(8, "Ben"), (3, "Ada")], book_author=[(1, 99)])
+    assert sorted(queries.coauthor_distance(spark, data_dir).collect()) == [(3, 0), (8, None)]

@@ -14,6 +14,7 @@ from tests.one_by_one import Database
 from tests.samples import awkward_batches, batch
 from tests.support import bag, contents, frame, read
 
+# Made-up records, some of them invalid on purpose.
 SEA = {"cover_edition_key": "K1", "first_publish_year": 1999, "author_name": ["Ada"], "author_key": ["A1"]}
 TWO_BATCHES = [
     batch(

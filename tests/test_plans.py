@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.operators.joins import fan_out, lookup
 from shelfwork.operators.ordering import top_per_group
+from shelfwork.operators.partitioning import spread
 from shelfwork.queries import catalog, graph, linking, search
 from shelfwork.session import prepare_session
 from tests.support import final_plan
@@ -48,6 +49,12 @@ def test_fan_out_shares_out_the_output_of_one_key(cluster_like):
     assert largest_share(fan_out(rows, members, "key")) < 0.25
 
 
+@pytest.mark.parametrize(("rows", "is_shuffled"), [(10**3, False), (10**5, True), (10**12, False)])
+def test_only_an_input_of_a_few_splits_is_spread(spark, rows, is_shuffled):
+    table = spark.range(rows)
+    assert (spread(table, "id") is not table) == is_shuffled
+
+
 def test_top_per_group_cuts_groups_before_the_shuffle(spark):
     rows = with_hot_key(spark).selectExpr("key % 2 AS key", "value")
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(top_per_group(rows, "key", ["value"], 5)))
