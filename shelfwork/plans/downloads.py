@@ -15,10 +15,10 @@ QUANTILE_ACCURACY = 10_000
 
 
 def check_reports(reports: DataFrame, db: Tables) -> DataFrame:
-    """Each distinct report with its number of `copies` and its `outcome`.
+    """Each distinct report with its number of `copies` and its `outcome`. Rows with one `stat_id` are copies.
 
-    The first that applies of 'incomplete' (no id or date), 'negative', 'unknown_document', 'repeat'
-    (already stored) and 'loaded'.
+    The outcome is the first that applies of 'incomplete' (no id or date), 'negative', 'unknown_document',
+    'repeat' (already stored) and 'loaded'.
     """
     values = [F.expr(f"first({column}) AS {column}") for column in ARCHIVE_STATS.columns if column != "stat_id"]
     complete = " AND ".join(f"{column} IS NOT NULL" for column in ARCHIVE_STATS.required)
