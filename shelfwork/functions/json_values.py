@@ -1,11 +1,16 @@
 """Strictly typed values out of loosely typed JSON. Each function takes and returns SQL text.
 
-JSON is held as `variant`, which tells a missing key from an explicit null and a list from a string.
-Each `as_` function reads one key of a variant record, and gives null for any other shape than its own.
+A value is read twice. As a `variant` it gives its type, which tells a missing key from an explicit null and a
+list from a string. As a string it gives its content. Text is never taken out of a variant, because Spark
+decodes that in the JVM's default charset, and so garbles it on an executor that has no locale.
+
+Each `as_` function takes a value's content and type, and gives null for any other shape than its own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 
 def is_complete(text: str) -> str:
     """Whether the text is exactly one complete JSON value.
@@ -17,14 +22,14 @@ def is_complete(text: str) -> str:
     return f"try_variant_get({marked}, '$[1]', 'bigint') <=> xxhash64({text})"
 
 
-def array_at(text: str, path: str) -> str:
-    """The array under a dotted path, as `array<variant>`. Null if there is none or the JSON is incomplete.
+def array_at(text: str, path: str, element: str) -> str:
+    """The array under a dotted path, as `array<element>`. Null if there is none or the JSON is incomplete.
 
-    Each element becomes a variant of its own, so Spark's limit on a variant's size does not limit the text.
+    Each element is parsed on its own, so Spark's limit on a variant's size does not limit the text.
     Completeness is tested as in `is_complete`, and `transform` only serves to parse the text just once.
     """
     *parents, name = path.split(".")
-    fields = f"{name}: array<variant>"
+    fields = f"{name}: array<{element}>"
     for parent in reversed(parents):
         fields = f"{parent}: struct<{fields}>"
     parsed = (
@@ -42,38 +47,45 @@ def type_of(record: str, key: str) -> str:
     return f"schema_of_variant(variant_get({record}, '$.{key}'))"
 
 
-def _get(record: str, key: str, as_type: str) -> str:
-    """Spark's own conversion, which is lenient: it turns 7 into '7', and 7.5 into 7."""
-    return f"try_variant_get({record}, '$.{key}', '{as_type}')"
+def contents(text: str, keys: Iterable[str]) -> str:
+    """A struct of an object's values: strings unescaped, and anything else as JSON text."""
+    return f"from_json({text}, '{', '.join(f'{key} string' for key in keys)}')"
+
 
+def entries(record: str, text: str) -> str:
+    """An object's `key`s with their last `value`s as variants. Null for any other kind of record."""
+    original = f"try_cast({record} AS map<string, variant>) AS original"
+    reparsed = f"from_json({text}, 'map<string, variant>') AS reparsed"
+    # The keys are text, so they come from the second reading. So does the value of one that got garbled.
+    entry = "struct(key, coalesce(it.original[key], it.reparsed[key]) AS value)"
+    listed = f"transform(array_distinct(map_keys(it.reparsed)), key -> {entry})"
+    return f"transform(array(struct({original}, {reparsed})), it -> IF(it.original IS NULL, NULL, {listed}))[0]"
 
-def as_string(record: str, key: str) -> str:
-    return f"IF({type_of(record, key)} = 'STRING', {_get(record, key, 'string')}, NULL)"
 
+def as_string(content: str, kind: str) -> str:
+    return f"IF({kind} = 'STRING', {content}, NULL)"
 
-def as_boolean(record: str, key: str) -> str:
-    return f"IF({type_of(record, key)} = 'BOOLEAN', {_get(record, key, 'boolean')}, NULL)"
 
+def as_boolean(content: str, kind: str) -> str:
+    return f"IF({kind} = 'BOOLEAN', {content} = 'true', NULL)"
 
-def as_integer(record: str, key: str) -> str:
+
+def as_integer(content: str, kind: str) -> str:
     """A 32-bit whole number written as digits with an optional minus, with or without quotes."""
-    digits = rf"nullif(regexp_extract({as_string(record, key)}, r'\A-?[0-9]+\z', 0), '')"
-    return f"IF({type_of(record, key)} = 'BIGINT', {_get(record, key, 'int')}, try_cast({digits} AS int))"
+    digits = rf"nullif(regexp_extract({content}, r'\A-?[0-9]+\z', 0), '')"
+    return f"IF({kind} IN ('BIGINT', 'STRING'), try_cast({digits} AS int), NULL)"
 
 
-def as_list(record: str, key: str) -> str:
-    """A list that holds only strings. Its type overlooks nulls, but these sort first."""
-    items = _get(record, key, "array<string>")
-    return (
-        f"CASE {type_of(record, key)}"
-        f" WHEN 'ARRAY<STRING>' THEN IF(sort_array({items})[0] IS NULL, NULL, {items})"
-        f" WHEN 'ARRAY<VOID>' THEN IF(size({items}) = 0, array(), NULL) END"
-    )
+def as_list(content: str, kind: str) -> str:
+    """A list that holds only strings. Its type overlooks nulls, so one that may have any is searched."""
+    items = f"from_json({content}, 'array<string>')"
+    has_null = f"contains({content}, 'null') AND exists({items}, item -> item IS NULL)"
+    return f"IF({kind} IN ('ARRAY<STRING>', 'ARRAY<VOID>') AND NOT ({has_null}), {items}, NULL)"
 
 
-def as_string_or_list(record: str, key: str) -> str:
+def as_string_or_list(content: str, kind: str) -> str:
     """A list of strings, where a bare string counts as a list of one."""
-    return f"IF({type_of(record, key)} = 'STRING', array({_get(record, key, 'string')}), {as_list(record, key)})"
+    return f"IF({kind} = 'STRING', array({content}), {as_list(content, kind)})"
 
 
 def json_kind(value: str) -> str:

@@ -27,7 +27,7 @@ ARRIVAL = ("batch_id", "pos")
 class Field:
     """How a JSON field becomes a column."""
 
-    # Gives the value if it has the expected shape, and null otherwise.
+    # From the field's content and type, gives the value if it has the expected shape, and null otherwise.
     read: Callable[[str, str], str]
     # SQL applied to that value.
     finish: str = "{}"
@@ -91,7 +91,7 @@ SOURCES = (ARCHIVE, CATALOG)
 
 
 def raw_records(batches: DataFrame, source: Source) -> DataFrame:
-    """`source`, `batch_id`, `body_status`, `pos` and the `record` as a variant.
+    """`source`, `batch_id`, `body_status`, `pos`, and the `record` as a variant beside its `text`.
 
     The status is 'ok', 'missing' (null), 'malformed' (not complete JSON) or 'no_docs' (no such array).
     """
@@ -101,21 +101,25 @@ def raw_records(batches: DataFrame, source: Source) -> DataFrame:
         f"CASE WHEN records IS NOT NULL THEN 'ok' WHEN {body} IS NULL THEN 'missing'"
         f" WHEN {json_values.is_complete(body)} THEN 'no_docs' ELSE 'malformed' END"
     )
+    records, texts = (json_values.array_at(body, source.records_path, element) for element in ("variant", "string"))
     return (
-        batches.selectExpr("batch_id", body, f"{json_values.array_at(body, source.records_path)} AS records")
-        .selectExpr(f"'{source.name}' AS source", "batch_id", f"{status} AS body_status", "records")
-        .selectExpr("source", "batch_id", "body_status", "posexplode_outer(records) AS (pos, record)")
+        batches.selectExpr("batch_id", body, f"{records} AS records", f"{texts} AS texts")
+        .selectExpr("batch_id", f"{status} AS body_status", "arrays_zip(records, texts) AS zipped")
+        .selectExpr("batch_id", "body_status", "posexplode_outer(zipped) AS (pos, it)")
+        .selectExpr(f"'{source.name}' AS source", "body_status", *ARRIVAL, "it.records AS record", "it.texts AS text")
     )
 
 
 def typed_records(batches: DataFrame, source: Source) -> DataFrame:
     """The raw records with a column per field, null where it is ill-typed, and a flag per field for that."""
-    raw_columns = ("source", "batch_id", "body_status", "pos", "record")
+    raw_columns = ("source", "body_status", *ARRIVAL, "text")
     fields = source.fields
-    values = spread(raw_records(batches, source), *ARRIVAL, source=batches).selectExpr(
-        *raw_columns,
-        *(f"{json_values.type_of('record', name)} AS {name}_type" for name in fields),
-        *(f"{field.read('record', name)} AS {name}" for name, field in fields.items()),
+    types = [f"{json_values.type_of('record', name)} AS {name}_type" for name in fields]
+    shaped = [f"{field.read(f'contents.{name}', f'{name}_type')} AS {name}" for name, field in fields.items()]
+    values = (
+        spread(raw_records(batches, source), *ARRIVAL, source=batches)
+        .selectExpr(*raw_columns, *types, f"{json_values.contents('text', fields)} AS contents")
+        .selectExpr("*", *shaped)
     )
     return values.selectExpr(
         *raw_columns,
@@ -152,7 +156,7 @@ def checked_records(batches: DataFrame, source: Source) -> DataFrame:
         *source.fields,
         f"{verdict} AS verdict",
         f"IF({verdict} = 'rejected', filter(array({listed}), it -> it.problem IS NOT NULL), NULL) AS problems",
-        f"IF({verdict} = 'rejected', to_json(record), NULL) AS record",
+        f"IF({verdict} = 'rejected', text, NULL) AS record",
     )
 
 
@@ -204,10 +208,9 @@ def field_profile(batches: DataFrame) -> DataFrame:
     """For each source and top-level key, expected or not, how many records hold which kind of JSON value."""
     records = stack(raw_records(batches, source) for source in SOURCES).where("pos IS NOT NULL")
     counts = (
-        records.selectExpr(
-            "source", "posexplode_outer(try_cast(record AS map<string, variant>)) AS (place, field, value)"
-        )
-        .selectExpr("source", "place", "field", f"{json_values.json_kind('value')} AS kind")
+        records.selectExpr("source", f"{json_values.entries('record', 'text')} AS entries")
+        .selectExpr("source", "posexplode_outer(entries) AS (place, entry)")
+        .selectExpr("source", "place", "entry.key AS field", f"{json_values.json_kind('entry.value')} AS kind")
         .groupBy("source", "field", "kind")
         .agg(F.expr("count(*) AS num_records"), F.expr("count_if(coalesce(place, 0) = 0) AS num_firsts"))
     )

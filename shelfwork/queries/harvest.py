@@ -32,7 +32,7 @@ def unreadable_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = _batches(spark, data_dir)
     recordless = stack(records.raw_records(batches, source) for source in SOURCES).where("pos IS NULL")
     # Filtering on the status in the same plan would make Spark parse every body three times.
-    return records.unreadable(materialize(recordless.drop("record"), "recordless"))
+    return records.unreadable(materialize(recordless.drop("record", "text"), "recordless"))
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from tests.support import export
 
 # Thousands of tiny jobs gain nothing from the JVM's optimizing compiler, which would take half the cores.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+# Executors often run without a locale, and results must not depend on that.
+NO_LOCALE = "-Dfile.encoding=US-ASCII"
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +21,7 @@ def spark():
         "spark.stage.maxConsecutiveAttempts": "50",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": QUICK_JVM,
+        "spark.driver.extraJavaOptions": f"{QUICK_JVM} {NO_LOCALE}",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -70,6 +70,7 @@ def test_a_field_accepts_only_its_shape(spark, source, field, cases):
 
 def test_defaults_apply_only_to_missing_keys(spark):
     docs = [{}, {"subject": None, "has_fulltext": None}, {"Subject": "x"}, None, 7, [{"subject": "x"}]]
+    docs.append('{"subject": "a string, although it looks like a record"}')
     batches = frame(spark, "harvest_batch", [batch(1, docs, docs)])
     for source, field, default in ((ARCHIVE, "subject", ""), (CATALOG, "has_fulltext", False)):
         found = sorted(records.scan(batches, source).select("pos", field, "ill_typed").collect())
@@ -77,11 +78,10 @@ def test_defaults_apply_only_to_missing_keys(spark):
 
 
 def test_profile_counts_the_last_of_a_repeated_key(spark):
-    body = '{"docs": [{"a": 1, "a": "1", "": null}, {"a": 1.5e400}, [], {}]}'
+    body = '{"docs": [{"a": 1, "a": "1", "é": null, "": 1, "": null}, {"a": 1.5e400}, [{"a": 1}], {}, "{\\"a\\": 1}"]}'
     profile = records.field_profile(frame(spark, "harvest_batch", [batch(1, None, body)])).drop("source")
-    assert bag(profile) == bag(
-        [("a", "string", 1), ("a", "number", 1), ("a", "missing", 2), ("", "null", 1), ("", "missing", 3)]
-    )
+    rare = [(key, kind, count) for key in ("é", "") for kind, count in (("null", 1), ("missing", 4))]
+    assert bag(profile) == bag([("a", "string", 1), ("a", "number", 1), ("a", "missing", 3), *rare])
 
 
 def test_scan_reports_unreadable_responses_and_goes_on(spark, folder):
