@@ -24,19 +24,25 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         stream = self._fs.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
     def create_text(self, name: str, text: str) -> None:
-        """Make a file appear with all its text at once. An existing file is never replaced."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
+        """Make a file appear with all its content at once. An existing file is never replaced."""
         draft = self._child(f".{name}.{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, self._child(name)):
