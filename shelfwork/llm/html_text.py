@@ -2,9 +2,9 @@
 
 A page is a sequence of tags and runs of words. Words score positive and tags negative, and one linear scan finds the
 contiguous region with the highest sum (Pasternack and Roth, "Extracting Article Text from the Web with Maximum
-Subsequence Segmentation", 2009). The weights come from labelled pages: a word weighs the probability that its kind
-lies in the main text, and a tag the logarithm of that probability. So a paragraph break costs next to nothing,
-while the tags of a link list or of the page's layout cost many words.
+Subsequence Segmentation", 2009). Labelled pages tell how likely each kind of token is to lie in the main text,
+compared with a plain word. A word weighs that ratio, and a tag its logarithm. So a paragraph break costs next to
+nothing, while the tags of a link list or of the page's layout cost several words.
 
 An element that never holds article text, such as a menu, a form or an advert, counts as one tag with all its content.
 """
@@ -54,8 +54,12 @@ HEADER_WORDS = frozenset(("head", "header", "masthead"))
 WORD, LINK_WORD, FURNITURE, LANDMARK, OTHER_TAG = "#word", "#link", "#furniture", "#landmark", "#other"
 # Where a token lies relative to the page's `article`, or else its `main`; `ANYWHERE` if it has neither.
 INSIDE, OUTSIDE, ANYWHERE = "inside", "outside", "anywhere"
-# What is believed before any page is seen counts as much as this many labelled tokens.
+# What is believed before any page is seen counts as much as this many labelled tokens. It also keeps this share of
+# the say however many there are, since labelled pages never show all layouts.
 PRIOR_TOKENS = 20
+PRIOR_SHARE = 0.25
+# What even the most harmless tag costs, in words.
+MIN_TAG_COST = 0.01
 
 _MARKUP = re.compile(
     rf"""<!--.*?(?:(?<=--)>|\Z)
@@ -89,13 +93,18 @@ class ContentModel:
     def weight(self, place: str, kind: str) -> float:
         """Positive for a word and negative for a tag."""
         if (place, kind) not in self._weights:
-            inside, seen = self.counts.get((place, kind), (0, 0))
-            probability = (inside + PRIOR_TOKENS * _prior(place, kind)) / (seen + PRIOR_TOKENS)
-            self._weights[place, kind] = probability if kind in (WORD, LINK_WORD) else math.log(probability)
+            plain_word = self._probability(ANYWHERE if place == ANYWHERE else INSIDE, WORD)
+            ratio = self._probability(place, kind) / plain_word
+            self._weights[place, kind] = ratio if kind in (WORD, LINK_WORD) else min(math.log(ratio), -MIN_TAG_COST)
         return self._weights[place, kind]
 
+    def _probability(self, place: str, kind: str) -> float:
+        inside, seen = self.counts.get((place, kind), (0, 0))
+        assumed = max(PRIOR_TOKENS, seen * PRIOR_SHARE / (1 - PRIOR_SHARE))
+        return (inside + assumed * _prior(place, kind)) / (seen + assumed)
+
     def extract(self, html: str) -> str:
-        tokens = tokenize(html)
+        tokens, _ = tokenize(html)
         scores = [self.weight(place, token.kind) * _size(token) for token, place in zip(tokens, _places(tokens))]
         return _text(tokens[_whole_blocks(tokens, best_region(scores))])
 
@@ -113,7 +122,7 @@ def train_content_model(pages: DataFrame, html: str = "html", main_text: str | N
         for batch in batches:
             for rows, portion in text_portions(batch["html"]):
                 for page, expected in zip(portion.as_text().to_pylist(), batch["expected"][rows].to_pylist()):
-                    _count_labelled(tokenize(page), expected, counts)
+                    _count_labelled(page, expected, counts)
         if counts:
             yield *zip(*counts), list(counts.values())
 
@@ -151,18 +160,20 @@ def best_region(scores: Sequence[float]) -> slice:
     return region
 
 
-def tokenize(html: str) -> list[Token]:
-    """The tags and runs of words of a page, in order."""
+def tokenize(html: str) -> tuple[list[Token], list[Token]]:
+    """The tags and runs of words of a page, in order; and apart from them, those within its furniture."""
     tokens: list[Token] = []
+    hidden: list[Token] = []
     elements = _OpenElements()
 
-    def add(kind: str, text: str, words: int = 0) -> None:
-        tokens.append(Token(kind, words, text, elements.has("article"), elements.has("main")))
+    def add(is_hidden: bool, kind: str, text: str, words: int = 0) -> None:
+        token = Token(kind, words, text, elements.has("article"), elements.has("main"))
+        (hidden if is_hidden else tokens).append(token)
 
     def add_text(text: str) -> None:
-        if text and not elements.in_furniture:
+        if text:
             text = unescape(text)
-            add(LINK_WORD if elements.has("a") else WORD, text, len(text.split()))
+            add(elements.in_furniture, LINK_WORD if elements.has("a") else WORD, text, len(text.split()))
 
     position = 0
     for markup in _MARKUP.finditer(html):
@@ -176,11 +187,12 @@ def tokenize(html: str) -> list[Token]:
             elements.close(name)
         elif name not in VOID_TAGS and not markup["attributes"].endswith((" /", '"/', "'/")):
             elements.open(name, markup["attributes"])
-        if not (was_hidden and elements.in_furniture):
-            kind = FURNITURE if was_hidden or elements.in_furniture else _tag_kind(name)
-            add(kind, "" if name in INLINE_TAGS else " ")
+        separator = "" if name in INLINE_TAGS else " "
+        add(was_hidden or elements.in_furniture, _tag_kind(name), separator)
+        if was_hidden != elements.in_furniture:
+            add(False, FURNITURE, separator)
     add_text(html[position:])
-    return tokens
+    return tokens, hidden
 
 
 class _OpenElements:
@@ -190,6 +202,7 @@ class _OpenElements:
         self._stack: list[tuple[str, bool]] = [("", False)]
         self._counts: Counter[str] = Counter()
         self.in_furniture = False
+        self._hidden_by = ""
 
     def has(self, name: str) -> bool:
         return self._counts.get(name, 0) > 0
@@ -284,8 +297,9 @@ def _text(tokens: Sequence[Token]) -> str:
     return " ".join("".join(token.text for token in tokens).split())
 
 
-def _count_labelled(tokens: Sequence[Token], expected: str | None, counts: Counter[tuple[str, str, bool]]) -> None:
-    """Count a page's tokens in their own places, and also as if the page had no landmark."""
+def _count_labelled(html: str, expected: str | None, counts: Counter[tuple[str, str, bool]]) -> None:
+    """Count a page's tokens in their own places, and also as if it marked neither its article nor its furniture."""
+    tokens, hidden = tokenize(html)
     places = _places(tokens)
     if expected is None:
         marked = [at for at, token in enumerate(tokens) if token.words and places[at] == INSIDE]
@@ -298,3 +312,5 @@ def _count_labelled(tokens: Sequence[Token], expected: str | None, counts: Count
         for at, token in enumerate(tokens):
             for place in {places[at], ANYWHERE}:
                 counts[place, token.kind, at in region] += _size(token)
+        for token in hidden:
+            counts[ANYWHERE, token.kind, False] += _size(token)
