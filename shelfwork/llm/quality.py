@@ -37,7 +37,8 @@ TALLY_ROWS = 500_000
 TALLY_KEYS = ("lang", "kind", "share", "word")
 
 SCHEMA = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
-    base_failed boolean, kept boolean, reference_lang string, char_distance double, word_distance double"""
+    base_failed boolean, kept boolean, reference_lang string, char_distance double, word_distance double,
+    usual_characters boolean"""
 
 
 @dataclass(frozen=True)
@@ -102,6 +103,7 @@ def judge_quality(
     references: Sequence[LanguageReference],
     limits: QualityLimits = QualityLimits(),
     text: str = "text",
+    lang: str | None = "lang",
 ) -> DataFrame:
     """Add the measures of each whole text and the verdict `kept`. Words are runs between ASCII white space.
 
@@ -111,12 +113,18 @@ def judge_quality(
     - `base_failed`: too few words, or too many repeated ones;
     - `reference_lang`, `char_distance`, `word_distance`: the nearest reference, the first of equals. Null if the
       text is too short or there is no reference;
-    - `kept`: it did not fail the base rules, and no distance is beyond its limit.
+    - `usual_characters`: the first of those distances is not beyond its limit;
+    - `kept`: it did not fail the base rules, and neither distance is beyond its limit. If the column `lang` is given,
+      a document whose language is null or has no reference is not held to the common words of other languages.
 
     A null text counts as empty and fails. Repeated rows are each judged, an empty table stays empty, and columns
     with the names of the results are replaced.
     """
-    return with_text_results(docs, text, SCHEMA, lambda texts: _judge(texts, references, limits))
+    judged = with_text_results(docs, text, SCHEMA, lambda texts: _judge(texts, references, limits))
+    if lang is None:
+        return judged
+    is_known = F.col(lang).cast("string").isin([reference.lang for reference in references]).eqNullSafe(True)
+    return judged.withColumn("kept", F.col("kept") | (~is_known & ~F.col("base_failed") & F.col("usual_characters")))
 
 
 def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -138,8 +146,8 @@ def _judge(texts: Strings, references: Sequence[LanguageReference], limits: Qual
     too_short = n_words < limits.min_words
     base_failed = too_short | (100 * n_repeats > limits.max_repeat_percent * n_words)
 
-    # Rows: the best reference so far, the two distances from it, and whether both are within their limits.
-    nearest = np.ones((4, len(texts)))
+    # Rows: the best reference so far, the two distances from it, and how many in a row are within their limits.
+    nearest = np.full((4, len(texts)), 2.0)
     bare = _bare(distinct)
     for number, reference in enumerate(references):
         width = len(reference.word_counts)
@@ -148,7 +156,7 @@ def _judge(texts: Strings, references: Sequence[LanguageReference], limits: Qual
         by_class = jensen_shannon(classes, reference.class_shares)
         by_word = jensen_shannon(histograms, reference.word_counts)
         near = by_class <= _guarded(limits.max_char_distance, classes)
-        near &= by_word <= _guarded(limits.max_word_distance, histograms)
+        near = near * (1 + (by_word <= _guarded(limits.max_word_distance, histograms)))
         better = (number == 0) | (near > nearest[3]) | ((near == nearest[3]) & (by_word < nearest[2]))
         nearest = np.where(better, [np.full(len(texts), number), by_class, by_word, near], nearest)
 
@@ -161,10 +169,11 @@ def _judge(texts: Strings, references: Sequence[LanguageReference], limits: Qual
         _duplicate_lines(texts),
         n_repeats,
         base_failed,
-        ~base_failed & (nearest[3] == 1),
+        ~base_failed & (nearest[3] == 2),
         names.take(pa.array(nearest[0].astype(np.int64), mask=unjudged)),
         pa.array(nearest[1], mask=unjudged),
         pa.array(nearest[2], mask=unjudged),
+        unjudged | (nearest[3] > 0),
     )
 
 

@@ -54,7 +54,7 @@ def is_held_out() -> Column:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, its distances from the nearest language, and whether it is kept."""
     docs = spread(read_table(spark, data_dir, "documents"))
-    return judge_quality(docs.select("doc_id", "text"), language_references(docs)).drop("text")
+    return judge_quality(docs.select("doc_id", "text", "lang"), language_references(docs)).drop("text", "lang")
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
