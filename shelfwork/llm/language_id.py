@@ -48,14 +48,17 @@ class LanguageModel:
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         windows, counts = _windows(_lowercase(texts))
-        batches = np.split(windows, range(BATCH_WINDOWS, len(windows), BATCH_WINDOWS))
-        pooled = np.concatenate([self._respond(batch)[1].max(axis=0) for batch in batches])
         weights = np.maximum((windows != PADDING).sum(axis=1, keepdims=True), 1)
-        sums = np.add.reduceat(self._classify(pooled)[1] * weights, offsets_of(counts)[:-1])
+        sums = np.add.reduceat(self.probabilities(windows) * weights, offsets_of(counts)[:-1])
         has_letter = pc.match_substring_regex(texts.as_text(), r"\pL").to_numpy(zero_copy_only=False)
         best = np.where(has_letter, sums.argmax(axis=1), len(self.languages))
         return pa.array([*self.languages, UNDETERMINED]).take(best), has_letter * sums.max(axis=1) / sums.sum(axis=1)
 
+    def probabilities(self, windows: np.ndarray) -> np.ndarray:
+        """Of each language, for each row of bytes."""
+        batches = np.split(windows, range(BATCH_WINDOWS, len(windows), BATCH_WINDOWS))
+        return self._classify(np.concatenate([self._respond(batch)[1].max(axis=0) for batch in batches]))[1]
+
     @property
     def weights(self) -> list[np.ndarray]:
         return [self.embedding, self.filters, self.filter_bias, self.output, self.output_bias]
