@@ -1,148 +1,143 @@
 """Grouping documents into topics with a mixture of multinomials, fitted by expectation-maximization.
 
 One topic per document suits texts as short as these better than a blend does (Nigam et al., "Text
-Classification from Labeled and Unlabeled Documents using EM", 2000). An iteration is one scan in which each
-task sums its own documents' counts. Documents are never shuffled, and the model has a fixed maximum size.
+Classification from Labeled and Unlabeled Documents using EM", 2000). The model is a table with a row for every
+term of both fields, so the vocabulary has to fit nowhere. Only sums by topic ever leave the cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.functions import text
+from shelfwork.operators.joins import lookup
+from shelfwork.operators.ordering import top_per_group
 from shelfwork.operators.partitioning import spread
-from shelfwork.sources.scratch import materialize
-
-MAX_TERMS = 20_000
-# A term must occur in this share of the documents, and in two at least.
-MIN_SHARE = 0.001
-# Added to the count of every term in every topic.
-SMOOTHING = 0.1
+from shelfwork.sources.scratch import materialize, materialize_measured
+
+# The weight of a term that only titles use. Subjects say what a text is about, and titles add stock phrases.
+TITLE_ONLY_WEIGHT = 0.03
+# A term in this many documents has half its full weight. Rarer ones would mostly tie a document to itself.
+HALF_WEIGHT_DOCUMENTS = 10
+# This share of every topic is the distribution of all documents, so that no term rules a topic out.
+BACKGROUND = 0.05
 DESCRIBING_TERMS = 8
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    vocabulary: list[str]
-    # The expected number of documents for each term (row) and topic (column).
-    counts: np.ndarray
-
-    @property
-    def probabilities(self) -> np.ndarray:
-        smoothed = self.counts + SMOOTHING
-        return smoothed / smoothed.sum(axis=0)
-
-    def descriptions(self) -> list[str]:
-        """For each topic, the terms that are both common in it and rare in the others."""
-        shares = self.probabilities
-        telling = shares * np.log(shares / shares.mean(axis=1, keepdims=True))
-        best = np.argsort(-telling, axis=0, kind="stable")[:DESCRIBING_TERMS]
-        return [", ".join(self.vocabulary[term] for term in terms) for terms in best.T]
+    # Each `term` with its expected weight in each topic, as the array `counts`.
+    terms: DataFrame
+    # The sums of those arrays.
+    totals: list[float]
+
+    @classmethod
+    def of(cls, terms: DataFrame, topics: int) -> TopicModel:
+        terms, totals = materialize_measured(terms, "topic-terms", _sums("counts", topics))
+        return cls(terms, [total or 1e-300 for total in totals])
+
+    def lifts(self) -> DataFrame:
+        """The terms with their `share` of all weight, and how many times that their share of each topic is."""
+        shares = self.terms.withColumn("share", F.expr(_total("counts")) / sum(self.totals))
+        lifts = F.zip_with("counts", F.lit(self.totals), lambda count, total: count / total / F.col("share"))
+        return shares.withColumn("lifts", lifts)
+
+    def memberships(self, postings: DataFrame) -> DataFrame:
+        """Each document's probability for each topic, as the array `shares`."""
+        evidence = f"transform(lifts, lift -> ln({BACKGROUND}D + {1 - BACKGROUND}D * lift)) AS evidence"
+        return (
+            lookup(postings, self.lifts().selectExpr("term", evidence), "term")
+            .groupBy("doc_id")
+            .agg(F.expr(f"{_sums('weight * evidence', len(self.totals))} AS scores"), F.max("weight").alias("unit"))
+            # Weights only compare a document's terms with each other, so a title alone still speaks clearly.
+            .selectExpr("doc_id", "transform(scores, score -> exp((score - array_max(scores)) / unit)) AS odds")
+            .selectExpr("doc_id", "odds", f"explode(array({_total('odds')})) AS all_odds")
+            .selectExpr("doc_id", "transform(odds, own -> own / all_odds) AS shares")
+        )
+
+    def improved(self, postings: DataFrame) -> TopicModel:
+        counts = F.expr(f"{_sums('weight * shares', len(self.totals))} AS counts")
+        shared_out = postings.join(self.memberships(postings), "doc_id")
+        return TopicModel.of(shared_out.groupBy("term").agg(counts), len(self.totals))
 
     def merged(self, topics: int) -> TopicModel:
-        """The model after merging its two most alike topics until only `topics` are left."""
-        model = self
-        while model.counts.shape[1] > topics:
-            roots = np.sqrt(model.probabilities)
-            overlaps = np.triu(roots.T @ roots, 1)
-            kept, absorbed = np.unravel_index(overlaps.argmax(), overlaps.shape)
-            counts = model.counts.copy()
-            counts[:, kept] += counts[:, absorbed]
-            model = TopicModel(self.vocabulary, np.delete(counts, absorbed, axis=1))
-        return model
-
-    def scorer(self) -> Callable[[pa.ListArray], np.ndarray]:
-        """A self-contained function from an Arrow column of term numbers to each row's topic probabilities."""
-        weights = np.log(self.probabilities)
-
-        def memberships(terms: pa.ListArray) -> np.ndarray:
-            scores = np.zeros((len(terms), weights.shape[1]))
-            np.add.at(scores, terms.value_parent_indices().to_numpy(), weights[terms.flatten().to_numpy()])
-            odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-            return odds / odds.sum(axis=1, keepdims=True)
-
-        return memberships
+        """The model after merging the two topics that differ least, by Ward's criterion, until `topics` are left."""
+        rows = self.lifts().selectExpr("share", "lifts", "posexplode(lifts) AS (topic, lift)").groupBy("topic")
+        rows = rows.agg(F.expr(_sums("share * lift * lifts", len(self.totals)))).collect()
+        products = np.zeros((len(self.totals),) * 2)
+        for topic, sums in rows:
+            products[topic] = sums
+        members = np.diag(self.totals)
+        while len(members) > topics:
+            sizes = members.sum(axis=1, keepdims=True)
+            inner = (members / sizes) @ products @ (members / sizes).T
+            losses = (inner.diagonal() + inner.diagonal()[:, None] - 2 * inner) / (1 / sizes + 1 / sizes.T)
+            np.fill_diagonal(losses, np.inf)
+            kept, absorbed = np.unravel_index(losses.argmin(), losses.shape)
+            members[kept] += members[absorbed]
+            members = np.delete(members, absorbed, axis=0)
+        sums = (" + ".join(f"counts[{topic}]" for topic in np.flatnonzero(row)) for row in members)
+        return TopicModel.of(self.terms.selectExpr("term", f"array({', '.join(sums)}) AS counts"), topics)
+
+    def descriptions(self) -> DataFrame:
+        """Each `topic_id` with its `topic_terms`, which are both common in it and rare in the others."""
+        telling = self.lifts().selectExpr("term", "counts", "posexplode(lifts) AS (topic_id, lift)")
+        order = [F.expr("round(counts[topic_id] * ln(lift), 9)").desc(), "term"]
+        listed = "array_join(sort_array(collect_list(struct(rank, term))).term, ', ') AS topic_terms"
+        return top_per_group(telling, "topic_id", order, DESCRIBING_TERMS).groupBy("topic_id").agg(F.expr(listed))
 
 
 def discover_topics(documents: DataFrame, topics: int = 16, iterations: int = 12, seed: int = 0) -> DataFrame:
     """Each document's `topic_id`, its `probability`, and the `topic_terms` that describe it.
 
-    All three are null for a document that has no term of the vocabulary.
+    All three are null only for a document whose title and subject have no token at all.
     """
-    # Subjects say what a text is about, and titles add set phrases. Taking the vocabulary from subjects
-    # keeps those phrases out without a stop list for every language.
-    vocabulary = _common_terms(documents, "subject") or _common_terms(documents, "title")
-    encoded = materialize(_encode(spread(documents, "doc_id"), vocabulary), "term-numbers")
-    if not vocabulary:
-        return _assign(TopicModel([], np.zeros((0, topics))), encoded)
-
+    postings = _weighted_terms(spread(documents, "doc_id"))
     # From a random start, one topic often gets stuck on two themes. Starting with spare topics avoids that.
-    model = TopicModel(vocabulary, np.random.default_rng(seed).exponential(size=(len(vocabulary), 2 * topics)))
+    start = postings.groupBy("term").agg(F.sum("weight").alias("weight"))
+    model = TopicModel.of(start.select("term", _random_counts(2 * topics, seed)), 2 * topics)
     for done in range(iterations):
         if done == iterations * 2 // 3:
             model = model.merged(topics)
-        model = _improve(model, encoded)
-    return _assign(model, encoded)
+        model = model.improved(postings)
 
+    assigned = model.memberships(postings).selectExpr(
+        "doc_id",
+        "int(array_position(shares, array_max(shares))) - 1 AS topic_id",
+        "round(array_max(shares), 6) AS probability",
+    )
+    # There is one description for each topic.
+    described = assigned.join(F.broadcast(model.descriptions()), "topic_id")
+    return documents.select("doc_id").join(described, "doc_id", "left")
 
-def _common_terms(documents: DataFrame, field: str) -> list[str]:
-    fewest = max(2, MIN_SHARE * documents.count())
-    terms = documents.selectExpr(f"explode(array_distinct({text.tokens(field)})) AS term").groupBy("term").count()
-    return [row.term for row in terms.where(f"count >= {fewest}").orderBy(F.desc("count"), "term").take(MAX_TERMS)]
 
+def _weighted_terms(documents: DataFrame) -> DataFrame:
+    """Each `doc_id` with each `term` of its title and subject, and that term's `weight` up to 1."""
+    both_fields = text.tokens("concat_ws(' ', title, subject)")
+    tokenized = documents.selectExpr("doc_id", f"{both_fields} AS terms", f"{text.tokens('subject')} AS tags")
+    terms = tokenized.selectExpr("doc_id", "tags", "explode_outer(array_distinct(terms)) AS term").dropna(subset="term")
+    terms = materialize(terms.selectExpr("doc_id", "term", "array_contains(tags, term) AS in_subject"), "terms")
+    topical = f"least({TITLE_ONLY_WEIGHT}D + 2 * count_if(in_subject) / count(*), 1D)"
+    weights = terms.groupBy("term").agg(
+        F.expr(f"{topical} * count(*) / (count(*) + {HALF_WEIGHT_DOCUMENTS}) AS weight")
+    )
+    return materialize(lookup(terms.drop("in_subject"), weights, "term"), "weighted-terms")
 
-def _encode(documents: DataFrame, vocabulary: list[str]) -> DataFrame:
-    numbers = {term: number for number, term in enumerate(vocabulary)}
 
-    @F.arrow_udf("array<int>")
-    def known_terms(tokens: pa.Array) -> pa.Array:
-        rows = [[numbers[token] for token in row if token in numbers] for row in tokens.to_pylist()]
-        return pa.array(rows, pa.list_(pa.int32()))
+def _random_counts(topics: int, seed: int) -> Column:
+    """A term's weight times an exponential number for each topic, which only the seed and the term decide."""
+    uniform = f"((xxhash64({seed:d}, term, topic) >>> 11) + 1) / {float(1 << 53)!r}D"
+    return F.expr(f"transform(sequence(1, {topics:d}), topic -> -weight * ln({uniform})) AS counts")
 
-    both_fields = text.tokens("concat_ws(' ', title, subject)")
-    return documents.select("doc_id", known_terms(F.expr(f"array_distinct({both_fields})")).alias("terms"))
-
-
-def _improve(model: TopicModel, encoded: DataFrame) -> TopicModel:
-    memberships, shape = model.scorer(), model.counts.shape
-
-    def count_terms(batches):
-        counts = np.zeros(shape)
-        for batch in batches:
-            terms = batch["terms"]
-            rows = terms.value_parent_indices().to_numpy()
-            np.add.at(counts, terms.flatten().to_numpy(), memberships(terms)[rows])
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "count": counts.flat[cells]})
-
-    partial_counts = encoded.select("terms").mapInArrow(count_terms, "cell bigint, count double")
-    totals = partial_counts.groupBy("cell").agg(F.expr("sum(count) AS count")).toArrow()
-    counts = np.zeros(shape)
-    counts.flat[totals["cell"].to_numpy()] = totals["count"].to_numpy()
-    return TopicModel(model.vocabulary, counts)
-
-
-def _assign(model: TopicModel, encoded: DataFrame) -> DataFrame:
-    memberships, descriptions = model.scorer(), model.descriptions()
-
-    def assign(batches):
-        for batch in batches:
-            shares = memberships(batch["terms"])
-            no_terms = batch["terms"].value_lengths().to_numpy() == 0
-            topic = pa.array(shares.argmax(axis=1), pa.int32(), mask=no_terms)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "topic_id": topic,
-                    "probability": pa.array(shares.max(axis=1).round(6), mask=no_terms),
-                    "topic_terms": pa.array(descriptions, pa.string()).take(topic),
-                }
-            )
-
-    return encoded.mapInArrow(assign, "doc_id bigint, topic_id int, probability double, topic_terms string")
+
+def _sums(array: str, length: int) -> str:
+    """The aggregate that adds up arrays element by element."""
+    return f"array({', '.join(f'sum({array}[{place}])' for place in range(length))})"
+
+
+def _total(array: str) -> str:
+    return f"aggregate({array}, 0D, (total, element) -> total + element)"

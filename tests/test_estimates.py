@@ -151,6 +151,17 @@ def test_topics_recover_planted_themes(spark):
     assert all(sorted(row.topic_terms.split(", ")) == themes[row.doc_id % 3] for row in found)
 
 
+def test_topics_recover_themes_from_titles_alone_and_leave_no_text_out(spark):
+    rng = random.Random(0)
+    themes = [[f"{theme}{n}" for n in range(8)] for theme in ("sea", "star")]
+    titles = [f"The {' '.join(rng.sample(themes[n % 2], 3))} {n}" for n in range(200)]
+    rows = [(n, title, "misc" if n < 2 else None) for n, title in enumerate(titles)] + [(999, "Unheard-of", None)]
+    documents = frame(spark, "doc_id bigint, title string, subject string", rows)
+    *found, unique = sorted(discover_topics(documents, topics=2, iterations=6).collect())
+    assert sorted(Counter((row.doc_id % 2, row.topic_id) for row in found).values()) == [100, 100]
+    assert len({row.topic_id for row in found}) == 2 and unique.topic_id is not None
+
+
 def test_topics_mostly_agree_with_the_search_subjects(spark, medium_dir):
     truths = harvested_subjects(medium_dir)
     subjects_of = {row["doc_id"]: truths[row["identifier"]] for row in read(medium_dir, "archive_document")}
