@@ -5,6 +5,10 @@ block a later row on the other. A row that is first on all its keys is certainly
 that share a key with it are certainly not. Repeating this on the rest gives the sequential answer
 (Blelloch, Fineman and Shun, "Greedy Sequential Maximal Independent Set and Matching are Parallel on
 Average", 2012).
+
+Such passes settle the crowd on a hot key at once, but only two rows of a chain in which each row clashes with
+the one before. So what they leave is split into connected components, which cannot affect each other and are
+settled side by side.
 """
 
 from __future__ import annotations
@@ -14,29 +18,27 @@ from pyspark.sql import functions as F
 
 from shelfwork.operators.counting import stack
 from shelfwork.operators.joins import lookup
+from shelfwork.operators.networks import component_roots
 from shelfwork.sources.scratch import materialize, materialize_measured
 
-# The most rows that one task ever decides in sequence.
-CHAIN_ROWS = 200_000
-
 
-def admit_in_order(rows: DataFrame, chain_rows: int = CHAIN_ROWS) -> DataFrame:
+def admit_in_order(rows: DataFrame) -> DataFrame:
     """The rows that no earlier admitted row shares a key with.
 
     `rows` has a unique `row_id`, which gives the order, and `keys`, a short non-empty array.
     """
     admitted = []
     undecided = None
-    stalled = False
     while True:
-        winners = materialize(_earliest_in_turn(rows, chain_rows) if stalled else _unopposed(rows), "admitted")
+        winners = materialize(_unopposed(rows), "admitted")
         admitted.append(winners)
         decided = lookup(claims_of(rows), claims_of(winners).select("key"), "key", how="semi")
         rows, remaining = materialize_measured(rows.join(decided, "row_id", "anti"), "undecided")
         if not remaining:
             return stack(admitted)
-        # A parallel pass that leaves more than half of the rows undecided is followed by a sequential one.
-        stalled = not stalled and undecided is not None and remaining > undecided // 2
+        # Passes go on for as long as each halves the rest, so together they cost no more than two.
+        if undecided is not None and remaining > undecided // 2:
+            return stack([*admitted, materialize(_settle_chains(rows), "admitted")])
         undecided = remaining
 
 
@@ -45,27 +47,31 @@ def claims_of(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("row_id", "explode(keys) AS key")
 
 
+def _first_claims(rows: DataFrame) -> DataFrame:
+    return claims_of(rows).groupBy("key").agg(F.expr("min(row_id) AS first_id"))
+
+
 def _unopposed(rows: DataFrame) -> DataFrame:
-    firsts = claims_of(rows).groupBy("key").agg(F.expr("min(row_id) AS row_id"))
-    leads = firsts.groupBy("row_id").agg(F.expr("count(*) AS keys_led"))
+    leads = _first_claims(rows).groupBy(F.expr("first_id AS row_id")).agg(F.expr("count(*) AS keys_led"))
     return rows.join(leads, "row_id").where("keys_led = size(keys)").drop("keys_led")
 
 
-def _earliest_in_turn(rows: DataFrame, limit: int) -> DataFrame:
-    """Decide the earliest rows in one task, which is exact as no later row can affect them.
-
-    This is for chains in which each row clashes with the one before, where a parallel pass decides only two.
-    """
+def _settle_chains(rows: DataFrame) -> DataFrame:
+    """Walk each component in order. A task streams its rows, and remembers only the taken keys of one component."""
 
     def admit(batches):
-        taken = set()
+        current, taken = None, set()
         for batch in batches:
             admitted = []
-            for keys in batch["keys"].to_pylist():
+            for component, keys in zip(batch["component"].to_pylist(), batch["keys"].to_pylist()):
+                if component != current:
+                    current, taken = component, set()
                 admitted.append(taken.isdisjoint(keys))
                 if admitted[-1]:
                     taken.update(keys)
-            yield batch.filter(admitted)
+            yield batch.drop_columns("component").filter(admitted)
 
-    earliest = rows.orderBy("row_id").limit(limit).coalesce(1).sortWithinPartitions("row_id")
-    return earliest.mapInArrow(admit, rows.schema)
+    clashes = lookup(claims_of(rows), _first_claims(rows), "key").selectExpr("row_id AS src", "first_id AS dst")
+    roots = component_roots(clashes).withColumnRenamed("node", "row_id")
+    chains = rows.join(roots, "row_id", "left").selectExpr(*rows.columns, "coalesce(root, row_id) AS component")
+    return chains.repartition("component").sortWithinPartitions("component", "row_id").mapInArrow(admit, rows.schema)

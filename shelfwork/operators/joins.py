@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwork.sources.scratch import materialize_measured
+
 # `fan_out` cuts a group into slices of about this many members.
 SLICE_SIZE = 256
-# It does so for this many of the largest groups, which bounds its broadcast at 16 bytes each. Any other
-# group is joined whole, and holds less than one part in MAX_SLICED_GROUPS of the members.
-MAX_SLICED_GROUPS = 10_000
+
+# The steps of a logical plan that leave their output partitioned by some keys.
+_KEYED_STEP = re.compile(r"(?m)^[ :+-]*(Aggregate|Deduplicate|Distinct|Except|Intersect|Join|Repartition|Window)")
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -17,11 +21,13 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") ->
 
     `how` is "inner", "left", "semi" or "anti". Spark broadcasts a table that it knows to be small, and
     otherwise splits the hot key's partition over many tasks. It can split only a join whose two inputs
-    come straight from a shuffle, which is not so if `table` was just grouped by the keys. Passing its
-    keys through `greatest(key, key)` changes no value but makes Spark plan that shuffle.
+    come straight from a shuffle, which is not so if `table` was just grouped by the keys. Passing the
+    keys of such a table through `greatest(key, key)` changes no value but makes Spark plan that shuffle.
+    A plain scan is joined as it is, so that a filter on the keys still reaches its files.
     """
-    reshuffled = table.withColumns({key: F.expr(f"greatest({key}, {key})") for key in keys})
-    return rows.join(reshuffled, list(keys), how)
+    if _KEYED_STEP.search(table._jdf.queryExecution().analyzed().toString()):
+        table = table.withColumns({key: F.expr(f"greatest({key}, {key})") for key in keys})
+    return rows.join(table, list(keys), how)
 
 
 def narrowed(stored: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
@@ -33,26 +39,31 @@ def narrowed(stored: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
     return lookup(stored, rows.select(*keys).distinct(), *keys, how="semi")
 
 
-def fan_out(rows: DataFrame, members: DataFrame, *keys: str, slice_size: int = SLICE_SIZE) -> DataFrame:
+def fan_out(
+    rows: DataFrame, members: DataFrame, *keys: str, slice_size: int = SLICE_SIZE, both: bool = False
+) -> DataFrame:
     """Inner-join each of `rows` to all `members` with its key, where both sides may repeat the key.
 
-    Such a join can write far more than it reads, which adaptive execution does not see. So large groups
-    of members are salted into slices, and each row is sent to every slice of its group.
+    Such a join can write far more than it reads, which adaptive execution does not see. So every large group
+    of members is salted into slices, and each row is sent to every slice of its group. With `both`, which reads
+    `rows` twice, a group is sliced on whichever side it is larger. The sizes of the large groups are written down
+    first, so Spark broadcasts them only if they are few.
     """
     group = f"xxhash64({', '.join(keys)}) AS _group"
-    large_groups = F.broadcast(
-        members.selectExpr(group)
-        .groupBy("_group")
-        .agg(F.expr(f"ceil(count(*) / {slice_size}) AS _slices"))
-        .where("_slices > 1")
-        .orderBy(F.desc("_slices"), "_group")
-        .limit(MAX_SLICED_GROUPS)
+    counted = members.selectExpr(group, "true AS is_member")
+    if both:
+        counted = counted.union(rows.selectExpr(group, "false"))
+    sizes = counted.groupBy("_group").agg(
+        F.expr(f"ceil(greatest(count_if(is_member), count_if(NOT is_member)) / {slice_size:d}) AS _slices"),
+        F.expr("2 * count_if(is_member) >= count(*) AS _of_members"),
     )
+    large_groups, num_large = materialize_measured(sizes.where("_slices > 1"), "large-groups")
+    if not num_large:
+        return lookup(rows, members, *keys)
 
-    def salted(side: DataFrame, slice_number: str) -> DataFrame:
-        sized = side.selectExpr("*", group).join(large_groups, "_group", "left")
-        return sized.selectExpr(*side.columns, f"{slice_number} AS _slice")
+    def salted(side: DataFrame, is_sliced: str) -> DataFrame:
+        own_slice = f"array(pmod(xxhash64({', '.join(side.columns)}), _slices))"
+        slices = f"explode(IF({is_sliced}, {own_slice}, sequence(0L, coalesce(_slices, 1) - 1))) AS _slice"
+        return side.selectExpr("*", group).join(large_groups, "_group", "left").selectExpr(*side.columns, slices)
 
-    to_every_slice = salted(rows, "explode(sequence(0L, coalesce(_slices, 1) - 1))")
-    in_one_slice = salted(members, f"pmod(xxhash64({', '.join(members.columns)}), coalesce(_slices, 1))")
-    return to_every_slice.join(in_one_slice, [*keys, "_slice"]).drop("_slice")
+    return salted(rows, "NOT _of_members").join(salted(members, "_of_members"), [*keys, "_slice"]).drop("_slice")

@@ -6,9 +6,6 @@ neighbours if they share a `via`, as two authors share a book.
 
 from __future__ import annotations
 
-from collections import defaultdict
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +16,6 @@ from shelfwork.sources.scratch import materialize, materialize_measured
 
 # Iterations that run as one plan, reusing one shuffle of the edges, before the state is written.
 STRIDE = 5
-# A search that has gone this deep, and has at most so many memberships left, is finished in one task.
-TAIL_DEPTH = 20
-TAIL_ROWS = 500_000
 
 
 def pagerank(
@@ -54,7 +48,7 @@ def pagerank(
     return scores
 
 
-def distances(memberships: DataFrame, start: DataFrame, tail_depth: int = TAIL_DEPTH) -> DataFrame:
+def distances(memberships: DataFrame, start: DataFrame) -> DataFrame:
     """`node` and `hops` for every node that can be reached from the nodes of `start`, at any distance.
 
     The search alternates between nodes and what they share, so neighbours are never listed in pairs.
@@ -75,35 +69,8 @@ def distances(memberships: DataFrame, start: DataFrame, tail_depth: int = TAIL_D
         if farthest != depth:
             return stack(found)
         behind = frontier.unionByName(reached.where(f"hops < {depth}"))
-        memberships, remaining = materialize_measured(lookup(memberships, behind, "node", how="anti"), "ahead")
+        memberships = materialize(lookup(memberships, behind, "node", how="anti"), "ahead")
         frontier = reached.where(f"hops = {depth}")
-        if depth >= tail_depth and remaining <= TAIL_ROWS:
-            return stack([*found, _walk_tail(memberships, frontier)])
-
-
-def _walk_tail(memberships: DataFrame, frontier: DataFrame) -> DataFrame:
-    """Finish the search in one task. A long thin chain would otherwise cost two shuffles for every node."""
-
-    def walk(batches):
-        vias, members, hops = defaultdict(list), defaultdict(list), {}
-        for batch in batches:
-            for node, via, distance in zip(*batch.to_pydict().values()):
-                vias[node].append(via)
-                members[via].append(node)
-                if distance is not None:
-                    hops[node] = distance
-        queue, frontier_size = list(hops), len(hops)
-        for node in queue:
-            for via in vias[node]:
-                unseen = {other for other in members.pop(via, ()) if other not in hops}
-                hops.update(dict.fromkeys(unseen, hops[node] + 1))
-                queue.extend(unseen)
-        beyond = queue[frontier_size:]
-        if beyond:
-            yield pa.record_batch({"node": beyond, "hops": pa.array([hops[node] for node in beyond], pa.int32())})
-
-    tail = lookup(memberships, frontier, "node", how="left").select("node", "via", "hops")
-    return tail.repartition(1).mapInArrow(walk, "node bigint, hops int")
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 The plain way lists the distinct (src, dst) pairs. That is quadratic in a *hub*: a middle node with many
 edges on both sides, such as a book with a million authors. So hubs are not expanded into pairs.
 
-Each source orders its hubs by size. Sources whose orders begin with the same hubs share a *circle* for the
-last of them: that hub's targets, less those of the hubs before it. A circle is summed once and the sum
-goes to all its sources. The largest hub has one circle, and the n-th largest at most 2^(n-1).
+Hubs that have the same targets, such as the volumes of one series, count as one. Each source orders its hubs by
+size. Sources whose orders begin with the same hubs share a *circle* for the last of them: that hub's targets, less
+those of the hubs before it. A circle is summed once and the sum goes to all its sources. The largest hub has one
+circle, and the n-th largest at most 2^(n-1).
 What a source reaches in other ways, and not through its circles, is listed pair by pair.
 """
 
@@ -18,14 +19,13 @@ from pyspark.sql import functions as F
 
 from shelfwork.operators.counting import stack
 from shelfwork.operators.joins import fan_out, lookup
-from shelfwork.operators.ordering import top_per_group
 from shelfwork.sources.scratch import materialize, materialize_measured
 
 # A middle node is a hub if it has more edges than this on both sides. Expanding any other one
 # therefore gives at most this many pairs per edge.
 HUB_DEGREE = 128
-# How many of a source's largest hubs form circles. Its further hubs are expanded like small nodes.
-MAX_CIRCLES = 64
+# A digest of 128 bits that does not depend on the order of a group's targets.
+_TARGET_SET = "struct({})".format(", ".join(f"bit_xor(nvl2(dst, xxhash64({seed}, dst), 0))" for seed in (1, 2)))
 
 
 @dataclass(frozen=True)
@@ -52,14 +52,12 @@ class Reach:
         return rows.groupBy("src").agg(*sums)
 
 
-def two_hops(
-    first: DataFrame, second: DataFrame, hub_degree: int = HUB_DEGREE, max_circles: int = MAX_CIRCLES
-) -> Reach:
+def two_hops(first: DataFrame, second: DataFrame, hub_degree: int = HUB_DEGREE) -> Reach:
     """Chain the distinct edges `first` (src, via) and `second` (via, dst)."""
     hubs, num_hubs = materialize_measured(
         stack([first, second])
         .groupBy("via")
-        .agg(F.expr("count(src) AS sources"), F.expr("count(dst) AS targets"))
+        .agg(F.expr("count(src) AS sources"), F.expr("count(dst) AS targets"), F.expr(f"{_TARGET_SET} AS target_set"))
         .where(f"least(sources, targets) > {hub_degree:d}"),
         "hubs",
     )
@@ -67,10 +65,13 @@ def two_hops(
         return Reach(_expand(first, second).selectExpr("*", "binary(NULL) AS circle"))
 
     # One row per source and hub. Its `path` is the set of that hub and the source's larger ones.
-    so_far = "OVER (PARTITION BY src ORDER BY rank)"
+    twins = hubs.groupBy("target_set", "targets").agg(F.expr("min(via) AS twin"))
+    so_far = "OVER (PARTITION BY src ORDER BY targets DESC, via)"
     steps = materialize(
-        top_per_group(lookup(first, hubs, "via"), "src", [F.desc("targets"), "via"], max_circles)
-        .selectExpr("src", "via", "rank", f"sort_array(collect_list(via) {so_far}) AS path")
+        lookup(first, lookup(hubs, twins, "target_set", "targets"), "via")
+        .selectExpr("src", "twin AS via", "targets")
+        .distinct()
+        .selectExpr("src", "via", f"sort_array(collect_list(via) {so_far}) AS path")
         .selectExpr("*", "unhex(sha2(array_join(path, ','), 256)) AS circle"),
         "hub-paths",
     )
@@ -79,8 +80,8 @@ def two_hops(
     circles = steps.selectExpr("circle", "via", "array_remove(path, via) AS covering").distinct()
     circle_targets = _uncovered(fan_out(circles, hub_edges, "via"), "circle", hub_edges)
 
-    pairs = _expand(first.join(steps, ["src", "via"], "anti"), second)
-    whole_paths = steps.groupBy("src").agg(F.expr("max_by(path, rank) AS covering"))
+    pairs = _expand(lookup(first, hubs, "via", how="anti"), lookup(second, hubs, "via", how="anti"))
+    whole_paths = steps.groupBy("src").agg(F.expr("max_by(path, size(path)) AS covering"))
     direct = _uncovered(lookup(pairs, whole_paths, "src", how="left"), "src", hub_edges)
     sources = stack([steps.select("src", "circle"), first.select("src").distinct()])
     return Reach(stack([direct, circle_targets]), materialize(sources, "sources"))

@@ -54,10 +54,8 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float, crowd: in
     )
     if num_crowded:
         split = _split_by_rare_grams(lookup(entries, crowded, "bucket", how="semi"), texts, threshold)
-        others = lookup(entries, crowded, "bucket", how="anti")
-        pairs = stack([fan_out(*_sides(split), "bucket"), lookup(*_sides(others), "bucket")])
-    else:
-        pairs = lookup(*_sides(entries), "bucket")
+        entries = stack([split, lookup(entries, crowded, "bucket", how="anti")])
+    pairs = fan_out(*_sides(entries), "bucket", both=True)
 
     # Outlines differ in no more bits than the sets do in trigrams.
     most_differences = f"(1 - {threshold}D) / (1 + {threshold}D) * (left_size + right_size) + 1e-9"

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.operators.joins import lookup
+from shelfwork.operators.joins import fan_out, lookup
 from shelfwork.operators.ordering import top_per_group, top_rows
 from shelfwork.operators.reach import two_hops
 from shelfwork.plans.graph import Graph
+from shelfwork.sources.scratch import materialize
 
 
 def books_in_year(graph: Graph, year: int = 1999) -> DataFrame:
@@ -132,7 +133,7 @@ def monthly_book_downloads(graph: Graph) -> DataFrame:
         .agg(F.expr("sum(daily_downloads) AS downloads"))
     )
     return (
-        lookup(graph.expand("LINKED_TO"), per_document, "doc_id")
+        fan_out(materialize(per_document, "months"), materialize(graph.expand("LINKED_TO"), "links"), "doc_id")
         .groupBy("book_id", "month_start")
         .agg(F.expr("count(*) AS active_documents"), F.expr("coalesce(sum(downloads), 0) AS downloads"))
     )

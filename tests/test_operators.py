@@ -92,11 +92,12 @@ def test_ranges_cover_all_rows_in_order(spark, size, runs):
     assert sum(parts, []) == list(range(size))
 
 
-def test_fan_out_equals_a_plain_join(cluster_like):
-    left = [(key, n) for n, key in enumerate(["hot"] * 20 + ["cold", "unmatched", None])]
-    right = [(key, n % 40) for n, key in enumerate(["hot"] * 50 + ["cold", None])]
+@pytest.mark.parametrize("both", [False, True])
+def test_fan_out_equals_a_plain_join(cluster_like, both):
+    left = [(key, n) for n, key in enumerate(["hot"] * 20 + ["lopsided"] * 30 + ["cold", "unmatched", None])]
+    right = [(key, n % 40) for n, key in enumerate(["hot"] * 50 + ["lopsided"] * 3 + ["cold", None])]
     rows, members = frame(cluster_like, "key string, a int", left), frame(cluster_like, "key string, b int", right)
-    joined = fan_out(rows, members, "key", slice_size=4)
+    joined = fan_out(rows, members, "key", slice_size=4, both=both)
     assert bag(joined) == bag((key, a, b) for key, a in left for other, b in right if key and key == other)
 
 
@@ -121,24 +122,42 @@ def test_upsert_overwrites_with_null_and_keeps_the_rest(spark):
 def test_a_chain_of_conflicts_admits_every_other_row(spark):
     chain = [(n, [f"id{(n + 1) // 2}", f"name{n // 2}"]) for n in range(300)]
     crowd = [(1_000 + n, ["hot", f"own{n}"]) for n in range(50)] + [(2_000, ["own7"])]
-    admitted = admit_in_order(frame(spark, "row_id bigint, keys array<string>", chain + crowd), chain_rows=200)
+    admitted = admit_in_order(frame(spark, "row_id bigint, keys array<string>", chain + crowd))
     assert sorted(row.row_id for row in admitted.collect()) == [*range(0, 300, 2), 1_000, 2_000]
 
 
+def test_independent_chains_are_settled_side_by_side(cluster_like):
+    rng = random.Random(0)
+    rows = [(50 * n + c, [f"id{c}.{(n + 1) // 2}", f"name{c}.{n // 2}"]) for c in range(50) for n in range(40)]
+    rows += [(5_000 + n, [f"id{rng.randrange(50)}.{rng.randrange(25)}", f"own{n // 2}"]) for n in range(30)]
+    taken, expected = set(), []
+    for row_id, keys in sorted(rows):
+        if taken.isdisjoint(keys):
+            taken.update(keys)
+            expected.append(row_id)
+    admitted = admit_in_order(frame(cluster_like, "row_id bigint, keys array<string>", rows))
+    assert sorted(row.row_id for row in admitted.collect()) == expected
+    by_task = [cluster_like.read.parquet(file).count() for file in admitted.inputFiles()]
+    assert max(by_task) < len(expected) / 2
+
+
 def overlapping_groups(seed, nodes=40):
     rng = random.Random(seed)
     sizes = [30, 25, 25, 20, 12, 9, 6, 3, 3, 2, 2, 2, 1]
     return [(node, via) for via, size in enumerate(sizes) for node in rng.sample(range(nodes), size)]
 
 
-@pytest.mark.parametrize(("hub_degree", "max_circles"), [(100, 64), (4, 64), (4, 2)])
-def test_two_hops_count_each_target_once(spark, hub_degree, max_circles):
+@pytest.mark.parametrize("hub_degree", [100, 10, 4, 0])
+def test_two_hops_count_each_target_once(spark, hub_degree):
     first, second = overlapping_groups(1), overlapping_groups(2, nodes=60)
+    # More groups with the same targets, but other sources.
+    first += [(src, via + 100) for src, via in overlapping_groups(4, nodes=50)]
+    second += [(dst, via + 100) for dst, via in second]
     reached = defaultdict(set)
     for src, via in first:
         reached[src] |= {dst for dst, other in second if other == via}
     edges = frame(spark, "src bigint, via bigint", first), frame(spark, "dst bigint, via bigint", second)
-    reach = two_hops(*edges, hub_degree, max_circles)
+    reach = two_hops(*edges, hub_degree)
     totals = reach.totals(frame(spark, "dst bigint, bit bigint", [(dst, 2**dst) for dst in range(60)]))
     assert dict(totals.collect()) == {src: sum(2**dst for dst in targets) for src, targets in reached.items()}
 
@@ -150,6 +169,13 @@ def test_overlapping_hubs_are_not_expanded_into_pairs(spark):
     assert reach.sources.count() + reach.targets.count() < 10 * size
 
 
+def test_any_number_of_hubs_with_the_same_members_count_as_one(spark):
+    edges = spark.range(300).selectExpr("id", "explode(sequence(1L, 65L)) AS via")
+    reach = two_hops(edges.withColumnRenamed("id", "src"), edges.withColumnRenamed("id", "dst"))
+    assert (reach.targets.count(), reach.sources.count()) == (300, 600)
+    assert bag(reach.totals(spark.range(300).selectExpr("id AS dst", "1 AS n")).select("n")) == {(300,): 300}
+
+
 @pytest.mark.parametrize(("hub_degree", "iterations"), [(100, 7), (4, 3)])
 def test_pagerank_equals_the_pairwise_definition(spark, hub_degree, iterations):
     rows = overlapping_groups(3) + [(90, 50), (91, 51), (92, 51), (92, 51)]
@@ -159,13 +185,13 @@ def test_pagerank_equals_the_pairwise_definition(spark, hub_degree, iterations):
     assert all(row.degree == len(one_by_one.neighbours(rows)[row.node]) for row in scores)
 
 
-@pytest.mark.parametrize(("length", "tail_depth"), [(0, 99), (5, 99), (14, 99), (1_000, 5), (5, 5)])
-def test_distances_follow_a_path_to_its_end(spark, length, tail_depth):
+@pytest.mark.parametrize("length", [0, 5, 14, 60])
+def test_distances_follow_a_path_to_its_end(spark, length):
     path = [(node, 100 + step) for step in range(length) for node in (step, step + 1)]
     shortcuts = [(node, -step) for step in range(6, length - 3, 7) for node in (step, step + 3)]
     rows = [*path, *shortcuts, (0, 1), (5_000, 2), (5_001, 2)]
     start = frame(spark, "node bigint", [(0,)])
-    found = networks.distances(frame(spark, "node bigint, via bigint", rows), start, tail_depth)
+    found = networks.distances(frame(spark, "node bigint, via bigint", rows), start)
     assert bag(found) == bag(one_by_one.distances(rows, 0).items())
 
 

@@ -49,6 +49,16 @@ def test_fan_out_shares_out_the_output_of_one_key(cluster_like):
     assert largest_share(fan_out(rows, members, "key")) < 0.25
 
 
+def test_fan_out_also_shares_out_a_key_that_is_hot_among_the_rows_alone(cluster_like):
+    rows = cluster_like.range(20_000).selectExpr("id div 100000 AS key", "id AS a")
+    members = cluster_like.range(100).selectExpr("id div 1000 AS key", "id AS b")
+    assert largest_share(fan_out(rows, members, "key", both=True)) < 0.25
+
+
+def test_a_filter_on_the_join_key_reaches_both_scans(spark, small_dir):
+    assert final_plan(catalog.editions_inner(spark, small_dir).where("book_id = 1")).count("EqualTo(book_id,1)") == 2
+
+
 @pytest.mark.parametrize(("rows", "is_shuffled"), [(10**3, False), (10**5, True), (10**12, False)])
 def test_only_an_input_of_a_few_splits_is_spread(spark, rows, is_shuffled):
     table = spark.range(rows)
