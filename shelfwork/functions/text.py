@@ -1,7 +1,6 @@
 """Text expressions as SQL text, for use in `selectExpr`, `where` and `expr`.
 
-Case is folded with Spark's `lower`, which is full Unicode: İ gives i and a combining dot (unless the JVM's
-own locale is Turkish), and a word-final Σ gives ς. Nothing is trimmed or normalized unless a function says so.
+Nothing is trimmed or normalized unless a function says so.
 """
 
 from __future__ import annotations
@@ -12,9 +11,17 @@ import re
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 
 
+def fold_case(text: str) -> str:
+    """The text in lower case, by full Unicode: İ gives i and a combining dot, and a word-final Σ gives ς.
+
+    Spark's plain `lower` follows the JVM's locale. Under the root collation it does not.
+    """
+    return f"CAST(binary(lower(collate({text}, 'UNICODE'))) AS string)"
+
+
 def tokens(text: str) -> str:
     """The lowercased tokens of a text, in order; null for null. There is no stemming and no stop list."""
-    return f"regexp_extract_all(lower({text}), r'{TOKEN_PATTERN}', 0)"
+    return f"regexp_extract_all({fold_case(text)}, r'{TOKEN_PATTERN}', 0)"
 
 
 def tokenize(query: str) -> list[str]:
@@ -40,7 +47,8 @@ def term_counts(sorted_tokens: str) -> str:
 
 def tags(text: str) -> str:
     """The distinct, lowercased, non-empty pieces of a comma-separated list, without surrounding spaces."""
-    return f"array_distinct(array_remove(transform(split({text}, ','), piece -> lower(trim(piece))), ''))"
+    pieces = f"transform(split({text}, ','), piece -> {fold_case('trim(piece)')})"
+    return f"array_distinct(array_remove({pieces}, ''))"
 
 
 def names(credit: str) -> str:
@@ -59,5 +67,5 @@ def given_name_first(name: str) -> str:
 
 def name_key(name: str) -> str:
     """What the spellings of a name share, whatever their order, case and punctuation. Null if nothing is left."""
-    words = rf"regexp_extract_all(lower({given_name_first(name)}), r'[\p{{L}}\p{{M}}\p{{N}}]+', 0)"
+    words = rf"regexp_extract_all({fold_case(given_name_first(name))}, r'[\p{{L}}\p{{M}}\p{{N}}]+', 0)"
     return f"nullif(array_join({words}, ' '), '')"

@@ -85,9 +85,10 @@ def _mentions(db: Tables, credits: DataFrame) -> DataFrame:
 
 def _books_of_mentions(db: Tables, mentions: DataFrame) -> DataFrame:
     """An author's books, and those that a creator's document is a copy of: linked, and mostly the same title."""
-    links = lookup(stored_pairs(db), db["book"].selectExpr("book_id", "lower(title) AS book_title"), "book_id")
+    title = text.fold_case("title")
+    links = lookup(stored_pairs(db), db["book"].selectExpr("book_id", f"{title} AS book_title"), "book_id")
     copies = lookup(links, db["archive_document"], "doc_id").where(
-        "contains(lower(title), book_title) AND 2 * length(book_title) > length(title)"
+        f"contains({title}, book_title) AND 2 * length(book_title) > length(title)"
     )
     books = stack(
         [

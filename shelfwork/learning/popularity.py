@@ -11,14 +11,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwork.functions.text import fold_case
+from shelfwork.operators.joins import lookup
 from shelfwork.schema import Tables
 from shelfwork.sources.scratch import materialize
 
 # A prime, so that ids which advance in steps still spread over all folds.
 FOLDS = 31
 RIDGE = 1.0
-# Languages are told apart by their first two letters, hashed into this many groups.
-LANGUAGE_GROUPS = 8
 
 # The first is the intercept.
 FEATURES = (
@@ -32,7 +32,9 @@ FEATURES = (
     "int(creator IS NULL)",
     "log1p(length(title))",
     "log1p(length(subject))",
-    *(f"int(language_group = {group})" for group in range(LANGUAGE_GROUPS)),
+    # A language speaks through its documents' reports, never their known counts, so there may be any number of them.
+    "log1p(language_documents)",
+    "language_activity",
 )
 
 
@@ -50,16 +52,17 @@ def document_features(db: Tables) -> DataFrame:
         )
     )
     values = ", ".join(f"coalesce(double({feature}), 0)" for feature in FEATURES)
-    return (
-        db["archive_document"]
-        .selectExpr("*", f"pmod(xxhash64(left(lower(language), 2)), {LANGUAGE_GROUPS}) AS language_group")
-        .join(reports, "doc_id", "left")
-        .selectExpr(
-            "doc_id",
-            f"int(pmod(doc_id, {FOLDS})) AS fold",
-            f"array({values}) AS features",
-            "IF(downloads >= 0, log1p(downloads), NULL) AS target",
-        )
+    documents = db["archive_document"].withColumn("language", F.expr(f"coalesce({fold_case('language')}, '')"))
+    documents = documents.join(materialize(reports, "report-totals"), "doc_id", "left")
+    languages = documents.groupBy("language").agg(
+        F.expr("count(*) AS language_documents"),
+        F.expr("avg(log1p(coalesce(reported_downloads, 0))) AS language_activity"),
+    )
+    return lookup(documents, languages, "language").selectExpr(
+        "doc_id",
+        f"int(pmod(doc_id, {FOLDS})) AS fold",
+        f"array({values}) AS features",
+        "IF(downloads >= 0, log1p(downloads), NULL) AS target",
     )
 
 

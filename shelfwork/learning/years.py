@@ -23,7 +23,6 @@ from shelfwork.sources.scratch import materialize
 FOLDS = 3
 # An estimate is close if it is off by no more years than this.
 TOLERANCE = 10
-LAST_YEAR = 9999
 # The variance assumed for an author's years until their books show otherwise.
 PRIOR_VARIANCE = 100
 # How often each kind of clue is taken to come close before there is data, and how many books that is worth.
@@ -35,15 +34,19 @@ CLUE_TYPE = ["fold", "kind", "strength"]
 MOMENTS = {"books": "year div year", "years": "year", "squares": "year * year"}
 
 
-def estimate_years(db: Tables) -> DataFrame:
-    """Each book's `estimated_year`, and whether its true year `is_missing`. Null only without any clue."""
+def estimate_years(db: Tables, possible_years: tuple[int, int] = (1, 9999)) -> DataFrame:
+    """Each book's `estimated_year`, and whether its true year `is_missing`. Null only without any clue.
+
+    `possible_years` gives the first and last year that can be meant. Every year counts as evidence, and one outside
+    them counts as the nearer of the two, so that a single mistyped year cannot drag a mean away.
+    """
     books = db["book"].selectExpr(
-        "book_id", f"int(pmod(book_id, {FOLDS})) AS fold", f"{_clamped('first_publish_year')} AS year"
+        "book_id", f"int(pmod(book_id, {FOLDS})) AS fold", f"{_clamped('first_publish_year', possible_years)} AS year"
     )
     # A book is used twice: to be estimated, with no fold hidden, and to train the fold before its own.
     uses = books.selectExpr("*", f"explode(array(NULL, pmod(fold - 1, {FOLDS}))) AS hidden")
-    clues = stack([_copy_clues(db, uses), _author_clues(db, books, uses), _catalog_clues(books, uses)])
-    clues = materialize(clues, "clues")
+    clues = [_copy_clues(db, uses, possible_years), _author_clues(db, books, uses), _catalog_clues(books, uses)]
+    clues = materialize(stack(clues), "clues")
 
     model = _learn(clues.where("hidden IS NOT NULL AND year IS NOT NULL").withColumn("fold", F.col("hidden")))
     reliability = f"(coalesce(close, 0) + {PRIOR_BOOKS} * {PRIOR_RELIABILITY}) / (coalesce(tried, 0) + {PRIOR_BOOKS})"
@@ -55,7 +58,7 @@ def estimate_years(db: Tables) -> DataFrame:
         .agg(F.expr(f"max(struct({reliability}, guess + coalesce(offset, 0) AS year)).year AS estimate"))
     )
     return books.join(best, "book_id", "left").selectExpr(
-        "book_id", "year IS NULL AS is_missing", f"{_clamped('estimate')} AS estimated_year"
+        "book_id", "year IS NULL AS is_missing", f"{_clamped('estimate', possible_years)} AS estimated_year"
     )
 
 
@@ -77,14 +80,15 @@ def _learn(clues: DataFrame) -> DataFrame:
     )
 
 
-def _copy_clues(db: Tables, uses: DataFrame) -> DataFrame:
+def _copy_clues(db: Tables, uses: DataFrame, possible_years: tuple[int, int]) -> DataFrame:
     """Editions and archive copies come after the first publication, so the earliest of each is the clue."""
     editions = db["book_edition"].selectExpr("book_id", "'edition' AS kind", "edition_year AS copy_year")
     documents = lookup(stored_pairs(db), db["archive_document"], "doc_id")
     documents = documents.selectExpr("book_id", "'document' AS kind", "year AS copy_year")
     earliest = (
         stack([editions, documents])
-        .where(f"copy_year BETWEEN 1 AND {LAST_YEAR}")
+        .where("copy_year IS NOT NULL")
+        .withColumn("copy_year", F.expr(_clamped("copy_year", possible_years)))
         .groupBy("book_id", "kind")
         # The strengths are 1, 2, up to 4, and more copies.
         .agg(F.expr("min(copy_year) AS guess"), F.expr("int(least(ceil(log2(count(*))), 3)) AS strength"))
@@ -140,5 +144,6 @@ def _other_books(with_sums: DataFrame, kept: list[str]) -> DataFrame:
     return others.where("books > 0").selectExpr("*", "int(round(years / books)) AS mean")
 
 
-def _clamped(year: str) -> str:
-    return f"int(CASE WHEN {year} < 1 THEN 1 WHEN {year} > {LAST_YEAR} THEN {LAST_YEAR} ELSE {year} END)"
+def _clamped(year: str, possible_years: tuple[int, int]) -> str:
+    first, last = possible_years
+    return f"int(CASE WHEN {year} < {first:d} THEN {first:d} WHEN {year} > {last:d} THEN {last:d} ELSE {year} END)"
