@@ -19,10 +19,10 @@ from shelfwork.plans.records import ARCHIVE, ARRIVAL
 from shelfwork.sources.scratch import materialize
 from shelfwork.sources.store import Snapshot
 from shelfwork.sources.tables import only
-from shelfwork.streaming.runner import read_inbox, start_stream
+from shelfwork.streaming.runner import Inbox, read_inbox, start_stream
 
 
-def load_batches(spark: SparkSession, inbox: str, folder: str, every: str | None = None) -> StreamingQuery:
+def load_batches(spark: SparkSession, inbox: str | Inbox, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep the seven tables loaded and linked. Batches that come in `batch_id` order load as in one run."""
 
     def apply(database: Snapshot, batches: DataFrame) -> Snapshot:
@@ -31,7 +31,7 @@ def load_batches(spark: SparkSession, inbox: str, folder: str, every: str | None
     return start_stream(read_inbox(spark, inbox, "harvest_batch"), folder, "load_batches", apply, every)
 
 
-def load_documents(spark: SparkSession, inbox: str, folder: str, every: str | None = None) -> StreamingQuery:
+def load_documents(spark: SparkSession, inbox: str | Inbox, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep each identifier's first valid archive record, in whatever order the batches come.
 
     A delivery appends its own winners to `document`, instead of rewriting the table. Read the table
@@ -58,7 +58,7 @@ def current_documents(sightings: DataFrame) -> DataFrame:
 
 
 def total_daily_downloads(
-    spark: SparkSession, inbox: str, folder: str, documents: DataFrame, every: str | None = None
+    spark: SparkSession, inbox: str | Inbox, folder: str, documents: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep `daily_downloads`, the totals by day and document language. Each `stat_id` counts once."""
 
@@ -72,7 +72,9 @@ def total_daily_downloads(
     return start_stream(read_inbox(spark, inbox, "archive_stats"), folder, "total_daily_downloads", apply, every)
 
 
-def add_reports_to_graph(spark: SparkSession, inbox: str, folder: str, every: str | None = None) -> StreamingQuery:
+def add_reports_to_graph(
+    spark: SparkSession, inbox: str | Inbox, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Add each report to the graph in `folder` as a node, with an edge from its document if that exists."""
 
     def apply(graph: Snapshot, reports: DataFrame) -> Snapshot:
@@ -85,7 +87,7 @@ def add_reports_to_graph(spark: SparkSession, inbox: str, folder: str, every: st
 
 
 def link_documents(
-    spark: SparkSession, inbox: str, folder: str, books: BookTitles, every: str | None = None
+    spark: SparkSession, inbox: str | Inbox, folder: str, books: BookTitles, every: str | None = None
 ) -> StreamingQuery:
     """Append to `link` every book that a new document's title contains, and its id to `seen_document`."""
 

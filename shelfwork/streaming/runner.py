@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,9 +14,18 @@ from shelfwork.sources.scratch import materialize, scratch_scope
 from shelfwork.sources.store import Fold, Snapshot, open_store
 
 
-def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """Stream the Parquet files that appear in `inbox`, with the declared schema of `table`."""
-    return spark.readStream.schema(schema_of(table)).parquet(inbox)
+@dataclass(frozen=True)
+class Inbox:
+    """A folder in which Parquet files appear. A backlog is worked off oldest first, `max_files` at a time."""
+
+    folder: str
+    max_files: int = 10_000
+
+
+def read_inbox(spark: SparkSession, inbox: str | Inbox, table: str) -> DataFrame:
+    """Stream the files of an inbox, or of a folder with the default limit, with the declared schema of `table`."""
+    inbox = inbox if isinstance(inbox, Inbox) else Inbox(inbox)
+    return spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", inbox.max_files).parquet(inbox.folder)
 
 
 def start_stream(
