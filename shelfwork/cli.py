@@ -13,9 +13,8 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwork.jobs import index, load, maintain, migrate, reports
+from shelfwork.jobs import dump, index, layout, load, maintain, migrate, reports, views
 from shelfwork.operators.counting import row_counts
-from shelfwork.plans import catalog
 from shelfwork.plans.audit import audit_tables
 from shelfwork.plans.graph import split_export
 from shelfwork.plans.linking import BookTitles
@@ -28,6 +27,7 @@ from shelfwork.sources.responses import read_responses
 from shelfwork.sources.store import open_store, replace_store
 from shelfwork.sources.tables import only, open_tables
 from shelfwork.streaming import jobs as streams
+from shelfwork.streaming.runner import Inbox
 
 SHOWN_ROWS = 40
 COMMANDS: dict[str, Callable[..., DataFrame]] = {}
@@ -77,9 +77,30 @@ def export_tables(spark, tables: str, url: str, jdbc_options: str = ""):
 
 
 @command
-def insert_rows(spark, database: str, staged_rows: str):
-    """Insert offered rows under all rules of the schema."""
-    changed = maintain.insert_staged_rows(open_store(spark, database), _read(spark, staged_rows, "staged_row"))
+def dump_database(spark, tables: str, output: str):
+    """Write the seven tables to a new folder as portable text."""
+    db = only(open_tables(spark, tables), *TABLES)
+    dump.dump_database(spark, db, output)
+    return _sizes(db)
+
+
+@command
+def restore_database(spark, dumped: str, database: str):
+    """Replace a database by the tables of a dump, unless the dump is incomplete."""
+    return _sizes(dump.restore_database(spark, dumped, database))
+
+
+@command
+def document_history(spark, responses: str, output: str, file_format: str = "parquet"):
+    """Write the dated versions of each archive document's metadata."""
+    return _sizes(load.build_version_history(read_responses(spark, responses, file_format), output))
+
+
+@command
+def insert_rows(spark, database: str, staged_rows: str, generate_ids: bool = False):
+    """Insert offered rows under all rules of the schema, with their own ids or with generated ones."""
+    insert = maintain.insert_with_generated_ids if generate_ids else maintain.insert_staged_rows
+    changed = insert(open_store(spark, database), _read(spark, staged_rows, "staged_row"))
     return changed["staged_outcome"].groupBy("outcome").count()
 
 
@@ -97,6 +118,14 @@ def link_titles(spark, database: str):
     return _sizes(maintain.add_missing_links(open_store(spark, database)))
 
 
+@command
+def remove_links(spark, database: str, links: str = ""):
+    """Remove the links whose link_id is in the Parquet table --links, or else all that are wrong."""
+    db = open_store(spark, database)
+    changed = maintain.remove_links(db, spark.read.parquet(links)) if links else maintain.remove_bad_links(db)
+    return changed["removed_link"].groupBy("frees_book").count()
+
+
 @command
 def delete_authors_and_documents(spark, database: str, requests: str):
     """Delete the requested authors and documents with their dependants."""
@@ -167,6 +196,12 @@ def top_books(spark, responses: str, output: str, file_format: str = "parquet"):
     return reports.top_books_from_responses(read_responses(spark, responses, file_format), output)
 
 
+@command
+def look_up(spark, tables: str, table: str, column: str, value: str, layouts: str):
+    """Find the rows that have a value in a column, through a copy that is kept up to date under `layouts`."""
+    return layout.look_up(open_tables(spark, tables)[table], column, value, f"{layouts}/{table}/{column}")
+
+
 @command
 def index_documents(spark, tables: str, text_index: str, refresh: bool = False, buckets: int = 0):
     """Build a full-text index of the documents, or with --refresh upsert them into an existing one."""
@@ -183,15 +218,15 @@ def search(spark, text_index: str, words: str, limit: int = 10):
 
 
 @command
-def stream_database(spark, inbox: str, database: str, every: str = ""):
+def stream_database(spark, inbox: str, database: str, every: str = "", max_files: int = Inbox.max_files):
     """Load batches as they arrive. Like all streams, it stops when caught up unless --every gives an interval."""
-    return _await(spark, streams.load_batches(spark, inbox, database, every), database)
+    return _await(spark, streams.load_batches(spark, Inbox(inbox, max_files), database, every), database)
 
 
 @command
-def stream_documents(spark, inbox: str, output: str, every: str = ""):
+def stream_documents(spark, inbox: str, output: str, every: str = "", max_files: int = Inbox.max_files):
     """Keep the first valid record of each archive identifier, in whatever order the batches arrive."""
-    return _await(spark, streams.load_documents(spark, inbox, output, every), output)
+    return _await(spark, streams.load_documents(spark, Inbox(inbox, max_files), output, every), output)
 
 
 @command
@@ -214,10 +249,17 @@ def stream_links(spark, inbox: str, tables: str, output: str, every: str = ""):
     return _await(spark, streams.link_documents(spark, inbox, output, books, every), output)
 
 
+@command
+def store_view(spark, database: str, name: str, statement: str):
+    """Store a view with a database, in place of any other of that name."""
+    views.store_views(open_store(spark, database), {name: statement})
+    return sql(spark, database, f"TABLE {name}")
+
+
 @command
 def sql(spark, tables: str, statement: str, output: str = ""):
-    """Run Spark SQL over the seven tables and the three views."""
-    catalog.register_sql_views(open_tables(spark, tables))
+    """Run Spark SQL over the seven tables and their views."""
+    views.open_for_sql(spark, tables)
     return _saved(spark.sql(statement), output)
 
 

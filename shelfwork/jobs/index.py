@@ -1,48 +1,19 @@
-"""Stored layouts that let a lookup skip most of the data: books by year, and the full-text index."""
+"""Building a stored full-text index, and keeping it current by appending what changed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwork.operators.partitioning import spread
-from shelfwork.operators.upsert import upsert
 from shelfwork.plans import search
-from shelfwork.plans.search import INDEXED_FIELDS, TextIndex
-from shelfwork.schema import Tables
+from shelfwork.plans.search import INDEXED_FIELDS, TextIndex, by_document, by_term
 from shelfwork.sources.scratch import materialize, materialize_measured, scratch_scope
 from shelfwork.sources.store import Snapshot, open_store
 
-FIRST_DECADE, LAST_DECADE = 1800, 2100
 MAX_DEFAULT_BUCKETS = 1_024
 
 
-def ensure_year_layout(books: DataFrame, folder: str, source: str = "") -> Snapshot:
-    """Store the books in a directory per decade, sorted by year, unless that was done for this `source`.
-
-    `source` is any text that changes when the books do. Ranges of year and id share out a crowded year.
-    """
-    layout = open_store(books.sparkSession, folder)
-    if layout.state.get("source") == source:
-        return layout
-    arranged = (
-        books.selectExpr("*", f"{_decade('first_publish_year')} AS decade")
-        .repartitionByRange("first_publish_year", "book_id")
-        .sortWithinPartitions("decade", "first_publish_year")
-    )
-    return layout.stage({"book": arranged}, state={"source": source}, partition_by={"book": "decade"}).publish()
-
-
-def titles_of_year(layout: Tables, year: int = 1999) -> DataFrame:
-    """Look a year up. Other decades are never opened, and Parquet statistics skip the other years."""
-    of_decade = layout["book"].where(f"decade = {_decade(f'{year:d}')}")
-    return of_decade.where(f"first_publish_year = {year:d}").selectExpr("title")
-
-
-def _decade(year: str) -> str:
-    """Unknown and implausible years share the outermost decades, so dirt cannot multiply the directories."""
-    return f"int(least(greatest({year}, {FIRST_DECADE}), {LAST_DECADE}) div 10 * 10)"
-
-
 def open_text_index(spark: SparkSession, folder: str) -> TextIndex:
     return _as_index(open_store(spark, folder))
 
@@ -50,7 +21,7 @@ def open_text_index(spark: SparkSession, folder: str) -> TextIndex:
 def build_text_index(
     documents: DataFrame, folder: str, buckets: int | None = None, source: str | None = None
 ) -> TextIndex:
-    """Index titles and subjects afresh. Postings go to `buckets` directories; by default one per core.
+    """Index titles and subjects afresh. Each table goes to `buckets` directories; by default one per core.
 
     If `source` is given and the index in `folder` was built for the same text, that index is kept.
     """
@@ -60,43 +31,59 @@ def build_text_index(
         return _as_index(store)
     buckets = buckets or min(spark.sparkContext.defaultParallelism, MAX_DEFAULT_BUCKETS)
     with scratch_scope(spark):
-        frequencies = materialize(search.term_frequencies(spread(documents, "doc_id")), "frequencies")
-        return _commit(store.emptied(), documents, frequencies, {"buckets": buckets, "source": source})
+        postings = materialize(_postings(spread(documents, "doc_id"), sign=1), "postings")
+        entries = _entries(documents, postings, buckets, revision=0)
+        staged = store.emptied().stage(
+            replace=entries | {"field_statistics": search.field_statistics(postings)},
+            state={"buckets": buckets, "source": source, "revision": 0},
+            partition_by=dict.fromkeys(entries, "bucket"),
+        )
+        return _as_index(staged.publish())
 
 
 def refresh_text_index(documents: DataFrame, folder: str) -> TextIndex:
-    """Upsert documents into the index in `folder`. Only those whose text differs are tokenized.
+    """Upsert documents into the index in `folder`. What is written follows the changed texts, not the index.
 
-    The index's table `last_changes` then lists the postings whose counts changed.
+    The index's table `last_changes` then lists the postings whose counts changed. Appended parts are merged, and
+    what cancels out is dropped, as they pile up.
     """
     store = open_store(documents.sparkSession, folder)
-    is_changed = "action IN ('created', 'updated')"
+    index, packed = _as_index(store), f"struct(doc_id, {', '.join(INDEXED_FIELDS)})"
     with scratch_scope(store.spark):
-        merged, num_changed = materialize_measured(
-            upsert(store["documents"], documents, "doc_id"), "merged", f"count_if({is_changed})"
-        )
-        changed = merged.where(is_changed)
-        stored = store["postings"].drop("df", "bucket")
-        fresh = materialize(search.term_frequencies(changed), "frequencies")
-        changes = {"last_changes": search.frequency_changes(stored.join(changed, "doc_id", "semi"), fresh)}
+        indexed = index.texts(documents).selectExpr("doc_id", f"{packed} AS old")
+        both = documents.selectExpr("doc_id", f"{packed} AS new").join(indexed, "doc_id", "left")
+        changed, num_changed = materialize_measured(both.where("NOT old <=> new"), "changed")
+        new_texts = changed.select("new.*")
+        postings = _postings(changed.select("old.*"), sign=-1).union(_postings(new_texts, sign=1))
+        postings = materialize(postings, "postings")
+        replaced = {"last_changes": search.frequency_changes(postings)}
         if not num_changed:
-            return _as_index(store.stage(changes).publish())
-        frequencies = fresh.unionByName(stored.join(changed, "doc_id", "anti"))
-        return _commit(store, merged, frequencies, {**store.state, "source": None}, **changes)
+            return _as_index(store.stage(replaced).publish())
 
+        replaced["field_statistics"] = search.field_statistics(postings, store["field_statistics"])
+        state = {"source": None, "revision": store.state["revision"] + 1}
+        entries = _entries(new_texts, search.net_postings(postings), index.buckets, state["revision"])
+        folds = {
+            "postings": lambda rows: by_term(search.net_postings(rows), index.buckets),
+            "terms": lambda rows: by_term(search.net_terms(rows), index.buckets),
+            "documents": lambda rows: by_document(search.latest_texts(rows), index.buckets),
+        }
+        return _as_index(store.stage(replaced, entries, state).compacted(folds).publish())
 
-def _commit(
-    store: Snapshot, documents: DataFrame, frequencies: DataFrame, state: dict, **reports: DataFrame
-) -> TextIndex:
-    tables = {
-        "postings": search.postings(frequencies, state["buckets"]),
-        "field_statistics": search.field_statistics(frequencies),
-        "documents": documents.selectExpr("doc_id", *INDEXED_FIELDS).orderBy("doc_id"),
+
+def _postings(documents: DataFrame, sign: int) -> DataFrame:
+    return search.term_frequencies(documents).withColumn("sign", F.lit(sign))
+
+
+def _entries(documents: DataFrame, postings: DataFrame, buckets: int, revision: int) -> dict[str, DataFrame]:
+    return {
+        "postings": by_term(postings, buckets),
+        "terms": by_term(search.net_terms(postings, "sign"), buckets),
+        "documents": by_document(documents.selectExpr("doc_id", *INDEXED_FIELDS, f"{revision} AS revision"), buckets),
     }
-    return _as_index(store.stage(tables | reports, state=state, partition_by={"postings": "bucket"}).publish())
 
 
 def _as_index(store: Snapshot) -> TextIndex:
-    if "buckets" not in store.state:
+    if "revision" not in store.state:
         raise FileNotFoundError(f"{store.folder} holds no text index")
-    return TextIndex(store, store.state["buckets"])
+    return TextIndex(store, store.state["buckets"], is_refreshed=store.state["revision"] > 0)

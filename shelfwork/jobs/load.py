@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from shelfwork.concurrency import in_parallel, once
 from shelfwork.operators.counting import counts_by_key
 from shelfwork.operators.ordering import highest, split_by_range
-from shelfwork.plans import loading, records
+from shelfwork.plans import history, loading, records
 from shelfwork.plans.records import ARCHIVE, CATALOG, Source
 from shelfwork.schema import TABLES, Tables
 from shelfwork.sources.scratch import materialize, materialize_measured, scratch_scope
@@ -35,6 +35,8 @@ LOG_COLUMNS = {
     "book_edition": "editions_added",
     "book_archive_link": "links_added",
 }
+# A load that credits by name also keeps the table `author_key`, to know its authors again in later batches.
+AUTHOR_KEY_COLUMNS = ("author_key", "author_id", "author_name")
 
 
 class Load:
@@ -81,7 +83,10 @@ class Load:
 
     def _new_rows(self, names: Sequence[str]) -> dict[str, DataFrame]:
         added = in_parallel(self._spark, *(partial(self.added, name) for name in names))
-        return {name: rows.selectExpr(*TABLES[name].columns) for name, rows in zip(names, added)}
+        tables = {name: rows.selectExpr(*TABLES[name].columns) for name, rows in zip(names, added)}
+        if self._credit_by_name and "author" in names:
+            tables["author_key"] = self._authors().select(*AUTHOR_KEY_COLUMNS)
+        return tables
 
     @once
     def _records(self, source: Source) -> DataFrame:
@@ -99,18 +104,28 @@ class Load:
 
     @once
     def _resolved(self) -> DataFrame:
-        catalog = self._records(CATALOG)
-        if self._credit_by_name:
-            catalog = loading.credit_by_name(catalog)
-        return materialize(loading.resolve_books(catalog, self._books(), self._stored), "resolved")
+        return materialize(loading.resolve_books(self._records(CATALOG), self._books(), self._stored), "resolved")
+
+    def _known_keys(self) -> DataFrame:
+        """The stored author keys whose authors have not been deleted since."""
+        if "author_key" not in self._database:
+            return empty_tables(self._spark)["author"].selectExpr("author_name AS author_key", "*")
+        known = self._database["author_key"].join(self._stored["author"], ["author_id", "author_name"], "semi")
+        return known.select(*AUTHOR_KEY_COLUMNS)
 
     @once
     def _authors(self) -> DataFrame:
+        if self._credit_by_name:
+            return loading.new_named_authors(self._resolved(), self._known_keys(), self._stored)
         return loading.new_authors(self._records(CATALOG), self._resolved(), self._stored)
 
     @once
     def _authorship(self) -> DataFrame:
-        return materialize(loading.new_authorship(self._resolved(), self._authors(), self._stored), "authorship")
+        if self._credit_by_name:
+            authors = self._authors().select(*AUTHOR_KEY_COLUMNS).unionByName(self._known_keys())
+        else:
+            authors = loading.authors_named_by_key(self._resolved(), self._authors(), self._stored)
+        return materialize(loading.new_authorship(self._resolved(), authors, self._stored), "authorship")
 
     @once
     def _editions(self) -> DataFrame:
@@ -147,10 +162,20 @@ def scan_responses(batches: DataFrame, source: Source, folder: str) -> Snapshot:
         return replace_store(batches.sparkSession, folder, tables)
 
 
+def build_version_history(batches: DataFrame, folder: str) -> Snapshot:
+    """Write `document_version`, the dated history that a load loses by keeping first copies, and a `quarantine`."""
+    with scratch_scope(batches.sparkSession):
+        checked = materialize(records.checked_records(batches, ARCHIVE), ARCHIVE.name)
+        versions = history.document_versions(checked, batches)
+        tables = {"document_version": versions, "quarantine": records.refused(checked)}
+        return replace_store(batches.sparkSession, folder, tables)
+
+
 def load_database(batches: DataFrame, folder: str, credit_by_name: bool = False) -> Snapshot:
     """Reset the database in `folder` and load all batches. Readers see the old one until the new is whole.
 
-    With `credit_by_name`, books go to their authors' real names instead of to authors named by key.
+    With `credit_by_name`, each author key becomes one author under their real name. Otherwise books go to authors
+    who are named after the keys, and the real names stay without books.
     """
     database = open_store(batches.sparkSession, folder).emptied()
     return _commit(batches, database, credit_by_name)

@@ -1,40 +1,61 @@
 """Jobs that change a database under its rules: inserting, linking and deleting.
 
 Each takes the current state of the database, commits all its changes at once, and returns the new state.
-Run again on that state, it changes no row of the seven tables.
+Run again on that state, it changes no row of the seven tables; except that rows without own ids are new every time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfwork.plans import deletion, downloads, linking, staging
+from shelfwork.operators.joins import narrowed
+from shelfwork.plans import deletion, downloads, generated_ids, linking, staging
 from shelfwork.schema import ARCHIVE_DOCUMENT, ARCHIVE_STATS, AUTHOR, TABLES
 from shelfwork.sources.scratch import materialize, materialize_all, scratch_scope
 from shelfwork.sources.store import Snapshot
+from shelfwork.sources.tables import empty_tables
 
 
 class BookIsLinked(ValueError):
     """A book cannot be deleted while it is linked to the archive."""
 
 
-def insert_staged_rows(database: Snapshot, staged: DataFrame) -> Snapshot:
-    """Insert the offered rows that all rules allow.
+def insert_staged_rows(database: Snapshot, staged: DataFrame, into: Collection[str] = TABLES) -> Snapshot:
+    """Insert the offered rows that all rules allow. Those for tables left out of `into` are passed over.
 
     `staged_outcome` then tells what became of each, and `staged_quarantine` gains the invalid rows and
     orphans with the rules that they break.
     """
     with scratch_scope(database.spark):
-        decided = materialize(staging.insertion_outcomes(staged, database), "outcomes")
+        others = [name for name in TABLES if name not in into]
+        staged = staged.where(~F.col("table_name").isin(others).eqNullSafe(True))
+        stored = database.beside(empty_tables(database.spark, others))
+        decided = materialize(staging.insertion_outcomes(staged, stored), "outcomes")
         appends = {
-            name: decided.where(f"outcome = 'inserted' AND table_name = '{name}'").selectExpr(*table.columns)
-            for name, table in TABLES.items()
+            name: decided.where(f"outcome = 'inserted' AND table_name = '{name}'").selectExpr(*TABLES[name].columns)
+            for name in into
         }
         appends |= database.unseen({"staged_quarantine": decided.where("outcome IN ('invalid', 'orphan')")})
         report = {"staged_outcome": decided.select("row_id", "table_name", "outcome")}
         return database.stage(replace=report, append=appends).publish()
 
 
+def insert_with_generated_ids(database: Snapshot, staged: DataFrame) -> Snapshot:
+    """Insert the offered rows under ids that continue each table's, with children pointing to their parents' new ids.
+
+    `staged_outcome` then tells how each was written, and `staged_quarantine` gains the invalid rows and orphans.
+    """
+    with scratch_scope(database.spark):
+        added, refused = generated_ids.generated_rows(staged, database)
+        appends = {name: rows.selectExpr(*TABLES[name].columns) for name, rows in added.items()}
+        appends |= database.unseen({"staged_quarantine": refused})
+        report = {"staged_outcome": generated_ids.outcomes(staged, added, refused)}
+        return database.stage(replace=report, append=appends).publish()
+
+
 def load_download_reports(database: Snapshot, reports: DataFrame) -> Snapshot:
     """Append the good, new reports to `archive_stats` and the bad ones to `report_quarantine`.
 
@@ -54,6 +75,26 @@ def add_missing_links(database: Snapshot) -> Snapshot:
         return database.stage(append={"book_archive_link": linking.missing_links(database)}).publish()
 
 
+def remove_links(database: Snapshot, links: DataFrame) -> Snapshot:
+    """Remove the links given by `link_id`, and keep their books and documents. Unknown ids are ignored.
+
+    `removed_link` then lists them, with `frees_book` if no link is left to keep their book from being deleted.
+    """
+    return _remove(database, narrowed(database["book_archive_link"], links, "link_id"))
+
+
+def remove_bad_links(database: Snapshot) -> Snapshot:
+    """Like `remove_links` for those that dangle, repeat an earlier one or match no title, with that `reason`."""
+    return _remove(database, linking.bad_links(database))
+
+
+def _remove(database: Snapshot, links: DataFrame) -> Snapshot:
+    with scratch_scope(database.spark):
+        removed = materialize(links, "removed-links")
+        staged = database.stage({"book_archive_link": database["book_archive_link"].join(removed, "link_id", "anti")})
+        return staged.stage({"removed_link": deletion.with_freed_books(removed, staged)}).publish()
+
+
 def delete_authors_and_documents(database: Snapshot, requests: DataFrame) -> Snapshot:
     """Delete the named authors with their authorship, and the named documents with their reports and links."""
     with scratch_scope(database.spark):

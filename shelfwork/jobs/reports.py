@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.concurrency import in_parallel
 from shelfwork.jobs import index
+from shelfwork.jobs.layout import look_up
 from shelfwork.jobs.load import load_database
 from shelfwork.jobs.migrate import build_graph
 from shelfwork.plans import catalog, graph_reports, search
@@ -31,8 +32,7 @@ def publish_graph_reports(spark: SparkSession, graph_folder: str, folder: str) -
     books, documents = graph.nodes("Book"), graph.nodes("ArchiveDocument")
 
     def by_year() -> DataFrame:
-        layout = index.ensure_year_layout(books, f"{folder}/_year_layout", stored.paths("Book")[-1])
-        return index.titles_of_year(layout)
+        return look_up(books, "first_publish_year", 1999, f"{folder}/_year_layout").select("title")
 
     def by_relevance() -> DataFrame:
         source = stored.paths("ArchiveDocument")[-1]

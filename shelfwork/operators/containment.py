@@ -35,14 +35,13 @@ class NeedleSet:
 
     def __init__(self, rows: DataFrame, column: str, broadcast_bytes: int = BROADCAST_BYTES):
         self._column = column
-        width = " ".join(f"WHEN length(needle) >= {width} THEN {width}" for width in reversed(ANCHOR_WIDTHS))
         sizes = ", ".join(
             f"sum(IF(width = {width}, length(needle) + {ROW_OVERHEAD}, 0))" for width in ANCHOR_WIDTHS
         )
         self._needles, measured = materialize_measured(
             rows.selectExpr(f"CAST({column} AS binary) AS needle")
             .distinct()
-            .selectExpr("needle", f"CASE {width} END AS width"),
+            .selectExpr("needle", f"{_width('needle')} AS width"),
             "needles",
             f"array({sizes})",
         )
@@ -53,6 +52,10 @@ class NeedleSet:
                 broadcast_bytes -= size
                 (self._broadcast_widths if broadcast_bytes >= 0 else self._shuffled_widths).append(width)
 
+    @property
+    def is_empty(self) -> bool:
+        return not (self._broadcast_widths or self._shuffled_widths)
+
     def find_in(self, texts: DataFrame, id_column: str, text_column: str) -> DataFrame:
         """One row of text id and needle for each needle that a text contains. Ids must be unique."""
         texts = texts.selectExpr(f"{id_column} AS text_id", f"CAST({text_column} AS binary) AS text")
@@ -87,6 +90,22 @@ class NeedleSet:
         return chosen.select("needle"), anchors.distinct()
 
 
+def possibly_contained(rows: DataFrame, needle: str, texts: DataFrame, text: str) -> DataFrame:
+    """The `rows` whose `needle` occurs in some `text`, and a few more; both are SQL. `rows` is only scanned.
+
+    This thins out a large table of needles before a `NeedleSet` is built to search a small set of texts.
+    """
+    anchors = _positions(texts.selectExpr("0 AS text_id", f"CAST({text} AS binary) AS text"), list(ANCHOR_WIDTHS))
+    anchored = rows.selectExpr("*", f"CAST({needle} AS binary) AS needle").selectExpr(
+        *rows.columns, f"xxhash64(substring(needle, 1, {_width('needle')})) AS anchor"
+    )
+    return _screened(anchored, anchors).drop("anchor")
+
+
+def _width(needle: str) -> str:
+    return f"CASE {' '.join(f'WHEN length({needle}) >= {width} THEN {width}' for width in reversed(ANCHOR_WIDTHS))} END"
+
+
 def _positions(texts: DataFrame, widths: list[int]) -> DataFrame:
     """Every place where a needle could start. Anchors are hashed: a collision only adds a candidate."""
     return (
@@ -104,7 +123,7 @@ def _positions(texts: DataFrame, widths: list[int]) -> DataFrame:
 
 
 def _screened(positions: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Drop most positions that start no anchor before they are shuffled, using a Bloom filter of fixed size."""
+    """Drop most rows whose `anchor` is not among `anchors`, by a Bloom filter of fixed size and without a shuffle."""
     word, bit = f"anchor & {SCREEN_WORDS - 1} AS word", "shiftleft(1L, int(anchor >>> 58))"
     screen = anchors.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bit}) AS bits"))
     marked = positions.selectExpr("*", word).join(F.broadcast(screen), "word")

@@ -46,6 +46,40 @@ def table_summary(tables: Tables, id_columns: Mapping[str, str | None]) -> DataF
     return aggregate_each("table_name", parts, "count(is_row) AS row_count", "max(id) AS max_id")
 
 
+def column_profile(tables: Tables) -> DataFrame:
+    """Each column's rows, nulls, different values and, for text, UTF-8 bytes. Every table is read once."""
+
+    def cells(name: str, rows: DataFrame) -> DataFrame:
+        listed = ", ".join(f"'{column}', {kind == 'string'}, string({column})" for column, kind in rows.dtypes)
+        # A row of nulls that counts for nothing keeps the columns of an empty table in the result.
+        padded = stack([rows.selectExpr("*", "1 AS _copies"), rows.sparkSession.sql("SELECT 0 AS _copies")])
+        unpivoted = f"stack({len(rows.columns)}, {listed}) AS (column_name, is_text, value)"
+        return padded.selectExpr(f"'{name}' AS table_name", "_copies", unpivoted)
+
+    column = ("table_name", "column_name", "is_text")
+    return (
+        stack(cells(name, rows) for name, rows in tables.items())
+        .groupBy(*column, "value")
+        .agg(F.expr("sum(_copies) AS copies"))
+        .groupBy(*column)
+        .agg(
+            F.expr("sum(copies) AS num_rows"),
+            F.expr("sum(IF(value IS NULL, copies, 0)) AS num_nulls"),
+            F.expr("count(value) AS num_distinct"),
+            F.expr("sum(IF(is_text, copies * coalesce(octet_length(value), 0), NULL)) AS text_bytes"),
+        )
+        .drop("is_text")
+    )
+
+
+def content_digest(rows: DataFrame) -> tuple[int, str]:
+    """The number of rows, and a checksum of them that does not depend on their order."""
+    # A hash skips nulls, so it is also told where they are.
+    parts = [part for name in rows.columns for part in (rows[name], rows[name].isNull())]
+    count, checksum = rows.agg(F.count("*"), F.sum(F.xxhash64(*parts).cast("decimal(20, 0)"))).first()
+    return count, str(checksum or 0)
+
+
 def counts_by_key(keys: DataFrame, key: str, tables: Tables) -> DataFrame:
     """`keys`, with one more column per table that counts the table's rows for that key."""
     tagged = stack(rows.selectExpr(key, f"'{name}' AS _table") for name, rows in tables.items())

@@ -10,12 +10,16 @@ BYTES_PER_TASK = 256 << 10
 BYTES_PER_SPLIT = 4 << 20
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's idea of the size of `rows`, which for a stored table is that of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(rows: DataFrame, *keys: str, source: DataFrame | None = None) -> DataFrame:
     """Share `rows` out over more cores than the files of `source`, by default their own, would keep busy.
 
     A large input has plenty of splits, and is never shuffled here.
     """
-    plan = (rows if source is None else source)._jdf.queryExecution().optimizedPlan()
-    size = int(plan.stats().sizeInBytes())
+    size = estimated_bytes(rows if source is None else source)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // BYTES_PER_TASK)
     return rows.repartition(tasks, *keys) if tasks > 1 + size // BYTES_PER_SPLIT else rows

@@ -42,6 +42,13 @@ def named_books(requests: DataFrame, db: Tables) -> DataFrame:
     return lookup(named, books.join(linked, "book_id", "left"), "book_id", how="left").fillna(False)
 
 
+def with_freed_books(removed_links: DataFrame, db: Tables) -> DataFrame:
+    """Add `frees_book`: whether the link's book is stored, and has none of the links that `db` still holds."""
+    books = named_books(removed_links.selectExpr("0L AS request_id", "book_id"), db)
+    freed = lookup(removed_links, books, "book_id", how="left")
+    return freed.selectExpr(*removed_links.columns, "(is_stored AND NOT is_linked) IS TRUE AS frees_book")
+
+
 def blockers(named: DataFrame) -> DataFrame:
     """The linked books of each request. One is enough to have the request refused."""
     return named.where("is_linked").select("request_id", "book_id")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -112,6 +112,18 @@ def merge_nodes(db: Tables, graph: Tables, node: NodeKind) -> DataFrame:
     return merged.replace("kept", "graph_only", "action")
 
 
+def with_source_ids(db: Tables, graph: Tables, labels: Collection[str]) -> Tables:
+    """The graph, in which each of `labels` has only its id column, and there also the ids of its source table."""
+
+    def element(name: str) -> DataFrame:
+        if name not in labels:
+            return graph[name]
+        node = NODES[name]
+        return graph[name].select(node.id_column).union(db[node.source.name].select(node.id_column)).distinct()
+
+    return LazyTables(ELEMENTS, element)
+
+
 def merge_edges(db: Tables, graph: Tables, edge: EdgeKind) -> DataFrame:
     """The type's stored edges and each source pair whose two nodes exist, once, with the `action` taken.
 

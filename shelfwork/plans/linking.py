@@ -9,16 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwork.functions.text import fold_case
 from shelfwork.operators.containment import NeedleSet
-from shelfwork.operators.joins import fan_out, lookup
+from shelfwork.operators.joins import fan_out, lookup, narrowed
 from shelfwork.operators.ordering import highest, number_rows
 from shelfwork.operators.similarity import similar_texts
 from shelfwork.schema import Tables
+from shelfwork.sources.scratch import materialize
 
 
 def lowercased(rows: DataFrame, *columns: str) -> DataFrame:
     """`title_lower` and the given columns."""
-    return rows.selectExpr("lower(title) AS title_lower", *columns)
+    return rows.selectExpr(f"{fold_case('title')} AS title_lower", *columns)
 
 
 class BookTitles:
@@ -28,6 +30,12 @@ class BookTitles:
         self._books = lowercased(books, *(column for column in books.columns if column != "title"))
         self._titles = NeedleSet(self._books, "title_lower")
 
+    def mentioned_in(self, documents: DataFrame) -> DataFrame:
+        """Those of the `documents` that match any book. If there is no book, they are not read at all."""
+        if self._titles.is_empty:
+            return documents.where("false")
+        return narrowed(documents, self._titles.find_in(documents, "doc_id", "title_lower"), "doc_id")
+
     def match(self, documents: DataFrame, *document_columns: str) -> DataFrame:
         """One row per book and matching document: the book's columns, `doc_id` and `document_columns`.
 
@@ -70,7 +78,7 @@ def stored_pairs(db: Tables) -> DataFrame:
 def missing_links(db: Tables) -> DataFrame:
     """The title links that the link table lacks, numbered on from its highest id."""
     pair = ["book_id", "doc_id"]
-    missing = title_links(db).join(stored_pairs(db), pair, "anti")
+    missing = materialize(title_links(db).join(stored_pairs(db), pair, "anti"), "missing-links")
     return number_rows(missing, pair, "link_id", highest(db["book_archive_link"], "link_id"))
 
 
@@ -82,7 +90,7 @@ def audit_links(db: Tables) -> DataFrame:
     """
     links = db["book_archive_link"]
     pairs = links.groupBy("book_id", "doc_id").agg(F.expr("min(link_id) AS first_link_id"))
-    pairs = lookup(pairs, db["book"].selectExpr("book_id", "lower(title) AS book_title"), "book_id")
+    pairs = lookup(pairs, db["book"].selectExpr("book_id", f"{fold_case('title')} AS book_title"), "book_id")
     verdicts = lookup(pairs, _with_latest_id(db), "doc_id").selectExpr(
         "book_id",
         "doc_id",
@@ -99,6 +107,11 @@ def audit_links(db: Tables) -> DataFrame:
     )
 
 
+def bad_links(db: Tables) -> DataFrame:
+    """The stored links that dangle, repeat an earlier one or match no title, with that `reason`."""
+    return audit_links(db).where("status IN ('dangling', 'repeat', 'no_match')").withColumnRenamed("status", "reason")
+
+
 def similar_title_links(db: Tables, threshold: float = 0.8) -> DataFrame:
     """Books and latest documents whose titles nearly agree although the book's is not contained.
 

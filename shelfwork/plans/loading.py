@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.concurrency import in_parallel
+from shelfwork.functions.text import fold_case
+from shelfwork.operators.containment import possibly_contained
 from shelfwork.operators.counting import stack
 from shelfwork.operators.joins import lookup, narrowed
 from shelfwork.operators.ordering import first_per_key, highest, number_rows, with_next
@@ -31,7 +33,7 @@ def new_rows(records: DataFrame, source: Source, stored: Tables) -> DataFrame:
 def resolve_books(catalog_records: DataFrame, new_books: DataFrame, stored: Tables) -> DataFrame:
     """The records, valid or not, whose cover key names a book as of their own batch, with its `book_id`."""
     keyed = catalog_records.where("cover_edition_key != ''").selectExpr(
-        *ARRIVAL, "cover_edition_key", "author_key", "edition_count", "first_publish_year", "language"
+        *ARRIVAL, "cover_edition_key", "author_key", "author_name", "edition_count", "first_publish_year", "language"
     )
     stored_books = (
         narrowed(stored["book"], keyed, "cover_edition_key")
@@ -43,14 +45,19 @@ def resolve_books(catalog_records: DataFrame, new_books: DataFrame, stored: Tabl
     return resolved.where("added_in IS NULL OR added_in <= batch_id").drop("added_in")
 
 
-def credit_by_name(catalog_records: DataFrame) -> DataFrame:
-    """Put each author's name in place of the key, in records whose two lists line up.
+def new_named_authors(resolved: DataFrame, known_keys: DataFrame, stored: Tables) -> DataFrame:
+    """One author for each `author_key` that is not known yet, so that namesakes stay apart.
 
-    Books are credited by looking their author keys up among author names. Left alone, that credits
-    authors who are named after a key, and leaves the real names without books.
+    The author has the name beside the key where it first arrives, or the key itself if that record's two lists
+    do not line up.
     """
-    names_or_keys = "IF(size(author_key) = size(author_name), author_name, author_key)"
-    return catalog_records.withColumn("author_key", F.expr(names_or_keys))
+    order = [*ARRIVAL, "place"]
+    names = "IF(size(author_key) = size(author_name), author_name, author_key) AS names"
+    credits = resolved.selectExpr(*ARRIVAL, names, "posexplode(author_key) AS (place, author_key)")
+    credits = credits.selectExpr(*order, "author_key", "names[place] AS author_name")
+    known = narrowed(known_keys, credits, "author_key")
+    unknown = first_per_key(credits, ["author_key"], order).join(known, "author_key", "anti")
+    return number_rows(unknown, order, "author_id", highest(stored["author"], "author_id"))
 
 
 def new_authors(catalog_records: DataFrame, resolved: DataFrame, stored: Tables) -> DataFrame:
@@ -78,20 +85,22 @@ def new_authors(catalog_records: DataFrame, resolved: DataFrame, stored: Tables)
     return number_rows(additions, ["batch_id", "is_key", "pos", "place"], "author_id", last_id)
 
 
-def new_authorship(resolved: DataFrame, added_authors: DataFrame, stored: Tables) -> DataFrame:
-    """The missing pairs of a record's book and the lowest-numbered author named by each of its keys."""
-    keys = resolved.selectExpr("book_id", "cover_edition_key", "batch_id", "explode(author_key) AS author_name")
-    authors = (
+def authors_named_by_key(resolved: DataFrame, added_authors: DataFrame, stored: Tables) -> DataFrame:
+    """Each `author_key` with the lowest `author_id` among the authors who have that key for a name."""
+    keys = resolved.selectExpr("explode(author_key) AS author_name")
+    return (
         stack([added_authors, narrowed(stored["author"], keys, "author_name")])
-        .groupBy("author_name")
+        .groupBy(F.expr("author_name AS author_key"))
         .agg(F.expr("min(author_id) AS author_id"))
     )
-    credits = keys.groupBy("book_id", "cover_edition_key", "author_name").agg(F.expr("min(batch_id) AS batch_id"))
-    return (
-        lookup(credits, authors, "author_name")
-        .join(narrowed(stored["book_author"], resolved, "book_id"), ["book_id", "author_id"], "anti")
-        .withColumnRenamed("author_name", "author_key")
-    )
+
+
+def new_authorship(resolved: DataFrame, authors: DataFrame, stored: Tables) -> DataFrame:
+    """The missing pairs of a record's book and the author that `authors` gives for each of its keys."""
+    keys = resolved.selectExpr("book_id", "cover_edition_key", "batch_id", "explode(author_key) AS author_key")
+    credits = keys.groupBy("book_id", "cover_edition_key", "author_key").agg(F.expr("min(batch_id) AS batch_id"))
+    known_pairs = narrowed(stored["book_author"], resolved, "book_id")
+    return lookup(credits, authors, "author_key").join(known_pairs, ["book_id", "author_id"], "anti")
 
 
 def new_editions(resolved: DataFrame, stored: Tables) -> DataFrame:
@@ -122,30 +131,34 @@ def new_links(
     """
     added_books = new_books.selectExpr("book_id", "title", "batch_id AS book_batch")
     stored_books = stored["book"].selectExpr("book_id", "title", f"{first_batch}L AS book_batch")
+    stored_documents = lowercased(stored["archive_document"], "doc_id")
     known_pairs = stored_pairs(stored)
-    # Each search is a set of books, and a condition on the documents to search them in.
-    searches = [(added_books.unionByName(stored_books), "true")]
     if already_linked:
-        searches = [(added_books, "true"), (stored_books, "is_new")]
+        # Stored titles are only scanned. The few that a new row may match go on to be grouped and joined.
+        near_new_documents = possibly_contained(stored_books, fold_case("title"), new_documents, fold_case("title"))
+        new_titles, old_titles = in_parallel(
+            new_books.sparkSession,
+            partial(BookTitles, added_books),
+            lambda: BookTitles(materialize(near_new_documents, "stored-books")),
+        )
+        holders = _title_holders(new_documents, new_titles.mentioned_in(stored_documents), first_batch)
+        searches = [(new_titles, holders), (old_titles, holders.where("is_new"))]
         # Only a dangling link can already name an id that is being given out now.
         last_book, last_document = highest(stored["book"], "book_id"), highest(stored["archive_document"], "doc_id")
         known_pairs = known_pairs.where(f"book_id > {last_book}L OR doc_id > {last_document}L")
+    else:
+        all_titles = partial(BookTitles, added_books.unionByName(stored_books))
+        all_holders = partial(_title_holders, new_documents, stored_documents, first_batch)
+        searches = [in_parallel(new_books.sparkSession, all_titles, all_holders)]
 
-    holders, *titles = in_parallel(
-        new_books.sparkSession,
-        partial(_title_holders, new_documents, stored["archive_document"], first_batch),
-        *(partial(BookTitles, books) for books, _ in searches),
-    )
-    matches = stack(
-        books.match(holders.where(condition), "batch_id", "until") for books, (_, condition) in zip(titles, searches)
-    )
     links = (
-        matches.where("until IS NULL OR book_batch < until")
+        stack(titles.match(documents, "batch_id", "until") for titles, documents in searches)
+        .where("until IS NULL OR book_batch < until")
         .selectExpr("greatest(batch_id, book_batch) AS batch_id", "book_id", "doc_id")
         .join(known_pairs, ["book_id", "doc_id"], "anti")
     )
     last_link = highest(stored["book_archive_link"], "link_id")
-    return number_rows(links, ["batch_id", "book_id", "doc_id"], "link_id", last_link)
+    return number_rows(materialize(links, "links"), ["batch_id", "book_id", "doc_id"], "link_id", last_link)
 
 
 def _title_holders(new_documents: DataFrame, stored_documents: DataFrame, first_batch: int) -> DataFrame:
@@ -153,7 +166,7 @@ def _title_holders(new_documents: DataFrame, stored_documents: DataFrame, first_
     documents = stack(
         [
             lowercased(new_documents, "doc_id", "batch_id", "true AS is_new"),
-            lowercased(stored_documents, "doc_id", f"{first_batch}L AS batch_id", "false AS is_new"),
+            stored_documents.selectExpr("*", f"{first_batch}L AS batch_id", "false AS is_new"),
         ]
     )
     holders = documents.groupBy("title_lower", "batch_id").agg(

@@ -9,19 +9,16 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfwork.functions import text
-from shelfwork.operators.counting import stack
-from shelfwork.operators.joins import fan_out, lookup
-from shelfwork.operators.ordering import top_per_group, top_rows
+from shelfwork.operators.joins import fan_out, lookup, narrowed
+from shelfwork.operators.ordering import first_per_key, top_per_group, top_rows
 from shelfwork.schema import Tables
 
 INDEXED_FIELDS = ("title", "subject")
 # The usual BM25 parameters: how fast repeats of a term saturate, and how much a field's length matters.
 K1 = 1.2
 B = 0.75
-# Up to this many search terms or hits are fetched and pushed down to a scan as a filter.
+# Up to this many search terms are fetched and pushed down to a scan as a filter.
 MAX_PUSHED_VALUES = 1_000
-# A search that cannot match more postings than this is quicker in one task than with a shuffle.
-ONE_TASK_POSTINGS = 500_000
 
 
 def search_substring(
@@ -58,92 +55,118 @@ def term_frequencies(documents: DataFrame) -> DataFrame:
     )
 
 
-def postings(frequencies: DataFrame, buckets: int) -> DataFrame:
-    """Term frequencies laid out for lookup: by `bucket` of the term, sorted, and with the term's `df`.
+def by_term(rows: DataFrame, buckets: int) -> DataFrame:
+    """Rows laid out for lookup: by `bucket` of their term, and sorted.
 
     Rebalancing, unlike repartitioning, spreads the bucket of a very common term over several tasks.
     """
-    terms = frequencies.groupBy("field", "term").agg(F.expr("count(*) AS df"))
-    return (
-        lookup(frequencies, terms, "field", "term")
-        .selectExpr("*", f"{_bucket('term', buckets)} AS bucket")
-        .hint("rebalance", "bucket")
-        .sortWithinPartitions("bucket", "term", "field", "doc_id")
-    )
+    bucketed = rows.withColumn("bucket", F.expr(_bucket("term", buckets)))
+    return bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "term", "field")
+
+
+def by_document(rows: DataFrame, buckets: int) -> DataFrame:
+    """Rows laid out for lookup by `doc_id`."""
+    bucketed = rows.withColumn("bucket", F.expr(_bucket("doc_id", buckets)))
+    return bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "doc_id")
+
+
+def _bucket(value: str, buckets: int) -> str:
+    return f"int(pmod(xxhash64({value}), {buckets:d}))"
 
 
-def _bucket(term: str, buckets: int) -> str:
-    return f"int(pmod(xxhash64({term}), {buckets:d}))"
+def net_postings(postings: DataFrame) -> DataFrame:
+    """Postings without those that cancel each other."""
+    totals = postings.groupBy("field", "term", "doc_id", "tf", "dl").agg(F.expr("int(sum(sign)) AS sign"))
+    return totals.where("sign != 0")
 
 
-def field_statistics(frequencies: DataFrame) -> DataFrame:
-    """For each field, the number of documents with a token there and their mean number of tokens."""
-    lengths = frequencies.select("field", "doc_id", "dl").distinct()
-    return lengths.groupBy("field").agg(F.expr("count(*) AS num_docs"), F.expr("sum(dl) / count(*) AS mean_length"))
+def net_terms(changes: DataFrame, change: str = "df") -> DataFrame:
+    """Each field's terms with `df`, the sum of the changes to their number of documents."""
+    return changes.groupBy("field", "term").agg(F.expr(f"sum({change}) AS df")).where("df != 0")
 
 
-def frequency_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The postings whose count differs between two sets of term frequencies; 0 where a term is absent."""
-    posting = ("field", "term", "doc_id")
-    both = stack([old.selectExpr(*posting, "tf AS old_tf"), new.selectExpr(*posting, "tf AS new_tf")])
-    counts = (F.expr(f"coalesce(max({count}), 0) AS {count}") for count in ("old_tf", "new_tf"))
-    return both.groupBy(*posting).agg(*counts).where("old_tf != new_tf")
+def latest_texts(documents: DataFrame) -> DataFrame:
+    """The last `revision` of each document."""
+    return first_per_key(documents.selectExpr("*", "-revision AS age"), ["doc_id"], ["age"]).drop("age")
+
+
+def field_statistics(postings: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """For each field: the documents with a token there, their tokens, and the mean; on top of statistics `before`."""
+    lengths = postings.select("field", "doc_id", "dl", "sign").distinct()
+    changes = lengths.selectExpr("field", "sign AS num_docs", "sign * dl AS num_tokens")
+    if before is not None:
+        changes = changes.union(before.select(changes.columns))
+    totals = changes.groupBy("field").agg(F.sum("num_docs").alias("num_docs"), F.sum("num_tokens").alias("num_tokens"))
+    return totals.where("num_docs > 0").selectExpr("*", "num_tokens / num_docs AS mean_length")
+
+
+def frequency_changes(postings: DataFrame) -> DataFrame:
+    """Where retracted and added postings differ in their count; 0 where a term is absent."""
+    counts = (F.expr("max(IF(sign < 0, tf, 0)) AS old_tf"), F.expr("max(IF(sign > 0, tf, 0)) AS new_tf"))
+    return postings.groupBy("field", "term", "doc_id").agg(*counts).where("old_tf != new_tf")
 
 
 class TextIndex:
-    """BM25 search over stored `postings`, `field_statistics` and `documents`.
+    """BM25 search over stored `postings`, `terms`, `field_statistics` and `documents`.
 
     A document matches if either field holds any term of the query. Its score is summed over terms and
     fields and rounded to six decimals. Ties go to the lower `doc_id`.
+
+    A refresh only appends: the old postings of a changed document again with `sign` -1, its new ones, the changes
+    of each term's `df`, and its text as a later `revision`. So once an index `is_refreshed`, reading adds those up.
     """
 
-    def __init__(self, tables: Tables, buckets: int):
+    def __init__(self, tables: Tables, buckets: int, is_refreshed: bool):
         self.tables = tables
         self.buckets = buckets
-        self._postings = tables["postings"]
-        self._documents = tables["documents"]
-        self._spark = self._postings.sparkSession
+        self._is_refreshed = is_refreshed
+
+    def postings(self, terms: Collection[str] | None = None) -> DataFrame:
+        """The current postings with their term's `df`: all, or those of some terms, which reads only these."""
+        postings, counts = (self._of_terms(self.tables[name], terms) for name in ("postings", "terms"))
+        if self._is_refreshed:
+            postings, counts = net_postings(postings), net_terms(counts)
+        # The counts of given terms are a row for each of them and field.
+        joined = lookup(postings, counts if terms is None else F.broadcast(counts), "field", "term")
+        return joined.select("field", "term", "doc_id", "tf", "dl", "df")
+
+    def texts(self, documents: DataFrame) -> DataFrame:
+        """The indexed title and subject of those `documents` that the index has."""
+        stored = narrowed(self.tables["documents"], documents, "doc_id")
+        return (latest_texts(stored) if self._is_refreshed else stored).select("doc_id", *INDEXED_FIELDS)
 
     def search(self, query: str, limit: int = 10) -> DataFrame:
-        """The best matches with their texts. Only the query's postings and the hits' texts are read."""
-        if limit > MAX_PUSHED_VALUES:
-            raise ValueError(f"use search_many for more than {MAX_PUSHED_VALUES} hits")
-        terms = set(text.tokenize(query))
-        candidates = self._postings_of(terms)
-        if len(terms) * sum(field.num_docs for field in self._fields) <= ONE_TASK_POSTINGS:
-            candidates = candidates.coalesce(1)
-        scores = candidates.groupBy("doc_id").agg(self._score)
-        hits = scores.orderBy(F.desc("score"), "doc_id").limit(limit).collect()
-
-        ids = ", ".join(f"{hit.doc_id}L" for hit in hits) or "bigint(NULL)"
-        values = ", ".join(f"{hit.score!r}D" for hit in hits) or "double(NULL)"
-        rank = f"int(array_position(array({ids}), doc_id))"
-        found = self._documents.where(f"doc_id IN ({ids})").selectExpr(
-            f"{rank} AS rank", "*", f"element_at(array({values}), {rank}) AS score"
-        )
-        return found.orderBy("rank").limit(limit)
+        """The best matches with their texts. Only the query's postings and the hits' directories are read."""
+        best_first = [F.desc("score"), "doc_id"]
+        scores = self.postings(set(text.tokenize(query))).groupBy("doc_id").agg(self._score)
+        hits = scores.orderBy(*best_first).limit(limit).selectExpr("*", f"{_bucket('doc_id', self.buckets)} AS bucket")
+        found = self.tables["documents"].join(hits, ["bucket", "doc_id"])
+        found = latest_texts(found) if self._is_refreshed else found
+        return top_rows(found.select("doc_id", *INDEXED_FIELDS, "score"), best_first, limit)
 
     def search_many(self, queries: DataFrame, limit: int = 10) -> DataFrame:
         """The best matches for each distinct value of the column `query`, in one pass over the postings."""
         terms = queries.select("query").distinct()
         terms = terms.selectExpr("query", f"explode(array_distinct({text.tokens('query')})) AS term")
         wanted = [row.term for row in terms.select("term").distinct().take(MAX_PUSHED_VALUES + 1)]
-        candidates = self._postings_of(wanted) if len(wanted) <= MAX_PUSHED_VALUES else self._postings
+        candidates = self.postings(wanted if len(wanted) <= MAX_PUSHED_VALUES else None)
         scores = fan_out(candidates, terms, "term").groupBy("query", "doc_id").agg(self._score)
         ranked = top_per_group(scores, "query", [F.desc("score"), "doc_id"], limit)
         return ranked.select("query", "rank", "doc_id", "score")
 
-    def _postings_of(self, terms: Collection[str]) -> DataFrame:
+    def _of_terms(self, rows: DataFrame, terms: Collection[str] | None) -> DataFrame:
+        if terms is None:
+            return rows.drop("bucket")
         # Terms consist of letters and numbers, so they need no escaping.
         quoted = [f"'{term}'" for term in sorted(terms)]
         buckets = ", ".join(_bucket(term, self.buckets) for term in quoted)
         wanted = f"bucket IN ({buckets}) AND term IN ({', '.join(quoted)})"
-        return self._postings.where(wanted if terms else "false")
+        return rows.where(wanted if terms else "false").drop("bucket")
 
     @cached_property
     def _fields(self) -> list[Row]:
         """One row per indexed field."""
-        return self.tables["field_statistics"].collect()
+        return self.tables["field_statistics"].select("field", "num_docs", "mean_length").collect()
 
     @cached_property
     def _score(self) -> Column:

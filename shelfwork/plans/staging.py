@@ -60,6 +60,12 @@ def missing_parents(staged: DataFrame, db: Tables) -> DataFrame:
     return lookup(wanted, existing, "key", how="anti").select("row_id", "table_name", "column_name", "missing_id")
 
 
+def broken_rules() -> str:
+    """SQL for the rules that an offered row breaks by itself, such as 'required:title', or 'unknown_table'."""
+    broken = f"concat({_names_of_broken(_required_columns, 'required')}, {_names_of_broken(_ranges, 'range')})"
+    return f"IF(table_name IN {tuple(TABLES)}, {broken}, array('unknown_table'))"
+
+
 def insertion_outcomes(staged: DataFrame, db: Tables) -> DataFrame:
     """The offered rows with the `outcome` of inserting them one at a time, parents first, in `row_id` order.
 
@@ -67,10 +73,7 @@ def insertion_outcomes(staged: DataFrame, db: Tables) -> DataFrame:
     inserted row has one of its keys), else an 'orphan' (a parent is missing), else 'inserted'.
     `broken_rules` gives the reasons for invalid rows and orphans.
     """
-    broken = f"concat({_names_of_broken(_required_columns, 'required')}, {_names_of_broken(_ranges, 'range')})"
-    offers = staged.selectExpr(
-        "*", f"IF(table_name IN {tuple(TABLES)}, {broken}, array('unknown_table')) AS broken_rules"
-    )
+    offers = staged.selectExpr("*", f"{broken_rules()} AS broken_rules")
     valid = offers.where("size(broken_rules) = 0").selectExpr(
         "row_id",
         f"{IS_PARENT} AS is_parent",

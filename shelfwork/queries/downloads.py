@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.jobs.maintain import load_download_reports
 from shelfwork.plans import downloads
-from shelfwork.sources.tables import empty_tables, only, open_tables, scratch_store
+from shelfwork.sources.tables import empty_tables, open_tables, scratch_store
 
 
 def load_download_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the supplied reports into an empty table, and account for every row by month and outcome."""
     tables = open_tables(spark, data_dir)
-    database = scratch_store(spark, only(tables, "archive_document")).seeded(empty_tables(spark, ["archive_stats"]))
+    database = scratch_store(spark, empty_tables(spark, ["archive_stats"])).beside(tables)
     return load_download_reports(database, tables["archive_stats"])["report_outcome"]
 
 

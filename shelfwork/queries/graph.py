@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwork.jobs import index
+from shelfwork.jobs.layout import look_up
 from shelfwork.jobs.migrate import build_graph
 from shelfwork.jobs.reports import REPORTED_ELEMENTS, publish_graph_reports
 from shelfwork.operators.counting import row_counts
@@ -81,8 +81,8 @@ def coauthor_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clustered_year_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the books arranged by year, and fetch the titles of 1999 from that copy."""
-    layout = index.ensure_year_layout(open_tables(spark, data_dir)["book"], scratch_path(spark, "by-year"))
-    return index.titles_of_year(layout)
+    books = open_tables(spark, data_dir)["book"]
+    return look_up(books, "first_publish_year", 1999, scratch_path(spark, "by-year")).select("title")
 
 
 def run_graph_reports(spark: SparkSession, data_dir: str) -> DataFrame:

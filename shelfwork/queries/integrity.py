@@ -50,6 +50,13 @@ def insert_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintain.insert_staged_rows(database, tables["staged_row"])["staged_outcome"]
 
 
+def insert_with_generated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert the offered rows under new ids and with defaults, and tell how each was written."""
+    tables = open_tables(spark, data_dir)
+    database = scratch_store(spark, only(tables, *TABLES))
+    return maintain.insert_with_generated_ids(database, tables["staged_row"])["staged_outcome"]
+
+
 def delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the requested authors and documents with their dependants, and count each table's loss."""
     tables = open_tables(spark, data_dir)
@@ -63,7 +70,7 @@ def delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 def delete_books_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the requests to delete books, refusing any that names a linked one, and report on each."""
     tables = open_tables(spark, data_dir)
-    database = scratch_store(spark, only(tables, "book", "book_edition", "book_author", "book_archive_link"))
+    database = scratch_store(spark, only(tables, "book", "book_edition", "book_author")).beside(tables)
     return maintain.delete_requested_books(database, tables["delete_request"])["deletion_outcome"]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwork.jobs.maintain import add_missing_links
+from shelfwork.jobs import maintain
 from shelfwork.operators.ordering import highest
 from shelfwork.plans import linking
 from shelfwork.sources.tables import only, open_tables, scratch_store
@@ -32,12 +32,17 @@ def link_by_similar_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the missing title links to the link table, and return them."""
-    stored = only(open_tables(spark, data_dir), "book", "archive_document", "book_archive_link")
+    stored = open_tables(spark, data_dir)
     last_id = highest(stored["book_archive_link"], "link_id")
-    database = add_missing_links(scratch_store(spark, stored))
+    database = maintain.add_missing_links(scratch_store(spark, only(stored, "book_archive_link")).beside(stored))
     return database["book_archive_link"].where(f"link_id > {last_id}L")
 
 
 def audit_stored_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the title rule would still make each stored link."""
     return linking.audit_links(open_tables(spark, data_dir))
+
+
+def remove_bad_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the links that dangle, repeat or match no title, and tell which books may be deleted now."""
+    return maintain.remove_bad_links(scratch_store(spark).beside(open_tables(spark, data_dir)))["removed_link"]

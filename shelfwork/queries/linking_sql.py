@@ -25,3 +25,9 @@ SELECT link_id, book_id, doc_id,
             WHEN NOT contains(d.title, b.title) THEN 'no_match'
             WHEN doc_id NOT IN (SELECT doc_id FROM latest) THEN 'superseded' ELSE 'current' END AS status
 FROM book_archive_link LEFT JOIN lower_book b USING (book_id) LEFT JOIN lower_document d USING (doc_id)"""
+
+REMOVE_BAD_LINKS = f"""
+WITH audited AS ({AUDIT_STORED_LINKS}),
+unlinked AS (SELECT book_id FROM book EXCEPT SELECT book_id FROM audited WHERE status IN ('current', 'superseded'))
+SELECT link_id, book_id, doc_id, status AS reason, coalesce(book_id IN (FROM unlinked), false) AS frees_book
+FROM audited WHERE status NOT IN ('current', 'superseded')"""

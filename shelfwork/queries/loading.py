@@ -44,9 +44,11 @@ def load_authorship(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_authorship_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The book and author pairs of a load that credits authors' real names wherever a record gives them."""
+    """The book and author pairs of a load that gives each author key its real name. Namesakes stay apart."""
     loaded = Load(open_tables(spark, data_dir)["harvest_batch"], scratch_store(spark), credit_by_name=True)
-    return loaded.added("book_author").selectExpr("cover_edition_key", "author_key AS author_name", "batch_id")
+    loaded.stage_tables("author", "book_author").publish()
+    pairs = loaded.added("book_author")
+    return pairs.select("cover_edition_key", "author_key", "author_name", "batch_id", "book_id", "author_id")
 
 
 def load_editions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +97,12 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_summary(database, {name: table.id_column for name, table in TABLES.items()})
 
 
+def document_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each version of every archive document's metadata, with the time from and until which it was seen."""
+    batches = open_tables(spark, data_dir)["harvest_batch"]
+    return load.build_version_history(batches, scratch_path(spark, "history"))["document_version"]
+
+
 def harvest_to_top_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """From saved responses through tables and graph to the five most downloaded books."""
     return top_books_from_responses(open_tables(spark, data_dir)["harvest_batch"], scratch_path(spark, "run"))

@@ -102,8 +102,37 @@ LOAD_EDITIONS = f"WITH {LOAD} SELECT * EXCLUDE (batch_id) FROM new_book_edition"
 
 LOAD_AUTHORSHIP_BY_NAME = f"""
 WITH {LOAD},
-credits AS (SELECT *, unnest(IF(len(author_key) = len(author_name), author_name, author_key)) AS name FROM resolved)
-SELECT cover_edition_key, name AS author_name, min(batch_id) AS batch_id FROM credits GROUP BY ALL"""
+credits AS (
+    SELECT batch_id, pos, book_id, cover_edition_key, generate_subscripts(author_key, 1) AS place,
+           unnest(author_key) AS key, unnest(IF(len(author_key) = len(author_name), author_name, author_key)) AS name
+    FROM resolved
+),
+people AS (
+    SELECT key, name, row_number() OVER (ORDER BY batch_id, pos, place) AS author_id
+    FROM (SELECT DISTINCT ON (key) * FROM credits ORDER BY batch_id, pos, place)
+)
+SELECT cover_edition_key, key AS author_key, people.name AS author_name, min(batch_id) AS batch_id, book_id, author_id
+FROM credits JOIN people USING (key) GROUP BY ALL"""
+
+DOCUMENT_VERSION_HISTORY = f"""
+WITH {RECORDS},
+sightings AS (
+    SELECT archive.*, fetched_at::TIMESTAMP AS seen, (title, creator, year, language, archive.subject) AS state,
+           row_number() OVER (PARTITION BY identifier ORDER BY fetched_at, batch_id, pos) AS place
+    FROM archive JOIN harvest_batch USING (batch_id) WHERE valid
+),
+changes AS (
+    SELECT *, state IS DISTINCT FROM lag(state) OVER (PARTITION BY identifier ORDER BY place) AS changed FROM sightings
+),
+versions AS (
+    SELECT identifier, version, title, creator, year, language, subject, last(downloads ORDER BY place) AS downloads,
+           min(seen) AS valid_from, count(*) AS num_records
+    FROM (SELECT *, (sum(changed::INT) OVER (PARTITION BY identifier ORDER BY place))::INT AS version FROM changes)
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (num_records), lead(valid_from) OVER (PARTITION BY identifier ORDER BY version) AS valid_to,
+       num_records
+FROM versions"""
 
 LOAD_LINKS = f"""
 WITH {LOAD}

@@ -24,8 +24,7 @@ def subject_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_text_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a full-text index, and return its postings."""
-    postings = _new_index(spark, data_dir).tables["postings"]
-    return postings.select("field", "term", "doc_id", "tf", "dl", "df")
+    return _new_index(spark, data_dir).postings()
 
 
 def refresh_text_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,16 @@
 """Loading batches: against hand-worked tables, against loading one by one, and across failures."""
 
 import json
+from pathlib import Path
 from threading import Event, Thread
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfwork import open_store, open_tables
 from shelfwork.jobs.load import Load, extend_database, load_database
 from shelfwork.schema import TABLES
+from shelfwork.sources.scratch import scratch_path, scratch_scope
 from shelfwork.sources.store import Snapshot, unused_paths
 from shelfwork.sources.tables import only
 from tests.one_by_one import Database
@@ -70,7 +73,7 @@ def test_hand_worked_load_and_its_reset(spark, folder):
     }
 
     reloaded = load_database(batches, folder, credit_by_name=True)
-    by_name = {"author": [(1, "Ada"), (2, "Ben"), (3, "Ada")], "book_author": [(1, 1)]}
+    by_name = {"author": [(1, "Ada")], "book_author": [(1, 1)]}
     assert contents(reloaded) == as_bags(expected | by_name)
     assert reloaded["quarantine"].count() == 2
     assert all(dict(reloaded[name].dtypes) == table.columns for name, table in TABLES.items())
@@ -139,3 +142,30 @@ def test_inserting_the_same_documents_again_adds_nothing(spark, folder):
     second = Load(batches, first).stage_tables("archive_document").publish()
     assert second["archive_document"].count() == 3
     assert second["quarantine"].count() == 1
+
+
+def test_namesakes_stay_apart_and_are_known_again_in_a_later_commit(spark, folder):
+    def book(number, key):
+        return {"cover_edition_key": f"K{number}", "title": "Sea", "author_key": [key], "author_name": ["Ben Lo"]}
+
+    batches = [batch(1, [], [book(1, "A1"), book(2, "A2")]), batch(2, [], [book(3, "A2"), book(4, "A3")])]
+    database = extend_database(frame(spark, "harvest_batch", batches), folder, None, 1, credit_by_name=True)
+    assert contents(database, ["author", "book_author"]) == as_bags(
+        {"author": [(1, "Ben Lo"), (2, "Ben Lo"), (3, "Ben Lo")], "book_author": [(1, 1), (2, 2), (3, 2), (4, 3)]}
+    )
+
+
+def test_a_small_delivery_does_not_regroup_the_stored_titles(spark, folder):
+    def titled(prefix, key, count):
+        return [{key: f"{prefix}{number}", "title": f"{number:03d} {prefix}"} for number in range(count)]
+
+    batches = [
+        batch(1, titled("old document", "identifier", 300), titled("old book", "cover_edition_key", 300)),
+        batch(2, titled("old book again", "identifier", 2), titled("old doc", "cover_edition_key", 3)),
+    ]
+    database = load_database(frame(spark, "harvest_batch", batches[:1]), folder)
+    with scratch_scope(spark):
+        extended = Load(frame(spark, "harvest_batch", batches[1:]), database).stage()
+        intermediates = Path(scratch_path(spark, "any")).parent.iterdir()
+        assert max(pq.read_table(table).num_rows for table in intermediates) == 5
+    assert contents(extended) == as_bags(Database().load(batches))

@@ -1,16 +1,18 @@
-"""The text index and the year layout."""
+"""Tokens and the text index."""
 
 from collections import Counter
+from functools import partialmethod
 
 import pytest
 import regex
 
-from shelfwork import open_store, open_tables
+from shelfwork import open_tables
 from shelfwork.functions.text import tokenize
 from shelfwork.jobs import index
-from shelfwork.plans import search
+from shelfwork.plans import linking, search
+from shelfwork.sources.store import Snapshot
 from tests.samples import TITLES
-from tests.support import bag, final_plan, frame
+from tests.support import bag, export, final_plan, frame
 
 TEXTS = "doc_id bigint, title string, subject string"
 
@@ -27,21 +29,61 @@ def test_tokens_agree_with_python_on_whole_texts(spark):
     assert bag(search.term_frequencies(frame(spark, TEXTS, enumerate(titles)))) == bag(expected)
 
 
-def test_a_refreshed_index_equals_a_new_one(spark, tmp_path):
+def described(text_index):
+    """All that can be asked of an index."""
+    every_id = text_index.postings().sparkSession.range(20).toDF("doc_id")
+    answers = (text_index.postings(), text_index.texts(every_id), text_index.search("moss history sea", 1_001))
+    return [bag(rows) for rows in (*answers, text_index.tables["field_statistics"])]
+
+
+def test_a_refresh_appends_only_changes_and_equals_a_new_index(spark, tmp_path):
     old = [(1, "Sea maps", "history"), (2, "Moss", "botany"), (3, "Stars", "history")]
     incoming = [(1, "MAPS, sea", "history"), (2, "Moss moss", None), (4, "History", "")]
     folder = str(tmp_path / "refreshed")
-    index.build_text_index(frame(spark, TEXTS, old), folder, buckets=3)
-    refreshed = index.refresh_text_index(frame(spark, TEXTS, incoming), folder).tables
-    assert bag(refreshed["last_changes"]) == bag(
+    [first_part] = index.build_text_index(frame(spark, TEXTS, old), folder, buckets=3).tables.paths("postings")
+    refreshed = index.refresh_text_index(frame(spark, TEXTS, incoming), folder)
+    assert bag(refreshed.tables["last_changes"]) == bag(
         [("title", "moss", 2, 1, 2), ("subject", "botany", 2, 1, 0), ("title", "history", 4, 0, 1)]
     )
-    new = index.build_text_index(frame(spark, TEXTS, [*incoming, old[2]]), str(tmp_path / "new"), buckets=3).tables
-    assert all(bag(refreshed[name]) == bag(new[name]) for name in new)
+    kept_part, added_part = refreshed.tables.paths("postings")
+    assert kept_part == first_part and spark.read.parquet(added_part).count() == 4
+    new = index.build_text_index(frame(spark, TEXTS, [*incoming, old[2]]), str(tmp_path / "new"), buckets=3)
+    assert described(refreshed) == described(new)
 
     again = index.refresh_text_index(frame(spark, TEXTS, incoming), folder).tables
     assert again["last_changes"].isEmpty()
-    assert again.paths("postings") == refreshed.paths("postings")
+    assert again.paths("postings") == [kept_part, added_part]
+
+
+def test_texts_that_change_back_and_forth_survive_merging(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Snapshot, "compacted", partialmethod(Snapshot.compacted, run=3))
+    versions = [[(1, "Sea", "history"), (2, "Moss", None)], [(1, "Moss", None)], [(1, "Sea", None)], [(2, None, None)]]
+    folder = str(tmp_path / "refreshed")
+    index.build_text_index(frame(spark, TEXTS, versions[0]), folder)
+    for rows in versions[1:]:
+        refreshed = index.refresh_text_index(frame(spark, TEXTS, rows), folder)
+    new = index.build_text_index(frame(spark, TEXTS, versions[2] + versions[3]), str(tmp_path / "new"))
+    assert len(refreshed.tables.paths("postings")) == 2 and described(refreshed) == described(new)
+
+
+def test_case_is_folded_alike_on_a_turkish_machine(spark, tmp_path):
+    titles = [*TITLES, "HISTORY é", "İSTANBUL ıI"]
+    books, documents = list(enumerate(titles)), [{"doc_id": n, "title": t, "subject": t} for n, t in enumerate(titles)]
+    db = open_tables(spark, export(tmp_path, book=books, archive_document=documents))
+    locales = spark._jvm.java.util.Locale
+    before = locales.getDefault()
+    for kind in (locales, spark._jvm.com.ibm.icu.util.ULocale):
+        kind.setDefault(kind("tr"))
+    try:
+        assert db["book"].where("lower(title) = 'hıstory é'").count() == 1
+        links = bag(linking.title_links_to_all_documents(db).select("book_id", "doc_id"))
+        tags = {row.tag for row in search.subject_facets(db["archive_document"]).collect()}
+        terms = {row.term for row in search.term_frequencies(db["archive_document"]).collect()}
+    finally:
+        locales.setDefault(before)
+    assert links == bag((a, b) for a, book in books for b, document in books if book.lower() in document.lower())
+    assert tags == {title.strip(" ").lower() for title in titles} - {""}
+    assert terms == {term for title in titles for term in tokenize(title)}
 
 
 @pytest.fixture(scope="module")
@@ -67,16 +109,3 @@ def test_a_search_reads_only_the_postings_of_its_terms(spark, text_index):
     plan = final_plan(text_index.search_many(frame(spark, "query string", [("History",)])))
     assert regex.search(r"PartitionFilters: \[[^\]]*bucket#\d+ = \d", plan)
     assert "EqualTo(term,history)" in plan
-
-
-def test_the_year_layout_is_complete_prunes_and_is_built_once(spark, awkward_dir, folder):
-    books = open_tables(spark, awkward_dir)["book"]
-    layout = index.ensure_year_layout(books, folder)
-    assert bag(layout["book"].select(books.columns)) == bag(books)
-    for year in (-5, 1999, 2000):
-        expected = books.where(f"first_publish_year = {year}").select("title")
-        assert bag(index.titles_of_year(layout, year)) == bag(expected)
-    assert regex.search(r"PartitionFilters: \[[^\]]*= 1990", final_plan(index.titles_of_year(layout)))
-
-    index.ensure_year_layout(books, folder)
-    assert open_store(spark, folder).version == 1
