@@ -1,16 +1,21 @@
 """Strictly typed values out of loosely typed JSON. Each function takes and returns SQL text.
 
-A value is read twice. As a `variant` it gives its type, which tells a missing key from an explicit null and a
-list from a string. As a string it gives its content. Text is never taken out of a variant, because Spark
-decodes that in the JVM's default charset, and so garbles it on an executor that has no locale.
+Spark can read any JSON value as a string, but then loses its type: 7 looks like "7", and null like a missing key.
+So before the text is parsed, it is *marked*: every string, keys included, gets a leading `s`, and every null becomes
+the string `nulls`. The first character of a value's *content* then tells its type, and one reading is enough.
+Variants would keep the types, but Spark decodes their text in the JVM's default charset, and garbles it without one.
 
-Each `as_` function takes a value's content and type, and gives null for any other shape than its own.
+Each `as_` function takes a value's content, and gives null for any other shape than its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
+# The content of an explicit null.
+NULL = "'nulls'"
+_WITHIN_QUOTES = r'(?:[^"\\]++|\\.)*+'
+
 
 def is_complete(text: str) -> str:
     """Whether the text is exactly one complete JSON value.
@@ -22,76 +27,80 @@ def is_complete(text: str) -> str:
     return f"try_variant_get({marked}, '$[1]', 'bigint') <=> xxhash64({text})"
 
 
-def array_at(text: str, path: str, element: str) -> str:
-    """The array under a dotted path, as `array<element>`. Null if there is none or the JSON is incomplete.
+def array_at(text: str, path: str) -> str:
+    """The contents of the array under a dotted path. Null if there is none or the JSON is incomplete.
 
-    Each element is parsed on its own, so Spark's limit on a variant's size does not limit the text.
     Completeness is tested as in `is_complete`, and `transform` only serves to parse the text just once.
     """
-    *parents, name = path.split(".")
-    fields = f"{name}: array<{element}>"
+    *parents, name = keys = [f"s{key}" for key in path.split(".")]
+    fields = f"{name}: array<string>"
     for parent in reversed(parents):
         fields = f"{parent}: struct<{fields}>"
+    wrapped = f"""concat('{{"_parts":[', {text}, ',{{"_end":', xxhash64({text}), '}}]}}')"""
+    marked = rf"""regexp_replace({wrapped}, r'(?s)"({_WITHIN_QUOTES})"|(null)(?!\s*+:)', '"$2s$1"')"""
     parsed = (
-        f"""from_json(concat('{{"parts":[', {text}, ',{{"marker":', xxhash64({text}), '}}]}}'),"""
-        f" 'parts array<struct<{fields}, marker: string>>, error string',"
+        f"from_json({marked}, 's_parts array<struct<{fields}, s_end: string>>, error string',"
         " map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
         " 'columnNameOfCorruptRecord', 'error'))"
     )
-    complete = f"parsed.error IS NULL AND get(parsed.parts, 1).marker = CAST(xxhash64({text}) AS string)"
-    return f"transform(array({parsed}), parsed -> IF({complete}, parsed.parts[0].{path}, NULL))[0]"
+    complete = f"parsed.error IS NULL AND get(parsed.s_parts, 1).s_end = CAST(xxhash64({text}) AS string)"
+    return f"transform(array({parsed}), parsed -> IF({complete}, parsed.s_parts[0].{'.'.join(keys)}, NULL))[0]"
 
 
-def type_of(record: str, key: str) -> str:
-    """The Spark type of the key's value: 'VOID' for an explicit null, and null if the key is missing."""
-    return f"schema_of_variant(variant_get({record}, '$.{key}'))"
+def as_json(content: str) -> str:
+    """The value as ordinary JSON text again."""
+    quoted = f"regexp_extract(to_json(array({content})), '(?s)^.(.*).$')"
+    marked = f"IF(left({content}, 1) IN ('s', 'n'), {quoted}, {content})"
+    return f"""regexp_replace({marked}, r'"(null)s"|(")s({_WITHIN_QUOTES}")', '$1$2$3')"""
 
 
-def contents(text: str, keys: Iterable[str]) -> str:
-    """A struct of an object's values: strings unescaped, and anything else as JSON text."""
-    return f"from_json({text}, '{', '.join(f'{key} string' for key in keys)}')"
+def members(content: str, keys: Iterable[str]) -> str:
+    """A struct of the contents of an object's keys, with null for a missing one. Null for any other value."""
+    keys = list(keys)
+    parsed = f"from_json({_if_object(content)}, '{', '.join(f's{key} string' for key in keys)}')"
+    return f"CAST({parsed} AS struct<{', '.join(f'{key}: string' for key in keys)}>)"
 
 
-def entries(record: str, text: str) -> str:
-    """An object's `key`s with their last `value`s as variants. Null for any other kind of record."""
-    original = f"try_cast({record} AS map<string, variant>) AS original"
-    reparsed = f"from_json({text}, 'map<string, variant>') AS reparsed"
-    # The keys are text, so they come from the second reading. So does the value of one that got garbled.
-    entry = "struct(key, coalesce(it.original[key], it.reparsed[key]) AS value)"
-    listed = f"transform(array_distinct(map_keys(it.reparsed)), key -> {entry})"
-    return f"transform(array(struct({original}, {reparsed})), it -> IF(it.original IS NULL, NULL, {listed}))[0]"
+def entries(content: str) -> str:
+    """An object's `key`s, each with the content of its last `value`. Null for any other kind of value."""
+    last_value = "element_at(filter(listed, entry -> entry.key = key), -1).value"
+    entry = f"struct(substr(key, 2) AS key, {last_value} AS value)"
+    listed = f"map_entries(from_json({_if_object(content)}, 'map<string, string>'))"
+    return f"transform(array({listed}), listed -> transform(array_distinct(listed.key), key -> {entry}))[0]"
 
 
-def as_string(content: str, kind: str) -> str:
-    return f"IF({kind} = 'STRING', {content}, NULL)"
+def as_string(content: str) -> str:
+    return f"IF(startswith({content}, 's'), substr({content}, 2), NULL)"
 
 
-def as_boolean(content: str, kind: str) -> str:
-    return f"IF({kind} = 'BOOLEAN', {content} = 'true', NULL)"
+def as_boolean(content: str) -> str:
+    return f"CASE {content} WHEN 'true' THEN true WHEN 'false' THEN false END"
 
 
-def as_integer(content: str, kind: str) -> str:
+def as_integer(content: str) -> str:
     """A 32-bit whole number written as digits with an optional minus, with or without quotes."""
-    digits = rf"nullif(regexp_extract({content}, r'\A-?[0-9]+\z', 0), '')"
-    return f"IF({kind} IN ('BIGINT', 'STRING'), try_cast({digits} AS int), NULL)"
+    return rf"try_cast(nullif(regexp_extract({content}, r'\As?(-?[0-9]+)\z'), '') AS int)"
 
 
-def as_list(content: str, kind: str) -> str:
-    """A list that holds only strings. Its type overlooks nulls, so one that may have any is searched."""
-    items = f"from_json({content}, 'array<string>')"
-    has_null = f"contains({content}, 'null') AND exists({items}, item -> item IS NULL)"
-    return f"IF({kind} IN ('ARRAY<STRING>', 'ARRAY<VOID>') AND NOT ({has_null}), {items}, NULL)"
+def as_list(content: str) -> str:
+    """A list that holds only strings."""
+    items = f"from_json(IF(startswith({content}, '['), {content}, NULL), 'array<string>')"
+    strings = "IF(forall(items, item -> startswith(item, 's')), transform(items, item -> substr(item, 2)), NULL)"
+    return f"transform(array({items}), items -> {strings})[0]"
 
 
-def as_string_or_list(content: str, kind: str) -> str:
+def as_string_or_list(content: str) -> str:
     """A list of strings, where a bare string counts as a list of one."""
-    return f"IF({kind} = 'STRING', array({content}), {as_list(content, kind)})"
+    return f"IF(startswith({content}, 's'), array(substr({content}, 2)), {as_list(content)})"
 
 
-def json_kind(value: str) -> str:
+def json_kind(content: str) -> str:
     """'string', 'number', 'boolean', 'array', 'object' or 'null'."""
     return (
-        f"CASE regexp_extract(coalesce(schema_of_variant({value}), 'VOID'), '^[A-Z]+', 0)"
-        " WHEN 'VOID' THEN 'null' WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'"
-        " WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END"
+        f"CASE left({content}, 1) WHEN 'n' THEN 'null' WHEN 's' THEN 'string' WHEN 't' THEN 'boolean'"
+        " WHEN 'f' THEN 'boolean' WHEN '[' THEN 'array' WHEN '{' THEN 'object' ELSE 'number' END"
     )
+
+
+def _if_object(content: str) -> str:
+    return f"IF(startswith({content}, '{{'), {content}, NULL)"

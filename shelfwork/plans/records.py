@@ -27,8 +27,8 @@ ARRIVAL = ("batch_id", "pos")
 class Field:
     """How a JSON field becomes a column."""
 
-    # From the field's content and type, gives the value if it has the expected shape, and null otherwise.
-    read: Callable[[str, str], str]
+    # From the field's content, gives the value if it has the expected shape, and null otherwise.
+    read: Callable[[str], str]
     # SQL applied to that value.
     finish: str = "{}"
     # SQL for the column of a record that lacks the key. An explicit null stays null.
@@ -91,7 +91,7 @@ SOURCES = (ARCHIVE, CATALOG)
 
 
 def raw_records(batches: DataFrame, source: Source) -> DataFrame:
-    """`source`, `batch_id`, `body_status`, `pos`, and the `record` as a variant beside its `text`.
+    """`source`, `batch_id`, `body_status`, `pos`, and the record's `content` as `json_values` takes it.
 
     The status is 'ok', 'missing' (null), 'malformed' (not complete JSON) or 'no_docs' (no such array).
     """
@@ -101,33 +101,31 @@ def raw_records(batches: DataFrame, source: Source) -> DataFrame:
         f"CASE WHEN records IS NOT NULL THEN 'ok' WHEN {body} IS NULL THEN 'missing'"
         f" WHEN {json_values.is_complete(body)} THEN 'no_docs' ELSE 'malformed' END"
     )
-    records, texts = (json_values.array_at(body, source.records_path, element) for element in ("variant", "string"))
     return (
-        batches.selectExpr("batch_id", body, f"{records} AS records", f"{texts} AS texts")
-        .selectExpr("batch_id", f"{status} AS body_status", "arrays_zip(records, texts) AS zipped")
-        .selectExpr("batch_id", "body_status", "posexplode_outer(zipped) AS (pos, it)")
-        .selectExpr(f"'{source.name}' AS source", "body_status", *ARRIVAL, "it.records AS record", "it.texts AS text")
+        batches.selectExpr("batch_id", body, f"{json_values.array_at(body, source.records_path)} AS records")
+        .selectExpr("batch_id", f"{status} AS body_status", "records")
+        .selectExpr("batch_id", "body_status", "posexplode_outer(records) AS (pos, content)")
+        .selectExpr(f"'{source.name}' AS source", "body_status", *ARRIVAL, "content")
     )
 
 
 def typed_records(batches: DataFrame, source: Source) -> DataFrame:
     """The raw records with a column per field, null where it is ill-typed, and a flag per field for that."""
-    raw_columns = ("source", "body_status", *ARRIVAL, "text")
+    raw_columns = ("source", "body_status", *ARRIVAL, "content")
     fields = source.fields
-    types = [f"{json_values.type_of('record', name)} AS {name}_type" for name in fields]
-    shaped = [f"{field.read(f'contents.{name}', f'{name}_type')} AS {name}" for name, field in fields.items()]
     values = (
         spread(raw_records(batches, source), *ARRIVAL, source=batches)
-        .selectExpr(*raw_columns, *types, f"{json_values.contents('text', fields)} AS contents")
-        .selectExpr("*", *shaped)
+        # Exploding the one struct keeps Spark from parsing the record again for each field that is used.
+        .selectExpr(*raw_columns, f"explode(array({json_values.members('content', fields)})) AS given")
+        .selectExpr("*", *(f"{field.read(f'given.{name}')} AS {name}" for name, field in fields.items()))
     )
     return values.selectExpr(
         *raw_columns,
         *(
-            f"IF({name}_type IS NULL, {field.if_missing}, {field.finish.format(name)}) AS {name}"
+            f"IF(given.{name} IS NULL, {field.if_missing}, {field.finish.format(name)}) AS {name}"
             for name, field in fields.items()
         ),
-        *(f"{name} IS NULL AND ({name}_type != 'VOID') IS TRUE AS {name}_ill_typed" for name in fields),
+        *(f"{name} IS NULL AND (given.{name} != {json_values.NULL}) IS TRUE AS {name}_ill_typed" for name in fields),
     )
 
 
@@ -156,7 +154,7 @@ def checked_records(batches: DataFrame, source: Source) -> DataFrame:
         *source.fields,
         f"{verdict} AS verdict",
         f"IF({verdict} = 'rejected', filter(array({listed}), it -> it.problem IS NOT NULL), NULL) AS problems",
-        f"IF({verdict} = 'rejected', text, NULL) AS record",
+        f"IF({verdict} = 'rejected', {json_values.as_json('content')}, NULL) AS record",
     )
 
 
@@ -208,7 +206,7 @@ def field_profile(batches: DataFrame) -> DataFrame:
     """For each source and top-level key, expected or not, how many records hold which kind of JSON value."""
     records = stack(raw_records(batches, source) for source in SOURCES).where("pos IS NOT NULL")
     counts = (
-        records.selectExpr("source", f"{json_values.entries('record', 'text')} AS entries")
+        records.selectExpr("source", f"{json_values.entries('content')} AS entries")
         .selectExpr("source", "posexplode_outer(entries) AS (place, entry)")
         .selectExpr("source", "place", "entry.key AS field", f"{json_values.json_kind('entry.value')} AS kind")
         .groupBy("source", "field", "kind")

@@ -1,5 +1,8 @@
 """Reading loosely typed responses. All bodies here, the damaged ones too, are made up."""
 
+import json
+import re
+
 import pytest
 
 from shelfwork.jobs.load import scan_responses
@@ -7,7 +10,7 @@ from shelfwork.plans import records
 from shelfwork.plans.records import ARCHIVE, CATALOG
 from shelfwork.sources.responses import read_responses, save_responses
 from tests.samples import awkward_batches, batch
-from tests.support import bag, frame
+from tests.support import bag, final_plan, frame
 
 BODY_STATUSES = {
     None: "missing",
@@ -25,6 +28,10 @@ BODY_STATUSES = {
     '{"docs": []}]}': "malformed",
     "{'docs': []}": "malformed",
     '{"docs": [NaN]}': "malformed",
+    '{"docs": [{null : 1}]}': "malformed",
+    '{"docs": [nullnull]}': "malformed",
+    '{"docs": ["' + '\\" null' * 100_000: "malformed",
+    '"never closed': "malformed",
     "null": "no_docs",
     '"text"': "no_docs",
     '[{"docs": []}]': "no_docs",
@@ -42,6 +49,7 @@ INTEGERS = {
     **dict.fromkeys(['""', '" 7"', '"7\\n"', '"+7"', '"7.0"', '"19xx"', '"٧"'], ILL),
 }
 STRINGS = {'""': "", '" a\\u00e9\\n\\"\\ud83d\\ude42"': ' aé\n"🙂', '"[1]"': "[1]", "7": ILL, '["a"]': ILL}
+STRINGS |= {'"null"': "null", '"nulls"': "nulls", r'"\":null,\\"': '":null,\\', "null": None, "1e999": ILL}
 NOT_LISTS = dict.fromkeys(["[null]", '["a", null]', '["a", 1]', '[["a"]]', "[[]]", "7", "false", "{}"], ILL)
 CASES = [
     (ARCHIVE, "year", INTEGERS),
@@ -84,6 +92,17 @@ def test_profile_counts_the_last_of_a_repeated_key(spark):
     assert bag(profile) == bag([("a", "string", 1), ("a", "number", 1), ("a", "missing", 3), *rare])
 
 
+def test_a_rejected_record_keeps_its_json(spark):
+    docs = [{"title": ["é", None], "s": {"null": 'a "null" \\'}}, None, 7, "nulls", 'say "s"\n', [True], ""]
+    rejected = records.checked_records(frame(spark, "harvest_batch", [batch(1, docs)]), ARCHIVE).orderBy("pos")
+    assert [json.loads(row.record) for row in rejected.collect()] == docs
+
+
+def test_a_body_and_each_record_are_parsed_once(spark, awkward_dir):
+    plan = final_plan(records.checked_records(spark.read.parquet(f"{awkward_dir}/harvest_batch.parquet"), ARCHIVE))
+    assert sorted(re.findall(r"from_json\(StructField\((\w+)", plan)) == ["s_parts", "sidentifier"]
+
+
 def test_scan_reports_unreadable_responses_and_goes_on(spark, folder):
     batches = frame(spark, "harvest_batch", [batch(1, "<html>"), batch(2, [{"title": "Sea"}]), batch(3, [])])
     store = scan_responses(batches, ARCHIVE, folder)
