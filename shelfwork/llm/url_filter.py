@@ -112,7 +112,7 @@ def mine_rules(
     with scratch_scope(labelled.sparkSession):
         tokens, total = materialize_measured(tokens.where(F.col("verdict").isin(ALLOW, BLOCK)), "url_tokens")
         needed = max(min_count, min_support * total)
-        ranking = _telling_tokens(tokens, needed, int(10 * basket_size / min_support))
+        ranking = _telling_tokens(tokens, needed)
         if not ranking:
             return []
         # The intersection keeps the order of its first array.
@@ -198,15 +198,18 @@ def _part(url: Column, number: int) -> Column:
     return F.coalesce(F.regexp_extract(url, r"://([^/?#]*)([^?#]*)([^#]*)", number), F.lit(""))
 
 
-def _telling_tokens(tokens: DataFrame, needed: float, limit: int) -> list[str]:
-    """Up to `limit` frequent tokens, those first whose URLs agree most in their verdict."""
+def _telling_tokens(tokens: DataFrame, needed: float) -> list[str]:
+    """The frequent tokens, those first whose URLs agree most in their verdict.
+
+    They are no more than the mean number of tokens in a URL divided by the minimum support.
+    """
     counts = (
         tokens.select(F.explode("tokens").alias("token"), (F.col("verdict") == BLOCK).cast("int").alias("blocked"))
         .groupBy("token")
         .agg(F.count("*").alias("n"), F.abs(F.avg("blocked") - 0.5).alias("purity"))
     )
     ranked = counts.where(F.col("n") >= needed).orderBy(F.desc("purity"), F.desc("n"), "token")
-    return [row.token for row in ranked.limit(limit).collect()]
+    return [row.token for row in ranked.collect()]
 
 
 def _without_redundant(rules: Sequence[MinedRule]) -> list[MinedRule]:
