@@ -40,6 +40,8 @@ SHARDS = "shards"
 RANKING = "ranking.bin"
 # A shard with more blocks goes on in a further file, so that a reader holds about 16 million tokens at a time.
 BLOCKS_PER_FILE = 32
+# Beyond this many shards, each grows instead. Their first ids and sizes are all that is collected.
+MAX_SHARDS = 1 << 16
 
 
 def write_token_files(
@@ -69,7 +71,7 @@ def write_token_files(
         encoded = _encode(texts, tokenizer, end_id)
         counts = _token_counts(encoded, tokenizer.id_type, tokenizer.vocabulary_size)
         ranking = np.argsort(-counts, kind="stable").astype("<u4")
-        shards = int(counts.sum()) // tokens_per_shard + 1
+        shards = min(int(counts.sum()) // tokens_per_shard + 1, MAX_SHARDS)
         blocks = _blocks(encoded.withColumn("shard", _shard_of_id(encoded, shards)), shards, ranking, tokenizer.id_type)
         lines = blocks.select(F.col("block").cast("string")).write.option("maxRecordsPerFile", BLOCKS_PER_FILE)
         lines.text(f"{folder}/{SHARDS}", compression="none", lineSep="\n")
