@@ -41,18 +41,22 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 SELF_ENDING_TAGS = frozenset("a dd dt li option p td th tr".split())
 RAW_TEXT_TAGS = ("iframe", "noembed", "noframes", "noscript", "script", "style", "textarea", "title")
 FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav select svg template video".split())
-# Words in a class, id or role that mark page furniture, and those that do so only outside an article.
+CONTAINER_TAGS = frozenset(("div", "section", "td"))
+NOT_SHOWN = "#hidden"
+# Words in a class, id or role that mark page furniture; a header, which is furniture outside an article; or content.
 FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr menu modal nav navbar "
     "navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar topbar widget".split()
-)
+) | {NOT_SHOWN}
 HEADER_WORDS = frozenset(("head", "header", "masthead"))
+ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
+CONTENT_WORDS = ARTICLE_WORDS | {"content", "main"}
 
 # The kinds of token besides tag names.
 WORD, LINK_WORD, FURNITURE, LANDMARK, OTHER_TAG = "#word", "#link", "#furniture", "#landmark", "#other"
-# Where a token lies relative to the page's `article`, or else its `main`; `ANYWHERE` if it has neither.
+# Where a token lies relative to the page's `article`, or else what it marks as content; `ANYWHERE` without both.
 INSIDE, OUTSIDE, ANYWHERE = "inside", "outside", "anywhere"
 # What is believed before any page is seen counts as much as this many labelled tokens. It also keeps this share of
 # the say however many there are, since labelled pages never show all layouts.
@@ -112,8 +116,8 @@ class ContentModel:
 def train_content_model(pages: DataFrame, html: str = "html", main_text: str | None = None) -> ContentModel:
     """Count, over all labelled pages, how often each kind of token lies in the main text.
 
-    The column `main_text` labels a page with its expected text. Without that column, a page is labelled by its own
-    `article` or `main` element, and teaches how to read the pages that have none. Pages without a label are skipped;
+    The column `main_text` labels a page with its expected text. Without that column, a page is labelled by what it
+    marks as its article or content, and teaches how to read pages that mark nothing. Pages without a label are skipped;
     if all are, the prior weights hold. Kinds of token are a fixed set, so only a few hundred counts are collected.
     """
 
@@ -167,13 +171,13 @@ def tokenize(html: str) -> tuple[list[Token], list[Token]]:
     elements = _OpenElements()
 
     def add(is_hidden: bool, kind: str, text: str, words: int = 0) -> None:
-        token = Token(kind, words, text, elements.has("article"), elements.has("main"))
+        token = Token(kind, words, text, elements.context.in_article, elements.context.in_main)
         (hidden if is_hidden else tokens).append(token)
 
     def add_text(text: str) -> None:
         if text:
             text = unescape(text)
-            add(elements.in_furniture, LINK_WORD if elements.has("a") else WORD, text, len(text.split()))
+            add(bool(elements.context.hidden_by), LINK_WORD if elements.has("a") else WORD, text, len(text.split()))
 
     position = 0
     for markup in _MARKUP.finditer(html):
@@ -182,68 +186,77 @@ def tokenize(html: str) -> tuple[list[Token], list[Token]]:
         name = (markup["name"] or "").lower()
         if not name:
             continue
-        was_hidden = elements.in_furniture
+        was_hidden = bool(elements.context.hidden_by)
         if markup["closing"]:
             elements.close(name)
         elif name not in VOID_TAGS and not markup["attributes"].endswith((" /", '"/', "'/")):
             elements.open(name, markup["attributes"])
-        separator = "" if name in INLINE_TAGS else " "
-        add(was_hidden or elements.in_furniture, _tag_kind(name), separator)
-        if was_hidden != elements.in_furniture:
+        is_hidden, separator = bool(elements.context.hidden_by), "" if name in INLINE_TAGS else " "
+        add(was_hidden or is_hidden, _tag_kind(name), separator)
+        if was_hidden != is_hidden:
             add(False, FURNITURE, separator)
     add_text(html[position:])
     return tokens, hidden
 
 
+class _Context(NamedTuple):
+    """What an element makes of its content."""
+
+    name: str = ""
+    # The outermost element that is furniture, if any.
+    hidden_by: str = ""
+    in_article: bool = False
+    in_main: bool = False
+
+
 class _OpenElements:
     """The elements around the current position, innermost last. An end tag also closes all that it encloses."""
 
     def __init__(self):
-        self._stack: list[tuple[str, bool]] = [("", False)]
+        self._stack = [_Context()]
         self._counts: Counter[str] = Counter()
-        self.in_furniture = False
-        self._hidden_by = ""
+
+    @property
+    def context(self) -> _Context:
+        return self._stack[-1]
 
     def has(self, name: str) -> bool:
         return self._counts.get(name, 0) > 0
 
     def open(self, name: str, attributes: str) -> None:
-        if name in SELF_ENDING_TAGS and self._stack[-1][0] == name:
+        if name in SELF_ENDING_TAGS and self.context.name == name:
             self.close(name)
         elif name not in INLINE_TAGS:
             self.close("p")
-        if name in ("html", "body", "main") or (name == "article" and self._only_in_form()):
-            # Whatever is wrapped around the whole page is no furniture.
-            self.in_furniture = name == "article" and _is_furniture(name, attributes, False)
-        elif not self.in_furniture:
-            self.in_furniture = _is_furniture(name, attributes, self.has("article") or self.has("main"))
-            self._hidden_by = name
-        self._stack.append((name, self.in_furniture))
+        _, hidden_by, in_article, in_main = self.context
+        words = _marking_words(attributes) if attributes and name not in ("html", "body", "main") else frozenset()
+        if name == "main" or (name, hidden_by) == ("article", "form"):
+            # What is wrapped around the whole page is no furniture after all.
+            hidden_by = ""
+        is_header = (name == "header" or words & HEADER_WORDS) and not (in_article or words & ARTICLE_WORDS)
+        if name in FURNITURE_TAGS or words & FURNITURE_WORDS or (is_header and not self.has("main")):
+            hidden_by = hidden_by or name
+        is_main = name == "main" or (name in CONTAINER_TAGS and not words.isdisjoint(CONTENT_WORDS))
+        self._stack.append(_Context(name, hidden_by, in_article or name == "article", in_main or is_main))
         self._counts[name] += 1
 
     def close(self, name: str) -> None:
         closed = None if self.has(name) else name
         while closed != name:
-            closed, _ = self._stack.pop()
+            closed = self._stack.pop().name
             self._counts[closed] -= 1
-        self.in_furniture = self._stack[-1][1]
-
-    def _only_in_form(self) -> bool:
-        return self.in_furniture and self._hidden_by == "form"
 
 
-def _is_furniture(name: str, attributes: str, in_content: bool) -> bool:
-    if name in FURNITURE_TAGS or (name == "header" and not in_content):
-        return True
+def _marking_words(attributes: str) -> frozenset[str]:
+    """The words of an element's class, id and role; and `NOT_SHOWN` if it is hidden."""
+    words: frozenset[str] = frozenset()
     for key, value in _ATTRIBUTE.findall(attributes):
         key = key.lower()
-        if key == "hidden" or (key == "style" and "display:none" in value.replace(" ", "").lower()):
-            return True
         if key in ("class", "id", "role"):
-            words = _name_words(value)
-            if words & FURNITURE_WORDS or (words & HEADER_WORDS and len(words) <= 2 and not in_content):
-                return True
-    return False
+            words |= _name_words(value)
+        elif key == "hidden" or (key == "style" and "display:none" in value.replace(" ", "").lower()):
+            words |= {NOT_SHOWN}
+    return words
 
 
 @lru_cache(maxsize=4096)

@@ -32,6 +32,8 @@ LAYOUTS = {
         <div class="comment"><p>{ASIDE}</p></div><div class='right sidebar'><p>{ASIDE}</div><form>{ASIDE}</form>""",
     "nameless boxes": f"""{HEAD}<div><div>{LINKS}</div><div>Buy it now</div></div><div><div>{BODY}</div></div>
         <div><div>{LINKS}</div><div>All rights reserved</div></div>""",
+    "a box for each line": f"""<div id="main-menu">{LINKS}</div><div>{ASIDE}</div><div class="entry">
+        <div class="entry-header">A title</div>{BODY.partition("</h1>")[2].replace("<p>", "<div><div>")}""",
     "table": f"<table><tr><td>{LINKS}</td><td>{BODY}</td><td>{LINKS}</td></tr><tr><td>All rights reserved</table>",
     "one big form": f"<FORM><DIV>{LINKS}</DIV><ARTICLE>{BODY}</ARTICLE><!-- <p>{ASIDE}</p> --></FORM>",
     "advert inside": f"<article>{BODY.replace('<p>Tom', f'<div class=ad><p>{ASIDE}</div><p>Tom')}</article>",
