@@ -31,5 +31,5 @@ def bounded_sample(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
 def rows_with_ids(rows: DataFrame, ids: DataFrame, how: str = "semi") -> DataFrame:
     """The rows whose id is in the one-column table `ids`, or with `how="anti"` all others."""
     ids, count = materialize_measured(ids, "ids")
-    chosen = rows.join(F.broadcast(ids) if count <= MAX_BROADCAST_IDS else ids, ids.columns, how)
-    return chosen.select(*(rows[place] for place in range(len(rows.columns))))
+    [name] = ids.columns
+    return rows.join(F.broadcast(ids) if count <= MAX_BROADCAST_IDS else ids, rows[name] == ids[name], how)

@@ -63,7 +63,7 @@ def test_a_sample_is_bounded_even_and_independent_of_partitions(spark):
 
 def test_ids_are_broadcast_only_while_they_are_few(cluster_like, monkeypatch):
     monkeypatch.setattr(selection, "MAX_BROADCAST_IDS", 5)
-    rows = cluster_like.range(20).select(F.lit("x").alias("first"), "id")
+    rows = cluster_like.range(20).select(F.lit("x").alias("dotted.name"), "id")
     for count in (5, 6):
         chosen = selection.rows_with_ids(rows, cluster_like.range(count), "anti")
         assert ("Broadcast" in chosen._jdf.queryExecution().executedPlan().toString()) == (count == 5)
