@@ -2,22 +2,24 @@
 
 Both similarity joins put each item into several buckets, together with a short bit sketch. From there:
 
-1. Buckets are brute-forced by the Hamming distance of the sketches. Each item learns only its lowest candidate.
-2. Following those gathers the items into small cells, in which a group of near copies lies together. Cells are cut
-   into blocks of bounded size.
-3. A second look at the buckets tells which two blocks have a candidate pair between them.
-4. Those pairs of blocks are compared exactly, by matrix products. Two items meet there once at most, however many
+1. Crowded buckets hold groups of near copies. The members of such a group that lie within half the threshold of its
+   centre are all linked to each other, by the triangle inequality. They form a *core*, and are never compared.
+2. Buckets are brute-forced by the Hamming distance of the sketches. Each item learns only its lowest candidate.
+3. Following those gathers the items into small cells, which are cut into blocks of bounded size.
+4. A second look at the buckets tells which two blocks have a candidate pair between them.
+5. Those pairs of blocks are compared exactly, by matrix products. Two items meet there once at most, however many
    buckets they share, so their links can simply be added up. A spanning forest of the links is all that leaves a task.
 
-Texts and vectors move only in the last step, and only those that have a candidate. A bucket or cell of any size is
-spread over tiles of two blocks, so no task holds more than that. The work within a group of different near copies
-is quadratic, as exact counts demand, but exact copies are joined as one item.
+Only the texts and vectors of crowded items and of candidates ever move. A bucket or cell of any size is spread over
+tiles of two blocks, so no task holds more than that. Exact copies and cores cost linear work. What stays quadratic,
+as exact counts demand, is a large group whose members lie at about the threshold from each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +29,11 @@ from pyspark.sql import functions as F
 from shelfwork.llm.selection import rows_with_ids
 from shelfwork.llm.strings import Strings, expand, portions
 from shelfwork.llm.tasks import Columns, map_batches
+from shelfwork.operators.counting import stack
+from shelfwork.operators.joins import lookup
 from shelfwork.operators.networks import component_roots
-from shelfwork.operators.ordering import first_per_key
-from shelfwork.sources.scratch import materialize
+from shelfwork.operators.ordering import first_per_key, top_per_group
+from shelfwork.sources.scratch import materialize, materialize_measured
 
 # A block holds about this many items and bytes of content at most.
 BLOCK_ITEMS = 512
@@ -37,8 +41,21 @@ BLOCK_BYTES = 1 << 20
 # Sketches are compared in this many pairs at a time.
 PAIRS_PER_STEP = 1 << 16
 
-# Takes the contents of a tile and two ranges of them, and tells which of the first are linked to which of the second.
-Verifier = Callable[[pa.Array, slice, slice], np.ndarray]
+# The centre of a group is taken from this many members. Any centre gives exact results; a good one, a large core.
+CENTRE_SAMPLE = 15
+
+
+class Similarity(Protocol):
+    """How the contents of a tile are compared."""
+
+    # The most bits in which the sketches of candidates differ.
+    max_distance: int
+
+    def links(self, contents: pa.Array, left: slice, right: slice) -> np.ndarray:
+        """Which of the contents in `left` reach the threshold with which of those in `right`."""
+
+    def core(self, contents: pa.Array, sample: slice, members: slice) -> np.ndarray:
+        """Which `members` are so near to the centre of `sample` that any two such reach the threshold."""
 
 
 class Items:
@@ -60,29 +77,22 @@ class Items:
         self._rows, self._copied = rows, materialize(copied.select("id", "item", "copies"), "copies")
         self.representatives = rows_with_ids(linkable, self._copied.where("id != item").select("id"), "anti")
 
-    def link(self, postings: DataFrame, max_distance: int, verify: Verifier, block_items: int) -> DataFrame:
+    def link(self, postings: DataFrame, similarity: Similarity, block_items: int) -> DataFrame:
         """For each `id`: its `n_rows`, its `n_links` to other ids, and `root`, the lowest id that links lead to.
 
         `postings` puts representatives into buckets: `bucket`, `id`, `sketch`, and the bucket's `size`, which may be
-        null up to `block_items`. Candidates share a bucket, and their sketches differ in at most `max_distance` bits.
+        null up to `block_items`.
         """
-        candidates = _map_tiles(
-            _bucket_tiles(postings, block_items),
-            "tile long, side int, id long, sketch binary, lowest long",
-            partial(_lowest_candidates, max_distance),
-        )
-        candidates = materialize(candidates, "candidates")
-        members = materialize(_blocks(candidates, self._with_copies("bytes"), block_items), "blocks")
-
-        placed = candidates.drop("lowest").join(members.select("id", "block"), "id")
-        neighbours = _map_tiles(placed, "one long, other long", partial(_neighbouring_blocks, max_distance))
-        sides = "explode(IF(one = other, map(0, one), map(1, one, 2, other))) AS (side, block)"
-        meetings = neighbours.distinct().selectExpr("xxhash64(one, other) AS tile", sides)
-        needed = rows_with_ids(self._contents, members.select("id")).withColumn("variant", F.xxhash64("content"))
-        needed = first_per_key(needed, ["id"], ["variant"]).join(members, "id").join(meetings, "block")
-        found = _map_tiles(needed.drop("block", "variant"), "item long, links long, root long", partial(_links, verify))
-        found = materialize(found, "links")
-
+        is_crowded = (F.col("size") > block_items).eqNullSafe(True)
+        tiles = postings.where(~is_crowded).selectExpr("bucket AS tile", "0 AS side", "id", "sketch")
+        crowded, any_crowded = materialize_measured(postings.where(is_crowded), "crowded")
+        cores = crowded.selectExpr("id", "id AS core", "0L AS links").where("false")
+        if any_crowded:
+            cores = self._cores(crowded, similarity, block_items)
+            tiles = tiles.union(_crowded_tiles(crowded.join(cores.drop("links"), "id", "left"), block_items))
+
+        found = self._verified(tiles, cores.drop("links"), similarity, block_items)
+        found = found.union(cores.select("id", "links", "core"))
         totals = found.groupBy("item").agg(F.sum("links").alias("links"))
         roots = component_roots(found.selectExpr("item AS src", "root AS dst")).withColumnRenamed("node", "item")
         linked = materialize(totals.join(roots, "item", "left"), "linked")
@@ -92,6 +102,50 @@ class Items:
             .selectExpr("id", "n_rows", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(root, item) AS root")
         )
 
+    def _cores(self, crowded: DataFrame, similarity: Similarity, block_items: int) -> DataFrame:
+        """Each `id` in a core, with the lowest id there as `core`, and its `links` within it."""
+        firsts = crowded.groupBy("bucket").agg(F.min("id").alias("cell"))
+        cells = lookup(crowded.select("bucket", "id"), firsts, "bucket").groupBy("id").agg(F.min("cell").alias("cell"))
+        members = self._blocks(cells, block_items)
+        samples = top_per_group(members, "cell", [F.xxhash64("id")], CENTRE_SAMPLE).select("cell", "id", "copies")
+        samples = lookup(members.select("cell", "block").distinct(), samples, "cell")
+        places = stack([samples.withColumn("side", F.lit(1)), members.withColumn("side", F.lit(2))])
+        tiles = self._contents_of(members).join(places.withColumnRenamed("block", "tile"), "id")
+        near = materialize(_map_tiles(tiles, "id long, cell long, copies long", partial(_core, similarity)), "near")
+        totals = near.groupBy("cell").agg(F.min("id").alias("core"), F.sum("copies").alias("total"))
+        return materialize(lookup(near, totals, "cell").selectExpr("id", "core", "total - copies AS links"), "cores")
+
+    def _verified(self, tiles: DataFrame, cores: DataFrame, similarity: Similarity, block_items: int) -> DataFrame:
+        """For each `item` and pair of blocks: its `links` there, and the lowest item that they lead to as `root`."""
+        schema = "tile long, side int, id long, sketch binary, lowest long"
+        candidates = materialize(_map_tiles(tiles, schema, partial(_lowest_candidates, similarity)), "candidates")
+
+        # A core is a cell. That of any other item is the lowest candidate of its lowest candidate.
+        leaders = materialize(candidates.groupBy("id").agg(F.min("lowest").alias("leader")), "leaders")
+        cells = leaders.join(leaders.toDF("leader", "top"), "leader").join(cores, "id", "left")
+        cell = "coalesce('core ' || core, 'near ' || top) AS cell"
+        members = self._blocks(cells.selectExpr("id", cell, "coalesce(core, id) AS core"), block_items)
+
+        placed = candidates.drop("lowest").join(members.select("id", "core", "block"), "id")
+        neighbours = _map_tiles(placed, "one long, other long", partial(_neighbouring_blocks, similarity))
+        sides = "explode(IF(one = other, map(0, one), map(1, one, 2, other))) AS (side, block)"
+        meetings = neighbours.distinct().selectExpr("xxhash64(one, other) AS tile", sides)
+        places = meetings.join(members, "block").select("id", "tile", "side", "copies")
+        tiles = self._contents_of(members).join(places, "id")
+        return materialize(_map_tiles(tiles, "item long, links long, root long", partial(_links, similarity)), "links")
+
+    def _blocks(self, cells: DataFrame, block_items: int) -> DataFrame:
+        """Add to each `id` and `cell` the item's `copies`, and the `block` of the cell that it is dealt to."""
+        members = materialize(cells.join(self._with_copies("bytes").drop("item"), "id"), "cells")
+        parts = F.ceil(F.greatest(F.count("*") / block_items, F.sum("bytes") / BLOCK_BYTES))
+        large = materialize(members.groupBy("cell").agg(parts.alias("parts")).where("parts > 1"), "large_cells")
+        block = F.xxhash64("cell", F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1))))
+        return members.join(large, "cell", "left").select(*cells.columns, "copies", block.alias("block"))
+
+    def _contents_of(self, items: DataFrame) -> DataFrame:
+        needed = rows_with_ids(self._contents, items.select("id")).withColumn("variant", F.xxhash64("content"))
+        return first_per_key(needed, ["id"], ["variant"]).drop("variant")
+
     def _with_copies(self, column: str) -> DataFrame:
         joined = self._rows.select("id", column).join(self._copied, "id", "left")
         return joined.selectExpr("id", column, "coalesce(item, id) AS item", "coalesce(copies, 1) AS copies")
@@ -102,27 +156,32 @@ def hamming_limit(mean: float, variance: float) -> int:
     return int(np.ceil(mean + 4 * np.sqrt(variance)))
 
 
-def _bucket_tiles(postings: DataFrame, block_items: int) -> DataFrame:
-    """Deal each bucket into parts, and make a `tile` of every part (`side` 0) and of every two (`side` 1 and 2)."""
-    parts = F.ceil(F.coalesce("size", F.lit(1)) / block_items)
-    own, other = F.pmod(F.xxhash64("id", "bucket"), parts), F.col("other")
-    return postings.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1))).select(
-        F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
-        F.when(own < other, 1).when(own > other, 2).otherwise(0).alias("side"),
-        "id",
-        "sketch",
-    )
-
+def _crowded_tiles(postings: DataFrame, block_items: int) -> DataFrame:
+    """Deal each bucket into parts, and make a `tile` of every part (`side` 0) and of every two (`side` 1 and 2).
 
-def _blocks(candidates: DataFrame, items: DataFrame, block_items: int) -> DataFrame:
-    """The `block` and `copies` of each candidate. Its cell is the lowest candidate of its lowest candidate."""
-    leaders = materialize(candidates.groupBy("id").agg(F.min("lowest").alias("leader")), "leaders")
-    members = leaders.join(leaders.toDF("leader", "cell"), "leader").join(items.select("id", "copies", "bytes"), "id")
-    members = materialize(members, "cells")
-    parts = F.ceil(F.greatest(F.count("*") / block_items, F.sum("bytes") / BLOCK_BYTES))
-    large = materialize(members.groupBy("cell").agg(parts.alias("parts")).where("parts > 1"), "large_cells")
-    block = F.xxhash64("cell", F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1))))
-    return members.join(large, "cell", "left").select("id", "copies", block.alias("block"))
+    The members of a bucket's largest core get the last parts, which meet only the others.
+    """
+    counts = postings.where("core IS NOT NULL").groupBy("bucket", "core").count()
+    largest = counts.groupBy("bucket").agg(F.max(F.struct("count", "core")).alias("largest"))
+    in_core, core_size = F.col("core") == F.col("largest.core"), F.coalesce("largest.count", F.lit(0))
+    loose_parts, core_parts = F.ceil((F.col("size") - core_size) / block_items), F.ceil(core_size / block_items)
+    draw = F.xxhash64("id", "bucket")
+    dealt = lookup(postings, largest, "bucket", how="left").withColumns(
+        {
+            "own": F.when(in_core, loose_parts + F.pmod(draw, core_parts)).otherwise(F.pmod(draw, loose_parts)),
+            "partners": F.when(in_core, loose_parts).otherwise(loose_parts + core_parts),
+        }
+    )
+    return (
+        dealt.where("partners > 0")
+        .withColumn("other", F.expr("explode(sequence(0, partners - 1))"))
+        .selectExpr(
+            "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile",
+            "CASE WHEN own < other THEN 1 WHEN own > other THEN 2 ELSE 0 END AS side",
+            "id",
+            "sketch",
+        )
+    )
 
 
 def _map_tiles(rows: DataFrame, schema: str, compute: Callable[[pa.RecordBatch], Iterator[Columns]]) -> DataFrame:
@@ -173,24 +232,34 @@ def _close_pairs(batch: pa.RecordBatch, max_distance: int) -> Iterator[tuple[np.
         yield left[close], right[close]
 
 
-def _lowest_candidates(max_distance: int, batch: pa.RecordBatch) -> Iterator[Columns]:
+def _lowest_candidates(similarity: Similarity, batch: pa.RecordBatch) -> Iterator[Columns]:
     ids = batch["id"].to_numpy()
     lowest, paired = ids.copy(), np.zeros(len(batch), bool)
-    for left, right in _close_pairs(batch, max_distance):
+    for left, right in _close_pairs(batch, similarity.max_distance):
         paired[left] = paired[right] = True
         np.minimum.at(lowest, left, ids[right])
         np.minimum.at(lowest, right, ids[left])
     yield *batch.select(["tile", "side", "id", "sketch"]).filter(paired).columns, lowest[paired]
 
 
-def _neighbouring_blocks(max_distance: int, batch: pa.RecordBatch) -> Iterator[Columns]:
+def _neighbouring_blocks(similarity: Similarity, batch: pa.RecordBatch) -> Iterator[Columns]:
     blocks, codes = np.unique(batch["block"].to_numpy(), return_inverse=True)
-    for left, right in _close_pairs(batch, max_distance):
-        pairs = np.unique(np.minimum(codes[left], codes[right]) << 32 | np.maximum(codes[left], codes[right]))
+    cores = batch["core"].to_numpy()
+    for left, right in _close_pairs(batch, similarity.max_distance):
+        pairs = np.minimum(codes[left], codes[right]) << 32 | np.maximum(codes[left], codes[right])
+        pairs = np.unique(pairs[cores[left] != cores[right]])
         yield blocks[pairs >> 32], blocks[pairs & 0xFFFFFFFF]
 
 
-def _links(verify: Verifier, batch: pa.RecordBatch) -> Iterator[Columns]:
+def _core(similarity: Similarity, batch: pa.RecordBatch) -> Iterator[Columns]:
+    near = np.zeros(len(batch), bool)
+    for start, middle, stop in zip(*_tile_ranges(batch)):
+        sample, members = slice(0, middle - start), slice(middle - start, stop - start)
+        near[middle:stop] = similarity.core(batch["content"][start:stop], sample, members)
+    yield batch.select(["id", "cell", "copies"]).filter(near).columns
+
+
+def _links(similarity: Similarity, batch: pa.RecordBatch) -> Iterator[Columns]:
     ids, copies, contents = batch["id"].to_numpy(), batch["copies"].to_numpy(), batch["content"]
     links, roots = np.zeros(len(batch), np.int64), ids.copy()
     for start, middle, stop in zip(*_tile_ranges(batch)):
@@ -198,7 +267,7 @@ def _links(verify: Verifier, batch: pa.RecordBatch) -> Iterator[Columns]:
         left = slice(0, middle - start)
         right = left if middle == stop else slice(middle - start, size)
         linked = np.zeros((size, size), bool)
-        linked[left, right] = verify(contents[tile], left, right)
+        linked[left, right] = similarity.links(contents[tile], left, right)
         linked = np.triu(linked, 1)
         linked = linked | linked.T
         links[tile], roots[tile] = linked @ copies[tile], _lowest_reachable(linked, ids[tile])

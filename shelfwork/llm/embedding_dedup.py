@@ -80,15 +80,32 @@ def link_embeddings(
     postings = postings.select(F.xxhash64("label", "bytes", "filter").alias("bucket"), "id", "sketch")
     crowded = postings.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > block_items)
     postings = postings.join(materialize(crowded, "crowded_filters"), "bucket", "left")
-
-    # A random hyperplane separates two vectors with a probability in proportion to their angle.
-    apart = math.acos(threshold) / math.pi
-    limit = hamming_limit(SKETCH_BITS * apart, SKETCH_BITS * apart * (1 - apart))
-    linked = items.link(postings, limit, partial(_verify, threshold), block_items)
+    linked = items.link(postings, Cosine(threshold), block_items)
     kept = F.col("id").eqNullSafe(F.col("root")).alias("kept")
     return linked.select(F.col("id").alias(id_column), "n_links", F.col("root").alias("component_id"), kept)
 
 
+class Cosine:
+    """Compares vectors in double precision."""
+
+    def __init__(self, threshold: float):
+        self._threshold = threshold
+        # A random hyperplane separates two vectors with a probability in proportion to their angle.
+        apart = math.acos(threshold) / math.pi
+        self.max_distance = hamming_limit(SKETCH_BITS * apart, SKETCH_BITS * apart * (1 - apart))
+
+    def links(self, contents: pa.Array, left: slice, right: slice) -> np.ndarray:
+        vectors = _rescaled(_matrix(contents))
+        norms = np.linalg.norm(vectors, axis=1)
+        return vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= self._threshold
+
+    def core(self, contents: pa.Array, sample: slice, members: slice) -> np.ndarray:
+        """The centre is the sample's median, and the core lies within half the threshold's angle of it."""
+        vectors = _unit(_matrix(contents))
+        centre = np.median(vectors[sample], axis=0)
+        return vectors[members] @ centre > math.cos(math.acos(self._threshold) / 2) * np.linalg.norm(centre) + 1e-9
+
+
 class ProductCode:
     """About `size` random directions, and the height at which a random vector lies in `FILTERS_PER_CODE` caps."""
 
@@ -212,9 +229,3 @@ def _describe(filters_for: Callable[[int], CapFilters], lists: pa.Array) -> Iter
                 for row, vector, own, sketch in zip(rows, vectors, caps.filters(vectors), caps.sketches(vectors)):
                     fingerprints[row], filters[row], sketches[row] = xxh3_128_digest(vector), own, sketch.tobytes()
         yield 8 * dimensions[part], fingerprints, filters, sketches
-
-
-def _verify(threshold: float, lists: pa.Array, left: slice, right: slice) -> np.ndarray:
-    vectors = _rescaled(_matrix(lists))
-    norms = np.linalg.norm(vectors, axis=1)
-    return vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= threshold

@@ -10,6 +10,7 @@ runs are repeated until the target recall is reached. Every link is verified on
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -70,11 +71,8 @@ def jaccard_join(
         found, reached = _split(items.representatives, range(runs, needed), threshold, bucket_limit, seed)
         leaves, runs, depth = leaves + found, needed, max(depth, reached)
 
-    # A MinHash value differs with probability `apart`, and then flips each of its two bits half of the time.
-    apart = 1 - threshold
-    limit = hamming_limit(MINHASHES * apart, MINHASHES * (1.5 * apart - apart**2))
     postings = stack(leaves).join(items.representatives.select("id", "sketch"), "id")
-    linked = items.link(postings, limit, partial(_verify, threshold, shingle_words), bucket_limit)
+    linked = items.link(postings, Jaccard(threshold, shingle_words), bucket_limit)
     kept = F.col("id").eqNullSafe(F.col("root")).alias("kept")
     return linked.select(F.col("id").alias(id_column), F.col("root").alias("class_id"), "n_links", kept, "n_rows")
 
@@ -90,6 +88,49 @@ def drop_near_duplicates(
     return untouched.union(repeated.groupBy(F.col(id_column).alias("id")).agg(joined).select("row.*"))
 
 
+class Jaccard:
+    """Compares texts by their actual words, not by hashes."""
+
+    def __init__(self, threshold: float, shingle_words: int):
+        self._threshold, self._shingle_words = threshold, shingle_words
+        # A MinHash value differs with probability `apart`, and then flips each of its two bits half of the time.
+        apart = 1 - threshold
+        self.max_distance = hamming_limit(MINHASHES * apart, MINHASHES * (1.5 * apart - apart**2))
+
+    def links(self, contents: pa.Array, left: slice, right: slice) -> np.ndarray:
+        shingle, owner = self._holdings(contents)
+        sizes, is_shared = np.bincount(owner), np.bincount(shingle) > 1
+        column, owner = (np.cumsum(is_shared) - 1)[shingle[is_shared[shingle]]], owner[is_shared[shingle]]
+        common = np.zeros((left.stop - left.start, right.stop - right.start))
+        for first in range(0, is_shared.sum(), SHINGLES_PER_PRODUCT):
+            part = slice(*np.searchsorted(column, [first, first + SHINGLES_PER_PRODUCT]))
+            held = np.zeros((len(contents), column[part][-1] - first + 1), np.float32)
+            held[owner[part], column[part] - first] = 1
+            common += held[left] @ held[right].T
+        return common / (sizes[left, None] + sizes[right] - common) >= self._threshold
+
+    def core(self, contents: pa.Array, sample: slice, members: slice) -> np.ndarray:
+        """The centre has the shingles that most of the sample has.
+
+        Two sets share the centre less what either misses of it, and their union is at most the centre and the extra
+        shingles of both. So they are linked if each uses up no more than half of what the threshold allows.
+        """
+        shingle, owner = self._holdings(contents)
+        in_centre = 2 * np.bincount(shingle, owner < sample.stop) > sample.stop
+        held = np.bincount(owner, in_centre[shingle])[members]
+        missing, extra = in_centre.sum() - held, np.bincount(owner)[members] - held
+        return missing + self._threshold * extra < (1 - self._threshold) / 2 * in_centre.sum() - 1e-6
+
+    def _holdings(self, contents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The different pairs of a shingle's number and a text that has it, in that order."""
+        words, offsets = Strings.of(contents).words()
+        counts, columns = _shingles(words.distinct()[1] + 1, offsets, self._shingle_words)
+        codes = row_codes(np.column_stack(list(columns))).astype(np.int64)
+        holdings = np.sort(codes << 32 | np.repeat(np.arange(len(contents)), counts))
+        holdings = holdings[np.append(True, holdings[1:] != holdings[:-1])]
+        return holdings >> 32, holdings & 0xFFFFFFFF
+
+
 def runs_needed(threshold: float, recall: float, depth: int) -> int:
     """How many runs keep a pair at the threshold together down to `depth` with probability `recall`."""
     extra, positions = math.modf(1 / threshold)
@@ -133,20 +174,20 @@ def _children(postings: DataFrame, threshold: float) -> DataFrame:
     return sampled.withColumn("bucket", F.xxhash64("bucket", "sample", token)).drop("sample")
 
 
-def _shingles(offsets: np.ndarray, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's number of shingles, and the words of each shingle by column, with -1 beyond a short text's end."""
+def _shingles(words: np.ndarray, offsets: np.ndarray, shingle_words: int) -> tuple[np.ndarray, Iterator[np.ndarray]]:
+    """Each text's number of shingles; and their first words, their second words and so on, or 0 beyond a short text."""
     n_words = np.diff(offsets)
     counts = np.maximum(n_words - shingle_words + 1, n_words > 0)
     owners, places = expand(counts)
-    words = offsets[owners] + places + np.arange(shingle_words)[:, None]
-    return counts, np.where(words < offsets[owners + 1], words, -1)
+    firsts, room = offsets[owners] + places, n_words[owners]
+    return counts, (words.take(firsts + skip, mode="clip") * (skip < room) for skip in range(shingle_words))
 
 
 def _describe(shingle_words: int, texts: Strings) -> Columns:
     words, offsets = texts.words()
-    counts, shingles = _shingles(offsets, shingle_words)
-    hashes = np.zeros(shingles.shape[1], np.uint64)
-    for column in np.append(words.hashes(), np.uint64(0))[shingles]:
+    counts, columns = _shingles(words.hashes(), offsets, shingle_words)
+    hashes = np.zeros(counts.sum(), np.uint64)
+    for column in columns:
         hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + column
     hashes = scramble(hashes)
 
@@ -181,24 +222,3 @@ def _minhashes(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         drawn[unfilled] += draws
         unfilled = unfilled[(minima[unfilled] == empty).any(axis=1)]
     return minima
-
-
-def _verify(threshold: float, shingle_words: int, texts: pa.Array, left: slice, right: slice) -> np.ndarray:
-    """Which texts reach the threshold, by their actual words rather than hashes."""
-    words, offsets = Strings.of(texts).words()
-    counts, shingles = _shingles(offsets, shingle_words)
-    codes = row_codes(np.append(words.distinct()[1], np.int32(-1))[shingles.T])
-    holdings = np.sort(codes.astype(np.int64) << 32 | np.repeat(np.arange(len(texts)), counts))
-    holdings = holdings[np.append(True, holdings[1:] != holdings[:-1])]
-    shingle, owner = holdings >> 32, holdings & 0xFFFFFFFF
-    sizes = np.bincount(owner, minlength=len(texts))
-
-    is_shared = np.bincount(shingle) > 1
-    column, owner = (np.cumsum(is_shared) - 1)[shingle[is_shared[shingle]]], owner[is_shared[shingle]]
-    common = np.zeros((left.stop - left.start, right.stop - right.start))
-    for first in range(0, is_shared.sum(), SHINGLES_PER_PRODUCT):
-        part = slice(*np.searchsorted(column, [first, first + SHINGLES_PER_PRODUCT]))
-        held = np.zeros((len(texts), column[part][-1] - first + 1), np.float32)
-        held[owner[part], column[part] - first] = 1
-        common += held[left] @ held[right].T
-    return common / (sizes[left, None] + sizes[right] - common) >= threshold

@@ -52,11 +52,11 @@ def test_pairs_at_the_threshold_are_found_and_none_below_it(spark):
 
 @pytest.fixture
 def tile_sizes(monkeypatch):
-    """The rows of the largest tile of each step that compares within tiles."""
+    """The rows of each tile, in all steps that compare within tiles."""
     sizes, map_tiles = [], bucket_join._map_tiles
 
     def measured(rows, *arguments):
-        sizes.append(rows.groupBy("tile").count().agg(F.max("count")).first()[0])
+        sizes.extend(size for _, size in rows.groupBy("tile").count().collect())
         return map_tiles(rows, *arguments)
 
     monkeypatch.setattr(bucket_join, "_map_tiles", measured)
@@ -76,6 +76,13 @@ def test_hot_groups_are_split_and_lose_no_link(cluster_like, tile_sizes):
     assert max(tile_sizes) < 4 * 20
 
 
+def test_a_tight_group_of_near_copies_is_not_compared_pair_by_pair(spark, tile_sizes):
+    original, size = prose("sv", 200, seed=0), 3000
+    texts = [edited(original, 1, seed) for seed in range(size)]
+    assert text_classes(numbered(spark, texts), bucket_limit=20) == dict.fromkeys(range(size), (size - 1, 0))
+    assert sum(rows**2 for rows in tile_sizes) < size**2 / 20
+
+
 def test_deeper_paths_and_higher_recall_need_more_runs():
     assert runs_needed(1.0, 0.99, 9) == 1 < runs_needed(0.8, 0.99, 3) < runs_needed(0.8, 0.99, 9)
     assert runs_needed(0.8, 0.99, 1) == 3 < runs_needed(0.8, 0.999, 1)
@@ -143,7 +150,8 @@ def test_a_hot_cluster_of_vectors_is_split_and_loses_no_link(cluster_like, tile_
     centre, chain = rng.normal(size=48), [rng.normal(size=48)]
     for _ in range(30):
         chain.append(turned(chain[-1], 0.995, rng))
-    vectors = [*(turned(centre, 0.985, rng) for _ in range(150)), *[centre] * 100, *rng.normal(size=(150, 48)), *chain]
+    vectors = [*(turned(centre, cosine, rng) for cosine in np.linspace(0.92, 0.999, 150)), *[centre] * 100]
+    vectors += [*rng.normal(size=(150, 48)), *chain]
     rows = [(int(number), vector.tolist(), 3) for number, vector in zip(rng.permutation(len(vectors)), vectors)]
     assert vector_classes(cluster_like, rows, block_items=20, recall=0.9999) == expected_vector_classes(rows)
     assert max(tile_sizes) < 4 * 20
