@@ -27,8 +27,8 @@ from shelfwork.sources.scratch import materialize
 
 # The signs of this many random projections screen the pairs of a bucket.
 SKETCH_BITS = 256
-# A code has more blocks rather than more codewords in one, as long as its blocks keep enough coordinates.
-MAX_CODEWORDS = 512
+# Every further block makes the caps overlap more. So a code has two until they would need more codewords than this.
+MAX_CODEWORDS = 4096
 MIN_BLOCK_DIMENSION = 8
 # Longer vectors are projected to this many coordinates before they are decoded.
 MAX_CODE_DIMENSION = 512
@@ -37,8 +37,8 @@ FILTERS_PER_CODE = 3
 # One code's recall is measured on simulated pairs. Below the minimum, as in very few dimensions, its caps are widened.
 SIMULATED_PAIRS = 4000
 MIN_CODE_RECALL = 0.1
-# Coordinates handled at a time; a vector counts for at least a block's codewords.
-COORDINATES_PER_STEP = 1 << 18
+# Vectors decoded at a time; fewer if they are longer than a block has codewords.
+VECTORS_PER_STEP = 250
 
 
 def link_embeddings(
@@ -179,12 +179,14 @@ def _simulated_recall(dimension: int, size: int, threshold: float, random: np.ra
     """The share of random pairs at the threshold that have a filter of one code in common."""
     if dimension == 1:
         return 1.0
-    ones, aside = (_unit(random.normal(size=(SIMULATED_PAIRS, dimension))) for _ in range(2))
-    aside = _unit(aside - ones * (ones * aside).sum(axis=1, keepdims=True))
-    others = threshold * ones + math.sqrt(1 - threshold**2) * aside
-    code = ProductCode(dimension, size, random)
-    held, also_held = (set(zip(*code.decode(side))) for side in (ones, others))
-    return len({row for row, _ in held & also_held}) / SIMULATED_PAIRS
+    code, found = ProductCode(dimension, size, random), 0
+    for _ in range(SIMULATED_PAIRS // VECTORS_PER_STEP):
+        ones, aside = (_unit(random.normal(size=(VECTORS_PER_STEP, dimension))) for _ in range(2))
+        aside = _unit(aside - ones * (ones * aside).sum(axis=1, keepdims=True))
+        others = threshold * ones + math.sqrt(1 - threshold**2) * aside
+        held, also_held = (set(zip(*code.decode(side))) for side in (ones, others))
+        found += len({row for row, _ in held & also_held})
+    return found / SIMULATED_PAIRS
 
 
 def _ranked_sum(scores: list[np.ndarray], rank: int) -> np.ndarray:
@@ -218,7 +220,7 @@ def _matrix(lists: pa.Array) -> np.ndarray:
 
 def _describe(filters_for: Callable[[int], CapFilters], lists: pa.Array) -> Iterator[Columns]:
     dimensions = lists.value_lengths().fill_null(0).to_numpy()
-    for part in portions(np.maximum(dimensions, MAX_CODEWORDS), COORDINATES_PER_STEP):
+    for part in portions(np.maximum(dimensions, MAX_CODEWORDS), VECTORS_PER_STEP * MAX_CODEWORDS):
         fingerprints, filters, sketches = ([None] * len(dimensions[part]) for _ in range(3))
         for dimension in set(dimensions[part].tolist()) - {0}:
             rows = np.flatnonzero(dimensions[part] == dimension)
