@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import string
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from shelfwork.llm.strings import CharacterClasses, Strings, is_space, offsets_of, row_codes
 from shelfwork.llm.tasks import Columns, map_batches, text_portions, with_text_results
 from shelfwork.operators.ordering import top_per_group
-from shelfwork.sources.scratch import materialize_measured, scratch_scope
+from shelfwork.sources.scratch import materialize, materialize_measured, scratch_scope
 
 LETTER, CAPITAL, DIGIT, SPACE, STOP, PUNCTUATION, SYMBOL, OTHER = CLASSES = range(8)
 SYMBOLS = "#*$%&|<>"
@@ -32,9 +32,10 @@ SYMBOLS = "#*$%&|<>"
 WORD_EDGES = string.punctuation + "«»‘’‚“”„…¡¿"
 # A language has a reference if it holds this share of all words, which allows 1,000 references at most.
 MIN_LANGUAGE_SHARE = 0.001
-# A task adds up its word counts whenever it has gathered this many.
-TALLY_ROWS = 500_000
-TALLY_KEYS = ("lang", "kind", "share", "word")
+# The least share of its language's words that a common word has.
+MIN_WORD_SHARE = 0.001
+# What counts are kept by. A count leaves the keys null that do not apply to it.
+TALLY = pa.schema({"lang": pa.string(), "kind": pa.int64(), "share": pa.int64(), "word": pa.large_string()})
 
 SCHEMA = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     base_failed boolean, kept boolean, reference_lang string, char_distance double, word_distance double,
@@ -71,27 +72,32 @@ def language_references(
     """Measure the character classes and the `common_words` most frequent words of each language over all documents.
 
     A class's typical share is its median over the documents, so the junk in a corpus does not become part of the
-    reference. Equally frequent words are taken in code point order. Documents with a null language form a reference
-    of their own. Tasks add up their own counts before the one shuffle.
+    reference. A common word has at least `MIN_WORD_SHARE`, and equally frequent ones are taken in code point order.
+    Documents with a null language form a reference of their own.
+
+    The counts are exact, yet the vocabulary is never shuffled. A first scan reports the words that have half that share
+    in a portion of text. What it leaves out of a word is less than half that share of the corpus, so it finds every
+    common word among at most `2 / MIN_WORD_SHARE` candidates of a language. A second scan counts those.
     """
     labelled = docs.select(F.col(lang).cast("string").alias("lang"), F.make_valid_utf8(text).alias("text"))
-    partial = map_batches(labelled, "lang string, kind int, share int, word string, n long", _tally)
     with scratch_scope(docs.sparkSession):
-        counts, all_words = materialize_measured(
-            partial.groupBy(*TALLY_KEYS).agg(F.sum("n").alias("n")), "word_counts", "sum(nvl2(word, n, 0))"
-        )
+        word_total = "sum(IF(kind IS NULL AND word IS NULL, n, 0))"
+        counts, all_words = materialize_measured(_counted(labelled, _first_counts), "first_counts", word_total)
         medians = ", ".join(f"percentile(IF(kind = {kind}, share, NULL), 0.5, n)" for kind in CLASSES)
-        languages = counts.groupBy("lang").agg(
-            F.expr(f"array({medians}) AS shares"), F.expr("sum(nvl2(word, n, 0)) AS n_words")
-        )
-        large = languages.where(F.col("n_words") > MIN_LANGUAGE_SHARE * (all_words or 0)).collect()
-        names = [language.lang for language in large]
-        is_large = F.when(F.col("lang").isNull(), None in names).otherwise(F.col("lang").isin(names))
-        words = counts.where(is_large & (F.col("word") != ""))
-        common = top_per_group(words, "lang", [F.desc("n"), "word"], common_words).collect()
+        languages = counts.groupBy(F.col("lang").alias("name"))
+        languages = languages.agg(F.expr(f"array({medians}) AS shares"), F.expr(f"{word_total} AS n_words"))
+        large = materialize(languages.where(F.col("n_words") > MIN_LANGUAGE_SHARE * (all_words or 0)), "languages")
+
+        def with_share(words: DataFrame, share: float) -> DataFrame:
+            return words.join(large, F.expr(f"lang <=> name AND word != '' AND n >= {share} * n_words"), "semi")
+
+        candidates = with_share(counts, MIN_WORD_SHARE / 2).select("word").distinct().collect()
+        exact = _counted(labelled, partial(_counts_of, pa.array([row.word for row in candidates], pa.large_string())))
+        common = top_per_group(with_share(exact, MIN_WORD_SHARE), "lang", [F.desc("n"), "word"], common_words).collect()
+        large_languages = large.orderBy(F.asc_nulls_last("name")).collect()
 
     references = []
-    for name, shares, n_words in sorted(large, key=lambda language: (language.lang is None, language.lang)):
+    for name, shares, n_words in large_languages:
         own = sorted((row for row in common if row.lang == name), key=lambda row: row.rank)
         word_counts = np.array([*(row.n for row in own), n_words - sum(row.n for row in own)])
         references.append(LanguageReference(name, np.array(shares), [row.word for row in own], word_counts))
@@ -226,31 +232,46 @@ def _bare(words: Strings) -> pa.Array:
     return pc.utf8_lower(pc.utf8_trim(words.as_text(), WORD_EDGES))
 
 
-def _share_counts(texts: Strings) -> pa.Table:
-    counts = _class_counts(texts)
-    counts = counts[counts.sum(axis=1) > counts[:, SPACE]]
-    shares = np.rint(1000 * counts / counts.sum(axis=1, keepdims=True)).astype(np.int64).ravel()
-    return pa.table({"kind": np.tile(CLASSES, len(counts)), "share": shares, "n": np.ones_like(shares)})
+def _word_counts(texts: Strings) -> pa.Table:
+    distinct, codes = texts.words()[0].distinct()
+    bare = _bare(distinct).dictionary_encode()
+    return pa.table({"word": bare.dictionary, "n": np.bincount(bare.indices.to_numpy()[codes])})
 
 
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Partial counts by language: of bare words, and of texts by their share of a character class in thousandths."""
-    gathered: list[pa.Table] = []
+def _first_counts(texts: Strings) -> list[pa.Table]:
+    """The texts by their share of each character class in thousandths; all their words; and the frequent words."""
+    classes = _class_counts(texts)
+    classes = classes[classes.sum(axis=1) > classes[:, SPACE]]
+    shares = np.rint(1000 * classes / classes.sum(axis=1, keepdims=True)).astype(np.int64).ravel()
+    words = _word_counts(texts)
+    counts = words["n"].to_numpy()
+    return [
+        pa.table({"kind": np.tile(CLASSES, len(classes)), "share": shares, "n": np.ones_like(shares)}),
+        pa.table({"n": [counts.sum()]}),
+        words.filter(counts >= MIN_WORD_SHARE / 2 * counts.sum()),
+    ]
+
 
-    def added_up() -> Iterator[Columns]:
-        table = pa.concat_tables(gathered, promote_options="default")
-        gathered.clear()
-        sums = table.group_by(TALLY_KEYS, use_threads=False).aggregate([("n", "sum")])
+def _counts_of(candidates: pa.Array, texts: Strings) -> list[pa.Table]:
+    words = _word_counts(texts)
+    return [words.filter(pc.is_in(words["word"], candidates))]
+
+
+def _counted(labelled: DataFrame, count: Callable[[Strings], list[pa.Table]]) -> DataFrame:
+    """Add up what `count` gives for portions of one language's texts: `n`, by some of `kind`, `share` and `word`."""
+
+    def added_up(tables: list[pa.Table]) -> Iterator[Columns]:
+        table = pa.concat_tables([TALLY.empty_table(), *tables], promote_options="default")
+        sums = table.group_by(TALLY.names, use_threads=False).aggregate([("n", "sum")])
         return (batch.columns for batch in sums.to_batches())
 
-    for batch in batches:
-        languages = batch["lang"].dictionary_encode(null_encoding="encode")
-        for number, lang in enumerate(languages.dictionary):
-            for _, texts in text_portions(batch["text"].filter(pc.equal(languages.indices, number))):
-                distinct, codes = texts.words()[0].distinct()
-                for counts in (_share_counts(texts), pa.table({"word": _bare(distinct), "n": np.bincount(codes)})):
-                    gathered.append(counts.append_column("lang", pa.repeat(lang, len(counts))))
-                if sum(map(len, gathered)) > TALLY_ROWS:
-                    yield from added_up()
-    if gathered:
-        yield from added_up()
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            tables, languages = [], batch["lang"].cast(pa.string()).dictionary_encode(null_encoding="encode")
+            for number, lang in enumerate(languages.dictionary):
+                for _, texts in text_portions(batch["text"].filter(pc.equal(languages.indices, number))):
+                    tables += [own.append_column("lang", pa.repeat(lang, len(own))) for own in count(texts)]
+            yield from added_up(tables)
+
+    partial_counts = map_batches(labelled, "lang string, kind int, share int, word string, n long", tally)
+    return partial_counts.groupBy(TALLY.names).agg(F.sum("n").alias("n"))

@@ -42,10 +42,18 @@ def test_references_count_the_words_of_all_documents(references):
         texts = (text for _, text, lang, _, _ in corpus(240) if lang == reference.lang)
         counts = Counter(word.strip(".,") for text in texts for word in words_of(text))
         common = sorted(counts.items(), key=lambda entry: (-entry[1], entry[0]))[:24]
+        common = [(word, count) for word, count in common if count >= counts.total() / 1000]
         assert list(zip(reference.words, reference.word_counts)) == common
         assert reference.word_counts.sum() == counts.total()
 
 
+def test_a_word_that_is_rare_in_most_portions_is_still_counted_exactly(spark):
+    texts = ["often " * times + " ".join(f"w{number}" for number in range(9000)) for times in (40, 2, 3)]
+    docs = numbered(spark, texts).repartitionByRange(3, "doc_id").withColumn("lang", F.lit("x"))
+    [reference] = language_references(docs)
+    assert (reference.words, reference.word_counts.tolist()) == (["often"], [45, 27_000])
+
+
 def test_unseen_prose_is_kept_and_measured_against_its_own_language(spark, references):
     seeds = range(900, 920)
     cases = [(lang, prose(lang, words, seed)) for lang in LANGUAGES for words in (50, 80, 900) for seed in seeds]
