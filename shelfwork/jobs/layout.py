@@ -62,8 +62,9 @@ def ensure_layout(rows: DataFrame, column: str, folder: str, buckets: int | None
     DataFrame is recognised by its content.
     """
     store = open_store(rows.sparkSession, folder)
-    buckets = buckets or min(max(estimated_bytes(rows) // BUCKET_BYTES, MIN_BUCKETS), MAX_BUCKETS)
-    state = {"column": column, "buckets": buckets, "source": _fingerprint(rows)}
+    digest, size = _digest_and_size(rows)
+    buckets = buckets or min(max(size // BUCKET_BYTES, MIN_BUCKETS), MAX_BUCKETS)
+    state = {"column": column, "buckets": buckets, "source": f"{rows.schema.simpleString()} {digest}"}
     if store.state != state:
         # Rebalancing, unlike repartitioning, spreads the bucket of a very common value over several tasks.
         bucketed = rows.withColumn(BUCKET, _bucket(F.col(column), buckets)).hint("rebalance", BUCKET)
@@ -81,9 +82,10 @@ def _bucket(value: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(value), F.lit(buckets)).cast("int")
 
 
-def _fingerprint(rows: DataFrame) -> str:
-    described = rows
+def _digest_and_size(rows: DataFrame) -> tuple[tuple[int, str], int]:
     if rows._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation" and (files := rows.inputFiles()):
         literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in files]
-        described = rows.sparkSession.read.format("binaryFile").load(literal_paths).drop("content")
-    return f"{rows.schema.simpleString()} {content_digest(described)}"
+        listing = rows.sparkSession.read.format("binaryFile").load(literal_paths).drop("content")
+        return content_digest(listing), estimated_bytes(rows)
+    count, checksum = content_digest(rows)
+    return (count, checksum), count * rows._jdf.schema().defaultSize()
