@@ -1,5 +1,6 @@
 import os
 from pathlib import Path
+from threading import Event, Thread
 
 import pytest
 
@@ -57,3 +58,22 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path / "store")
+
+
+@pytest.fixture
+def losing_shuffle_output(spark):
+    """Every so often, forget all shuffle output, as the loss of the executors that hold it would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    finished = Event()
+
+    def lose():
+        pause = 1.0
+        while not finished.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.1
+
+    saboteur = Thread(target=lose)
+    saboteur.start()
+    yield
+    finished.set()
+    saboteur.join()

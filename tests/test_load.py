@@ -2,7 +2,6 @@
 
 import json
 from pathlib import Path
-from threading import Event, Thread
 
 import pyarrow.parquet as pq
 import pytest
@@ -79,25 +78,6 @@ def test_hand_worked_load_and_its_reset(spark, folder):
     assert all(dict(reloaded[name].dtypes) == table.columns for name, table in TABLES.items())
 
 
-@pytest.fixture
-def losing_shuffle_output(spark):
-    """Every so often, forget all shuffle output, as the loss of the executors that hold it would."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    finished = Event()
-
-    def lose():
-        pause = 1.0
-        while not finished.wait(pause):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            pause *= 1.1
-
-    saboteur = Thread(target=lose)
-    saboteur.start()
-    yield
-    finished.set()
-    saboteur.join()
-
-
 @pytest.mark.usefixtures("losing_shuffle_output")
 def test_one_pass_onto_stored_tables_equals_batch_by_batch(cluster_like, awkward_dir, folder):
     batches = awkward_batches(seed=2)
