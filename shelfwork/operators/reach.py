@@ -7,7 +7,8 @@ Hubs that have the same targets, such as the volumes of one series, count as one
 size. Sources whose orders begin with the same hubs share a *circle* for the last of them: that hub's targets, less
 those of the hubs before it. A circle is summed once and the sum goes to all its sources. The largest hub has one
 circle, and the n-th largest at most 2^(n-1).
-What a source reaches in other ways, and not through its circles, is listed pair by pair.
+What a source reaches in other ways, and not through its circles, is listed pair by pair. That includes the hubs
+from where its order is like no other's: a circle of its own would have to list the same targets.
 """
 
 from __future__ import annotations
@@ -24,8 +25,6 @@ from shelfwork.sources.scratch import materialize, materialize_measured
 # A middle node is a hub if it has more edges than this on both sides. Expanding any other one
 # therefore gives at most this many pairs per edge.
 HUB_DEGREE = 128
-# A digest of 128 bits that does not depend on the order of a group's targets.
-_TARGET_SET = "struct({})".format(", ".join(f"bit_xor(nvl2(dst, xxhash64({seed}, dst), 0))" for seed in (1, 2)))
 
 
 @dataclass(frozen=True)
@@ -57,36 +56,45 @@ def two_hops(first: DataFrame, second: DataFrame, hub_degree: int = HUB_DEGREE)
     hubs, num_hubs = materialize_measured(
         stack([first, second])
         .groupBy("via")
-        .agg(F.expr("count(src) AS sources"), F.expr("count(dst) AS targets"), F.expr(f"{_TARGET_SET} AS target_set"))
+        .agg(*map(F.expr, ["count(src) AS sources", "count(dst) AS targets", f"{_set_digest('dst')} AS target_set"]))
         .where(f"least(sources, targets) > {hub_degree:d}"),
         "hubs",
     )
     if not num_hubs:
-        return Reach(_expand(first, second).selectExpr("*", "binary(NULL) AS circle"))
+        return Reach(_expand(first, second).selectExpr("*", "string(NULL) AS circle"))
 
-    # One row per source and hub. Its `path` is the set of that hub and the source's larger ones.
+    # One row per source and hub. Its `circle` stands for the set of that hub and the source's larger ones.
     twins = hubs.groupBy("target_set", "targets").agg(F.expr("min(via) AS twin"))
     so_far = "OVER (PARTITION BY src ORDER BY targets DESC, via)"
-    steps = materialize(
+    visits = materialize(
         lookup(first, lookup(hubs, twins, "target_set", "targets"), "via")
         .selectExpr("src", "twin AS via", "targets")
         .distinct()
-        .selectExpr("src", "via", f"sort_array(collect_list(via) {so_far}) AS path")
-        .selectExpr("*", "unhex(sha2(array_join(path, ','), 256)) AS circle"),
-        "hub-paths",
+        .selectExpr("*", f"{_set_digest('via', so_far)} AS circle"),
+        "hub-visits",
     )
+    shared = materialize(visits.groupBy("circle").count().where("count > 1"), "shared-circles")
+    steps = lookup(visits, shared, "circle", how="semi").selectExpr("*", f"collect_list(via) {so_far} AS path")
+    steps = materialize(steps, "hub-paths")
     hub_edges = lookup(second, hubs, "via", how="semi")
 
     circles = steps.selectExpr("circle", "via", "array_remove(path, via) AS covering").distinct()
     circle_targets = _uncovered(fan_out(circles, hub_edges, "via"), "circle", hub_edges)
 
-    pairs = _expand(lookup(first, hubs, "via", how="anti"), lookup(second, hubs, "via", how="anti"))
+    unshared = lookup(visits, shared, "circle", how="anti").select("src", "via")
+    pairs = _expand(stack([lookup(first, hubs, "via", how="anti"), unshared]), second)
     whole_paths = steps.groupBy("src").agg(F.expr("max_by(path, size(path)) AS covering"))
     direct = _uncovered(lookup(pairs, whole_paths, "src", how="left"), "src", hub_edges)
     sources = stack([steps.select("src", "circle"), first.select("src").distinct()])
     return Reach(stack([direct, circle_targets]), materialize(sources, "sources"))
 
 
+def _set_digest(member: str, window: str = "") -> str:
+    """The aggregate that gives 128 bits for a set of different members, whatever their order. Null is no member."""
+    halves = (f"hex(bit_xor(nvl2({member}, xxhash64({seed}, {member}), 0)) {window})" for seed in (1, 2))
+    return f"concat_ws(':', {', '.join(halves)})"
+
+
 def _expand(first: DataFrame, second: DataFrame) -> DataFrame:
     return fan_out(first, second, "via").select("src", "dst").distinct()
 

@@ -8,6 +8,7 @@ from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from shelfwork.operators import networks
+from shelfwork.operators import reach as reach_module
 from shelfwork.operators.claims import admit_in_order
 from shelfwork.operators.containment import NeedleSet
 from shelfwork.operators.counting import repeat_rows
@@ -176,6 +177,16 @@ def test_any_number_of_hubs_with_the_same_members_count_as_one(spark):
     assert bag(reach.totals(spark.range(300).selectExpr("id AS dst", "1 AS n")).select("n")) == {(300,): 300}
 
 
+def test_one_node_on_thousands_of_hubs_costs_linear_work(spark, monkeypatch):
+    written, write = [], reach_module.materialize
+    monkeypatch.setattr(reach_module, "materialize", lambda *table: written.append(write(*table)) or written[-1])
+    edges = spark.range(5_000).selectExpr("id AS via", "explode(array(-1, 3 * id, 3 * id + 1, 3 * id + 2)) AS id")
+    reach = two_hops(edges.withColumnRenamed("id", "src"), edges.withColumnRenamed("id", "dst"), hub_degree=3)
+    totals = reach.totals(spark.range(-1, 15_000).selectExpr("id AS dst", "1 AS n"))
+    assert bag(totals.select("n")) == {(4,): 15_000, (15_001,): 1}
+    assert [table.selectExpr("max(size(path))").first()[0] for table in written if "path" in table.columns] == [1]
+
+
 @pytest.mark.parametrize(("hub_degree", "iterations"), [(100, 7), (4, 3)])
 def test_pagerank_equals_the_pairwise_definition(spark, hub_degree, iterations):
     rows = overlapping_groups(3) + [(90, 50), (91, 51), (92, 51), (92, 51)]
