@@ -51,6 +51,11 @@ class LanguageReference:
     words: Sequence[str]
     word_counts: np.ndarray
 
+    def can_vouch(self, max_word_distance: float) -> bool:
+        """Whether being near to its words says anything. It does not if a text without any common word is, too."""
+        no_common_words = np.eye(len(self.word_counts))[-1:]
+        return self.lang is not None and jensen_shannon(no_common_words, self.word_counts)[0] > max_word_distance
+
 
 @dataclass(frozen=True)
 class QualityLimits:
@@ -121,15 +126,17 @@ def judge_quality(
       text is too short or there is no reference;
     - `usual_characters`: the first of those distances is not beyond its limit;
     - `kept`: it did not fail the base rules, and neither distance is beyond its limit. If the column `lang` is given,
-      a document whose language is null or has no reference is not held to the common words of other languages.
+      a document whose language is null, has no reference or has hardly any common words is judged by its characters
+      alone, and such a language's reference vouches for no other's words.
 
     A null text counts as empty and fails. Repeated rows are each judged, an empty table stays empty, and columns
     with the names of the results are replaced.
     """
-    judged = with_text_results(docs, text, SCHEMA, lambda texts: _judge(texts, references, limits))
+    vouching = [own.lang for own in references if lang is None or own.can_vouch(limits.max_word_distance)]
+    judged = with_text_results(docs, text, SCHEMA, partial(_judge, references, vouching, limits))
     if lang is None:
         return judged
-    is_known = F.col(lang).cast("string").isin([reference.lang for reference in references]).eqNullSafe(True)
+    is_known = F.col(lang).cast("string").isin(vouching).eqNullSafe(True)
     return judged.withColumn("kept", F.col("kept") | (~is_known & ~F.col("base_failed") & F.col("usual_characters")))
 
 
@@ -143,7 +150,9 @@ def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(entropy((own + other) / 2) - (entropy(own) + entropy(other)) / 2, 0))
 
 
-def _judge(texts: Strings, references: Sequence[LanguageReference], limits: QualityLimits) -> Columns:
+def _judge(
+    references: Sequence[LanguageReference], vouching: Sequence[str | None], limits: QualityLimits, texts: Strings
+) -> Columns:
     words, offsets = texts.words()
     n_words, (distinct, codes) = np.diff(offsets), words.distinct()
     owners = np.repeat(np.arange(len(texts), dtype=np.int32), n_words)
@@ -162,7 +171,8 @@ def _judge(texts: Strings, references: Sequence[LanguageReference], limits: Qual
         by_class = jensen_shannon(classes, reference.class_shares)
         by_word = jensen_shannon(histograms, reference.word_counts)
         near = by_class <= _guarded(limits.max_char_distance, classes)
-        near = near * (1 + (by_word <= _guarded(limits.max_word_distance, histograms)))
+        if reference.lang in vouching:
+            near = near * (1 + (by_word <= _guarded(limits.max_word_distance, histograms)))
         better = (number == 0) | (near > nearest[3]) | ((near == nearest[3]) & (by_word < nearest[2]))
         nearest = np.where(better, [np.full(len(texts), number), by_class, by_word, near], nearest)
 

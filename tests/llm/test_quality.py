@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -85,6 +86,14 @@ def test_a_language_without_a_reference_is_judged_by_its_characters_alone(clean_
         assert judge_quality(swedish, others, lang=lang).select("kept").distinct().collect() == [(kept,)]
 
 
+def test_a_language_without_common_words_keeps_its_own_texts_and_no_keyword_lists(spark, clean_docs):
+    keywords = " ".join(word for word in prose("ka", 400, seed=5).split() if len(word) > 5)
+    unrepeated = " ".join("".join(letters) for letters in product("kamitosu", repeat=4))
+    added = spark.createDataFrame([(-1, keywords, "ka", "", 0), (-2, unrepeated, "zz", "", 0)], clean_docs.schema)
+    verdicts = judge_quality(added, language_references(clean_docs.union(added))).select("lang", "kept")
+    assert verdicts.collect() == [("ka", False), ("zz", True)]
+
+
 def test_null_languages_clashing_columns_and_empty_tables(clean_docs, no_docs):
     docs = clean_docs.withColumns({"lang": F.lit(None), "kept": F.lit("stale"), "word": F.lit(1), "n": F.lit(2)})
     [reference] = language_references(docs)
