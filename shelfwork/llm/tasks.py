@@ -41,7 +41,7 @@ def ship_package(spark: SparkSession) -> None:
     folder = TemporaryFolder(spark, shared_folder(spark))
     name = f"{folder.location.rpartition('/')[2]}.zip"
     folder.create_bytes(name, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.location}/{name}")
+    spark.sparkContext.addPyFile(folder.uri(name))
 
 
 def text_portions(array: pa.Array) -> Iterator[tuple[slice, Strings]]:

@@ -74,7 +74,12 @@ def test_document_languages(run, sql):
 def test_url_verdicts(run, sql):
     rows = run(queries.url_verdicts)
     assert [(*row[:4], row.rule and row.verdict) for row in rows] == sql(queries_sql.LISTED_URL_VERDICTS)
-    assert {row.verdict for row in rows if row.rule is None} == {"allow", "block"}
+
+
+def test_mined_rules_decide_both_ways_once_enough_urls_are_labelled(spark, data_root):
+    unlisted = queries.url_verdicts(spark, str(data_root / "sf0.1")).where("rule IS NULL").collect()
+    decisions = {(row.mined_rule is not None, row.verdict) for row in unlisted}
+    assert decisions == {(True, "allow"), (True, "block"), (False, "allow")}
 
 
 def test_piece_round_trips(run, texts, processor):
