@@ -31,8 +31,8 @@ def unreadable_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses that have to be fetched again, and what is wrong with each."""
     batches = _batches(spark, data_dir)
     recordless = stack(records.raw_records(batches, source) for source in SOURCES).where("pos IS NULL")
-    # Filtering on the status in the same plan would make Spark parse every body three times.
-    return records.unreadable(materialize(recordless.drop("record", "text"), "recordless"))
+    # Filtering on the status in the same plan would make Spark parse every body again.
+    return records.unreadable(materialize(recordless.drop("content"), "recordless"))
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:

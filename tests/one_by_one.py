@@ -70,6 +70,26 @@ class Database:
         parents_first = sorted(staged, key=lambda row: (self._is_child(row["table_name"]), row["row_id"]))
         return {row["row_id"]: self._insert(row) for row in parents_first}
 
+    def insert_with_generated_ids(self, staged):
+        """The outcome of each offered row, by `row_id`."""
+        meanings = {(name, row[0]): row[0] for name, rows in self.tables.items() for row in rows}
+        parents_first = sorted(staged, key=lambda row: (self._is_child(row["table_name"]), row["row_id"]))
+        return {row["row_id"]: self._insert_relabelled(row, meanings) for row in parents_first}
+
+    def _insert_relabelled(self, offered, meanings):
+        table = TABLES.get(offered["table_name"])
+        if not table:
+            return "invalid"
+        row = offered | {"has_fulltext": bool(offered["has_fulltext"])}
+        row[table.id_column] = max((stored[0] for stored in self.tables[table.name]), default=0) + 1
+        for column, parent in table.foreign_keys.items():
+            if row[column] is not None:
+                row[column] = meanings.get((parent, row[column]), "nobody")
+        outcome = self._insert(row)
+        if outcome == "inserted" and table.id_column:
+            meanings.setdefault((table.name, offered[table.id_column]), row[table.id_column])
+        return outcome
+
     def _is_child(self, name):
         return name in TABLES and bool(TABLES[name].foreign_keys)
 

@@ -1,10 +1,12 @@
 """Reading loosely typed responses. All bodies here, the damaged ones too, are made up."""
 
 import json
+import random
 import re
 
 import pytest
 
+from shelfwork.functions.json_values import as_json
 from shelfwork.jobs.load import scan_responses
 from shelfwork.plans import records
 from shelfwork.plans.records import ARCHIVE, CATALOG
@@ -67,6 +69,30 @@ def test_only_complete_json_with_the_array_is_readable(spark):
     assert {body: found[n] for n, body in enumerate(BODY_STATUSES)} == BODY_STATUSES
 
 
+def test_randomly_damaged_bodies_are_read_as_python_reads_them(spark):
+    whole = r'{"a":null,"docs":[{"title":"null \"s\" \\","x":[null,-1.5e3]},null,"{\u00e9"],"null":true}'
+    rng, bodies = random.Random(0), []
+    for _ in range(3_000):
+        body = list(whole)
+        for _ in range(rng.randint(1, 2)):
+            body[rng.randrange(len(body))] = rng.choice(["", "null", *'"\\:, s[]{}'])
+        bodies.append("".join(body))
+
+    def read_by_python(body):
+        try:
+            docs = json.loads(body).get("docs")
+        except ValueError:
+            return "malformed", []
+        return ("ok", docs) if isinstance(docs, list) else ("no_docs", [])
+
+    batches = frame(spark, "harvest_batch", [batch(n, catalog=body) for n, body in enumerate(bodies)])
+    found = {}
+    for row in records.raw_records(batches, CATALOG).selectExpr("*", f"{as_json('content')} AS text").collect():
+        _, docs = found.setdefault((row.batch_id, bodies[row.batch_id]), (row.body_status, []))
+        docs += [json.loads(row.text)] if row.text else []
+    assert found == {(n, body): read_by_python(body) for n, body in enumerate(bodies)}
+
+
 @pytest.mark.parametrize(("source", "field", "cases"), CASES, ids=[field for _, field, _ in CASES])
 def test_a_field_accepts_only_its_shape(spark, source, field, cases):
     docs = ", ".join(f'{{"{field}": {value}}}' for value in cases)
