@@ -61,43 +61,46 @@ class Similarity(Protocol):
 class Items:
     """The things to join, with exact copies collapsed into the one of lowest id.
 
-    `contents` has `id` and `content`. `described` has the same rows with the content's `bytes`, whatever the caller
-    needs to fill buckets, and a `fingerprint`. That is equal for copies, and null for a row that links with nothing.
-    Rows that share an id count as one, whose content is picked by hash.
+    `contents` has `id` and `content`. `described` has the same rows with the content's `bytes` and `sketch`, whatever
+    the caller needs to fill buckets, and a `fingerprint`. That is equal for copies, and null for a row that links with
+    nothing. Rows that share an id count as one, whose content is picked by hash.
     """
 
     def __init__(self, contents: DataFrame, described: DataFrame):
         self._contents = contents.select("id", "content")
         chosen = F.min(F.struct(F.xxhash64("content").alias("variant"), *described.drop("id", "content").columns))
         by_id = described.groupBy("id").agg(F.count("*").alias("n_rows"), chosen.alias("chosen"))
-        rows = materialize(by_id.select("id", "n_rows", "chosen.*").drop("variant"), "described")
-        linkable = rows.dropna(subset=["id", "fingerprint"])
-        groups = linkable.groupBy("fingerprint").agg(F.min("id").alias("item"), F.count("*").alias("copies"))
-        copied = linkable.join(materialize(groups.where("copies > 1"), "groups"), "fingerprint")
-        self._rows, self._copied = rows, materialize(copied.select("id", "item", "copies"), "copies")
-        self.representatives = rows_with_ids(linkable, self._copied.where("id != item").select("id"), "anti")
-
-    def link(self, postings: DataFrame, similarity: Similarity, block_items: int) -> DataFrame:
+        rows = by_id.select("id", "n_rows", "chosen.*").drop("variant")
+        self._rows = materialize(rows.withColumn("fingerprint", F.expr("nvl2(id, fingerprint, NULL)")), "described")
+
+        linkable = self._rows.where("fingerprint IS NOT NULL").drop("n_rows")
+        first = F.min(F.struct(*linkable.drop("fingerprint").columns))
+        groups = linkable.groupBy("fingerprint").agg(F.count("*").alias("copies"), first.alias("first"))
+        self.representatives = materialize(groups.select("fingerprint", "copies", "first.*"), "representatives")
+
+    def link(self, small: DataFrame, crowded: DataFrame, similarity: Similarity, block_items: int) -> DataFrame:
         """For each `id`: its `n_rows`, its `n_links` to other ids, and `root`, the lowest id that links lead to.
 
-        `postings` puts representatives into buckets: `bucket`, `id`, `sketch`, and the bucket's `size`, which may be
-        null up to `block_items`.
+        Both inputs put the `id` of a representative into a `bucket`. `small` has the buckets of up to `block_items`
+        with each member's `sketch`, and `crowded` has the others with their `size`.
         """
-        is_crowded = (F.col("size") > block_items).eqNullSafe(True)
-        tiles = postings.where(~is_crowded).selectExpr("bucket AS tile", "0 AS side", "id", "sketch")
-        crowded, any_crowded = materialize_measured(postings.where(is_crowded), "crowded")
+        tiles = small.selectExpr("bucket AS tile", "0 AS side", "id", "sketch")
+        crowded, any_crowded = materialize_measured(crowded.select("bucket", "id", "size"), "crowded")
         cores = crowded.selectExpr("id", "id AS core", "0L AS links").where("false")
         if any_crowded:
             cores = self._cores(crowded, similarity, block_items)
-            tiles = tiles.union(_crowded_tiles(crowded.join(cores.drop("links"), "id", "left"), block_items))
+            sketches = self.representatives.select("id", "sketch").join(cores.drop("links"), "id", "left")
+            tiles = tiles.union(_crowded_tiles(materialize(crowded.join(sketches, "id"), "crowded"), block_items))
 
         found = self._verified(tiles, cores.drop("links"), similarity, block_items)
         found = found.union(cores.select("id", "links", "core"))
         totals = found.groupBy("item").agg(F.sum("links").alias("links"))
         roots = component_roots(found.selectExpr("item AS src", "root AS dst")).withColumnRenamed("node", "item")
         linked = materialize(totals.join(roots, "item", "left"), "linked")
+        copied = self.representatives.where("copies > 1").selectExpr("fingerprint", "id AS item", "copies")
         return (
-            self._with_copies("n_rows")
+            self._rows.join(copied, "fingerprint", "left")
+            .selectExpr("id", "n_rows", "coalesce(item, id) AS item", "coalesce(copies, 1) AS copies")
             .join(linked, "item", "left")
             .selectExpr("id", "n_rows", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(root, item) AS root")
         )
@@ -136,7 +139,7 @@ class Items:
 
     def _blocks(self, cells: DataFrame, block_items: int) -> DataFrame:
         """Add to each `id` and `cell` the item's `copies`, and the `block` of the cell that it is dealt to."""
-        members = materialize(cells.join(self._with_copies("bytes").drop("item"), "id"), "cells")
+        members = materialize(cells.join(self.representatives.select("id", "copies", "bytes"), "id"), "cells")
         parts = F.ceil(F.greatest(F.count("*") / block_items, F.sum("bytes") / BLOCK_BYTES))
         large = materialize(members.groupBy("cell").agg(parts.alias("parts")).where("parts > 1"), "large_cells")
         block = F.xxhash64("cell", F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1))))
@@ -146,10 +149,6 @@ class Items:
         needed = rows_with_ids(self._contents, items.select("id")).withColumn("variant", F.xxhash64("content"))
         return first_per_key(needed, ["id"], ["variant"]).drop("variant")
 
-    def _with_copies(self, column: str) -> DataFrame:
-        joined = self._rows.select("id", column).join(self._copied, "id", "left")
-        return joined.selectExpr("id", column, "coalesce(item, id) AS item", "coalesce(copies, 1) AS copies")
-
 
 def hamming_limit(mean: float, variance: float) -> int:
     """The sketch distance that a pair at the threshold passes only about once in ten thousand times."""

@@ -79,8 +79,9 @@ def link_embeddings(
     postings = items.representatives.withColumn("filter", F.explode("filters"))
     postings = postings.select(F.xxhash64("label", "bytes", "filter").alias("bucket"), "id", "sketch")
     crowded = postings.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > block_items)
-    postings = postings.join(materialize(crowded, "crowded_filters"), "bucket", "left")
-    linked = items.link(postings, Cosine(threshold), block_items)
+    crowded = materialize(crowded, "crowded_filters")
+    small = postings.join(crowded, "bucket", "anti")
+    linked = items.link(small, postings.join(crowded, "bucket"), Cosine(threshold), block_items)
     kept = F.col("id").eqNullSafe(F.col("root")).alias("kept")
     return linked.select(F.col("id").alias(id_column), "n_links", F.col("root").alias("component_id"), kept)
 

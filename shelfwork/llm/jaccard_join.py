@@ -71,8 +71,9 @@ def jaccard_join(
         found, reached = _split(items.representatives, range(runs, needed), threshold, bucket_limit, seed)
         leaves, runs, depth = leaves + found, needed, max(depth, reached)
 
-    postings = stack(leaves).join(items.representatives.select("id", "sketch"), "id")
-    linked = items.link(postings, Jaccard(threshold, shingle_words), bucket_limit)
+    postings, is_small = stack(leaves), F.col("size") <= bucket_limit
+    small = postings.where(is_small).join(items.representatives.select("id", "sketch"), "id")
+    linked = items.link(small, postings.where(~is_small), Jaccard(threshold, shingle_words), bucket_limit)
     kept = F.col("id").eqNullSafe(F.col("root")).alias("kept")
     return linked.select(F.col("id").alias(id_column), F.col("root").alias("class_id"), "n_links", kept, "n_rows")
 
@@ -162,7 +163,9 @@ def _split(sets: DataFrame, runs: range, threshold: float, limit: int, seed: int
         leaves.append(placed.where("is_leaf").drop("is_leaf"))
         if not crowded:
             return leaves, STRIDE * len(leaves)
-        going_on = placed.where("NOT is_leaf").drop("is_leaf").join(tokens, "id")
+        going_on = placed.where("NOT is_leaf").drop("is_leaf")
+        tokens = materialize(rows_with_ids(tokens, going_on.select("id").distinct()), "tokens")
+        going_on = going_on.join(tokens, "id")
 
 
 def _children(postings: DataFrame, threshold: float) -> DataFrame:
