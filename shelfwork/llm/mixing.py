@@ -3,6 +3,9 @@
 The budget is shared among the sources by weight. A source whose share exceeds `max_epochs` times its own size is
 clamped there, and the excess is shared again among the others, until none is above. Each document is then taken as
 often as its source has whole epochs, and a seeded choice of documents is taken once more for the fraction.
+
+For that choice, a hash deals each source into bands, which are taken in order until the fraction is reached. So nearly
+every document learns its fate from its own hash. Only the *margin*, the one band that is taken in part, is shuffled.
 """
 
 from __future__ import annotations
@@ -15,12 +18,15 @@ from pyspark.sql import functions as F
 from shelfwork.operators.ordering import number_rows
 from shelfwork.sources.scratch import materialize
 
-# A source is dealt into strata of about this many documents, and each fills its own part of the fraction.
-STRATUM_SIZE = 2048
+# Sizes are summed by this many slices of each source. A band is a run of slices.
+SLICES = 4096
+# A band has about this many documents. One that must be far larger is dealt into strata, each filled on its own.
+STRATUM_SIZE = 512
 # How often a stratum goes through its remaining documents for those that still fit.
 FILL_PASSES = 3
 
 RESULTS = ("source_size", "target", "repeats", "taken")
+Weights = Sequence[float] | Mapping[str | None, float]
 
 
 def word_count(text: Column | str) -> Column:
@@ -28,51 +34,19 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def source_targets(
+def mix_sources(
     docs: DataFrame,
-    weights: Sequence[float] | Mapping[str | None, float],
+    weights: Weights,
     max_epochs: int = 3,
     budget_share: float = 1.0,
-    source: str = "source",
-    size: str = "size",
-) -> DataFrame:
-    """Each `source` with its `n_docs`, `source_size` and `target`. The budget is `budget_share` of all sizes.
-
-    `weights` maps sources to weights, where one that is not named weighs 0. Or it is a sequence, which is dealt to
-    the sources in code point order, null last, again and again. A budget beyond all caps leaves every source at its
-    cap. The sources stay in a table, however many there are; each step of the filling collects one row of sums.
-    """
-    sized = docs.select(F.col(source).alias("source"), _size(size).alias("size"))
-    totals = sized.groupBy("source").agg(F.count("*").alias("n_docs"), F.sum("size").alias("source_size"))
-    sources = _weighted(materialize(totals, "sources"), weights)
-    cap, weight = max_epochs * F.col("source_size"), F.col("weight")
-
-    # What the sources below their caps share, and their weight. The share of a unit of weight only ever rises.
-    rest, open_weight, clamped = 0.0, 1.0, -1
-    while True:
-        is_clamped = cap * open_weight < weight * rest
-        sums = sources.agg(
-            F.count_if(is_clamped),
-            F.sum("source_size") * budget_share - F.sum(F.when(is_clamped, cap).otherwise(0)),
-            F.sum(F.when(~is_clamped, weight)),
-        ).first()
-        if sums[0] <= clamped or not sums[2]:
-            target = F.least(cap.cast("double"), weight * rest / open_weight)
-            return sources.select("source", "n_docs", "source_size", target.alias("target"))
-        clamped, rest, open_weight = sums
-
-
-def mix_sources(
-    docs: DataFrame,
-    targets: DataFrame,
     seed: int = 0,
     id_column: str = "doc_id",
     source: str = "source",
     size: str = "size",
 ) -> DataFrame:
-    """Add `source_size`, `target`, `repeats` and `taken` (size times repeats), given the `source_targets` of `docs`.
+    """Add `source_size`, the source's `target` as by `water_fill`, `repeats`, and `taken` (size times repeats).
 
-    Documents are taken whole. The repeats within a source differ by one at most, and never pass the cap on epochs.
+    Documents are taken whole. The repeats within a source differ by one at most, and never pass `max_epochs`.
     Each stratum misses its part of the target by at most half of its smallest document that was left. The choice
     depends only on the seed and the rows, so reruns agree however the rows are partitioned.
 
@@ -84,42 +58,57 @@ def mix_sources(
     rows = docs.select(
         F.struct(*own).alias("row"),
         F.col(source).alias("own_source"),
-        _size(size).alias("size"),
-        F.xxhash64(F.lit(seed), id_column, _size(size)).alias("draw"),
-    )
-    epochs = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    rows = rows.join(targets, F.col("own_source").eqNullSafe(F.col("source"))).withColumns(
-        {"stratum": F.pmod("draw", F.ceil(F.col("n_docs") / STRATUM_SIZE)), "extra": F.lit(False)}
-    )
+        F.greatest(F.col(size), F.lit(0)).cast("long").alias("size"),
+        F.xxhash64(F.lit(seed), id_column).alias("draw"),
+    ).withColumn("slice", F.pmod("draw", F.lit(SLICES)))
 
-    stratum = Window.partitionBy("source", "stratum").orderBy("draw", "size")
-    whole = stratum.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = stratum.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    words, extra, gap = F.col("size"), F.col("extra"), F.col("gap")
-    missing = (epochs - F.floor(epochs)) * F.sum(words).over(whole) - F.sum(words * extra.cast("int")).over(whole)
-    for _ in range(FILL_PASSES):
-        fits = ~extra & (words > 0) & (words <= gap)
-        filled = F.sum(words * fits.cast("int")).over(so_far)
-        rows = rows.withColumn("gap", missing).withColumn("extra", extra | (fits & (filled <= gap)))
-    # The smallest document that is left is taken too if that comes nearer to the target.
-    key = F.struct("size", F.row_number().over(stratum).alias("place"))
-    is_smallest = F.col("key").eqNullSafe(F.min(F.when(~extra & (words > 0), F.col("key"))).over(whole))
-    rows = rows.withColumns({"gap": missing, "key": key}).withColumn("extra", extra | (is_smallest & (words < 2 * gap)))
+    slices = rows.groupBy("own_source", "slice").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    slices = materialize(slices, "slices")
+    sources = slices.groupBy(F.col("own_source").alias("source"))
+    sources = materialize(sources.agg(F.sum("n").alias("n_docs"), F.sum("size").alias("source_size")), "sources")
+    plan = materialize(_margins(slices, water_fill(sources, weights, max_epochs, budget_share)), "mix_plan")
 
-    repeats = F.when(words > 0, F.floor(epochs) + extra.cast("int")).otherwise(0)
-    return rows.select("row.*", "source_size", "target", repeats.alias("repeats"), (repeats * words).alias("taken"))
+    planned = _with_band(rows, plan)
+    settled = planned.where("band != margin").withColumn("extra", F.expr("band < margin"))
+    chosen = settled.unionByName(_filled(planned.where("band = margin")).select(settled.columns))
+    repeats = F.expr("IF(size > 0, epochs + int(extra), 0)")
+    taken = repeats * F.col("size")
+    return chosen.select("row.*", "source_size", "target", repeats.alias("repeats"), taken.alias("taken"))
 
 
 def repeat_rows(mixed: DataFrame) -> DataFrame:
     """The mix itself: each row of `mix_sources` as often as it is taken, with its `epoch` from 0."""
-    return mixed.where("repeats > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("repeats") - 1)))
+    # The outer form keeps Spark from deriving a filter that would measure every text a second time.
+    epochs = F.explode_outer(F.expr("transform(array_repeat(0, int(repeats)), (zero, place) -> place)"))
+    return mixed.withColumn("epoch", epochs).where("epoch IS NOT NULL")
 
 
-def _size(size: str) -> Column:
-    return F.greatest(F.col(size), F.lit(0)).cast("long")
+def water_fill(sources: DataFrame, weights: Weights, max_epochs: int = 3, budget_share: float = 1.0) -> DataFrame:
+    """Add to each `source` and `source_size` its `target`: its part of a budget of `budget_share` of all sizes.
 
+    `weights` maps sources to weights, where one that is not named weighs 0. Or it is a sequence, which is dealt to
+    the sources in code point order, null last, again and again. A budget beyond all caps leaves every source at its
+    cap. The sources stay in a table, however many there are; each step of the filling collects one row of sums.
+    """
+    weighted = _weighted(sources, weights)
+    cap, weight = max_epochs * F.col("source_size"), F.col("weight")
 
-def _weighted(sources: DataFrame, weights: Sequence[float] | Mapping[str | None, float]) -> DataFrame:
+    # What the sources below their caps share, and their weight. The share of a unit of weight only ever rises.
+    rest, open_weight, clamped = 0.0, 1.0, -1
+    while True:
+        is_clamped = cap * open_weight < weight * rest
+        sums = weighted.agg(
+            F.count_if(is_clamped).alias("clamped"),
+            (F.sum("source_size") * budget_share - F.sum(F.when(is_clamped, cap).otherwise(0))).alias("rest"),
+            F.sum(F.when(~is_clamped, weight)).alias("open_weight"),
+        ).first()
+        if sums.clamped <= clamped or not sums.open_weight:
+            target = F.least(cap.cast("double"), weight * rest / open_weight)
+            return weighted.select(*sources.columns, target.alias("target"))
+        clamped, rest, open_weight = sums
+
+
+def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
     values = [float(value) for value in (weights.values() if isinstance(weights, Mapping) else weights)]
     if not values or not all(0 <= value < float("inf") for value in values):
         raise ValueError("Give at least one weight, and none that is negative or not finite.")
@@ -128,3 +117,43 @@ def _weighted(sources: DataFrame, weights: Sequence[float] | Mapping[str | None,
         return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
     ranked = number_rows(sources.withColumn("is_null", F.isnull("source")), ["is_null", "source"], "rank")
     return ranked.withColumn("weight", F.lit(values)[((F.col("rank") - 1) % len(values)).cast("int")])
+
+
+def _with_band(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    joined = rows.join(sources, F.expr("own_source <=> source"))
+    return joined.withColumn("band", F.expr(f"slice * bands div {SLICES}"))
+
+
+def _margins(slices: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each source with its whole `epochs`, its `margin`, the `fraction` to take of that, and the margin's `strata`."""
+    targets = targets.selectExpr(
+        "source",
+        "source_size",
+        "target",
+        "coalesce(floor(try_divide(target, source_size)), 0) AS epochs",
+        f"least(ceil(n_docs / {STRATUM_SIZE}), {SLICES}) AS bands",
+    )
+    bands = _with_band(slices, targets).groupBy(*targets.columns, "band")
+    bands = bands.agg(F.sum("n").alias("n"), F.sum("size").alias("size"))
+    wanted = "greatest(target - epochs * source_size, 0) - (sum(size) OVER (PARTITION BY source ORDER BY band) - size)"
+    margin = f"band AS margin, wanted / greatest(size, 1) AS fraction, ceil(n / {2 * STRATUM_SIZE}) AS strata"
+    reached = bands.withColumn("wanted", F.expr(wanted)).where("wanted >= 0")
+    return reached.groupBy(targets.columns).agg(F.expr(f"max(struct({margin})) AS last")).select("*", "last.*")
+
+
+def _filled(margins: DataFrame) -> DataFrame:
+    """Mark as `extra` those documents, in the order of their draws, that fit in the fraction of their stratum."""
+    rows = margins.withColumns({"stratum": F.expr("pmod(xxhash64(draw, size), strata)"), "extra": F.lit(False)})
+    stratum = Window.partitionBy("source", "stratum").orderBy("draw", "size")
+    whole = stratum.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = stratum.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    words, extra, gap = F.col("size"), F.col("extra"), F.col("gap")
+    missing = F.col("fraction") * F.sum(words).over(whole) - F.sum(words * extra.cast("int")).over(whole)
+    for _ in range(FILL_PASSES):
+        fits = ~extra & (words > 0) & (words <= gap)
+        filled = F.sum(words * fits.cast("int")).over(so_far)
+        rows = rows.withColumn("gap", missing).withColumn("extra", extra | (fits & (filled <= gap)))
+    # The smallest document that is left is taken too if that comes nearer to the target.
+    key = F.struct("size", F.row_number().over(stratum).alias("place"))
+    is_smallest = F.col("key").eqNullSafe(F.min(F.when(~extra & (words > 0), F.col("key"))).over(whole))
+    return rows.withColumns({"gap": missing, "key": key}).withColumn("extra", extra | (is_smallest & (words < 2 * gap)))

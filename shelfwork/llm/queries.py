@@ -15,7 +15,7 @@ from shelfwork.llm.embedding_dedup import link_embeddings
 from shelfwork.llm.html_text import extract_main_text, train_content_model
 from shelfwork.llm.jaccard_join import jaccard_join
 from shelfwork.llm.language_id import identify_languages, train_language_model
-from shelfwork.llm.mixing import mix_sources, source_targets, word_count
+from shelfwork.llm.mixing import mix_sources, word_count
 from shelfwork.llm.pieces import round_trip
 from shelfwork.llm.quality import judge_quality, language_references
 from shelfwork.llm.token_counts import count_tokens
@@ -120,5 +120,5 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the corpus's own size takes, at three epochs at most."""
     docs = read_table(spark, data_dir, "documents")
     sized = materialize(docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
-    mixed = mix_sources(sized, source_targets(sized, SOURCE_WEIGHTS))
+    mixed = mix_sources(sized, SOURCE_WEIGHTS)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "repeats")

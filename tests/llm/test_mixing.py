@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwork.llm import mixing
-from shelfwork.llm.mixing import mix_sources, repeat_rows, source_targets, word_count
+from shelfwork.llm.mixing import mix_sources, repeat_rows, word_count
 from tests.llm.by_hand import water_filling, words_of
 from tests.llm.samples import numbered
 
@@ -14,7 +14,7 @@ WEIGHTS = (5, 2, 1)
 
 
 def mixed(docs, **options):
-    return mix_sources(docs, source_targets(docs, WEIGHTS), **options)
+    return mix_sources(docs, WEIGHTS, **options)
 
 
 @pytest.fixture(scope="module")
@@ -60,12 +60,12 @@ def test_the_choice_depends_on_the_seed_and_not_on_partitions(spark, rows):
 def test_named_weights_and_a_budget_beyond_all_caps(spark):
     docs = spark.createDataFrame([(1, "a", 10), (2, None, 30), (3, "unnamed", 60)], SCHEMA)
     for share, expected in ((0.2, {"a": 15, None: 5, "unnamed": 0}), (9, {"a": 20, None: 60, "unnamed": 0})):
-        targets = source_targets(docs, {"a": 3, None: 1}, max_epochs=2, budget_share=share)
-        assert {row.source: row.target for row in targets.collect()} == pytest.approx(expected)
-    repeated = repeat_rows(mix_sources(docs, targets)).select("doc_id", "epoch")
+        result = mix_sources(docs, {"a": 3, None: 1}, max_epochs=2, budget_share=share)
+        assert {row.source: row.target for row in result.collect()} == pytest.approx(expected)
+    repeated = repeat_rows(result).select("doc_id", "epoch")
     assert sorted(repeated.collect()) == [(1, 0), (1, 1), (2, 0), (2, 1)]
     with pytest.raises(ValueError, match="weight"):
-        source_targets(docs, [1, -1])
+        mix_sources(docs, [1, -1])
 
 
 def test_ties_clashing_columns_and_empty_tables(spark):
@@ -80,9 +80,16 @@ def test_ties_clashing_columns_and_empty_tables(spark):
     assert mixed(spark.createDataFrame([(1, None, None)], SCHEMA)).collect() == [(1, None, None, 0, 0.0, 0, 0)]
 
 
-def test_the_plan_has_no_python_and_spreads_a_hot_source(cluster_like, monkeypatch):
-    monkeypatch.setattr(mixing, "STRATUM_SIZE", 100)
-    result = mixed(cluster_like.range(5000).selectExpr("id AS doc_id", "'hot' AS source", "id % 50 AS size"))
-    assert max(size for _, size in result.groupBy(F.spark_partition_id()).agg(F.count("taken")).collect()) < 2000
+def test_only_the_margin_of_a_hot_source_is_sorted_in_small_strata_and_without_python(cluster_like, monkeypatch):
+    margins, fill = [], mixing._filled
+    monkeypatch.setattr(mixing, "_filled", lambda rows: margins.append(fill(rows)) or margins[-1])
+    monkeypatch.setattr(mixing, "SLICES", 8)
+    monkeypatch.setattr(mixing, "STRATUM_SIZE", 50)
+    docs = cluster_like.range(9000).selectExpr("id AS doc_id", "IF(id < 8000, 'a', 'b') AS source", "id % 50 AS size")
+    result = mixed(docs)
+    totals = result.groupBy("source", "target").sum("taken").collect()
+    assert all(taken == pytest.approx(target, rel=0.001) for _, target, taken in totals)
+    strata = [size for _, _, size in margins[0].groupBy("source", "stratum").count().collect()]
+    assert max(strata) < 150 and sum(strata) < 1500
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "SinglePartition"))
