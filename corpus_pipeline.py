@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from shelfwork.llm.language_id import identify_languages, train_language_model
-from shelfwork.llm.mixing import mix_sources, repeat_rows, source_targets, word_count
+from shelfwork.llm.mixing import mix_sources, repeat_rows, word_count
 from shelfwork.llm.pieces import round_trip
 from shelfwork.llm.quality import judge_quality, language_references
 from shelfwork.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS, piece_digests, read_table, tokenizer_file
@@ -51,7 +51,7 @@ def keep_first_of_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as often as the mix takes it, from never to three times. Texts without words go."""
     sized = _documents(spark, docs).withColumn("size", word_count("text"))
-    return repeat_rows(mix_sources(sized, source_targets(sized, SOURCE_WEIGHTS))).select(*DOCUMENT_COLUMNS)
+    return repeat_rows(mix_sources(sized, SOURCE_WEIGHTS)).select(*DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
