@@ -28,7 +28,8 @@ from shelfwork.llm.string_table import IdCache
 from shelfwork.llm.strings import Strings, portions
 from shelfwork.llm.tasks import PORTION_BYTES, Columns, with_results, with_text_results
 
-# Checked pairs that a worker remembers, at about 80 bytes each.
+# Encoded runs and checked pairs that a worker remembers, in about 30 MB each.
+REMEMBERED_RUNS = 1 << 19
 REMEMBERED_PAIRS = 340_000
 # Stands between the runs that are encoded in one pass. It is no part of any UTF-8 text.
 SEPARATOR = 0xFF
@@ -101,7 +102,7 @@ class PieceModel:
 
     @cached_property
     def _cache(self) -> IdCache:
-        return IdCache(self._encoder.encode)
+        return IdCache(self._encoder.encode, REMEMBERED_RUNS)
 
 
 class BacktrackingEncoder:

@@ -23,12 +23,21 @@ from shelfwork.sources.scratch import shared_folder
 PORTION_BYTES = 1 << 20
 # What a row counts for besides its text, which bounds the rows of a portion.
 ROW_BYTES = 256
+# An Arrow batch is held several times over, mostly outside the JVM's heap, and Spark's own limit is 64 MB.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * PORTION_BYTES
 
 Columns = Sequence[Any]
 
 
 @cache
-def ship_package(spark: SparkSession) -> None:
+def prepare_tasks(spark: SparkSession) -> None:
+    """Once for each session: ship the library, and limit Arrow batches unless the session's owner has."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make the library importable on all executors, present and future, through the shared folder."""
     package = Path(__file__).resolve().parents[1]
     if not package.is_dir():
@@ -58,7 +67,7 @@ def with_results(
 
     Only `value` travels to Python, and nothing is shuffled.
     """
-    ship_package(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     kind = to_arrow_type(struct)
 
@@ -80,7 +89,7 @@ def map_batches(
     rows: DataFrame, schema: str, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]]
 ) -> DataFrame:
     """Like `mapInArrow`, for a function that yields plain columns in the order of `schema`."""
-    ship_package(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     kind = to_arrow_type(struct)
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.llm.strings import expand, offsets_of, portions
-from shelfwork.llm.tasks import ship_package
+from shelfwork.llm.tasks import prepare_tasks
 from shelfwork.sources.scratch import materialize_measured, scratch_scope
 
 ALLOW, BLOCK = "allow", "block"
@@ -143,7 +143,7 @@ def filter_urls(
     URLs of any length are matched by all their tokens. Repeated rows are each judged, an empty table stays empty,
     and columns with the names of the results are replaced.
     """
-    ship_package(pages.sparkSession)
+    prepare_tasks(pages.sparkSession)
     index = pages.sparkSession.sparkContext.broadcast(RuleIndex(mined))
 
     def match(tokens: pa.Array) -> pa.Array:
