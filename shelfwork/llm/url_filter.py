@@ -8,6 +8,7 @@ shuffles nothing.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -15,18 +16,14 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.llm.strings import expand, offsets_of, portions
 from shelfwork.llm.tasks import prepare_tasks
+from shelfwork.llm.token_sets import CombinationIndex, count_combinations
 from shelfwork.sources.scratch import materialize_measured, scratch_scope
 
 ALLOW, BLOCK = "allow", "block"
-# The index is probed for this many postings at a time.
-POSTINGS_PER_PROBE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -104,33 +101,24 @@ def mine_rules(
     more confident than a rule with only some of its tokens is dropped. Rules are ordered by confidence, support,
     shortness and tokens.
 
-    The frequent combinations of one URL grow exponentially with its tokens. So a URL with more than `basket_size`
-    frequent tokens is mined by those that say most about the verdict. This also bounds the rules, at
-    `(basket_size choose up to max_tokens) / min_support`, whatever the size of the table.
+    Every token of every labelled URL counts, so supports and confidences are exact. URLs with more than `basket_size`
+    frequent tokens are searched apart from the others (see `token_sets`); the rules are the same for any value.
     """
-    tokens = labelled.select(url_tokens(F.col(url)).alias("tokens"), F.col(verdict).alias("verdict"))
+    tokens = labelled.where(F.col(verdict).isin(ALLOW, BLOCK))
+    tokens = tokens.select(url_tokens(F.col(url)).alias("tokens"), (F.col(verdict) == BLOCK).alias("marked"))
     with scratch_scope(labelled.sparkSession):
-        tokens, total = materialize_measured(tokens.where(F.col("verdict").isin(ALLOW, BLOCK)), "url_tokens")
-        needed = max(min_count, min_support * total)
-        ranking = _telling_tokens(tokens, needed)
-        if not ranking:
-            return []
-        # The intersection keeps the order of its first array.
-        ranked = F.split(F.lit(" ".join(ranking)), " ")
-        basket = F.array_append(F.slice(F.array_intersect(ranked, "tokens"), 1, basket_size), F.col("verdict"))
-        miner = FPGrowth(
-            minSupport=(np.ceil(needed) - 0.5) / total,
-            minConfidence=min_confidence,
-            numPartitions=int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-        )
-        found = miner.fit(tokens.select(basket.alias("items"))).associationRules
-        rows = found.where(F.col("consequent")[0].isin(ALLOW, BLOCK) & (F.size("antecedent") <= max_tokens)).collect()
+        tokens, total = materialize_measured(tokens, "url_tokens")
+        needed = math.ceil(max(min_count, min_support * total, 1))
+        counts = count_combinations(tokens, total, needed, max_tokens, basket_size)
     rules = [
-        MinedRule(row.consequent[0], tuple(sorted(row.antecedent)), row.confidence, round(row.support * total))
-        for row in rows
+        MinedRule(BLOCK if blocked else ALLOW, combination, support / own.total(), support)
+        for combination, own in counts.items()
+        for blocked, support in own.items()
+        if support >= needed and support / own.total() >= min_confidence
     ]
     return sorted(
-        _without_redundant(rules), key=lambda rule: (-rule.confidence, -rule.support, len(rule.tokens), rule.tokens)
+        _without_redundant(rules),
+        key=lambda rule: (-rule.confidence, -rule.support, len(rule.tokens), rule.tokens, rule.verdict),
     )
 
 
@@ -164,33 +152,18 @@ def filter_urls(
 
 
 class RuleIndex:
-    """For each token, the rules that have it. A rule fits a URL that reaches it through all its tokens."""
+    """An inverted index from tokens to the rules that have them."""
 
     def __init__(self, rules: Sequence[MinedRule]):
-        self._sizes = np.array([len(rule.tokens) for rule in rules], np.int64)
-        tokens = pa.array([token for rule in rules for token in rule.tokens], pa.string()).dictionary_encode()
-        codes = tokens.indices.to_numpy()
-        self._tokens = tokens.dictionary
-        self._postings = expand(self._sizes)[0][np.argsort(codes)]
-        # The last list is the empty one of all other tokens.
-        self._offsets = offsets_of(np.bincount(codes, minlength=len(self._tokens) + 1))
+        self._index = CombinationIndex([rule.tokens for rule in rules])
         kind = pa.struct({"rule": pa.string(), "verdict": pa.string()})
         self._answers = pa.array([*((str(rule), rule.verdict) for rule in rules), (None, None)], kind)
 
     def first_fitting(self, urls: pa.ListArray) -> pa.StructArray:
         """The first rule that fits each list of different tokens, and its verdict; nulls if none does."""
-        tokens = urls.flatten().cast(pa.string())
-        codes = pc.index_in(tokens, self._tokens).fill_null(len(self._tokens)).to_numpy()
-        token_counts = urls.value_lengths().fill_null(0).to_numpy()
-        owners, bounds, hits = expand(token_counts)[0], offsets_of(token_counts), np.diff(self._offsets)[codes]
-        first = np.full(len(urls), len(self._sizes))
-        for rows in portions(np.diff(offsets_of(hits)[bounds]), POSTINGS_PER_PROBE):
-            part = slice(bounds[rows.start], bounds[rows.stop])
-            token, place = expand(hits[part])
-            reached = owners[part][token] << 32 | self._postings[self._offsets[codes[part][token]] + place]
-            pairs, times = np.unique(reached, return_counts=True)
-            whole = pairs[times == self._sizes[pairs & 0xFFFFFFFF]]
-            np.minimum.at(first, whole >> 32, whole & 0xFFFFFFFF)
+        first = np.full(len(urls), len(self._answers) - 1)
+        for rows, numbers in self._index.matches(urls):
+            np.minimum.at(first, rows, numbers)
         return self._answers.take(first)
 
 
@@ -198,20 +171,6 @@ def _part(url: Column, number: int) -> Column:
     return F.coalesce(F.regexp_extract(url, r"://([^/?#]*)([^?#]*)([^#]*)", number), F.lit(""))
 
 
-def _telling_tokens(tokens: DataFrame, needed: float) -> list[str]:
-    """The frequent tokens, those first whose URLs agree most in their verdict.
-
-    They are no more than the mean number of tokens in a URL divided by the minimum support.
-    """
-    counts = (
-        tokens.select(F.explode("tokens").alias("token"), (F.col("verdict") == BLOCK).cast("int").alias("blocked"))
-        .groupBy("token")
-        .agg(F.count("*").alias("n"), F.abs(F.avg("blocked") - 0.5).alias("purity"))
-    )
-    ranked = counts.where(F.col("n") >= needed).orderBy(F.desc("purity"), F.desc("n"), "token")
-    return [row.token for row in ranked.collect()]
-
-
 def _without_redundant(rules: Sequence[MinedRule]) -> list[MinedRule]:
     confidence = {(rule.verdict, rule.tokens): rule.confidence for rule in rules}
 

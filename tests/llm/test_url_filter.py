@@ -73,9 +73,41 @@ def test_unseen_urls_are_judged_by_combinations_without_a_shuffle(spark, mined):
     assert "Exchange" not in judged._jdf.queryExecution().executedPlan().toString()
 
 
-def test_a_hot_url_with_many_tokens_gives_few_rules(spark):
+def test_a_hot_url_with_many_tokens_gives_one_rule_for_each(spark):
     url = "https://a.test/" + "/".join(f"part{number}" for number in range(60))
-    assert len(mine_rules(urls_of(spark, [(url, BLOCK)] * 100))) == 10
+    for allowed in (0, 2):
+        rules = mine_rules(urls_of(spark, [(url, BLOCK)] * 100 + [(url, ALLOW)] * allowed + [("b://", ALLOW)]))
+        assert [len(rule.tokens) for rule in rules] == [1] * 62
+        assert {(rule.support, rule.confidence) for rule in rules} == {(100, 100 / (100 + allowed))}
+
+
+def rules_by_exhaustive_counting(rows, needed=20, min_confidence=0.95):
+    seen, support = Counter(), Counter()
+    for _, verdict, words in rows:
+        for size in (1, 2, 3):
+            for tokens in combinations(sorted(f"path:{word}" for word in words), size):
+                seen[tokens] += 1
+                support[verdict, tokens] += 1
+    confidence = {key: count / seen[key[1]] for key, count in support.items()}
+    return {
+        MinedRule(verdict, tokens, share, support[verdict, tokens])
+        for (verdict, tokens), share in confidence.items()
+        if support[verdict, tokens] >= needed
+        and share >= min_confidence
+        and all(confidence[verdict, part] < share for n in range(1, len(tokens)) for part in combinations(tokens, n))
+    }
+
+
+@pytest.mark.parametrize(("n_long", "basket_size"), [(6, 10), (300, 10), (300, 0)])
+def test_urls_with_many_tokens_count_in_full(spark, n_long, basket_size):
+    rng, rows = random.Random(0), []
+    for length in [rng.randint(2, 7) for _ in range(1500)] + [rng.randint(11, 13) for _ in range(n_long)]:
+        words = set(rng.sample("abcdefghijklméя", length))
+        bad = words >= {"a", "é", "я"} or words >= {"b", "c"} or rng.random() < 0.02
+        rows.append(("file:///" + "/".join(words), BLOCK if bad else ALLOW, words))
+    expected = rules_by_exhaustive_counting(rows)
+    assert {len(rule.tokens) for rule in expected} >= {2, 3}
+    assert set(mine_rules(urls_of(spark, rows), basket_size=basket_size)) == expected
 
 
 def test_no_labels_give_no_rules(spark):
