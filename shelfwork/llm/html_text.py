@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
@@ -42,14 +42,15 @@ SELF_ENDING_TAGS = frozenset("a dd dt li option p td th tr".split())
 RAW_TEXT_TAGS = ("iframe", "noembed", "noframes", "noscript", "script", "style", "textarea", "title")
 FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav select svg template video".split())
 CONTAINER_TAGS = frozenset(("div", "section", "td"))
-NOT_SHOWN = "#hidden"
+HEADING_TAGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+NOT_SHOWN, BY_NAME = "#hidden", "#named"
 # Words in a class, id or role that mark page furniture; a header, which is furniture outside an article; or content.
 FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr menu modal nav navbar "
     "navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar topbar widget".split()
-) | {NOT_SHOWN}
+)
 HEADER_WORDS = frozenset(("head", "header", "masthead"))
 ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
 CONTENT_WORDS = ARTICLE_WORDS | {"content", "main"}
@@ -78,12 +79,12 @@ _DESCRIPTION = re.compile(r"(?:^|[-_])(?:has|no|with|without|tag|category)[-_]")
 
 
 class Token(NamedTuple):
-    """A tag, or a run of `words`. `text` is what it adds to the output."""
+    """A tag, or a run of `words`. `text` is what it adds to the output, and `article` numbers the one around it."""
 
     kind: str
     words: int
     text: str
-    in_article: bool
+    article: int
     in_main: bool
 
 
@@ -109,8 +110,10 @@ class ContentModel:
 
     def extract(self, html: str) -> str:
         tokens, _ = tokenize(html)
-        scores = [self.weight(place, token.kind) * _size(token) for token, place in zip(tokens, _places(tokens))]
-        return _text(tokens[_whole_blocks(tokens, best_region(scores))])
+        places = _places(tokens)
+        scores = [self.weight(place, token.kind) * _size(token) for token, place in zip(tokens, places)]
+        region = _whole_blocks(tokens, best_region(scores))
+        return _text(tokens[_with_headline(tokens, region) if ANYWHERE in places[:1] else region])
 
 
 def train_content_model(pages: DataFrame, html: str = "html", main_text: str | None = None) -> ContentModel:
@@ -165,13 +168,25 @@ def best_region(scores: Sequence[float]) -> slice:
 
 
 def tokenize(html: str) -> tuple[list[Token], list[Token]]:
-    """The tags and runs of words of a page, in order; and apart from them, those within its furniture."""
+    """The tags and runs of words of a page, in order; and apart from them, those within its furniture.
+
+    A form, or a box with a name like `sidebar-right`, is no furniture if it wraps the headline and most of the prose.
+    """
+    elements = _OpenElements()
+    tokens, hidden = _scan(html, elements)
+    if elements.around_headline and not any(token.kind == "h1" for token in tokens):
+        unwrapped = _scan(html, _OpenElements(wrappers=elements.around_headline))
+        if _plain_words(unwrapped[0]) > 2 * _plain_words(tokens):
+            return unwrapped
+    return tokens, hidden
+
+
+def _scan(html: str, elements: _OpenElements) -> tuple[list[Token], list[Token]]:
     tokens: list[Token] = []
     hidden: list[Token] = []
-    elements = _OpenElements()
 
     def add(is_hidden: bool, kind: str, text: str, words: int = 0) -> None:
-        token = Token(kind, words, text, elements.context.in_article, elements.context.in_main)
+        token = Token(kind, words, text, elements.context.article, elements.context.in_main)
         (hidden if is_hidden else tokens).append(token)
 
     def add_text(text: str) -> None:
@@ -189,7 +204,7 @@ def tokenize(html: str) -> tuple[list[Token], list[Token]]:
         was_hidden = bool(elements.context.hidden_by)
         if markup["closing"]:
             elements.close(name)
-        elif name not in VOID_TAGS and not markup["attributes"].endswith((" /", '"/', "'/")):
+        elif name not in VOID_TAGS and not f" {markup['attributes']}".endswith((" /", '"/', "'/")):
             elements.open(name, markup["attributes"])
         is_hidden, separator = bool(elements.context.hidden_by), "" if name in INLINE_TAGS else " "
         add(was_hidden or is_hidden, _tag_kind(name), separator)
@@ -203,18 +218,28 @@ class _Context(NamedTuple):
     """What an element makes of its content."""
 
     name: str = ""
-    # The outermost element that is furniture, if any.
+    # Elements are numbered from 1 as they open.
+    number: int = 0
+    # The surest sign that this is furniture, if any: an element's name, else `BY_NAME`, else "form".
     hidden_by: str = ""
-    in_article: bool = False
+    article: int = 0
     in_main: bool = False
+    # Whether a header here belongs to the text, rather than to the site.
+    owns_header: bool = False
 
 
 class _OpenElements:
-    """The elements around the current position, innermost last. An end tag also closes all that it encloses."""
+    """The elements around the current position, innermost last. An end tag also closes all that it encloses.
 
-    def __init__(self):
+    The elements whose numbers are in `wrappers` are never furniture. `around_headline` gets the numbers of those
+    around the first `h1` that only a form or a name hides.
+    """
+
+    def __init__(self, wrappers: Collection[int] = ()):
         self._stack = [_Context()]
         self._counts: Counter[str] = Counter()
+        self._opened, self._wrappers = 0, wrappers
+        self.around_headline: set[int] = set()
 
     @property
     def context(self) -> _Context:
@@ -228,16 +253,26 @@ class _OpenElements:
             self.close(name)
         elif name not in INLINE_TAGS:
             self.close("p")
-        _, hidden_by, in_article, in_main = self.context
-        words = _marking_words(attributes) if attributes and name not in ("html", "body", "main") else frozenset()
+        self._opened += 1
+        _, _, hidden_by, article, in_main, owns_header = self.context
+        words = frozenset()
+        if attributes and name not in ("html", "body", "main"):
+            words = _marking_words(attributes, self._naming_attributes(name))
         if name == "main" or (name, hidden_by) == ("article", "form"):
             # What is wrapped around the whole page is no furniture after all.
             hidden_by = ""
-        is_header = (name == "header" or words & HEADER_WORDS) and not (in_article or words & ARTICLE_WORDS)
-        if name in FURNITURE_TAGS or words & FURNITURE_WORDS or (is_header and not self.has("main")):
-            hidden_by = hidden_by or name
-        is_main = name == "main" or (name in CONTAINER_TAGS and not words.isdisjoint(CONTENT_WORDS))
-        self._stack.append(_Context(name, hidden_by, in_article or name == "article", in_main or is_main))
+        if name == "h1" and hidden_by in ("form", BY_NAME) and not self.around_headline:
+            self.around_headline = {context.number for context in self._stack}
+        is_story = name in ("article", "main") or not words.isdisjoint(ARTICLE_WORDS)
+        is_header = (name == "header" or words & HEADER_WORDS) and not (owns_header or is_story)
+        if self._opened not in self._wrappers:
+            if name in FURNITURE_TAGS or is_header or NOT_SHOWN in words:
+                hidden_by = name if name != "form" else hidden_by or name
+            elif words & FURNITURE_WORDS and hidden_by in ("", "form"):
+                hidden_by = BY_NAME
+        in_main = in_main or name == "main" or (name in CONTAINER_TAGS and not words.isdisjoint(CONTENT_WORDS))
+        article = self._opened if name == "article" else article
+        self._stack.append(_Context(name, self._opened, hidden_by, article, in_main, owns_header or is_story))
         self._counts[name] += 1
 
     def close(self, name: str) -> None:
@@ -246,13 +281,19 @@ class _OpenElements:
             closed = self._stack.pop().name
             self._counts[closed] -= 1
 
+    def _naming_attributes(self, name: str) -> tuple[str, ...]:
+        """Those that say what an element is. A class in a listing names syntax, and a heading's id repeats its text."""
+        if name in INLINE_TAGS and (self.has("pre") or self.has("code")):
+            return ()
+        return ("class", "role") if name in HEADING_TAGS else ("class", "id", "role")
 
-def _marking_words(attributes: str) -> frozenset[str]:
-    """The words of an element's class, id and role; and `NOT_SHOWN` if it is hidden."""
+
+def _marking_words(attributes: str, naming: Sequence[str]) -> frozenset[str]:
+    """The words of an element's `naming` attributes; and `NOT_SHOWN` if it is hidden."""
     words: frozenset[str] = frozenset()
     for key, value in _ATTRIBUTE.findall(attributes):
         key = key.lower()
-        if key in ("class", "id", "role"):
+        if key in naming:
             words |= _name_words(value)
         elif key == "hidden" or (key == "style" and "display:none" in value.replace(" ", "").lower()):
             words |= {NOT_SHOWN}
@@ -276,8 +317,16 @@ def _size(token: Token) -> int:
     return token.words if token.kind in (WORD, LINK_WORD) else 1
 
 
+def _plain_words(tokens: Sequence[Token]) -> int:
+    return sum(token.words for token in tokens if token.kind == WORD)
+
+
 def _places(tokens: Sequence[Token]) -> list[str]:
-    for inside in ([token.in_article for token in tokens], [token.in_main for token in tokens]):
+    """Beside an article with a headline and paragraphs, others are comments or teasers. So is one of links alone."""
+    kinds = {(token.article, token.kind) for token in tokens if token.article and _size(token)}
+    headed = {article for article, kind in kinds if kind == "h1" and (article, "p") in kinds}
+    articles = headed or {article for article, kind in kinds if kind == WORD}
+    for inside in ([token.article in articles for token in tokens], [token.in_main for token in tokens]):
         if any(is_inside and token.words for is_inside, token in zip(inside, tokens)):
             return [INSIDE if is_inside else OUTSIDE for is_inside in inside]
     return [ANYWHERE] * len(tokens)
@@ -306,6 +355,21 @@ def _whole_blocks(tokens: Sequence[Token], region: slice) -> slice:
     return slice(start, stop)
 
 
+def _with_headline(tokens: Sequence[Token], region: slice) -> slice:
+    """Widen a region without an `h1` to one that only tags separate from it, as a few words never outweigh those."""
+    if any(token.kind == "h1" for token in tokens[region]):
+        return region
+    in_headline = False
+    for at in reversed(range(region.start)):
+        if tokens[at].kind == "h1":
+            if in_headline:
+                return slice(at, region.stop)
+            in_headline = True
+        elif tokens[at].words and not in_headline:
+            break
+    return region
+
+
 def _text(tokens: Sequence[Token]) -> str:
     return " ".join("".join(token.text for token in tokens).split())
 

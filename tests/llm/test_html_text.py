@@ -23,6 +23,9 @@ MAIN_TEXT = f"A title {FIRST} Tom & Jerry! See {SECOND} End."
 HEAD = "<!DOCTYPE html><head><title>Site</title><style>p{}</style><script>var t='</p><p>no';</script></head>"
 LINKS = "<ul>" + "<li><a href='/'>Some link</a></li>" * 8 + "</ul>"
 
+TITLE, PARAGRAPHS = BODY[: BODY.index("<p>")], BODY[BODY.index("<p>") :]
+REPLIES = "<section>" + f"<article><p>{ASIDE}</p></article>" * 3 + "</section>"
+
 LAYOUTS = {
     "landmarks": f"""{HEAD}<header><h1>Site</h1>{LINKS}</header><nav>{LINKS}</nav><main><article>{BODY}</article>
         <section><article><p>{ASIDE}</p></article></section></main>""".replace("<section>", "<section id=comments>")
@@ -37,6 +40,18 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}</td><td>{BODY}</td><td>{LINKS}</td></tr><tr><td>All rights reserved</table>",
     "one big form": f"<FORM><DIV>{LINKS}</DIV><ARTICLE>{BODY}</ARTICLE><!-- <p>{ASIDE}</p> --></FORM>",
     "advert inside": f"<article>{BODY.replace('<p>Tom', f'<div class=ad><p>{ASIDE}</div><p>Tom')}</article>",
+    "wrapper named after its sidebar": f"""<div class="page sidebar-right"><header><h1>Site</h1></header>
+        <div class="content-sidebar-wrap"><div>{BODY}</div><div class="sidebar"><p>{ASIDE}</div></div></div>""",
+    "form without an article": f"<form><div>{LINKS}</div><div id=content>{BODY}</div><button>Go</button></form>",
+    "article that allows comments": f"<article class='post comments-open'>{BODY}</article><footer>{ASIDE}</footer>",
+    "headlines in furniture": f"""<div class=banner><h1>Site</h1></div><div>{BODY}</div>
+        <div class=comments><h1>Comments</h1>{REPLIES * 3}</div>""",
+    "nameless replies inside": f"<article>{BODY}{REPLIES}</article>",
+    "nameless replies after": f"<main><article>{BODY}</article>{REPLIES}</main>",
+    "teasers as articles": f"<div class=story>{BODY}</div><div><article> <a href=/>Read this</a> </article></div>",
+    "header of a post": f"<header>Site</header><div class=post><header>{TITLE}</header>{PARAGRAPHS}</div>",
+    "boxed headline": f"<div>{LINKS}</div><div>{TITLE}</div><div class=ad>{ASIDE}</div><div>{PARAGRAPHS}</div>",
+    "empty drawing": f"<article><svg/>{BODY}</article>",
     "cut off": f"{HEAD}<nav>{LINKS}</nav><article>{BODY}<img src='unfinished",
 }
 
@@ -66,6 +81,17 @@ def test_only_the_article_is_left(layout, trained):
     assert trained.extract(LAYOUTS[layout]) == MAIN_TEXT
 
 
+def test_heading_anchors_and_highlighted_code_are_no_furniture(trained):
+    listing = '<pre><code>x = 1 <span class="token comment"># one</span><span hidden>Copy</span></code></pre>'
+    page = f'<article><p>{FIRST}<h2 id="related-work">Related work</h2>{listing}<h2 class="ad">Buy</h2><p>{SECOND}'
+    assert trained.extract(page) == f"{FIRST} Related work x = 1 # one {SECOND}"
+
+
+@pytest.mark.parametrize("site", ["<div class=banner><h1>Site</h1></div>", "<div><h1>Site</h1></div>"])
+def test_the_name_of_the_site_is_not_taken_for_a_missing_headline(site, trained):
+    assert trained.extract(f"{site}<article><p>{FIRST}</article>") == FIRST
+
+
 def test_words_learn_positive_and_tags_negative_weights(trained):
     assert all((trained.weight(*key) > 0) == (key[1] in (WORD, LINK_WORD)) for key in trained.counts)
     assert trained.weight(ANYWHERE, "div") < ContentModel().weight(ANYWHERE, "div") < trained.weight(ANYWHERE, "p")
@@ -98,7 +124,7 @@ def test_odd_rows_clashing_columns_and_empty_tables(spark, trained):
     assert extract_main_text(empty, train_content_model(empty)).collect() == []
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", "<a x='", "<div>", "</b>", "<!--", "<script>", "<b><p>"])
+@pytest.mark.parametrize("piece", ["<", "<a ", "<a x='", "<div>", "</b>", "<!--", "<script>", "<b><p>", "<form><h1>"])
 def test_broken_markup_takes_linear_time(piece):
     started = time.process_time()
     ContentModel().extract(piece * 100_000)
