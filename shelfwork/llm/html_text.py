@@ -57,6 +57,7 @@ CONTENT_WORDS = ARTICLE_WORDS | {"content", "main"}
 
 # The kinds of token besides tag names.
 WORD, LINK_WORD, FURNITURE, LANDMARK, OTHER_TAG = "#word", "#link", "#furniture", "#landmark", "#other"
+TAG_KINDS = {name: name for name in INLINE_TAGS | PROSE_TAGS | LAYOUT_TAGS} | {"article": LANDMARK, "main": LANDMARK}
 # Where a token lies relative to the page's `article`, or else what it marks as content; `ANYWHERE` without both.
 INSIDE, OUTSIDE, ANYWHERE = "inside", "outside", "anywhere"
 # What is believed before any page is seen counts as much as this many labelled tokens. It also keeps this share of
@@ -74,6 +75,8 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Attributes without any of these, like those of most links, need not be parsed.
+_MAY_MARK = re.compile("class|id|role|hidden|style", re.IGNORECASE)
 # A name such as `has-sidebar` or `tag-social` describes an element without saying what it is.
 _DESCRIPTION = re.compile(r"(?:^|[-_])(?:has|no|with|without|tag|category)[-_]")
 
@@ -185,32 +188,32 @@ def _scan(html: str, elements: _OpenElements) -> tuple[list[Token], list[Token]]
     tokens: list[Token] = []
     hidden: list[Token] = []
 
-    def add(is_hidden: bool, kind: str, text: str, words: int = 0) -> None:
-        token = Token(kind, words, text, elements.context.article, elements.context.in_main)
-        (hidden if is_hidden else tokens).append(token)
-
     def add_text(text: str) -> None:
-        if text:
-            text = unescape(text)
-            add(bool(elements.context.hidden_by), LINK_WORD if elements.has("a") else WORD, text, len(text.split()))
+        context, text = elements.context, unescape(text)
+        kind = LINK_WORD if elements.has("a") else WORD
+        token = Token(kind, len(text.split()), text, context.article, context.in_main)
+        (hidden if context.hidden_by else tokens).append(token)
 
     position = 0
     for markup in _MARKUP.finditer(html):
-        add_text(html[position : markup.start()])
+        if position < markup.start():
+            add_text(html[position : markup.start()])
         position = markup.end()
-        name = (markup["name"] or "").lower()
+        _, closing, name, attributes = markup.groups()
         if not name:
             continue
-        was_hidden = bool(elements.context.hidden_by)
-        if markup["closing"]:
+        name, before = name.lower(), elements.context
+        if closing:
             elements.close(name)
-        elif name not in VOID_TAGS and not f" {markup['attributes']}".endswith((" /", '"/', "'/")):
-            elements.open(name, markup["attributes"])
-        is_hidden, separator = bool(elements.context.hidden_by), "" if name in INLINE_TAGS else " "
-        add(was_hidden or is_hidden, _tag_kind(name), separator)
-        if was_hidden != is_hidden:
-            add(False, FURNITURE, separator)
-    add_text(html[position:])
+        elif name not in VOID_TAGS and not f" {attributes}".endswith((" /", '"/', "'/")):
+            elements.open(name, attributes)
+        after, separator = elements.context, "" if name in INLINE_TAGS else " "
+        token = Token(TAG_KINDS.get(name, OTHER_TAG), 0, separator, after.article, after.in_main)
+        (hidden if before.hidden_by or after.hidden_by else tokens).append(token)
+        if bool(before.hidden_by) != bool(after.hidden_by):
+            tokens.append(token._replace(kind=FURNITURE))
+    if position < len(html):
+        add_text(html[position:])
     return tokens, hidden
 
 
@@ -236,15 +239,12 @@ class _OpenElements:
     """
 
     def __init__(self, wrappers: Collection[int] = ()):
-        self._stack = [_Context()]
+        self.context = _Context()
+        self._stack = [self.context]
         self._counts: Counter[str] = Counter()
         self._opened, self._wrappers = 0, wrappers
         self.around_headline: set[int] = set()
 
-    @property
-    def context(self) -> _Context:
-        return self._stack[-1]
-
     def has(self, name: str) -> bool:
         return self._counts.get(name, 0) > 0
 
@@ -256,7 +256,7 @@ class _OpenElements:
         self._opened += 1
         _, _, hidden_by, article, in_main, owns_header = self.context
         words = frozenset()
-        if attributes and name not in ("html", "body", "main"):
+        if attributes and name not in ("html", "body", "main") and _MAY_MARK.search(attributes):
             words = _marking_words(attributes, self._naming_attributes(name))
         if name == "main" or (name, hidden_by) == ("article", "form"):
             # What is wrapped around the whole page is no furniture after all.
@@ -272,7 +272,8 @@ class _OpenElements:
                 hidden_by = BY_NAME
         in_main = in_main or name == "main" or (name in CONTAINER_TAGS and not words.isdisjoint(CONTENT_WORDS))
         article = self._opened if name == "article" else article
-        self._stack.append(_Context(name, self._opened, hidden_by, article, in_main, owns_header or is_story))
+        self.context = _Context(name, self._opened, hidden_by, article, in_main, owns_header or is_story)
+        self._stack.append(self.context)
         self._counts[name] += 1
 
     def close(self, name: str) -> None:
@@ -280,6 +281,7 @@ class _OpenElements:
         while closed != name:
             closed = self._stack.pop().name
             self._counts[closed] -= 1
+        self.context = self._stack[-1]
 
     def _naming_attributes(self, name: str) -> tuple[str, ...]:
         """Those that say what an element is. A class in a listing names syntax, and a heading's id repeats its text."""
@@ -307,12 +309,6 @@ def _name_words(names: str) -> frozenset[str]:
     return frozenset(word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", naming))
 
 
-def _tag_kind(name: str) -> str:
-    if name in ("article", "main"):
-        return LANDMARK
-    return name if name in INLINE_TAGS or name in PROSE_TAGS or name in LAYOUT_TAGS else OTHER_TAG
-
-
 def _size(token: Token) -> int:
     return token.words if token.kind in (WORD, LINK_WORD) else 1
 
