@@ -13,7 +13,7 @@ from shelfwork.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from shelfwork.llm.language_id import identify_languages, train_language_model
 from shelfwork.llm.mixing import mix_sources, repeat_rows, word_count
 from shelfwork.llm.pieces import round_trip
-from shelfwork.llm.quality import judge_quality, language_references
+from shelfwork.llm.quality import judge_quality, reference_table
 from shelfwork.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS, piece_digests, read_table, tokenizer_file
 from shelfwork.operators.partitioning import spread
 from shelfwork.session import prepare_session
@@ -37,9 +37,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, short, repetitive, or unlike the prose of every language in the corpus."""
+    """Drop texts that are null, short, repetitive, or unlike the prose of their language; without a label, of any."""
     docs = _documents(spark, docs)
-    return judge_quality(docs, language_references(docs)).where("kept").select(*DOCUMENT_COLUMNS)
+    return judge_quality(docs, reference_table(docs)).where("kept").select(*DOCUMENT_COLUMNS)
 
 
 def keep_first_of_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

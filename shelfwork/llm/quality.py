@@ -2,13 +2,14 @@
 
 Prose in one language has a steady mix of letters, capitals, digits, punctuation and symbols, and uses its commonest
 words at steady rates. Shouting, symbol noise, tables and keyword lists do not. So each document's two histograms are
-compared with those of each language by Jensen-Shannon distance, and it passes if it is near to one language in both.
+compared with those of its language by Jensen-Shannon distance, and it passes if it is near in both.
 Short texts stray from any reference by chance alone, so they are guarded: below a minimum length they are not judged
 by distance, and above it the limits widen by what sampling explains.
 """
 
 from __future__ import annotations
 
+import json
 import string
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
@@ -21,22 +22,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.llm.strings import CharacterClasses, Strings, is_space, offsets_of, row_codes
-from shelfwork.llm.tasks import Columns, map_batches, text_portions, with_text_results
+from shelfwork.llm.strings import CharacterClasses, Strings, expand, is_space, offsets_of, row_codes
+from shelfwork.llm.tasks import Columns, map_batches, text_portions, with_results
 from shelfwork.operators.ordering import top_per_group
-from shelfwork.sources.scratch import materialize, materialize_measured, scratch_scope
+from shelfwork.sources.scratch import materialize
 
 LETTER, CAPITAL, DIGIT, SPACE, STOP, PUNCTUATION, SYMBOL, OTHER = CLASSES = range(8)
 SYMBOLS = "#*$%&|<>"
 # Stripped from both ends of a word before it is compared with the common words.
 WORD_EDGES = string.punctuation + "«»‘’‚“”„…¡¿"
-# A language has a reference if it holds this share of all words, which allows 1,000 references at most.
-MIN_LANGUAGE_SHARE = 0.001
+# A language has a reference if it has this many words, whatever else the corpus holds. Fewer show no steady rates.
+MIN_LANGUAGE_WORDS = 1000
 # The least share of its language's words that a common word has.
 MIN_WORD_SHARE = 0.001
 # What counts are kept by. A count leaves the keys null that do not apply to it.
 TALLY = pa.schema({"lang": pa.string(), "kind": pa.int64(), "share": pa.int64(), "word": pa.large_string()})
 
+REFERENCE = "lang string, class_shares array<double>, words array<string>, word_counts array<long>"
 SCHEMA = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     base_failed boolean, kept boolean, reference_lang string, char_distance double, word_distance double,
     usual_characters boolean"""
@@ -51,10 +53,21 @@ class LanguageReference:
     words: Sequence[str]
     word_counts: np.ndarray
 
+    @classmethod
+    def of(cls, row: dict) -> LanguageReference:
+        """From a row of `reference_table`."""
+        return cls(row.get("lang"), np.array(row["class_shares"]), row["words"], np.array(row["word_counts"]))
+
+    def comparable(self, counts: np.ndarray) -> np.ndarray:
+        """Unlabelled texts may be in several languages, so their common words are compared only in sum."""
+        if self.lang is not None:
+            return counts
+        return np.stack([counts[..., :-1].sum(axis=-1), counts[..., -1]], axis=-1)
+
     def can_vouch(self, max_word_distance: float) -> bool:
         """Whether being near to its words says anything. It does not if a text without any common word is, too."""
         no_common_words = np.eye(len(self.word_counts))[-1:]
-        return self.lang is not None and jensen_shannon(no_common_words, self.word_counts)[0] > max_word_distance
+        return jensen_shannon(no_common_words, self.word_counts)[0] > max_word_distance
 
 
 @dataclass(frozen=True)
@@ -71,47 +84,55 @@ class QualityLimits:
     max_word_distance: float = 0.27
 
 
-def language_references(
-    docs: DataFrame, text: str = "text", lang: str = "lang", common_words: int = 24
-) -> list[LanguageReference]:
+def reference_table(docs: DataFrame, text: str = "text", lang: str = "lang", common_words: int = 24) -> DataFrame:
     """Measure the character classes and the `common_words` most frequent words of each language over all documents.
 
     A class's typical share is its median over the documents, so the junk in a corpus does not become part of the
     reference. A common word has at least `MIN_WORD_SHARE`, and equally frequent ones are taken in code point order.
-    Documents with a null language form a reference of their own.
+    Every language with `MIN_LANGUAGE_WORDS` gets a row of `REFERENCE`, and nothing is collected. Documents with a null
+    language form a reference of their own.
 
     The counts are exact, yet the vocabulary is never shuffled. A first scan reports the words that have half that share
     in a portion of text. What it leaves out of a word is less than half that share of the corpus, so it finds every
     common word among at most `2 / MIN_WORD_SHARE` candidates of a language. A second scan counts those.
     """
     labelled = docs.select(F.col(lang).cast("string").alias("lang"), F.make_valid_utf8(text).alias("text"))
-    with scratch_scope(docs.sparkSession):
-        word_total = "sum(IF(kind IS NULL AND word IS NULL, n, 0))"
-        counts, all_words = materialize_measured(_counted(labelled, _first_counts), "first_counts", word_total)
-        medians = ", ".join(f"percentile(IF(kind = {kind}, share, NULL), 0.5, n)" for kind in CLASSES)
-        languages = counts.groupBy(F.col("lang").alias("name"))
-        languages = languages.agg(F.expr(f"array({medians}) AS shares"), F.expr(f"{word_total} AS n_words"))
-        large = materialize(languages.where(F.col("n_words") > MIN_LANGUAGE_SHARE * (all_words or 0)), "languages")
-
-        def with_share(words: DataFrame, share: float) -> DataFrame:
-            return words.join(large, F.expr(f"lang <=> name AND word != '' AND n >= {share} * n_words"), "semi")
-
-        candidates = with_share(counts, MIN_WORD_SHARE / 2).select("word").distinct().collect()
-        exact = _counted(labelled, partial(_counts_of, pa.array([row.word for row in candidates], pa.large_string())))
-        common = top_per_group(with_share(exact, MIN_WORD_SHARE), "lang", [F.desc("n"), "word"], common_words).collect()
-        large_languages = large.orderBy(F.asc_nulls_last("name")).collect()
-
-    references = []
-    for name, shares, n_words in large_languages:
-        own = sorted((row for row in common if row.lang == name), key=lambda row: row.rank)
-        word_counts = np.array([*(row.n for row in own), n_words - sum(row.n for row in own)])
-        references.append(LanguageReference(name, np.array(shares), [row.word for row in own], word_counts))
-    return references
+    counts = materialize(_summed(_tallied(labelled, _first_counts)), "first_counts")
+    medians = ", ".join(f"percentile(IF(kind = {kind}, share, NULL), 0.5, n)" for kind in CLASSES)
+    languages = counts.groupBy(F.col("lang").alias("name")).agg(
+        F.expr(f"array({medians}) AS class_shares"), F.expr("sum(IF(kind IS NULL AND word IS NULL, n, 0)) AS n_words")
+    )
+    languages = materialize(languages.where(F.col("n_words") >= MIN_LANGUAGE_WORDS), "languages")
+
+    def with_share(words: DataFrame, share: float) -> DataFrame:
+        return words.join(languages, F.expr(f"lang <=> name AND word != '' AND n >= {share} * n_words"), "semi")
+
+    candidates = with_share(counts, MIN_WORD_SHARE / 2).selectExpr("lang AS name", "word AS candidate")
+    words = _tallied(labelled, lambda texts: [_word_counts(texts)])
+    words = words.join(materialize(candidates, "candidates"), F.expr("lang <=> name AND word = candidate"), "semi")
+    common = top_per_group(with_share(_summed(words), MIN_WORD_SHARE), "lang", [F.desc("n"), "word"], common_words)
+    common = common.groupBy("lang").agg(F.expr("sort_array(collect_list(struct(rank, word, n))) AS common"))
+    references = languages.join(common, F.expr("lang <=> name"), "left").selectExpr(
+        "name AS lang",
+        "class_shares",
+        "coalesce(common.word, array()) AS words",
+        "coalesce(array_append(common.n, aggregate(common.n, n_words, (rest, n) -> rest - n)), array(n_words))"
+        " AS word_counts",
+    )
+    return materialize(references, "references")
+
+
+def language_references(
+    docs: DataFrame, text: str = "text", lang: str = "lang", common_words: int = 24
+) -> list[LanguageReference]:
+    """All rows of `reference_table` in order of language, to be inspected or kept beyond the session."""
+    rows = reference_table(docs, text, lang, common_words).orderBy(F.asc_nulls_last("lang")).collect()
+    return [LanguageReference.of(row.asDict()) for row in rows]
 
 
 def judge_quality(
     docs: DataFrame,
-    references: Sequence[LanguageReference],
+    references: DataFrame | Sequence[LanguageReference],
     limits: QualityLimits = QualityLimits(),
     text: str = "text",
     lang: str | None = "lang",
@@ -122,22 +143,35 @@ def judge_quality(
     - `n_dup_lines`: lines that have a word and equal an earlier line;
     - `n_repeat_words`: words in a window of three that occurs more than once;
     - `base_failed`: too few words, or too many repeated ones;
-    - `reference_lang`, `char_distance`, `word_distance`: the nearest reference, the first of equals. Null if the
-      text is too short or there is no reference;
+    - `reference_lang`, `char_distance`, `word_distance`: the reference of the document's language, or without one the
+      nearest of all, the first of equals. Null if the text is too short or there is no reference;
     - `usual_characters`: the first of those distances is not beyond its limit;
-    - `kept`: it did not fail the base rules, and neither distance is beyond its limit. If the column `lang` is given,
-      a document whose language is null, has no reference or has hardly any common words is judged by its characters
-      alone, and such a language's reference vouches for no other's words.
+    - `kept`: it did not fail the base rules, and neither distance is beyond its limit.
+
+    References are joined on `lang`, so no other language bears on the verdicts of one that has a reference. If that has
+    hardly any common words, characters alone decide. So they do for a language without a reference, where blanks count
+    as letters, since not every script puts them between words. A document whose language is null, and any document if
+    `lang` is None, must be near to some reference in both distances. Its words are passed over only if its characters
+    are nearest to a language with hardly any common words, or if no reference has enough of those.
 
     A null text counts as empty and fails. Repeated rows are each judged, an empty table stays empty, and columns
     with the names of the results are replaced.
     """
-    vouching = [own.lang for own in references if lang is None or own.can_vouch(limits.max_word_distance)]
-    judged = with_text_results(docs, text, SCHEMA, partial(_judge, references, vouching, limits))
-    if lang is None:
-        return judged
-    is_known = F.col(lang).cast("string").isin(vouching).eqNullSafe(True)
-    return judged.withColumn("kept", F.col("kept") | (~is_known & ~F.col("base_failed") & F.col("usual_characters")))
+    if not isinstance(references, DataFrame):
+        rows = [(own.lang, own.class_shares.tolist(), list(own.words), own.word_counts.tolist()) for own in references]
+        references = materialize(docs.sparkSession.createDataFrame(rows, REFERENCE), "references")
+    packed = "struct(lang, class_shares, words, word_counts)"
+    own = references.selectExpr("lang AS _label", f"to_json(array({packed})) AS _own")
+    every = references.selectExpr("true AS _lacks_own", f"to_json(collect_list({packed})) AS _every")
+    label = (F.lit(None) if lang is None else F.col(lang)).cast("string")
+    joined = docs.join(own, label == F.col("_label"), "left")
+    joined = joined.join(materialize(every, "every_reference"), F.isnull("_own") == F.col("_lacks_own"), "left")
+    case = F.struct(
+        F.make_valid_utf8(text).alias("text"),
+        F.coalesce("_own", "_every").alias("references"),
+        (label.isNotNull() & F.isnull("_own")).alias("foreign"),
+    )
+    return with_results(joined, case, SCHEMA, partial(_judge_cases, limits)).drop(*own.columns, *every.columns)
 
 
 def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -150,9 +184,11 @@ def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(entropy((own + other) / 2) - (entropy(own) + entropy(other)) / 2, 0))
 
 
-def _judge(
-    references: Sequence[LanguageReference], vouching: Sequence[str | None], limits: QualityLimits, texts: Strings
-) -> Columns:
+def _judge_cases(limits: QualityLimits, cases: pa.StructArray) -> Iterator[Columns]:
+    return (_judge(limits, texts, cases[rows]) for rows, texts in text_portions(cases.field("text")))
+
+
+def _judge(limits: QualityLimits, texts: Strings, cases: pa.StructArray) -> Columns:
     words, offsets = texts.words()
     n_words, (distinct, codes) = np.diff(offsets), words.distinct()
     owners = np.repeat(np.arange(len(texts), dtype=np.int32), n_words)
@@ -161,23 +197,19 @@ def _judge(
     too_short = n_words < limits.min_words
     base_failed = too_short | (100 * n_repeats > limits.max_repeat_percent * n_words)
 
-    # Rows: the best reference so far, the two distances from it, and how many in a row are within their limits.
-    nearest = np.full((4, len(texts)), 2.0)
-    bare = _bare(distinct)
-    for number, reference in enumerate(references):
-        width = len(reference.word_counts)
-        bins = pc.index_in(bare, pa.array(reference.words, bare.type)).fill_null(width - 1).to_numpy()
-        histograms = np.bincount(owners * width + bins[codes], minlength=len(texts) * width).reshape(-1, width)
-        by_class = jensen_shannon(classes, reference.class_shares)
-        by_word = jensen_shannon(histograms, reference.word_counts)
-        near = by_class <= _guarded(limits.max_char_distance, classes)
-        if reference.lang in vouching:
-            near = near * (1 + (by_word <= _guarded(limits.max_word_distance, histograms)))
-        better = (number == 0) | (near > nearest[3]) | ((near == nearest[3]) & (by_word < nearest[2]))
-        nearest = np.where(better, [np.full(len(texts), number), by_class, by_word, near], nearest)
-
-    unjudged = too_short | (not references)
-    names = pa.array([reference.lang for reference in references], pa.string())
+    names, nearest = np.full(len(texts), None), np.full((3, len(texts)), np.nan)
+    bare, offered = _bare(distinct), cases.field("references").dictionary_encode()
+    groups = 2 * offered.indices.to_numpy() + cases.field("foreign").to_numpy(zero_copy_only=False)
+    for group in np.unique(groups[~too_short]):
+        references = [LanguageReference.of(row) for row in json.loads(offered.dictionary[group // 2].as_py())]
+        if references:
+            rows = np.flatnonzero((groups == group) & ~too_short)
+            members, places = expand(n_words[rows])
+            used = pa.array(codes[offsets[rows][members] + places]).dictionary_encode()
+            count = partial(_histograms, bare.take(used.dictionary), used.indices.to_numpy(), members, len(rows))
+            names[rows], nearest[:, rows] = _nearest(references, bool(group % 2), limits, classes[rows], count)
+
+    unjudged = np.isnan(nearest[2])
     return (
         n_words,
         classes.sum(axis=1) - classes[:, SPACE],
@@ -185,14 +217,51 @@ def _judge(
         _duplicate_lines(texts),
         n_repeats,
         base_failed,
-        ~base_failed & (nearest[3] == 2),
-        names.take(pa.array(nearest[0].astype(np.int64), mask=unjudged)),
+        ~base_failed & (unjudged | (nearest[2] == 2)),
+        names,
+        pa.array(nearest[0], mask=unjudged),
         pa.array(nearest[1], mask=unjudged),
-        pa.array(nearest[2], mask=unjudged),
-        unjudged | (nearest[3] > 0),
+        unjudged | (nearest[2] > 0),
     )
 
 
+def _histograms(bare: pa.Array, codes: np.ndarray, owners: np.ndarray, rows: int, common: Sequence[str]) -> np.ndarray:
+    """How often each text has each of the common words, and then any other."""
+    width = len(common) + 1
+    bins = pc.index_in(bare, pa.array(common, bare.type)).fill_null(width - 1).to_numpy()
+    return np.bincount(owners * width + bins[codes], minlength=rows * width).reshape(-1, width)
+
+
+def _nearest(
+    references: Sequence[LanguageReference],
+    foreign: bool,
+    limits: QualityLimits,
+    classes: np.ndarray,
+    count_words: Callable[[Sequence[str]], np.ndarray],
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's nearest language; and rows of its two distances, and of how many in a row are within their limits.
+
+    `foreign` texts are known to be in none of these languages.
+    """
+    references = sorted(references, key=lambda own: (own.lang is None, own.lang))
+    vouching = np.array([[own.can_vouch(limits.max_word_distance)] for own in references])
+    merged = np.eye(len(CLASSES))[[LETTER if foreign and kind == SPACE else kind for kind in CLASSES]]
+    by_class = np.array([jensen_shannon(classes @ merged, own.class_shares @ merged) for own in references])
+    by_word, word_limits = np.empty((2, *by_class.shape))
+    for number, own in enumerate(references):
+        histograms = own.comparable(count_words(own.words))
+        by_word[number] = jensen_shannon(histograms, own.comparable(own.word_counts))
+        word_limits[number] = _guarded(limits.max_word_distance, histograms)
+
+    named = np.array([[own.lang is not None] for own in references])
+    likeliest = named & (by_class == np.where(named, by_class, np.inf).min(axis=0))
+    usual_words = foreign | np.where(vouching, by_word <= word_limits, likeliest | ~vouching.any())
+    near = (by_class <= _guarded(limits.max_char_distance, classes)) * (1 + usual_words)
+    best = np.where(near == near.max(axis=0), by_word, np.inf).argmin(axis=0)
+    names = np.array([own.lang for own in references], object)
+    return names[best], np.array([by_class, by_word, near])[:, best, np.arange(len(best))]
+
+
 def _guarded(limit: float, counts: np.ndarray) -> np.ndarray:
     """Widen a limit by the divergence that a sample of this size is expected to have from its own distribution."""
     return np.sqrt(limit**2 + (counts.shape[1] - 1) / (8 * np.log(2) * np.maximum(counts.sum(axis=1), 1)))
@@ -262,13 +331,12 @@ def _first_counts(texts: Strings) -> list[pa.Table]:
     ]
 
 
-def _counts_of(candidates: pa.Array, texts: Strings) -> list[pa.Table]:
-    words = _word_counts(texts)
-    return [words.filter(pc.is_in(words["word"], candidates))]
+def _summed(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy(TALLY.names).agg(F.sum("n").alias("n"))
 
 
-def _counted(labelled: DataFrame, count: Callable[[Strings], list[pa.Table]]) -> DataFrame:
-    """Add up what `count` gives for portions of one language's texts: `n`, by some of `kind`, `share` and `word`."""
+def _tallied(labelled: DataFrame, count: Callable[[Strings], list[pa.Table]]) -> DataFrame:
+    """What `count` gives for portions of one language's texts: each batch's `n`, by some of `kind`, `share`, `word`."""
 
     def added_up(tables: list[pa.Table]) -> Iterator[Columns]:
         table = pa.concat_tables([TALLY.empty_table(), *tables], promote_options="default")
@@ -283,5 +351,4 @@ def _counted(labelled: DataFrame, count: Callable[[Strings], list[pa.Table]]) ->
                     tables += [own.append_column("lang", pa.repeat(lang, len(own))) for own in count(texts)]
             yield from added_up(tables)
 
-    partial_counts = map_batches(labelled, "lang string, kind int, share int, word string, n long", tally)
-    return partial_counts.groupBy(TALLY.names).agg(F.sum("n").alias("n"))
+    return map_batches(labelled, "lang string, kind int, share int, word string, n long", tally)

@@ -17,7 +17,7 @@ from shelfwork.llm.jaccard_join import jaccard_join
 from shelfwork.llm.language_id import identify_languages, train_language_model
 from shelfwork.llm.mixing import mix_sources, word_count
 from shelfwork.llm.pieces import round_trip
-from shelfwork.llm.quality import judge_quality, language_references
+from shelfwork.llm.quality import judge_quality, reference_table
 from shelfwork.llm.token_counts import count_tokens
 from shelfwork.llm.token_files import read_token_files, write_token_files
 from shelfwork.llm.url_filter import ALLOW, BLOCK, ListedRule, filter_urls, listed_rule, mine_rules
@@ -54,7 +54,7 @@ def is_held_out() -> Column:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, its distances from the nearest language, and whether it is kept."""
     docs = spread(read_table(spark, data_dir, "documents"))
-    return judge_quality(docs.select("doc_id", "text", "lang"), language_references(docs)).drop("text", "lang")
+    return judge_quality(docs.select("doc_id", "text", "lang"), reference_table(docs)).drop("text", "lang")
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwork.llm.quality import jensen_shannon, judge_quality, language_references
+from shelfwork.llm.quality import jensen_shannon, judge_quality, language_references, reference_table
 from tests.llm.by_hand import base_measures, words_of
 from tests.llm.samples import LANGUAGES, corpus, numbered, prose
 
@@ -102,3 +102,39 @@ def test_null_languages_clashing_columns_and_empty_tables(clean_docs, no_docs):
     assert language_references(no_docs) == language_references(clean_docs.withColumn("text", F.lit(" "))) == []
     assert judge_quality(no_docs, []).collect() == []
     assert judge_quality(clean_docs, []).select("kept", "word_distance").distinct().collect() == [(True, None)]
+
+
+def keyword_list(lang, seed):
+    """Made up for the tests: prose without its short words."""
+    return " ".join(word for word in prose(lang, 300, seed).split() if len(word) > 5)
+
+
+def labelled(spark, rows):
+    return spark.createDataFrame(rows, "text string, lang string, good boolean")
+
+
+def test_a_rare_language_keeps_its_prose_and_loses_its_keyword_lists_whatever_else_is_there(spark):
+    rng = random.Random(0)
+    # Made-up sentences in a script without blanks between its words.
+    unspaced = ["\n".join("".join(rng.choices("山川田中かなのはに", k=90)) + "！" for _ in range(60)) for _ in range(21)]
+    rare = [(prose("sv", 150, seed), "sv", True) for seed in range(8)] + [(keyword_list("sv", 9), "sv", False)]
+    rare += [(text, "ja" if number else "zh", True) for number, text in enumerate(unspaced)]
+    bulk = spark.range(400).select(F.lit(prose("ka", 5000, seed=0)), F.lit("ka"), F.lit(True))
+    assert sum(len(words_of(text)) for text, lang, _ in rare if lang == "sv") < 0.001 * 400 * 5000
+    docs = labelled(spark, rare)
+    among_others = judge_quality(docs, language_references(docs.union(bulk)))
+    assert all(row.kept == row.good for row in among_others.collect())
+    alone = judge_quality(docs, reference_table(docs)).where("lang != 'zh'").collect()
+    assert alone == among_others.where("lang = reference_lang").collect()
+
+
+def test_keyword_lists_without_a_label_are_rejected(spark, references):
+    rows = [(prose(lang, 200, seed), None, True) for lang in LANGUAGES for seed in range(8)]
+    docs = labelled(spark, rows + [(keyword_list(lang, 9), None, False) for lang in LANGUAGES])
+    for known in (references, language_references(docs)):
+        assert all(row.kept == row.good for row in judge_quality(docs, known).collect())
+
+
+def test_each_of_over_a_thousand_languages_is_judged_by_its_own_reference(cluster_like):
+    docs = cluster_like.range(1100).select(F.col("id").alias("lang"), F.lit(prose("ka", 1000, seed=0)).alias("text"))
+    assert judge_quality(docs, reference_table(docs)).where("kept AND reference_lang = string(lang)").count() == 1100
