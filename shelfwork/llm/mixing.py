@@ -5,25 +5,30 @@ clamped there, and the excess is shared again among the others, until none is ab
 often as its source has whole epochs, and a seeded choice of documents is taken once more for the fraction.
 
 For that choice, a hash deals each source into bands, which are taken in order until the fraction is reached. So nearly
-every document learns its fate from its own hash. Only the *margin*, the one band that is taken in part, is shuffled.
+every document learns its fate from its own hash. Only a *margin*, a band that is taken in part, is shuffled. The gap
+that a margin leaves is carried on to the following bands, until none of their documents fits in it. Very long documents
+form a band ahead of all others, where the most is left to make up for them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfwork.operators.ordering import number_rows
-from shelfwork.sources.scratch import materialize
+from shelfwork.sources.scratch import materialize, materialize_measured
 
-# Sizes are summed by this many slices of each source. A band is a run of slices.
+# A hash deals each source into this many slices. A band is a run of slices.
 SLICES = 4096
 # A band has about this many documents. One that must be far larger is dealt into strata, each filled on its own.
 STRATUM_SIZE = 512
-# How often a stratum goes through its remaining documents for those that still fit.
+# How often a stratum goes through its remaining documents by their draws, before it takes all that fit by their sizes.
 FILL_PASSES = 3
+# A document is very long if it has more than this share of the size of an average band.
+LONG_SHARE = 0.25
 
 RESULTS = ("source_size", "target", "repeats", "taken")
 Weights = Sequence[float] | Mapping[str | None, float]
@@ -47,8 +52,9 @@ def mix_sources(
     """Add `source_size`, the source's `target` as by `water_fill`, `repeats`, and `taken` (size times repeats).
 
     Documents are taken whole. The repeats within a source differ by one at most, and never pass `max_epochs`.
-    Each stratum misses its part of the target by at most half of its smallest document that was left. The choice
-    depends only on the seed and the rows, so reruns agree however the rows are partitioned.
+    A source misses its target by at most half of its smallest document that was left. Only where its last band is a
+    margin of several strata can each of those leave a gap, smaller than any document left in it. The choice depends
+    only on the seed and the rows, so reruns agree however the rows are partitioned.
 
     Null is a source like any other. A null or negative size counts as 0, and such a document is never taken. Rows that
     share an id, or have none, are separate documents. An empty table stays empty, and columns with the names of the
@@ -62,15 +68,10 @@ def mix_sources(
         F.xxhash64(F.lit(seed), id_column).alias("draw"),
     ).withColumn("slice", F.pmod("draw", F.lit(SLICES)))
 
-    slices = rows.groupBy("own_source", "slice").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
-    slices = materialize(slices, "slices")
-    sources = slices.groupBy(F.col("own_source").alias("source"))
-    sources = materialize(sources.agg(F.sum("n").alias("n_docs"), F.sum("size").alias("source_size")), "sources")
-    plan = materialize(_margins(slices, water_fill(sources, weights, max_epochs, budget_share)), "mix_plan")
-
-    planned = _with_band(rows, plan)
-    settled = planned.where("band != margin").withColumn("extra", F.expr("band < margin"))
-    chosen = settled.unionByName(_filled(planned.where("band = margin")).select(settled.columns))
+    keys = materialize(rows.drop("row"), "mix_keys")
+    sources = keys.groupBy(F.col("own_source").alias("source"))
+    sources = materialize(sources.agg(F.count("*").alias("n_docs"), F.sum("size").alias("source_size")), "sources")
+    chosen = _chosen(rows, _plan(keys, water_fill(sources, weights, max_epochs, budget_share)))
     repeats = F.expr("IF(size > 0, epochs + int(extra), 0)")
     taken = repeats * F.col("size")
     return chosen.select("row.*", "source_size", "target", repeats.alias("repeats"), taken.alias("taken"))
@@ -121,39 +122,92 @@ def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
 
 def _with_band(rows: DataFrame, sources: DataFrame) -> DataFrame:
     joined = rows.join(sources, F.expr("own_source <=> source"))
-    return joined.withColumn("band", F.expr(f"slice * bands div {SLICES}"))
+    band = f"IF(size * bands > {LONG_SHARE} * source_size, -1, slice * bands div {SLICES})"
+    return joined.withColumn("band", F.expr(band))
 
 
-def _margins(slices: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each source with its whole `epochs`, its `margin`, the `fraction` to take of that, and the margin's `strata`."""
+def _plan(keys: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each source with its whole `epochs`, the `steps` that fill the `rest`, and the `closer` that rounds it up."""
     targets = targets.selectExpr(
         "source",
         "source_size",
         "target",
         "coalesce(floor(try_divide(target, source_size)), 0) AS epochs",
         f"least(ceil(n_docs / {STRATUM_SIZE}), {SLICES}) AS bands",
+    ).withColumn("rest", F.expr("greatest(target - epochs * source_size, 0)"))
+    steps = _steps(keys, targets).groupBy(F.col("source").alias("name"))
+    steps = steps.agg(F.expr("sort_array(collect_list(struct(margin, room, fraction, strata))) AS steps"))
+    plan = materialize(targets.join(steps, F.expr("source <=> name"), "left").drop("name"), "mix_steps")
+
+    # The smallest document that is left is taken too if that comes nearer to the target.
+    unrounded = _chosen(keys, plan.withColumn("closer", F.lit(None).cast("struct<size long, draw long>")))
+    closers = unrounded.groupBy(F.col("source").alias("name")).agg(
+        F.expr("min(IF(NOT extra AND size > 0, struct(size, draw), NULL)) AS closer"),
+        F.expr("max(rest) - sum(IF(extra, size, 0)) AS gap"),
     )
-    bands = _with_band(slices, targets).groupBy(*targets.columns, "band")
-    bands = bands.agg(F.sum("n").alias("n"), F.sum("size").alias("size"))
-    wanted = "greatest(target - epochs * source_size, 0) - (sum(size) OVER (PARTITION BY source ORDER BY band) - size)"
-    margin = f"band AS margin, wanted / greatest(size, 1) AS fraction, ceil(n / {2 * STRATUM_SIZE}) AS strata"
+    closed = plan.join(closers.where("closer.size < 2 * gap"), F.expr("source <=> name"), "left")
+    return materialize(closed.drop("name", "gap"), "mix_plan")
+
+
+def _steps(keys: DataFrame, targets: DataFrame) -> DataFrame:
+    """The margins of each source. Each is found among the later documents that fit in the `room` left before it."""
+    gaps = targets.selectExpr("source", "source_size", "bands", "-1 AS next_band", "rest AS room")
+    steps = []
+    while True:
+        fitting = _with_band(keys, gaps).where("band >= next_band AND size > 0 AND size <= room")
+        step, n_open = materialize_measured(_margins(fitting), "margins")
+        steps.append(step)
+        if not n_open:
+            return reduce(DataFrame.unionByName, steps)
+        filled = _filled(_with_band(keys, step).where("band = margin AND size > 0 AND size <= room"))
+        gaps = filled.groupBy("source", "source_size", "bands", (F.col("margin") + 1).alias("next_band"))
+        gaps = materialize(gaps.agg(F.expr("max(wanted) - sum(IF(extra, size, 0)) AS room")), "gaps")
+
+
+def _margins(fitting: DataFrame) -> DataFrame:
+    """Each source's `margin`, the size `wanted` of it, the `fraction` of it which that is, and its `strata`."""
+    source = ("source", "source_size", "bands", "room")
+    bands = fitting.groupBy(*source, "band").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    wanted = "room - (sum(size) OVER (PARTITION BY source ORDER BY band) - size)"
+    margin = f"band AS margin, wanted, wanted / size AS fraction, ceil(n / {2 * STRATUM_SIZE}) AS strata"
     reached = bands.withColumn("wanted", F.expr(wanted)).where("wanted >= 0")
-    return reached.groupBy(targets.columns).agg(F.expr(f"max(struct({margin})) AS last")).select("*", "last.*")
+    return reached.groupBy(*source).agg(F.expr(f"max(struct({margin})) AS last")).select(*source, "last.*")
+
+
+def _chosen(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Mark as `extra` the documents that the plan takes beyond their source's whole epochs."""
+    planned = _with_band(rows, plan).withColumn("step", F.expr("get(filter(steps, own -> own.margin >= band), 0)"))
+    fits = F.expr("size > 0 AND size <= step.room").eqNullSafe(True)
+    in_margin, closes = fits & F.expr("band = step.margin"), F.expr("size <=> closer.size AND draw <=> closer.draw")
+    settled = planned.where(~in_margin & ~closes).drop("steps").withColumn("extra", fits)
+    margins = planned.where(in_margin | closes).withColumns(
+        {
+            "margin": F.when(in_margin, F.col("band")),
+            "fraction": F.when(in_margin, F.col("step.fraction")).otherwise(0),
+            "strata": F.when(in_margin, F.col("step.strata")).otherwise(1),
+        }
+    )
+    # Rows that share an id and a size look alike, and only one of them closes the gap.
+    spare = closes & ~F.col("extra")
+    is_first = F.count_if(spare).over(_stratum_so_far("draw", "size")) == 1
+    filled = _filled(margins).withColumn("extra", F.col("extra") | (spare & is_first))
+    return settled.unionByName(filled.select(settled.columns))
+
+
+def _stratum_so_far(*order: str) -> WindowSpec:
+    stratum = Window.partitionBy("source", "margin", "stratum").orderBy(*order)
+    return stratum.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def _filled(margins: DataFrame) -> DataFrame:
-    """Mark as `extra` those documents, in the order of their draws, that fit in the fraction of their stratum."""
+    """Mark as `extra` documents that fit in the fraction of their stratum, until none that is left does."""
     rows = margins.withColumns({"stratum": F.expr("pmod(xxhash64(draw, size), strata)"), "extra": F.lit(False)})
-    stratum = Window.partitionBy("source", "stratum").orderBy("draw", "size")
-    whole = stratum.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = stratum.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     words, extra, gap = F.col("size"), F.col("extra"), F.col("gap")
-    missing = F.col("fraction") * F.sum(words).over(whole) - F.sum(words * extra.cast("int")).over(whole)
-    for _ in range(FILL_PASSES):
+    for order in [("draw", "size")] * FILL_PASSES + [("size", "draw")]:
+        so_far = _stratum_so_far(*order)
+        whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        missing = F.col("fraction") * F.sum(words).over(whole) - F.sum(words * extra.cast("int")).over(whole)
         fits = ~extra & (words > 0) & (words <= gap)
         filled = F.sum(words * fits.cast("int")).over(so_far)
         rows = rows.withColumn("gap", missing).withColumn("extra", extra | (fits & (filled <= gap)))
-    # The smallest document that is left is taken too if that comes nearer to the target.
-    key = F.struct("size", F.row_number().over(stratum).alias("place"))
-    is_smallest = F.col("key").eqNullSafe(F.min(F.when(~extra & (words > 0), F.col("key"))).over(whole))
-    return rows.withColumns({"gap": missing, "key": key}).withColumn("extra", extra | (is_smallest & (words < 2 * gap)))
+    return rows

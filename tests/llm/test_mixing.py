@@ -93,3 +93,13 @@ def test_only_the_margin_of_a_hot_source_is_sorted_in_small_strata_and_without_p
     assert max(strata) < 150 and sum(strata) < 1500
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "SinglePartition"))
+
+
+@pytest.mark.parametrize(("long_size", "share"), [(300_000, 0.3), (300_000, 0.8), (25_000, 0.6)])
+def test_short_documents_close_the_gap_around_a_very_long_one(spark, long_size, share):
+    rng = random.Random(0)
+    sizes = [*(rng.randint(20, 400) for _ in range(40_000)), *[long_size] * 20]
+    docs = spark.createDataFrame([(number, f"s{number % 20}", size) for number, size in enumerate(sizes)], SCHEMA)
+    totals = mix_sources(docs, [1], budget_share=share).groupBy("source", "target")
+    totals = totals.agg(F.sum("taken"), F.expr("min(IF(repeats = 0, size, NULL))")).collect()
+    assert all(abs(taken - target) <= min(smallest_left / 2, 20) for _, target, taken, smallest_left in totals)
