@@ -15,12 +15,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwork.llm.selection import random_excerpt, uniform
 from shelfwork.llm.strings import Strings, expand, offsets_of
 from shelfwork.llm.tasks import Columns, with_text_results
+from shelfwork.sources.scratch import materialize_measured, scratch_scope
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
@@ -95,23 +96,30 @@ def train_language_model(
     text: str = "text",
     lang: str = "lang",
     sample_size: int = 16_384,
-    max_languages: int = 256,
     seed: int = 0,
 ) -> LanguageModel:
-    """Fit the network on at most `sample_size` excerpts, drawn equally from the `max_languages` commonest labels.
+    """Fit the network on at most `sample_size` excerpts, drawn equally from all labels.
 
     Excerpts come from anywhere in their texts, and copies of a text give one. Rows with a null label or without a
-    letter teach nothing; if none is left, the model knows no language. The same rows give the same model in any
-    order. The number of filters and of training steps grows with the number of languages.
+    letter in their excerpt teach nothing; if none is left, the model knows no language. Every other label is learned,
+    and a `sample_size` too small for one excerpt of each is refused with a `ValueError`. The same rows give the same
+    model in any order. The number of filters and of training steps grows with the number of languages.
     """
     labelled = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).dropna(subset="lang")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
-    quota = sample_size / max(len(sizes), 1)
-    rates = F.create_map(*(F.lit(value) for name, count in sizes for value in (name, quota / count)))
-    drawn = labelled.where(uniform(seed + 1, "text") < rates.cast("map<string,double>")[F.col("lang")])
-    excerpts = drawn.select("lang", F.make_valid_utf8(random_excerpt(F.col("text"), 4 * WINDOW_BYTES, seed)))
-    excerpts = excerpts.toDF("lang", "text").distinct().where(F.col("text").rlike(r"\p{L}"))
-    sample = excerpts.orderBy(uniform(seed, "lang", "text")).limit(sample_size).collect()
+    excerpt = F.make_valid_utf8(random_excerpt(F.col("text"), 4 * WINDOW_BYTES, seed))
+    excerpts = labelled.select("lang", excerpt.alias("text"), uniform(seed + 1, "text").alias("draw"))
+    has_letter = F.col("text").rlike(r"\p{L}")
+    with scratch_scope(docs.sparkSession):
+        sizes = excerpts.where(has_letter).groupBy("lang").agg(F.count("*").alias("n"), F.min("draw").alias("lowest"))
+        sizes, n_labels = materialize_measured(sizes, "labels")
+        if n_labels > sample_size:
+            raise ValueError(f"A sample_size of {sample_size} is too small for {n_labels} labels.")
+        # Neither the draw nor the final limit may take a label's last excerpt.
+        rate = F.greatest(sample_size / max(n_labels, 1) / F.col("n"), "lowest")
+        drawn = excerpts.join(sizes, "lang").where(F.col("draw") <= rate).select("lang", "text").distinct()
+        drawn = drawn.where(has_letter).withColumn("place", uniform(seed, "lang", "text"))
+        drawn = drawn.withColumn("spare", F.row_number().over(Window.partitionBy("lang").orderBy("place")) > 1)
+        sample = sorted(drawn.orderBy("spare", "place").limit(sample_size).collect(), key=lambda row: row.place)
     return fit([row.text for row in sample], [row.lang for row in sample], seed)
 
 
