@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Iterator, Sequence
-from itertools import chain, combinations
+from itertools import chain, combinations, count
 
 import numpy as np
 import pyarrow as pa
@@ -61,12 +61,12 @@ class CombinationIndex:
             yield whole >> 32, whole & 0xFFFFFFFF
 
 
-def count_combinations(baskets: DataFrame, total: int, needed: int, max_tokens: int, basket_size: int) -> Counts:
-    """Exact counts of combinations of up to `max_tokens` in `total` rows of different `tokens` and a flag `marked`.
+def count_combinations(baskets: DataFrame, total: int, needed: int, basket_size: int) -> Counts:
+    """Exact counts of combinations of any size in `total` rows of different `tokens` and a flag `marked`.
 
     They include every combination that `needed` baskets of one label hold, unless a part of it says as much: one that
     occurs under a single label, or in just the same baskets. A basket is long if it has more than `basket_size`
-    frequent tokens. Short ones give at most `2 * (basket_size choose up to max_tokens) * total / needed` counts.
+    frequent tokens. Short ones give at most `2 * 2**basket_size * total / needed` counts.
     """
     counts = _single_tokens(baskets, needed)
     if not counts:
@@ -78,13 +78,16 @@ def count_combinations(baskets: DataFrame, total: int, needed: int, max_tokens:
 
     # What is in `needed` baskets is in `needed - slack` short ones, or else in more than `slack` long ones.
     slack = min(n_long, needed // 2)
-    mined = _fp_growth(baskets.where(~is_long), total - n_long, needed - slack, max_tokens)
+    mined = _fp_growth(baskets.where(~is_long), total - n_long, needed - slack)
     counts |= mined
     for combination, more in _counted(long, list(mined) if n_long else []).items():
         counts[combination] += more
     if n_long > slack:
-        for size in range(2, max_tokens + 1):
-            found = _extensions(long, _worth_extending(counts, total, needed), size, slack + 1)
+        for size in count(2):
+            parts = _worth_extending(counts, total, needed)
+            if not any(len(part) == size - 1 for part in parts):
+                break
+            found = _extensions(long, parts, size, slack + 1)
             counts |= _counted(baskets, sorted(found - counts.keys()))
     return counts
 
@@ -102,8 +105,8 @@ def _tokens_of(wanted: Iterable[Combination]) -> Column:
     return F.filter("tokens", lambda token: token.isin(known))
 
 
-def _fp_growth(baskets: DataFrame, total: int, needed: int, max_tokens: int) -> Counts:
-    """The counts of all combinations of two to `max_tokens` tokens that `needed` baskets of one label hold."""
+def _fp_growth(baskets: DataFrame, total: int, needed: int) -> Counts:
+    """The counts of all combinations of two or more tokens that `needed` baskets of one label hold."""
     if total < needed:
         return {}
     label = F.when(F.col("marked"), MARKED).otherwise(UNMARKED)
@@ -111,7 +114,7 @@ def _fp_growth(baskets: DataFrame, total: int, needed: int, max_tokens: int) ->
     miner = FPGrowth(minSupport=(needed - 0.5) / total, numPartitions=partitions)
     itemsets = miner.fit(baskets.select(F.array_append("tokens", label).alias("items"))).freqItemsets
     itemsets = itemsets.withColumn("tokens", F.array_sort(F.array_except("items", F.lit([MARKED, UNMARKED]))))
-    rows = itemsets.where(F.size("tokens").between(2, max_tokens)).collect()
+    rows = itemsets.where(F.size("tokens") >= 2).collect()
     either = {tuple(tokens): n for items, n, tokens in rows if len(items) == len(tokens)}
     return {
         tuple(tokens): Counter({MARKED in items: n, MARKED not in items: either[tuple(tokens)] - n})
@@ -155,8 +158,6 @@ def _worth_extending(counts: Counts, total: int, needed: int) -> set[Combination
 def _extensions(baskets: DataFrame, parts: Collection[Combination], size: int, needed: int) -> set[Combination]:
     """The combinations of `size` tokens that are made of `parts` alone, and that `needed` baskets of one label hold."""
     longest = [part for part in parts if len(part) == size - 1]
-    if not longest:
-        return set()
     stems = baskets.sparkSession.createDataFrame([(list(part),) for part in parts], "chosen array<string>")
     grown = baskets.withColumns({"tokens": _tokens_of(longest), "chosen": F.array().cast("array<string>")})
     for step in range(size):

@@ -92,10 +92,9 @@ def mine_rules(
     min_support: float = 0.005,
     min_confidence: float = 0.95,
     min_count: int = 20,
-    max_tokens: int = 3,
     basket_size: int = 10,
 ) -> list[MinedRule]:
-    """Mine rules of up to `max_tokens` tokens from all rows whose verdict is `allow` or `block`, best first.
+    """Mine rules of any number of tokens from all rows whose verdict is `allow` or `block`, best first.
 
     A rule needs `min_support` of the labelled rows, `min_count` rows at least, and `min_confidence`. One that is no
     more confident than a rule with only some of its tokens is dropped. Rules are ordered by confidence, support,
@@ -109,7 +108,7 @@ def mine_rules(
     with scratch_scope(labelled.sparkSession):
         tokens, total = materialize_measured(tokens, "url_tokens")
         needed = math.ceil(max(min_count, min_support * total, 1))
-        counts = count_combinations(tokens, total, needed, max_tokens, basket_size)
+        counts = count_combinations(tokens, total, needed, basket_size)
     rules = [
         MinedRule(BLOCK if blocked else ALLOW, combination, support / own.total(), support)
         for combination, own in counts.items()

@@ -84,7 +84,7 @@ def test_a_hot_url_with_many_tokens_gives_one_rule_for_each(spark):
 def rules_by_exhaustive_counting(rows, needed=20, min_confidence=0.95):
     seen, support = Counter(), Counter()
     for _, verdict, words in rows:
-        for size in (1, 2, 3):
+        for size in range(1, len(words) + 1):
             for tokens in combinations(sorted(f"path:{word}" for word in words), size):
                 seen[tokens] += 1
                 support[verdict, tokens] += 1
@@ -110,6 +110,14 @@ def test_urls_with_many_tokens_count_in_full(spark, n_long, basket_size):
     assert set(mine_rules(urls_of(spark, rows), basket_size=basket_size)) == expected
 
 
+@pytest.mark.parametrize("basket_size", [10, 0])
+def test_a_pattern_that_needs_five_tokens_gives_a_rule(spark, basket_size):
+    paths = [words for size in (4, 5) for words in combinations("abcde", size)]
+    rows = [("file:///" + "/".join(words), BLOCK if len(words) == 5 else ALLOW) for words in paths] * 20
+    rules = mine_rules(urls_of(spark, rows), basket_size=basket_size)
+    assert rules == [MinedRule(BLOCK, tuple(f"path:{word}" for word in "abcde"), 1.0, 20)]
+
+
 def test_no_labels_give_no_rules(spark):
     assert mine_rules(urls_of(spark, [])) == mine_rules(urls_of(spark, [("https://a.test/", None)] * 50)) == []
     assert filter_urls(urls_of(spark, []), [], []).collect() == []
