@@ -1,10 +1,7 @@
 """A byte-level BPE tokenizer taken apart at its pre-tokens, so that each distinct one is merged only once.
 
-Merges never cross the boundaries of the tokenizer's split pattern, which depend only on neighbouring characters:
-
-    's|'t|'re|'ve|'m|'ll|'d| ?letters| ?numbers| ?other signs|white space that precedes no word|white space
-
-Those boundaries are found with array operations. The `tokenizers` library classifies the characters and merges.
+Merges never cross the boundaries of the tokenizer's split pattern, which `split_pattern` finds.
+The `tokenizers` library classifies the characters and merges.
 """
 
 from __future__ import annotations
@@ -18,12 +15,10 @@ from pathlib import Path
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
+from shelfwork.llm.split_pattern import LETTER, NUMBER, SIGN, SPACE, split_matches
 from shelfwork.llm.string_table import IdCache
 from shelfwork.llm.strings import CharacterClasses, Strings, offsets_of, portions
 
-LETTER, NUMBER, SIGN, SPACE = range(4)
-# The endings that the split pattern keeps together with a leading apostrophe.
-CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 # The library is fastest, and needs little memory, on about this much text at a time.
 BYTES_PER_CALL = 4096
 
@@ -65,37 +60,8 @@ class ByteBpe:
 
     def pre_tokens(self, texts: Strings) -> tuple[Strings, np.ndarray]:
         """All pre-tokens and special strings of the texts, and the offsets of each text's among them."""
-        data = texts.data
-        specials = [found.span() for found in self._special_pattern.finditer(data.tobytes())]
-        # No pre-token looks across the end of a text or of a special string.
-        walls = np.zeros(len(data) + 3, bool)
-        walls[texts.offsets] = True
-        walls[np.array(specials, np.int64)] = True
-
-        classes = self._classes.of_bytes(data)
-        starts = walls[: len(data)].copy()
-        starts[1:] |= classes[1:] != classes[:-1]
-
-        # The last white space before a word leaves its run. If it is a blank, it joins that word.
-        space = classes == SPACE
-        leaving = space[:-1] & ~space[1:] & ~walls[1 : len(data)]
-        starts[1:] &= ~(leaving & (data[:-1] == 0x20))
-        starts[:-1] |= leaving & (data[:-1] < 0x80)
-        wide = np.flatnonzero(leaving & (data[:-1] >= 0x80))
-        starts[np.where(data[wide - 1] >= 0xC0, wide - 1, wide - 2)] = True
-
-        apostrophes = np.flatnonzero((data == ord("'")) & starts)
-        for ending in CONTRACTIONS:
-            found = apostrophes
-            for skip, letter in enumerate(ending, 1):
-                found = found[~walls[found + skip] & (data.take(found + skip, mode="clip") == letter)]
-            starts[found + 1] = False
-            after = found + 1 + len(ending)
-            starts[after[after < len(data)]] = True
-
-        for start, stop in specials:
-            starts[start + 1 : stop] = False
-        return texts.cut(starts)
+        specials = [found.span() for found in self._special_pattern.finditer(texts.data.tobytes())]
+        return split_matches(texts, self._classes, specials)
 
     def merge(self, pre_tokens: Strings) -> Strings:
         """The library's ids for each pre-token, packed as `id_type`."""
