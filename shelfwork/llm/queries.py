@@ -1,7 +1,7 @@
 """Ready-made calls of the form `(spark, data_dir) -> DataFrame`: each operator over a whole table.
 
-`data_dir` holds `documents.parquet`, `pages.parquet` and `embeddings.parquet`. Tokenizer files are looked up in the
-folder that the environment variable `TOKENIZER_DIR` names, where the application starts.
+`data_dir` holds `documents.parquet`, `pages.parquet`, `embeddings.parquet` and `benchmark.parquet`. Tokenizer files are
+looked up in the folder that the environment variable `TOKENIZER_DIR` names, where the application starts.
 """
 
 from __future__ import annotations
@@ -11,24 +11,30 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwork.llm.bpe_tree import encode_and_decode
 from shelfwork.llm.embedding_dedup import link_embeddings
 from shelfwork.llm.html_text import extract_main_text, train_content_model
 from shelfwork.llm.jaccard_join import jaccard_join
 from shelfwork.llm.language_id import identify_languages, train_language_model
+from shelfwork.llm.lexical_search import rank_documents
 from shelfwork.llm.mixing import mix_sources, word_count
 from shelfwork.llm.pieces import round_trip
 from shelfwork.llm.quality import judge_quality, reference_table
 from shelfwork.llm.token_counts import count_tokens
 from shelfwork.llm.token_files import read_token_files, write_token_files
 from shelfwork.llm.url_filter import ALLOW, BLOCK, ListedRule, filter_urls, listed_rule, mine_rules
+from shelfwork.llm.whitening import Grid, fit_whitening, whiten
 from shelfwork.operators.partitioning import spread
 from shelfwork.session import prepare_session
 from shelfwork.sources.scratch import materialize, scratch_path
 
 BYTE_BPE = "byte_bpe_50k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 1024
 SOURCE_WEIGHTS = (5, 2, 1)
+WHITENING_GRID = Grid(scale=64, offset=1_000_000)
+WHITENED_COMPONENTS = 16
 URL_RULES = (
     ListedRule(ALLOW, "org", "/"),
     ListedRule(BLOCK, "example.org", "/es/"),
@@ -122,3 +128,32 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = materialize(docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
     mixed = mix_sources(sized, SOURCE_WEIGHTS)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "repeats")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row for each usable vector and leading component, with the whitened value and figures that check the fit."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    fit = fit_whitening(vectors, WHITENED_COMPONENTS, WHITENING_GRID)
+    # The outer form keeps Spark from deriving a filter that would whiten every vector a second time.
+    values = whiten(vectors, fit.model).select("vec_id", "deviation", F.posexplode_outer("whitened"))
+    return values.where("pos IS NOT NULL").select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(fit.model.n).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(fit.model.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(fit.identity_error).alias("identity_error"),
+    )
+
+
+def byte_bpe_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of byte-level BPE ids, and digests of those ids and of their decoded bytes."""
+    encoded = encode_and_decode(spread(read_table(spark, data_dir, "documents")), tokenizer_file(BYTE_RANKS))
+    digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
+    return encoded.select("doc_id", "n_tokens", *digests)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item, which is where a leaked item would be."""
+    return rank_documents(spread(read_table(spark, data_dir, "documents")), read_table(spark, data_dir, "benchmark"))

@@ -44,3 +44,41 @@ DOCUMENT_AND_SOURCE_SIZES = f"""
 SELECT doc_id, size, CAST(sum(size) OVER (PARTITION BY source) AS BIGINT) AS source_size
 FROM (SELECT doc_id, source, len({_WORDS}) AS size FROM documents)
 """
+
+EMBEDDING_DEVIATIONS = """
+WITH points AS (
+    SELECT vec_id, [CAST(floor(64 * CAST(c AS DOUBLE)) AS BIGINT) + 1000000 FOR c IN embedding] AS point
+    FROM embeddings WHERE len([c FOR c IN embedding IF isfinite(c)]) = len(embedding)
+), sums AS (
+    SELECT place, count(*) AS n, sum(x) AS total
+    FROM (SELECT unnest(point) AS x, generate_subscripts(point, 1) AS place FROM (SELECT DISTINCT point FROM points))
+    GROUP BY place
+)
+SELECT vec_id, n, CAST(sum((n * x - total) * (n * x - total)) AS BIGINT) AS deviation
+FROM (SELECT vec_id, unnest(point) AS x, generate_subscripts(point, 1) AS place FROM points) JOIN sums USING (place)
+GROUP BY vec_id, n
+"""
+
+_TERMS = r"""unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"""
+
+BEST_DOCUMENTS_PER_ITEM = f"""
+WITH postings AS MATERIALIZED (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_docs, sum(tf) AS n_terms FROM postings
+), weights AS (
+    SELECT term, CAST(floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1))) AS BIGINT) AS weight
+    FROM postings, corpus GROUP BY term, n_docs
+), lengths AS (
+    SELECT doc_id, 10 + 90 * sum(tf) * n_docs // n_terms AS factor
+    FROM postings, corpus GROUP BY doc_id, n_docs, n_terms
+), scores AS (
+    SELECT item_id, doc_id, CAST(sum(weight * (1000000000 * tf // (1000 * tf + 8 * factor))) AS BIGINT) AS score
+    FROM (SELECT DISTINCT * FROM (SELECT item_id, {_TERMS} AS term FROM benchmark))
+    JOIN postings USING (term) JOIN weights USING (term) JOIN lengths USING (doc_id) GROUP BY ALL
+)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS INT) AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

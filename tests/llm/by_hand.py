@@ -1,5 +1,6 @@
 """What the corpus operators must compute, stated as plainly as possible and with no regard for speed."""
 
+import math
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -86,3 +87,39 @@ def water_filling(sizes, weights=(5, 2, 1), max_epochs=3):
             targets[source] = max_epochs * sizes[source]
             rest -= targets[source]
             del weight[source]
+
+
+def whitening(vectors, components):
+    """The whitened values of all vectors and the explained shares, by a singular value decomposition."""
+    points = np.floor(64 * np.array(vectors, np.float64))
+    distinct = np.unique(points, axis=0)
+    _, singular, axes = np.linalg.svd(distinct - distinct.mean(axis=0), full_matrices=False)
+    axes = np.array([axis * np.sign(max(axis, key=abs)) for axis in axes[:components]])
+    values = (points - distinct.mean(axis=0)) @ axes.T / singular[:components] * np.sqrt(len(distinct))
+    return values, singular[:components] ** 2 / (singular**2).sum()
+
+
+def ranking(docs, items, limit=10):
+    """Rows of item, rank, document and score, for pairs of an id and a text."""
+
+    def terms(text):
+        folded = re.sub("[A-Z]", lambda capital: capital[0].lower(), text or "")
+        return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", folded)
+
+    counted = [(number, Counter(terms(text))) for number, text in docs if terms(text)]
+    total, frequencies = sum(own.total() for _, own in counted), Counter(term for _, own in counted for term in own)
+
+    def score(asked, own):
+        factor = 10 + 90 * own.total() * len(counted) // total
+        return sum(
+            math.floor(1000 * math.log((2 * len(counted) + 2) / (2 * frequencies[term] + 1)))
+            * (10**9 * own[term] // (1000 * own[term] + 8 * factor))
+            for term in asked & own.keys()
+        )
+
+    rows = []
+    for item, text in items:
+        asked = set(terms(text))
+        best = sorted((-score(asked, own), number) for number, own in counted)[:limit]
+        rows += [(item, rank, number, -value) for rank, (value, number) in enumerate(best, 1) if value]
+    return rows

@@ -1,8 +1,12 @@
+from base64 import b64decode
+from pathlib import Path
+
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from shelfwork.llm.queries import BYTE_BPE, PIECE_MODEL, tokenizer_file
+from shelfwork.llm.queries import BYTE_BPE, BYTE_RANKS, PIECE_MODEL, tokenizer_file
 from tests.llm import samples
 
 
@@ -17,6 +21,24 @@ def library_ids(bpe_path):
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.fixture(scope="session")
+def ranks_path():
+    return tokenizer_file(BYTE_RANKS)
+
+
+@pytest.fixture(scope="session")
+def rank_library():
+    """The `tiktoken` encoding of a rank file."""
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+    def load(path):
+        lines = map(bytes.split, Path(path).read_bytes().splitlines())
+        ranks = {b64decode(token): int(rank) for token, rank in lines}
+        return Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    return load
+
+
 @pytest.fixture(scope="session")
 def piece_path():
     return tokenizer_file(PIECE_MODEL)

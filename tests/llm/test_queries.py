@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from shelfwork.llm import queries, queries_sql
-from tests.llm.by_hand import links_and_classes, similar_texts, similar_vectors, water_filling
+from tests.llm.by_hand import links_and_classes, similar_texts, similar_vectors, water_filling, whitening
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +22,7 @@ def data_dir(data_root):
 @pytest.fixture(scope="module")
 def sql(data_dir):
     connection = duckdb.connect()
-    for name in ("documents", "pages", "embeddings", "labels"):
+    for name in ("documents", "pages", "embeddings", "labels", "benchmark"):
         connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
     return lambda statement: sorted(connection.sql(statement).fetchall())
 
@@ -105,3 +105,25 @@ def test_source_mix(run, sql):
     assert [row[:3] for row in rows] == sql(queries_sql.DOCUMENT_AND_SOURCE_SIZES)
     for source, target in water_filling({row.source: row.source_size for row in rows}).items():
         assert sum(row.taken for row in rows if row.source == source) == pytest.approx(float(target), rel=0.03)
+
+
+def test_whitened_embeddings(run, sql):
+    rows = run(queries.whitened_embeddings)
+    assert sorted({(row.vec_id, row.n, row.deviation) for row in rows}) == sql(queries_sql.EMBEDDING_DEVIATIONS)
+    values, explained = whitening([vector for _, vector in sql("SELECT vec_id, embedding FROM embeddings")], 16)
+    assert [row.component for row in rows] == list(range(1, 17)) * len(values)
+    assert np.reshape([row.whitened for row in rows], values.shape) == pytest.approx(values, abs=1e-8)
+    assert [row.explained for row in rows[:16]] == pytest.approx(explained)
+    assert len({row.identity_error for row in rows}) == 1 and rows[0].identity_error < 1e-12
+
+
+def test_byte_bpe_round_trips(run, texts, rank_library, ranks_path):
+    encoded = rank_library(ranks_path).encode_ordinary_batch(list(texts.values()))
+    assert run(queries.byte_bpe_round_trips) == [
+        (number, len(ids), hashlib.sha256(np.array(ids, "<u4")).hexdigest(), hashlib.sha256(text.encode()).hexdigest())
+        for (number, text), ids in zip(texts.items(), encoded)
+    ]
+
+
+def test_benchmark_matches(run, sql):
+    assert run(queries.benchmark_matches) == sql(queries_sql.BEST_DOCUMENTS_PER_ITEM)
