@@ -6,8 +6,10 @@ often as its source has whole epochs, and a seeded choice of documents is taken
 
 For that choice, a hash deals each source into bands, which are taken in order until the fraction is reached. So nearly
 every document learns its fate from its own hash. Only a *margin*, a band that is taken in part, is shuffled. The gap
-that a margin leaves is carried on to the following bands, until none of their documents fits in it. Very long documents
-form a band ahead of all others, where the most is left to make up for them.
+that a margin leaves is carried on to the following bands, until none of their documents fits in it.
+
+A very long document is drawn by its own hash, with the fraction as its chance. Those drawn form a band ahead of all
+others, where the most is left to make up for them. The rest come last, unless the short ones fall short without them.
 """
 
 from __future__ import annotations
@@ -30,6 +32,10 @@ FILL_PASSES = 3
 # A document is very long if it has more than this share of the size of an average band.
 LONG_SHARE = 0.25
 
+IS_LONG = f"size * bands > {LONG_SHARE} * source_size"
+# A document's draw as a number from 0 to 1.
+LOT = "shiftrightunsigned(draw, 11) / power(2, 53)"
+
 RESULTS = ("source_size", "target", "repeats", "taken")
 Weights = Sequence[float] | Mapping[str | None, float]
 
@@ -51,7 +57,8 @@ def mix_sources(
 ) -> DataFrame:
     """Add `source_size`, the source's `target` as by `water_fill`, `repeats`, and `taken` (size times repeats).
 
-    Documents are taken whole. The repeats within a source differ by one at most, and never pass `max_epochs`.
+    Documents are taken whole. The repeats within a source differ by one at most, and never pass `max_epochs`. Long and
+    short ones have the same chance of that one, as far as the target can be met both with and without a document.
     A source misses its target by at most half of its smallest document that was left. Only where its last band is a
     margin of several strata can each of those leave a gap, smaller than any document left in it. The choice depends
     only on the seed and the rows, so reruns agree however the rows are partitioned.
@@ -122,10 +129,25 @@ def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
 
 def _with_band(rows: DataFrame, sources: DataFrame) -> DataFrame:
     joined = rows.join(sources, F.expr("own_source <=> source"))
-    band = f"IF(size * bands > {LONG_SHARE} * source_size, -1, slice * bands div {SLICES})"
+    band = f"IF({IS_LONG}, IF({LOT} <= last_lot, -1, bands), slice * bands div {SLICES})"
     return joined.withColumn("band", F.expr(band))
 
 
+def _with_last_lot(keys: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add the highest lot that draws a very long document: the source's fraction, or more if the rest needs that.
+
+    A source has at most `SLICES / LONG_SHARE` such documents.
+    """
+    long = keys.join(targets, F.expr("own_source <=> source")).where(IS_LONG).withColumn("lot", F.expr(LOT))
+    short_size = "source_size - sum(size) OVER (PARTITION BY source)"
+    earlier = "PARTITION BY source ORDER BY lot, size ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    without_it = f"{short_size} + coalesce(sum(IF(size <= rest, size, 0)) OVER ({earlier}), 0)"
+    needed = long.selectExpr("source AS name", f"IF(size <= rest AND {without_it} < rest, lot, NULL) AS lot")
+    drawn = targets.join(needed.groupBy("name").agg(F.max("lot").alias("lot")), F.expr("source <=> name"), "left")
+    last_lot = "greatest(try_divide(rest, source_size), lot) AS last_lot"
+    return materialize(drawn.selectExpr(*targets.columns, last_lot), "mix_targets")
+
+
 def _plan(keys: DataFrame, targets: DataFrame) -> DataFrame:
     """Each source with its whole `epochs`, the `steps` that fill the `rest`, and the `closer` that rounds it up."""
     targets = targets.selectExpr(
@@ -135,6 +157,7 @@ def _plan(keys: DataFrame, targets: DataFrame) -> DataFrame:
         "coalesce(floor(try_divide(target, source_size)), 0) AS epochs",
         f"least(ceil(n_docs / {STRATUM_SIZE}), {SLICES}) AS bands",
     ).withColumn("rest", F.expr("greatest(target - epochs * source_size, 0)"))
+    targets = _with_last_lot(keys, targets)
     steps = _steps(keys, targets).groupBy(F.col("source").alias("name"))
     steps = steps.agg(F.expr("sort_array(collect_list(struct(margin, room, fraction, strata))) AS steps"))
     plan = materialize(targets.join(steps, F.expr("source <=> name"), "left").drop("name"), "mix_steps")
@@ -151,7 +174,7 @@ def _plan(keys: DataFrame, targets: DataFrame) -> DataFrame:
 
 def _steps(keys: DataFrame, targets: DataFrame) -> DataFrame:
     """The margins of each source. Each is found among the later documents that fit in the `room` left before it."""
-    gaps = targets.selectExpr("source", "source_size", "bands", "-1 AS next_band", "rest AS room")
+    gaps = targets.selectExpr("source", "source_size", "bands", "last_lot", "-1 AS next_band", "rest AS room")
     steps = []
     while True:
         fitting = _with_band(keys, gaps).where("band >= next_band AND size > 0 AND size <= room")
@@ -160,13 +183,13 @@ def _steps(keys: DataFrame, targets: DataFrame) -> DataFrame:
         if not n_open:
             return reduce(DataFrame.unionByName, steps)
         filled = _filled(_with_band(keys, step).where("band = margin AND size > 0 AND size <= room"))
-        gaps = filled.groupBy("source", "source_size", "bands", (F.col("margin") + 1).alias("next_band"))
+        gaps = filled.groupBy("source", "source_size", "bands", "last_lot", (F.col("margin") + 1).alias("next_band"))
         gaps = materialize(gaps.agg(F.expr("max(wanted) - sum(IF(extra, size, 0)) AS room")), "gaps")
 
 
 def _margins(fitting: DataFrame) -> DataFrame:
     """Each source's `margin`, the size `wanted` of it, the `fraction` of it which that is, and its `strata`."""
-    source = ("source", "source_size", "bands", "room")
+    source = ("source", "source_size", "bands", "last_lot", "room")
     bands = fitting.groupBy(*source, "band").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
     wanted = "room - (sum(size) OVER (PARTITION BY source ORDER BY band) - size)"
     margin = f"band AS margin, wanted, wanted / size AS fraction, ceil(n / {2 * STRATUM_SIZE}) AS strata"

@@ -103,3 +103,12 @@ def test_short_documents_close_the_gap_around_a_very_long_one(spark, long_size,
     totals = mix_sources(docs, [1], budget_share=share).groupBy("source", "target")
     totals = totals.agg(F.sum("taken"), F.expr("min(IF(repeats = 0, size, NULL))")).collect()
     assert all(abs(taken - target) <= min(smallest_left / 2, 20) for _, target, taken, smallest_left in totals)
+
+
+@pytest.mark.parametrize(("share", "seed"), [(0.1, 0), (0.6, 1)])
+def test_long_and_short_documents_are_taken_at_the_same_rate(spark, share, seed):
+    # Each of 25 sources has 4,000 short documents and 20 very long ones, which hold a sixth of its words.
+    size = "IF(id < 500, 8000, 20 + pmod(xxhash64(id), 360)) AS size"
+    docs = spark.range(100_500).selectExpr("id AS doc_id", "string(id % 25) AS source", size)
+    rates = mix_sources(docs, [1], budget_share=share, seed=seed).groupBy(F.col("size") == 8000).avg("repeats")
+    assert [rate for _, rate in rates.collect()] == pytest.approx([share] * 2, abs=0.05)
