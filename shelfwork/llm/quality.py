@@ -4,7 +4,7 @@ Prose in one language has a steady mix of letters, capitals, digits, punctuation
 words at steady rates. Shouting, symbol noise, tables and keyword lists do not. So each document's two histograms are
 compared with those of its language by Jensen-Shannon distance, and it passes if it is near in both.
 Short texts stray from any reference by chance alone, so they are guarded: below a minimum length they are not judged
-by distance, and above it the limits widen by what sampling explains.
+by distance, and above it the limits widen by what sampling explains. So they do for a language with little text.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +29,13 @@ from shelfwork.operators.ordering import top_per_group
 from shelfwork.sources.scratch import materialize
 
 LETTER, CAPITAL, DIGIT, SPACE, STOP, PUNCTUATION, SYMBOL, OTHER = CLASSES = range(8)
+# The two kinds of document without a reference of their own: no language is given, or one that has none.
+UNLABELLED, FOREIGN = -1, -2
 SYMBOLS = "#*$%&|<>"
 # Stripped from both ends of a word before it is compared with the common words.
 WORD_EDGES = string.punctuation + "«»‘’‚“”„…¡¿"
-# A language has a reference if it has this many words, whatever else the corpus holds. Fewer show no steady rates.
-MIN_LANGUAGE_WORDS = 1000
+# The references for documents without one of their own are broadcast. This is room for over 100,000 languages.
+MAX_SHARED_BYTES = 64 << 20
 # The least share of its language's words that a common word has.
 MIN_WORD_SHARE = 0.001
 # What counts are kept by. A count leaves the keys null that do not apply to it.
@@ -41,7 +44,7 @@ TALLY = pa.schema({"lang": pa.string(), "kind": pa.int64(), "share": pa.int64(),
 REFERENCE = "lang string, class_shares array<double>, words array<string>, word_counts array<long>"
 SCHEMA = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     base_failed boolean, kept boolean, reference_lang string, char_distance double, word_distance double,
-    usual_characters boolean"""
+    usual_characters boolean, words_judged boolean"""
 
 
 @dataclass(frozen=True)
@@ -75,13 +78,15 @@ class QualityLimits:
     """Distances run from 0 for equal histograms to 1 for disjoint ones. The limits are those for long texts.
 
     A text reaches the first distance if a fifth of its characters are of a class that prose lacks, and the second if
-    it has only about a fifth of the usual common words.
+    it has only about a fifth of the usual common words. A language judges its own documents however little text it
+    has, but those without a language only if it has `min_language_words`.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_char_distance: float = 0.33
     max_word_distance: float = 0.27
+    min_language_words: int = 1000
 
 
 def reference_table(docs: DataFrame, text: str = "text", lang: str = "lang", common_words: int = 24) -> DataFrame:
@@ -89,7 +94,7 @@ def reference_table(docs: DataFrame, text: str = "text", lang: str = "lang", com
 
     A class's typical share is its median over the documents, so the junk in a corpus does not become part of the
     reference. A common word has at least `MIN_WORD_SHARE`, and equally frequent ones are taken in code point order.
-    Every language with `MIN_LANGUAGE_WORDS` gets a row of `REFERENCE`, and nothing is collected. Documents with a null
+    Every language that has a word gets a row of `REFERENCE`, and nothing is collected. Documents with a null
     language form a reference of their own.
 
     The counts are exact, yet the vocabulary is never shuffled. A first scan reports the words that have half that share
@@ -102,7 +107,7 @@ def reference_table(docs: DataFrame, text: str = "text", lang: str = "lang", com
     languages = counts.groupBy(F.col("lang").alias("name")).agg(
         F.expr(f"array({medians}) AS class_shares"), F.expr("sum(IF(kind IS NULL AND word IS NULL, n, 0)) AS n_words")
     )
-    languages = materialize(languages.where(F.col("n_words") >= MIN_LANGUAGE_WORDS), "languages")
+    languages = materialize(languages.where("n_words > 0"), "languages")
 
     def with_share(words: DataFrame, share: float) -> DataFrame:
         return words.join(languages, F.expr(f"lang <=> name AND word != '' AND n >= {share} * n_words"), "semi")
@@ -146,6 +151,7 @@ def judge_quality(
     - `reference_lang`, `char_distance`, `word_distance`: the reference of the document's language, or without one the
       nearest of all, the first of equals. Null if the text is too short or there is no reference;
     - `usual_characters`: the first of those distances is not beyond its limit;
+    - `words_judged`: the second had a say, which needs a reference with enough common words;
     - `kept`: it did not fail the base rules, and neither distance is beyond its limit.
 
     References are joined on `lang`, so no other language bears on the verdicts of one that has a reference. If that has
@@ -160,18 +166,22 @@ def judge_quality(
     if not isinstance(references, DataFrame):
         rows = [(own.lang, own.class_shares.tolist(), list(own.words), own.word_counts.tolist()) for own in references]
         references = materialize(docs.sparkSession.createDataFrame(rows, REFERENCE), "references")
-    packed = "struct(lang, class_shares, words, word_counts)"
-    own = references.selectExpr("lang AS _label", f"to_json(array({packed})) AS _own")
-    every = references.selectExpr("true AS _lacks_own", f"to_json(collect_list({packed})) AS _every")
-    label = (F.lit(None) if lang is None else F.col(lang)).cast("string")
-    joined = docs.join(own, label == F.col("_label"), "left")
-    joined = joined.join(materialize(every, "every_reference"), F.isnull("_own") == F.col("_lacks_own"), "left")
-    case = F.struct(
-        F.make_valid_utf8(text).alias("text"),
-        F.coalesce("_own", "_every").alias("references"),
-        (label.isNotNull() & F.isnull("_own")).alias("foreign"),
+    packed = references.selectExpr(
+        "lang",
+        "aggregate(word_counts, 0L, (total, n) -> total + n) AS n_words",
+        "to_json(struct(lang, class_shares, words, word_counts)) AS json",
     )
-    return with_results(joined, case, SCHEMA, partial(_judge_cases, limits)).drop(*own.columns, *every.columns)
+    # The one column that the join adds has a name that no input can have.
+    own, label = F.col(name := f"reference_{uuid4().hex}"), (F.col(lang) if lang else F.lit(None)).cast("string")
+    joined = docs.join(packed.select(F.struct("lang", "json").alias(name)), label == own["lang"], "left")
+    needs_others = not joined.where(own.isNull()).isEmpty()
+    others = docs.sparkSession.sparkContext.broadcast(_shared_references(packed, limits) if needs_others else [])
+
+    def judge(cases: pa.StructArray) -> Iterator[Columns]:
+        return (_judge(limits, others.value, texts, cases[rows]) for rows, texts in text_portions(cases.field("text")))
+
+    case = F.struct(F.make_valid_utf8(text).alias("text"), own["json"].alias("own"), label.isNull().alias("unlabelled"))
+    return with_results(joined, case, SCHEMA, judge).drop(name)
 
 
 def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -184,11 +194,15 @@ def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(entropy((own + other) / 2) - (entropy(own) + entropy(other)) / 2, 0))
 
 
-def _judge_cases(limits: QualityLimits, cases: pa.StructArray) -> Iterator[Columns]:
-    return (_judge(limits, texts, cases[rows]) for rows, texts in text_portions(cases.field("text")))
+def _shared_references(packed: DataFrame, limits: QualityLimits) -> list[LanguageReference]:
+    """Those that judge a document without a reference of its own. Their size is measured before they are fetched."""
+    shared = packed.where(f"lang IS NULL OR n_words >= {limits.min_language_words:d}").select("json")
+    if (size := shared.selectExpr("coalesce(sum(octet_length(json)), 0)").first()[0]) > MAX_SHARED_BYTES:
+        raise ValueError(f"{size} bytes of references are too many for unlabelled documents; raise min_language_words.")
+    return [LanguageReference.of(json.loads(row.json)) for row in shared.collect()]
 
 
-def _judge(limits: QualityLimits, texts: Strings, cases: pa.StructArray) -> Columns:
+def _judge(limits: QualityLimits, others: list[LanguageReference], texts: Strings, cases: pa.StructArray) -> Columns:
     words, offsets = texts.words()
     n_words, (distinct, codes) = np.diff(offsets), words.distinct()
     owners = np.repeat(np.arange(len(texts), dtype=np.int32), n_words)
@@ -197,17 +211,17 @@ def _judge(limits: QualityLimits, texts: Strings, cases: pa.StructArray) -> Colu
     too_short = n_words < limits.min_words
     base_failed = too_short | (100 * n_repeats > limits.max_repeat_percent * n_words)
 
-    names, nearest = np.full(len(texts), None), np.full((3, len(texts)), np.nan)
-    bare, offered = _bare(distinct), cases.field("references").dictionary_encode()
-    groups = 2 * offered.indices.to_numpy() + cases.field("foreign").to_numpy(zero_copy_only=False)
+    names, nearest = np.full(len(texts), None), np.full((4, len(texts)), np.nan)
+    bare, own = _bare(distinct), cases.field("own").dictionary_encode()
+    groups = pc.coalesce(own.indices, pc.if_else(cases.field("unlabelled"), UNLABELLED, FOREIGN)).to_numpy()
     for group in np.unique(groups[~too_short]):
-        references = [LanguageReference.of(row) for row in json.loads(offered.dictionary[group // 2].as_py())]
+        references = others if group < 0 else [LanguageReference.of(json.loads(own.dictionary[group].as_py()))]
         if references:
             rows = np.flatnonzero((groups == group) & ~too_short)
             members, places = expand(n_words[rows])
             used = pa.array(codes[offsets[rows][members] + places]).dictionary_encode()
             count = partial(_histograms, bare.take(used.dictionary), used.indices.to_numpy(), members, len(rows))
-            names[rows], nearest[:, rows] = _nearest(references, bool(group % 2), limits, classes[rows], count)
+            names[rows], nearest[:, rows] = _nearest(references, group == FOREIGN, limits, classes[rows], count)
 
     unjudged = np.isnan(nearest[2])
     return (
@@ -222,6 +236,7 @@ def _judge(limits: QualityLimits, texts: Strings, cases: pa.StructArray) -> Colu
         pa.array(nearest[0], mask=unjudged),
         pa.array(nearest[1], mask=unjudged),
         unjudged | (nearest[2] > 0),
+        nearest[3] == 1,
     )
 
 
@@ -241,7 +256,7 @@ def _nearest(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each text's nearest language; and rows of its two distances, and of how many in a row are within their limits.
 
-    `foreign` texts are known to be in none of these languages.
+    A fourth row tells whether its words were judged. `foreign` texts are known to be in none of these languages.
     """
     references = sorted(references, key=lambda own: (own.lang is None, own.lang))
     vouching = np.array([[own.can_vouch(limits.max_word_distance)] for own in references])
@@ -251,20 +266,22 @@ def _nearest(
     for number, own in enumerate(references):
         histograms = own.comparable(count_words(own.words))
         by_word[number] = jensen_shannon(histograms, own.comparable(own.word_counts))
-        word_limits[number] = _guarded(limits.max_word_distance, histograms)
+        word_limits[number] = _guarded(limits.max_word_distance, histograms, own.word_counts.sum())
 
     named = np.array([[own.lang is not None] for own in references])
     likeliest = named & (by_class == np.where(named, by_class, np.inf).min(axis=0))
-    usual_words = foreign | np.where(vouching, by_word <= word_limits, likeliest | ~vouching.any())
+    passed_over = foreign | ~vouching & (likeliest | ~vouching.any())
+    usual_words = passed_over | vouching & (by_word <= word_limits)
     near = (by_class <= _guarded(limits.max_char_distance, classes)) * (1 + usual_words)
     best = np.where(near == near.max(axis=0), by_word, np.inf).argmin(axis=0)
     names = np.array([own.lang for own in references], object)
-    return names[best], np.array([by_class, by_word, near])[:, best, np.arange(len(best))]
+    return names[best], np.array([by_class, by_word, near, ~passed_over])[:, best, np.arange(len(best))]
 
 
-def _guarded(limit: float, counts: np.ndarray) -> np.ndarray:
-    """Widen a limit by the divergence that a sample of this size is expected to have from its own distribution."""
-    return np.sqrt(limit**2 + (counts.shape[1] - 1) / (8 * np.log(2) * np.maximum(counts.sum(axis=1), 1)))
+def _guarded(limit: float, counts: np.ndarray, reference_size: float = np.inf) -> np.ndarray:
+    """Widen a limit by the divergence that two samples of these sizes from one distribution are expected to have."""
+    by_chance = 1 / np.maximum(counts.sum(axis=1), 1) + 1 / max(reference_size, 1)
+    return np.sqrt(limit**2 + (counts.shape[1] - 1) * by_chance / (8 * np.log(2)))
 
 
 def _in_repeated_window(owners: np.ndarray, codes: np.ndarray) -> np.ndarray:

@@ -25,6 +25,24 @@ def base_measures(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
+def quality_verdict(text, class_shares, common_words, word_counts):
+    """Both distances and the verdict, for a text of letters, blanks, commas and full stops."""
+
+    def distance(one, other):
+        shares = [(a / sum(one), b / sum(other)) for a, b in zip(one, other, strict=True)]
+        return math.sqrt(sum(own * math.log2(2 * own / sum(pair)) / 2 for pair in shares for own in pair if own))
+
+    tests = [str.islower, str.isupper, str.isdigit, str.isspace, ".,".__contains__]
+    classes = [sum(map(test, text)) for test in tests] + [0, 0, 0]
+    words = [word.strip(".,").lower() for word in words_of(text)]
+    counts = [*map(words.count, common_words), sum(word not in common_words for word in words)]
+    by_class, by_word = distance(classes, class_shares), distance(counts, word_counts)
+    class_guard = 7 / len(text) / (8 * math.log(2))
+    word_guard = len(common_words) * (1 / len(words) + 1 / sum(word_counts)) / (8 * math.log(2))
+    is_near = by_class**2 <= 0.33**2 + class_guard and by_word**2 <= 0.27**2 + word_guard
+    return by_class, by_word, bool(is_near) and not base_measures(text)[-1]
+
+
 def shingles_of(text, size=5):
     words = words_of(text)
     return {tuple(words[first : first + size]) for first in range(max(len(words) - size + 1, bool(words)))}

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwork.llm.quality import jensen_shannon, judge_quality, language_references, reference_table
-from tests.llm.by_hand import base_measures, words_of
+from tests.llm.by_hand import base_measures, quality_verdict, words_of
 from tests.llm.samples import LANGUAGES, corpus, numbered, prose
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -124,8 +124,34 @@ def test_a_rare_language_keeps_its_prose_and_loses_its_keyword_lists_whatever_el
     docs = labelled(spark, rare)
     among_others = judge_quality(docs, language_references(docs.union(bulk)))
     assert all(row.kept == row.good for row in among_others.collect())
-    alone = judge_quality(docs, reference_table(docs)).where("lang != 'zh'").collect()
-    assert alone == among_others.where("lang = reference_lang").collect()
+    assert judge_quality(docs, reference_table(docs)).collect() == among_others.collect()
+
+
+def test_a_keyword_list_gets_one_verdict_however_little_text_its_language_has(spark):
+    rows = [(keyword_list("sv", 9), f"of {count}", False) for count in (2, 5, 8, 40)]
+    rows += [(prose("sv", 150, seed), f"of {count}", True) for count in (1, 2, 5, 8, 40) for seed in range(count)]
+    verdicts = judge_quality(labelled(spark, rows), reference_table(labelled(spark, rows))).collect()
+    assert all(row.kept == row.good and row.words_judged for row in verdicts)
+
+
+def test_verdicts_equal_those_worked_out_one_character_at_a_time(spark, references):
+    words, rng = prose("sv", 300, 7).split(), random.Random(0)
+    [swedish] = [own for own in references if own.lang == "sv"]
+    # Ever more words are shouted, or ever more of the short ones are left out, so that both limits are crossed.
+    texts = [" ".join(word.upper() if rng.random() < step / 40 else word for word in words) for step in range(20)]
+    texts += [" ".join(word for word in words if len(word) > 4 or rng.random() > step / 19) for step in range(20)]
+    rows = judge_quality(labelled(spark, [(text, "sv", None) for text in texts]), references).collect()
+    expected = [quality_verdict(text, swedish.class_shares, swedish.words, swedish.word_counts) for text in texts]
+    assert [(row.char_distance, row.word_distance, row.kept) for row in rows] == list(map(pytest.approx, expected))
+    assert {row.kept for row in rows[:20]} == {row.kept for row in rows[20:]} == {True, False}
+
+
+def test_columns_with_any_names_pass_through_and_only_one_join_is_planned(cluster_like, references):
+    extras = {name: F.lit(name) for name in ("_label", "_own", "_every", "_lacks_own", "json", "own", "a.b")}
+    docs = labelled(cluster_like, [(prose("ka", 90, 0), lang, True) for lang in ("ka", None, "other")])
+    judged = judge_quality(docs.withColumns(extras), references)
+    assert all(row.kept and [row[name] for name in extras] == list(extras) for row in judged.collect())
+    assert judged._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
 
 
 def test_keyword_lists_without_a_label_are_rejected(spark, references):
