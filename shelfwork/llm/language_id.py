@@ -33,6 +33,17 @@ PADDING = 0xFF
 BATCH_WINDOWS = 32
 
 
+@dataclass(frozen=True)
+class Training:
+    """The network's size and its number of training steps. Fitting takes time in proportion to their product.
+
+    The defaults suit up to about a dozen languages. A hundred need several times both.
+    """
+
+    filters_per_width: int = 16
+    steps: int = 700
+
+
 @dataclass
 class LanguageModel:
     """The network's weights. All filters are stored at the greatest width, the narrower ones ending in zeros."""
@@ -97,13 +108,14 @@ def train_language_model(
     lang: str = "lang",
     sample_size: int = 16_384,
     seed: int = 0,
+    training: Training = Training(),
 ) -> LanguageModel:
     """Fit the network on at most `sample_size` excerpts, drawn equally from all labels.
 
     Excerpts come from anywhere in their texts, and copies of a text give one. Rows with a null label or without a
     letter in their excerpt teach nothing; if none is left, the model knows no language. Every other label is learned,
     and a `sample_size` too small for one excerpt of each is refused with a `ValueError`. The same rows give the same
-    model in any order. The number of filters and of training steps grows with the number of languages.
+    model in any order.
     """
     labelled = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).dropna(subset="lang")
     excerpt = F.make_valid_utf8(random_excerpt(F.col("text"), 4 * WINDOW_BYTES, seed))
@@ -120,7 +132,7 @@ def train_language_model(
         drawn = drawn.where(has_letter).withColumn("place", uniform(seed, "lang", "text"))
         drawn = drawn.withColumn("spare", F.row_number().over(Window.partitionBy("lang").orderBy("place")) > 1)
         sample = sorted(drawn.orderBy("spare", "place").limit(sample_size).collect(), key=lambda row: row.place)
-    return fit([row.text for row in sample], [row.lang for row in sample], seed)
+    return fit([row.text for row in sample], [row.lang for row in sample], seed, training)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -133,11 +145,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     return with_text_results(docs, text, "lang_pred string, score double", model.predict)
 
 
-def fit(texts: Sequence[str], labels: Sequence[str], seed: int = 0) -> LanguageModel:
+def fit(texts: Sequence[str], labels: Sequence[str], seed: int = 0, training: Training = Training()) -> LanguageModel:
     """Train with Adam on batches of random windows, in which every language is equally likely."""
     random = np.random.default_rng(seed)
     languages = sorted(set(labels))
-    widths = np.repeat(FILTER_WIDTHS, max(16, len(languages)))
+    widths = np.repeat(FILTER_WIDTHS, training.filters_per_width)
     in_use = np.arange(max(FILTER_WIDTHS) * EMBEDDING_SIZE)[:, None] < widths * EMBEDDING_SIZE
     shapes = [(256, EMBEDDING_SIZE), in_use.shape, len(widths), (len(widths), len(languages)), len(languages)]
     model = LanguageModel(languages, *(random.normal(0, 0.2, shape).astype(np.float32) for shape in shapes))
@@ -148,7 +160,7 @@ def fit(texts: Sequence[str], labels: Sequence[str], seed: int = 0) -> LanguageM
     excerpts = _lowercase(Strings.of(pa.array(texts, pa.string())))
     classes = pc.index_in(pa.array(labels), pa.array(languages)).to_numpy()
     chances = 1 / (len(languages) * np.bincount(classes)[classes])
-    steps = 500 + 50 * len(languages)
+    steps = training.steps
     means, squares = ([np.zeros_like(weights) for weights in model.weights] for _ in range(2))
     for step, rows in enumerate(random.choice(len(classes), (steps, BATCH_WINDOWS), p=chances), 1):
         # One window in four is cut short, like the last one of a text.
