@@ -1,27 +1,28 @@
 """Finding the combinations of tokens that are frequent under a label, and looking combinations up by their tokens.
 
-FP-growth lists frequent combinations of every size, and those of one basket grow exponentially with its tokens. So it
-is given the short baskets, and the long ones are searched one token at a time. A combination that is frequent in the
-whole table is nearly so in one of the two parts (Savasere, Omiecinski and Navathe, 1995). It is found there and then
-counted in the other, so every count is exact and no basket is cut.
+FP-growth lists the frequent combinations, and joins prune them size by size. They stay in tables throughout.
+
+FP-growth cannot be told to leave a combination unextended, and those of a basket double with each token. So it is not
+given the long baskets. The combinations that those hold are counted as the pruning reaches them, which ends as soon as
+they tell nothing new. Every count is exact, and no basket is cut.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable, Iterator, Sequence
-from itertools import chain, combinations, count
+from collections.abc import Iterator, Sequence
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.llm.strings import expand, offsets_of, portions
-from shelfwork.llm.tasks import Columns, map_batches
-from shelfwork.sources.scratch import materialize_measured
+from shelfwork.operators.counting import stack
+from shelfwork.operators.joins import lookup
+from shelfwork.sources.scratch import materialize, materialize_measured
 
 # The index is probed for this many postings at a time.
 POSTINGS_PER_PROBE = 1 << 20
@@ -30,8 +31,8 @@ MARKED, UNMARKED = "+", "-"
 
 # Different tokens in code point order.
 Combination = tuple[str, ...]
-# For each combination, the baskets that hold it by whether they are marked.
-Counts = dict[Combination, Counter[bool]]
+# A combination tells no more than one of its parts if that occurs under a single label, or in just the same baskets.
+WORTH_EXTENDING = "yes > 0 AND no > 0 AND yes + no < part_baskets"
 
 
 class CombinationIndex:
@@ -61,110 +62,75 @@ class CombinationIndex:
             yield whole >> 32, whole & 0xFFFFFFFF
 
 
-def count_combinations(baskets: DataFrame, total: int, needed: int, basket_size: int) -> Counts:
-    """Exact counts of combinations of any size in `total` rows of different `tokens` and a flag `marked`.
+def count_combinations(baskets: DataFrame, total: int, needed: int, basket_size: int) -> DataFrame:
+    """The combinations that `needed` baskets of one label hold, and all of whose parts are worth extending.
 
-    They include every combination that `needed` baskets of one label hold, unless a part of it says as much: one that
-    occurs under a single label, or in just the same baskets. A basket is long if it has more than `basket_size`
-    frequent tokens. Short ones give at most `2 * 2**basket_size * total / needed` counts.
+    `baskets` has `total` rows of different `tokens` and a flag `marked`. One is long if it has more than `basket_size`
+    tokens that are worth extending. Each combination comes as sorted `tokens`, with its marked baskets `yes` and its
+    others `no`, and with the highest share of either among its parts as `part_yes` and `part_no`.
     """
-    counts = _single_tokens(baskets, needed)
-    if not counts:
-        return counts
-    baskets = baskets.withColumns({"tokens": F.array_sort(_tokens_of(counts)), "n": F.lit(1)})
-    is_long = F.size("tokens") > basket_size
-    long = baskets.where(is_long).groupBy("tokens", "marked").agg(F.sum("n").alias("n"))
-    long, n_long = materialize_measured(long, "long_baskets", "coalesce(sum(n), 0)")
-
-    # What is in `needed` baskets is in `needed - slack` short ones, or else in more than `slack` long ones.
-    slack = min(n_long, needed // 2)
-    mined = _fp_growth(baskets.where(~is_long), total - n_long, needed - slack)
-    counts |= mined
-    for combination, more in _counted(long, list(mined) if n_long else []).items():
-        counts[combination] += more
-    if n_long > slack:
-        for size in count(2):
-            parts = _worth_extending(counts, total, needed)
-            if not any(len(part) == size - 1 for part in parts):
-                break
-            found = _extensions(long, parts, size, slack + 1)
-            counts |= _counted(baskets, sorted(found - counts.keys()))
-    return counts
-
-
-def _single_tokens(baskets: DataFrame, needed: int) -> Counts:
-    counts = baskets.select(F.explode("tokens").alias("token"), "marked").groupBy("token")
-    counts = counts.agg(F.expr("count_if(marked) AS yes"), F.expr("count_if(NOT marked) AS no"))
-    frequent = counts.where(F.greatest("yes", "no") >= needed).collect()
-    return {(token,): Counter({True: yes, False: no}) for token, yes, no in frequent}
-
-
-def _tokens_of(wanted: Iterable[Combination]) -> Column:
-    """Those of a basket's tokens that any of these combinations has."""
-    known = sorted(set(chain.from_iterable(wanted)))
-    return F.filter("tokens", lambda token: token.isin(known))
-
-
-def _fp_growth(baskets: DataFrame, total: int, needed: int) -> Counts:
-    """The counts of all combinations of two or more tokens that `needed` baskets of one label hold."""
+    baskets, is_frequent = baskets.withColumn("n", F.lit(1)), f"greatest(yes, no) >= {needed}"
+    singles = _counted(baskets.withColumn("tokens", F.explode("tokens")).withColumn("tokens", F.array("tokens")))
+    singles = singles.where(is_frequent).selectExpr("*", f"{total}L AS part_baskets", "0D AS part_yes", "0D AS part_no")
+    level, n_stems = materialize_measured(singles, "combinations", f"count_if({WORTH_EXTENDING})")
+    if n_stems < 2:
+        return level
+
+    # These are at most all tokens over `needed`, and FP-growth holds the same list.
+    useful = [row.tokens[0] for row in level.where(WORTH_EXTENDING).collect()]
+    baskets = baskets.withColumn("tokens", F.array_sort(F.filter("tokens", lambda token: token.isin(useful))))
+    baskets = baskets.withColumn("is_long", F.size("tokens") > basket_size)
+    n_long = baskets.where("is_long").count()
+    mined = _fp_growth(baskets.where("NOT is_long"), total - n_long, needed)
+    holders = baskets.groupBy(F.expr("tokens AS rest"), "marked", "is_long").agg(F.sum("n").alias("n"))
+    holders, levels = _extended(holders.selectExpr("*", "CAST(array() AS array<string>) AS tokens")), [level]
+    for size in count(2):
+        found, stems = mined.where(F.size("tokens") == size), level.where(WORTH_EXTENDING)
+        if n_long:
+            holders = _extended(materialize(lookup(holders, stems, "tokens", how="semi"), "holders"))
+            in_long = _counted(holders, "bool_or(is_long) AS in_long").where("in_long").drop("in_long")
+            found = found.union(in_long).groupBy("tokens").agg(F.max("yes").alias("yes"), F.max("no").alias("no"))
+        level = _with_parts(found.where(is_frequent), stems)
+        level, n_stems = materialize_measured(level, "combinations", f"count_if({WORTH_EXTENDING})")
+        levels.append(level)
+        if n_stems <= size:
+            return stack(levels)
+
+
+def _counted(holders: DataFrame, *more: str) -> DataFrame:
+    counts = ("sum(IF(marked, n, 0)) AS yes", "sum(IF(marked, 0, n)) AS no", *more)
+    return holders.groupBy("tokens").agg(*map(F.expr, counts))
+
+
+def _extended(holders: DataFrame) -> DataFrame:
+    """Each basket's chosen `tokens`, with one more of the `rest` in every way that keeps them in order."""
+    chosen = ("array_append(tokens, col) AS tokens", "slice(rest, pos + 2, size(rest)) AS rest")
+    return holders.select("*", F.posexplode("rest")).selectExpr(*chosen, "marked", "is_long", "n")
+
+
+def _fp_growth(baskets: DataFrame, total: int, needed: int) -> DataFrame:
+    """The counts of all combinations that `needed` baskets of one label hold."""
     if total < needed:
-        return {}
+        return _counted(baskets.where("false"))
     label = F.when(F.col("marked"), MARKED).otherwise(UNMARKED)
     partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     miner = FPGrowth(minSupport=(needed - 0.5) / total, numPartitions=partitions)
     itemsets = miner.fit(baskets.select(F.array_append("tokens", label).alias("items"))).freqItemsets
-    itemsets = itemsets.withColumn("tokens", F.array_sort(F.array_except("items", F.lit([MARKED, UNMARKED]))))
-    rows = itemsets.where(F.size("tokens") >= 2).collect()
-    either = {tuple(tokens): n for items, n, tokens in rows if len(items) == len(tokens)}
-    return {
-        tuple(tokens): Counter({MARKED in items: n, MARKED not in items: either[tuple(tokens)] - n})
-        for items, n, tokens in rows
-        if len(items) > len(tokens)
-    }
-
-
-def _counted(baskets: DataFrame, wanted: Sequence[Combination]) -> Counts:
-    """The counts of given combinations. A task sends at most two rows for each."""
-    if not wanted:
-        return {}
-    index, width = baskets.sparkSession.sparkContext.broadcast(CombinationIndex(wanted)), len(wanted)
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        sums = np.zeros((width, 2), np.int64)
-        for batch in batches:
-            marked, weights = batch["marked"].cast(pa.int8()).to_numpy(), batch["n"].to_numpy()
-            for rows, numbers in index.value.matches(batch["tokens"]):
-                np.add.at(sums, (numbers, marked[rows]), weights[rows])
-        yield *np.nonzero(sums), sums[sums > 0]
-
-    partial_counts = map_batches(baskets, "number long, marked long, n long", tally)
-    counts: Counts = defaultdict(Counter)
-    for number, marked, n in partial_counts.groupBy("number", "marked").sum("n").collect():
-        counts[wanted[number]][bool(marked)] = n
-    return counts
-
-
-def _worth_extending(counts: Counts, total: int, needed: int) -> set[Combination]:
-    """The frequent combinations that occur under both labels, and in fewer baskets than each of their parts."""
-    seen = Counter({(): total} | {combination: own.total() for combination, own in counts.items()})
-    return {
-        combination
-        for combination, own in counts.items()
-        if needed <= max(own.values()) < own.total()
-        and all(own.total() < seen[part] for part in combinations(combination, len(combination) - 1))
-    }
-
-
-def _extensions(baskets: DataFrame, parts: Collection[Combination], size: int, needed: int) -> set[Combination]:
-    """The combinations of `size` tokens that are made of `parts` alone, and that `needed` baskets of one label hold."""
-    longest = [part for part in parts if len(part) == size - 1]
-    stems = baskets.sparkSession.createDataFrame([(list(part),) for part in parts], "chosen array<string>")
-    grown = baskets.withColumns({"tokens": _tokens_of(longest), "chosen": F.array().cast("array<string>")})
-    for step in range(size):
-        grown = grown.join(stems, "chosen", "semi") if step else grown
-        grown = grown.select("*", F.posexplode("tokens")).selectExpr(
-            "array_append(chosen, col) AS chosen", "slice(tokens, pos + 2, size(tokens)) AS tokens", "marked", "n"
-        )
-    frequent = grown.groupBy("chosen", "marked").agg(F.sum("n").alias("n")).where(F.col("n") >= needed)
-    found = {tuple(row.chosen) for row in frequent.collect()}
-    return {chosen for chosen in found if all(part in parts for part in combinations(chosen, size - 1))}
+    yes, no = (F.max(F.when(F.array_contains("items", own), F.col("freq"))) for own in (MARKED, UNMARKED))
+    counts = itemsets.groupBy(F.array_sort(F.array_except("items", F.lit([MARKED, UNMARKED]))).alias("tokens")).agg(
+        F.coalesce(yes, F.max("freq") - no).alias("yes"), F.coalesce(no, F.max("freq") - yes).alias("no")
+    )
+    return materialize(counts.where("yes IS NOT NULL"), "itemsets")
+
+
+def _with_parts(found: DataFrame, stems: DataFrame) -> DataFrame:
+    """The combinations that are among the `stems` without any one token, and what their parts reach."""
+    stems = stems.selectExpr(
+        "tokens AS part",
+        "yes + no AS part_baskets",
+        *(f"greatest(part_{label}, {label} / (yes + no)) AS part_{label}" for label in ("yes", "no")),
+    )
+    parts = found.selectExpr("*", "explode(transform(tokens, token -> array_remove(tokens, token))) AS part")
+    reached = ("min(part_baskets) AS part_baskets", "max(part_yes) AS part_yes", "max(part_no) AS part_no")
+    joined = lookup(parts, stems, "part").groupBy(found.columns).agg(F.count("*").alias("parts"), *map(F.expr, reached))
+    return joined.where("parts = size(tokens)").drop("parts")

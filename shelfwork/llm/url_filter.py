@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -21,9 +20,12 @@ from pyspark.sql import functions as F
 
 from shelfwork.llm.tasks import prepare_tasks
 from shelfwork.llm.token_sets import CombinationIndex, count_combinations
-from shelfwork.sources.scratch import materialize_measured, scratch_scope
+from shelfwork.operators.joins import lookup
+from shelfwork.sources.scratch import materialize, materialize_measured, scratch_scope
 
 ALLOW, BLOCK = "allow", "block"
+# Mined rules are fetched and broadcast, so they are measured first. Each counts for its tokens and this much more.
+MAX_RULE_BYTES, RULE_OVERHEAD = 64 << 20, 64
 
 
 @dataclass(frozen=True)
@@ -85,6 +87,27 @@ def listed_rule(url: Column, rules: Sequence[ListedRule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("struct<rule string, verdict string>"))
 
 
+def join_listed_rules(pages: DataFrame, rules: DataFrame, name: str = "listed", url: str = "url") -> DataFrame:
+    """Add what `listed_rule` gives as the column `name`, for a table of `verdict`, `host` and `path` of any size.
+
+    Each suffix of a host looks up the lengths of its rules' paths, and the URL's path is then looked up at each of
+    those lengths. So no URL meets a rule that does not fit it. Of equally long rules the last in code point order wins,
+    and `block` wins over `allow`.
+    """
+    rules = rules.selectExpr("host AS suffix", "path AS prefix", "verdict").dropna().distinct()
+    rules, most_labels = materialize_measured(rules, "listed_rules", "max(size(split(suffix, '[.]')))")
+    address = F.col(url)
+    urls = pages.select(address.alias("url"), host_of(address).alias("host"), path_of(address).alias("path"))
+    suffixes = f"transform(sequence(1, {most_labels or 1}), labels -> substring_index(host, '.', -labels))"
+    lengths = rules.selectExpr("suffix", "length(prefix) AS size").distinct()
+    tried = lookup(urls.withColumn("suffix", F.expr(f"explode(array_distinct({suffixes}))")), lengths, "suffix")
+    fitting = lookup(tried.withColumn("prefix", F.expr("left(path, size)")), rules, "suffix", "prefix")
+    longest = "max(struct(length(suffix || prefix), struct(suffix || prefix AS rule, verdict) AS found)).found AS found"
+    found = materialize(fitting.groupBy("url").agg(F.expr(longest)), "listed_urls")
+    joined = pages.drop(name).join(found.select(F.struct("*").alias(name)), address == F.col(name)["url"], "left")
+    return joined.withColumn(name, F.col(name)["found"])
+
+
 def mine_rules(
     labelled: DataFrame,
     url: str = "url",
@@ -92,7 +115,7 @@ def mine_rules(
     min_support: float = 0.005,
     min_confidence: float = 0.95,
     min_count: int = 20,
-    basket_size: int = 10,
+    basket_size: int = 16,
 ) -> list[MinedRule]:
     """Mine rules of any number of tokens from all rows whose verdict is `allow` or `block`, best first.
 
@@ -101,31 +124,37 @@ def mine_rules(
     shortness and tokens.
 
     Every token of every labelled URL counts, so supports and confidences are exact. URLs with more than `basket_size`
-    frequent tokens are searched apart from the others (see `token_sets`); the rules are the same for any value.
+    frequent tokens that decide nothing alone are counted apart (see `token_sets`); any value gives the same rules.
+    Only the final rules leave Spark. More than `MAX_RULE_BYTES` of them are refused with a `ValueError`.
     """
     tokens = labelled.where(F.col(verdict).isin(ALLOW, BLOCK))
     tokens = tokens.select(url_tokens(F.col(url)).alias("tokens"), (F.col(verdict) == BLOCK).alias("marked"))
     with scratch_scope(labelled.sparkSession):
         tokens, total = materialize_measured(tokens, "url_tokens")
         needed = math.ceil(max(min_count, min_support * total, 1))
-        counts = count_combinations(tokens, total, needed, basket_size)
-    rules = [
-        MinedRule(BLOCK if blocked else ALLOW, combination, support / own.total(), support)
-        for combination, own in counts.items()
-        for blocked, support in own.items()
-        if support >= needed and support / own.total() >= min_confidence
-    ]
-    return sorted(
-        _without_redundant(rules),
-        key=lambda rule: (-rule.confidence, -rule.support, len(rule.tokens), rule.tokens, rule.verdict),
-    )
+        sides = f"stack(2, '{BLOCK}', yes, part_yes, '{ALLOW}', no, part_no) AS (verdict, support, of_parts)"
+        counts = count_combinations(tokens, total, needed, basket_size).selectExpr("tokens", "yes + no AS seen", sides)
+        confidence = F.col("support") / F.col("seen")
+        pruned = counts.where(f"support >= {needed} AND support / seen > of_parts").where(confidence >= min_confidence)
+        [(size,)] = pruned.selectExpr(f"sum({RULE_OVERHEAD} + octet_length(concat_ws(' ', tokens)))").collect()
+        if (size or 0) > MAX_RULE_BYTES:
+            raise ValueError(f"The rules would take {size} bytes; raise min_support or min_confidence.")
+        rows = pruned.select("verdict", "tokens", confidence, "support").collect()
+    rules = (MinedRule(verdict, tuple(combination), *figures) for verdict, combination, *figures in rows)
+    return sorted(rules, key=lambda own: (-own.confidence, -own.support, len(own.tokens), own.tokens, own.verdict))
 
 
 def filter_urls(
-    pages: DataFrame, listed: Sequence[ListedRule], mined: Sequence[MinedRule], url: str = "url", default: str = ALLOW
+    pages: DataFrame,
+    listed: Sequence[ListedRule] | DataFrame,
+    mined: Sequence[MinedRule],
+    url: str = "url",
+    default: str = ALLOW,
 ) -> DataFrame:
     """Add `host`, `path`, the listed `rule` that fits, else the first `mined_rule` that does, and the `verdict`.
 
+    A few listed rules are matched in place. Give a long list as a table, as for `join_listed_rules`.
+
     A URL that no rule fits gets `default`. So does one that is null or has no `://`; its host and path are empty.
     URLs of any length are matched by all their tokens. Repeated rows are each judged, an empty table stays empty,
     and columns with the names of the results are replaced.
@@ -137,7 +166,10 @@ def filter_urls(
         return index.value.first_fitting(tokens)
 
     address = F.col(url)
-    by_list = listed_rule(address, listed)
+    if isinstance(listed, DataFrame):
+        pages, by_list = join_listed_rules(pages, listed, "rule", url), F.col("rule")
+    else:
+        by_list = listed_rule(address, listed)
     by_mining = F.arrow_udf(match, "rule string, verdict string")(F.when(by_list.isNull(), url_tokens(address)))
     return pages.withColumns(
         {
@@ -168,13 +200,3 @@ class RuleIndex:
 
 def _part(url: Column, number: int) -> Column:
     return F.coalesce(F.regexp_extract(url, r"://([^/?#]*)([^?#]*)([^#]*)", number), F.lit(""))
-
-
-def _without_redundant(rules: Sequence[MinedRule]) -> list[MinedRule]:
-    confidence = {(rule.verdict, rule.tokens): rule.confidence for rule in rules}
-
-    def adds_confidence(rule: MinedRule) -> bool:
-        parts = (part for size in range(1, len(rule.tokens)) for part in combinations(rule.tokens, size))
-        return all(confidence.get((rule.verdict, part), 0) < rule.confidence for part in parts)
-
-    return list(filter(adds_confidence, rules))

@@ -8,7 +8,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, strategies
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
+from shelfwork.llm import url_filter
 from shelfwork.llm.queries import URL_RULES
 from shelfwork.llm.url_filter import ALLOW, BLOCK, MinedRule, RuleIndex, filter_urls, mine_rules
 
@@ -48,6 +50,11 @@ def test_listed_rules_fit_subdomains_and_the_longest_wins(spark):
     pages = urls_of(spark, [(url, "stale") for url in cases]).withColumn("host", F.lit(0))
     assert filter_urls(pages, URL_RULES, []).select("host", "path", "rule", "verdict").collect() == list(cases.values())
 
+    table = spark.createDataFrame([(own.verdict, own.host, own.path) for own in URL_RULES], ["verdict", "host", "path"])
+    others = spark.range(50_000).selectExpr("'block'", "IF(id % 3 = 0, 'example.org', id || '.test')", "'/x' || id")
+    judged = filter_urls(pages, table.union(others), []).select("host", "path", "rule", "verdict")
+    assert Counter(judged.collect()) == Counter(cases.values())
+
 
 def test_mined_rules_are_those_of_exhaustive_counting(mined):
     seen, by_verdict = Counter(), Counter()
@@ -118,6 +125,21 @@ def test_a_pattern_that_needs_five_tokens_gives_a_rule(spark, basket_size):
     assert rules == [MinedRule(BLOCK, tuple(f"path:{word}" for word in "abcde"), 1.0, 20)]
 
 
+def test_combinations_stay_in_spark_and_only_rules_are_fetched(spark, monkeypatch):
+    rng, fetched, collect = random.Random(0), [], DataFrame.collect
+    paths = [rng.sample("abcdefgh", 5) for _ in range(2000)]
+    rows = [("file:///" + "/".join(own), BLOCK if {*"ab"} < {*own} else rng.choice([ALLOW, BLOCK])) for own in paths]
+    monkeypatch.setattr(DataFrame, "collect", lambda table: fetched.append(collect(table)) or fetched[-1])
+    assert [rule.tokens for rule in mine_rules(urls_of(spark, rows))] == [("path:a", "path:b")]
+    assert max(map(len, fetched)) == 8
+
+
+def test_too_many_rules_are_refused_before_they_are_fetched(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "MAX_RULE_BYTES", 100)
+    with pytest.raises(ValueError, match="min_support"):
+        mine_rules(urls_of(spark, [("https://a.test/", BLOCK)] * 50))
+
+
 def test_no_labels_give_no_rules(spark):
     assert mine_rules(urls_of(spark, [])) == mine_rules(urls_of(spark, [("https://a.test/", None)] * 50)) == []
     assert filter_urls(urls_of(spark, []), [], []).collect() == []
