@@ -6,6 +6,10 @@ share a filter far more often than others. The directions form random product co
 short codeword for each block of coordinates. So a vector finds all its filters by list decoding, at a cost that
 follows their number and not that of all directions, which grows with the table to keep the buckets small. Vectors
 are joined on their filters, and every link is verified in double precision.
+
+Embeddings often lean one common way, and would then all fall into the few caps that lie there. So a label's mean
+direction is measured, and only what a vector has besides it is decoded. That widens the angle between close vectors,
+the more the nearer to the mean they lie, and each vector uses as many codes as its own widest case needs.
 """
 
 from __future__ import annotations
@@ -22,11 +26,18 @@ from xxhash import xxh3_128_digest
 
 from shelfwork.llm.bucket_join import BLOCK_ITEMS, Items, hamming_limit
 from shelfwork.llm.strings import expand, offsets_of, portions
-from shelfwork.llm.tasks import Columns, with_results
-from shelfwork.sources.scratch import materialize
+from shelfwork.llm.tasks import Columns, map_batches, with_results
+from shelfwork.operators.joins import lookup
+from shelfwork.sources.scratch import materialize, materialize_measured
 
-# The signs of this many random projections screen the pairs of a bucket.
+# The signs of this many random projections screen the pairs of a bucket; twice as many if vectors lean one way.
 SKETCH_BITS = 256
+# A label leans one way if the mean cosine between its vectors is above this.
+LEANING_COSINE = 0.05
+# Unit vectors are added up as whole multiples of one part in this, so that their order does not matter.
+MEAN_PRECISION = 1 << 20
+# Without the mean direction, angles may be this many times the threshold's. Codes are counted for each of these steps.
+WIDENINGS = np.linspace(1, 2.25, 11)
 # Every further block makes the caps overlap more. So a code has two until they would need more codewords than this.
 MAX_CODEWORDS = 4096
 MIN_BLOCK_DIMENSION = 8
@@ -37,6 +48,8 @@ FILTERS_PER_CODE = 3
 # One code's recall is measured on simulated pairs. Below the minimum, as in very few dimensions, its caps are widened.
 SIMULATED_PAIRS = 4000
 MIN_CODE_RECALL = 0.1
+# The low bits of a filter's number tell its code.
+CODE_BITS = 16
 # Vectors decoded at a time; fewer if they are longer than a block has codewords.
 VECTORS_PER_STEP = 250
 
@@ -70,10 +83,13 @@ def link_embeddings(
         F.col(vector).alias("content"),
         (F.col(label) if label else F.lit("")).cast("string").alias("label"),
     )
-    largest = contents.dropna(subset="label").groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    filters_for = partial(_cap_filters, max(largest // bucket_size, 16), threshold, recall, seed)
+    means, (largest, any_leans) = _mean_directions(contents, bucket_size)
+    bits = SKETCH_BITS * (2 if any_leans else 1)
+    filters_for = partial(_cap_filters, max((largest or 0) // bucket_size, 16), threshold, recall, seed, bits)
+    placed = lookup(contents.withColumn("length", F.size("content")), means, "label", "length", how="left")
     schema = "bytes long, fingerprint binary, filters array<long>, sketch binary"
-    described = with_results(contents, F.col("content"), schema, partial(_describe, filters_for))
+    described = with_results(placed, F.struct("content", "mean"), schema, partial(_describe, filters_for))
+    described = described.drop("length", "mean")
     items = Items(contents, described.withColumn("fingerprint", F.concat("fingerprint", F.col("label").cast("binary"))))
 
     postings = items.representatives.withColumn("filter", F.explode("filters"))
@@ -81,7 +97,7 @@ def link_embeddings(
     crowded = postings.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > block_items)
     crowded = materialize(crowded, "crowded_filters")
     small = postings.join(crowded, "bucket", "anti")
-    linked = items.link(small, postings.join(crowded, "bucket"), Cosine(threshold), block_items)
+    linked = items.link(small, postings.join(crowded, "bucket"), Cosine(threshold, bits), block_items)
     kept = F.col("id").eqNullSafe(F.col("root")).alias("kept")
     return linked.select(F.col("id").alias(id_column), "n_links", F.col("root").alias("component_id"), kept)
 
@@ -89,11 +105,11 @@ def link_embeddings(
 class Cosine:
     """Compares vectors in double precision."""
 
-    def __init__(self, threshold: float):
+    def __init__(self, threshold: float, sketch_bits: int = SKETCH_BITS):
         self._threshold = threshold
         # A random hyperplane separates two vectors with a probability in proportion to their angle.
         apart = math.acos(threshold) / math.pi
-        self.max_distance = hamming_limit(SKETCH_BITS * apart, SKETCH_BITS * apart * (1 - apart))
+        self.max_distance = hamming_limit(sketch_bits * apart, sketch_bits * apart * (1 - apart))
 
     def links(self, contents: pa.Array, left: slice, right: slice) -> np.ndarray:
         vectors = _rescaled(_matrix(contents))
@@ -150,22 +166,55 @@ class ProductCode:
 class CapFilters:
     """As many independent codes as give a pair at the threshold the recall. A cap covers one part in `selectivity`."""
 
-    def __init__(self, selectivity: int, threshold: float, recall: float, seed: int, dimension: int):
-        random = np.random.default_rng([seed, dimension])
-        size, inner = FILTERS_PER_CODE * selectivity, min(dimension, MAX_CODE_DIMENSION)
-        while (found := _simulated_recall(inner, size, threshold, random)) < MIN_CODE_RECALL:
-            size = -(-size // 4)
-        count = 1 if found >= recall else math.ceil(math.log(1 - recall) / math.log(1 - found))
-        self._codes = [ProductCode(dimension, size, random) for _ in range(count)]
-        self._planes = random.normal(size=(dimension, SKETCH_BITS))
-
-    def filters(self, vectors: np.ndarray) -> list[np.ndarray]:
-        """For each vector, the numbers of all filters that hold it."""
-        rows, directions = zip(*(code.decode(vectors) for code in self._codes))
-        numbers = np.concatenate([own * len(directions) + code for code, own in enumerate(directions)])
-        rows = np.concatenate(rows)
+    def __init__(self, selectivity: int, threshold: float, recall: float, seed: int, sketch_bits: int, dimension: int):
+        self._angle, self._recall, self._seed, self._dimension = math.acos(threshold), recall, seed, dimension
+        self._size, random = FILTERS_PER_CODE * selectivity, np.random.default_rng([seed, dimension])
+        while (found := _simulated_recall(dimension, self._size, threshold, random)) < MIN_CODE_RECALL:
+            self._size = -(-self._size // 4)
+        self._code_recalls, self._codes = {self._angle: found}, []
+        self._planes = random.normal(size=(dimension, sketch_bits))
+
+    def filters(self, vectors: np.ndarray, means: np.ndarray) -> list[np.ndarray]:
+        """For each vector, the numbers of all filters that hold it. A mean is a unit vector, or zero for none.
+
+        Seen from the mean, the partners of a vector at the angle a from it lie within asin(sin(threshold) / sin(a)).
+        Either vector of a pair gives such a bound, so the codes of the one that needs fewer are enough. Two vectors
+        that are both too near the mean for that meet in codes of their own, which take them as they are.
+        """
+        units = _unit(vectors)
+        besides = units - means * (units * means).sum(axis=1, keepdims=True)
+        angles = np.minimum(self._angle * WIDENINGS, max(self._angle, math.pi / 3))
+        steps = (np.outer(np.linalg.norm(besides, axis=1), np.sin(angles)) < math.sin(self._angle)).sum(axis=1)
+        leans, is_near = means.any(axis=1), steps == len(angles)
+        # No partner of a vector that is nearer than this can be far from the mean.
+        nearest = math.asin(math.sin(self._angle) / math.sin(angles[-1])) - self._angle
+        has_far_partners = leans & (np.linalg.norm(besides, axis=1) > max(math.sin(nearest), 0))
+
+        counts = np.zeros((2, len(vectors)), np.int64)
+        counts[0, is_near | ~leans] = self._codes_needed(self._angle)
+        counts[1, has_far_partners] = list(map(self._codes_needed, angles.take(steps[has_far_partners], mode="clip")))
+        found = []
+        for kind, decoded in enumerate((units, besides)):
+            for number in range(counts[kind].max()):
+                users = np.flatnonzero(counts[kind] > number)
+                rows, directions = self._code(number).decode(decoded[users])
+                found.append((users[rows], (directions << CODE_BITS) + 2 * number + kind))
+        rows, numbers = map(np.concatenate, zip(*found))
         return np.split(numbers[np.argsort(rows, kind="stable")], offsets_of(np.bincount(rows))[1:-1])
 
+    def _codes_needed(self, angle: float) -> int:
+        if angle not in self._code_recalls:
+            random = np.random.default_rng([self._seed, self._dimension])
+            self._code_recalls[angle] = _simulated_recall(self._dimension, self._size, math.cos(angle), random)
+        found = max(self._code_recalls[angle], 1 / SIMULATED_PAIRS)
+        return 1 if found >= self._recall else math.ceil(math.log(1 - self._recall) / math.log(1 - found))
+
+    def _code(self, number: int) -> ProductCode:
+        while len(self._codes) <= number:
+            random = np.random.default_rng([self._seed, self._dimension, 1 + len(self._codes)])
+            self._codes.append(ProductCode(self._dimension, self._size, random))
+        return self._codes[number]
+
     def sketches(self, vectors: np.ndarray) -> np.ndarray:
         return np.packbits(vectors @ self._planes > 0, axis=1)
 
@@ -219,16 +268,51 @@ def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(lists), -1)
 
 
-def _describe(filters_for: Callable[[int], CapFilters], lists: pa.Array) -> Iterator[Columns]:
+def _usable(lists: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length: the rows that hold a finite vector other than zero, and those vectors."""
+    dimensions = lists.value_lengths().fill_null(0).to_numpy()
+    for dimension in set(dimensions.tolist()) - {0}:
+        rows = np.flatnonzero(dimensions == dimension)
+        vectors = _matrix(lists.take(rows))
+        usable = np.isfinite(vectors).all(axis=1) & vectors.any(axis=1)
+        if usable.any():
+            yield rows[usable], _rescaled(vectors[usable])
+
+
+def _mean_directions(contents: DataFrame, bucket_size: int) -> tuple[DataFrame, tuple[int | None, bool | None]]:
+    """The `mean` of each `label` and `length` that leans one way; the size of the largest, and whether any leans."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for rows, vectors in _usable(batch["content"]):
+                labels, length = batch["label"].take(rows).dictionary_encode(), vectors.shape[1]
+                sums, codes = np.zeros((len(labels.dictionary), length), np.int64), labels.indices.to_numpy()
+                np.add.at(sums, codes, np.rint(_unit(vectors) * MEAN_PRECISION).astype(np.int64))
+                owners, places = np.indices(sums.shape).reshape(2, -1)
+                names, counts = labels.dictionary.take(owners), np.bincount(codes)[owners]
+                yield names, np.full(sums.size, length), places, sums.ravel(), counts
+
+    schema = "label string, length int, place int, total long, n long"
+    sums = map_batches(contents.select("label", "content").dropna(), schema, add_up).groupBy("label", "length", "place")
+    means = sums.agg(F.expr(f"sum(total) / sum(n) / {MEAN_PRECISION} AS entry"), F.expr("sum(n) AS n"))
+    means = means.groupBy("label", "length").agg(
+        F.expr("sort_array(collect_list(struct(place, entry))).entry AS mean"),
+        F.expr("max(n) AS n"),
+        F.expr(f"max(n) > {bucket_size:d} AND sum(entry * entry) > {LEANING_COSINE} AS leans"),
+    )
+    means, (largest, any_leans) = materialize_measured(means, "mean_directions", "struct(max(n), bool_or(leans))")
+    return means.where("leans" if any_leans else "false").drop("n", "leans"), (largest, any_leans)
+
+
+def _describe(filters_for: Callable[[int], CapFilters], cases: pa.StructArray) -> Iterator[Columns]:
+    lists = cases.field("content")
     dimensions = lists.value_lengths().fill_null(0).to_numpy()
     for part in portions(np.maximum(dimensions, MAX_CODEWORDS), VECTORS_PER_STEP * MAX_CODEWORDS):
         fingerprints, filters, sketches = ([None] * len(dimensions[part]) for _ in range(3))
-        for dimension in set(dimensions[part].tolist()) - {0}:
-            rows = np.flatnonzero(dimensions[part] == dimension)
-            vectors = _matrix(lists[part].take(rows))
-            usable = np.isfinite(vectors).all(axis=1) & vectors.any(axis=1)
-            if usable.any():
-                caps, rows, vectors = filters_for(dimension), rows[usable], _rescaled(vectors[usable])
-                for row, vector, own, sketch in zip(rows, vectors, caps.filters(vectors), caps.sketches(vectors)):
-                    fingerprints[row], filters[row], sketches[row] = xxh3_128_digest(vector), own, sketch.tobytes()
+        for rows, vectors in _usable(lists[part]):
+            caps, means = filters_for(vectors.shape[1]), np.zeros_like(vectors)
+            for leaning, own_means in _usable(cases.field("mean")[part].take(rows)):
+                means[leaning] = _unit(own_means)
+            for row, vector, own, sketch in zip(rows, vectors, caps.filters(vectors, means), caps.sketches(vectors)):
+                fingerprints[row], filters[row], sketches[row] = xxh3_128_digest(vector), own, sketch.tobytes()
         yield 8 * dimensions[part], fingerprints, filters, sketches

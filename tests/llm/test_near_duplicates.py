@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwork.llm import bucket_join
-from shelfwork.llm.embedding_dedup import MAX_CODEWORDS, ProductCode, link_embeddings
+from shelfwork.llm.embedding_dedup import MAX_CODEWORDS, CapFilters, ProductCode, link_embeddings
 from shelfwork.llm.jaccard_join import drop_near_duplicates, jaccard_join, runs_needed
 from tests.llm.by_hand import links_and_classes, similar_texts, similar_vectors
 from tests.llm.samples import edited, numbered, prose
@@ -155,3 +155,36 @@ def test_a_hot_cluster_of_vectors_is_split_and_loses_no_link(cluster_like, tile_
     rows = [(int(number), vector.tolist(), 3) for number, vector in zip(rng.permutation(len(vectors)), vectors)]
     assert vector_classes(cluster_like, rows, block_items=20, recall=0.9999) == expected_vector_classes(rows)
     assert max(tile_sizes) < 4 * 20
+
+
+def leaning(count, dimension, rng):
+    """Unit vectors whose mean cosine with each other is 0.6."""
+    vectors = np.sqrt(0.6) * np.eye(dimension)[0] + np.sqrt(0.4 / dimension) * rng.normal(size=(count, dimension))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("dimension", [64, 1024])
+def test_pairs_at_the_threshold_are_found_among_vectors_that_lean_one_way(spark, dimension):
+    rng = np.random.default_rng(3)
+    # The last ones lie at every distance from the mean, down to none.
+    firsts = [*leaning(300, dimension, rng), *(turned(np.eye(dimension)[0], 1 - step / 200, rng) for step in range(40))]
+    vectors = [*firsts, *(turned(vector, 0.930001, rng) for vector in firsts)]
+    rows = [(number, vector.tolist(), 0) for number, vector in enumerate(vectors)]
+    found = np.array([links for _, (links, _) in sorted(vector_classes(spark, rows).items())])
+    expected = (np.array(vectors) @ np.array(vectors).T >= 0.93).sum(axis=1) - 1
+    assert (found <= expected).all() and found.sum() >= 0.98 * expected.sum() and (found > 0).mean() >= 0.98
+
+
+def test_the_pairs_in_buckets_grow_about_like_the_vectors_that_lean_one_way():
+    def pairs_in_buckets(count, mean):
+        caps = CapFilters(count // 32, 0.93, 0.99, 0, 256, 64)
+        filters = caps.filters(leaning(count, 64, np.random.default_rng(4)), np.tile(mean, (count, 1)))
+        return (np.unique(np.concatenate(filters), return_counts=True)[1] ** 2).sum() / 2
+
+    small, large = (pairs_in_buckets(count, np.eye(64)[0]) for count in (5_000, 20_000))
+    assert large < 7 * small and large < pairs_in_buckets(20_000, np.zeros(64)) / 10
+
+
+def test_vectors_without_an_id_link_with_nothing_and_give_one_row(spark):
+    rows = [(number, [1.0, 2.0], 0) for number in (None, None, 1, 2)]
+    assert vector_classes(spark, rows) == {None: (0, None), 1: (1, 1), 2: (1, 1)}
