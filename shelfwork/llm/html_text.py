@@ -2,11 +2,15 @@
 
 A page is a sequence of tags and runs of words. Words score positive and tags negative, and one linear scan finds the
 contiguous region with the highest sum (Pasternack and Roth, "Extracting Article Text from the Web with Maximum
-Subsequence Segmentation", 2009). Labelled pages tell how likely each kind of token is to lie in the main text,
-compared with a plain word. A word weighs that ratio, and a tag its logarithm. So a paragraph break costs next to
-nothing, while the tags of a link list or of the page's layout cost several words.
+Subsequence Segmentation", 2009). Labelled pages tell how likely each kind of token is to lie in the main text. A word
+weighs that chance, compared with a plain word's. A tag costs the odds against it, in words. So a paragraph break costs
+next to nothing, while the tags of a link list or of the page's layout cost many words.
 
-An element that never holds article text, such as a menu, a form or an advert, counts as one tag with all its content.
+A word weighs the same wherever it stands. What a page marks as its article is only a feature of the tags, and counts
+for nothing until labelled pages have shown what it is worth.
+
+The same pages tell how often a box with a given class or id holds any main text. One that hardly ever does is
+furniture, like the elements that HTML itself sets aside for menus and forms. It counts as one tag, and gives no text.
 """
 
 from __future__ import annotations
@@ -14,10 +18,11 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,6 +31,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.llm.strings import Strings
 from shelfwork.llm.tasks import Columns, map_batches, text_portions, with_text_results
+from shelfwork.sources.scratch import materialize_measured, scratch_scope
 
 # HTML elements by what they mean for the flow of text. Every other element is layout.
 INLINE_TAGS = frozenset(
@@ -33,9 +39,10 @@ INLINE_TAGS = frozenset(
     "strike strong sub sup time tt u var wbr".split()
 )
 PROSE_TAGS = frozenset(
-    "blockquote br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li ol p pre ul".split()
+    "blockquote br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li ol p pre table tbody td tfoot th "
+    "thead tr ul".split()
 )
-LAYOUT_TAGS = frozenset("body center div head header html section table tbody td tfoot th thead tr".split())
+LAYOUT_TAGS = frozenset("body center div head header html section".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that end where the next of their kind begins.
 SELF_ENDING_TAGS = frozenset("a dd dt li option p td th tr".split())
@@ -44,7 +51,7 @@ FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu na
 CONTAINER_TAGS = frozenset(("div", "section", "td"))
 HEADING_TAGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 NOT_SHOWN, BY_NAME = "#hidden", "#named"
-# Words in a class, id or role that mark page furniture; a header, which is furniture outside an article; or content.
+# Words in a class, id or role that suggest page furniture; a header, which is furniture outside an article; or content.
 FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr menu modal nav navbar "
@@ -54,16 +61,28 @@ FURNITURE_WORDS = frozenset(
 HEADER_WORDS = frozenset(("head", "header", "masthead"))
 ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
 CONTENT_WORDS = ARTICLE_WORDS | {"content", "main"}
+# Words for a box's place or shape. Beside any other, as in `related-work`, a furniture word suggests nothing.
+BOX_WORDS = CONTENT_WORDS | frozenset(
+    "area articles bar block body bottom box button buttons col column container form global icons inner item items "
+    "left link links list media mobile outer page panel posts primary right secondary section site slot text top unit "
+    "user wrap wrapper".split()
+)
 
 # The kinds of token besides tag names.
 WORD, LINK_WORD, FURNITURE, LANDMARK, OTHER_TAG = "#word", "#link", "#furniture", "#landmark", "#other"
 TAG_KINDS = {name: name for name in INLINE_TAGS | PROSE_TAGS | LAYOUT_TAGS} | {"article": LANDMARK, "main": LANDMARK}
 # Where a token lies relative to the page's `article`, or else what it marks as content; `ANYWHERE` without both.
 INSIDE, OUTSIDE, ANYWHERE = "inside", "outside", "anywhere"
-# What is believed before any page is seen counts as much as this many labelled tokens. It also keeps this share of
-# the say however many there are, since labelled pages never show all layouts.
+# Stands for a place in the counts of the boxes by name.
+NAMED = "named"
+# What is believed before any page is seen counts as much as this many labelled tokens or boxes. For tokens it also
+# keeps this share of the say however many there are, since labelled pages never show all layouts.
 PRIOR_TOKENS = 20
-PRIOR_SHARE = 0.25
+PRIOR_SHARE = 0.5
+# A box is furniture if its name's chance of holding main text is below this.
+FURNITURE_CHANCE = 0.1
+# A name is learned if it makes up this share of all names seen, which bounds the model.
+MIN_NAME_SHARE = 1e-5
 # What even the most harmless tag costs, in words.
 MIN_TAG_COST = 0.01
 
@@ -77,8 +96,6 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # Attributes without any of these, like those of most links, need not be parsed.
 _MAY_MARK = re.compile("class|id|role|hidden|style", re.IGNORECASE)
-# A name such as `has-sidebar` or `tag-social` describes an element without saying what it is.
-_DESCRIPTION = re.compile(r"(?:^|[-_])(?:has|no|with|without|tag|category)[-_]")
 
 
 class Token(NamedTuple):
@@ -91,9 +108,17 @@ class Token(NamedTuple):
     in_main: bool
 
 
+class Page(NamedTuple):
+    """A page's `tokens` in order, those `hidden` in its furniture, and each named box with the span of its tokens."""
+
+    tokens: list[Token]
+    hidden: list[Token]
+    boxes: list[tuple[frozenset[str], int, int]]
+
+
 @dataclass(frozen=True)
 class ContentModel:
-    """For each place and kind of token, how many lay in the main text of labelled pages and how many were seen."""
+    """For each place and kind of token or name: how many lay in the main text of labelled pages, out of how many."""
 
     counts: Mapping[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
     _weights: dict[tuple[str, str], float] = field(default_factory=dict, compare=False, repr=False)
@@ -101,30 +126,42 @@ class ContentModel:
     def weight(self, place: str, kind: str) -> float:
         """Positive for a word and negative for a tag."""
         if (place, kind) not in self._weights:
-            plain_word = self._probability(ANYWHERE if place == ANYWHERE else INSIDE, WORD)
-            ratio = self._probability(place, kind) / plain_word
-            self._weights[place, kind] = ratio if kind in (WORD, LINK_WORD) else min(math.log(ratio), -MIN_TAG_COST)
+            if kind in (WORD, LINK_WORD):
+                self._weights[place, kind] = self._probability(ANYWHERE, kind) / self._probability(ANYWHERE, WORD)
+            else:
+                self._weights[place, kind] = min(1 - 1 / self._probability(place, kind), -MIN_TAG_COST)
         return self._weights[place, kind]
 
-    def _probability(self, place: str, kind: str) -> float:
-        inside, seen = self.counts.get((place, kind), (0, 0))
-        assumed = max(PRIOR_TOKENS, seen * PRIOR_SHARE / (1 - PRIOR_SHARE))
-        return (inside + assumed * _prior(place, kind)) / (seen + assumed)
+    def is_furniture(self, name: str) -> bool:
+        """Whether boxes with this name, in lower-case words between blanks, hardly ever hold main text."""
+        holding, seen = self.counts.get((NAMED, name), (0, 0))
+        prior = 0.01 if _suggests(name, FURNITURE_WORDS) else 0.5
+        return holding + PRIOR_TOKENS * prior < FURNITURE_CHANCE * (seen + PRIOR_TOKENS)
 
     def extract(self, html: str) -> str:
-        tokens, _ = tokenize(html)
+        tokens = tokenize(html, self.is_furniture).tokens
         places = _places(tokens)
         scores = [self.weight(place, token.kind) * _size(token) for token, place in zip(tokens, places)]
         region = _whole_blocks(tokens, best_region(scores))
-        return _text(tokens[_with_headline(tokens, region) if ANYWHERE in places[:1] else region])
+        widened = _with_headline(tokens, region)
+        return _text(tokens[region if OUTSIDE in places[widened.start : region.start] else widened])
+
+    def _probability(self, place: str, kind: str) -> float:
+        """A tag that has seldom been seen inside or outside of an article is taken to be like the others there."""
+        alike = [own for (other, _), own in self.counts.items() if other == place != ANYWHERE]
+        inside, seen = map(sum, zip((PRIOR_TOKENS * _prior(kind), PRIOR_TOKENS), *alike))
+        expected = inside / seen
+        inside, seen = self.counts.get((place, kind), (0, 0))
+        assumed = max(PRIOR_TOKENS, seen * PRIOR_SHARE / (1 - PRIOR_SHARE))
+        return (inside + assumed * expected) / (seen + assumed)
 
 
 def train_content_model(pages: DataFrame, html: str = "html", main_text: str | None = None) -> ContentModel:
-    """Count, over all labelled pages, how often each kind of token lies in the main text.
+    """Count, over all labelled pages, how often each kind of token lies in the main text, and each name holds some.
 
     The column `main_text` labels a page with its expected text. Without that column, a page is labelled by what it
     marks as its article or content, and teaches how to read pages that mark nothing. Pages without a label are skipped;
-    if all are, the prior weights hold. Kinds of token are a fixed set, so only a few hundred counts are collected.
+    if all are, the prior weights hold. A few hundred kinds and at most `1 / MIN_NAME_SHARE` names are collected.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -140,8 +177,11 @@ def train_content_model(pages: DataFrame, html: str = "html", main_text: str | N
     labelled = pages.select(F.make_valid_utf8(html).alias("html"), expected.alias("expected"))
     schema = "place string, kind string, is_main boolean, n long"
     partial = map_batches(labelled.dropna() if main_text else labelled, schema, count)
-    totals = partial.groupBy("place", "kind").agg(F.sum(F.col("n") * F.col("is_main").cast("int")), F.sum("n"))
-    return ContentModel({(place, kind): (inside, seen) for place, kind, inside, seen in totals.collect()})
+    totals = partial.groupBy("place", "kind").agg(F.expr("sum(n * int(is_main)) AS inside"), F.expr("sum(n) AS seen"))
+    with scratch_scope(pages.sparkSession):
+        totals, names_seen = materialize_measured(totals, "content_counts", f"sum(IF(place = '{NAMED}', seen, 0))")
+        rows = totals.where(f"place != '{NAMED}' OR seen >= {math.ceil(MIN_NAME_SHARE * (names_seen or 0))}").collect()
+    return ContentModel({(place, kind): (inside, seen) for place, kind, inside, seen in rows})
 
 
 def extract_main_text(pages: DataFrame, model: ContentModel, html: str = "html") -> DataFrame:
@@ -170,23 +210,19 @@ def best_region(scores: Sequence[float]) -> slice:
     return region
 
 
-def tokenize(html: str) -> tuple[list[Token], list[Token]]:
-    """The tags and runs of words of a page, in order; and apart from them, those within its furniture.
-
-    A form, or a box with a name like `sidebar-right`, is no furniture if it wraps the headline and most of the prose.
-    """
-    elements = _OpenElements()
-    tokens, hidden = _scan(html, elements)
-    if elements.around_headline and not any(token.kind == "h1" for token in tokens):
-        unwrapped = _scan(html, _OpenElements(wrappers=elements.around_headline))
-        if _plain_words(unwrapped[0]) > 2 * _plain_words(tokens):
+def tokenize(html: str, is_furniture: Callable[[str], bool]) -> Page:
+    """A form, or a box with a name like `sidebar-right`, is no furniture if it wraps the headline and most prose."""
+    elements = _OpenElements(is_furniture)
+    page = _scan(html, elements)
+    if elements.around_headline and not any(token.kind == "h1" for token in page.tokens):
+        unwrapped = _scan(html, _OpenElements(is_furniture, wrappers=elements.around_headline))
+        if _plain_words(unwrapped.tokens) > 2 * _plain_words(page.tokens):
             return unwrapped
-    return tokens, hidden
+    return page
 
 
-def _scan(html: str, elements: _OpenElements) -> tuple[list[Token], list[Token]]:
-    tokens: list[Token] = []
-    hidden: list[Token] = []
+def _scan(html: str, elements: _OpenElements) -> Page:
+    tokens, hidden, _ = elements.page
 
     def add_text(text: str) -> None:
         context, text = elements.context, unescape(text)
@@ -214,7 +250,8 @@ def _scan(html: str, elements: _OpenElements) -> tuple[list[Token], list[Token]]
             tokens.append(token._replace(kind=FURNITURE))
     if position < len(html):
         add_text(html[position:])
-    return tokens, hidden
+    elements.close_all()
+    return elements.page
 
 
 class _Context(NamedTuple):
@@ -229,6 +266,9 @@ class _Context(NamedTuple):
     in_main: bool = False
     # Whether a header here belongs to the text, rather than to the site.
     owns_header: bool = False
+    # Its classes, id and role, and the number of tokens before it.
+    names: frozenset[str] = frozenset()
+    start: int = 0
 
 
 class _OpenElements:
@@ -238,7 +278,9 @@ class _OpenElements:
     around the first `h1` that only a form or a name hides.
     """
 
-    def __init__(self, wrappers: Collection[int] = ()):
+    def __init__(self, is_furniture: Callable[[str], bool], wrappers: Collection[int] = ()):
+        self._is_furniture = is_furniture
+        self.page = Page([], [], [])
         self.context = _Context()
         self._stack = [self.context]
         self._counts: Counter[str] = Counter()
@@ -254,59 +296,78 @@ class _OpenElements:
         elif name not in INLINE_TAGS:
             self.close("p")
         self._opened += 1
-        _, _, hidden_by, article, in_main, owns_header = self.context
-        words = frozenset()
+        _, _, hidden_by, article, in_main, owns_header, _, _ = self.context
+        names = frozenset()
         if attributes and name not in ("html", "body", "main") and _MAY_MARK.search(attributes):
-            words = _marking_words(attributes, self._naming_attributes(name))
+            names = _names(name, attributes)
+
+        def is_called(words: frozenset[str]) -> bool:
+            return bool(names) and any(_suggests(own, words) for own in names)
+
         if name == "main" or (name, hidden_by) == ("article", "form"):
             # What is wrapped around the whole page is no furniture after all.
             hidden_by = ""
         if name == "h1" and hidden_by in ("form", BY_NAME) and not self.around_headline:
             self.around_headline = {context.number for context in self._stack}
-        is_story = name in ("article", "main") or not words.isdisjoint(ARTICLE_WORDS)
-        is_header = (name == "header" or words & HEADER_WORDS) and not (owns_header or is_story)
+        is_story = name in ("article", "main") or is_called(ARTICLE_WORDS)
+        is_header = (name == "header" or is_called(HEADER_WORDS)) and not (owns_header or is_story)
         if self._opened not in self._wrappers:
-            if name in FURNITURE_TAGS or is_header or NOT_SHOWN in words:
+            if name in FURNITURE_TAGS or is_header or NOT_SHOWN in names:
                 hidden_by = name if name != "form" else hidden_by or name
-            elif words & FURNITURE_WORDS and hidden_by in ("", "form"):
+            elif hidden_by in ("", "form") and any(map(self._is_furniture, names)):
                 hidden_by = BY_NAME
-        in_main = in_main or name == "main" or (name in CONTAINER_TAGS and not words.isdisjoint(CONTENT_WORDS))
+        in_main = in_main or name == "main" or (name in CONTAINER_TAGS and is_called(CONTENT_WORDS))
         article = self._opened if name == "article" else article
-        self.context = _Context(name, self._opened, hidden_by, article, in_main, owns_header or is_story)
+        start = len(self.page.tokens)
+        self.context = _Context(name, self._opened, hidden_by, article, in_main, owns_header or is_story, names, start)
         self._stack.append(self.context)
         self._counts[name] += 1
 
     def close(self, name: str) -> None:
-        closed = None if self.has(name) else name
-        while closed != name:
-            closed = self._stack.pop().name
-            self._counts[closed] -= 1
+        while self.has(name) and self._close_innermost() != name:
+            continue
+
+    def close_all(self) -> None:
+        while len(self._stack) > 1:
+            self._close_innermost()
+
+    def _close_innermost(self) -> str:
+        closed = self._stack.pop()
         self.context = self._stack[-1]
+        self._counts[closed.name] -= 1
+        if closed.names:
+            self.page.boxes.append((closed.names, closed.start, len(self.page.tokens)))
+        return closed.name
 
-    def _naming_attributes(self, name: str) -> tuple[str, ...]:
-        """Those that say what an element is. A class in a listing names syntax, and a heading's id repeats its text."""
-        if name in INLINE_TAGS and (self.has("pre") or self.has("code")):
-            return ()
-        return ("class", "role") if name in HEADING_TAGS else ("class", "id", "role")
 
+def _names(element: str, attributes: str) -> frozenset[str]:
+    """What an element is called, and `NOT_SHOWN` if it is hidden.
 
-def _marking_words(attributes: str, naming: Sequence[str]) -> frozenset[str]:
-    """The words of an element's `naming` attributes; and `NOT_SHOWN` if it is hidden."""
-    words: frozenset[str] = frozenset()
+    The class of a span within a sentence only styles it, and a heading's id repeats its text.
+    """
+    naming = () if element in INLINE_TAGS else ("class", "role") if element in HEADING_TAGS else ("class", "id", "role")
+    names: frozenset[str] = frozenset()
     for key, value in _ATTRIBUTE.findall(attributes):
         key = key.lower()
         if key in naming:
-            words |= _name_words(value)
+            names |= _in_plain_words(value)
         elif key == "hidden" or (key == "style" and "display:none" in value.replace(" ", "").lower()):
-            words |= {NOT_SHOWN}
-    return words
+            names |= {NOT_SHOWN}
+    return names
+
+
+@lru_cache(maxsize=4096)
+def _in_plain_words(names: str) -> frozenset[str]:
+    """Each of some names in kebab, snake or camel case, as its lower-case words between blanks."""
+    spelled = (re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", name) for name in names.strip("\"'").split())
+    return frozenset(" ".join(words).lower() for words in spelled if words)
 
 
 @lru_cache(maxsize=4096)
-def _name_words(names: str) -> frozenset[str]:
-    """The words of names in kebab, snake or camel case."""
-    naming = " ".join(name for name in names.strip("\"'").split() if not _DESCRIPTION.search(name))
-    return frozenset(word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", naming))
+def _suggests(name: str, words: frozenset[str]) -> bool:
+    """Whether a name has one of the words, and besides only such as boxes of any kind have."""
+    own = set(name.split())
+    return not own.isdisjoint(words) and own <= words | BOX_WORDS | HEADER_WORDS
 
 
 def _size(token: Token) -> int:
@@ -328,13 +389,10 @@ def _places(tokens: Sequence[Token]) -> list[str]:
     return [ANYWHERE] * len(tokens)
 
 
-def _prior(place: str, kind: str) -> float:
+def _prior(kind: str) -> float:
     """The chance that a token lies in the main text, as believed before any page is seen."""
-    if place != ANYWHERE:
-        return 0.999 if place == INSIDE else 0.001
-    if kind in ("a", LINK_WORD, FURNITURE):
-        return 0.3
-    return 0.9 if kind == WORD or kind in INLINE_TAGS or kind in PROSE_TAGS else 0.05
+    flows = kind == WORD or kind in INLINE_TAGS or kind in PROSE_TAGS
+    return {"a": 0.6, LINK_WORD: 0.3, FURNITURE: 0.4}.get(kind, 0.9 if flows else 0.15)
 
 
 def _whole_blocks(tokens: Sequence[Token], region: slice) -> slice:
@@ -371,19 +429,23 @@ def _text(tokens: Sequence[Token]) -> str:
 
 
 def _count_labelled(html: str, expected: str | None, counts: Counter[tuple[str, str, bool]]) -> None:
-    """Count a page's tokens in their own places, and also as if it marked neither its article nor its furniture."""
-    tokens, hidden = tokenize(html)
+    """Count a page's names, its tags in their places, and all its tokens as if it marked no article or furniture."""
+    tokens, hidden, boxes = tokenize(html, ContentModel().is_furniture if expected is None else lambda name: False)
     places = _places(tokens)
     if expected is None:
-        marked = [at for at, token in enumerate(tokens) if token.words and places[at] == INSIDE]
-        region = range(marked[0], marked[-1] + 1) if marked else range(0)
+        is_main = [place == INSIDE for place in places]
     else:
         expected = " ".join(expected.split())
         agreement = [token.words * (1 if _text([token]) in expected else -1) for token in tokens]
         region = range(len(tokens))[best_region(agreement)]
-    if region:
-        for at, token in enumerate(tokens):
-            for place in {places[at], ANYWHERE}:
-                counts[place, token.kind, at in region] += _size(token)
-        for token in hidden:
-            counts[ANYWHERE, token.kind, False] += _size(token)
+        is_main = [at in region and agreement[at] >= 0 for at in range(len(tokens))]
+    if not any(is_main):
+        return
+    for token, place, label in zip(tokens, places, is_main):
+        for own in {ANYWHERE} if token.kind in (WORD, LINK_WORD) else {ANYWHERE, place}:
+            counts[own, token.kind, label] += _size(token)
+    for token in hidden:
+        counts[ANYWHERE, token.kind, False] += _size(token)
+    main_words = list(accumulate((token.words * label for token, label in zip(tokens, is_main)), initial=0))
+    for names, start, stop in boxes:
+        counts.update((NAMED, name, main_words[stop] > main_words[start]) for name in names)

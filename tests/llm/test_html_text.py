@@ -77,8 +77,35 @@ def trained(spark):
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_only_the_article_is_left(layout, trained):
-    assert ContentModel().extract(LAYOUTS[layout]) == MAIN_TEXT
     assert trained.extract(LAYOUTS[layout]) == MAIN_TEXT
+    # Only labelled pages teach that the bounds of an article outweigh nameless prose beside it.
+    needs_training = layout in ("landmarks", "a box for each line", "nameless replies inside", "nameless replies after")
+    assert (ContentModel().extract(LAYOUTS[layout]) == MAIN_TEXT) != needs_training
+
+
+CELLS = "<table>" + "<tr><td>1</td><td>2</td><td></td></tr>" * 6 + "</table>"
+SECTIONS = "<section id=related-work><p>Few tried.</section><section id=social-impact><p>None.</section>"
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ('<article><p>It closed at <span class="share-price ad">42</span> today.</article>', "It closed at 42 today."),
+        (f"<article><h1>Paper</h1><p>{FIRST}</p>{SECTIONS}</article>", f"Paper {FIRST} Few tried. None."),
+        (f'<article class="post comments-open"><h2>Notes</h2><p>{FIRST}</article>', f"Notes {FIRST}"),
+        (f"<div><p>{FIRST}</p>{CELLS}<p>The end.</p></div><div>{LINKS}</div>", f"{FIRST}{' 1 2' * 6} The end."),
+    ],
+    ids=["named span", "named sections", "named article", "table"],
+)
+def test_nothing_of_an_article_is_lost_to_its_names_or_tables(trained, page, text):
+    assert trained.extract(f"<nav>{LINKS}</nav>{page}<footer>{ASIDE}</footer>") == text
+
+
+def test_labelled_pages_teach_which_names_mark_furniture(spark):
+    page = f"<div class=werbung><p>{ASIDE} {SECOND}</div><div class=notice><p>{FIRST}</div>"
+    labelled = spark.createDataFrame([(page, FIRST)] * 100, "html string, label string")
+    assert ContentModel().extract(page) == f"{ASIDE} {SECOND}"
+    assert train_content_model(labelled, main_text="label").extract(page) == FIRST
 
 
 def test_heading_anchors_and_highlighted_code_are_no_furniture(trained):

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from shelfwork.llm import queries, queries_sql
+from shelfwork.llm.html_text import ContentModel, train_content_model
 from tests.llm.by_hand import links_and_classes, similar_texts, similar_vectors, water_filling, whitening
 
 
@@ -57,10 +58,22 @@ def test_token_counts_and_files(run, texts, library_ids):
     ]
 
 
-def test_page_texts(run, sql):
-    def article(page):
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>.*</article>", page)[0])).split())
+def article(page):
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>.*</article>", page)[0])).split())
+
+
+def test_learned_weights_find_the_article_of_held_out_pages_that_mark_nothing(spark, data_dir, sql):
+    model = train_content_model(queries.read_table(spark, data_dir, "pages").where("page_id % 2 = 0"))
+    pages = [page for _, page in sql("SELECT page_id, html FROM pages WHERE page_id % 2 = 1")]
+    unmarked = [re.sub(r"<(/?)(?:article|aside|div|footer|header|main|nav)\b[^>]*>", r"<\1div>", own) for own in pages]
+
+    def share_exact(weights):
+        return np.mean([weights.extract(bare) == article(page) for bare, page in zip(unmarked, pages)])
 
+    assert share_exact(ContentModel()) < 0.7 and share_exact(model) > 0.95
+
+
+def test_page_texts(run, sql):
     pages = sql("SELECT page_id, url, html FROM pages")
     assert run(queries.page_texts) == [(number, url, article(page), len(article(page))) for number, url, page in pages]
 
