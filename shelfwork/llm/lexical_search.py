@@ -226,7 +226,7 @@ def _ranked(texts: DataFrame, block: DataFrame, limit: int, scoring: Bm25, tilin
 
 
 def _item_terms(items: pa.Table) -> tuple[pa.Array, pa.Array, np.ndarray]:
-    """The different items and terms of a block, and sorted entries that pack the numbers of an item and a term of it."""
+    """The different items and terms of a block, and sorted entries that pack an item's number with a term's."""
     names = items["item"].combine_chunks().dictionary_encode(null_encoding="encode")
     terms, offsets = terms_of(Strings.of(items["text"].combine_chunks()))
     vocabulary, numbers = terms.distinct()

@@ -84,7 +84,7 @@ def test_very_long_words_take_about_linear_time(both):
         assert ids == library.encode_ordinary(word)
 
 
-def test_odd_rows_and_clashing_columns_make_a_round_trip_without_a_shuffle(spark, odd_texts, ranks_path, rank_library):
+def test_odd_rows_and_clashing_columns_make_a_round_trip_unshuffled(spark, odd_texts, ranks_path, rank_library):
     docs = numbered(spark, odd_texts).withColumns({"ids": F.lit(1), "decoded": F.lit(2), "n_tokens": F.lit("x")})
     decoded = decode_ids(encode_texts(docs, ranks_path), ranks_path)
     rows, library = decoded.collect(), rank_library(ranks_path)
