@@ -27,7 +27,8 @@ MIN_LANGUAGE_SCORE = 0.4
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are mainly in no one of the languages that the labels teach.
 
-    A null `lang` only keeps a document out of training. Without any label, all texts with a letter stay.
+    A null `lang` only keeps a document out of training. Without any label, all texts with a letter stay. A very long
+    text is judged by all its windows, repeated rows stay or go together, and a tie of languages changes no score.
     """
     docs = _documents(spark, docs)
     model = train_language_model(docs)
@@ -37,25 +38,38 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, short, repetitive, or unlike the prose of their language; without a label, of any."""
+    """Drop texts that are null, short, repetitive, or unlike the prose of their language; without a label, of any.
+
+    A very long text is measured whole, and repeated rows stay or go together. A text exactly at a limit stays.
+    """
     docs = _documents(spark, docs)
     return judge_quality(docs, reference_table(docs)).where("kept").select(*DOCUMENT_COLUMNS)
 
 
 def keep_first_of_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest `doc_id` of each class of copies and near copies, once. Texts without words all stay."""
+    """Keep the lowest `doc_id` of each class of copies and near copies, once. Texts without words all stay.
+
+    Very long texts are compared by all their shingles. Repeated rows of one id give one row; rows without an id stay.
+    """
     docs = _documents(spark, docs)
     return drop_near_duplicates(docs, jaccard_join(docs))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the mix takes it, from never to three times. Texts without words go."""
+    """Give each document as often as the mix takes it, from never to three times. Texts without words go.
+
+    A null source is one like any other. A very long text is taken whole or not at all, with the chance of a short one.
+    Repeated rows are separate documents, and a seeded hash of `doc_id` breaks ties.
+    """
     sized = _documents(spark, docs).withColumn("size", word_count("text"))
     return repeat_rows(mix_sources(sized, SOURCE_WEIGHTS)).select(*DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's SentencePiece `ids`, with digests of them and of their decoded text. A null text has no ids."""
+    """Each row's SentencePiece `ids`, with digests of them and of their decoded text. A null text has no ids.
+
+    A very long text is encoded whole, repeated rows are each encoded, and of equally good merges the leftmost wins.
+    """
     encoded = round_trip(_documents(spark, docs), tokenizer_file(PIECE_MODEL))
     return encoded.select("doc_id", *piece_digests(), "lang", "source", "ids")
 
