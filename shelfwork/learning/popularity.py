@@ -20,6 +20,9 @@ from shelfwork.sources.scratch import materialize
 FOLDS = 31
 RIDGE = 1.0
 
+# The years over which downloads are taken to follow a straight line.
+TREND_YEARS = (1800, 2100)
+
 # The first is the intercept.
 FEATURES = (
     "1",
@@ -28,7 +31,7 @@ FEATURES = (
     "log1p(reported_downloads)",
     "log1p(mean_daily)",
     "int(year IS NULL)",
-    "(least(greatest(coalesce(year, 2000), 1800), 2100) - 2000) / 100",
+    "(least(greatest(coalesce(year, 2000), {first_year:d}), {last_year:d}) - 2000) / 100",
     "int(creator IS NULL)",
     "log1p(length(title))",
     "log1p(length(subject))",
@@ -38,7 +41,7 @@ FEATURES = (
 )
 
 
-def document_features(db: Tables) -> DataFrame:
+def document_features(db: Tables, trend_years: tuple[int, int] = TREND_YEARS) -> DataFrame:
     """Each document's `fold`, `features`, and `target`, which is null where downloads are not known."""
     reports = (
         db["archive_stats"]
@@ -52,6 +55,7 @@ def document_features(db: Tables) -> DataFrame:
         )
     )
     values = ", ".join(f"coalesce(double({feature}), 0)" for feature in FEATURES)
+    values = values.format(first_year=trend_years[0], last_year=trend_years[1])
     documents = db["archive_document"].withColumn("language", F.expr(f"coalesce({fold_case('language')}, '')"))
     documents = documents.join(materialize(reports, "report-totals"), "doc_id", "left")
     languages = documents.groupBy("language").agg(
@@ -84,9 +88,12 @@ def fit_folds(examples: DataFrame) -> np.ndarray:
     return np.array([np.linalg.solve(summed[:, :-1] + penalty, summed[:, -1]) for summed in others])
 
 
-def estimate_downloads(db: Tables) -> DataFrame:
-    """Each document's estimate `log_downloads`, and whether its true count `is_missing`."""
-    examples = materialize(document_features(db), "features")
+def estimate_downloads(db: Tables, trend_years: tuple[int, int] = TREND_YEARS) -> DataFrame:
+    """Each document's estimate `log_downloads`, and whether its true count `is_missing`.
+
+    A year outside `trend_years` counts as the nearer of the two, so that a mistyped one cannot tilt the line.
+    """
+    examples = materialize(document_features(db, trend_years), "features")
     models = (", ".join(f"{weight!r}D" for weight in weights) for weights in fit_folds(examples).tolist())
     own_model = f"array({', '.join(f'array({model})' for model in models)})[fold] AS weights"
     estimate = " + ".join(f"weights[{place}] * features[{place}]" for place in range(len(FEATURES)))
