@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+from functools import partial
+from itertools import pairwise
+from statistics import median_low
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwork.operators.partitioning import spread
-from shelfwork.plans import search
-from shelfwork.plans.search import INDEXED_FIELDS, TextIndex, by_document, by_term
+from shelfwork.concurrency import in_parallel
+from shelfwork.operators.partitioning import estimated_bytes, spread
+from shelfwork.plans import ranking, search
+from shelfwork.plans.search import INDEXED_FIELDS, MAX_BLOCKS, IndexLayout, TextIndex
+from shelfwork.sources.arrangement import Arrangement
 from shelfwork.sources.scratch import materialize, materialize_measured, scratch_scope
 from shelfwork.sources.store import Snapshot, open_store
 
-MAX_DEFAULT_BUCKETS = 1_024
+# By default a directory holds about this much of the postings, and there are at most this many.
+BUCKET_BYTES, MAX_DEFAULT_BUCKETS = 256 << 20, 16_384
+MIN_BLOCK_DOCUMENTS = 128
+# How densely ids lie is taken from the middle one of this many equal shares of them, so that wide gaps do not count.
+ID_SHARES = 16
+# Each table that searches look into, with the columns that it is sorted by. The first also chooses its directory.
+ORDERS = {"postings": ("term", "block", "doc_id"), "bounds": ("term", "block"), "documents": ("doc_id",)}
+PAGE_ROWS = {"postings": 256, "bounds": 512, "documents": 128}
 
 
 def open_text_index(spark: SparkSession, folder: str) -> TextIndex:
@@ -21,7 +35,7 @@ def open_text_index(spark: SparkSession, folder: str) -> TextIndex:
 def build_text_index(
     documents: DataFrame, folder: str, buckets: int | None = None, source: str | None = None
 ) -> TextIndex:
-    """Index titles and subjects afresh. Each table goes to `buckets` directories; by default one per core.
+    """Index titles and subjects afresh. Each table goes to `buckets` directories; by default as its size asks.
 
     If `source` is given and the index in `folder` was built for the same text, that index is kept.
     """
@@ -29,14 +43,16 @@ def build_text_index(
     store = open_store(spark, folder)
     if source is not None and store.state.get("source") == source:
         return _as_index(store)
-    buckets = buckets or min(spark.sparkContext.defaultParallelism, MAX_DEFAULT_BUCKETS)
     with scratch_scope(spark):
-        postings = materialize(_postings(spread(documents, "doc_id"), sign=1), "postings")
-        entries = _entries(documents, postings, buckets, revision=0)
+        tokenized = partial(materialize, _postings(spread(documents, "doc_id"), sign=1), "postings")
+        postings, block_width = in_parallel(spark, tokenized, partial(_block_width, documents))
+        buckets = buckets or min(1 + estimated_bytes(postings) // BUCKET_BYTES, MAX_DEFAULT_BUCKETS)
+        layout = IndexLayout(buckets, block_width)
+        entries = _entries(documents, layout.with_block(postings), revision=0)
         staged = store.emptied().stage(
-            replace=entries | {"field_statistics": search.field_statistics(postings)},
-            state={"buckets": buckets, "source": source, "revision": 0},
-            partition_by=dict.fromkeys(entries, "bucket"),
+            replace=_arranged(layout, entries) | {"field_statistics": search.field_statistics(postings)},
+            state={"layout": asdict(layout), "source": source, "revision": 0},
+            arranged={name: Arrangement("bucket", page_rows) for name, page_rows in PAGE_ROWS.items()},
         )
         return _as_index(staged.publish())
 
@@ -62,28 +78,45 @@ def refresh_text_index(documents: DataFrame, folder: str) -> TextIndex:
 
         replaced["field_statistics"] = search.field_statistics(postings, store["field_statistics"])
         state = {"source": None, "revision": store.state["revision"] + 1}
-        entries = _entries(new_texts, search.net_postings(postings), index.buckets, state["revision"])
-        folds = {
-            "postings": lambda rows: by_term(search.net_postings(rows), index.buckets),
-            "terms": lambda rows: by_term(search.net_terms(rows), index.buckets),
-            "documents": lambda rows: by_document(search.latest_texts(rows), index.buckets),
-        }
-        return _as_index(store.stage(replaced, entries, state).compacted(folds).publish())
+        entries = _entries(new_texts, index.layout.with_block(postings), state["revision"])
+        entries["postings"] = search.net_postings(entries["postings"])
+        folds = {name: partial(_merged, index.layout, name) for name in ORDERS}
+        return _as_index(store.stage(replaced, _arranged(index.layout, entries), state).compacted(folds).publish())
 
 
 def _postings(documents: DataFrame, sign: int) -> DataFrame:
     return search.term_frequencies(documents).withColumn("sign", F.lit(sign))
 
 
-def _entries(documents: DataFrame, postings: DataFrame, buckets: int, revision: int) -> dict[str, DataFrame]:
+def _block_width(documents: DataFrame) -> int:
+    """The range of ids that fills half of all blocks, which leaves the others to the documents that will come."""
+    shares = ", ".join(f"{number / ID_SHARES}D" for number in range(ID_SHARES + 1))
+    count, cuts = documents.selectExpr("count(*)", f"percentile_approx(doc_id, array({shares}), 1000)").first()
+    if not cuts:
+        return 1
+    usual_range = ID_SHARES * median_low(high - low for low, high in pairwise(cuts))
+    per_block = max(MIN_BLOCK_DOCUMENTS, 2 * count // MAX_BLOCKS)
+    return min(max(usual_range * per_block // count, 1), 1 << 62)
+
+
+def _entries(documents: DataFrame, postings: DataFrame, revision: int) -> dict[str, DataFrame]:
     return {
-        "postings": by_term(postings, buckets),
-        "terms": by_term(search.net_terms(postings, "sign"), buckets),
-        "documents": by_document(documents.selectExpr("doc_id", *INDEXED_FIELDS, f"{revision} AS revision"), buckets),
+        "postings": postings,
+        "bounds": ranking.score_bounds(postings),
+        "documents": documents.selectExpr("doc_id", *INDEXED_FIELDS, f"{revision} AS revision"),
     }
 
 
+def _arranged(layout: IndexLayout, entries: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {name: layout.arranged(rows, *ORDERS[name]) for name, rows in entries.items()}
+
+
+def _merged(layout: IndexLayout, name: str, rows: DataFrame) -> DataFrame:
+    merge = {"postings": search.net_postings, "bounds": ranking.merged_bounds, "documents": search.latest_texts}[name]
+    return layout.arranged(merge(rows), *ORDERS[name])
+
+
 def _as_index(store: Snapshot) -> TextIndex:
-    if "revision" not in store.state:
+    if "layout" not in store.state:
         raise FileNotFoundError(f"{store.folder} holds no text index")
-    return TextIndex(store, store.state["buckets"], is_refreshed=store.state["revision"] > 0)
+    return TextIndex(store, IndexLayout(**store.state["layout"]), is_refreshed=store.state["revision"] > 0)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.operators.counting import content_digest, stack
 from shelfwork.operators.partitioning import estimated_bytes
+from shelfwork.sources.arrangement import Arrangement
 from shelfwork.sources.store import Snapshot, open_store
 
 BUCKET = "lookup_bucket"
@@ -69,7 +70,8 @@ def ensure_layout(rows: DataFrame, column: str, folder: str, buckets: int | None
         # Rebalancing, unlike repartitioning, spreads the bucket of a very common value over several tasks.
         bucketed = rows.withColumn(BUCKET, _bucket(F.col(column), buckets)).hint("rebalance", BUCKET)
         arranged = bucketed.sortWithinPartitions(BUCKET, column)
-        store = store.emptied().stage({"rows": arranged}, state=state, partition_by={"rows": BUCKET}).publish()
+        staged = store.emptied().stage({"rows": arranged}, state=state, arranged={"rows": Arrangement(BUCKET)})
+        store = staged.publish()
     return Layout(store)
 
 

@@ -35,7 +35,7 @@ def publish_graph_reports(spark: SparkSession, graph_folder: str, folder: str) -
         return look_up(books, "first_publish_year", 1999, f"{folder}/_year_layout").select("title")
 
     def by_relevance() -> DataFrame:
-        source = stored.paths("ArchiveDocument")[-1]
+        source = " ".join(stored.tables["ArchiveDocument"]["parts"])
         return index.build_text_index(documents, f"{folder}/_text_index", source=source).search("history")
 
     year_lookup, ranked = in_parallel(spark, by_year, by_relevance)

@@ -19,19 +19,13 @@ def rows_to_insert(
     return number_rows(fresh, order, id_column, after=highest(stored, id_column))
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """Merge two tables that each hold a key at most once. Incoming values overwrite, also with null.
+def upsert_actions(stored: DataFrame, incoming: DataFrame, *keys: str) -> DataFrame:
+    """The incoming rows with what upserting them does, as `action`: 'created', 'updated' or 'unchanged'.
 
-    `action` is 'created', 'updated', 'unchanged', or 'kept' for a stored row that nothing came for.
+    Both tables hold a key at most once. Incoming values overwrite, also with null. A few incoming rows only filter the
+    scan of `stored`, and many meet it bucket by bucket if both are partitioned alike.
     """
-    values = [column for column in stored.columns if column != key]
-    packed = f"struct({', '.join(values)})"
-    both = stored.selectExpr(key, f"{packed} AS _old").join(
-        incoming.selectExpr(key, f"{packed} AS _new"), key, "full"
-    )
-    return both.selectExpr(
-        key,
-        *(f"IF(_new IS NULL, _old.{column}, _new.{column}) AS {column}" for column in values),
-        "CASE WHEN _old IS NULL THEN 'created' WHEN _new IS NULL THEN 'kept'"
-        " WHEN _old <=> _new THEN 'unchanged' ELSE 'updated' END AS action",
-    )
+    values = f"struct({', '.join(['true', *(column for column in incoming.columns if column not in keys)])})"
+    known = narrowed(stored, incoming, *keys).selectExpr(*keys, f"{values} AS _stored")
+    action = f"CASE WHEN _stored IS NULL THEN 'created' WHEN _stored <=> {values} THEN 'unchanged' ELSE 'updated' END"
+    return incoming.join(known, list(keys), "left").selectExpr(*incoming.columns, f"{action} AS action")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfwork.operators.counting import stack
 from shelfwork.operators.joins import lookup
-from shelfwork.operators.upsert import upsert
-from shelfwork.schema import EDGES, ELEMENTS, FEEDS, NODE_IDS, NODES, EdgeKind, NodeKind, Tables
+from shelfwork.operators.keys import Keys
+from shelfwork.schema import EDGES, ELEMENTS, FEEDS, KINDS, NODE_IDS, NODES, EdgeKind, NodeKind, Tables
 from shelfwork.sources.tables import LazyTables
 
 
@@ -74,10 +74,11 @@ def node_rows(db: Tables, node: NodeKind, *extra_columns: str) -> DataFrame:
 
 def source_pairs(db: Tables, edge: EdgeKind) -> DataFrame:
     """The distinct pairs of ids in the edge type's source table, whether or not their nodes exist."""
-    return _pair_rows(db, edge).distinct()
+    return pair_rows(db, edge).distinct()
 
 
-def _pair_rows(db: Tables, edge: EdgeKind) -> DataFrame:
+def pair_rows(db: Tables, edge: EdgeKind) -> DataFrame:
+    """`source_pairs` with their repeats."""
     pairs = db[edge.source.name].selectExpr(f"{edge.src.id_column} AS src", f"{edge.dst.id_column} AS dst")
     return pairs.where("src IS NOT NULL AND dst IS NOT NULL")
 
@@ -93,7 +94,7 @@ def graph_of(db: Tables) -> Tables:
         if name in NODES:
             return node_rows(db, NODES[name])
         pairs = source_pairs(db, EDGES[name])
-        for end, node in _referring_ends(EDGES[name]):
+        for end, node in EDGES[name].referring_ends.items():
             pairs = lookup(pairs, _ids(graph, node, end), end, how="semi")
         return pairs.selectExpr("src", "dst")
 
@@ -101,17 +102,6 @@ def graph_of(db: Tables) -> Tables:
     return graph
 
 
-def _referring_ends(edge: EdgeKind) -> list[tuple[str, NodeKind]]:
-    """The ends that may lack a node. One that comes from the same row as the edge is sure to have it."""
-    return [(end, node) for end, node in (("src", edge.src), ("dst", edge.dst)) if node.source is not edge.source]
-
-
-def merge_nodes(db: Tables, graph: Tables, node: NodeKind) -> DataFrame:
-    """The label's stored nodes after an upsert of its source table, each with the `action` taken."""
-    merged = upsert(graph[node.name], node_rows(db, node), node.id_column)
-    return merged.replace("kept", "graph_only", "action")
-
-
 def with_source_ids(db: Tables, graph: Tables, labels: Collection[str]) -> Tables:
     """The graph, in which each of `labels` has only its id column, and there also the ids of its source table."""
 
@@ -119,29 +109,24 @@ def with_source_ids(db: Tables, graph: Tables, labels: Collection[str]) -> Table
         if name not in labels:
             return graph[name]
         node = NODES[name]
-        return graph[name].select(node.id_column).union(db[node.source.name].select(node.id_column)).distinct()
+        return graph[name].select(node.id_column).union(db[node.source.name].select(node.id_column))
 
     return LazyTables(ELEMENTS, element)
 
 
-def merge_edges(db: Tables, graph: Tables, edge: EdgeKind) -> DataFrame:
-    """The type's stored edges and each source pair whose two nodes exist, once, with the `action` taken.
-
-    The nodes of `graph` must already be merged with those of `db`.
-    """
-    pairs = _all_pairs(db, graph, edge)
-    for end, node in _referring_ends(edge):
-        pairs = lookup(pairs, _ids(graph, node, end).selectExpr(end, "true AS found"), end, how="left")
-        pairs = pairs.where("stored OR found").drop("found")
-    action = "CASE WHEN NOT stored THEN 'created' WHEN offered THEN 'unchanged' ELSE 'graph_only' END"
-    return pairs.selectExpr("src", "dst", f"{action} AS action")
+def with_both_ends(pairs: DataFrame, nodes: Tables, edge: EdgeKind) -> DataFrame:
+    """Those of the type's source `pairs` whose nodes exist. Of the tables of `nodes`, only the wanted ids move."""
+    wanted = pairs
+    for end, node in edge.referring_ends.items():
+        pairs = lookup(pairs, Keys.of(wanted, end).found_in(_ids(nodes, node, end)), end, how="semi")
+    return pairs.select(*edge.key)
 
 
 def _all_pairs(db: Tables, graph: Tables, edge: EdgeKind) -> DataFrame:
     """Each distinct pair, with whether it is `stored` in the graph and whether the source table `offered` it."""
     sides = [
         graph[edge.name].selectExpr("src", "dst", "true AS stored"),
-        _pair_rows(db, edge).selectExpr("src", "dst", "false AS stored"),
+        pair_rows(db, edge).selectExpr("src", "dst", "false AS stored"),
     ]
     flags = (F.expr("bool_or(stored) AS stored"), F.expr("bool_or(NOT stored) AS offered"))
     return stack(sides).groupBy("src", "dst").agg(*flags)
@@ -160,6 +145,12 @@ def stale_edges(db: Tables, graph: Tables, edge: EdgeKind) -> DataFrame:
     return edges.where("(offered AND has_src AND has_dst) IS NOT TRUE").select("src", "dst")
 
 
+def listed(name: str, rows: DataFrame, *columns: str) -> DataFrame:
+    """Nodes or edges as `element`, `src` and `dst`, and then `columns`. A node has its id in `src` and no `dst`."""
+    src, dst, *_ = *KINDS[name].key, "bigint(NULL)"
+    return rows.selectExpr(f"'{name}' AS element", f"{src} AS src", f"{dst} AS dst", *columns)
+
+
 def exported_nodes(graph: Tables) -> DataFrame:
     """All nodes in the one table `graph_node`. Columns of other labels are null."""
     nodes = stack(graph[label].selectExpr(f"'{label}' AS label", "*") for label in NODES)
@@ -194,6 +185,14 @@ def split_export(export: Tables) -> Tables:
     return LazyTables(ELEMENTS, element)
 
 
+def malformed_rows(export: Tables) -> DataFrame:
+    """The distinct rows of `graph_node` and `graph_edge` that `split_export` passes over, with the columns of both."""
+    is_node = " OR ".join(f"label = '{name}' AND {_fills_exactly(node)}" for name, node in NODES.items())
+    is_edge = " OR ".join(f"edge_type = '{name}' AND {_fills_exactly(own.src, own.dst)}" for name, own in EDGES.items())
+    tests = {"graph_node": is_node, "graph_edge": is_edge}
+    return stack(export[name].where(f"({test}) IS NOT TRUE").distinct() for name, test in tests.items())
+
+
 def _fills_exactly(*nodes: NodeKind) -> str:
     own = {node.id_column for node in nodes}
     return " AND ".join(f"{column} IS {'NOT NULL' if column in own else 'NULL'}" for column in NODE_IDS)

@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import math
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.functions import text
 from shelfwork.operators.joins import fan_out, lookup, narrowed
+from shelfwork.operators.keys import MAX_LISTED_KEYS, any_of
 from shelfwork.operators.ordering import first_per_key, top_per_group, top_rows
+from shelfwork.plans import ranking
+from shelfwork.plans.ranking import INDEXED_FIELDS, Block, FieldStatistics, Place, QueryBounds
 from shelfwork.schema import Tables
 
-INDEXED_FIELDS = ("title", "subject")
-# The usual BM25 parameters: how fast repeats of a term saturate, and how much a field's length matters.
-K1 = 1.2
-B = 0.75
-# Up to this many search terms are fetched and pushed down to a scan as a filter.
+# Up to this many search terms or hits are fetched and pushed down to a scan as a filter.
 MAX_PUSHED_VALUES = 1_000
+# An index has at most this many blocks, so a term has at most this many bounds in each stored part.
+MAX_BLOCKS = 4_096
+# The bounds of up to this many terms are fetched. Those of more would add up to more than any score, and spare nothing.
+MAX_BOUNDED_TERMS = 16
+# Finding candidates reads some postings twice, so it is tried only if it can spare this share of all.
+MIN_SPARED_SHARE = 0.9
+POSTINGS_PER_TASK = 1_000_000
 
 
 def search_substring(
@@ -55,36 +63,45 @@ def term_frequencies(documents: DataFrame) -> DataFrame:
     )
 
 
-def by_term(rows: DataFrame, buckets: int) -> DataFrame:
-    """Rows laid out for lookup: by `bucket` of their term, and sorted.
+@dataclass(frozen=True)
+class IndexLayout:
+    """Where an index keeps a term or a document: in one of `buckets` directories, and sorted within it.
 
-    Rebalancing, unlike repartitioning, spreads the bucket of a very common term over several tasks.
+    `block_width` consecutive ids lie in the same block. Block numbers wrap around, so any id has one.
     """
-    bucketed = rows.withColumn("bucket", F.expr(_bucket("term", buckets)))
-    return bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "term", "field")
 
+    buckets: int
+    block_width: int
 
-def by_document(rows: DataFrame, buckets: int) -> DataFrame:
-    """Rows laid out for lookup by `doc_id`."""
-    bucketed = rows.withColumn("bucket", F.expr(_bucket("doc_id", buckets)))
-    return bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "doc_id")
+    def with_block(self, postings: DataFrame) -> DataFrame:
+        return postings.withColumn("block", F.expr(f"pmod(doc_id div {self.block_width:d}L, {MAX_BLOCKS})"))
 
+    def arranged(self, rows: DataFrame, key: str, *order: str) -> DataFrame:
+        """Rebalancing, unlike repartitioning, spreads the bucket of a very common term over several tasks."""
+        bucketed = rows.withColumn("bucket", F.expr(self._bucket(key)))
+        return bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", key, *order)
 
-def _bucket(value: str, buckets: int) -> str:
-    return f"int(pmod(xxhash64({value}), {buckets:d}))"
+    def has_term(self, terms: Collection[str]) -> str:
+        """SQL that picks the rows of some terms. Those consist of letters and numbers, so they need no escaping."""
+        quoted = [f"'{term}'" for term in sorted(terms)]
+        return f"{self._in_buckets(quoted)} AND term IN ({', '.join(quoted)})" if terms else "false"
+
+    def has_id(self, ids: Collection[int]) -> str:
+        return f"{self._in_buckets([f'{own:d}L' for own in ids])} AND {any_of('doc_id', ids)}" if ids else "false"
+
+    def _in_buckets(self, values: Sequence[str]) -> str:
+        return f"bucket IN ({', '.join(map(self._bucket, values))})"
+
+    def _bucket(self, value: str) -> str:
+        return f"int(pmod(xxhash64({value}), {self.buckets:d}))"
 
 
 def net_postings(postings: DataFrame) -> DataFrame:
     """Postings without those that cancel each other."""
-    totals = postings.groupBy("field", "term", "doc_id", "tf", "dl").agg(F.expr("int(sum(sign)) AS sign"))
+    totals = postings.groupBy("field", "term", "doc_id", "tf", "dl", "block").agg(F.expr("int(sum(sign)) AS sign"))
     return totals.where("sign != 0")
 
 
-def net_terms(changes: DataFrame, change: str = "df") -> DataFrame:
-    """Each field's terms with `df`, the sum of the changes to their number of documents."""
-    return changes.groupBy("field", "term").agg(F.expr(f"sum({change}) AS df")).where("df != 0")
-
-
 def latest_texts(documents: DataFrame) -> DataFrame:
     """The last `revision` of each document."""
     return first_per_key(documents.selectExpr("*", "-revision AS age"), ["doc_id"], ["age"]).drop("age")
@@ -107,42 +124,46 @@ def frequency_changes(postings: DataFrame) -> DataFrame:
 
 
 class TextIndex:
-    """BM25 search over stored `postings`, `terms`, `field_statistics` and `documents`.
+    """BM25 search over stored `postings`, `bounds`, `field_statistics` and `documents`.
 
     A document matches if either field holds any term of the query. Its score is summed over terms and
     fields and rounded to six decimals. Ties go to the lower `doc_id`.
 
-    A refresh only appends: the old postings of a changed document again with `sign` -1, its new ones, the changes
-    of each term's `df`, and its text as a later `revision`. So once an index `is_refreshed`, reading adds those up.
+    A refresh only appends: the old postings of a changed document again with `sign` -1, its new ones, their bounds,
+    and its text as a later `revision`. So once an index `is_refreshed`, reading adds those up.
     """
 
-    def __init__(self, tables: Tables, buckets: int, is_refreshed: bool):
+    def __init__(self, tables: Tables, layout: IndexLayout, is_refreshed: bool):
         self.tables = tables
-        self.buckets = buckets
+        self.layout = layout
         self._is_refreshed = is_refreshed
 
     def postings(self, terms: Collection[str] | None = None) -> DataFrame:
         """The current postings with their term's `df`: all, or those of some terms, which reads only these."""
-        postings, counts = (self._of_terms(self.tables[name], terms) for name in ("postings", "terms"))
-        if self._is_refreshed:
-            postings, counts = net_postings(postings), net_terms(counts)
+        wanted = "true" if terms is None else self.layout.has_term(terms)
+        counts = ranking.document_frequencies(self.tables["bounds"].where(wanted))
         # The counts of given terms are a row for each of them and field.
-        joined = lookup(postings, counts if terms is None else F.broadcast(counts), "field", "term")
+        counts = counts if terms is None else F.broadcast(counts)
+        joined = lookup(self._current(self.tables["postings"].where(wanted)), counts, "field", "term")
         return joined.select("field", "term", "doc_id", "tf", "dl", "df")
 
     def texts(self, documents: DataFrame) -> DataFrame:
         """The indexed title and subject of those `documents` that the index has."""
-        stored = narrowed(self.tables["documents"], documents, "doc_id")
-        return (latest_texts(stored) if self._is_refreshed else stored).select("doc_id", *INDEXED_FIELDS)
+        return self._latest(narrowed(self.tables["documents"], documents, "doc_id")).select("doc_id", *INDEXED_FIELDS)
 
     def search(self, query: str, limit: int = 10) -> DataFrame:
-        """The best matches with their texts. Only the query's postings and the hits' directories are read."""
-        best_first = [F.desc("score"), "doc_id"]
-        scores = self.postings(set(text.tokenize(query))).groupBy("doc_id").agg(self._score)
-        hits = scores.orderBy(*best_first).limit(limit).selectExpr("*", f"{_bucket('doc_id', self.buckets)} AS bucket")
-        found = self.tables["documents"].join(hits, ["bucket", "doc_id"])
-        found = latest_texts(found) if self._is_refreshed else found
-        return top_rows(found.select("doc_id", *INDEXED_FIELDS, "score"), best_first, limit)
+        """The best matches with their texts. Only the pages of promising blocks and of the hits are read.
+
+        With more than `MAX_BOUNDED_TERMS` terms or `MAX_PUSHED_VALUES` hits, all postings of the terms are scored.
+        """
+        terms = set(text.tokenize(query))
+        if len(terms) > MAX_BOUNDED_TERMS or limit > MAX_PUSHED_VALUES:
+            scores = self.postings(terms).groupBy("doc_id").agg(ranking.score(self._fields))
+            hits = top_rows(scores, [F.desc("score"), "doc_id"], limit)
+            found = hits.join(self.texts(hits), "doc_id")
+        else:
+            found = self._with_texts(self._best_places(terms, limit))
+        return found.selectExpr("rank", "doc_id", *INDEXED_FIELDS, "score").orderBy("rank").limit(limit)
 
     def search_many(self, queries: DataFrame, limit: int = 10) -> DataFrame:
         """The best matches for each distinct value of the column `query`, in one pass over the postings."""
@@ -150,29 +171,53 @@ class TextIndex:
         terms = terms.selectExpr("query", f"explode(array_distinct({text.tokens('query')})) AS term")
         wanted = [row.term for row in terms.select("term").distinct().take(MAX_PUSHED_VALUES + 1)]
         candidates = self.postings(wanted if len(wanted) <= MAX_PUSHED_VALUES else None)
-        scores = fan_out(candidates, terms, "term").groupBy("query", "doc_id").agg(self._score)
+        scores = fan_out(candidates, terms, "term").groupBy("query", "doc_id").agg(ranking.score(self._fields))
         ranked = top_per_group(scores, "query", [F.desc("score"), "doc_id"], limit)
         return ranked.select("query", "rank", "doc_id", "score")
 
-    def _of_terms(self, rows: DataFrame, terms: Collection[str] | None) -> DataFrame:
-        if terms is None:
-            return rows.drop("bucket")
-        # Terms consist of letters and numbers, so they need no escaping.
-        quoted = [f"'{term}'" for term in sorted(terms)]
-        buckets = ", ".join(_bucket(term, self.buckets) for term in quoted)
-        wanted = f"bucket IN ({buckets}) AND term IN ({', '.join(quoted)})"
-        return rows.where(wanted if terms else "false").drop("bucket")
-
-    @cached_property
-    def _fields(self) -> list[Row]:
-        """One row per indexed field."""
-        return self.tables["field_statistics"].select("field", "num_docs", "mean_length").collect()
+    def _best_places(self, terms: set[str], limit: int) -> list[Place]:
+        """Fill the list from the best blocks, then try all that may beat it. One term seldom leaves any."""
+        bounds = QueryBounds(self.tables["bounds"].where(self.layout.has_term(terms)).collect(), self._fields)
+        best, waiting, run = [], bounds.blocks, limit
+
+        def improved(blocks: Sequence[Block], documents: str = "true") -> list[Place]:
+            scores = self._scores(terms, blocks, bounds, documents).orderBy(F.desc("score"), "doc_id")
+            return sorted(best + [Place(-score, doc_id) for doc_id, score in scores.take(limit)])[:limit]
+
+        # Each block holds a match unless a refresh has taken it away, so one run is enough as a rule.
+        while waiting and len(best) < limit:
+            best, waiting, run = improved(waiting[:run]), waiting[run:], 8 * run
+        waiting = [block for block in waiting if best and block.best_place < best[-1]]
+        return improved(waiting, self._candidates(terms, waiting, bounds, -best[-1].negated_score)) if waiting else best
+
+    def _candidates(self, terms: set[str], blocks: Sequence[Block], bounds: QueryBounds, needed: float) -> str:
+        """SQL for the documents that can reach the score `needed`, judged without the postings of the weakest terms."""
+        minor = ranking.minor_terms(blocks, needed)
+        spared = sum(df for (_, term), df in bounds.frequencies.items() if term in minor)
+        if spared < MIN_SPARED_SHARE * bounds.frequencies.total():
+            return "true"
+        scores = self._scores(terms - minor.keys(), blocks, bounds)
+        near = scores.where(F.col("score") >= needed - minor.total() - ranking.ROUNDING).take(MAX_LISTED_KEYS + 1)
+        return any_of("doc_id", [row.doc_id for row in near]) if len(near) <= MAX_LISTED_KEYS else "true"
+
+    def _scores(self, terms: set[str], blocks: Sequence[Block], bounds: QueryBounds, among: str = "true") -> DataFrame:
+        wanted = f"{self.layout.has_term(terms)} AND {any_of('block', [own.number for own in blocks])} AND {among}"
+        tasks = math.ceil(sum(block.num_postings + 1 for block in blocks) / POSTINGS_PER_TASK)
+        return self._current(self.tables["postings"].where(wanted).coalesce(tasks)).groupBy("doc_id").agg(bounds.score)
+
+    def _with_texts(self, places: Sequence[Place]) -> DataFrame:
+        found = self._latest(self.tables["documents"].where(self.layout.has_id([own.doc_id for own in places])))
+        rank = f"int(array_position(array({', '.join(f'{own.doc_id:d}L' for own in places)}), doc_id))"
+        scores = f"array({', '.join(f'{-own.negated_score!r}D' for own in places)})"
+        return found.selectExpr("*", f"{rank} AS rank", f"double(get({scores}, {rank} - 1)) AS score")
+
+    def _current(self, postings: DataFrame) -> DataFrame:
+        return net_postings(postings) if self._is_refreshed else postings
+
+    def _latest(self, documents: DataFrame) -> DataFrame:
+        return latest_texts(documents) if self._is_refreshed else documents
 
     @cached_property
-    def _score(self) -> Column:
-        cases = " ".join(
-            f"WHEN '{field}' THEN ln(1 + ({num_docs} - df + 0.5D) / (df + 0.5D))"
-            f" * tf / (tf + {K1}D * ({1 - B}D + {B}D * dl / {mean_length!r}D))"
-            for field, num_docs, mean_length in self._fields
-        )
-        return F.expr(f"round(sum({f'CASE field {cases} END' if cases else '0D'}), 6) AS score")
+    def _fields(self) -> dict[str, FieldStatistics]:
+        rows = self.tables["field_statistics"].collect()
+        return {row.field: FieldStatistics(row.num_docs, row.mean_length) for row in rows}

@@ -105,3 +105,28 @@ SELECT DISTINCT {", ".join(FEEDS["graph_edge"])} FROM (
     UNION ALL BY NAME SELECT 'LINKED_TO' AS edge_type, * FROM book_archive_link
         SEMI JOIN book USING (book_id) SEMI JOIN archive_document USING (doc_id)
 )"""
+
+REBUILD_TABLES_FROM_GRAPH = f"""
+WITH stored_node AS MATERIALIZED ({_STORED_NODES}),
+stored_edge AS ({_STORED_EDGES}),
+usable AS MATERIALIZED ({_between("stored_edge", "stored_node")})
+SELECT table_name, author_id, book_id, edition_id, doc_id, stat_id, link_id, author_name, title, first_publish_year,
+       cover_edition_key, has_fulltext, edition_number, edition_year, language, identifier, creator, year, downloads,
+       subject, last_access_date, daily_downloads
+FROM (
+    SELECT 'author' AS table_name, author_id, name AS author_name FROM {exported("Author")}
+    UNION ALL BY NAME SELECT 'book' AS table_name, {", ".join(NODES["Book"].columns)} FROM {exported("Book")}
+    UNION ALL BY NAME SELECT 'archive_document' AS table_name, {_DOCUMENT} FROM {exported("ArchiveDocument")}
+    UNION ALL BY NAME SELECT 'book_edition' AS table_name, edition_id, edition_number, edition_year, language,
+        (SELECT min(src) FROM usable WHERE element = 'HAS_EDITION' AND dst = edition_id) AS book_id
+        FROM {exported("BookEdition")}
+    UNION ALL BY NAME SELECT 'archive_stats' AS table_name, stat_id, daily_downloads,
+        (SELECT day FROM (SELECT try_cast(last_access_date AS DATE) AS day)
+         WHERE length(last_access_date) = 10 AND day::VARCHAR = last_access_date) AS last_access_date,
+        (SELECT min(src) FROM usable WHERE element = 'HAS_STATS' AND dst = stat_id) AS doc_id
+        FROM {exported("ArchiveStats")}
+    UNION ALL BY NAME SELECT 'book_author' AS table_name, src AS author_id, dst AS book_id
+        FROM usable WHERE element = 'WROTE'
+    UNION ALL BY NAME SELECT 'book_archive_link' AS table_name, src AS book_id, dst AS doc_id,
+        row_number() OVER (ORDER BY src, dst) AS link_id FROM usable WHERE element = 'LINKED_TO'
+)"""

@@ -132,6 +132,10 @@ class NodeKind:
     def id_column(self) -> str:
         return self.source.primary_key[0]
 
+    @property
+    def key(self) -> tuple[str, ...]:
+        return (self.id_column,)
+
     @property
     def properties(self) -> dict[str, str]:
         """Property name to source column."""
@@ -160,6 +164,15 @@ class EdgeKind:
     src: NodeKind
     dst: NodeKind
 
+    @property
+    def key(self) -> tuple[str, ...]:
+        return ("src", "dst")
+
+    @property
+    def referring_ends(self) -> dict[str, NodeKind]:
+        """The ends that may lack a node. One that comes from the same row as the edge is sure to have it."""
+        return {end: node for end, node in zip(self.key, (self.src, self.dst)) if node.source is not self.source}
+
     @property
     def columns(self) -> dict[str, str]:
         return {"src": "bigint", "dst": "bigint"}
@@ -184,7 +197,8 @@ EDGES = {
         EdgeKind("LINKED_TO", BOOK_ARCHIVE_LINK, NODES["Book"], NODES["ArchiveDocument"]),
     )
 }
-ELEMENTS = (*NODES, *EDGES)
+KINDS = NODES | EDGES
+ELEMENTS = tuple(KINDS)
 NODE_IDS = {node.id_column: "bigint" for node in NODES.values()}
 
 # Inputs other than the seven tables.
@@ -209,7 +223,7 @@ FEEDS = {
 }
 
 # The declared columns of every table, graph element and feed.
-COLUMNS = {name: kind.columns for name, kind in (TABLES | NODES | EDGES).items()} | FEEDS
+COLUMNS = {name: kind.columns for name, kind in (TABLES | KINDS).items()} | FEEDS
 
 
 def schema_of(name: str) -> str:

@@ -21,6 +21,9 @@ class Folder:
         found = self._fs.globStatus(self._child(pattern))
         return sorted(status.getPath().getName() for status in found or ())
 
+    def count(self, pattern: str) -> int:
+        return len(self._fs.globStatus(self._child(pattern)) or ())
+
     def uri(self, name: str) -> str:
         """An entry's full address, with the scheme of the default file system if the location has none."""
         return self._fs.makeQualified(self._child(name)).toString()

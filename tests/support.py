@@ -51,6 +51,18 @@ def bag(rows):
     return Counter(tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in rows)
 
 
+def rounded(rows):
+    """`bag` for rows whose doubles may differ in their last bits."""
+    return bag([round(value, 10) if isinstance(value, float) else value for value in row] for row in rows)
+
+
+def files(store, name):
+    """The Parquet files of a stored table that hold any row."""
+    paths = map(Path, store.paths(name))
+    found = (file for path in paths for file in (path.rglob("*.parquet") if path.is_dir() else [path]))
+    return {file for file in found if pq.read_metadata(file).num_rows}
+
+
 def contents(store, names=TABLES):
     """The rows of a store's tables, read from its files without Spark."""
 
@@ -73,3 +85,24 @@ def final_plan(rows):
     """The physical plan after running it, with all adaptive decisions made."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def plan_nodes(plan):
+    """A physical plan that has run, and all steps below it."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return plan_nodes(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return plan_nodes(plan.plan())
+    children = (plan.children().apply(place) for place in range(plan.children().size()))
+    return [plan, *(node for child in children for node in plan_nodes(child))]
+
+
+def scanned(rows):
+    """For a DataFrame that has been collected: the rows that Parquet handed to Spark, by stored table."""
+    counts = Counter()
+    for node in plan_nodes(rows._jdf.queryExecution().executedPlan()):
+        if node.getClass().getSimpleName() == "FileSourceScanExec":
+            table = node.relation().location().rootPaths().head().getParent().getName()
+            counts[table] += node.metrics().apply("numOutputRows").value()
+    return counts

@@ -1,6 +1,8 @@
 """Building, updating and pruning a stored graph, and the network measures."""
 
+import re
 from collections import Counter
+from datetime import date
 
 import pytest
 
@@ -8,10 +10,10 @@ from shelfwork import open_store, open_tables
 from shelfwork.jobs import migrate
 from shelfwork.plans.graph import Graph, TableGraph, exported_edges, exported_nodes, split_export
 from shelfwork.queries import graph as queries
-from shelfwork.schema import EDGES, ELEMENTS
+from shelfwork.schema import EDGES, ELEMENTS, TABLES
 from tests import one_by_one
 from tests.samples import SMALL_CATALOG
-from tests.support import bag, contents, export, read
+from tests.support import bag, contents, export, files, frame, plan_nodes, read
 
 
 def test_tables_become_nodes_and_edges(spark, small_dir, folder):
@@ -46,7 +48,79 @@ def test_updating_and_pruning_converge_on_a_fresh_build(spark, awkward_dir, tmp_
     again = migrate.prune_graph(migrate.update_graph(repaired, db), db)
     assert again["merge_report"].where("created + updated + graph_only > 0").isEmpty()
     assert again["pruned"].isEmpty()
-    assert contents(again, ELEMENTS) == contents(fresh, ELEMENTS)
+    assert all(again.tables[name] == repaired.tables[name] for name in ELEMENTS)
+
+
+@pytest.mark.parametrize("element", ["ArchiveStats", "WROTE"])
+def test_a_merge_shuffles_no_stored_node_or_edge(cluster_like, small_dir, folder, element):
+    session = cluster_like.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "23")
+    db = open_tables(session, small_dir)
+    actions = migrate.merge_actions(migrate.build_graph(session, db, folder, [element]), db, element)
+    assert {row.action for row in actions.collect()} == {"unchanged"}
+    steps = plan_nodes(actions._jdf.queryExecution().executedPlan())
+    shuffles = [step.toString() for step in steps if step.nodeName() == "Exchange"]
+    assert "Bucketed: true" in steps[0].toString()
+    assert shuffles and not any(re.search("Bucketed|spark_catalog", shuffle) for shuffle in shuffles)
+    assert not [table for table in session.catalog.listTables() if table.name.startswith("shelfwork")]
+
+
+def test_a_merge_rewrites_one_file_for_an_updated_node_and_none_for_new_edges(spark, small_dir, folder):
+    authors = [(number, f"Author {number}") for number in range(1, 200)]
+    db = {**open_tables(spark, small_dir), "author": frame(spark, "author", authors)}
+    built = migrate.build_graph(spark, db, folder)
+    db["author"] = frame(spark, "author", [(1, "Renamed"), (2, "Author 2"), (500, "New")])
+    db["book_author"] = frame(spark, "book_author", [(1, 1), (1, 500), (2, 150), (99, 1)])
+    merged = migrate.update_graph(built, db, ["Author", "WROTE"])
+
+    assert sorted(merged["merge_report"].collect()) == [("Author", 1, 1, 1, 197), ("WROTE", 2, 0, 1, 13)]
+    assert len(files(built, "Author") - files(merged, "Author")) == 1
+    assert files(built, "WROTE") < files(merged, "WROTE")
+    assert contents(merged, ["Author"])["Author"] == bag([(1, "Renamed"), *authors[1:], (500, "New")])
+    assert bag(merged.in_buckets("Author")) == bag(merged["Author"])
+    assert merged.in_buckets("Author").where("author_id = 1").collect() == [(1, "Renamed")]
+
+
+def test_a_table_that_has_outgrown_its_buckets_is_dealt_anew(spark, small_dir, folder, monkeypatch):
+    db = open_tables(spark, small_dir)
+    monkeypatch.setattr(migrate, "MIN_BUCKETS", 1)
+    built = migrate.build_graph(spark, db, folder, ["Book"])
+    monkeypatch.setattr(migrate, "BUCKET_BYTES", 1)
+    merged = migrate.update_graph(built, db, ["Book"])
+    assert [graph.arrangement("Book").buckets for graph in (built, merged)] == [1, 8]
+    assert contents(merged, ["Book"]) == contents(built, ["Book"])
+
+
+def test_tables_come_back_from_their_stored_graph(spark, small_dir, tmp_path):
+    graph = migrate.build_graph(spark, open_tables(spark, small_dir), str(tmp_path / "graph"))
+    rebuilt = migrate.rebuild_tables(spark, graph, str(tmp_path / "database"))
+    assert contents(rebuilt) == {name: bag(rows) for name, rows in SMALL_CATALOG.items()}
+    assert rebuilt["graph_quarantine"].isEmpty()
+
+
+def test_what_the_tables_cannot_hold_is_set_aside_with_its_reason(spark, tmp_path):
+    # All but the first of these dates are wrong on purpose.
+    days = ["2024-02-29", "2023-02-29", "2024-2-9", "2024-02-29\n", "2024-02-29 10:00", "0000-01-01", "", None]
+    nodes = [{"label": "ArchiveStats", "stat_id": number, "last_access_date": day} for number, day in enumerate(days)]
+    nodes += [{"label": "Book", "book_id": number} for number in (5, 6, None)]
+    nodes += [{"label": "BookEdition", "edition_id": 1, "edition_number": -1}] * 2
+    edges = [{"edge_type": "HAS_EDITION", "book_id": number, "edition_id": 1} for number in (4, 5, 6, 6)]
+    edges += [{"edge_type": "CITES", "book_id": 5}]
+    exported = open_tables(spark, export(tmp_path / "export", graph_node=nodes, graph_edge=edges))
+    rebuilt = migrate.rebuild_tables(spark, exported, str(tmp_path / "database"))
+
+    assert all(dict(rebuilt[name].dtypes) == table.columns for name, table in TABLES.items())
+    assert rebuilt["book_edition"].collect() == [(1, 5, -1, None, None)]
+    assert [row[2] for row in sorted(rebuilt["archive_stats"].collect())] == [date(2024, 2, 29)] + [None] * 7
+    assert bag(rebuilt["graph_quarantine"].selectExpr("reason", "coalesce(label, edge_type)", "book_id")) == bag(
+        [
+            ("malformed", "Book", None),
+            ("malformed", "CITES", 5),
+            ("missing_node", "HAS_EDITION", 4),
+            ("surplus_parent", "HAS_EDITION", 6),
+        ]
+    )
 
 
 @pytest.fixture(params=["awkward", "sf0.001"])

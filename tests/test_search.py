@@ -1,10 +1,13 @@
 """Tokens and the text index."""
 
+import math
+import random
 from collections import Counter
 from functools import partialmethod
 
 import pytest
 import regex
+from pyspark.sql.classic.dataframe import DataFrame
 
 from shelfwork import open_tables
 from shelfwork.functions.text import tokenize
@@ -12,7 +15,7 @@ from shelfwork.jobs import index
 from shelfwork.plans import linking, search
 from shelfwork.sources.store import Snapshot
 from tests.samples import TITLES
-from tests.support import bag, export, final_plan, frame
+from tests.support import bag, export, final_plan, frame, scanned
 
 TEXTS = "doc_id bigint, title string, subject string"
 
@@ -32,7 +35,8 @@ def test_tokens_agree_with_python_on_whole_texts(spark):
 def described(text_index):
     """All that can be asked of an index."""
     every_id = text_index.postings().sparkSession.range(20).toDF("doc_id")
-    answers = (text_index.postings(), text_index.texts(every_id), text_index.search("moss history sea", 1_001))
+    searches = (text_index.search("moss history sea", limit) for limit in (2, 1_001))
+    answers = (text_index.postings(), text_index.texts(every_id), *searches)
     return [bag(rows) for rows in (*answers, text_index.tables["field_statistics"])]
 
 
@@ -109,3 +113,72 @@ def test_a_search_reads_only_the_postings_of_its_terms(spark, text_index):
     plan = final_plan(text_index.search_many(frame(spark, "query string", [("History",)])))
     assert regex.search(r"PartitionFilters: \[[^\]]*bucket#\d+ = \d", plan)
     assert "EqualTo(term,history)" in plan
+
+
+def made_up_documents(ids, seed):
+    """Titles and subjects of few words, of which the first are in most documents."""
+    rng, words = random.Random(seed), [f"w{number}" for number in range(300)]
+    weights = [1 / rank for rank in range(1, len(words) + 1)]
+    return {own: [" ".join(rng.choices(words, weights, k=rng.randint(0, most))) for most in (7, 4)] for own in ids}
+
+
+def ranked_by_scoring_all(documents, query, limit=10):
+    scores = Counter()
+    for field in (0, 1):
+        tokens = {own: texts[field].split() for own, texts in documents.items() if (texts[field] or "").strip()}
+        mean_length = sum(map(len, tokens.values())) / len(tokens)
+        for term in set(query.split()):
+            counts = {own: words.count(term) for own, words in tokens.items() if term in words}
+            rarity = math.log(1 + (len(tokens) - len(counts) + 0.5) / (len(counts) + 0.5))
+            for own, tf in counts.items():
+                scores[own] += rarity * tf / (tf + 1.2 * (0.25 + 0.75 * len(tokens[own]) / mean_length))
+    best = sorted((-round(score, 6), own) for own, score in scores.items())[:limit]
+    return [(rank, own, *documents[own], -score) for rank, (score, own) in enumerate(best, 1)]
+
+
+def as_frame(spark, documents):
+    return frame(spark, TEXTS, [(own, *texts) for own, texts in documents.items()])
+
+
+@pytest.fixture(scope="module")
+def large_indexes(spark, tmp_path_factory):
+    """An index and its documents; and both after a refresh that takes the best hits away and shifts the statistics."""
+    folder = str(tmp_path_factory.mktemp("large-index"))
+    documents = made_up_documents([*range(-100, 60_000), *range(2**40, 2**40 + 500)], seed=1)
+    # A third of all documents are copies, whose scores tie.
+    documents |= {own: ["report", "w7"] for own in range(0, 60_000, 3)}
+    changed = {own: [title, f"{subject} " * 9] for own, (title, subject) in made_up_documents(range(900), 2).items()}
+    changed |= {hit[1]: [None, "gone"] for hit in ranked_by_scoring_all(documents, "w0", 7)}
+    changed |= {70_000: ["w1 w1 w1", "w1 w1"], 4: [documents[4][0], "w0 w0 w0 w0"]}
+    built = index.build_text_index(as_frame(spark, documents), folder, buckets=4)
+    return [(built, documents), (index.refresh_text_index(as_frame(spark, changed), folder), documents | changed)]
+
+
+@pytest.mark.parametrize("query", ["w0", "w1", "report", "w299", "w0 w1", "w0 w299 absent", "report w7 w3 w40", "gone"])
+def test_passing_over_blocks_gives_the_hits_of_scoring_every_document(large_indexes, query):
+    for text_index, documents in large_indexes:
+        assert text_index.search(query).collect() == ranked_by_scoring_all(documents, query)
+
+
+# Bounds that add up over several terms spare less, and in the last query nothing. Even then little is read twice.
+@pytest.mark.parametrize(("query", "share"), [("w0", 0.25), ("report", 0.25), ("w0 w299", 0.9), ("report w7", 1.25)])
+def test_a_search_leaves_most_postings_and_documents_unread(large_indexes, query, share, monkeypatch):
+    text_index, documents = large_indexes[0]
+    read, collect = Counter(), DataFrame.collect
+
+    def collect_and_count(rows):
+        result = collect(rows)
+        read.update(scanned(rows))
+        return result
+
+    monkeypatch.setattr(DataFrame, "collect", collect_and_count)
+    assert len(text_index.search(query).collect()) == 10
+    assert 0 < read["postings"] + read["bounds"] < share * text_index.postings(query.split()).count()
+    assert 0 < read["documents"] < len(documents) / 5
+
+
+def test_the_ids_of_the_hits_reach_the_scan_of_their_texts(large_indexes):
+    text_index, _ = large_indexes[0]
+    plan = final_plan(text_index.search("report", limit=2))
+    assert "In(doc_id, [0,3])" in plan and "Exchange" not in plan
+    assert text_index.search("report", limit=0).collect() == []
