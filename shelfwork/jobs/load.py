@@ -15,6 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from shelfwork.concurrency import in_parallel, once
+from shelfwork.jobs import title_index
 from shelfwork.operators.counting import counts_by_key
 from shelfwork.operators.ordering import highest, split_by_range
 from shelfwork.plans import history, loading, records
@@ -71,7 +72,7 @@ class Load:
         appends["quarantine"] = records.refused(*self._parsed)
         counted = {column: self.added(name) for name, column in LOG_COLUMNS.items()}
         appends["load_log"] = counts_by_key(self._batches.select("batch_id", "subject"), "batch_id", counted)
-        linked = {} if self._first_batch() is None else {"linked_in_version": self._database.version + 1}
+        linked = {} if self._first_batch() is None else title_index.linked_state(self._database)
         return self._stored.stage(append=appends, state=linked)
 
     def stage_tables(self, *names: str) -> Snapshot:
@@ -142,9 +143,9 @@ class Load:
         if first_batch is None:
             # Linking follows a batch, so without any not even the stored rows are linked.
             return empty_tables(self._spark)["book_archive_link"].selectExpr("*", "0L AS batch_id")
-        # Any commit by another job may have added or removed books, documents or links.
-        already_linked = self._database.state.get("linked_in_version") == self._database.version
-        return loading.new_links(books, documents, self._stored, first_batch, already_linked)
+        already_linked = title_index.unlinked_changes(self._database) == {}
+        documents_near = partial(title_index.documents_near, self._database) if already_linked else None
+        return loading.new_links(books, documents, self._stored, first_batch, documents_near)
 
 
 def scan_responses(batches: DataFrame, source: Source, folder: str) -> Snapshot:

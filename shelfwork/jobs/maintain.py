@@ -1,20 +1,26 @@
-"""Jobs that change a database under its rules: inserting, linking and deleting.
+"""Jobs that change a database under its rules: inserting, linking, merging and deleting.
 
 Each takes the current state of the database, commits all its changes at once, and returns the new state.
 Run again on that state, it changes no row of the seven tables; except that rows without own ids are new every time.
+Inserting only appends, and deleting rewrites only the files that hold a deleted row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwork.concurrency import in_parallel
+from shelfwork.jobs import title_index
 from shelfwork.operators.joins import narrowed
-from shelfwork.plans import deletion, downloads, generated_ids, linking, staging
+from shelfwork.operators.keys import Keys
+from shelfwork.plans import deletion, downloads, duplicates, generated_ids, linking, staging
 from shelfwork.schema import ARCHIVE_DOCUMENT, ARCHIVE_STATS, AUTHOR, TABLES
-from shelfwork.sources.scratch import materialize, materialize_all, scratch_scope
+from shelfwork.sources.edits import delete_rows
+from shelfwork.sources.scratch import materialize, scratch_scope
 from shelfwork.sources.store import Snapshot
 from shelfwork.sources.tables import empty_tables
 
@@ -70,9 +76,33 @@ def load_download_reports(database: Snapshot, reports: DataFrame) -> Snapshot:
 
 
 def add_missing_links(database: Snapshot) -> Snapshot:
-    """Append the title links that the link table lacks. No stored link is removed."""
+    """Append the title links that the link table lacks. No stored link is removed.
+
+    Once a database has been linked, only the books and documents that later commits have touched are matched.
+    """
+    with scratch_scope(database.spark):
+        changes = title_index.unlinked_changes(database)
+        if changes is None:
+            matches = linking.title_links(database)
+        elif changes:
+            matches = linking.links_after(changes, database, partial(title_index.documents_near, database))
+        else:
+            return database
+        added = {"book_archive_link": linking.missing_links(matches, database)}
+        return database.stage(append=added, state=title_index.linked_state(database)).compacted().publish()
+
+
+def merge_duplicate_books(database: Snapshot, placeholders: Collection[str] = duplicates.PLACEHOLDERS) -> Snapshot:
+    """Merge the books that are one work into the one with the lowest id, which takes over all that refers to them.
+
+    Authors named as in `placeholders` stand for nobody, and so make no two books one. `merged_book` then lists the
+    books of every group, with the rows that the kept one now has.
+    """
     with scratch_scope(database.spark):
-        return database.stage(append={"book_archive_link": linking.missing_links(database)}).publish()
+        groups = materialize(duplicates.book_groups(database, placeholders), "book-groups")
+        doomed, moved = duplicates.merged_rows(groups, database)
+        staged = delete_rows(database, doomed).stage(append=moved)
+        return staged.stage({"merged_book": duplicates.merge_report(groups, staged)}).publish()
 
 
 def remove_links(database: Snapshot, links: DataFrame) -> Snapshot:
@@ -91,17 +121,16 @@ def remove_bad_links(database: Snapshot) -> Snapshot:
 def _remove(database: Snapshot, links: DataFrame) -> Snapshot:
     with scratch_scope(database.spark):
         removed = materialize(links, "removed-links")
-        staged = database.stage({"book_archive_link": database["book_archive_link"].join(removed, "link_id", "anti")})
+        staged = delete_rows(database, {"book_archive_link": [Keys.of(removed, "link_id")]})
         return staged.stage({"removed_link": deletion.with_freed_books(removed, staged)}).publish()
 
 
 def delete_authors_and_documents(database: Snapshot, requests: DataFrame) -> Snapshot:
     """Delete the named authors with their authorship, and the named documents with their reports and links."""
     with scratch_scope(database.spark):
-        doomed = materialize_all(
-            {table.name: deletion.requested_ids(requests, database, table) for table in (AUTHOR, ARCHIVE_DOCUMENT)}
-        )
-        return database.stage(replace=deletion.cascade(database, doomed)).publish()
+        tables = (AUTHOR, ARCHIVE_DOCUMENT)
+        ids = in_parallel(database.spark, *(partial(deletion.requested_ids, requests, database, own) for own in tables))
+        return delete_rows(database, deletion.cascade({own.name: keys for own, keys in zip(tables, ids)})).publish()
 
 
 def delete_requested_books(database: Snapshot, requests: DataFrame) -> Snapshot:
@@ -116,7 +145,7 @@ def delete_requested_books(database: Snapshot, requests: DataFrame) -> Snapshot:
             "deletion_outcome": deletion.request_outcomes(named, deleted, database),
             "deletion_blocker": deletion.blockers(named),
         }
-        return database.stage(replace=deletion.cascade(database, {"book": deleted}) | reports).publish()
+        return delete_rows(database, deletion.cascade({"book": Keys.of(deleted, "book_id")})).stage(reports).publish()
 
 
 def delete_books(database: Snapshot, books: DataFrame) -> Snapshot:

@@ -2,43 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.operators.counting import counts_by_key, stack
 from shelfwork.operators.joins import lookup, narrowed
+from shelfwork.operators.keys import Keys
 from shelfwork.schema import TABLES, Table, Tables
 
 
-def requested_ids(requests: DataFrame, db: Tables, table: Table) -> DataFrame:
+def requested_ids(requests: DataFrame, db: Tables, table: Table) -> Keys:
     """The ids of `table` that some request names. An unknown id must not take dangling rows along."""
-    return narrowed(db[table.name].select(table.id_column), requests, table.id_column)
+    return Keys.of(Keys.of(requests, table.id_column).found_in(db[table.name]), table.id_column)
 
 
-def cascade(db: Tables, doomed: Tables) -> dict[str, DataFrame]:
-    """What remains of each affected table after deleting the `doomed` ids, given by table name.
+def cascade(doomed: Mapping[str, Keys]) -> dict[str, list[Keys]]:
+    """For each table, the keys of the rows that go with the `doomed` ids, which are given by table name.
 
     Guarded foreign keys do not cascade. The caller makes sure that they refer to no doomed id.
     """
-    remaining = {}
-    for table in TABLES.values():
-        owners = {table.id_column: table.name} | {
-            column: parent for column, parent in table.foreign_keys.items() if column not in table.guards
-        }
-        for column, owner in owners.items():
-            if owner in doomed:
-                rows = remaining[table.name] if table.name in remaining else db[table.name]
-                kept = lookup(rows, doomed[owner].select(column), column, how="anti")
-                remaining[table.name] = kept.selectExpr(*table.columns)
-    return remaining
+
+    def owners(table: Table) -> list[str]:
+        return [table.name, *(parent for column, parent in table.foreign_keys.items() if column not in table.guards)]
+
+    return {name: [doomed[owner] for owner in owners(table) if owner in doomed] for name, table in TABLES.items()}
 
 
 def named_books(requests: DataFrame, db: Tables) -> DataFrame:
     """Each request's distinct books, with whether the book `is_stored` and, if so, `is_linked`."""
     named = requests.where("book_id IS NOT NULL").select("request_id", "book_id").distinct()
-    links = narrowed(db["book_archive_link"], requests, "book_id")
-    linked = links.selectExpr("book_id", "true AS is_linked").distinct()
-    books = requested_ids(requests, db, TABLES["book"]).selectExpr("book_id", "true AS is_stored")
+    ids = Keys.of(requests, "book_id")
+    linked = ids.found_in(db["book_archive_link"]).selectExpr("book_id", "true AS is_linked").distinct()
+    books = ids.found_in(db["book"]).selectExpr("book_id", "true AS is_stored")
     return lookup(named, books.join(linked, "book_id", "left"), "book_id", how="left").fillna(False)
 
 

@@ -6,17 +6,25 @@ is literal and word boundaries do not matter, so "art" matches "Earth" and an em
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.functions.text import fold_case
-from shelfwork.operators.containment import NeedleSet
+from shelfwork.operators.containment import NeedleSet, possibly_contained
+from shelfwork.operators.counting import stack
 from shelfwork.operators.joins import fan_out, lookup, narrowed
+from shelfwork.operators.keys import Keys
 from shelfwork.operators.ordering import highest, number_rows
 from shelfwork.operators.similarity import similar_texts
 from shelfwork.schema import Tables
+from shelfwork.sources.changes import Change
 from shelfwork.sources.scratch import materialize
 
+# Gives, for a table of `title_lower`, at least the stored documents whose title contains one of those.
+DocumentsNear = Callable[[DataFrame], DataFrame]
+
 
 def lowercased(rows: DataFrame, *columns: str) -> DataFrame:
     """`title_lower` and the given columns."""
@@ -75,10 +83,35 @@ def stored_pairs(db: Tables) -> DataFrame:
     return db["book_archive_link"].select("book_id", "doc_id").distinct()
 
 
-def missing_links(db: Tables) -> DataFrame:
-    """The title links that the link table lacks, numbered on from its highest id."""
+def links_after(changes: Mapping[str, Change], db: Tables, documents_near: DocumentsNear) -> DataFrame:
+    """Those of the `title_links` that a fully linked database may have come to lack through `changes`.
+
+    They belong to a book that is new or has lost a link, or to the latest document of a title that has gained or lost
+    a document. Only the stored documents near those titles are read, and stored books only if documents have changed.
+    """
+
+    def rows_of(name: str, action: str) -> DataFrame:
+        return getattr(changes[name], action) if name in changes else db[name].where("false")
+
+    book_ids = Keys.of(stack([rows_of("book", "inserted"), rows_of("book_archive_link", "deleted")]), "book_id")
+    books = materialize(book_ids.found_in(db["book"]).select("book_id", "title"), "changed-books")
+    titles = lowercased(rows_of("archive_document", "touched"))
+    near = documents_near(lowercased(books).union(titles))
+    latest = materialize(latest_documents({"archive_document": near}), "latest-documents")
+    matches = [BookTitles(books).match(latest)]
+    if "archive_document" in changes:
+        holders = narrowed(latest, titles, "title_lower")
+        stored = possibly_contained(db["book"].select("book_id", "title"), fold_case("title"), holders, "title_lower")
+        matches.append(BookTitles(materialize(stored, "stored-books")).match(holders))
+    return stack(matches).select("book_id", "doc_id").distinct()
+
+
+def missing_links(matches: DataFrame, db: Tables) -> DataFrame:
+    """Those of some distinct pairs that the link table lacks, numbered on from its highest id."""
     pair = ["book_id", "doc_id"]
-    missing = materialize(title_links(db).join(stored_pairs(db), pair, "anti"), "missing-links")
+    matches = Keys.of(matches, *pair)
+    stored = matches.found_in(db["book_archive_link"]).select(pair).distinct()
+    missing = materialize(matches.table.join(stored, pair, "anti"), "missing-links")
     return number_rows(missing, pair, "link_id", highest(db["book_archive_link"], "link_id"))
 
 

@@ -18,7 +18,7 @@ from shelfwork.operators.counting import stack
 from shelfwork.operators.joins import lookup, narrowed
 from shelfwork.operators.ordering import first_per_key, highest, number_rows, with_next
 from shelfwork.operators.upsert import rows_to_insert
-from shelfwork.plans.linking import BookTitles, lowercased, stored_pairs
+from shelfwork.plans.linking import BookTitles, DocumentsNear, lowercased, stored_pairs
 from shelfwork.plans.records import ARRIVAL, Source
 from shelfwork.schema import Tables
 from shelfwork.sources.scratch import materialize
@@ -121,25 +121,29 @@ def new_editions(resolved: DataFrame, stored: Tables) -> DataFrame:
 
 
 def new_links(
-    new_books: DataFrame, new_documents: DataFrame, stored: Tables, first_batch: int, already_linked: bool
+    new_books: DataFrame,
+    new_documents: DataFrame,
+    stored: Tables,
+    first_batch: int,
+    documents_near: DocumentsNear | None = None,
 ) -> DataFrame:
     """The links that linking by title after every batch would add.
 
     A document holds its lowercased title from its own batch until the next batch that brings that title.
     It is linked to each matching book that arrives before then. Stored rows count as arriving in
-    `first_batch`; if they are `already_linked` with each other, only pairs with a new end are matched.
+    `first_batch`. If they are linked with each other already, pass `documents_near` to match only pairs with a new end.
     """
     added_books = new_books.selectExpr("book_id", "title", "batch_id AS book_batch")
     stored_books = stored["book"].selectExpr("book_id", "title", f"{first_batch}L AS book_batch")
-    stored_documents = lowercased(stored["archive_document"], "doc_id")
     known_pairs = stored_pairs(stored)
-    if already_linked:
-        # Stored titles are only scanned. The few that a new row may match go on to be grouped and joined.
+    if documents_near:
+        # Stored books are only scanned. The few that a new document may match go on to be grouped and joined.
         near_new_documents = possibly_contained(stored_books, fold_case("title"), new_documents, fold_case("title"))
-        new_titles, old_titles = in_parallel(
+        new_titles, old_titles, stored_documents = in_parallel(
             new_books.sparkSession,
             partial(BookTitles, added_books),
             lambda: BookTitles(materialize(near_new_documents, "stored-books")),
+            lambda: lowercased(documents_near(lowercased(new_books)), "doc_id"),
         )
         holders = _title_holders(new_documents, new_titles.mentioned_in(stored_documents), first_batch)
         searches = [(new_titles, holders), (old_titles, holders.where("is_new"))]
@@ -147,6 +151,7 @@ def new_links(
         last_book, last_document = highest(stored["book"], "book_id"), highest(stored["archive_document"], "doc_id")
         known_pairs = known_pairs.where(f"book_id > {last_book}L OR doc_id > {last_document}L")
     else:
+        stored_documents = lowercased(stored["archive_document"], "doc_id")
         all_titles = partial(BookTitles, added_books.unionByName(stored_books))
         all_holders = partial(_title_holders, new_documents, stored_documents, first_batch)
         searches = [in_parallel(new_books.sparkSession, all_titles, all_holders)]

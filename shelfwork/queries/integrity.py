@@ -1,4 +1,4 @@
-"""Checking, inserting and deleting under the rules of the schema."""
+"""Checking, inserting, merging and deleting under the rules of the schema."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.jobs import maintain
 from shelfwork.operators.counting import row_counts
-from shelfwork.plans import audit, deletion, staging
+from shelfwork.plans import audit, deletion, duplicates, staging
 from shelfwork.schema import TABLES
 from shelfwork.sources.tables import only, open_tables, scratch_store
 
@@ -61,7 +61,7 @@ def delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the requested authors and documents with their dependants, and count each table's loss."""
     tables = open_tables(spark, data_dir)
     stored = only(tables, "author", "book_author", "archive_document", "archive_stats", "book_archive_link")
-    database = maintain.delete_authors_and_documents(scratch_store(spark, stored), tables["delete_request"])
+    database = maintain.delete_authors_and_documents(scratch_store(spark, stored).publish(), tables["delete_request"])
     return row_counts("table_name", rows_before=stored, rows_after=database).selectExpr(
         "table_name", "rows_before", "rows_before - rows_after AS rows_deleted", "rows_after"
     )
@@ -70,7 +70,7 @@ def delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 def delete_books_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the requests to delete books, refusing any that names a linked one, and report on each."""
     tables = open_tables(spark, data_dir)
-    database = scratch_store(spark, only(tables, "book", "book_edition", "book_author")).beside(tables)
+    database = scratch_store(spark, only(tables, "book", "book_edition", "book_author")).publish().beside(tables)
     return maintain.delete_requested_books(database, tables["delete_request"])["deletion_outcome"]
 
 
@@ -78,3 +78,10 @@ def blocked_book_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before anything is deleted: the linked books for which each request would be refused."""
     tables = open_tables(spark, data_dir)
     return deletion.blockers(deletion.named_books(tables["delete_request"], tables))
+
+
+def merge_duplicate_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the books with one title and a common author, and list each with the book that took over its rows."""
+    tables = open_tables(spark, data_dir)
+    database = scratch_store(spark, only(tables, "book", *duplicates.DEPENDANTS.values())).publish().beside(tables)
+    return maintain.merge_duplicate_books(database)["merged_book"]

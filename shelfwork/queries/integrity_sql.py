@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from shelfwork.queries.common_sql import lower
 from shelfwork.schema import TABLES, Table
 
 
@@ -112,3 +113,25 @@ SELECT id AS request_id, IF(id IN (SELECT request_id FROM blocker), 'refused', '
        (SELECT count(*) FROM deleted JOIN book_author USING (book_id) WHERE request_id = id)
            AS authorship_deleted
 FROM (SELECT DISTINCT request_id AS id FROM delete_request WHERE book_id IS NOT NULL)"""
+
+MERGE_DUPLICATE_BOOKS = f"""
+WITH RECURSIVE works AS MATERIALIZED (
+    SELECT book_id, author_id, {lower("title")} AS title
+    FROM book JOIN book_author USING (book_id) JOIN author USING (author_id)
+    WHERE title != '' AND author_name NOT IN ('Anonymous', 'Various hands')
+),
+matches AS MATERIALIZED (
+    SELECT DISTINCT a.book_id, b.book_id AS other FROM works a JOIN works b USING (author_id, title)
+),
+connected AS (
+    FROM matches UNION SELECT c.book_id, m.other FROM connected c JOIN matches m ON m.book_id = c.other
+),
+members AS MATERIALIZED (
+    SELECT book_id, min(other) AS kept, count(*) AS group_size FROM connected GROUP BY book_id HAVING group_size > 1
+)
+SELECT book_id, kept AS kept_book_id, group_size,
+       (SELECT count(DISTINCT author_id) FROM book_author JOIN members USING (book_id) WHERE kept = own.kept)
+           AS num_authors,
+       (SELECT count(*) FROM book_edition JOIN members USING (book_id) WHERE kept = own.kept) AS num_editions,
+       (SELECT count(*) FROM book_archive_link JOIN members USING (book_id) WHERE kept = own.kept) AS num_links
+FROM members own"""

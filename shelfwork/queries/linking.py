@@ -45,4 +45,6 @@ def audit_stored_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_bad_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the links that dangle, repeat or match no title, and tell which books may be deleted now."""
-    return maintain.remove_bad_links(scratch_store(spark).beside(open_tables(spark, data_dir)))["removed_link"]
+    stored = open_tables(spark, data_dir)
+    database = scratch_store(spark, only(stored, "book_archive_link")).publish().beside(stored)
+    return maintain.remove_bad_links(database)["removed_link"]

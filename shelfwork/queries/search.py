@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwork.jobs import index
+from shelfwork.jobs import index, title_index
 from shelfwork.plans import search
 from shelfwork.plans.graph import split_export
 from shelfwork.plans.search import TextIndex
 from shelfwork.sources.scratch import scratch_path
-from shelfwork.sources.tables import open_tables
+from shelfwork.sources.tables import only, open_tables, scratch_store
 
 
 def search_substring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,10 +29,7 @@ def build_text_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_text_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the exported graph's documents, upsert the document table, and list the changed postings."""
-    tables = open_tables(spark, data_dir)
-    folder = scratch_path(spark, "text-index")
-    index.build_text_index(split_export(tables)["ArchiveDocument"], folder)
-    return index.refresh_text_index(tables["archive_document"], folder).tables["last_changes"]
+    return _refreshed_index(spark, data_dir).tables["last_changes"]
 
 
 def search_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +37,18 @@ def search_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     return _new_index(spark, data_dir).search("history")
 
 
+def search_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents most relevant to several words, from an index of old texts that has since been refreshed."""
+    return _refreshed_index(spark, data_dir).search("history of ancient civilizations")
+
+
+def search_titles_by_subject(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents whose title contains a search subject, also within a word, from the index of a stored database."""
+    tables = open_tables(spark, data_dir)
+    database = scratch_store(spark, only(tables, "archive_document")).publish()
+    return title_index.search_titles(database, tables["harvest_batch"].selectExpr("subject AS phrase"))
+
+
 def search_ranked_per_subject(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most relevant documents for every search subject, from one stored index."""
     subjects = open_tables(spark, data_dir)["harvest_batch"].selectExpr("subject AS query")
@@ -52,3 +61,9 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _new_index(spark: SparkSession, data_dir: str) -> TextIndex:
     return index.build_text_index(_documents(spark, data_dir), scratch_path(spark, "text-index"))
+
+
+def _refreshed_index(spark: SparkSession, data_dir: str) -> TextIndex:
+    tables, folder = open_tables(spark, data_dir), scratch_path(spark, "text-index")
+    index.build_text_index(split_export(tables)["ArchiveDocument"], folder)
+    return index.refresh_text_index(tables["archive_document"], folder)

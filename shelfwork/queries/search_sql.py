@@ -29,20 +29,22 @@ FROM (
 
 BUILD_TEXT_INDEX = _postings("archive_document")
 
-REFRESH_TEXT_INDEX = f"""
+_TEXTS = f"""
 WITH old_texts AS (SELECT doc_id, title, subject FROM {exported("ArchiveDocument")}),
 new_texts AS (
     SELECT doc_id, title, subject FROM archive_document
     UNION ALL FROM old_texts ANTI JOIN archive_document USING (doc_id)
-)
+)"""
+
+REFRESH_TEXT_INDEX = f"""{_TEXTS}
 SELECT field, term, doc_id, coalesce(old.tf, 0) AS old_tf, coalesce(new.tf, 0) AS new_tf
 FROM ({_postings("old_texts")}) old FULL JOIN ({_postings("new_texts")}) new USING (field, term, doc_id)
 WHERE old.tf IS DISTINCT FROM new.tf"""
 
 
-def _ranked(queries: str) -> str:
+def _ranked(queries: str, documents: str = "archive_document") -> str:
     return f"""
-WITH postings AS MATERIALIZED ({BUILD_TEXT_INDEX}),
+WITH postings AS MATERIALIZED ({_postings(documents)}),
 fields AS (SELECT field, count(DISTINCT doc_id) AS n, sum(tf) / n AS avgdl FROM postings GROUP BY field),
 terms AS (SELECT DISTINCT query, unnest({tokens("query")}) AS term FROM ({queries})),
 scores AS (
@@ -60,3 +62,13 @@ SELECT rank, doc_id, title, subject, score
 FROM ({_ranked("SELECT 'history' AS query")}) JOIN archive_document USING (doc_id) ORDER BY rank"""
 
 SEARCH_RANKED_PER_SUBJECT = _ranked("SELECT subject AS query FROM harvest_batch")
+
+SEARCH_AFTER_REFRESH = f"""{_TEXTS}
+SELECT rank, doc_id, title, subject, score
+FROM ({_ranked("SELECT 'history of ancient civilizations' AS query", "new_texts")}) JOIN new_texts USING (doc_id)
+ORDER BY rank"""
+
+SEARCH_TITLES_BY_SUBJECT = f"""
+SELECT phrase, doc_id, title
+FROM (SELECT DISTINCT subject AS phrase FROM harvest_batch)
+JOIN archive_document ON contains({lower("title")}, {lower("phrase")})"""

@@ -149,3 +149,4 @@ def test_a_small_delivery_does_not_regroup_the_stored_titles(spark, folder):
         intermediates = Path(scratch_path(spark, "any")).parent.iterdir()
         assert max(pq.read_table(table).num_rows for table in intermediates) == 5
     assert contents(extended) == as_bags(Database().load(batches))
+    assert open_store(spark, f"{folder}/_title_index").state == {"indexed_version": database.version}
