@@ -7,8 +7,11 @@ that share a key with it are certainly not. Repeating this on the rest gives the
 Average", 2012).
 
 Such passes settle the crowd on a hot key at once, but only two rows of a chain in which each row clashes with
-the one before. So what they leave is split into connected components, which cannot affect each other and are
-settled side by side.
+the one before. There, each row's fate is the opposite of its one rival's. Pointer jumping (Wyllie, 1979) finds the
+start of every chain and the parity of the way there, in a number of joins that is logarithmic in its length.
+
+What neither step halves is a tangle in which most rows have several earlier rivals. No method is known that decides
+those in few parallel steps. Tangles cannot affect each other, so they are walked side by side, each in order.
 """
 
 from __future__ import annotations
@@ -27,19 +30,19 @@ def admit_in_order(rows: DataFrame) -> DataFrame:
 
     `rows` has a unique `row_id`, which gives the order, and `keys`, a short non-empty array.
     """
-    admitted = []
-    undecided = None
-    while True:
-        winners = materialize(_unopposed(rows), "admitted")
-        admitted.append(winners)
-        decided = lookup(claims_of(rows), claims_of(winners).select("key"), "key", how="semi")
-        rows, remaining = materialize_measured(rows.join(decided, "row_id", "anti"), "undecided")
-        if not remaining:
-            return stack(admitted)
-        # Passes go on for as long as each halves the rest, so together they cost no more than two.
-        if undecided is not None and remaining > undecided // 2:
-            return stack([*admitted, materialize(_settle_chains(rows), "admitted")])
-        undecided = remaining
+    admitted, undecided = [], None
+    for sure_winners in (_unopposed, _along_chains):
+        # A step is repeated for as long as it halves the rest, so together its passes cost no more than two.
+        has_halved = True
+        while has_halved:
+            winners = materialize(sure_winners(rows), "admitted")
+            admitted.append(winners)
+            decided = lookup(claims_of(rows), claims_of(winners).select("key"), "key", how="semi")
+            rows, remaining = materialize_measured(rows.join(decided, "row_id", "anti"), "undecided")
+            if not remaining:
+                return stack(admitted)
+            has_halved, undecided = undecided is None or remaining <= undecided // 2, remaining
+    return stack([*admitted, materialize(_walk_tangles(rows), "admitted")])
 
 
 def claims_of(rows: DataFrame) -> DataFrame:
@@ -56,7 +59,31 @@ def _unopposed(rows: DataFrame) -> DataFrame:
     return rows.join(leads, "row_id").where("keys_led = size(keys)").drop("keys_led")
 
 
-def _settle_chains(rows: DataFrame) -> DataFrame:
+def _along_chains(rows: DataFrame) -> DataFrame:
+    """The rows that lie an even number of steps from an unopposed one, where each step is to a row's only rival.
+
+    While a row points `ahead`, `agrees` tells whether it shares that row's fate. After that, it tells whether the row
+    is admitted; or it is null if the chain starts at a row with several rivals.
+    """
+    # A row that repeats all keys of an earlier one loses whatever becomes of that, and so is nobody's rival.
+    rows = materialize(rows.groupBy("keys").agg(F.expr("min(row_id) AS row_id")), "different-rows")
+    opposed = lookup(claims_of(rows), _first_claims(rows), "key").where("row_id > first_id")
+    seconds = opposed.groupBy("key").agg(F.expr("min(row_id) AS second_id"))
+    has_one_rival = "bool_and(row_id = second_id) AND min(first_id) = max(first_id)"
+    links = lookup(opposed, seconds, "key").groupBy("row_id").agg(
+        F.expr(f"IF({has_one_rival}, min(first_id), NULL) AS ahead"), F.expr(f"nullif(NOT ({has_one_rival}), true)")
+    )
+    starts = rows.join(opposed, "row_id", "anti").selectExpr("row_id", "bigint(NULL) AS ahead", "true AS agrees")
+    state = starts.union(links)
+    while True:
+        state, pointing = materialize_measured(state, "chains", "count(ahead)")
+        if not pointing:
+            return rows.join(state.where("agrees"), "row_id", "semi")
+        jumped = lookup(state.where("ahead IS NOT NULL"), state.toDF("ahead", "further", "that_agrees"), "ahead")
+        state = state.where("ahead IS NULL").union(jumped.selectExpr("row_id", "further", "agrees = that_agrees"))
+
+
+def _walk_tangles(rows: DataFrame) -> DataFrame:
     """Walk each component in order. A task streams its rows, and remembers only the taken keys of one component."""
 
     def admit(batches):
@@ -73,5 +100,5 @@ def _settle_chains(rows: DataFrame) -> DataFrame:
 
     clashes = lookup(claims_of(rows), _first_claims(rows), "key").selectExpr("row_id AS src", "first_id AS dst")
     roots = component_roots(clashes).withColumnRenamed("node", "row_id")
-    chains = rows.join(roots, "row_id", "left").selectExpr(*rows.columns, "coalesce(root, row_id) AS component")
-    return chains.repartition("component").sortWithinPartitions("component", "row_id").mapInArrow(admit, rows.schema)
+    placed = rows.join(roots, "row_id", "left").selectExpr(*rows.columns, "coalesce(root, row_id) AS component")
+    return placed.repartition("component").sortWithinPartitions("component", "row_id").mapInArrow(admit, rows.schema)

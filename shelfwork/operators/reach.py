@@ -56,7 +56,7 @@ def two_hops(first: DataFrame, second: DataFrame, hub_degree: int = HUB_DEGREE)
     hubs, num_hubs = materialize_measured(
         stack([first, second])
         .groupBy("via")
-        .agg(*map(F.expr, ["count(src) AS sources", "count(dst) AS targets", f"{_set_digest('dst')} AS target_set"]))
+        .agg(*map(F.expr, ["count(src) AS sources", "count(dst) AS targets", f"{set_digest('dst')} AS target_set"]))
         .where(f"least(sources, targets) > {hub_degree:d}"),
         "hubs",
     )
@@ -70,7 +70,7 @@ def two_hops(first: DataFrame, second: DataFrame, hub_degree: int = HUB_DEGREE)
         lookup(first, lookup(hubs, twins, "target_set", "targets"), "via")
         .selectExpr("src", "twin AS via", "targets")
         .distinct()
-        .selectExpr("*", f"{_set_digest('via', so_far)} AS circle"),
+        .selectExpr("*", f"{set_digest('via', so_far)} AS circle"),
         "hub-visits",
     )
     shared = materialize(visits.groupBy("circle").count().where("count > 1"), "shared-circles")
@@ -89,7 +89,7 @@ def two_hops(first: DataFrame, second: DataFrame, hub_degree: int = HUB_DEGREE)
     return Reach(stack([direct, circle_targets]), materialize(sources, "sources"))
 
 
-def _set_digest(member: str, window: str = "") -> str:
+def set_digest(member: str, window: str = "") -> str:
     """The aggregate that gives 128 bits for a set of different members, whatever their order. Null is no member."""
     halves = (f"hex(bit_xor(nvl2({member}, xxhash64({seed}, {member}), 0)) {window})" for seed in (1, 2))
     return f"concat_ws(':', {', '.join(halves)})"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwork.operators.closeness import closest_nodes
 from shelfwork.operators.joins import lookup
 from shelfwork.operators.networks import component_roots, distances, pagerank
 from shelfwork.plans.graph import Graph
@@ -49,3 +50,10 @@ def linked_work_clusters(graph: Graph) -> DataFrame:
         F.expr("count_if(kind = 'book') AS num_books"), F.expr("count_if(kind = 'document') AS num_documents")
     )
     return lookup(members, sizes, "cluster_id").select(*members.columns, "num_books", "num_documents")
+
+
+def related_books(graph: Graph, limit: int = 5) -> DataFrame:
+    """Each book's closest others by shared authors and documents. One that few books have counts for more."""
+    authors = graph.expand("WROTE").selectExpr("book_id AS node", "'author ' || author_id AS via")
+    documents = graph.expand("LINKED_TO").selectExpr("book_id AS node", "'document ' || doc_id AS via")
+    return closest_nodes(authors.union(documents), limit).toDF("book_id", "related_book_id", "rank", "score")

@@ -69,6 +69,11 @@ def linked_work_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.linked_work_clusters(_graph(spark, data_dir))
 
 
+def recommend_related_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every book, the five that are closest to it through shared authors and archive documents."""
+    return networks.related_books(_graph(spark, data_dir))
+
+
 def coauthor_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each author is in the co-authorship network."""
     return networks.coauthor_rank(open_tables(spark, data_dir))

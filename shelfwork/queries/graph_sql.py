@@ -96,3 +96,20 @@ _REPORTS = {
 RUN_GRAPH_REPORTS = " UNION ALL ".join(
     f"SELECT '{name}' AS report, count(*) AS row_count FROM ({sql})" for name, sql in _REPORTS.items()
 )
+
+RECOMMEND_RELATED_BOOKS = f"""
+WITH {LINKS},
+neighbours AS (
+    SELECT book_id, 'author' AS kind, author_id AS id
+    FROM book_author SEMI JOIN book USING (book_id) SEMI JOIN author USING (author_id)
+    UNION SELECT book_id, 'document', doc_id FROM links
+),
+degrees AS (SELECT kind, id, count(*) AS degree FROM neighbours GROUP BY ALL HAVING degree > 1),
+scores AS (
+    SELECT a.book_id, b.book_id AS related_book_id, sum(1 / ln(degree)) AS score
+    FROM neighbours a JOIN neighbours b USING (kind, id) JOIN degrees USING (kind, id)
+    WHERE a.book_id != b.book_id GROUP BY ALL
+)
+SELECT book_id, related_book_id,
+       row_number() OVER (PARTITION BY book_id ORDER BY round(score, 6) DESC, related_book_id)::INT AS rank, score
+FROM scores QUALIFY rank <= 5"""

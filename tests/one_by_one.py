@@ -1,8 +1,10 @@
 """Brute-force versions of the jobs, which handle one row at a time in plain Python."""
 
 import json
+import math
 import re
 from collections import defaultdict
+from itertools import permutations
 
 from shelfwork.schema import TABLES
 
@@ -204,3 +206,18 @@ def similar_pairs(left, right, threshold):
             if shared / (len(a) + len(b) - shared) >= threshold:
                 found[left_id, right_id] = shared / (len(a) + len(b) - shared)
     return found
+
+
+def closest(memberships, limit):
+    """For (node, via) pairs, the score of each (node, other, rank) among the closest, from all pairs."""
+    members, scores = defaultdict(set), defaultdict(lambda: defaultdict(float))
+    for node, via in memberships:
+        members[via].add(node)
+    for group in members.values():
+        for node, other in permutations(group, 2):
+            scores[node][other] += 1 / math.log(len(group))
+    return {
+        (node, other, rank): own[other]
+        for node, own in scores.items()
+        for rank, other in enumerate(sorted(own, key=lambda other: (-round(own[other], 6), other))[:limit], 1)
+    }

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
-from shelfwork.operators import networks
+from shelfwork.operators import claims, closeness, networks
 from shelfwork.operators import reach as reach_module
 from shelfwork.operators.claims import admit_in_order
 from shelfwork.operators.containment import NeedleSet
@@ -17,7 +17,7 @@ from shelfwork.operators.joins import fan_out
 from shelfwork.operators.ordering import first_per_key, number_rows, split_by_range, with_next
 from shelfwork.operators.reach import two_hops
 from shelfwork.operators.similarity import MISS_RATE, band_shape, similar_texts
-from shelfwork.operators.upsert import upsert
+from shelfwork.operators.upsert import upsert_actions
 from tests import one_by_one
 from tests.samples import TITLES
 from tests.support import bag, frame
@@ -108,14 +108,13 @@ def test_repeating_rows_undoes_a_count(spark):
     assert bag(repeated) == {(name,): copies for name, copies in counts.items()}
 
 
-def test_upsert_overwrites_with_null_and_keeps_the_rest(spark):
+def test_an_upsert_tells_null_from_empty_text_and_leaves_other_rows_out(spark):
     stored = frame(spark, "id int, value string", [(1, "x"), (2, None), (3, ""), (4, "old")])
     incoming = frame(spark, "id int, value string", [(1, None), (2, None), (3, None), (5, None)])
-    assert sorted(upsert(stored, incoming, "id").collect()) == [
+    assert sorted(upsert_actions(stored, incoming, "id").collect()) == [
         (1, None, "updated"),
         (2, None, "unchanged"),
         (3, None, "updated"),
-        (4, "old", "kept"),
         (5, None, "created"),
     ]
 
@@ -127,16 +126,32 @@ def test_a_chain_of_conflicts_admits_every_other_row(spark):
     assert sorted(row.row_id for row in admitted.collect()) == [*range(0, 300, 2), 1_000, 2_000]
 
 
-def test_independent_chains_are_settled_side_by_side(cluster_like):
-    rng = random.Random(0)
-    rows = [(50 * n + c, [f"id{c}.{(n + 1) // 2}", f"name{c}.{n // 2}"]) for c in range(50) for n in range(40)]
-    rows += [(5_000 + n, [f"id{rng.randrange(50)}.{rng.randrange(25)}", f"own{n // 2}"]) for n in range(30)]
-    taken, expected = set(), []
+def admitted_one_by_one(rows):
+    taken, admitted = set(), []
     for row_id, keys in sorted(rows):
         if taken.isdisjoint(keys):
             taken.update(keys)
-            expected.append(row_id)
+            admitted.append(row_id)
+    return admitted
+
+
+def test_long_chains_are_settled_by_joins_alone(spark, monkeypatch):
+    monkeypatch.delattr(claims, "_walk_tangles")
+    # One chain is offered twice, and one is offered from both ends towards its middle.
+    rows = [(2 * n + copy, [f"id{(n + 1) // 2}", f"name{n // 2}"]) for n in range(1_000) for copy in (0, 1)]
+    rows += [(5_000 + min(2 * n, 1_203 - 2 * n), [f"a{(n + 1) // 2}", f"b{n // 2}"]) for n in range(601)]
+    admitted = admit_in_order(frame(spark, "row_id bigint, keys array<string>", rows))
+    assert sorted(row.row_id for row in admitted.collect()) == admitted_one_by_one(rows)
+
+
+def test_independent_tangles_are_settled_side_by_side(cluster_like):
+    rng = random.Random(0)
+    # Three rows want each id and each name, so all but the first have several earlier rivals.
+    rows = [(50 * n + c, [f"id{c}.{n // 3}", f"name{c}.{n // 3 + 2 - n % 3}"]) for c in range(50) for n in range(60)]
+    rows += [(3_000 + 50 * n + c, [f"a{c}.{n // 3}", f"b{c}.{n // 3 + n % 3}"]) for c in range(50) for n in range(60)]
+    rows += [(9_000 + n, [f"a{rng.randrange(50)}.{rng.randrange(25)}", f"own{n // 2}"]) for n in range(30)]
     admitted = admit_in_order(frame(cluster_like, "row_id bigint, keys array<string>", rows))
+    expected = admitted_one_by_one(rows)
     assert sorted(row.row_id for row in admitted.collect()) == expected
     by_task = [cluster_like.read.parquet(file).count() for file in admitted.inputFiles()]
     assert max(by_task) < len(expected) / 2
@@ -231,3 +246,16 @@ def test_splitting_crowded_buckets_loses_no_similar_pair(spark):
         for crowd in (1_000, 0)
     )
     assert direct == split == one_by_one.similar_pairs(left, right, 0.8)
+
+
+@pytest.mark.parametrize(("hub_degree", "few_hubs"), [(100, 5), (8, 9), (3, 2), (1, 0)])
+def test_closest_nodes_equal_those_from_all_pairs(spark, hub_degree, few_hubs):
+    memberships = overlapping_groups(5, nodes=70) * 2 + [(node, via) for node in range(60, 80) for via in (50, 51, 52)]
+    found = closeness.closest_nodes(frame(spark, "node bigint, via bigint", memberships), 3, hub_degree, few_hubs)
+    assert {row[:3]: row.score for row in found.collect()} == pytest.approx(one_by_one.closest(memberships, 3))
+
+
+def test_hubs_with_a_third_of_all_nodes_are_never_expanded(spark):
+    hubs = "explode(array_compact(array(IF(id % 3 = 0, -1, NULL), IF(id % 2 = 0, -2, NULL), id div 2))) AS via"
+    found = closeness.closest_nodes(spark.range(60_000).selectExpr("id AS node", hubs), 3)
+    assert [row.other for row in found.where("node = 600").orderBy("rank").collect()] == [601, 0, 6]
