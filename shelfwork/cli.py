@@ -13,14 +13,16 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwork.jobs import dump, index, layout, load, maintain, migrate, reports, views
+from shelfwork.jobs import dump, index, layout, load, maintain, migrate, reports, sync, title_index, views
 from shelfwork.operators.counting import row_counts
 from shelfwork.plans.audit import audit_tables
+from shelfwork.plans.duplicates import PLACEHOLDERS
 from shelfwork.plans.graph import split_export
 from shelfwork.plans.linking import BookTitles
 from shelfwork.queries import all_queries
 from shelfwork.schema import TABLES, Tables, schema_of
 from shelfwork.session import build_session
+from shelfwork.sources.changes import changes_since
 from shelfwork.sources.cypher import CypherDatabase
 from shelfwork.sources.jdbc import JdbcDatabase
 from shelfwork.sources.responses import read_responses
@@ -140,6 +142,23 @@ def delete_books(spark, database: str, requests: str):
     return changed["deletion_outcome"].groupBy("status").count()
 
 
+@command
+def merge_books(spark, database: str, placeholders: str = ";".join(PLACEHOLDERS)):
+    """Merge the books with one title and a common author. Authors named in --placeholders do not count."""
+    merged = maintain.merge_duplicate_books(open_store(spark, database), placeholders.split(";"))
+    return merged["merged_book"].groupBy("group_size").count().orderBy("group_size")
+
+
+@command
+def changes(spark, database: str, table: str, since: int = 0, output: str = ""):
+    """List the rows that the commits after version --since have inserted into a table and deleted from it."""
+    change = changes_since(open_store(spark, database), since, [table]).get(table)
+    if not change:
+        return None
+    inserted = change.inserted.selectExpr("'inserted' AS action", "*")
+    return _saved(inserted.union(change.deleted.selectExpr("'deleted'", "*")), output)
+
+
 @command
 def audit(spark, tables: str):
     """Count the rows that break each kind of rule."""
@@ -156,7 +175,7 @@ def build_graph(spark, tables: str, graph: str):
 @command
 def import_graph(spark, export: str, graph: str):
     """Store a graph that was exported as graph_node.parquet and graph_edge.parquet."""
-    return _sizes(replace_store(spark, graph, split_export(open_tables(spark, export))))
+    return _sizes(migrate.import_graph(spark, split_export(open_tables(spark, export)), graph))
 
 
 @command
@@ -165,6 +184,18 @@ def update_graph(spark, tables: str, graph: str):
     return migrate.update_graph(open_store(spark, graph), open_tables(spark, tables))["merge_report"]
 
 
+@command
+def sync_graph(spark, database: str, graph: str):
+    """Carry a database's commits over to its stored graph, which is built if there is none."""
+    return _sizes(sync.sync_graph(open_store(spark, database), graph))
+
+
+@command
+def rebuild_tables(spark, graph: str, database: str):
+    """Replace a database by the seven tables of a stored or exported graph."""
+    return _sizes(migrate.rebuild_tables(spark, open_tables(spark, graph), database))
+
+
 @command
 def prune_graph(spark, tables: str, graph: str):
     """Remove from a stored graph what the tables no longer have."""
@@ -217,6 +248,12 @@ def search(spark, text_index: str, words: str, limit: int = 10):
     return index.open_text_index(spark, text_index).search(words, limit)
 
 
+@command
+def search_titles(spark, database: str, phrase: str):
+    """Find the documents whose title contains a phrase in any case, through the database's title index."""
+    return title_index.search_titles(open_store(spark, database), spark.sql("SELECT ? AS phrase", [phrase]))
+
+
 @command
 def stream_database(spark, inbox: str, database: str, every: str = "", max_files: int = Inbox.max_files):
     """Load batches as they arrive. Like all streams, it stops when caught up unless --every gives an interval."""

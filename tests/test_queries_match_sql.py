@@ -7,7 +7,7 @@ from importlib.util import find_spec
 import pytest
 
 from shelfwork.queries import all_queries
-from tests.support import bag, run_sql
+from tests.support import rounded, run_sql
 
 QUERIES = all_queries()
 
@@ -45,6 +45,6 @@ def test_query_matches_its_sql(name, data_dir, results):
     expected_columns, expected = run_sql(data_dir, STATEMENTS[name])
     columns, rows = results[name].result()
     assert columns == expected_columns
-    assert bag(rows) == bag(expected)
+    assert rounded(rows) == rounded(expected)
     if name in ORDERED:
         assert rows == expected
