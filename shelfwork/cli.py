@@ -242,6 +242,12 @@ def index_documents(spark, tables: str, text_index: str, refresh: bool = False,
     return index.build_text_index(documents, text_index, buckets).tables["field_statistics"]
 
 
+@command
+def sync_index(spark, database: str, text_index: str):
+    """Carry a database's inserted and deleted documents over to its full-text index, building it if there is none."""
+    return index.sync_text_index(open_store(spark, database), text_index).tables["field_statistics"]
+
+
 @command
 def search(spark, text_index: str, words: str, limit: int = 10):
     """Find the most relevant documents in a full-text index."""

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwork.concurrency import in_parallel
+from shelfwork.operators.keys import Keys
 from shelfwork.operators.partitioning import estimated_bytes, spread
 from shelfwork.plans import ranking, search
 from shelfwork.plans.search import INDEXED_FIELDS, MAX_BLOCKS, IndexLayout, TextIndex
 from shelfwork.sources.arrangement import Arrangement
+from shelfwork.sources.changes import changes_since, followed_version
 from shelfwork.sources.scratch import materialize, materialize_measured, scratch_scope
 from shelfwork.sources.store import Snapshot, open_store
 
@@ -27,13 +29,16 @@ ID_SHARES = 16
 ORDERS = {"postings": ("term", "block", "doc_id"), "bounds": ("term", "block"), "documents": ("doc_id",)}
 PAGE_ROWS = {"postings": 256, "bounds": 512, "documents": 128}
 
+# Any JSON value by which a caller knows again what an index was made from.
+Source = str | dict | None
+
 
 def open_text_index(spark: SparkSession, folder: str) -> TextIndex:
     return _as_index(open_store(spark, folder))
 
 
 def build_text_index(
-    documents: DataFrame, folder: str, buckets: int | None = None, source: str | None = None
+    documents: DataFrame, folder: str, buckets: int | None = None, source: Source = None
 ) -> TextIndex:
     """Index titles and subjects afresh. Each table goes to `buckets` directories; by default as its size asks.
 
@@ -57,7 +62,7 @@ def build_text_index(
         return _as_index(staged.publish())
 
 
-def refresh_text_index(documents: DataFrame, folder: str) -> TextIndex:
+def refresh_text_index(documents: DataFrame, folder: str, source: Source = None) -> TextIndex:
     """Upsert documents into the index in `folder`. What is written follows the changed texts, not the index.
 
     The index's table `last_changes` then lists the postings whose counts changed. Appended parts are merged, and
@@ -74,16 +79,30 @@ def refresh_text_index(documents: DataFrame, folder: str) -> TextIndex:
         postings = materialize(postings, "postings")
         replaced = {"last_changes": search.frequency_changes(postings)}
         if not num_changed:
-            return _as_index(store.stage(replaced).publish())
+            return _as_index(store.stage(replaced, state={"source": source} if source else None).publish())
 
         replaced["field_statistics"] = search.field_statistics(postings, store["field_statistics"])
-        state = {"source": None, "revision": store.state["revision"] + 1}
+        state = {"source": source, "revision": store.state["revision"] + 1}
         entries = _entries(new_texts, index.layout.with_block(postings), state["revision"])
         entries["postings"] = search.net_postings(entries["postings"])
         folds = {name: partial(_merged, index.layout, name) for name in ORDERS}
         return _as_index(store.stage(replaced, _arranged(index.layout, entries), state).compacted(folds).publish())
 
 
+def sync_text_index(database: Snapshot, folder: str) -> TextIndex:
+    """Carry the commits that the index in `folder` has not seen over to it, or build it. Deleted documents go too."""
+    database, store = database.at(database.version), open_store(database.spark, folder)
+    documents = database["archive_document"]
+    if not store.version:
+        return build_text_index(documents, folder, source=database.origin)
+    unseen = changes_since(database, followed_version(store, database), ["archive_document"])
+    if not unseen:
+        return _as_index(store)
+    with scratch_scope(database.spark):
+        ids = Keys.of(unseen["archive_document"].touched, "doc_id")
+        return refresh_text_index(ids.table.join(ids.found_in(documents), "doc_id", "left"), folder, database.origin)
+
+
 def _postings(documents: DataFrame, sign: int) -> DataFrame:
     return search.term_frequencies(documents).withColumn("sign", F.lit(sign))
 

@@ -19,7 +19,7 @@ from shelfwork.operators.counting import stack
 from shelfwork.operators.keys import Keys
 from shelfwork.plans.graph import listed, node_rows, pair_rows, with_both_ends
 from shelfwork.schema import EDGES, KINDS, NODES, TABLES, EdgeKind, NodeKind
-from shelfwork.sources.changes import Change, changes_since
+from shelfwork.sources.changes import Change, changes_since, followed_version
 from shelfwork.sources.edits import delete_rows
 from shelfwork.sources.scratch import materialize, materialize_measured, scratch_scope
 from shelfwork.sources.store import Snapshot, open_store
@@ -35,13 +35,10 @@ def sync_graph(database: Snapshot, folder: str) -> Snapshot:
     """
     graph = open_store(database.spark, folder)
     if not graph.version:
-        return build_graph(database.spark, database, folder)
-    source = graph.state.get("source", {})
-    if source.get("folder") != database.origin["folder"]:
-        raise ValueError(f"The graph in {folder} was not built from {database.folder}.")
-    for version in range(source["version"] + 1, database.version + 1):
+        return build_graph(database.spark, database.at(database.version), folder)
+    for version in range(followed_version(graph, database) + 1, database.version + 1):
         with scratch_scope(database.spark):
-            graph = _with_commit(graph, open_store(database.spark, database.folder, version)).compacted().publish()
+            graph = _with_commit(graph, database.at(version)).compacted().publish()
     return graph
 
 

@@ -39,21 +39,22 @@ def unlinked_changes(database: Snapshot) -> dict[str, Change] | None:
         return None
     tables = ("book", "archive_document", "book_archive_link")
     changes = changes_since(database, database.state["linked_in_version"], tables)
-    return None if any(change.was_replaced for change in changes.values()) else changes
+    return changes if all(change.is_recorded for change in changes.values()) else None
 
 
 def update_title_index(database: Snapshot) -> Snapshot:
     """The index, with at least all documents that the database has committed. Only those that it lacks are written."""
-    committed = open_store(database.spark, database.folder, database.version)
-    index = open_store(database.spark, f"{database.folder}/_title_index")
-    unseen = changes_since(committed, index.state.get("indexed_version", 0), ["archive_document"])
-    if not unseen:
-        return index
-    change, state = unseen["archive_document"], {"indexed_version": committed.version}
-    if change.was_replaced:
-        arranged = {"title_gram": Arrangement("first_byte", page_rows=512)}
-        return index.stage(_grams(committed["archive_document"]), state=state, arranged=arranged).publish()
-    return index.stage(append=_grams(change.inserted), state=state).compacted({"title_gram": in_gram_order}).publish()
+    committed, index = database.at(database.version), open_store(database.spark, f"{database.folder}/_title_index")
+    state = {"indexed_version": committed.version}
+    if index.version:
+        change = changes_since(committed, index.state["indexed_version"], ["archive_document"]).get("archive_document")
+        if not change:
+            return index
+        if change.is_recorded:
+            grown = index.stage(append=_grams(change.inserted), state=state)
+            return grown.compacted({"title_gram": in_gram_order}).publish()
+    arranged = {"title_gram": Arrangement("first_byte", page_rows=512)}
+    return index.stage(_grams(committed["archive_document"]), state=state, arranged=arranged).publish()
 
 
 def documents_near(database: Snapshot, titles: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from shelfwork.operators.joins import fan_out, lookup
+
 INDEXED_FIELDS = ("title", "subject")
 # The usual BM25 parameters: how fast repeats of a term saturate, and how much a field's length matters.
 K1 = 1.2
@@ -38,6 +40,11 @@ class FieldStatistics(NamedTuple):
     num_docs: int
     mean_length: float
 
+    def term_score(self, df: str, tf: str, dl: str) -> str:
+        """SQL for what one term in this field adds to a score."""
+        rarity = f"ln(1 + ({self.num_docs} - {df} + 0.5D) / ({df} + 0.5D))"
+        return f"{rarity} * {tf} / ({tf} + {K1}D * ({1 - B}D + {B}D * {dl} / {self.mean_length!r}D))"
+
 
 class Place(NamedTuple):
     """Where a document stands in a ranking. Better places sort first."""
@@ -58,11 +65,7 @@ class Block(NamedTuple):
 
 def score(fields: Mapping[str, FieldStatistics], df: str = "df") -> Column:
     """The aggregate that gives the rounded `score` of a document's postings. `df` is SQL."""
-    cases = " ".join(
-        f"WHEN '{field}' THEN ln(1 + ({num_docs} - {df} + 0.5D) / ({df} + 0.5D))"
-        f" * tf / (tf + {K1}D * ({1 - B}D + {B}D * dl / {mean_length!r}D))"
-        for field, (num_docs, mean_length) in fields.items()
-    )
+    cases = " ".join(f"WHEN '{field}' THEN {own.term_score(df, 'tf', 'dl')}" for field, own in fields.items())
     return F.expr(f"round(sum({f'CASE field {cases} END' if cases else '0D'}), {DECIMALS}) AS score")
 
 
@@ -91,8 +94,16 @@ def merged_bounds(bounds: DataFrame) -> DataFrame:
 
 def document_frequencies(bounds: DataFrame) -> DataFrame:
     """Each `field` and `term` with `df`, its number of documents."""
-    totals = bounds.groupBy("term").agg(*(F.expr(f"sum({field}_df) AS {field}") for field in INDEXED_FIELDS))
-    return totals.unpivot("term", list(INDEXED_FIELDS), "field", "df").where("df > 0")
+    return _frequency_by_field(bounds).unpivot("term", list(INDEXED_FIELDS), "field", "df").where("df > 0")
+
+
+def bounds_by_query(bounds: DataFrame, terms: DataFrame, fields: Mapping[str, FieldStatistics]) -> DataFrame:
+    """`QueryBounds` for a table of `query` and `term`: each query's blocks with their `bound` and `first_id`."""
+    scores = " + ".join(own.term_score(name, f"shape.{name}_tf", f"shape.{name}_dl") for name, own in fields.items())
+    highest = f"array_max(transform(shapes, shape -> {scores or '0D'})) AS highest"
+    by_term = lookup(bounds, _frequency_by_field(bounds), "term").selectExpr("term", "block", "first_id", highest)
+    bound = F.expr(f"round(sum(highest) + {SLACK}D, {DECIMALS}) AS bound")
+    return fan_out(by_term, terms, "term").groupBy("query", "block").agg(bound, F.expr("min(first_id) AS first_id"))
 
 
 class QueryBounds:
@@ -141,6 +152,10 @@ def minor_terms(blocks: Iterable[Block], needed: float) -> Counter[str]:
     return minor
 
 
+def _frequency_by_field(bounds: DataFrame) -> DataFrame:
+    return bounds.groupBy("term").agg(*(F.expr(f"sum({field}_df) AS {field}") for field in INDEXED_FIELDS))
+
+
 def _best_shapes(documents: DataFrame) -> DataFrame:
     """Keep the shapes that no other beats under all statistics: by having the term as often, and as densely."""
     beats = " AND ".join(

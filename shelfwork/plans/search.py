@@ -17,6 +17,7 @@ from shelfwork.operators.ordering import first_per_key, top_per_group, top_rows
 from shelfwork.plans import ranking
 from shelfwork.plans.ranking import INDEXED_FIELDS, Block, FieldStatistics, Place, QueryBounds
 from shelfwork.schema import Tables
+from shelfwork.sources.scratch import materialize
 
 # Up to this many search terms or hits are fetched and pushed down to a scan as a filter.
 MAX_PUSHED_VALUES = 1_000
@@ -140,11 +141,10 @@ class TextIndex:
 
     def postings(self, terms: Collection[str] | None = None) -> DataFrame:
         """The current postings with their term's `df`: all, or those of some terms, which reads only these."""
-        wanted = "true" if terms is None else self.layout.has_term(terms)
-        counts = ranking.document_frequencies(self.tables["bounds"].where(wanted))
+        counts = ranking.document_frequencies(self._of_terms("bounds", terms))
         # The counts of given terms are a row for each of them and field.
         counts = counts if terms is None else F.broadcast(counts)
-        joined = lookup(self._current(self.tables["postings"].where(wanted)), counts, "field", "term")
+        joined = lookup(self._current(self._of_terms("postings", terms)), counts, "field", "term")
         return joined.select("field", "term", "doc_id", "tf", "dl", "df")
 
     def texts(self, documents: DataFrame) -> DataFrame:
@@ -166,18 +166,33 @@ class TextIndex:
         return found.selectExpr("rank", "doc_id", *INDEXED_FIELDS, "score").orderBy("rank").limit(limit)
 
     def search_many(self, queries: DataFrame, limit: int = 10) -> DataFrame:
-        """The best matches for each distinct value of the column `query`, in one pass over the postings."""
+        """The best matches for each distinct value of the column `query`, however many there are.
+
+        Each query's best blocks give it a score to beat. Only the postings of blocks that can beat it are added up.
+        """
         terms = queries.select("query").distinct()
-        terms = terms.selectExpr("query", f"explode(array_distinct({text.tokens('query')})) AS term")
+        terms = materialize(terms.selectExpr("*", f"explode(array_distinct({text.tokens('query')})) AS term"), "terms")
         wanted = [row.term for row in terms.select("term").distinct().take(MAX_PUSHED_VALUES + 1)]
-        candidates = self.postings(wanted if len(wanted) <= MAX_PUSHED_VALUES else None)
-        scores = fan_out(candidates, terms, "term").groupBy("query", "doc_id").agg(ranking.score(self._fields))
-        ranked = top_per_group(scores, "query", [F.desc("score"), "doc_id"], limit)
+        wanted = wanted if len(wanted) <= MAX_PUSHED_VALUES else None
+        postings = self.layout.with_block(self.postings(wanted))
+        blocks = materialize(ranking.bounds_by_query(self._of_terms("bounds", wanted), terms, self._fields), "blocks")
+
+        def best_in(chosen: DataFrame) -> DataFrame:
+            asked = materialize(lookup(chosen.select("query", "block"), terms, "query"), "asked")
+            scores = fan_out(postings, asked, "term", "block").groupBy("query", "doc_id")
+            return top_per_group(scores.agg(ranking.score(self._fields)), "query", [F.desc("score"), "doc_id"], limit)
+
+        last = best_in(top_per_group(blocks, "query", [F.desc("bound"), "first_id"], limit)).where(f"rank = {limit:d}")
+        can_place = "score IS NULL OR bound > score OR bound = score AND first_id <= doc_id"
+        ranked = best_in(lookup(blocks, last, "query", how="left").where(can_place))
         return ranked.select("query", "rank", "doc_id", "score")
 
+    def _of_terms(self, table: str, terms: Collection[str] | None) -> DataFrame:
+        return self.tables[table] if terms is None else self.tables[table].where(self.layout.has_term(terms))
+
     def _best_places(self, terms: set[str], limit: int) -> list[Place]:
         """Fill the list from the best blocks, then try all that may beat it. One term seldom leaves any."""
-        bounds = QueryBounds(self.tables["bounds"].where(self.layout.has_term(terms)).collect(), self._fields)
+        bounds = QueryBounds(self._of_terms("bounds", terms).collect(), self._fields)
         best, waiting, run = [], bounds.blocks, limit
 
         def improved(blocks: Sequence[Block], documents: str = "true") -> list[Place]:

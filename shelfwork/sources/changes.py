@@ -12,7 +12,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from shelfwork.sources.store import Snapshot, open_store
+from shelfwork.sources.files import Folder
+from shelfwork.sources.store import Snapshot
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,12 @@ class Change:
     def was_replaced(self) -> bool:
         return any(record.get("replaced", True) for record in self.records)
 
+    @property
+    def is_recorded(self) -> bool:
+        """Whether the rows can be read from records: the table was not replaced, and nobody has removed them since."""
+        folder = Folder(self.after.spark, f"{self.after.folder}/{self.name}")
+        return not self.was_replaced and all(map(folder.has, self._parts("inserted") + self._parts("deleted")))
+
     @property
     def inserted(self) -> DataFrame:
         return self.after[self.name].exceptAll(self._old_rows) if self.was_replaced else self._recorded("inserted")
@@ -49,8 +56,11 @@ class Change:
         new_rows = self.after[self.name]
         return self.before[self.name].select(new_rows.columns) if self.name in self.before else new_rows.where("false")
 
+    def _parts(self, action: str) -> list[str]:
+        return [part for record in self.records for part in record[action]]
+
     def _recorded(self, action: str) -> DataFrame:
-        parts = [part for record in self.records for part in record[action]]
+        parts = self._parts(action)
         return self.after.read_parts(self.name, parts) if parts else self.after[self.name].where("false")
 
 
@@ -59,7 +69,7 @@ def changes_since(store: Snapshot, version: int, names: Iterable[str]) -> dict[s
 
     Nothing is known about a table that is read from elsewhere, so it counts as replaced.
     """
-    states = [*(open_store(store.spark, store.folder, number) for number in range(version, store.version + 1)), store]
+    states = [*map(store.at, range(version, store.version + 1)), store]
     changes = {}
     for name in names:
         entries = [state.tables.get(name, {}) for state in states]
@@ -67,3 +77,11 @@ def changes_since(store: Snapshot, version: int, names: Iterable[str]) -> dict[s
         if records:
             changes[name] = Change(name, states[0], store, records)
     return changes
+
+
+def followed_version(follower: Snapshot, store: Snapshot) -> int:
+    """The version of `store` that a follower has recorded as its `source`. One with another source is refused."""
+    source = follower.state.get("source")
+    if not isinstance(source, Mapping) or source["folder"] != store.origin["folder"]:
+        raise ValueError(f"{follower.folder} was not built from {store.folder}.")
+    return source["version"]

@@ -1,10 +1,12 @@
 """Deleting by file, the record of each commit's changes, and the graph that follows it."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from shelfwork import open_store, open_tables
+from shelfwork.jobs.index import sync_text_index
 from shelfwork.jobs.sync import sync_graph
 from shelfwork.operators.keys import Keys
 from shelfwork.plans.graph import graph_of
@@ -51,8 +53,16 @@ def test_commits_record_the_rows_that_they_insert_and_delete(spark, folder):
         assert (name, change.was_replaced) == ("a", False)
         assert (ids(change.inserted), ids(change.deleted)) == (inserted, [1, 2, 7])
     assert changes_since(third, 3, ["a", "b"]) == {}
-    # The part whose only file was rewritten, and the record of the deleted rows.
-    assert len(unused_paths(spark, folder)) == 2 and unused_paths(spark, folder, oldest_version=2) == []
+    # A rewritten file, the part whose only file was rewritten, and the record of the deleted rows.
+    assert len(unused_paths(spark, folder)) == 3 and unused_paths(spark, folder, oldest_version=2) == []
+
+
+def test_no_row_is_lost_when_rewritten_files_have_been_removed(spark, folder):
+    store = open_store(spark, folder).stage({"a": spark.range(0, 8, 1, 4)}).publish()
+    store = delete_rows(store, {"a": [keys(spark, "id bigint", [(0,)])]}).publish()
+    [rewritten] = [path for path in map(Path, unused_paths(spark, folder)) if path.is_file()]
+    rewritten.unlink()
+    assert ids(delete_rows(store, {"a": [keys(spark, "id bigint", [(2,), (4,)])]})["a"]) == [1, 3, 5, 6, 7]
 
 
 def test_a_replaced_table_is_compared_and_a_compaction_is_no_change(spark, folder):
@@ -121,3 +131,14 @@ def test_a_small_commit_rewrites_one_file_of_the_graph(spark, database, folder):
     assert len(files(built, "LINKED_TO") - files(synced, "LINKED_TO")) == 1 < len(files(built, "LINKED_TO"))
     with pytest.raises(ValueError, match="not built from"):
         sync_graph(open_store(spark, f"{folder}-other").publish(), folder)
+
+
+def test_a_text_index_follows_inserted_and_deleted_documents(spark, database, tmp_path, folder):
+    sync_text_index(database, folder)
+    arrival = {"archive_document": frame(spark, "archive_document", [(9, "z", "History at sea")])}
+    changed = delete_rows(database, {"archive_document": [keys(spark, "doc_id bigint", [(1,)])]}).stage(append=arrival)
+    changed = changed.publish()
+    synced, new = sync_text_index(changed, folder), sync_text_index(changed, str(tmp_path / "new"))
+    hits = synced.search("history").collect()
+    assert hits == new.search("history").collect() and {hit.doc_id for hit in hits} == {2, 9}
+    assert sync_text_index(changed, folder).tables.version == synced.tables.version

@@ -154,7 +154,17 @@ def large_indexes(spark, tmp_path_factory):
     return [(built, documents), (index.refresh_text_index(as_frame(spark, changed), folder), documents | changed)]
 
 
-@pytest.mark.parametrize("query", ["w0", "w1", "report", "w299", "w0 w1", "w0 w299 absent", "report w7 w3 w40", "gone"])
+QUERIES = ["w0", "w1", "report", "w299", "w0 w1", "w0 w299 absent", "report w7 w3 w40", "gone"]
+
+
+def test_many_searches_at_once_give_the_hits_of_scoring_every_document(spark, large_indexes):
+    text_index, documents = large_indexes[1]
+    hits = [(query, *hit) for query in QUERIES for hit in ranked_by_scoring_all(documents, query)]
+    found = text_index.search_many(frame(spark, "query string", [(query,) for query in QUERIES]))
+    assert bag(found) == bag((query, rank, doc_id, score) for query, rank, doc_id, _, _, score in hits)
+
+
+@pytest.mark.parametrize("query", QUERIES)
 def test_passing_over_blocks_gives_the_hits_of_scoring_every_document(large_indexes, query):
     for text_index, documents in large_indexes:
         assert text_index.search(query).collect() == ranked_by_scoring_all(documents, query)

@@ -122,4 +122,6 @@ def test_a_job_writes_only_what_it_changes_and_answers_from_that(spark, small_di
     folders, publish = set(), Snapshot.publish
     monkeypatch.setattr(Snapshot, "publish", lambda snapshot: folders.add(snapshot.folder) or publish(snapshot))
     assert "Join" not in final_plan(all_queries()[name](spark, small_dir))
-    assert sorted(part.parent.name for part in Path(*folders).glob("*/v0*")) == sorted(written)
+    writes = [(part.parent.name, part.name.partition("-")[0]) for part in Path(*folders).glob("*/v0*")]
+    assert {table for table, _ in writes} == written
+    assert len(set(writes)) == len(writes), "a commit wrote a table twice"
