@@ -143,9 +143,9 @@ class Load:
         if first_batch is None:
             # Linking follows a batch, so without any not even the stored rows are linked.
             return empty_tables(self._spark)["book_archive_link"].selectExpr("*", "0L AS batch_id")
-        already_linked = title_index.unlinked_changes(self._database) == {}
-        documents_near = partial(title_index.documents_near, self._database) if already_linked else None
-        return loading.new_links(books, documents, self._stored, first_batch, documents_near)
+        changes = title_index.unlinked_changes(self._database)
+        near = partial(title_index.documents_near, self._database)
+        return loading.new_links(books, documents, self._stored, first_batch, changes, near)
 
 
 def scan_responses(batches: DataFrame, source: Source, folder: str) -> Snapshot:

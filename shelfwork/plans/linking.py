@@ -106,13 +106,17 @@ def links_after(changes: Mapping[str, Change], db: Tables, documents_near: Docum
     return stack(matches).select("book_id", "doc_id").distinct()
 
 
-def missing_links(matches: DataFrame, db: Tables) -> DataFrame:
-    """Those of some distinct pairs that the link table lacks, numbered on from its highest id."""
+def unlinked(matches: DataFrame, db: Tables) -> DataFrame:
+    """Those of some pairs of `book_id` and `doc_id` that the link table lacks, each once."""
     pair = ["book_id", "doc_id"]
     matches = Keys.of(matches, *pair)
-    stored = matches.found_in(db["book_archive_link"]).select(pair).distinct()
-    missing = materialize(matches.table.join(stored, pair, "anti"), "missing-links")
-    return number_rows(missing, pair, "link_id", highest(db["book_archive_link"], "link_id"))
+    return matches.table.join(matches.found_in(db["book_archive_link"]).select(pair).distinct(), pair, "anti")
+
+
+def missing_links(matches: DataFrame, db: Tables) -> DataFrame:
+    """The `unlinked` pairs as links, numbered on from the highest stored id."""
+    missing = materialize(unlinked(matches, db), "missing-links")
+    return number_rows(missing, missing.columns, "link_id", highest(db["book_archive_link"], "link_id"))
 
 
 def audit_links(db: Tables) -> DataFrame:

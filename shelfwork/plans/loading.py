@@ -6,6 +6,7 @@ order. Each function returns a table's new rows with their final ids and the `ba
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,9 +19,10 @@ from shelfwork.operators.counting import stack
 from shelfwork.operators.joins import lookup, narrowed
 from shelfwork.operators.ordering import first_per_key, highest, number_rows, with_next
 from shelfwork.operators.upsert import rows_to_insert
-from shelfwork.plans.linking import BookTitles, DocumentsNear, lowercased, stored_pairs
+from shelfwork.plans.linking import BookTitles, DocumentsNear, links_after, lowercased, stored_pairs, unlinked
 from shelfwork.plans.records import ARRIVAL, Source
 from shelfwork.schema import Tables
+from shelfwork.sources.changes import Change
 from shelfwork.sources.scratch import materialize
 
 
@@ -125,18 +127,20 @@ def new_links(
     new_documents: DataFrame,
     stored: Tables,
     first_batch: int,
-    documents_near: DocumentsNear | None = None,
+    changes: Mapping[str, Change] | None,
+    documents_near: DocumentsNear,
 ) -> DataFrame:
     """The links that linking by title after every batch would add.
 
     A document holds its lowercased title from its own batch until the next batch that brings that title.
     It is linked to each matching book that arrives before then. Stored rows count as arriving in
-    `first_batch`. If they are linked with each other already, pass `documents_near` to match only pairs with a new end.
+    `first_batch`. If they have been linked with each other and the `changes` since are known, only pairs with a new or
+    changed end are matched.
     """
     added_books = new_books.selectExpr("book_id", "title", "batch_id AS book_batch")
     stored_books = stored["book"].selectExpr("book_id", "title", f"{first_batch}L AS book_batch")
     known_pairs = stored_pairs(stored)
-    if documents_near:
+    if changes is not None:
         # Stored books are only scanned. The few that a new document may match go on to be grouped and joined.
         near_new_documents = possibly_contained(stored_books, fold_case("title"), new_documents, fold_case("title"))
         new_titles, old_titles, stored_documents = in_parallel(
@@ -162,10 +166,24 @@ def new_links(
         .selectExpr("greatest(batch_id, book_batch) AS batch_id", "book_id", "doc_id")
         .join(known_pairs, ["book_id", "doc_id"], "anti")
     )
+    if changes:
+        links = links.unionByName(_overdue_links(new_documents, stored, first_batch, changes, documents_near))
     last_link = highest(stored["book_archive_link"], "link_id")
     return number_rows(materialize(links, "links"), ["batch_id", "book_id", "doc_id"], "link_id", last_link)
 
 
+def _overdue_links(
+    new_documents: DataFrame, stored: Tables, first_batch: int, changes: Mapping[str, Change], near: DocumentsNear
+) -> DataFrame:
+    """The links between stored rows that `changes` call for, except to documents that the first batch displaces."""
+    displaced = lowercased(new_documents.where(f"batch_id = {first_batch}L")).distinct()
+
+    def still_holding(titles: DataFrame) -> DataFrame:
+        return lookup(lowercased(near(titles), "doc_id", "title"), displaced, "title_lower", how="anti")
+
+    return unlinked(links_after(changes, stored, still_holding), stored).selectExpr("*", f"{first_batch}L AS batch_id")
+
+
 def _title_holders(new_documents: DataFrame, stored_documents: DataFrame, first_batch: int) -> DataFrame:
     """Each batch's last document of every lowercased title, with the batch that displaces it in `until`."""
     documents = stack(

@@ -150,3 +150,16 @@ def test_a_small_delivery_does_not_regroup_the_stored_titles(spark, folder):
         assert max(pq.read_table(table).num_rows for table in intermediates) == 5
     assert contents(extended) == as_bags(Database().load(batches))
     assert open_store(spark, f"{folder}/_title_index").state == {"indexed_version": database.version}
+
+
+def test_a_load_also_links_what_other_jobs_have_inserted_since_the_last(spark, folder):
+    database = load_database(frame(spark, "harvest_batch", TWO_BATCHES[:1]), folder)
+    # The second batch displaces the stored document that the first of these books matches.
+    inserted = {"book": [(7, "se", None, None, False), (8, "ear", None, None, False)]}
+    inserted["archive_document"] = [(9, "z", "Research", *[None] * 5)]
+    database.stage(append={name: frame(spark, name, rows) for name, rows in inserted.items()}).publish()
+    model = Database()
+    for name, rows in model.load(TWO_BATCHES[:1]).items():
+        rows += inserted.get(name, [])
+    extended = extend_database(frame(spark, "harvest_batch", TWO_BATCHES), folder)
+    assert contents(extended) == as_bags(model.load(TWO_BATCHES[1:]))
