@@ -142,7 +142,7 @@ class ContentModel:
         tokens = tokenize(html, self.is_furniture).tokens
         places = _places(tokens)
         scores = [self.weight(place, token.kind) * _size(token) for token, place in zip(tokens, places)]
-        region = _whole_blocks(tokens, best_region(scores))
+        region = _whole_blocks(tokens, best_region(_with_opening_tags(scores)))
         widened = _with_headline(tokens, region)
         return _text(tokens[region if OUTSIDE in places[widened.start : region.start] else widened])
 
@@ -395,6 +395,18 @@ def _prior(kind: str) -> float:
     return {"a": 0.6, LINK_WORD: 0.3, FURNITURE: 0.4}.get(kind, 0.9 if flows else 0.15)
 
 
+def _with_opening_tags(scores: Sequence[float]) -> Sequence[float]:
+    """Charge each run of words with the tag before it, so that a region also pays for the tag that opens it.
+
+    A page whose few words would all be outweighed is left as it is.
+    """
+    charged = list(scores)
+    for at in range(1, len(scores)):
+        if scores[at - 1] < 0 < scores[at]:
+            charged[at - 1 : at + 1] = 0.0, scores[at - 1] + scores[at]
+    return charged if max(charged, default=0) > 0 else scores
+
+
 def _whole_blocks(tokens: Sequence[Token], region: slice) -> slice:
     """Widen a region to the ends of its first and last blocks, so that no sentence is cut at a link."""
     start, stop = region.start, region.stop

@@ -101,6 +101,11 @@ def test_nothing_of_an_article_is_lost_to_its_names_or_tables(trained, page, tex
     assert trained.extract(f"<nav>{LINKS}</nav>{page}<footer>{ASIDE}</footer>") == text
 
 
+def test_a_short_article_is_not_given_up_for_longer_prose_in_a_nameless_box(trained):
+    assert trained.extract(f"<article><p>Closed today.</article><div><p>{FIRST} {ASIDE}</div>") == "Closed today."
+    assert trained.extract("<div>Closed today.</div>") == "Closed today."
+
+
 def test_labelled_pages_teach_which_names_mark_furniture(spark):
     page = f"<div class=werbung><p>{ASIDE} {SECOND}</div><div class=notice><p>{FIRST}</div>"
     labelled = spark.createDataFrame([(page, FIRST)] * 100, "html string, label string")

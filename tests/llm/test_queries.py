@@ -8,6 +8,7 @@ from itertools import accumulate
 
 import duckdb
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from shelfwork.llm import queries, queries_sql
@@ -70,7 +71,7 @@ def test_learned_weights_find_the_article_of_held_out_pages_that_mark_nothing(sp
     def share_exact(weights):
         return np.mean([weights.extract(bare) == article(page) for bare, page in zip(unmarked, pages)])
 
-    assert share_exact(ContentModel()) < 0.7 and share_exact(model) > 0.95
+    assert share_exact(ContentModel()) < 0.8 and share_exact(model) > 0.95
 
 
 def test_page_texts(run, sql):
@@ -140,3 +141,10 @@ def test_byte_bpe_round_trips(run, texts, rank_library, ranks_path):
 
 def test_benchmark_matches(run, sql):
     assert run(queries.benchmark_matches) == sql(queries_sql.BEST_DOCUMENTS_PER_ITEM)
+
+
+@pytest.mark.parametrize("query", [queries.whitened_embeddings, queries.byte_bpe_round_trips])
+def test_empty_tables_give_no_rows(spark, data_dir, tmp_path, query):
+    for name in ("documents", "embeddings"):
+        pq.write_table(pq.read_schema(f"{data_dir}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
+    assert query(spark, str(tmp_path)).collect() == []
