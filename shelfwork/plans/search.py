@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.functions import text
-from shelfwork.operators.joins import fan_out, lookup, narrowed
-from shelfwork.operators.keys import MAX_LISTED_KEYS, any_of
+from shelfwork.operators.joins import fan_out, lookup
+from shelfwork.operators.keys import MAX_LISTED_KEYS, Keys, any_of
 from shelfwork.operators.ordering import first_per_key, top_per_group, top_rows
 from shelfwork.plans import ranking
 from shelfwork.plans.ranking import INDEXED_FIELDS, Block, FieldStatistics, Place, QueryBounds
@@ -149,7 +149,8 @@ class TextIndex:
 
     def texts(self, documents: DataFrame) -> DataFrame:
         """The indexed title and subject of those `documents` that the index has."""
-        return self._latest(narrowed(self.tables["documents"], documents, "doc_id")).select("doc_id", *INDEXED_FIELDS)
+        stored = Keys.of(documents, "doc_id").found_in(self.tables["documents"])
+        return self._latest(stored).select("doc_id", *INDEXED_FIELDS)
 
     def search(self, query: str, limit: int = 10) -> DataFrame:
         """The best matches with their texts. Only the pages of promising blocks and of the hits are read.
@@ -159,7 +160,7 @@ class TextIndex:
         terms = set(text.tokenize(query))
         if len(terms) > MAX_BOUNDED_TERMS or limit > MAX_PUSHED_VALUES:
             scores = self.postings(terms).groupBy("doc_id").agg(ranking.score(self._fields))
-            hits = top_rows(scores, [F.desc("score"), "doc_id"], limit)
+            hits = materialize(top_rows(scores, [F.desc("score"), "doc_id"], limit), "hits")
             found = hits.join(self.texts(hits), "doc_id")
         else:
             found = self._with_texts(self._best_places(terms, limit))
