@@ -149,7 +149,7 @@ class ContentModel:
     def _probability(self, place: str, kind: str) -> float:
         """A tag that has seldom been seen inside or outside of an article is taken to be like the others there."""
         alike = [own for (other, _), own in self.counts.items() if other == place != ANYWHERE]
-        inside, seen = map(sum, zip((PRIOR_TOKENS * _prior(kind), PRIOR_TOKENS), *alike))
+        inside, seen = map(sum, zip((_prior(kind), 1), *alike))
         expected = inside / seen
         inside, seen = self.counts.get((place, kind), (0, 0))
         assumed = max(PRIOR_TOKENS, seen * PRIOR_SHARE / (1 - PRIOR_SHARE))
