@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 from typing import NamedTuple
 
@@ -119,7 +119,7 @@ class QueryBounds:
                 self.frequencies[field, row.term] += row[f"{field}_df"]
         self.blocks = sorted(self._block(number, rows) for number, rows in by_block.items())
 
-    @property
+    @cached_property
     def score(self) -> Column:
         """`score` for the postings of these terms, which consist of letters and numbers and so need no escaping."""
         entries = ", ".join(f"'{field} {term}', {df}L" for (field, term), df in self.frequencies.items())

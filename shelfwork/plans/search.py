@@ -91,7 +91,7 @@ class IndexLayout:
         return f"{self._in_buckets([f'{own:d}L' for own in ids])} AND {any_of('doc_id', ids)}" if ids else "false"
 
     def _in_buckets(self, values: Sequence[str]) -> str:
-        return f"bucket IN ({', '.join(map(self._bucket, values))})"
+        return f"bucket IN ({', '.join(map(self._bucket, values)) if self.buckets > 1 else 0})"
 
     def _bucket(self, value: str) -> str:
         return f"int(pmod(xxhash64({value}), {self.buckets:d}))"
@@ -161,10 +161,10 @@ class TextIndex:
         if len(terms) > MAX_BOUNDED_TERMS or limit > MAX_PUSHED_VALUES:
             scores = self.postings(terms).groupBy("doc_id").agg(ranking.score(self._fields))
             hits = materialize(top_rows(scores, [F.desc("score"), "doc_id"], limit), "hits")
-            found = hits.join(self.texts(hits), "doc_id")
+            found = hits.join(self.texts(hits), "doc_id").selectExpr("rank", "doc_id", *INDEXED_FIELDS, "score")
         else:
             found = self._with_texts(self._best_places(terms, limit))
-        return found.selectExpr("rank", "doc_id", *INDEXED_FIELDS, "score").orderBy("rank").limit(limit)
+        return found.orderBy("rank").limit(limit)
 
     def search_many(self, queries: DataFrame, limit: int = 10) -> DataFrame:
         """The best matches for each distinct value of the column `query`, however many there are.
@@ -224,8 +224,8 @@ class TextIndex:
     def _with_texts(self, places: Sequence[Place]) -> DataFrame:
         found = self._latest(self.tables["documents"].where(self.layout.has_id([own.doc_id for own in places])))
         rank = f"int(array_position(array({', '.join(f'{own.doc_id:d}L' for own in places)}), doc_id))"
-        scores = f"array({', '.join(f'{-own.negated_score!r}D' for own in places)})"
-        return found.selectExpr("*", f"{rank} AS rank", f"double(get({scores}, {rank} - 1)) AS score")
+        score = f"double(get(array({', '.join(f'{-own.negated_score!r}D' for own in places)}), {rank} - 1))"
+        return found.selectExpr(f"{rank} AS rank", "doc_id", *INDEXED_FIELDS, f"{score} AS score")
 
     def _current(self, postings: DataFrame) -> DataFrame:
         return net_postings(postings) if self._is_refreshed else postings
