@@ -5,8 +5,9 @@ clamped there, and the excess is shared again among the others, until none is ab
 often as its source has whole epochs, and a seeded choice of documents is taken once more for the fraction.
 
 For that choice, a hash deals each source into bands, which are taken in order until the fraction is reached. So nearly
-every document learns its fate from its own hash. Only a *margin*, a band that is taken in part, is shuffled. The gap
-that a margin leaves is carried on to the following bands, until none of their documents fits in it.
+every document learns its fate from its own hash. Only a *margin*, a band that is taken in part, is sorted. The gap
+that a margin leaves is carried on to the following bands, until none of their documents fits in it. All this is decided
+once, on a table of keys and sizes. The documents themselves then only look up their source's plan and the few *picks*.
 
 A very long document is drawn by its own hash, with the fraction as its chance. Those drawn form a band ahead of all
 others, where the most is left to make up for them. The rest come last, unless the short ones fall short without them.
@@ -15,11 +16,11 @@ others, where the most is left to make up for them. The rest come last, unless t
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwork.operators.counting import stack
 from shelfwork.operators.ordering import number_rows
 from shelfwork.sources.scratch import materialize, materialize_measured
 
@@ -31,10 +32,15 @@ STRATUM_SIZE = 512
 FILL_PASSES = 3
 # A document is very long if it has more than this share of the size of an average band.
 LONG_SHARE = 0.25
+# Picks are broadcast up to this measured size. Beyond it, the documents of the margins are shuffled to meet them.
+MAX_BROADCAST_BYTES = 32 << 20
 
 IS_LONG = f"size * bands > {LONG_SHARE} * source_size"
 # A document's draw as a number from 0 to 1.
 LOT = "shiftrightunsigned(draw, 11) / power(2, 53)"
+CLOSES = "size <=> closer.size AND draw <=> closer.draw"
+# All that the choice sees of a document. Rows that share an id and a size look alike.
+LOOKS = ("source", "draw", "size")
 
 RESULTS = ("source_size", "target", "repeats", "taken")
 Weights = Sequence[float] | Mapping[str | None, float]
@@ -78,7 +84,7 @@ def mix_sources(
     keys = materialize(rows.drop("row"), "mix_keys")
     sources = keys.groupBy(F.col("own_source").alias("source"))
     sources = materialize(sources.agg(F.count("*").alias("n_docs"), F.sum("size").alias("source_size")), "sources")
-    chosen = _chosen(rows, _plan(keys, water_fill(sources, weights, max_epochs, budget_share)))
+    chosen = _chosen(rows, *_plan(keys, water_fill(sources, weights, max_epochs, budget_share)))
     repeats = F.expr("IF(size > 0, epochs + int(extra), 0)")
     taken = repeats * F.col("size")
     return chosen.select("row.*", "source_size", "target", repeats.alias("repeats"), taken.alias("taken"))
@@ -148,8 +154,11 @@ def _with_last_lot(keys: DataFrame, targets: DataFrame) -> DataFrame:
     return materialize(drawn.selectExpr(*targets.columns, last_lot), "mix_targets")
 
 
-def _plan(keys: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each source with its whole `epochs`, the `steps` that fill the `rest`, and the `closer` that rounds it up."""
+def _plan(keys: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each source with its whole `epochs`, the `steps` that fill the `rest`, and the `closer` that rounds it up.
+
+    The second table has the picks: of `n_alike` documents in a margin or like the closer, `n_picked` are taken.
+    """
     targets = targets.selectExpr(
         "source",
         "source_size",
@@ -158,31 +167,44 @@ def _plan(keys: DataFrame, targets: DataFrame) -> DataFrame:
         f"least(ceil(n_docs / {STRATUM_SIZE}), {SLICES}) AS bands",
     ).withColumn("rest", F.expr("greatest(target - epochs * source_size, 0)"))
     targets = _with_last_lot(keys, targets)
-    steps = _steps(keys, targets).groupBy(F.col("source").alias("name"))
-    steps = steps.agg(F.expr("sort_array(collect_list(struct(margin, room, fraction, strata))) AS steps"))
+    steps, margins = _steps(keys, targets)
+    steps = steps.groupBy(F.col("source").alias("name"))
+    steps = steps.agg(F.expr("sort_array(collect_list(struct(margin, room))) AS steps"))
     plan = materialize(targets.join(steps, F.expr("source <=> name"), "left").drop("name"), "mix_steps")
 
     # The smallest document that is left is taken too if that comes nearer to the target.
-    unrounded = _chosen(keys, plan.withColumn("closer", F.lit(None).cast("struct<size long, draw long>")))
-    closers = unrounded.groupBy(F.col("source").alias("name")).agg(
+    settled = _with_step(keys, plan).where("NOT in_margin").selectExpr(*LOOKS, "fits AS extra")
+    closers = stack([settled, *margins]).groupBy(F.col("source").alias("name"))
+    closers = closers.agg(
         F.expr("min(IF(NOT extra AND size > 0, struct(size, draw), NULL)) AS closer"),
-        F.expr("max(rest) - sum(IF(extra, size, 0)) AS gap"),
+        F.expr("sum(IF(extra, size, 0)) AS filled"),
     )
-    closed = plan.join(closers.where("closer.size < 2 * gap"), F.expr("source <=> name"), "left")
-    return materialize(closed.drop("name", "gap"), "mix_plan")
+    closed = plan.join(closers, F.expr("source <=> name AND closer.size < 2 * (rest - filled)"), "left")
+    plan = materialize(closed.drop("name", "filled"), "mix_plan")
+
+    alike = _with_step(keys, plan).where(f"in_margin OR {CLOSES}")
+    votes = [alike.selectExpr(*LOOKS, "false AS extra", f"{CLOSES} AS closes")]
+    votes += [margin.where("extra").withColumn("closes", F.lit(False)) for margin in margins]
+    counts = F.expr("count_if(NOT extra) AS n_alike"), F.expr("count_if(extra) + int(any(closes)) AS n_picked")
+    return plan, stack(votes).groupBy(*LOOKS).agg(*counts).where("n_picked > 0")
 
 
-def _steps(keys: DataFrame, targets: DataFrame) -> DataFrame:
-    """The margins of each source. Each is found among the later documents that fit in the `room` left before it."""
+def _steps(keys: DataFrame, targets: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The margins of each source, and tables that tell which of their documents are `extra`.
+
+    Each margin is found among the later documents that fit in the `room` left before it.
+    """
     gaps = targets.selectExpr("source", "source_size", "bands", "last_lot", "-1 AS next_band", "rest AS room")
-    steps = []
+    steps, margins = [], []
     while True:
         fitting = _with_band(keys, gaps).where("band >= next_band AND size > 0 AND size <= room")
         step, n_open = materialize_measured(_margins(fitting), "margins")
         steps.append(step)
         if not n_open:
-            return reduce(DataFrame.unionByName, steps)
+            return stack(steps), margins
         filled = _filled(_with_band(keys, step).where("band = margin AND size > 0 AND size <= room"))
+        filled = materialize(filled, "filled")
+        margins.append(filled.select(*LOOKS, "extra"))
         gaps = filled.groupBy("source", "source_size", "bands", "last_lot", (F.col("margin") + 1).alias("next_band"))
         gaps = materialize(gaps.agg(F.expr("max(wanted) - sum(IF(extra, size, 0)) AS room")), "gaps")
 
@@ -197,29 +219,32 @@ def _margins(fitting: DataFrame) -> DataFrame:
     return reached.groupBy(*source).agg(F.expr(f"max(struct({margin})) AS last")).select(*source, "last.*")
 
 
-def _chosen(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    """Mark as `extra` the documents that the plan takes beyond their source's whole epochs."""
+def _with_step(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add whether a document `fits` in the room of the step that reaches its band, and is `in_margin` of that."""
     planned = _with_band(rows, plan).withColumn("step", F.expr("get(filter(steps, own -> own.margin >= band), 0)"))
     fits = F.expr("size > 0 AND size <= step.room").eqNullSafe(True)
-    in_margin, closes = fits & F.expr("band = step.margin"), F.expr("size <=> closer.size AND draw <=> closer.draw")
-    settled = planned.where(~in_margin & ~closes).drop("steps").withColumn("extra", fits)
-    margins = planned.where(in_margin | closes).withColumns(
-        {
-            "margin": F.when(in_margin, F.col("band")),
-            "fraction": F.when(in_margin, F.col("step.fraction")).otherwise(0),
-            "strata": F.when(in_margin, F.col("step.strata")).otherwise(1),
-        }
-    )
-    # Rows that share an id and a size look alike, and only one of them closes the gap.
-    spare = closes & ~F.col("extra")
-    is_first = F.count_if(spare).over(_stratum_so_far("draw", "size")) == 1
-    filled = _filled(margins).withColumn("extra", F.col("extra") | (spare & is_first))
-    return settled.unionByName(filled.select(settled.columns))
+    return planned.withColumns({"fits": fits, "in_margin": fits & F.expr("band = step.margin")}).drop("steps", "step")
+
 
+def _chosen(rows: DataFrame, plan: DataFrame, picks: DataFrame) -> DataFrame:
+    """Mark as `extra` the documents that are taken beyond their source's whole epochs.
+
+    As a rule that takes one scan and no shuffle. If the picks are too many, or only some of the rows that look alike
+    are picked, a second scan sets the documents of the margins aside to be shuffled. The same ones are taken.
+    """
+    measures = "struct(sum(48 + coalesce(octet_length(string(source)), 0)), count_if(n_picked < n_alike))"
+    picks, (n_bytes, n_split) = materialize_measured(picks, "picks", measures)
+    picks = picks.selectExpr(*(f"{name} AS picked_{name}" for name in LOOKS), "n_picked")
+    is_pick = F.expr("source <=> picked_source AND draw = picked_draw AND size = picked_size")
+    planned, is_sure = _with_step(rows, plan), F.expr("fits AND NOT in_margin")
+    if (n_bytes or 0) <= MAX_BROADCAST_BYTES and not n_split:
+        return planned.join(F.broadcast(picks), is_pick, "left").withColumn("extra", is_sure | F.isnotnull("n_picked"))
 
-def _stratum_so_far(*order: str) -> WindowSpec:
-    stratum = Window.partitionBy("source", "margin", "stratum").orderBy(*order)
-    return stratum.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_open = F.expr(f"in_margin OR {CLOSES}")
+    settled = planned.where(~is_open).withColumn("extra", is_sure)
+    place = F.row_number().over(Window.partitionBy(*LOOKS).orderBy(F.xxhash64(F.col("row").cast("string"))))
+    matched = planned.where(is_open).join(picks, is_pick, "left")
+    return settled.unionByName(matched.withColumn("extra", place <= F.zeroifnull("n_picked")).select(settled.columns))
 
 
 def _filled(margins: DataFrame) -> DataFrame:
@@ -227,8 +252,9 @@ def _filled(margins: DataFrame) -> DataFrame:
     rows = margins.withColumns({"stratum": F.expr("pmod(xxhash64(draw, size), strata)"), "extra": F.lit(False)})
     words, extra, gap = F.col("size"), F.col("extra"), F.col("gap")
     for order in [("draw", "size")] * FILL_PASSES + [("size", "draw")]:
-        so_far = _stratum_so_far(*order)
-        whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        stratum = Window.partitionBy("source", "stratum").orderBy(*order)
+        so_far = stratum.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = stratum.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         missing = F.col("fraction") * F.sum(words).over(whole) - F.sum(words * extra.cast("int")).over(whole)
         fits = ~extra & (words > 0) & (words <= gap)
         filled = F.sum(words * fits.cast("int")).over(so_far)

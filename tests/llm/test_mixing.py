@@ -112,3 +112,29 @@ def test_long_and_short_documents_are_taken_at_the_same_rate(spark, share, seed)
     docs = spark.range(100_500).selectExpr("id AS doc_id", "string(id % 25) AS source", size)
     rates = mix_sources(docs, [1], budget_share=share, seed=seed).groupBy(F.col("size") == 8000).avg("repeats")
     assert [rate for _, rate in rates.collect()] == pytest.approx([share] * 2, abs=0.05)
+
+
+def test_once_the_keys_are_decided_the_texts_are_scanned_and_measured_once_and_never_shuffled(spark, folder):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "string(id % 3) AS source", "repeat('a ', id % 40) AS text")
+    docs.write.parquet(f"{folder}/docs")
+    result = repeat_rows(mixed(spark.read.parquet(f"{folder}/docs").withColumn("size", word_count("text"))))
+    plan = result.select("doc_id", "text")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+    assert "Window" not in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_picks_that_are_too_many_to_broadcast_give_the_same_mix(spark, rows, monkeypatch):
+    docs = spark.createDataFrame(rows, SCHEMA)
+    broadcast = Counter(mixed(docs).collect())
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_BYTES", 0)
+    assert Counter(mixed(docs).collect()) == broadcast
+
+
+def test_of_rows_that_share_an_id_and_a_size_the_same_are_taken_in_any_order(spark):
+    rows = [(None, "a", 10, letter) for letter in "abcdefghij"]
+    mixes = [
+        mix_sources(spark.createDataFrame(order, f"{SCHEMA}, text string"), [1], budget_share=0.47)
+        for order in (rows, rows[::-1])
+    ]
+    forward, backward = ({row.text for row in mix.collect() if row.repeats} for mix in mixes)
+    assert forward == backward and len(forward) == 5
