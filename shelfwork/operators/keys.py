@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 import dataclasses
+import heapq
 from collections.abc import Collection, Sequence
-from itertools import batched
+from functools import cached_property
+from itertools import batched, pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfwork.operators.joins import lookup
 from shelfwork.sources.scratch import materialize_measured
 
-# Up to this many keys are fetched and listed in a filter. Of more, the filter states only the range.
+# Up to this many keys are fetched and listed in a filter. Of more, the filter states ranges that cover them.
 MAX_LISTED_KEYS = 200
 # Spark hands Parquet an IN list of up to this length value by value. By a longer one, only whole ranges are skipped.
 EXACT_LIST = 10
+# To find the gaps between keys, their extent is cut into at most about 2 to this power of spans, which are fetched.
+SPAN_BITS = 12
+# A filter leaves out this many of the widest gaps, which keeps its generated code small enough to compile.
+MAX_GAPS = 63
 
 
 def any_of(column: str, values: Collection[int]) -> str:
@@ -29,6 +36,35 @@ def any_of(column: str, values: Collection[int]) -> str:
     return f"{is_listed} AND ({' OR '.join(short_lists)})"
 
 
+def covering(rows: DataFrame, column: str, extent: Sequence[int] | None = None) -> str:
+    """SQL that all values of a whole-number column meet, and few others: their list, or a few ranges around them.
+
+    So a run of new ids beside some old ones does not make a scan read all that lies between. Only the ends of each
+    span are fetched, however many rows there are. `extent` is the lowest and highest value, if they are known.
+    """
+    lowest, highest = extent or rows.agg(F.min(column), F.max(column)).first()
+    if lowest is None:
+        return "false"
+    shift = max((highest - lowest).bit_length() - SPAN_BITS, 0)
+    ends = rows.dropna(subset=column).groupBy(F.shiftright(column, shift)).agg(F.min(column), F.max(column))
+    spans = sorted((first, last) for _, first, last in ends.collect())
+    if len(spans) <= MAX_LISTED_KEYS and all(first == last for first, last in spans):
+        return any_of(column, [first for first, _ in spans])
+    gaps = ((before, after) for (_, before), (after, _) in pairwise(spans) if after - before > 2 << shift)
+    widest = sorted(heapq.nlargest(MAX_GAPS, gaps, key=lambda gap: gap[1] - gap[0]))
+    return f"{column} >= {lowest:d}L AND {column} <= {highest:d}L AND {_outside(column, widest)}"
+
+
+def _outside(column: str, gaps: Sequence[tuple[int, int]]) -> str:
+    """A binary search over sorted gaps, as comparisons that Spark can hand to Parquet."""
+    if not gaps:
+        return "true"
+    middle = len(gaps) // 2
+    before, after = gaps[middle]
+    lower, upper = _outside(column, gaps[:middle]), _outside(column, gaps[middle + 1 :])
+    return f"({column} <= {before:d}L AND {lower} OR {column} >= {after:d}L AND {upper})"
+
+
 @dataclasses.dataclass(frozen=True)
 class Keys:
     """The distinct values of some id columns, written down once to find their rows in any number of tables.
@@ -59,11 +95,8 @@ class Keys:
         """The rows that have one of the keys."""
         if not self:
             return rows.where("false")
-        columns, is_listed = self.table.columns, self.count <= MAX_LISTED_KEYS
-        for column, values in zip(columns, self.values):
-            in_range = f"{column} >= {min(values)}L AND {column} <= {max(values)}L"
-            rows = rows.where(any_of(column, values) if is_listed else in_range)
-        if is_listed and len(columns) == 1:
+        columns, rows = self.table.columns, rows.where(self._filter)
+        if self.count <= MAX_LISTED_KEYS and len(columns) == 1:
             return rows
         return lookup(rows, self.table, *columns, how="semi").select(rows.columns)
 
@@ -71,6 +104,13 @@ class Keys:
         """The rows that have none of the keys."""
         return lookup(rows, self.table, *self.table.columns, how="anti").select(rows.columns)
 
+    @cached_property
+    def _filter(self) -> str:
+        return " AND ".join(
+            any_of(column, values) if self.count <= MAX_LISTED_KEYS else covering(self.table, column, values)
+            for column, values in zip(self.table.columns, self.values)
+        )
+
 
 def with_any_key(rows: DataFrame, choices: Sequence[Keys]) -> DataFrame:
     """The rows that have a key of any of the choices. A row that has several is not repeated."""
