@@ -11,7 +11,8 @@ the one before. There, each row's fate is the opposite of its one rival's. Point
 start of every chain and the parity of the way there, in a number of joins that is logarithmic in its length.
 
 What neither step halves is a tangle in which most rows have several earlier rivals. No method is known that decides
-those in few parallel steps. Tangles cannot affect each other, so they are walked side by side, each in order.
+those in few parallel steps. Tangles cannot affect each other, so they are walked side by side, each in order. One
+that is too large for a task is cut in two by `row_id`: its earlier rows are decided first, as the later cannot matter.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from shelfwork.operators.joins import lookup
 from shelfwork.operators.networks import component_roots
 from shelfwork.sources.scratch import materialize, materialize_measured
 
+# The most rows of one tangle that a task walks. It remembers the keys of those that it admits.
+MAX_WALKED_ROWS = 1 << 20
+
 
 def admit_in_order(rows: DataFrame) -> DataFrame:
     """The rows that no earlier admitted row shares a key with.
@@ -37,12 +41,11 @@ def admit_in_order(rows: DataFrame) -> DataFrame:
         while has_halved:
             winners = materialize(sure_winners(rows), "admitted")
             admitted.append(winners)
-            decided = lookup(claims_of(rows), claims_of(winners).select("key"), "key", how="semi")
-            rows, remaining = materialize_measured(rows.join(decided, "row_id", "anti"), "undecided")
+            rows, remaining = materialize_measured(_clear_of(winners, rows), "undecided")
             if not remaining:
                 return stack(admitted)
             has_halved, undecided = undecided is None or remaining <= undecided // 2, remaining
-    return stack([*admitted, materialize(_walk_tangles(rows), "admitted")])
+    return stack([*admitted, _walk_tangles(rows)])
 
 
 def claims_of(rows: DataFrame) -> DataFrame:
@@ -50,6 +53,12 @@ def claims_of(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("row_id", "explode(keys) AS key")
 
 
+def _clear_of(winners: DataFrame, rows: DataFrame) -> DataFrame:
+    """The `rows` that share no key with any of the `winners`."""
+    decided = lookup(claims_of(rows), claims_of(winners).select("key"), "key", how="semi")
+    return rows.join(decided, "row_id", "anti")
+
+
 def _first_claims(rows: DataFrame) -> DataFrame:
     return claims_of(rows).groupBy("key").agg(F.expr("min(row_id) AS first_id"))
 
@@ -84,7 +93,26 @@ def _along_chains(rows: DataFrame) -> DataFrame:
 
 
 def _walk_tangles(rows: DataFrame) -> DataFrame:
-    """Walk each component in order. A task streams its rows, and remembers only the taken keys of one component."""
+    """The admitted rows, written down. Tangles of over `MAX_WALKED_ROWS` are halved until their pieces are smaller."""
+    clashes = lookup(claims_of(rows), _first_claims(rows), "key").selectExpr("row_id AS src", "first_id AS dst")
+    roots = component_roots(clashes).withColumnRenamed("node", "row_id")
+    placed = rows.join(roots, "row_id", "left").selectExpr(*rows.columns, "coalesce(root, row_id) AS component")
+    placed = materialize(placed, "tangles")
+    # The mean of the first and last id, rounded down, in a form that cannot overflow.
+    middle = F.expr("(min(row_id) & max(row_id)) + shiftright(min(row_id) ^ max(row_id), 1) AS middle")
+    sizes = placed.groupBy("component").agg(F.expr("count(*) AS size"), middle)
+    large, num_large = materialize_measured(sizes.where(f"size > {MAX_WALKED_ROWS}"), "large-tangles")
+    admitted = [_walk(lookup(placed, large, "component", how="anti")).select(rows.columns)]
+    if num_large:
+        cut = lookup(placed, large, "component")
+        earlier = _walk_tangles(materialize(cut.where("row_id <= middle").select(rows.columns), "earlier-rows"))
+        later = _clear_of(earlier, cut.where("row_id > middle")).select(rows.columns)
+        admitted += [earlier, _walk_tangles(materialize(later, "later-rows"))]
+    return materialize(stack(admitted), "admitted")
+
+
+def _walk(placed: DataFrame) -> DataFrame:
+    """Walk each `component` in order. A task streams its rows, and remembers only the taken keys of one component."""
 
     def admit(batches):
         current, taken = None, set()
@@ -98,7 +126,5 @@ def _walk_tangles(rows: DataFrame) -> DataFrame:
                     taken.update(keys)
             yield batch.drop_columns("component").filter(admitted)
 
-    clashes = lookup(claims_of(rows), _first_claims(rows), "key").selectExpr("row_id AS src", "first_id AS dst")
-    roots = component_roots(clashes).withColumnRenamed("node", "row_id")
-    placed = rows.join(roots, "row_id", "left").selectExpr(*rows.columns, "coalesce(root, row_id) AS component")
-    return placed.repartition("component").sortWithinPartitions("component", "row_id").mapInArrow(admit, rows.schema)
+    in_order = placed.repartition("component").sortWithinPartitions("component", "row_id")
+    return in_order.mapInArrow(admit, placed.drop("component").schema)
