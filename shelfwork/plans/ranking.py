@@ -8,7 +8,9 @@ only for the documents that the other terms bring near enough (Turtle and Flood,
 Optimizations", 1995).
 
 Shapes, unlike scores, stay true when the index's statistics change. They cover both fields at once, so the bound for a
-single term is the very score of the block's best document.
+single term is the very score of the block's best document. The first documents of each such shape, the *leaders*, are
+named beside it. So the hits of a single term come straight from its bounds, and postings are read only where a block's
+runners-up can still place, or where a refresh has touched the term.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
-from functools import cached_property, reduce
+from functools import cache, cached_property, reduce
 from operator import or_
 from typing import NamedTuple
 
@@ -34,6 +36,8 @@ DECIMALS = 6
 ROUNDING = 2 * 10**-DECIMALS
 # More than the rounding by which a sum in Python and the same sum in Spark may differ.
 SLACK = 1e-11
+# Each shape names this many leaders, which is enough for as many hits.
+MAX_LEADERS = 10
 
 
 class FieldStatistics(NamedTuple):
@@ -54,7 +58,7 @@ class Place(NamedTuple):
 
 
 class Block(NamedTuple):
-    """A block as a query sees it, with the `best_place` that a document of it can reach."""
+    """A block as a query sees it, with the `best_place` that a document of it, other than a leader, can reach."""
 
     best_place: Place
     number: int
@@ -72,6 +76,7 @@ def score(fields: Mapping[str, FieldStatistics], df: str = "df") -> Column:
 def score_bounds(postings: DataFrame) -> DataFrame:
     """For each `term` and `block` of signed postings: its `first_id`, each field's change of `df`, and the `shapes`.
 
+    `leaders` has the lowest ids of each shape, and `runners_up` the best shapes of the other documents.
     Of a document whose text has changed, all new postings must be there, also those that the old ones cancel.
     """
 
@@ -82,14 +87,23 @@ def score_bounds(postings: DataFrame) -> DataFrame:
     shape = ", ".join(value for field in INDEXED_FIELDS for value in of_field(field))
     changes = (F.expr(f"sum(IF(field = '{field}', sign, 0)) AS {field}_df") for field in INDEXED_FIELDS)
     documents = postings.repartition("term", "block").groupBy("term", "block", F.col("doc_id").alias("first_id"))
-    return _best_shapes(documents.agg(*changes, F.expr(f"struct({shape}) AS shape")))
+    documents = documents.agg(*changes, F.expr(f"struct({shape}) AS shape"))
+    numbered = documents.selectExpr("*", "row_number() OVER (PARTITION BY term, block, shape ORDER BY first_id) AS n")
+    firsts = F.expr(f"collect_list(IF(n <= {MAX_LEADERS}, struct(shape, first_id), NULL)) AS firsts")
+    additions = {
+        "leaders": F.expr("transform(shapes, best -> sort_array(filter(firsts, own -> own.shape = best).first_id))"),
+        "runners_up": F.expr(_unbeaten("others")),
+    }
+    blocks = _best_shapes(numbered, firsts).withColumn("others", F.array_except("firsts.shape", "shapes"))
+    return blocks.withColumns(additions).drop("firsts", "others")
 
 
 def merged_bounds(bounds: DataFrame) -> DataFrame:
-    """The bounds that several refreshes have written, as one row for each term and block."""
+    """The bounds that several refreshes have written, as one row for each term and block, which names no leaders."""
     shapes = bounds.selectExpr("*", "posexplode(shapes) AS (place, shape)")
     counted_once = {f"{field}_df": F.expr(f"IF(place = 0, {field}_df, 0)") for field in INDEXED_FIELDS}
-    return _best_shapes(shapes.withColumns(counted_once))
+    merged = _best_shapes(shapes.withColumns(counted_once))
+    return merged.selectExpr("*", "CAST(array() AS array<array<bigint>>) AS leaders", "shapes AS runners_up")
 
 
 def document_frequencies(bounds: DataFrame) -> DataFrame:
@@ -107,17 +121,28 @@ def bounds_by_query(bounds: DataFrame, terms: DataFrame, fields: Mapping[str, Fi
 
 
 class QueryBounds:
-    """From the stored bounds of a query's terms: their `frequencies` by field and term, and `blocks`, best first."""
+    """From the stored bounds of a query's terms: their `frequencies` by field and term, and `blocks`, best first.
 
-    def __init__(self, bounds: Iterable[Row], fields: Mapping[str, FieldStatistics]):
-        self._fields = fields
+    A query of one term may ask for `leaders`: the exact places of the documents that the bounds name, best first.
+    """
+
+    def __init__(self, bounds: DataFrame, fields: Mapping[str, FieldStatistics], with_leaders: bool):
+        self._fields, self._score_of = fields, cache(self._shape_score)
         self.frequencies: Counter[tuple[str, str]] = Counter()
         by_block = defaultdict(list)
-        for row in bounds:
+        for row in (bounds if with_leaders else bounds.drop("leaders", "runners_up")).collect():
             by_block[row.block].append(row)
             for field in fields:
                 self.frequencies[field, row.term] += row[f"{field}_df"]
-        self.blocks = sorted(self._block(number, rows) for number, rows in by_block.items())
+
+        # A refresh adds a row wherever it touches a term, so the leaders of a block's only row are still as they were.
+        untouched = {number: rows[0] for number, rows in by_block.items() if with_leaders and len(rows) == 1}
+        self.leaders = sorted(place for row in untouched.values() for place in self._leaders_of(row))
+        self.blocks = sorted(
+            self._block(number, rows, "runners_up" if number in untouched else "shapes")
+            for number, rows in by_block.items()
+            if number not in untouched or rows[0].runners_up
+        )
 
     @cached_property
     def score(self) -> Column:
@@ -125,15 +150,19 @@ class QueryBounds:
         entries = ", ".join(f"'{field} {term}', {df}L" for (field, term), df in self.frequencies.items())
         return score(self._fields, f"map({entries})[field || ' ' || term]")
 
-    def _block(self, number: int, rows: list[Row]) -> Block:
+    def _leaders_of(self, row: Row) -> list[Place]:
+        scores = (round(self._score_of(row.term, shape), DECIMALS) for shape in row.shapes)
+        return [Place(-own, doc_id) for own, ids in zip(scores, row.leaders) for doc_id in ids]
+
+    def _block(self, number: int, rows: list[Row], shapes: str) -> Block:
         highest: Counter[str] = Counter()
         for row in rows:
-            highest[row.term] = max(highest[row.term], *(self._score_of(row.term, shape) for shape in row.shapes))
+            highest[row.term] = max(highest[row.term], *(self._score_of(row.term, shape) for shape in row[shapes]))
         best_place = Place(-round(highest.total() + SLACK, DECIMALS), min(row.first_id for row in rows))
         num_postings = sum(abs(row[f"{field}_df"]) for row in rows for field in INDEXED_FIELDS)
         return Block(best_place, number, highest, num_postings)
 
-    def _score_of(self, term: str, shape: Row) -> float:
+    def _shape_score(self, term: str, shape: Row) -> float:
         total = 0.0
         for field, tf, dl in zip(INDEXED_FIELDS, shape[::2], shape[1::2]):
             if tf and (df := self.frequencies[field, term]):
@@ -156,15 +185,18 @@ def _frequency_by_field(bounds: DataFrame) -> DataFrame:
     return bounds.groupBy("term").agg(*(F.expr(f"sum({field}_df) AS {field}") for field in INDEXED_FIELDS))
 
 
-def _best_shapes(documents: DataFrame) -> DataFrame:
-    """Keep the shapes that no other beats under all statistics: by having the term as often, and as densely."""
+def _best_shapes(documents: DataFrame, *aggregates: Column) -> DataFrame:
+    changes = (F.expr(f"sum({field}_df) AS {field}_df") for field in INDEXED_FIELDS)
+    totals = (F.expr("min(first_id) AS first_id"), *changes, F.expr("collect_set(shape) AS shapes"))
+    blocks = documents.groupBy("term", "block").agg(*totals, *aggregates)
+    return blocks.withColumn("shapes", F.expr(_unbeaten("shapes")))
+
+
+def _unbeaten(shapes: str) -> str:
+    """SQL for the shapes that no other beats under all statistics: by having the term as often, and as densely."""
     beats = " AND ".join(
         f"other.{field}_tf >= own.{field}_tf"
         f" AND bigint(other.{field}_tf) * own.{field}_dl >= bigint(own.{field}_tf) * other.{field}_dl"
         for field in INDEXED_FIELDS
     )
-    changes = (F.expr(f"sum({field}_df) AS {field}_df") for field in INDEXED_FIELDS)
-    blocks = documents.groupBy("term", "block")
-    blocks = blocks.agg(F.expr("min(first_id) AS first_id"), *changes, F.expr("collect_set(shape) AS shapes"))
-    unbeaten = f"filter(shapes, own -> NOT exists(shapes, other -> other != own AND {beats}))"
-    return blocks.withColumn("shapes", F.expr(unbeaten))
+    return f"filter({shapes}, own -> NOT exists({shapes}, other -> other != own AND {beats}))"

@@ -192,18 +192,24 @@ class TextIndex:
         return self.tables[table] if terms is None else self.tables[table].where(self.layout.has_term(terms))
 
     def _best_places(self, terms: set[str], limit: int) -> list[Place]:
-        """Fill the list from the best blocks, then try all that may beat it. One term seldom leaves any."""
-        bounds = QueryBounds(self._of_terms("bounds", terms).collect(), self._fields)
-        best, waiting, run = [], bounds.blocks, limit
+        """Fill the list from the leaders and the best blocks, then try all blocks that may beat it."""
+        with_leaders = len(terms) == 1 and limit <= ranking.MAX_LEADERS
+        bounds = QueryBounds(self._of_terms("bounds", terms), self._fields, with_leaders)
+        best, run = bounds.leaders[:limit], limit
+
+        def promising(blocks: Sequence[Block]) -> list[Block]:
+            return [block for block in blocks if len(best) < limit or best and block.best_place < best[-1]]
 
         def improved(blocks: Sequence[Block], documents: str = "true") -> list[Place]:
             scores = self._scores(terms, blocks, bounds, documents).orderBy(F.desc("score"), "doc_id")
-            return sorted(best + [Place(-score, doc_id) for doc_id, score in scores.take(limit)])[:limit]
+            found = {doc_id: Place(-score, doc_id) for doc_id, score in scores.take(limit)}
+            return sorted([*found.values(), *(own for own in best if own.doc_id not in found)])[:limit]
 
         # Each block holds a match unless a refresh has taken it away, so one run is enough as a rule.
-        while waiting and len(best) < limit:
-            best, waiting, run = improved(waiting[:run]), waiting[run:], 8 * run
-        waiting = [block for block in waiting if best and block.best_place < best[-1]]
+        waiting = promising(bounds.blocks)
+        while waiting and (run == limit or len(best) < limit):
+            best = improved(waiting[:run])
+            waiting, run = promising(waiting[run:]), 8 * run
         return improved(waiting, self._candidates(terms, waiting, bounds, -best[-1].negated_score)) if waiting else best
 
     def _candidates(self, terms: set[str], blocks: Sequence[Block], bounds: QueryBounds, needed: float) -> str:

@@ -35,7 +35,8 @@ def test_tokens_agree_with_python_on_whole_texts(spark):
 def described(text_index):
     """All that can be asked of an index."""
     every_id = text_index.postings().sparkSession.range(20).toDF("doc_id")
-    searches = (text_index.search("moss history sea", limit) for limit in (2, 1_001))
+    searches = [text_index.search("moss history sea", limit) for limit in (2, 1_001)]
+    searches += map(text_index.search, ("moss", "sea"))
     answers = (text_index.postings(), text_index.texts(every_id), *searches)
     return [bag(rows) for rows in (*answers, text_index.tables["field_statistics"])]
 
@@ -170,18 +171,40 @@ def test_passing_over_blocks_gives_the_hits_of_scoring_every_document(large_inde
         assert text_index.search(query).collect() == ranked_by_scoring_all(documents, query)
 
 
-# Bounds that add up over several terms spare less, and in the last query nothing. Even then little is read twice.
-@pytest.mark.parametrize(("query", "share"), [("w0", 0.25), ("report", 0.25), ("w0 w299", 0.9), ("report w7", 1.25)])
-def test_a_search_leaves_most_postings_and_documents_unread(large_indexes, query, share, monkeypatch):
-    text_index, documents = large_indexes[0]
-    read, collect = Counter(), DataFrame.collect
+@pytest.fixture
+def read(monkeypatch):
+    """The rows of each stored table that have been read for collected results."""
+    counts, collect = Counter(), DataFrame.collect
 
     def collect_and_count(rows):
         result = collect(rows)
-        read.update(scanned(rows))
+        counts.update(scanned(rows))
         return result
 
     monkeypatch.setattr(DataFrame, "collect", collect_and_count)
+    return counts
+
+
+@pytest.mark.parametrize("query", ["report", "w7", "w299"])
+def test_one_term_is_answered_from_its_bounds_alone(large_indexes, query, read):
+    text_index, documents = large_indexes[0]
+    assert text_index.search(query).collect() == ranked_by_scoring_all(documents, query)
+    assert read["bounds"] > 0 == read["postings"]
+
+
+@pytest.mark.parametrize("limit", [1, 3, 10, 11, 25])
+def test_runners_up_and_copies_beyond_the_leaders_take_their_places(spark, folder, limit):
+    documents = {own: ["moss" + " sea" * own, "sea"] for own in range(1, 6)}
+    documents |= {own: ["sea", "moss fern"] for own in range(6, 30)}
+    text_index = index.build_text_index(as_frame(spark, documents), folder)
+    for query in ("moss", "fern"):
+        assert text_index.search(query, limit).collect() == ranked_by_scoring_all(documents, query, limit)
+
+
+# Bounds that add up over several terms spare less, and in the last query nothing. Even then little is read twice.
+@pytest.mark.parametrize(("query", "share"), [("w0", 0.25), ("report", 0.25), ("w0 w299", 0.9), ("report w7", 1.25)])
+def test_a_search_leaves_most_postings_and_documents_unread(large_indexes, query, share, read):
+    text_index, documents = large_indexes[0]
     assert len(text_index.search(query).collect()) == 10
     assert 0 < read["postings"] + read["bounds"] < share * text_index.postings(query.split()).count()
     assert 0 < read["documents"] < len(documents) / 5
