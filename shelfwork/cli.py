@@ -13,7 +13,7 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwork.jobs import dump, index, layout, load, maintain, migrate, reports, sync, title_index, views
+from shelfwork.jobs import cluster, dump, index, layout, load, maintain, migrate, reports, sync, title_index, views
 from shelfwork.operators.counting import row_counts
 from shelfwork.plans.audit import audit_tables
 from shelfwork.plans.duplicates import PLACEHOLDERS
@@ -142,6 +142,18 @@ def delete_books(spark, database: str, requests: str):
     return changed["deletion_outcome"].groupBy("status").count()
 
 
+@command
+def cluster_tables(spark, database: str, file_megabytes: int = cluster.FILE_BYTES >> 20):
+    """Sort the rows that have come since the last run by their parents, so that deletions rewrite few files."""
+    return _sizes(cluster.cluster_by_parent(open_store(spark, database), file_megabytes << 20))
+
+
+@command
+def parent_spread(spark, database: str):
+    """Show over how many files the rows of one parent lie, and so whether the tables are worth clustering."""
+    return cluster.parent_spread(open_store(spark, database))
+
+
 @command
 def merge_books(spark, database: str, placeholders: str = ";".join(PLACEHOLDERS)):
     """Merge the books with one title and a common author. Authors named in --placeholders do not count."""

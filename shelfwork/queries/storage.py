@@ -1,4 +1,4 @@
-"""Keeping things beside the tables: stored views, copies arranged for lookup, and text dumps."""
+"""How the tables are stored, and what is kept beside them: views, copies arranged for lookup, and text dumps."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.concurrency import in_parallel
-from shelfwork.jobs import dump, layout, maintain, views
+from shelfwork.jobs import cluster, dump, layout, maintain, views
 from shelfwork.operators.counting import column_profile, stack
 from shelfwork.schema import TABLES
 from shelfwork.sources.scratch import materialize, scratch_path
@@ -55,6 +55,12 @@ def build_lookup_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(in_parallel(spark, *(partial(probed, name, column) for name, column in LOOKUP_COLUMNS)))
 
 
+def cluster_by_parent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each parent's rows together for cheap deletions, and count the parents and rows of every foreign key."""
+    database = scratch_store(spark, only(open_tables(spark, data_dir), *cluster.CHILDREN))
+    return cluster.parent_spread(cluster.cluster_by_parent(database)).drop("mean_files", "max_files")
+
+
 def dump_and_restore_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the seven tables as text, restore and compare them, and profile each restored column."""
     tables, folder = open_tables(spark, data_dir), scratch_path(spark, "dump")

@@ -17,6 +17,15 @@ BUILD_LOOKUP_LAYOUTS = " UNION ALL ".join(
     }.items()
 )
 
+CLUSTER_BY_PARENT = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, '{column}' AS column_name, count(*) AS num_parents,
+           coalesce(sum(n), 0)::BIGINT AS num_rows, max(n) AS max_rows
+    FROM (SELECT count(*) AS n FROM {name} WHERE {column} IS NOT NULL GROUP BY {column})"""
+    for name, table in TABLES.items()
+    for column in table.foreign_keys
+)
+
 DUMP_AND_RESTORE_DATABASE = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS table_name, '{column}' AS column_name, count(*) AS num_rows,
