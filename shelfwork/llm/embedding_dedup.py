@@ -9,13 +9,15 @@ are joined on their filters, and every link is verified in double precision.
 
 Embeddings often lean one common way, and would then all fall into the few caps that lie there. So a label's mean
 direction is measured, and only what a vector has besides it is decoded. That widens the angle between close vectors,
-the more the nearer to the mean they lie, and each vector uses as many codes as its own widest case needs.
+the more the nearer to the mean they lie, and each vector uses as many codes as its own widest case needs. A label of
+several large clusters loses the whole subspace of their centres in the same way (Mu and Viswanath, "All-but-the-Top",
+2018). That subspace is fitted on a sample, and decides only how full the buckets get.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache, partial
 
 import numpy as np
@@ -28,6 +30,7 @@ from shelfwork.llm.bucket_join import BLOCK_ITEMS, Items, hamming_limit
 from shelfwork.llm.strings import expand, offsets_of, portions
 from shelfwork.llm.tasks import Columns, map_batches, with_results
 from shelfwork.operators.joins import lookup
+from shelfwork.operators.ordering import top_per_group
 from shelfwork.sources.scratch import materialize, materialize_measured
 
 # The signs of this many random projections screen the pairs of a bucket; twice as many if vectors lean one way.
@@ -36,6 +39,16 @@ SKETCH_BITS = 256
 LEANING_COSINE = 0.05
 # Unit vectors are added up as whole multiples of one part in this, so that their order does not matter.
 MEAN_PRECISION = 1 << 20
+# The subspace of a label's clusters is fitted on about this many of its distinct vectors, and never on more.
+SUBSPACE_SAMPLE = 1000
+# A cluster is worth a direction if it fills about this many blocks. Smaller ones are cheaper to compare in full.
+CLUSTER_BLOCKS = 4
+# A direction must hold this many times the energy that chance would give it in the sample.
+DOMINANCE = 1.5
+# A subspace has at most this many directions, and takes at most this share of the vectors' energy.
+MAX_DIRECTIONS, MAX_ENERGY = 128, 0.72
+# Subspaces of up to this size in all are broadcast, those of the largest labels first. Other labels use their mean.
+MAX_SUBSPACE_BYTES = 32 << 20
 # Without the mean direction, angles may be this many times the threshold's. Codes are counted for each of these steps.
 WIDENINGS = np.linspace(1, 2.25, 11)
 # Every further block makes the caps overlap more. So a code has two until they would need more codewords than this.
@@ -53,6 +66,9 @@ CODE_BITS = 16
 # Vectors decoded at a time; fewer if they are longer than a block has codewords.
 VECTORS_PER_STEP = 250
 
+# Orthonormal rows, by label and length of vector.
+Subspaces = Mapping[tuple[str, int], np.ndarray]
+
 
 def link_embeddings(
     rows: DataFrame,
@@ -83,12 +99,17 @@ def link_embeddings(
         F.col(vector).alias("content"),
         (F.col(label) if label else F.lit("")).cast("string").alias("label"),
     )
-    means, (largest, any_leans) = _mean_directions(contents, bucket_size)
-    bits = SKETCH_BITS * (2 if any_leans else 1)
+    labels, (largest, any_leans) = _mean_directions(contents, bucket_size)
+    means = labels.where("leans" if any_leans else "false").drop("n", "leans")
+    min_cluster = CLUSTER_BLOCKS * block_items
+    subspaces = _subspaces(contents, labels, threshold, min_cluster) if (largest or 0) > 2 * min_cluster else {}
+    shared = rows.sparkSession.sparkContext.broadcast(subspaces)
+    bits = SKETCH_BITS * (2 if any_leans or subspaces else 1)
     filters_for = partial(_cap_filters, max((largest or 0) // bucket_size, 16), threshold, recall, seed, bits)
     placed = lookup(contents.withColumn("length", F.size("content")), means, "label", "length", how="left")
     schema = "bytes long, fingerprint binary, filters array<long>, sketch binary"
-    described = with_results(placed, F.struct("content", "mean"), schema, partial(_describe, filters_for))
+    case = F.struct("content", "mean", "label")
+    described = with_results(placed, case, schema, lambda cases: _describe(filters_for, shared.value, cases))
     described = described.drop("length", "mean")
     items = Items(contents, described.withColumn("fingerprint", F.concat("fingerprint", F.col("label").cast("binary"))))
 
@@ -179,7 +200,8 @@ class CapFilters:
 
         Seen from the mean, the partners of a vector at the angle a from it lie within asin(sin(threshold) / sin(a)).
         Either vector of a pair gives such a bound, so the codes of the one that needs fewer are enough. Two vectors
-        that are both too near the mean for that meet in codes of their own, which take them as they are.
+        that are both too near the mean for that meet in codes of their own, which take them as they are. All this
+        also holds for a subspace, if each vector is given its nearest direction in it as its mean.
         """
         units = _unit(vectors)
         besides = units - means * (units * means).sum(axis=1, keepdims=True)
@@ -219,6 +241,30 @@ class CapFilters:
         return np.packbits(vectors @ self._planes > 0, axis=1)
 
 
+def cluster_subspace(sample: np.ndarray, threshold: float, min_share: float) -> np.ndarray:
+    """The principal directions of a sample that stand out from the rest, and hold over `min_share` of its energy each.
+
+    Near copies count once, since their groups are linked without being compared.
+    """
+    units = _unit(sample)
+    units = units[~np.triu(units @ units.T >= threshold, 1).any(axis=0)]
+    count, dimension = units.shape
+    _, singular_values, directions = np.linalg.svd(units, full_matrices=False)
+    shares = singular_values[: min(MAX_DIRECTIONS, dimension // 2)] ** 2 / count
+    taken = np.cumsum(shares)
+    # The upper edge of the Marchenko-Pastur law, if the energy that is left were spread evenly.
+    by_chance = (1 + math.sqrt(dimension / count)) ** 2 * (1 - taken) / (dimension - 1 - np.arange(len(shares)))
+    outstanding = np.flatnonzero((shares > np.maximum(DOMINANCE * by_chance, min_share)) & (taken <= MAX_ENERGY))
+    return directions[: outstanding.max(initial=-1) + 1]
+
+
+def nearest_directions(vectors: np.ndarray, subspace: np.ndarray) -> np.ndarray:
+    """The unit vector of a subspace that lies nearest to each vector. To one at a right angle, all are equally near."""
+    coordinates = vectors @ subspace.T
+    coordinates[~coordinates.any(axis=1), 0] = 1
+    return _unit(coordinates) @ subspace
+
+
 @lru_cache(maxsize=8)
 def _cap_filters(*settings) -> CapFilters:
     """The filters follow from their settings, so each worker makes them once and none are shipped."""
@@ -280,7 +326,7 @@ def _usable(lists: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _mean_directions(contents: DataFrame, bucket_size: int) -> tuple[DataFrame, tuple[int | None, bool | None]]:
-    """The `mean` of each `label` and `length` that leans one way; the size of the largest, and whether any leans."""
+    """Each `label` and `length` with its size `n`, `mean` and whether it `leans`; the largest `n`, and if any does."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -300,11 +346,32 @@ def _mean_directions(contents: DataFrame, bucket_size: int) -> tuple[DataFrame,
         F.expr("max(n) AS n"),
         F.expr(f"max(n) > {bucket_size:d} AND sum(entry * entry) > {LEANING_COSINE} AS leans"),
     )
-    means, (largest, any_leans) = materialize_measured(means, "mean_directions", "struct(max(n), bool_or(leans))")
-    return means.where("leans" if any_leans else "false").drop("n", "leans"), (largest, any_leans)
+    return materialize_measured(means, "mean_directions", "struct(max(n), bool_or(leans))")
+
+
+def _subspaces(contents: DataFrame, labels: DataFrame, threshold: float, min_cluster: int) -> Subspaces:
+    """The `cluster_subspace` of each label that has several directions, as far as `MAX_SUBSPACE_BYTES` allow."""
+
+    def fitted(sample: pa.Table) -> pa.Table:
+        first = sample.select(["label", "length", "n"]).slice(0, 1)
+        usable = _usable(sample.sort_by("rank")["content"].combine_chunks())
+        found = [cluster_subspace(vectors, threshold, min_cluster / first["n"][0].as_py()) for _, vectors in usable]
+        return first.append_column("entries", pa.array([np.ravel(found)], pa.list_(pa.float64())))
+
+    sizes = labels.where(F.col("n") > 2 * min_cluster).select("label", "length", "n")
+    drawn = lookup(contents.selectExpr("label", "size(content) AS length", "content"), sizes, "label", "length")
+    drawn = drawn.where(f"pmod(xxhash64(content), n) < {SUBSPACE_SAMPLE}").distinct()
+    drawn = drawn.withColumn("kind", F.struct("label", "length"))
+    samples = top_per_group(drawn, "kind", [F.xxhash64("content")], SUBSPACE_SAMPLE).groupBy("label", "length")
+    fits = samples.applyInArrow(fitted, "label string, length int, n long, entries array<double>")
+    fits, most_entries = materialize_measured(fits.where("size(entries) > length"), "subspaces", "max(size(entries))")
+    if not most_entries:
+        return {}
+    chosen = fits.orderBy(F.desc("n"), "label", "length").take(MAX_SUBSPACE_BYTES // (8 * most_entries))
+    return {(row.label, row.length): np.reshape(row.entries, (-1, row.length)) for row in chosen}
 
 
-def _describe(filters_for: Callable[[int], CapFilters], cases: pa.StructArray) -> Iterator[Columns]:
+def _describe(filters_for: Callable[[int], CapFilters], subspaces: Subspaces, cases: pa.Array) -> Iterator[Columns]:
     lists = cases.field("content")
     dimensions = lists.value_lengths().fill_null(0).to_numpy()
     for part in portions(np.maximum(dimensions, MAX_CODEWORDS), VECTORS_PER_STEP * MAX_CODEWORDS):
@@ -313,6 +380,11 @@ def _describe(filters_for: Callable[[int], CapFilters], cases: pa.StructArray) -
             caps, means = filters_for(vectors.shape[1]), np.zeros_like(vectors)
             for leaning, own_means in _usable(cases.field("mean")[part].take(rows)):
                 means[leaning] = _unit(own_means)
+            labels = cases.field("label")[part].take(rows).dictionary_encode(null_encoding="encode")
+            for number, label in enumerate(labels.dictionary.to_pylist()):
+                if (subspace := subspaces.get((label, vectors.shape[1]))) is not None:
+                    members = labels.indices.to_numpy() == number
+                    means[members] = nearest_directions(vectors[members], subspace)
             for row, vector, own, sketch in zip(rows, vectors, caps.filters(vectors, means), caps.sketches(vectors)):
                 fingerprints[row], filters[row], sketches[row] = xxh3_128_digest(vector), own, sketch.tobytes()
         yield 8 * dimensions[part], fingerprints, filters, sketches

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwork.llm import bucket_join
+from shelfwork.llm import bucket_join, embedding_dedup
 from shelfwork.llm.embedding_dedup import MAX_CODEWORDS, CapFilters, ProductCode, link_embeddings
 from shelfwork.llm.jaccard_join import drop_near_duplicates, jaccard_join, runs_needed
 from tests.llm.by_hand import links_and_classes, similar_texts, similar_vectors
@@ -185,6 +185,53 @@ def test_the_pairs_in_buckets_grow_about_like_the_vectors_that_lean_one_way():
     assert large < 7 * small and large < pairs_in_buckets(20_000, np.zeros(64)) / 10
 
 
+def clustered(count, dimension, clusters, rng):
+    """Unit vectors around random centres, with a mean cosine of 0.6 within each cluster."""
+    centres = np.linalg.qr(rng.normal(size=(dimension, clusters)))[0].T
+    vectors = np.sqrt(0.6) * rng.choice(centres, count) + np.sqrt(0.4 / dimension) * rng.normal(size=(count, dimension))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize(("dimension", "clusters"), [(64, 3), (64, 12), (768, 40)])
+def test_each_cluster_gives_a_direction_but_chance_and_near_copies_give_none(dimension, clusters):
+    rng = np.random.default_rng(5)
+    sample, even = clustered(1000, dimension, clusters, rng), rng.normal(size=(1000, dimension))
+    even[:400] = [turned(even[-1], 0.999, rng) for _ in range(400)]
+    assert embedding_dedup.cluster_subspace(sample, 0.93, 0).shape == (clusters, dimension)
+    assert len(embedding_dedup.cluster_subspace(sample, 0.93, 0.5)) == 0
+    assert len(embedding_dedup.cluster_subspace(even, 0.93, 0)) == 0
+
+
+def test_the_pairs_in_buckets_grow_about_like_the_vectors_of_several_clusters():
+    def pairs_in_buckets(count, without_subspace):
+        vectors = clustered(count, 64, 4, np.random.default_rng(6))
+        means = embedding_dedup.nearest_directions(vectors, embedding_dedup.cluster_subspace(vectors[:1000], 0.93, 0))
+        filters = CapFilters(count // 32, 0.93, 0.99, 0, 256, 64).filters(vectors, means * without_subspace)
+        return (np.unique(np.concatenate(filters), return_counts=True)[1] ** 2).sum() / 2
+
+    small, large = (pairs_in_buckets(count, True) for count in (10_000, 40_000))
+    assert large < 7 * small and large < pairs_in_buckets(40_000, False) / 4
+
+
+@pytest.mark.parametrize("room", [1, 2])
+def test_pairs_at_the_threshold_are_found_in_and_between_clusters(spark, monkeypatch, room):
+    rng, fitted, fit = np.random.default_rng(7), {}, embedding_dedup._subspaces
+    monkeypatch.setattr(embedding_dedup, "_subspaces", lambda *arguments: fitted.update(fit(*arguments)) or fitted)
+    monkeypatch.setattr(embedding_dedup, "MAX_SUBSPACE_BYTES", room * 8 * 3 * 64)
+    rows = [(-1, None, 0), (-2, [0.0] * 64, 0), (-3, [np.nan] * 64, 0), (-4, [1.0] * 64, None), (-5, [1.0], 0)]
+    expected = [0] * len(rows)
+    for label, count in enumerate((500, 400)):
+        members = clustered(count, 64, 3, rng)
+        centre = members[members @ members[0] > 0.35].mean(axis=0)
+        firsts = [*members, *(members[:20] + members[20:40]), *(turned(centre, 1 - n / 110, rng) for n in range(20))]
+        vectors = np.array([turned(vector, cosine, rng) for vector in firsts for cosine in (1, 0.930001)])
+        rows += [(number, vector.tolist(), label) for number, vector in enumerate(vectors, len(rows))]
+        expected += list((vectors @ vectors.T >= 0.93).sum(axis=1) - 1)
+    found = np.array([links for _, (links, _) in sorted(vector_classes(spark, rows, block_items=25).items())])
+    assert {key: len(directions) for key, directions in fitted.items()} == {(str(own), 64): 3 for own in range(room)}
+    assert (found <= expected).all() and found.sum() >= 0.98 * sum(expected) and (found[5:] > 0).mean() >= 0.98
+
+
 def test_vectors_without_an_id_link_with_nothing_and_give_one_row(spark):
     rows = [(number, [1.0, 2.0], 0) for number in (None, None, 1, 2)]
     assert vector_classes(spark, rows) == {None: (0, None), 1: (1, 1), 2: (1, 1)}
