@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -150,32 +151,33 @@ def scatter(points: np.ndarray) -> np.ndarray:
     shift = points.min(axis=0)
     shifted = np.column_stack([np.ones(len(points), np.int64), points - shift]).T
     planes = [_plane(shifted, bit) for bit in range(int(shifted.max()).bit_length())]
-    products = np.zeros((len(shifted),) * 2, object)
-    for weight in range(2 * len(planes) - 1):
-        counts = np.zeros(products.shape, np.int64)
-        for low in range(max(0, weight - len(planes) + 1), weight // 2 + 1):
-            common = _common_bits(planes[low], planes[weight - low])
-            counts += common if 2 * low == weight else common + common.T
-        products += counts.astype(object) << weight
-
-    shift = np.append(0, shift).astype(object)
+    # Python's integers cost more than all the counting, so they are used only if a sum could pass 63 bits.
+    kind = np.int64 if len(points) * (3 * int(np.abs(points).max()) + 1) ** 2 < 1 << 63 else object
+    products = np.zeros((len(shifted),) * 2, kind)
+    for low, high in combinations(range(len(planes)), 2):
+        products += _common_bits(planes[high], planes[low]).astype(kind) << (low + high)
+    products = products + products.T
+    for bit, plane in enumerate(planes):
+        products += _common_bits(plane, plane).astype(kind) << (2 * bit)
+
+    shift = np.append(0, shift).astype(kind)
     mixed = np.outer(shift, products[0])
-    return products + mixed + mixed.T + len(points) * np.outer(shift, shift)
+    return (products + mixed + mixed.T + len(points) * np.outer(shift, shift)).astype(object)
 
 
 def _plane(columns: np.ndarray, bit: int) -> np.ndarray:
-    """One bit of every value: a row of 64-bit words for each of the `columns`."""
+    """One bit of every value: a column of 64-bit words for each of the `columns`."""
     octets = np.packbits(columns & (1 << bit) != 0, axis=1)
-    return np.ascontiguousarray(np.pad(octets, ((0, 0), (0, -octets.shape[1] % 8)))).view(np.uint64)
+    return np.ascontiguousarray(np.pad(octets, ((0, 0), (0, -octets.shape[1] % 8)))).view(np.uint64).T.copy()
 
 
 def _common_bits(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each row of one plane and each of another, the bits that both have set. Rows without any are skipped."""
-    counts = np.zeros((len(left), len(right)), np.int64)
-    used, step = np.flatnonzero(right.any(axis=1)), max(WORDS_PER_STEP // left.size, 1)
+    """For each column of one plane and each of another, the bits that both have set. Empty first ones are skipped."""
+    counts = np.zeros((left.shape[1], right.shape[1]), np.min_scalar_type(64 * len(left)))
+    used, step = np.flatnonzero(left.any(axis=0)), max(WORDS_PER_STEP // right.size, 1)
     for first in range(0, len(used), step):
-        rows = used[first : first + step]
-        counts[:, rows] = np.bitwise_count(left[:, None] & right[rows]).sum(axis=2, dtype=np.uint32)
+        own = used[first : first + step]
+        counts[own] = np.bitwise_count(left[:, own, None] & right[:, None]).sum(axis=0, dtype=counts.dtype)
     return counts
 
 

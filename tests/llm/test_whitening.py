@@ -28,6 +28,15 @@ def test_counting_bits_gives_the_exact_products(points, copies):
     assert (scatter(points) == with_ones.T @ with_ones).all()
 
 
+@pytest.mark.parametrize("count", [2, 255, 256, 65_536])
+@pytest.mark.parametrize("bits", [58, 59, 60, 62, 63, 64])
+def test_products_stay_exact_where_counts_and_sums_outgrow_their_words(count, bits):
+    largest = int((2**bits / count) ** 0.5)
+    points = np.array([[-largest, largest], *[[largest, -largest]] * (count - 1)])
+    with_ones = np.column_stack([np.ones(count, np.int64), points]).astype(object)
+    assert (scatter(points) == with_ones.T @ with_ones).all()
+
+
 def test_a_third_of_all_rows_as_copies_count_once(spark):
     vectors = correlated(600, 12)
     vectors += [[entry + 1e-9 for entry in vectors[0]]] * 300
