@@ -5,8 +5,8 @@ all. Clustering sorts a table by its foreign key, which serves as that key's ind
 slabs by the first and sorted by the second within each (Leutenegger, Lopez and Edgington, "STR: A Simple and Efficient
 Algorithm for R-Tree Packing", 1997). Then a parent of either kind lies in about the square root of its files.
 
-Each clustering writes one sorted *run*, of the rows that have come since and of the earlier runs that are no larger than
-those. So the number of runs, and the times that a row is sorted, grow only with the logarithm of the table's size.
+Each clustering writes one sorted *run*, of the rows that have come since and of the earlier runs that are no larger
+than those. So the number of runs, and the times that a row is sorted, grow only with the logarithm of the table's size.
 """
 
 from __future__ import annotations
