@@ -141,11 +141,13 @@ def delete_requested_books(database: Snapshot, requests: DataFrame) -> Snapshot:
     with scratch_scope(database.spark):
         named = materialize(deletion.named_books(requests, database), "named-books")
         deleted = materialize(deletion.deleted_books(named), "deleted-books")
+        ids = Keys.of(deleted, "book_id")
+        dependants = {name: ids.found_in(database[name]) for name in ("book_edition", "book_author")}
         reports = {
-            "deletion_outcome": deletion.request_outcomes(named, deleted, database),
+            "deletion_outcome": deletion.request_outcomes(named, deleted, dependants),
             "deletion_blocker": deletion.blockers(named),
         }
-        return delete_rows(database, deletion.cascade({"book": Keys.of(deleted, "book_id")})).stage(reports).publish()
+        return delete_rows(database, deletion.cascade({"book": ids})).stage(reports).publish()
 
 
 def delete_books(database: Snapshot, books: DataFrame) -> Snapshot:

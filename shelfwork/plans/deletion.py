@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.operators.counting import counts_by_key, stack
-from shelfwork.operators.joins import lookup, narrowed
+from shelfwork.operators.joins import lookup
 from shelfwork.operators.keys import Keys
 from shelfwork.schema import TABLES, Table, Tables
 
@@ -58,13 +58,10 @@ def deleted_books(named: DataFrame) -> DataFrame:
     return granted.groupBy("book_id").agg(F.expr("min(request_id) AS request_id"))
 
 
-def request_outcomes(named: DataFrame, deleted: DataFrame, db: Tables) -> DataFrame:
-    """For each request, whether it is 'done' or 'refused', and the rows that it removes."""
-    dependants = {
-        "editions": narrowed(db["book_edition"], deleted, "book_id"),
-        "authorship": narrowed(db["book_author"], deleted, "book_id"),
-    }
-    events = stack([named.select("request_id", "is_linked"), counts_by_key(deleted, "book_id", dependants)])
+def request_outcomes(named: DataFrame, deleted: DataFrame, dependants: Tables) -> DataFrame:
+    """For each request, whether it is 'done' or 'refused', and its share of the `deleted` books and their rows."""
+    counted = {"editions": dependants["book_edition"], "authorship": dependants["book_author"]}
+    events = stack([named.select("request_id", "is_linked"), counts_by_key(deleted, "book_id", counted)])
     return events.groupBy("request_id").agg(
         F.expr("IF(bool_or(is_linked), 'refused', 'done') AS status"),
         F.expr("count_if(is_linked) AS blockers"),
