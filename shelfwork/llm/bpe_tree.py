@@ -8,33 +8,37 @@ der Merwe, "Formalizing BPE Tokenization", 2023). A join therefore re-encodes on
 window's outermost tokens come out as they went in, every pair of neighbours is known to be right and the tokens outside
 cannot change. Otherwise the window doubles on that side.
 
-No token crosses a match of the split pattern, so between matches a join is plain concatenation. Each worker encodes a
-distinct match once and remembers it. Nothing is shuffled.
+No token crosses a match of the split pattern, so between matches a join is plain concatenation. The trees of all
+matches in a portion of text are reduced together, a level at a time. Each worker encodes a distinct match or window
+once and remembers it. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import heapq
 from base64 import b64decode
-from collections.abc import Callable, Mapping, Sequence
-from functools import cache, cached_property, lru_cache
+from collections.abc import Mapping, Sequence
+from functools import cache, cached_property
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tiktoken import Encoding
 
 from shelfwork.llm.split_pattern import LETTER, NUMBER, SIGN, SPACE, split_matches
 from shelfwork.llm.string_table import IdCache
-from shelfwork.llm.strings import CharacterClasses, Strings, expand, offsets_of
-from shelfwork.llm.tasks import Columns, text_portions, with_results, with_text_results
+from shelfwork.llm.strings import CharacterClasses, Strings, expand, offsets_of, portions
+from shelfwork.llm.tasks import PORTION_BYTES, Columns, text_portions, with_results, with_text_results
 
 ID_TYPE = np.dtype("<u4")
-# Halves and windows of up to this many bytes recur in many words, so a worker remembers this many of each.
-SHORT_BYTES, REMEMBERED = 8, 1 << 17
+# While a tree is reduced, each byte has the id of the token that starts there, or this.
+NO_TOKEN = -1
+# The same windows recur in many words, so a worker remembers this many.
+REMEMBERED_WINDOWS = 1 << 18
 # A rank file is broadcast, and one beyond this size is refused. The largest public ones have a few megabytes.
 MAX_FILE_BYTES = 64 << 20
 
@@ -103,32 +107,17 @@ class TreeBpe:
         return self._matches.encode(*split_matches(texts, _character_classes()))
 
     def encode_bytes(self, data: bytes) -> Ids:
-        """The join of the encodings of two halves.
-
-        The first half's length is a power of two, like those of the tokens in a long run of one character.
-        """
-        if len(data) < 2:
-            return (self._ranks[data],) if data else ()
-        middle = 1 << (len(data) - 1).bit_length() - 1
-        encode = self._encode_short if middle <= SHORT_BYTES else self.encode_bytes
-        first, second = data[:middle], data[middle:]
-        left = encode(first)
-        return self.join(left, left if second == first else encode(second))
+        """The encoding of any bytes by merges alone, without the split pattern."""
+        return tuple(self._reduced(Strings.of(pa.array([data]))).data.view(ID_TYPE).tolist())
 
     def join(self, left: Ids, right: Ids) -> Ids:
         """The encoding of the bytes of two encodings, one after the other."""
         if not (left and right):
             return left or right
-        before = after = 1
-        while True:
-            data = b"".join([self._spellings[token] for token in left[-before:] + right[:after]])
-            window = self._merge_short(data) if len(data) <= SHORT_BYTES else self._merge(data)
-            left_is_stable = before >= len(left) or window[0] == left[-before]
-            right_is_stable = after >= len(right) or window[-1] == right[after - 1]
-            if left_is_stable and right_is_stable:
-                return left[:-before] + window + right[after:]
-            before *= 1 if left_is_stable else 2
-            after *= 1 if right_is_stable else 2
+        spelled = self._leaves.take(np.array(left + right))
+        tokens = self._by_byte(np.array(left + right))
+        self._join_all(spelled.data, tokens, spelled.offsets[[0, len(left), -1], None])
+        return tuple(tokens[tokens != NO_TOKEN].tolist())
 
     def decode(self, packed: Strings) -> pa.Array:
         """The bytes of each string of packed ids; null unless it consists of whole, known ids."""
@@ -140,6 +129,52 @@ class TreeBpe:
         decoded = _concatenated(leaves, np.diff(bounds)).as_binary()
         return decoded.take(pa.array(np.arange(len(packed)), mask=~(is_whole & is_known)))
 
+    def _reduced(self, strings: Strings) -> Strings:
+        """The packed encoding of each string, from single bytes upwards.
+
+        A first half's length is a power of two, like those of the tokens in a long run of one character.
+        """
+        tokens, lengths = self._byte_ids[strings.data], strings.lengths
+        for level in range(int(lengths.max(initial=1) - 1).bit_length()):
+            half = 1 << level
+            owners, places = expand((lengths + half - 1) // (2 * half))
+            starts = strings.offsets[owners] + 2 * half * places
+            halves = np.stack([starts, starts + half, np.minimum(starts + 2 * half, strings.offsets[owners + 1])])
+            for part in portions(halves[2] - starts, PORTION_BYTES // 4):
+                span = slice(starts[part.start], halves[2, part.stop - 1])
+                self._join_all(strings.data[span], tokens[span], halves[:, part] - span.start)
+        starts = np.flatnonzero(tokens != NO_TOKEN)
+        offsets = np.searchsorted(starts, strings.offsets) * ID_TYPE.itemsize
+        return Strings(tokens[starts].astype(ID_TYPE).view(np.uint8), offsets)
+
+    def _join_all(self, data: np.ndarray, tokens: np.ndarray, halves: np.ndarray) -> None:
+        """Join encodings in place. `halves` has a column for each two: where they start, meet and stop, in bytes."""
+        edges = np.append(np.flatnonzero(tokens != NO_TOKEN), len(data))
+        first, middle, stop = np.searchsorted(edges, halves)
+        low, high = middle - 1, middle + 1
+        while len(middle):
+            lengths = edges[high] - edges[low]
+            owners, places = expand(lengths)
+            positions = edges[low][owners] + places
+            windows = self._windows.encode(Strings(data[positions], offsets_of(lengths)), np.arange(len(lengths) + 1))
+            ids, bounds = windows.data.view(ID_TYPE), windows.offsets // ID_TYPE.itemsize
+
+            left_is_stable = (low == first) | (ids[bounds[:-1]] == tokens[edges[low]])
+            right_is_stable = (high == stop) | (ids[bounds[1:] - 1] == tokens[edges[high - 1]])
+            is_stable = left_is_stable & right_is_stable
+            tokens[positions] = np.where(is_stable[owners], self._by_byte(ids), tokens[positions])
+
+            low = np.where(left_is_stable, low, np.maximum(2 * low - middle, first))
+            high = np.where(right_is_stable, high, np.minimum(2 * high - middle, stop))
+            first, middle, stop, low, high = np.stack([first, middle, stop, low, high])[:, ~is_stable]
+
+    def _by_byte(self, ids: np.ndarray) -> np.ndarray:
+        """For each byte that the ids spell, the one that starts there."""
+        offsets = offsets_of(self._leaves.offsets[ids + 1] - self._leaves.offsets[ids])
+        tokens = np.full(offsets[-1], NO_TOKEN)
+        tokens[offsets[:-1]] = ids
+        return tokens
+
     def _merge(self, data: bytes) -> Ids:
         """Encode a window by definition: merge the neighbours that make the token of lowest rank, until none do."""
         size, rank_of = len(data), self._ranks.get
@@ -161,23 +196,22 @@ class TreeBpe:
 
     def _encode_matches(self, matches: Strings) -> Strings:
         """A match that is a token stays one, whether or not merges would lead there."""
-        encoded = [
-            (self._ranks[match],) if match in self._ranks else self.encode_bytes(match)
-            for match in matches.as_binary().to_pylist()
-        ]
-        return _packed(encoded)
+        ranks = pc.index_in(matches.as_binary(), self._leaves.as_binary()).fill_null(NO_TOKEN).to_numpy()
+        whole, others = np.flatnonzero(ranks != NO_TOKEN), np.flatnonzero(ranks == NO_TOKEN)
+        encoded = (Strings.of_rows(ranks[whole, None].astype(ID_TYPE)), self._reduced(matches.take(others)))
+        return Strings.of(pa.concat_arrays([own.as_binary() for own in encoded]).take(np.argsort(np.r_[whole, others])))
 
     @cached_property
     def _matches(self) -> IdCache:
         return IdCache(self._encode_matches)
 
     @cached_property
-    def _encode_short(self) -> Callable[[bytes], Ids]:
-        return lru_cache(REMEMBERED)(self.encode_bytes)
+    def _windows(self) -> IdCache:
+        return IdCache(lambda own: _packed(list(map(self._merge, own.as_binary().to_pylist()))), REMEMBERED_WINDOWS)
 
     @cached_property
-    def _merge_short(self) -> Callable[[bytes], Ids]:
-        return lru_cache(REMEMBERED)(self._merge)
+    def _byte_ids(self) -> np.ndarray:
+        return np.array([self._ranks[bytes([byte])] for byte in range(256)])
 
     @cached_property
     def _leaves(self) -> Strings:

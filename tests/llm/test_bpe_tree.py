@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
+from shelfwork.llm import bpe_tree
 from shelfwork.llm.bpe_tree import TreeBpe, decode_ids, encode_and_decode, encode_texts
 from shelfwork.llm.queries import BYTE_RANKS, tokenizer_file
 from shelfwork.llm.strings import Strings
@@ -84,6 +85,14 @@ def test_very_long_words_take_about_linear_time(both):
         assert ids == library.encode_ordinary(word)
 
 
+def test_many_new_words_survive_small_steps_and_a_full_memory_of_windows(ranks_path, rank_library, monkeypatch):
+    monkeypatch.setattr(bpe_tree, "PORTION_BYTES", 1000)
+    monkeypatch.setattr(bpe_tree, "REMEMBERED_WINDOWS", 100)
+    rng = random.Random(1)
+    text = " ".join("".join(rng.choices("etaoin漢é", k=rng.choice([1, 2, 3, 9, 17, 700]))) for _ in range(150))
+    assert ids_of(TreeBpe.load(ranks_path), text) == rank_library(ranks_path).encode_ordinary(text)
+
+
 def test_odd_rows_and_clashing_columns_make_a_round_trip_unshuffled(spark, odd_texts, ranks_path, rank_library):
     docs = numbered(spark, odd_texts).withColumns({"ids": F.lit(1), "decoded": F.lit(2), "n_tokens": F.lit("x")})
     decoded = decode_ids(encode_texts(docs, ranks_path), ranks_path)
