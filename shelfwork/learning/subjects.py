@@ -5,20 +5,29 @@ The model is a table of term weights, so neither the vocabulary nor the set of s
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.functions import text
+from shelfwork.operators.counting import stack
 from shelfwork.operators.joins import lookup
 from shelfwork.plans import records
-from shelfwork.sources.scratch import materialize
+from shelfwork.sources.scratch import materialize, materialize_measured
 
 # A subject's term distribution is this much its own counts, and for the rest that of all subjects.
 OWN_SHARE = 0.3
 # Weights are whole numbers of this unit, so that their sums do not depend on the order of addition.
 WEIGHT_UNIT = 1e-6
+# The weights of the commonest terms are broadcast while their measured size stays within this many bytes.
+BROADCAST_BYTES = 16 << 20
+# What a weight costs in the broadcast table besides the bytes of its term and label.
+ROW_OVERHEAD = 96
+# A task adds up at most about this many scores, one for each of its documents and each label.
+SCORES_PER_TASK = 1 << 20
 
-_TERMS = "explode(array_distinct({})) AS term".format(text.tokens("concat_ws(' ', title, subject)"))
+_TERMS = "array_distinct({})".format(text.tokens("concat_ws(' ', title, subject)"))
 
 
 def labelled_records(batches: DataFrame) -> DataFrame:
@@ -29,13 +38,13 @@ def labelled_records(batches: DataFrame) -> DataFrame:
 
 
 def term_weights(examples: DataFrame) -> DataFrame:
-    """How much each `term` speaks for each `label` that it was seen with.
+    """How much each `term` speaks for each `label` that it was seen with. `of_term` counts the term's examples.
 
     With Jelinek-Mercer smoothing, a term adds the same to all labels that it was never seen with. So only
     the surplus of the others is kept (Zhai and Lafferty, 2001).
     """
-    counts = examples.selectExpr("label", _TERMS).groupBy("term", "label").agg(F.expr("count(*) AS of_pair"))
-    counts = materialize(counts, "term-counts")
+    pairs = examples.selectExpr("label", f"explode({_TERMS}) AS term").groupBy("term", "label")
+    counts = materialize(pairs.agg(F.expr("count(*) AS of_pair")), "term-counts")
     terms = counts.groupBy("term").agg(F.expr("sum(of_pair) AS of_term"))
     labels = counts.groupBy("label").agg(F.expr("sum(of_pair) AS of_label"))
     # The extra count damps a term that was seen only once or twice.
@@ -44,23 +53,56 @@ def term_weights(examples: DataFrame) -> DataFrame:
     return (
         lookup(lookup(counts, terms, "term"), labels, "label")
         .withColumn("total", counts.selectExpr("sum(of_pair)").scalar())
-        .selectExpr("term", "label", f"bigint({weight} / {WEIGHT_UNIT}) AS weight")
+        .selectExpr("term", "label", f"bigint({weight} / {WEIGHT_UNIT}) AS weight", "of_term")
+    )
+
+
+def label_scores(documents: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each `doc_id` with the `score` of every `label` that one of its terms speaks for.
+
+    A common term has a weight for nearly every label, so joining it multiplies rows. Those weights are broadcast and
+    added up where the document lies. All others reach it through a shuffle.
+    """
+    weights, labels = materialize_measured(weights, "term-weights", "approx_count_distinct(label)")
+    tokenized, size = materialize_measured(documents.selectExpr("doc_id", f"{_TERMS} AS terms"), "terms")
+    is_common = _common_terms(weights)
+    common = weights.where(is_common).selectExpr("term", "label AS common_label", "weight AS common_weight")
+
+    terms = tokenized.selectExpr("doc_id", "explode(terms) AS term")
+    rare_terms = terms.join(F.broadcast(common.select("term")), "term", "anti")
+    rare = lookup(rare_terms, weights.where(f"NOT {is_common}").hint("merge"), "term")
+    tasks = max(math.ceil(size * labels / SCORES_PER_TASK), documents.sparkSession.sparkContext.defaultParallelism)
+    return (
+        stack([tokenized, rare.select("doc_id", "label", "weight")])
+        .repartition(tasks, "doc_id")
+        .selectExpr("doc_id", "label", "weight", "explode_outer(terms) AS term")
+        .join(F.broadcast(common), "term", "left")
+        .groupBy("doc_id", F.coalesce("label", "common_label").alias("label"))
+        .agg(F.expr("sum(coalesce(weight, common_weight)) AS score"))
+        .where("score IS NOT NULL")
     )
 
 
+def _common_terms(weights: DataFrame) -> str:
+    """SQL for the commonest terms whose weights fit in `BROADCAST_BYTES`. One sum is fetched for each power of two."""
+    size = F.expr(f"sum(octet_length(concat_ws('', term, term, label)) + {ROW_OVERHEAD})")
+    sizes = weights.groupBy(F.expr("length(bin(of_term))")).agg(size).collect()
+    room = BROADCAST_BYTES
+    for bits, needed in sorted(sizes, reverse=True):
+        room -= needed
+        if room < 0:
+            return f"of_term >= {1 << bits}L"
+    return "true"
+
+
 def classify(labelled: DataFrame, documents: DataFrame) -> DataFrame:
     """Each document's `predicted_subject`, learned only from records that are not among the documents.
 
     A document without any known term gets the most common label, and null only if there is no example.
     """
     examples = lookup(labelled, documents.select("identifier").distinct(), "identifier", how="anti")
-    best = (
-        lookup(documents.selectExpr("doc_id", _TERMS), term_weights(examples), "term")
-        .groupBy("doc_id", "label")
-        .agg(F.expr("sum(weight) AS score"))
-        .groupBy("doc_id")
-        .agg(F.expr("min(struct(-score, label)).label AS label"))
-    )
+    scores = label_scores(documents, term_weights(examples))
+    best = scores.groupBy("doc_id").agg(F.expr("min(struct(-score, label)).label AS label"))
     most_common = examples.groupBy("label").count().selectExpr("min(struct(-count, label)).label").scalar()
     predictions = documents.select("doc_id").join(best, "doc_id", "left")
     return predictions.select("doc_id", F.coalesce("label", most_common).alias("predicted_subject"))

@@ -1,7 +1,10 @@
 """Building small inputs and comparing results."""
 
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -106,3 +109,24 @@ def scanned(rows):
             table = node.relation().location().rootPaths().head().getParent().getName()
             counts[table] += node.metrics().apply("numOutputRows").value()
     return counts
+
+
+@contextmanager
+def shuffles(spark):
+    """After the block: the `rows` and `bytes` that its jobs shuffled, and the `most` rows that one task got."""
+    context, group, seen = spark.sparkContext, uuid4().hex, SimpleNamespace(rows=0, bytes=0, most=0)
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield seen
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        tasks = context._jsc.sc().statusStore().taskList(stage, 0, 10_000)
+        for metrics in (tasks.apply(place).taskMetrics() for place in range(tasks.size())):
+            if metrics.isDefined():
+                written = metrics.get().shuffleWriteMetrics()
+                seen.rows += written.recordsWritten()
+                seen.bytes += written.bytesWritten()
+                seen.most = max(seen.most, metrics.get().shuffleReadMetrics().recordsRead())
