@@ -3,9 +3,10 @@
 MinHash bands put likely partners in the same bucket (Broder, "On the Resemblance and Containment of
 Documents", 1997). That is the only step that can miss a pair. The others are exact:
 
+- The entries of all buckets are shuffled once, and compared in the task that gets their bucket.
 - A crowded bucket, such as a long series with one title pattern, is split by each text's rarest trigrams
   (Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins in Data Cleaning", 2006).
-- The join compares 64-bit outlines of the two trigram sets, and emits no pair that they prove too far
+- Entries carry 128-bit outlines of their trigram sets, and no pair is emitted that those prove too far
   apart (Sandes, Teodoro and Melo, "Bitmap Filter", 2017).
 - What remains is measured on the whole texts.
 """
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 
 from shelfwork.operators.counting import stack
 from shelfwork.operators.joins import fan_out, lookup
-from shelfwork.operators.partitioning import spread
 from shelfwork.sources.scratch import materialize, materialize_measured
 
 # The chance to miss a pair that lies exactly on the threshold. It falls fast for closer pairs.
@@ -31,8 +31,14 @@ MAX_BANDS = 40
 # A bucket is crowded if both sides have more texts than this in it. In any other, the comparisons are
 # at most this many per text.
 CROWD = 256
+# A task makes, and later holds, about this many entries of a text in a bucket.
+ENTRIES_PER_TASK = 1 << 21
+# A bucket that would fill a task alone is expected this many times in the sample that looks for such buckets.
+SAMPLED_ENTRIES = 128
 
 _TEXT_KEY = ["id", "is_left"]
+# The two words of an outline.
+_OUTLINE = ["low", "high"]
 
 
 def similar_texts(left: DataFrame, right: DataFrame, threshold: float, crowd: int = CROWD) -> DataFrame:
@@ -41,26 +47,27 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float, crowd: in
     Both inputs have a unique `id` and a `text`. Texts of under three characters match nothing.
     """
     both = stack([left.selectExpr("*", "true AS is_left"), right.selectExpr("*", "false AS is_left")])
-    texts = materialize(both.where("length(text) >= 3"), "texts")
-    signed = spread(texts, "id").select(*_TEXT_KEY, _signature("text", *band_shape(threshold)).alias("it"))
-    signed = materialize(signed.select(*_TEXT_KEY, "it.*"), "signatures")
-    entries = signed.selectExpr(*_TEXT_KEY, "size", "outline", "explode(buckets) AS bucket")
-
-    crowded, num_crowded = materialize_measured(
-        entries.groupBy("bucket")
-        .agg(F.expr("least(count_if(is_left), count_if(NOT is_left)) AS smaller_side"))
-        .where(f"smaller_side > {crowd:d}"),
-        "crowded",
-    )
+    texts, num_texts = materialize_measured(both.where("length(text) >= 3"), "texts")
+    bands, hashes = band_shape(threshold)
+
+    def entries_of(rows: DataFrame) -> DataFrame:
+        signed = rows.select(*_TEXT_KEY, _signature("text", bands, hashes).alias("it")).select(*_TEXT_KEY, "it.*")
+        return signed.selectExpr(*_TEXT_KEY, "size", *_OUTLINE, "explode_outer(buckets) AS bucket")
+
+    tasks = _tasks(texts, num_texts * bands)
+    huge = _huge_buckets(entries_of(_sample(texts)), num_texts)
+    pairs, crowded, num_crowded = _compare(entries_of(texts.repartition(tasks, "id")), tasks, huge, threshold, crowd)
     if num_crowded:
-        split = _split_by_rare_grams(lookup(entries, crowded, "bucket", how="semi"), texts, threshold)
-        entries = stack([split, lookup(entries, crowded, "bucket", how="anti")])
-    pairs = fan_out(*_sides(entries), "bucket", both=True)
-
-    # Outlines differ in no more bits than the sets do in trigrams.
-    most_differences = f"(1 - {threshold}D) / (1 + {threshold}D) * (left_size + right_size) + 1e-9"
-    pairs = pairs.where(f"bit_count(left_outline ^ right_outline) <= {most_differences}")
-    pairs = pairs.select("left_id", "right_id").distinct()
+        split, size = materialize_measured(_split_by_rare_grams(crowded, texts, threshold), "split-buckets")
+        huge = _huge_buckets(_sample(split), size)
+        more, crowded, num_crowded = _compare(split, _tasks(split, size), huge, threshold, crowd)
+        pairs = pairs.union(more)
+    if num_crowded:
+        differences = " + ".join(f"bit_count(left_{word} ^ right_{word})" for word in _OUTLINE)
+        are_close = f"{differences} <= {_slack(threshold)!r}D * (left_size + right_size)"
+        pairs = pairs.union(fan_out(*_sides(crowded), "bucket", both=True).where(are_close).select(pairs.columns))
+
+    pairs = pairs.distinct()
     for side, side_texts in zip(("left_id", "right_id"), _sides(texts)):
         pairs = lookup(pairs, side_texts, side)
     # Exploding one value keeps the filter out of the join, where the measure would be computed twice.
@@ -80,6 +87,76 @@ def band_shape(threshold: float) -> tuple[int, int]:
     return bands_needed(hashes), hashes
 
 
+def _tasks(rows: DataFrame, entries: int) -> int:
+    return max(math.ceil(entries / ENTRIES_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def _sample(rows: DataFrame) -> DataFrame:
+    return rows.sample(min(SAMPLED_ENTRIES / ENTRIES_PER_TASK, 1.0), seed=0)
+
+
+def _huge_buckets(sampled: DataFrame, largest_possible: int) -> list[int]:
+    """The buckets that seem to fill half a task or more. So there are at most about two for each task."""
+    if largest_possible <= ENTRIES_PER_TASK // 2:
+        return []
+    return [row.bucket for row in sampled.groupBy("bucket").count().where(f"count > {SAMPLED_ENTRIES // 2}").collect()]
+
+
+def _slack(threshold: float) -> float:
+    """The share of their summed sizes in which two sets that qualify may differ. Outlines differ in no more bits."""
+    return (1 - threshold) / (1 + threshold) + 1e-9
+
+
+def _compare(
+    entries: DataFrame, tasks: int, huge: list[int], threshold: float, crowd: int
+) -> tuple[DataFrame, DataFrame, int]:
+    """The pairs with close outlines in the buckets that are not crowded; and the other entries, with their number.
+
+    The entries of the `huge` buckets are dealt over all tasks, and count as crowded.
+    """
+    slack, words = _slack(threshold), _OUTLINE
+
+    def compare(batches):
+        batches = list(batches)
+        if not batches:
+            return
+        rows = pa.Table.from_batches(batches).combine_chunks()
+        buckets, is_left = rows["bucket"].to_numpy(), rows["is_left"].to_numpy()
+        # The side takes the place of the bucket's last bit, which can only add candidates. Right entries come first.
+        order = np.argsort(buckets & ~1 | is_left)
+        is_huge = np.isin(buckets, huge)
+        order = order[~is_huge[order]]
+        starts = np.flatnonzero(np.diff(buckets[order] >> 1, prepend=1 << 62))
+        totals = np.diff(starts, append=len(order))
+        lefts = np.add.reduceat(is_left[order], starts, dtype=np.int64)
+        smaller = np.repeat(np.minimum(lefts, totals - lefts), totals)
+
+        crowded = rows.take(np.r_[np.flatnonzero(is_huge), order[smaller > crowd]])
+        yield from crowded.append_column("partner", pa.nulls(len(crowded), rows["id"].type)).to_batches()
+
+        # Each entry of a bucket's larger side steps through the smaller side. Those with the most steps come first.
+        seeks_left = 2 * lefts < totals
+        seekers = np.flatnonzero((np.repeat(seeks_left, totals) != is_left[order]) & (0 < smaller) & (smaller <= crowd))
+        seekers = seekers[np.argsort(-smaller[seekers], kind="stable")]
+        firsts = np.repeat(starts + seeks_left * (totals - lefts), totals)[seekers]
+        allowed, low, high = slack * rows["size"].to_numpy()[order], *(rows[word].to_numpy()[order] for word in words)
+        low, high = low.view(np.uint64), high.view(np.uint64)
+        own_allowed, own_low, own_high = allowed[seekers], low[seekers], high[seekers]
+        for step, active in enumerate(len(seekers) - np.cumsum(np.bincount(smaller[seekers]))[:-1]):
+            met = firsts[:active] + step
+            apart = np.bitwise_count(own_low[:active] ^ low[met]) + np.bitwise_count(own_high[:active] ^ high[met])
+            close = np.flatnonzero(apart <= own_allowed[:active] + allowed[met])
+            right, left = (rows["id"].take(order[side]) for side in np.sort([seekers[close], met[close]], axis=0))
+            blank = {column.name: pa.nulls(len(close), column.type) for column in rows.schema}
+            yield from pa.table(blank | {"id": left, "partner": right}).to_batches()
+
+    dealt = entries.repartition(tasks, "bucket", F.when(F.col("bucket").isin(huge), F.col("id")))
+    compared = dealt.mapInArrow(compare, entries.withColumn("partner", F.col("id")).schema.toNullable())
+    compared, num_crowded = materialize_measured(compared, "compared", "count(bucket)")
+    pairs = compared.where("bucket IS NULL").selectExpr("id AS left_id", "partner AS right_id")
+    return pairs, compared.where("bucket IS NOT NULL").drop("partner"), num_crowded
+
+
 def _sides(rows: DataFrame) -> list[DataFrame]:
     """The left and the right rows, with the side's name put before every column but `bucket`."""
     own = [column for column in rows.columns if column not in ("bucket", "is_left")]
@@ -110,7 +187,7 @@ def _signature(text: str, bands: int, hashes: int) -> Column:
         values = (values ^ (values >> 31)) * multipliers[0, 0]
         return values ^ (values >> 29)
 
-    @F.arrow_udf("size int, outline bigint, buckets array<bigint>")
+    @F.arrow_udf("size int, low bigint, high bigint, buckets array<bigint>")
     def signature(column: pa.Array) -> pa.Array:
         strings = column.to_pylist()
         points = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32).astype(np.uint64)
@@ -124,13 +201,14 @@ def _signature(text: str, bands: int, hashes: int) -> Column:
         grams, sizes = grams[is_new], np.bincount(owners[is_new])
         firsts = np.cumsum(sizes) - sizes
 
-        outlines = np.bitwise_xor.reduceat(np.uint64(1) << (grams >> 58), firsts)
+        in_high = grams >> 57 & 1
+        outlines = [np.bitwise_xor.reduceat(bit << (grams >> 58), firsts) for bit in (1 - in_high, in_high)]
         keys = np.zeros((bands, len(strings)), np.uint64)
         for band, place in np.ndindex(bands, hashes):
             keys[band] = mix(keys[band]) + np.minimum.reduceat(grams * multipliers[band, place], firsts)
         buckets = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands), keys.T.ravel().view(np.int64))
-        columns = [sizes.astype(np.int32), outlines.view(np.int64), buckets]
-        return pa.StructArray.from_arrays(columns, ["size", "outline", "buckets"])
+        columns = [sizes.astype(np.int32), *(word.view(np.int64) for word in outlines), buckets]
+        return pa.StructArray.from_arrays(columns, ["size", "low", "high", "buckets"])
 
     return signature(text)
 
@@ -150,5 +228,4 @@ def _split_by_rare_grams(entries: DataFrame, texts: DataFrame, threshold: float)
         .where(f"place <= size - ceil({threshold} * size) + 1")
         .select(*_TEXT_KEY, "gram")
     )
-    split = entries.join(rare_grams, _TEXT_KEY).withColumn("bucket", F.expr("xxhash64(bucket, gram)"))
-    return materialize(split.drop("gram"), "split-buckets")
+    return entries.join(rare_grams, _TEXT_KEY).withColumn("bucket", F.expr("xxhash64(bucket, gram)")).drop("gram")
