@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.operators.joins import lookup
-from shelfwork.sources.scratch import materialize_measured
+from shelfwork.sources.scratch import materialize, materialize_measured
 
 # Up to this many keys are fetched and listed in a filter. Of more, the filter states ranges that cover them.
 MAX_LISTED_KEYS = 200
@@ -22,6 +22,10 @@ EXACT_LIST = 10
 SPAN_BITS = 12
 # A filter leaves out this many of the widest gaps, which keeps its generated code small enough to compile.
 MAX_GAPS = 63
+# Up to this many keys are broadcast. Of more, a Bloom filter is, and only the rows that pass it are shuffled.
+MAX_BROADCAST_KEYS = 1 << 18
+# That filter has a 64-bit word for this many keys, up to a limit.
+KEYS_PER_WORD, MAX_SCREEN_WORDS = 6, 1 << 20
 
 
 def any_of(column: str, values: Collection[int]) -> str:
@@ -98,11 +102,36 @@ class Keys:
         columns, rows = self.table.columns, rows.where(self._filter)
         if self.count <= MAX_LISTED_KEYS and len(columns) == 1:
             return rows
-        return lookup(rows, self.table, *columns, how="semi").select(rows.columns)
+        if self.count <= MAX_BROADCAST_KEYS:
+            return rows.join(F.broadcast(self.table), columns, "semi").select(rows.columns)
+        return lookup(self._screened(rows, "semi"), self.table, *columns, how="semi").select(rows.columns)
 
     def removed_from(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of the keys."""
-        return lookup(rows, self.table, *self.table.columns, how="anti").select(rows.columns)
+        columns = self.table.columns
+        if self.count <= MAX_BROADCAST_KEYS:
+            return rows.join(F.broadcast(self.table), columns, "anti").select(rows.columns)
+        cleared = lookup(self._screened(rows, "semi"), self.table, *columns, how="anti")
+        return self._screened(rows, "anti").unionByName(cleared)
+
+    def _screened(self, rows: DataFrame, how: str) -> DataFrame:
+        """The rows that may have one of the keys ("semi"), or those that surely have none ("anti"). No row moves."""
+        word, bits = self._probe
+        return rows.join(F.broadcast(self._screen), F.expr(f"_word = {word} AND ({bits}) & ~_bits = 0"), how)
+
+    @cached_property
+    def _screen(self) -> DataFrame:
+        word, bits = self._probe
+        words = self.table.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+        return materialize(words, "key-screen")
+
+    @property
+    def _probe(self) -> tuple[str, str]:
+        """SQL for a key's word of the Bloom filter, and for its three bits in that word."""
+        hashed = f"xxhash64({', '.join(f'bigint({column})' for column in self.table.columns)})"
+        words = min(self.count // KEYS_PER_WORD + 1, MAX_SCREEN_WORDS)
+        bits = " | ".join(f"shiftleft(1L, int(({hashed} >>> {shift}) & 63))" for shift in (46, 52, 58))
+        return f"pmod({hashed}, {words:d})", bits
 
     @cached_property
     def _filter(self) -> str:
