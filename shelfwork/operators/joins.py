@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwork.operators.partitioning import is_plain_scan, per_key
 from shelfwork.sources.scratch import materialize_measured
 
 # `fan_out` cuts a group into slices of about this many members.
 SLICE_SIZE = 256
 
-# The steps of a logical plan that leave their output partitioned by some keys.
-_KEYED_STEP = re.compile(r"(?m)^[ :+-]*(Aggregate|Deduplicate|Distinct|Except|Intersect|Join|Repartition|Window)")
-
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join `rows`, where a key may be hot, to a `table` that has few rows for each key.
@@ -25,11 +21,27 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") ->
     keys of such a table through `greatest(key, key)` changes no value but makes Spark plan that shuffle.
     A plain scan is joined as it is, so that a filter on the keys still reaches its files.
     """
-    if _KEYED_STEP.search(table._jdf.queryExecution().analyzed().toString()):
+    if not is_plain_scan(table):
         table = table.withColumns({key: F.expr(f"greatest({key}, {key})") for key in keys})
     return rows.join(table, list(keys), how)
 
 
+def bounded_lookup(
+    rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner", source: DataFrame | None = None
+) -> DataFrame:
+    """`lookup` for very many narrow `rows`, in the bounded tasks of `per_key`. `how` is "inner", "left" or "semi"."""
+
+    def joined(part: DataFrame, own: DataFrame) -> DataFrame:
+        if part is rows:
+            return lookup(rows, table, *keys, how=how)
+        if how == "semi":
+            # Spark would move a semi-join in front of the shuffle that sizes its tasks.
+            return part.join(own.select(*keys).distinct(), list(keys))
+        return part.join(own, list(keys), how)
+
+    return per_key(rows, keys, joined, table, source=source)
+
+
 def narrowed(stored: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
     """The part of a large table that shares a key with `rows`.
 

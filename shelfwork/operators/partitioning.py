@@ -1,13 +1,32 @@
-"""Getting enough tasks for work that costs far more than reading its input."""
+"""Getting enough tasks for work that costs far more time or memory than reading its input."""
 
 from __future__ import annotations
 
+import math
+import re
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # About a quarter of a second's parsing or tokenizing, in compressed bytes. Less is not worth a task.
 BYTES_PER_TASK = 256 << 10
 # Spark's smallest file split.
 BYTES_PER_SPLIT = 4 << 20
+# The rows that one task groups or sorts. An id takes a few bytes in a file or shuffle, but some hundred in memory.
+ROWS_PER_TASK = 1 << 20
+# A table is not counted if it would be small even with this many rows in each byte of its files.
+ROWS_PER_BYTE = 2
+# A key that would fill a task alone is expected this many times in the sample that looks for such keys.
+SAMPLED_ROWS = 64
+
+# The steps of a logical plan that leave their output partitioned by some keys.
+_KEYED_STEP = re.compile(r"(?m)^[ :+-]*(Aggregate|Deduplicate|Distinct|Except|Intersect|Join|Repartition|Window)")
+
+
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether `rows` come from their source without being grouped, joined or shuffled."""
+    return not _KEYED_STEP.search(rows._jdf.queryExecution().analyzed().toString())
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -23,3 +42,45 @@ def spread(rows: DataFrame, *keys: str, source: DataFrame | None = None) -> Data
     size = estimated_bytes(rows if source is None else source)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // BYTES_PER_TASK)
     return rows.repartition(tasks, *keys) if tasks > 1 + size // BYTES_PER_SPLIT else rows
+
+
+def tasks_for(rows: DataFrame, least: int) -> int:
+    """As many tasks as give each about `ROWS_PER_TASK` of the rows, and no fewer than `least`."""
+    if estimated_bytes(rows) * ROWS_PER_BYTE <= least * ROWS_PER_TASK:
+        return least
+    return max(math.ceil(rows.count() / ROWS_PER_TASK), least)
+
+
+def per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    work: Callable[..., DataFrame],
+    *tables: DataFrame,
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """`work(rows, *tables)` in tasks of a bounded number of rows, for a grouping or join that keeps `keys` apart.
+
+    Spark sizes tasks by compressed bytes, so those over a table of ids get many millions of rows. Here their number
+    follows the rows of `source`, by default `rows` itself, if that is a plain scan. The rows of a key that would fill a
+    task stay where they are read, and meet their few rows of the `tables` there.
+    """
+    source = rows if source is None else source
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = tasks_for(source, cores) if is_plain_scan(source) else cores
+    if tasks == cores:
+        return work(rows, *tables)
+    group = F.xxhash64(*keys)
+    sample = source.select(*keys).sample(min(SAMPLED_ROWS / ROWS_PER_TASK, 1.0), seed=0)
+    hot = [value for value, _ in sample.groupBy(group).count().where(f"count > {SAMPLED_ROWS // 2}").collect()]
+    is_hot = F.xxhash64(*(F.col(key).try_cast(source.schema[key].dataType) for key in keys)).isin(hot)
+    dealt, *others = (side.where(~is_hot).repartition(tasks, *keys) for side in (rows, *tables))
+    # The hint keeps Spark, which judges by compressed bytes here too, from broadcasting millions of keys.
+    done = work(dealt, *(table.hint("merge") for table in others))
+    if not hot:
+        return done
+    return done.unionByName(work(rows.where(is_hot), *(F.broadcast(table.where(is_hot)) for table in tables)))
+
+
+def one_per_key(rows: DataFrame, *keys: str, source: DataFrame | None = None) -> DataFrame:
+    """`dropDuplicates`, in the bounded tasks of `per_key`."""
+    return per_key(rows, keys, lambda part: part.dropDuplicates(list(keys)), source=source)

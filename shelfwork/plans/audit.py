@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.operators.counting import aggregate_each, stack
-from shelfwork.operators.joins import lookup
+from shelfwork.operators.joins import bounded_lookup
+from shelfwork.operators.partitioning import one_per_key, per_key
 from shelfwork.schema import TABLES, Table, Tables
 
 RULE_KINDS = ("required", "range", "unique", "foreign_key")
@@ -59,23 +60,27 @@ def _failing(rows: DataFrame, table: Table, kind: str, faults: Mapping[str, str]
 
 def _with_key_holders(rows: DataFrame, table: Table) -> tuple[DataFrame, dict[str, str]]:
     """The rows' keys, and for each unique key the condition that another row holds it too."""
-    holders = rows.groupBy(*table.primary_key, *table.unique).agg(F.expr("count(*) AS copies"))
+    holders = _copies(rows, *table.primary_key, *table.unique)
     if not table.unique:
         return holders.dropna(), {",".join(table.primary_key): "copies > 1"}
     faults = {}
     for key in table.unique_keys:
         flag = f"{key[0]}_is_shared"
         faults[",".join(key)] = flag
-        shared = rows.groupBy(*key).agg(F.expr(f"count(*) > 1 AS {flag}")).where(flag)
-        holders = lookup(holders, shared, *key, how="left")
+        shared = _copies(rows, *key).where("copies > 1").selectExpr(*key, f"true AS {flag}")
+        holders = bounded_lookup(holders, shared, *key, how="left", source=rows)
     return holders, faults
 
 
+def _copies(rows: DataFrame, *keys: str) -> DataFrame:
+    return per_key(rows, keys, lambda part: part.groupBy(*keys).agg(F.expr("count(*) AS copies")))
+
+
 def _with_parents(rows: DataFrame, table: Table, db: Tables) -> tuple[DataFrame, dict[str, str]]:
     """The rows, and for each foreign key the condition that its parent is missing."""
     faults = {}
     for column, parent in table.foreign_keys.items():
-        faults[column] = f"lacks_{parent}"
-        missing = db[table.name].select(column).distinct().join(db[parent], column, "anti")
-        rows = lookup(rows, missing.selectExpr(column, f"true AS {faults[column]}"), column, how="left")
+        faults[column] = f"({column} IS NOT NULL AND has_{parent} IS NULL)"
+        parents = one_per_key(db[parent].select(column), column).selectExpr(column, f"true AS has_{parent}")
+        rows = bounded_lookup(rows, parents, column, how="left", source=db[table.name])
     return rows, faults

@@ -5,6 +5,7 @@ from threading import Event, Thread
 import pytest
 
 from shelfwork import build_session
+from shelfwork.operators import keys, partitioning
 from tests import samples
 from tests.support import export
 
@@ -38,6 +39,17 @@ def cluster_like(spark):
     return session
 
 
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    """A session in which a thousand rows fill a task, and nothing is broadcast unasked."""
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 1_000, raising=False)
+    monkeypatch.setattr(partitioning, "SAMPLED_ROWS", 32, raising=False)
+    monkeypatch.setattr(keys, "SPAN_BITS", 8)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root():
     if "TEST_DATA_DIR" not in os.environ:
