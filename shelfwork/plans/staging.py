@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from shelfwork.operators.claims import admit_in_order, claims_of
 from shelfwork.operators.counting import stack
-from shelfwork.operators.joins import lookup, narrowed
+from shelfwork.operators.joins import bounded_lookup, lookup
+from shelfwork.operators.partitioning import one_per_key, per_key
 from shelfwork.schema import TABLES, Table, Tables
 from shelfwork.sources.scratch import materialize
 
@@ -41,13 +42,12 @@ def key_clashes(staged: DataFrame, db: Tables) -> DataFrame:
     """Each offered row and unique key whose value a stored row, or another offered row, also holds."""
     claims = _one_row_per_rule(staged, _unique_keys).where("key IS NOT NULL")
     stored = _stored_among(claims, db, ALL_KEYS).selectExpr("key", "true AS in_stored")
-    clashes = (
-        claims.groupBy("key")
-        .agg(F.expr("count(*) AS staged_rows"))
-        .join(stored, "key", "left")
-        .where("in_stored OR staged_rows > 1")
-    )
-    return lookup(claims, clashes, "key").selectExpr(
+
+    def clashing(own: DataFrame, held: DataFrame) -> DataFrame:
+        counts = own.groupBy("key").agg(F.expr("count(*) AS staged_rows"))
+        return counts.join(held, "key", "left").where("in_stored OR staged_rows > 1")
+
+    return bounded_lookup(claims, per_key(claims, ["key"], clashing, stored), "key").selectExpr(
         "row_id", "table_name", "key_name", "in_stored IS NOT NULL AS in_stored", "staged_rows"
     )
 
@@ -114,7 +114,7 @@ def _child_outcomes(children: DataFrame, existing_keys: DataFrame) -> DataFrame:
 def _stored_among(wanted: DataFrame, db: Tables, keys: Iterable[tuple[Table, Sequence[str]]]) -> DataFrame:
     """Those values of the column `key` of `wanted` that the stored tables hold."""
     stored = stack(db[table.name].selectExpr(f"{_key_text(table, key)} AS key") for table, key in keys)
-    return narrowed(stored, wanted, "key").distinct()
+    return bounded_lookup(stored, one_per_key(wanted.select("key"), "key"), "key", how="semi").distinct()
 
 
 def _key_text(table: Table, columns: Sequence[str]) -> str:

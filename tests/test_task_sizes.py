@@ -39,3 +39,8 @@ def test_violations_are_listed_in_small_tasks(small_tasks, reports_dir):
     dangling = [("archive_stats", str(n), "foreign_key", "doc_id", 1) for n, owner in OWNERS.items() if not owner]
     found = in_small_tasks(small_tasks, "list_rule_violations", reports_dir)
     assert bag(found) == bag([*dangling, ("archive_stats", "7", "unique", "stat_id", 5_001)])
+
+
+def test_key_clashes_are_found_in_small_tasks(small_tasks, reports_dir):
+    found = in_small_tasks(small_tasks, "check_unique_keys", reports_dir)
+    assert sorted((row.row_id, *row[3:]) for row in found) == [(0, True, 1), (1, False, 2), (2, False, 2)]
