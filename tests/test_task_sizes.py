@@ -44,3 +44,10 @@ def test_violations_are_listed_in_small_tasks(small_tasks, reports_dir):
 def test_key_clashes_are_found_in_small_tasks(small_tasks, reports_dir):
     found = in_small_tasks(small_tasks, "check_unique_keys", reports_dir)
     assert sorted((row.row_id, *row[3:]) for row in found) == [(0, True, 1), (1, False, 2), (2, False, 2)]
+
+
+def test_a_small_graph_takes_in_large_tables_in_small_tasks(small_tasks, reports_dir):
+    report = {row[0]: row[1:] for row in in_small_tasks(small_tasks, "remigrate_onto_stored_graph", reports_dir)}
+    edges = sum(map(bool, OWNERS.values()))
+    assert report["ArchiveStats"] == (REPORTS - 1, 1, 0, 1, REPORTS + 1)
+    assert report["HAS_STATS"] == (edges - 1, 0, 1, 0, edges)
