@@ -51,3 +51,8 @@ def test_a_small_graph_takes_in_large_tables_in_small_tasks(small_tasks, reports
     edges = sum(map(bool, OWNERS.values()))
     assert report["ArchiveStats"] == (REPORTS - 1, 1, 0, 1, REPORTS + 1)
     assert report["HAS_STATS"] == (edges - 1, 0, 1, 0, edges)
+
+
+def test_merged_edges_are_listed_in_small_tasks(small_tasks, reports_dir):
+    edges = in_small_tasks(small_tasks, "merge_graph_edges", reports_dir)
+    assert bag(edges) == bag(("HAS_STATS", owner, n, n != 5) for n, owner in OWNERS.items() if owner)
