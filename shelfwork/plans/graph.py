@@ -94,10 +94,10 @@ def graph_of(db: Tables) -> Tables:
     def element(name: str) -> DataFrame:
         if name in NODES:
             return node_rows(db, NODES[name])
-        pairs = source_pairs(db, EDGES[name])
+        pairs = offered = pair_rows(db, EDGES[name])
         for end, node in EDGES[name].referring_ends.items():
-            pairs = lookup(pairs, _ids(graph, node, end), end, how="semi")
-        return pairs.selectExpr("src", "dst")
+            pairs = bounded_lookup(pairs, _ids(graph, node, end), end, how="semi", source=offered)
+        return one_per_key(pairs.select("src", "dst"), "src", "dst", source=offered)
 
     graph = LazyTables(ELEMENTS, element)
     return graph

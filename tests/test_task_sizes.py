@@ -56,3 +56,8 @@ def test_a_small_graph_takes_in_large_tables_in_small_tasks(small_tasks, reports
 def test_merged_edges_are_listed_in_small_tasks(small_tasks, reports_dir):
     edges = in_small_tasks(small_tasks, "merge_graph_edges", reports_dir)
     assert bag(edges) == bag(("HAS_STATS", owner, n, n != 5) for n, owner in OWNERS.items() if owner)
+
+
+def test_edges_are_exported_in_small_tasks(small_tasks, reports_dir):
+    edges = in_small_tasks(small_tasks, "export_graph_edges", reports_dir)
+    assert bag((row.stat_id, row.doc_id) for row in edges) == bag(pair for pair in OWNERS.items() if pair[1])
