@@ -1,19 +1,28 @@
 """Grouping documents into topics with a mixture of multinomials, fitted by expectation-maximization.
 
 One topic per document suits texts as short as these better than a blend does (Nigam et al., "Text
-Classification from Labeled and Unlabeled Documents using EM", 2000). The model is a table with a row for every
-term of both fields, so the vocabulary has to fit nowhere. Only sums by topic ever leave the cluster.
+Classification from Labeled and Unlabeled Documents using EM", 2000). The model covers every term of both fields.
+
+Documents are dealt into blocks once, and each block holds the model for just its own terms, so the vocabulary has to
+fit nowhere. An iteration shuffles only the counts of terms that several blocks have, once for each of those blocks.
+Only sums by topic ever leave the cluster.
 """
 
 from __future__ import annotations
 
+import math
+import pickle
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwork.functions import text
+from shelfwork.learning import topic_blocks
 from shelfwork.operators.joins import lookup
 from shelfwork.operators.ordering import top_per_group
 from shelfwork.operators.partitioning import spread
@@ -23,70 +32,67 @@ from shelfwork.sources.scratch import materialize, materialize_measured
 TITLE_ONLY_WEIGHT = 0.03
 # A term in this many documents has half its full weight. Rarer ones would mostly tie a document to itself.
 HALF_WEIGHT_DOCUMENTS = 10
-# This share of every topic is the distribution of all documents, so that no term rules a topic out.
-BACKGROUND = 0.05
 DESCRIBING_TERMS = 8
+# The pairs of a document and one of its terms in a block. Blocks are smaller only so that every core gets one.
+MIN_BLOCK_POSTINGS, BLOCK_POSTINGS = 1 << 17, 1 << 20
+# A term in at most this many documents may draw them into one block, where its counts need no shuffle.
+RARE_DOCUMENTS = 256
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    # Each `term` with its expected weight in each topic, as the array `counts`.
-    terms: DataFrame
-    # The sums of those arrays.
-    totals: list[float]
-
-    @classmethod
-    def of(cls, terms: DataFrame, topics: int) -> TopicModel:
-        terms, totals = materialize_measured(terms, "topic-terms", _sums("counts", topics))
-        return cls(terms, [total or 1e-300 for total in totals])
-
-    def lifts(self) -> DataFrame:
-        """The terms with their `share` of all weight, and how many times that their share of each topic is."""
-        shares = self.terms.withColumn("share", F.expr(_total("counts")) / sum(self.totals))
-        lifts = F.zip_with("counts", F.lit(self.totals), lambda count, total: count / total / F.col("share"))
-        return shares.withColumn("lifts", lifts)
-
-    def memberships(self, postings: DataFrame) -> DataFrame:
-        """Each document's probability for each topic, as the array `shares`."""
-        evidence = f"transform(lifts, lift -> ln({BACKGROUND}D + {1 - BACKGROUND}D * lift)) AS evidence"
-        return (
-            lookup(postings, self.lifts().selectExpr("term", evidence), "term")
-            .groupBy("doc_id")
-            .agg(F.expr(f"{_sums('weight * evidence', len(self.totals))} AS scores"), F.max("weight").alias("unit"))
-            # Weights only compare a document's terms with each other, so a title alone still speaks clearly.
-            .selectExpr("doc_id", "transform(scores, score -> exp((score - array_max(scores)) / unit)) AS odds")
-            .selectExpr("doc_id", "odds", f"explode(array({_total('odds')})) AS all_odds")
-            .selectExpr("doc_id", "transform(odds, own -> own / all_odds) AS shares")
-        )
-
-    def improved(self, postings: DataFrame) -> TopicModel:
-        counts = F.expr(f"{_sums('weight * shares', len(self.totals))} AS counts")
-        shared_out = postings.join(self.memberships(postings), "doc_id")
-        return TopicModel.of(shared_out.groupBy("term").agg(counts), len(self.totals))
+    # The numbered blocks, each with its terms' expected weight in each topic as `counts`.
+    blocks: RDD
+    # The sums of those weights over all terms.
+    totals: np.ndarray
+    # What the executors keep in order to give the blocks.
+    kept: RDD
+
+    def improved(self) -> TopicModel:
+        """The model after one iteration. The executors let go of this one."""
+        own = self.blocks.mapValues(partial(topic_blocks.recounted, totals=self.totals))
+        own, tasks = own.persist(StorageLevel.MEMORY_AND_DISK), own.getNumPartitions()
+        totals = own.values().map(lambda block: block.counts.sum(axis=1)).fold(0 * self.totals, np.add)
+        self.kept.unpersist()
+        shared = own.values().flatMap(partial(topic_blocks.shared_counts, owners=tasks))
+        sums = shared.groupByKey(tasks).values().flatMap(topic_blocks.summed_counts).partitionBy(tasks)
+        # Both sides are partitioned alike, so the blocks stay where they are.
+        blocks = own.cogroup(sums, tasks).mapValues(lambda sides: topic_blocks.completed(*sides))
+        return TopicModel(blocks, _positive(totals), own)
 
     def merged(self, topics: int) -> TopicModel:
         """The model after merging the two topics that differ least, by Ward's criterion, until `topics` are left."""
-        rows = self.lifts().selectExpr("share", "lifts", "posexplode(lifts) AS (topic, lift)").groupBy("topic")
-        rows = rows.agg(F.expr(_sums("share * lift * lifts", len(self.totals)))).collect()
-        products = np.zeros((len(self.totals),) * 2)
-        for topic, sums in rows:
-            products[topic] = sums
         members = np.diag(self.totals)
+        parts = self.blocks.values().map(partial(topic_blocks.lift_products, totals=self.totals))
+        products = parts.fold(0 * members, np.add)
         while len(members) > topics:
             sizes = members.sum(axis=1, keepdims=True)
             inner = (members / sizes) @ products @ (members / sizes).T
             losses = (inner.diagonal() + inner.diagonal()[:, None] - 2 * inner) / (1 / sizes + 1 / sizes.T)
             np.fill_diagonal(losses, np.inf)
-            kept, absorbed = np.unravel_index(losses.argmin(), losses.shape)
+            # The losses are symmetric but for rounding, which must not decide how the topics are numbered.
+            kept, absorbed = sorted(np.unravel_index(losses.argmin(), losses.shape))
             members[kept] += members[absorbed]
             members = np.delete(members, absorbed, axis=0)
-        sums = (" + ".join(f"counts[{topic}]" for topic in np.flatnonzero(row)) for row in members)
-        return TopicModel.of(self.terms.selectExpr("term", f"array({', '.join(sums)}) AS counts"), topics)
+        blocks = self.blocks.mapValues(lambda block: topic_blocks.with_counts(block, (members > 0) @ block.counts))
+        return TopicModel(blocks, members.sum(axis=1), self.kept)
+
+    def assignments(self, spark: SparkSession) -> DataFrame:
+        """Each `doc_id` with its likeliest `topic_id` and the `probability` of that."""
+        lists = self.blocks.values().map(partial(topic_blocks.assignments, totals=self.totals))
+        lists = spark.createDataFrame(
+            lists, "doc_id array<bigint>, topic_id array<int>, share array<double>", verifySchema=False
+        )
+        rows = lists.select(F.inline(F.arrays_zip(*lists.columns)))
+        return rows.selectExpr("doc_id", "topic_id", "round(share, 6) AS probability")
 
-    def descriptions(self) -> DataFrame:
+    def descriptions(self, spark: SparkSession) -> DataFrame:
         """Each `topic_id` with its `topic_terms`, which are both common in it and rare in the others."""
-        telling = self.lifts().selectExpr("term", "counts", "posexplode(lifts) AS (topic_id, lift)")
-        order = [F.expr("round(counts[topic_id] * ln(lift), 9)").desc(), "term"]
+        best = self.blocks.values().flatMap(
+            partial(topic_blocks.telling_terms, totals=self.totals, limit=DESCRIBING_TERMS)
+        )
+        telling = spark.createDataFrame(best, "topic_id int, term string, score double").distinct()
+        order = [F.desc("score"), "term"]
         listed = "array_join(sort_array(collect_list(struct(rank, term))).term, ', ') AS topic_terms"
         return top_per_group(telling, "topic_id", order, DESCRIBING_TERMS).groupBy("topic_id").agg(F.expr(listed))
 
@@ -96,48 +102,73 @@ def discover_topics(documents: DataFrame, topics: int = 16, iterations: int = 12
 
     All three are null only for a document whose title and subject have no token at all.
     """
-    postings = _weighted_terms(spread(documents, "doc_id"))
+    spark = documents.sparkSession
     # From a random start, one topic often gets stuck on two themes. Starting with spare topics avoids that.
-    start = postings.groupBy("term").agg(F.sum("weight").alias("weight"))
-    model = TopicModel.of(start.select("term", _random_counts(2 * topics, seed)), 2 * topics)
+    model = _random_model(documents, 2 * topics, seed)
     for done in range(iterations):
         if done == iterations * 2 // 3:
             model = model.merged(topics)
-        model = model.improved(postings)
+        model = model.improved()
 
-    assigned = model.memberships(postings).selectExpr(
-        "doc_id",
-        "int(array_position(shares, array_max(shares))) - 1 AS topic_id",
-        "round(array_max(shares), 6) AS probability",
-    )
     # There is one description for each topic.
-    described = assigned.join(F.broadcast(model.descriptions()), "topic_id")
+    descriptions = F.broadcast(materialize(model.descriptions(spark), "topic-terms"))
+    described = materialize(model.assignments(spark), "topics").join(descriptions, "topic_id")
+    model.kept.unpersist()
     return documents.select("doc_id").join(described, "doc_id", "left")
 
 
-def _weighted_terms(documents: DataFrame) -> DataFrame:
-    """Each `doc_id` with each `term` of its title and subject, and that term's `weight` up to 1."""
+def _random_model(documents: DataFrame, topics: int, seed: int) -> TopicModel:
     both_fields = text.tokens("concat_ws(' ', title, subject)")
-    tokenized = documents.selectExpr("doc_id", f"{both_fields} AS terms", f"{text.tokens('subject')} AS tags")
-    terms = tokenized.selectExpr("doc_id", "tags", "explode_outer(array_distinct(terms)) AS term").dropna(subset="term")
-    terms = materialize(terms.selectExpr("doc_id", "term", "array_contains(tags, term) AS in_subject"), "terms")
-    topical = f"least({TITLE_ONLY_WEIGHT}D + 2 * count_if(in_subject) / count(*), 1D)"
-    weights = terms.groupBy("term").agg(
-        F.expr(f"{topical} * count(*) / (count(*) + {HALF_WEIGHT_DOCUMENTS}) AS weight")
-    )
-    return materialize(lookup(terms.drop("in_subject"), weights, "term"), "weighted-terms")
+    columns = ("doc_id", f"array_distinct({both_fields}) AS terms", f"{text.tokens('subject')} AS tags")
+    tokenized = materialize(spread(documents, "doc_id").selectExpr(*columns), "terms")
+    vocabulary, postings = materialize_measured(_vocabulary(tokenized), "vocabulary", "coalesce(sum(holders), 0)")
+    totals = vocabulary.select(_random_counts(topics, seed)).selectExpr(_sums("counts", topics)).first()[0]
+
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(postings / BLOCK_POSTINGS), min(cores, postings // MIN_BLOCK_POSTINGS), 1)
+    placed = _in_blocks(tokenized, vocabulary, tasks).repartition(tasks, "block")
+    terms = lookup(placed.selectExpr("block AS number", "explode(terms) AS term").distinct(), vocabulary, "term")
+    terms = terms.repartition(tasks, "number").select("*", _random_counts(topics, seed))
+
+    def packed(own_documents, own_terms):
+        number = own_terms["number"][0].as_py()
+        block = topic_blocks.block_of(number, own_documents, own_terms)
+        return pa.table({"number": [number], "block": [pickle.dumps(block)]})
+
+    rows = placed.groupBy("block").cogroup(terms.groupBy("number")).applyInArrow(packed, "number bigint, block binary")
+    blocks = rows.rdd.map(tuple).partitionBy(tasks).mapValues(pickle.loads)
+    return TopicModel(blocks, _positive(totals), blocks)
+
+
+def _vocabulary(tokenized: DataFrame) -> DataFrame:
+    """Each `term` with a `term_id`, its `weight` up to 1, its number of `uses`, and of `holders` that have an id."""
+    terms = tokenized.selectExpr("doc_id", "tags", "explode(terms) AS term")
+    topical = f"least({TITLE_ONLY_WEIGHT}D + 2 * count_if(array_contains(tags, term)) / count(*), 1D)"
+    weight = F.expr(f"{topical} * count(*) / (count(*) + {HALF_WEIGHT_DOCUMENTS}) AS weight")
+    vocabulary = terms.groupBy("term").agg(weight, F.expr("count(*) AS uses"), F.expr("count(doc_id) AS holders"))
+    return vocabulary.withColumn("term_id", F.monotonically_increasing_id())
+
+
+def _in_blocks(tokenized: DataFrame, vocabulary: DataFrame, blocks: int) -> DataFrame:
+    """The documents that have terms, each with a `block` chosen by the rarest term that it shares with a few others."""
+    documents = tokenized.where("doc_id IS NOT NULL AND size(terms) > 0")
+    rare = vocabulary.where(f"holders BETWEEN 2 AND {RARE_DOCUMENTS}")
+    ties = lookup(documents.selectExpr("doc_id", "explode(terms) AS term"), rare.hint("merge"), "term")
+    homes = ties.groupBy("doc_id").agg(F.expr("xxhash64(min(struct(holders, term)).term) AS home"))
+    block = f"pmod(coalesce(home, xxhash64(doc_id)), {blocks:d}) AS block"
+    return materialize(documents.join(homes, "doc_id", "left").selectExpr(block, "doc_id", "terms"), "blocks")
+
+
+def _positive(totals: np.ndarray | list[float | None]) -> np.ndarray:
+    return np.array([total or 1e-300 for total in totals])
 
 
 def _random_counts(topics: int, seed: int) -> Column:
-    """A term's weight times an exponential number for each topic, which only the seed and the term decide."""
+    """A term's total weight times an exponential number for each topic, which only the seed and the term decide."""
     uniform = f"((xxhash64({seed:d}, term, topic) >>> 11) + 1) / {float(1 << 53)!r}D"
-    return F.expr(f"transform(sequence(1, {topics:d}), topic -> -weight * ln({uniform})) AS counts")
+    return F.expr(f"transform(sequence(1, {topics:d}), topic -> -uses * weight * ln({uniform})) AS counts")
 
 
 def _sums(array: str, length: int) -> str:
     """The aggregate that adds up arrays element by element."""
     return f"array({', '.join(f'sum({array}[{place}])' for place in range(length))})"
-
-
-def _total(array: str) -> str:
-    return f"aggregate({array}, 0D, (total, element) -> total + element)"
