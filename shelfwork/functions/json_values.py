@@ -84,9 +84,14 @@ def as_integer(content: str) -> str:
 
 def as_list(content: str) -> str:
     """A list that holds only strings."""
-    items = f"from_json(IF(startswith({content}, '['), {content}, NULL), 'array<string>')"
+    # Without escapes, every quote starts or ends an item, and the list need not be parsed again.
+    is_plain = rf"""{content} RLIKE r'\A\[(?:"s[^"\\]*+",?+)*+\]\z'"""
+    items = f"from_json({content}, 'array<string>')"
     strings = "IF(forall(items, item -> startswith(item, 's')), transform(items, item -> substr(item, 2)), NULL)"
-    return f"transform(array({items}), items -> {strings})[0]"
+    return (
+        f"""CASE WHEN {is_plain} THEN regexp_extract_all({content}, '"s([^"]*+)"')"""
+        f" WHEN startswith({content}, '[') THEN transform(array({items}), items -> {strings})[0] END"
+    )
 
 
 def as_string_or_list(content: str) -> str:

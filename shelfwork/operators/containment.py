@@ -79,10 +79,15 @@ class NeedleSet:
         needles, anchors = self._with_widths(widths)
         # Positions travel without their text, which would make the shuffle quadratic in its length.
         positions = _screened(_positions(texts, widths).drop("text"), anchors)
+        # A position returns to its text as one row, with all the lengths to try there.
+        sizes = anchors.groupBy("anchor").agg(F.expr("collect_list(size) AS sizes"))
         # The hints keep Spark, which overlooks that exploding multiplies rows, from broadcasting positions.
-        hits = lookup(positions, anchors.hint("merge"), "anchor")
-        hits = texts.hint("merge").join(hits.where("size <= room"), "text_id")
-        return lookup(_pieces(hits), needles, "needle", how="semi")
+        hits = lookup(positions, sizes.hint("merge"), "anchor").where("array_min(sizes) <= room")
+        hits = texts.hint("merge").join(hits, "text_id").selectExpr("*", "explode(sizes) AS size")
+        # Most pieces are no needle. A second filter, in which whole needles are the anchors, drops those in place.
+        whole = "xxhash64(needle) AS anchor"
+        pieces = _screened(_pieces(hits.where("size <= room")).selectExpr("*", whole), needles.selectExpr(whole))
+        return lookup(pieces.drop("anchor"), needles, "needle")
 
     def _with_widths(self, widths: list[int]) -> tuple[DataFrame, DataFrame]:
         chosen = self._needles.where(f"width IN ({', '.join(map(str, widths))})")

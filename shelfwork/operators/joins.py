@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.operators.partitioning import is_plain_scan, per_key
+from shelfwork.operators.partitioning import estimated_bytes, is_plain_scan, per_key
 from shelfwork.sources.scratch import materialize_measured
 
 # `fan_out` cuts a group into slices of about this many members.
 SLICE_SIZE = 256
+# Thinning a table out before it meets other rows pays if it is at least this many times their size.
+THINNING_RATIO = 8
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -51,6 +53,19 @@ def narrowed(stored: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
     return lookup(stored, rows.select(*keys).distinct(), *keys, how="semi")
 
 
+def dwarfs(stored: DataFrame, rows: DataFrame, *columns: str) -> bool:
+    """Whether `stored` is far larger than `rows`, by the optimizer's estimate for some columns that both have."""
+    return estimated_bytes(stored.select(*columns)) > THINNING_RATIO * estimated_bytes(rows.select(*columns))
+
+
+def thinned(stored: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
+    """At least the part of a table that shares a key with `rows`, for a later join on those keys.
+
+    It is `narrowed` only for far fewer `rows`. With more, that would just shuffle both sides one more time.
+    """
+    return narrowed(stored, rows, *keys) if dwarfs(stored, rows, *keys) else stored
+
+
 def fan_out(
     rows: DataFrame, members: DataFrame, *keys: str, slice_size: int = SLICE_SIZE, both: bool = False
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfwork.operators.joins import narrowed
+from shelfwork.operators.joins import narrowed, thinned
 from shelfwork.operators.ordering import first_per_key, highest, number_rows
 
 
@@ -14,7 +14,7 @@ def rows_to_insert(
     offered: DataFrame, stored: DataFrame, key: str, order: Sequence[str], id_column: str
 ) -> DataFrame:
     """The first offered row for each key that `stored` lacks, numbered on from its highest id."""
-    taken = narrowed(stored.select(key), offered, key).distinct()
+    taken = thinned(stored.select(key), offered, key).distinct()
     fresh = first_per_key(offered, [key], order).join(taken, key, "anti").selectExpr(*offered.columns)
     return number_rows(fresh, order, id_column, after=highest(stored, id_column))
 

@@ -16,7 +16,7 @@ from shelfwork.concurrency import in_parallel
 from shelfwork.functions.text import fold_case
 from shelfwork.operators.containment import possibly_contained
 from shelfwork.operators.counting import stack
-from shelfwork.operators.joins import lookup, narrowed
+from shelfwork.operators.joins import dwarfs, lookup, narrowed, thinned
 from shelfwork.operators.ordering import first_per_key, highest, number_rows, with_next
 from shelfwork.operators.upsert import rows_to_insert
 from shelfwork.plans.linking import BookTitles, DocumentsNear, links_after, lowercased, stored_pairs, unlinked
@@ -38,7 +38,7 @@ def resolve_books(catalog_records: DataFrame, new_books: DataFrame, stored: Tabl
         *ARRIVAL, "cover_edition_key", "author_key", "author_name", "edition_count", "first_publish_year", "language"
     )
     stored_books = (
-        narrowed(stored["book"], keyed, "cover_edition_key")
+        thinned(stored["book"], keyed, "cover_edition_key")
         .groupBy("cover_edition_key")
         .agg(F.expr("min(book_id) AS book_id"))
     )
@@ -64,34 +64,27 @@ def new_named_authors(resolved: DataFrame, known_keys: DataFrame, stored: Tables
 
 def new_authors(catalog_records: DataFrame, resolved: DataFrame, stored: Tables) -> DataFrame:
     """Each batch's distinct names, known or not; then its author keys that are nobody's name yet."""
-    order = [*ARRIVAL, "place"]
-    names = catalog_records.selectExpr(*ARRIVAL, "posexplode(author_name) AS (place, author_name)")
-    keys = resolved.selectExpr(*ARRIVAL, "posexplode(author_key) AS (place, author_name)")
-    named_since = (
-        stack([names, narrowed(stored["author"], keys, "author_name")])
-        .groupBy("author_name")
-        .agg(F.expr("min(batch_id) AS named_in"), F.expr("bool_or(batch_id IS NULL) AS is_stored"))
-    )
-    unnamed_keys = (
-        first_per_key(keys, ["author_name"], order)
-        .join(named_since, "author_name", "left")
-        .where("(is_stored OR named_in <= batch_id) IS NOT TRUE")
+    order = ["batch_id", "is_key", "pos", "place"]
+    names = catalog_records.selectExpr(*ARRIVAL, "posexplode(author_name) AS (place, author_name)", "false AS is_key")
+    keys = resolved.selectExpr(*ARRIVAL, "posexplode(author_key) AS (place, author_name)", "true AS is_key")
+    # As one number, the place of a name in its batch can be aggregated by hashing instead of sorting.
+    distinct_names = (
+        names.groupBy("batch_id", "author_name", "is_key")
+        .agg(F.expr("min(shiftleft(bigint(pos), 32) + place) AS spot"))
+        .selectExpr("batch_id", "int(spot >> 32) AS pos", "int(spot & 4294967295) AS place", "author_name", "is_key")
     )
-    additions = stack(
-        [
-            first_per_key(names, ["batch_id", "author_name"], order).selectExpr("*", "false AS is_key"),
-            unnamed_keys.selectExpr(*order, "author_name", "true AS is_key"),
-        ]
-    )
-    last_id = highest(stored["author"], "author_id")
-    return number_rows(additions, ["batch_id", "is_key", "pos", "place"], "author_id", last_id)
+    # A key is nobody's name if it comes before all other uses of its text. Stored names, without a batch, come first.
+    uses = stack([names, keys, thinned(stored["author"], keys, "author_name").select("author_name")])
+    unnamed_keys = first_per_key(uses, ["author_name"], order).where("is_key")
+    additions = distinct_names.unionByName(unnamed_keys)
+    return number_rows(additions, order, "author_id", highest(stored["author"], "author_id"))
 
 
 def authors_named_by_key(resolved: DataFrame, added_authors: DataFrame, stored: Tables) -> DataFrame:
     """Each `author_key` with the lowest `author_id` among the authors who have that key for a name."""
     keys = resolved.selectExpr("explode(author_key) AS author_name")
     return (
-        stack([added_authors, narrowed(stored["author"], keys, "author_name")])
+        stack([added_authors, thinned(stored["author"], keys, "author_name")])
         .groupBy(F.expr("author_name AS author_key"))
         .agg(F.expr("min(author_id) AS author_id"))
     )
@@ -101,7 +94,7 @@ def new_authorship(resolved: DataFrame, authors: DataFrame, stored: Tables) -> D
     """The missing pairs of a record's book and the author that `authors` gives for each of its keys."""
     keys = resolved.selectExpr("book_id", "cover_edition_key", "batch_id", "explode(author_key) AS author_key")
     credits = keys.groupBy("book_id", "cover_edition_key", "author_key").agg(F.expr("min(batch_id) AS batch_id"))
-    known_pairs = narrowed(stored["book_author"], resolved, "book_id")
+    known_pairs = thinned(stored["book_author"], resolved, "book_id")
     return lookup(credits, authors, "author_key").join(known_pairs, ["book_id", "author_id"], "anti")
 
 
@@ -141,16 +134,16 @@ def new_links(
     stored_books = stored["book"].selectExpr("book_id", "title", f"{first_batch}L AS book_batch")
     known_pairs = stored_pairs(stored)
     if changes is not None:
-        # Stored books are only scanned. The few that a new document may match go on to be grouped and joined.
-        near_new_documents = possibly_contained(stored_books, fold_case("title"), new_documents, fold_case("title"))
-        new_titles, old_titles, stored_documents = in_parallel(
+        new_titles, all_titles, stored_documents = in_parallel(
             new_books.sparkSession,
             partial(BookTitles, added_books),
-            lambda: BookTitles(materialize(near_new_documents, "stored-books")),
+            lambda: BookTitles(added_books.unionByName(_books_near(stored_books, new_documents))),
             lambda: lowercased(documents_near(lowercased(new_books)), "doc_id"),
         )
-        holders = _title_holders(new_documents, new_titles.mentioned_in(stored_documents), first_batch)
-        searches = [(new_titles, holders), (old_titles, holders.where("is_new"))]
+        if dwarfs(stored["archive_document"], new_books, "title"):
+            stored_documents = new_titles.mentioned_in(stored_documents)
+        holders = _title_holders(new_documents, stored_documents, first_batch)
+        searches = [(new_titles, holders.where("NOT is_new")), (all_titles, holders.where("is_new"))]
         # Only a dangling link can already name an id that is being given out now.
         last_book, last_document = highest(stored["book"], "book_id"), highest(stored["archive_document"], "doc_id")
         known_pairs = known_pairs.where(f"book_id > {last_book}L OR doc_id > {last_document}L")
@@ -172,6 +165,13 @@ def new_links(
     return number_rows(materialize(links, "links"), ["batch_id", "book_id", "doc_id"], "link_id", last_link)
 
 
+def _books_near(books: DataFrame, documents: DataFrame) -> DataFrame:
+    """At least the books that match one of the documents. For a few documents, the other books are only scanned."""
+    if not dwarfs(books, documents, "title"):
+        return books
+    return materialize(possibly_contained(books, fold_case("title"), documents, fold_case("title")), "stored-books")
+
+
 def _overdue_links(
     new_documents: DataFrame, stored: Tables, first_batch: int, changes: Mapping[str, Change], near: DocumentsNear
 ) -> DataFrame:
@@ -186,13 +186,9 @@ def _overdue_links(
 
 def _title_holders(new_documents: DataFrame, stored_documents: DataFrame, first_batch: int) -> DataFrame:
     """Each batch's last document of every lowercased title, with the batch that displaces it in `until`."""
-    documents = stack(
-        [
-            lowercased(new_documents, "doc_id", "batch_id", "true AS is_new"),
-            stored_documents.selectExpr("*", f"{first_batch}L AS batch_id", "false AS is_new"),
-        ]
-    )
-    holders = documents.groupBy("title_lower", "batch_id").agg(
-        F.expr("max(doc_id) AS doc_id"), F.expr("bool_or(is_new) AS is_new")
-    )
-    return materialize(with_next(holders, "title_lower", "doc_id", "batch_id", "until"), "title-holders")
+    arrivals, last = lowercased(new_documents, "doc_id", "batch_id"), F.expr("max(doc_id) AS doc_id")
+    new = with_next(arrivals.groupBy("title_lower", "batch_id").agg(last), "title_lower", "doc_id", "batch_id", "until")
+    displaced = arrivals.groupBy("title_lower").agg(F.expr("min(batch_id) AS until"))
+    old = stored_documents.groupBy("title_lower").agg(last).join(displaced, "title_lower", "left")
+    old = old.selectExpr("*", f"{first_batch}L AS batch_id", "false AS is_new")
+    return materialize(new.selectExpr("*", "true AS is_new").unionByName(old), "title-holders")
