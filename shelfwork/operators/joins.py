@@ -53,9 +53,9 @@ def narrowed(stored: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
     return lookup(stored, rows.select(*keys).distinct(), *keys, how="semi")
 
 
-def dwarfs(stored: DataFrame, rows: DataFrame, *columns: str) -> bool:
-    """Whether `stored` is far larger than `rows`, by the optimizer's estimate for some columns that both have."""
-    return estimated_bytes(stored.select(*columns)) > THINNING_RATIO * estimated_bytes(rows.select(*columns))
+def dwarfs(stored: DataFrame, rows: DataFrame) -> bool:
+    """Whether `stored` has far more rows than `rows`. Both are counted, so they should be written tables."""
+    return stored.count() > THINNING_RATIO * rows.count()
 
 
 def thinned(stored: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
@@ -63,7 +63,8 @@ def thinned(stored: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
 
     It is `narrowed` only for far fewer `rows`. With more, that would just shuffle both sides one more time.
     """
-    return narrowed(stored, rows, *keys) if dwarfs(stored, rows, *keys) else stored
+    is_far_larger = estimated_bytes(stored.select(*keys)) > THINNING_RATIO * estimated_bytes(rows.select(*keys))
+    return narrowed(stored, rows, *keys) if is_far_larger else stored
 
 
 def fan_out(

@@ -140,7 +140,7 @@ def new_links(
             lambda: BookTitles(added_books.unionByName(_books_near(stored_books, new_documents))),
             lambda: lowercased(documents_near(lowercased(new_books)), "doc_id"),
         )
-        if dwarfs(stored["archive_document"], new_books, "title"):
+        if dwarfs(stored["archive_document"], new_books):
             stored_documents = new_titles.mentioned_in(stored_documents)
         holders = _title_holders(new_documents, stored_documents, first_batch)
         searches = [(new_titles, holders.where("NOT is_new")), (all_titles, holders.where("is_new"))]
@@ -167,7 +167,7 @@ def new_links(
 
 def _books_near(books: DataFrame, documents: DataFrame) -> DataFrame:
     """At least the books that match one of the documents. For a few documents, the other books are only scanned."""
-    if not dwarfs(books, documents, "title"):
+    if not dwarfs(books, documents):
         return books
     return materialize(possibly_contained(books, fold_case("title"), documents, fold_case("title")), "stored-books")
 
